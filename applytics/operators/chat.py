@@ -1,0 +1,59 @@
+"""A naming function that prompts a chat model with a few worked examples."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Sequence
+
+from applytics.operators.replies import REPLY_KEYS, NamingFunction
+from applytics.schemas import UNKNOWN_UNIVERSITY
+
+# From a conversation (messages with "role" and "content") to the model's next message.
+ChatModel = Callable[[list[dict[str, str]]], str]
+
+INSTRUCTIONS = (
+    "Each message is what an applicant typed for their degree program, often with the university."
+    f" Answer with one JSON object and nothing else. Its keys are {' and '.join(REPLY_KEYS.values())}."
+    " Write both names in full, correctly spelled and capitalized."
+    f" If no university is named, write {UNKNOWN_UNIVERSITY}."
+)
+
+# Text, program, university.
+EXAMPLES = (
+    ("comp sci at uofz", "Computer Science", "University of Zarvane"),
+    ("Tidal Mechanic, Mctavrin Univ.  ", "Tidal Mechanics", "McTavrin University"),
+    ("ARCHIVE STUDIES", "Archive Studies", UNKNOWN_UNIVERSITY),
+)
+
+
+def few_shot_namer(
+    load_model: Callable[[], ChatModel], examples: Sequence[tuple[str, str, str]] = EXAMPLES
+) -> NamingFunction:
+    """Ask about each text after the instructions and examples. Each task loads the model once, on first use."""
+    opening = [{"role": "system", "content": INSTRUCTIONS}]
+    for text, *names in examples:
+        reply = json.dumps(dict(zip(REPLY_KEYS.values(), names)), ensure_ascii=False)
+        opening += [{"role": "user", "content": text}, {"role": "assistant", "content": reply}]
+    model = None
+
+    def name(texts: Sequence[str]) -> list[str]:
+        nonlocal model
+        model = model or load_model()
+        return [model([*opening, {"role": "user", "content": text}]) for text in texts]
+
+    return name
+
+
+def local_chat_model(path: str, max_tokens: int = 128) -> ChatModel:
+    """Load a GGUF model file for greedy decoding. Needs the optional package ``llama-cpp-python``."""
+    try:
+        from llama_cpp import Llama
+    except ImportError as missing:
+        raise ImportError("a local chat model needs llama-cpp-python on every executor") from missing
+    model = Llama(model_path=path, n_ctx=0, verbose=False)
+
+    def reply(messages: list[dict[str, str]]) -> str:
+        completion = model.create_chat_completion(messages, temperature=0, max_tokens=max_tokens)
+        return completion["choices"][0]["message"]["content"]
+
+    return reply
