@@ -20,7 +20,7 @@ _COMMENT = "<!--(?s:.*?)-->"
 
 def opening(tag: str) -> str:
     """Pattern of an opening tag; ``opening("p")`` does not match ``<path>``."""
-    return rf"<{tag}(?:\s[^>]*+)?>"
+    return rf"<{tag}(?:\s[^>]*)?+>"
 
 
 def closing(tag: str) -> str:
@@ -30,14 +30,14 @@ def closing(tag: str) -> str:
 
 def up_to(*tags: str) -> str:
     """Pattern of all markup before the next of the tags, given as ``td`` or ``/td``."""
-    return rf"(?:[^<]++|<(?!(?:{'|'.join(tags)})[\s>]))*+"
+    return rf"(?>[^<]*)(?:<(?!(?:{'|'.join(tags)})[\s>])[^<]*)*+"
 
 
 def first_element(html: Column | str, tag: str) -> Column:
     """The unchanged markup of the first such element outside comments; empty unless it is closed."""
 
     def skip(stop: str) -> str:
-        return rf"(?:[^<]++|<(?!{stop}[\s>]|!--)|{_COMMENT})*+"
+        return rf"(?>[^<]*)(?:(?:<(?!{stop}[\s>]|!--)|{_COMMENT})[^<]*)*+"
 
     element = f"{opening(tag)}{skip('/' + tag)}{closing(tag)}"
     return F.regexp_extract(F.coalesce(html, F.lit("")), rf"\A{skip(tag)}({element})", 1)
@@ -82,7 +82,7 @@ def first_attribute(markup: Column | str, tag: str, attribute: str) -> Column:
 
 def text_of(markup: Column) -> Column:
     """All text in the markup: tags removed without separators, character references decoded once."""
-    bare = F.regexp_replace(markup, "<[/A-Za-z][^>]*+>", "")
+    bare = F.regexp_replace(markup, "<[/A-Za-z][^<>]*>", "")
     pieces = F.regexp_extract_all(bare, F.lit(f"[^&]++|{_REFERENCE}|&"), 0)
     return (
         F.when(markup.contains("&"), F.array_join(F.transform(pieces, _decoded), ""))

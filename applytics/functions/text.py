@@ -56,7 +56,6 @@ def contains_any(text: Column, fragments: Iterable[str]) -> Column:
     return reduce(operator.or_, (text.contains(fragment) for fragment in fragments), F.lit(False))
 
 
-def grams(text: Column, size: Column | int) -> Column:
-    """The distinct substrings of ``size`` characters; a shorter text is its own only one."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda start: F.substr(text, start, F.lit(size))))
+def grams(text: Column | str, size: int) -> Column:
+    """The distinct substrings of ``size`` characters."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}})).?"), 1))

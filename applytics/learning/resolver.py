@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from applytics.operators.fuzzy import similar_names
 from applytics.operators.joins import lookup
-from applytics.operators.naming import NameRules, canonical_names
+from applytics.operators.naming import NameRules, read_canonical_names
 from applytics.operators.rows import computed_once, first_per_key, last_per_key
 from applytics.schemas import NAME_KINDS, UNKNOWN_UNIVERSITY
 from applytics.sources.scratch import materialize
@@ -75,7 +75,7 @@ def resolve_texts(texts: DataFrame, aliases: DataFrame, rules: NameRules) -> Dat
 def learned_name_resolver(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the resolver on the labelled texts, save it as ``name_aliases``, and name the held-out texts with it."""
     labels, store = read_table(spark, data_dir, "name_labels"), Store(spark, out_dir)
-    names, rules = canonical_names(read_table(spark, data_dir, "canon_lines")), NameRules.read(spark, data_dir)
+    names, rules = read_canonical_names(spark, data_dir), NameRules.read(spark, data_dir)
     store.commit(Replace("name_aliases", learn_aliases(labels.filter("NOT held_out"), names, rules)))
     held_out = labels.filter("held_out").select("label_id", "program_text")
     predictions = materialize(resolve_texts(held_out, store.read("name_aliases"), rules))

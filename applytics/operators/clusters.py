@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from applytics.operators.joins import lookup
 from applytics.sources.scratch import materialize
 
-LINKS_PER_CHUNK = 2_000_000
+# Bounds the memory of a task: two million links at the default Arrow batch size.
+BATCHES_PER_CHUNK = 200
 
 
 def typo_links(spellings: DataFrame) -> DataFrame:
@@ -37,28 +39,24 @@ def typo_links(spellings: DataFrame) -> DataFrame:
     )
 
 
-def components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFrame:
-    """For every ``node`` in the links, the ``root`` of its component: the least node in it.
+def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add to each ``node`` a ``component``: a number that it shares with exactly the nodes it is connected to."""
+    # XXH64 maps 64-bit numbers one to one. The random order it gives them makes every level of
+    # contraction drop a fixed share of a chain; in sorted order a chain would lose one node per level.
+    hashed = F.xxhash64("node"), F.xxhash64("other")
+    roots = _roots(links.select(F.greatest(*hashed).alias("node"), F.least(*hashed).alias("other")))
+    joined = nodes.withColumn("_hashed", hashed[0]).join(roots.toDF("_hashed", "component"), "_hashed", "left")
+    return joined.withColumn("component", F.coalesce("component", "_hashed")).drop("_hashed")
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    """For every ``node`` in links that point downwards, the least node it is connected to.
 
     Each task contracts chunks of its own links. A node that ends up under several local roots links
-    those roots, and the much smaller graph of roots is solved in the same way. With nodes numbered
-    in random order, the number of levels grows with the logarithm of the longest chain.
+    those roots, and the much smaller graph of roots is solved in the same way.
     """
-
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, size = [], 0
-        for batch in batches:
-            chunk.append(np.stack([column.to_numpy() for column in batch.columns]))
-            size += batch.num_rows
-            if size >= links_per_chunk:
-                yield _local_roots(np.hstack(chunk))
-                chunk, size = [], 0
-        if chunk:
-            yield _local_roots(np.hstack(chunk))
-
-    downward = links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-    grouped = downward.hint("rebalance", "node").sortWithinPartitions("node")
-    local = materialize(grouped.mapInArrow(contract, "node long, local_root long"))
+    grouped = links.hint("rebalance", "node").sortWithinPartitions("node")
+    local = materialize(grouped.mapInArrow(_contract, "node long, local_root long"))
     parents = materialize(local.groupBy("node").agg(F.min("local_root").alias("root")))
     between_roots = (
         lookup(local, parents, ["node"], spread_by="local_root")
@@ -67,11 +65,16 @@ def components(links: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> Data
     )
     if between_roots.isEmpty():
         return parents
-    upper = components(between_roots.distinct(), links_per_chunk).toDF("root", "upper_root")
+    upper = _roots(between_roots.distinct()).toDF("root", "upper_root")
     joined = lookup(parents, upper, ["root"], spread_by="node")
     return materialize(joined.select("node", F.coalesce("upper_root", "root").alias("root")))
 
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in batched(batches, BATCHES_PER_CHUNK):
+        yield _local_roots(np.stack([column.to_numpy() for column in pa.Table.from_batches(chunk).columns]))
+
+
 def _local_roots(links: np.ndarray) -> pa.RecordBatch:
     """Hook greater roots under lesser ones and shorten the paths, until every link lies within one tree."""
     nodes, places = np.unique(links, return_inverse=True)

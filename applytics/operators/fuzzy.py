@@ -143,8 +143,7 @@ def _sharing_a_rare_gram(texts: DataFrame, names: DataFrame, size: int, spoiled:
     padding = F.lit("\x01" * (size - 1))
 
     def postings(strings: DataFrame) -> DataFrame:
-        padded = strings.select("kind", "text", F.concat(padding, "text", padding).alias("padded"))
-        return padded.select("kind", "text", F.explode(grams(F.col("padded"), size)).alias("gram"))
+        return strings.select("kind", "text", F.explode(grams(F.concat(padding, "text", padding), size)).alias("gram"))
 
     listed = postings(names.select("kind", F.col("name").alias("text")))
     frequency = materialize(listed.groupBy("kind", "gram").agg(F.count("*").alias("n_names")))

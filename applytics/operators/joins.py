@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from applytics.functions.text import grams
-from applytics.session import BROADCAST_BYTES, size_limit, task_count
-from applytics.sources.scratch import materialize
+from applytics.session import task_count
+from applytics.sources.scratch import is_small, materialize
 
 HOT_KEY_SHARE = 0.005
 FRAGMENT_HEAD = 6
@@ -23,7 +23,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], *, spread_by: s
     the rows of each hot key are spread over the tasks by the column ``spread_by``, and only
     those keys of ``table`` are repeated. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
-    if stored_bytes(table) <= size_limit(rows.sparkSession, BROADCAST_BYTES):
+    if is_small(table):
         return rows.join(F.broadcast(table), list(on), how)
     return _salted_join(rows, table, on, spread_by, how)
 
@@ -35,16 +35,11 @@ def containing(rows: DataFrame, column: str, fragments: DataFrame) -> DataFrame:
     """
     heads = materialize(fragments.withColumn("_head", F.substring("fragment", 1, FRAGMENT_HEAD)))
     sizes = heads.agg(F.collect_set(F.length("_head"))).first()[0] or [FRAGMENT_HEAD]
-    substrings = F.array_distinct(F.concat(*(grams(F.col(column), size) for size in sizes)))
+    substrings = F.array_distinct(F.concat(*(grams(column, size) for size in sizes)))
     joined = lookup(rows.withColumn("_head", F.explode(substrings)), heads, ["_head"], spread_by=column, how="inner")
     return joined.filter(F.col(column).contains(F.col("fragment"))).drop("_head")
 
 
-def stored_bytes(table: DataFrame) -> int:
-    """The size that the optimizer knows; for a file scan, that of the files."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str) -> DataFrame:
     key = F.xxhash64(*on)
     hot_keys = rows.select(key.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]

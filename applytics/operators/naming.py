@@ -25,6 +25,11 @@ def canonical_names(lines: DataFrame) -> DataFrame:
     return names.filter(F.col("name") != "").groupBy("kind", "name").agg(F.count("*").alias("n_lines"))
 
 
+def read_canonical_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``kind`` and ``name`` of every canonical name."""
+    return canonical_names(read_table(spark, data_dir, "canon_lines")).drop("n_lines")
+
+
 def spellings(posts: DataFrame, kinds: Sequence[str] = NAME_KINDS) -> DataFrame:
     """The distinct trimmed ``spelling`` of each ``kind``, with ``n_posts``. Null counts as empty."""
     long_form = posts.unpivot([], list(kinds), "kind", "typed")
@@ -97,8 +102,7 @@ class Standardizer:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, **options) -> Standardizer:
-        names = canonical_names(read_table(spark, data_dir, "canon_lines"))
-        return cls(names, NameRules.read(spark, data_dir), **options)
+        return cls(read_canonical_names(spark, data_dir), NameRules.read(spark, data_dir), **options)
 
     def resolve(self, distinct_spellings: DataFrame) -> DataFrame:
         """Add to each ``kind`` and trimmed ``spelling`` its ``standard`` name and the ``method`` that found it.

@@ -8,11 +8,13 @@ a time with native expressions, so cleaning needs neither a shuffle nor a Python
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from applytics.functions import markup, values
-from applytics.functions.markup import opening, up_to
+from applytics.functions.markup import closing, opening, up_to
 from applytics.functions.text import squeeze, title_ascii, trim
 from applytics.operators.rows import computed_once
 from applytics.schemas import RECORD, SCORE_COLUMNS, UNSET
@@ -26,8 +28,7 @@ def _row_holds(tag: str, count: int) -> str:
 
 
 _PRIMARY, _COMMENT, _SECONDARY = _row_holds("td", 2), _row_holds("p", 1), _row_holds("div", 4)
-_ROW, _ROW_CONTENT = opening("tr"), f"({up_to('/tr')})"
-_PARTS = ("markup", "cells", "spans", "secondary", "status_text", "href")
+_PARTS = ("cells", "spans", "later_rows", "secondary", "status_text", "href")
 
 
 def with_body(pages: DataFrame) -> DataFrame:
@@ -37,11 +38,11 @@ def with_body(pages: DataFrame) -> DataFrame:
 
 def entry_count(body: Column | str) -> Column:
     """The number of primary rows in a body."""
-    return F.regexp_count(markup.without_comments(body), F.lit(_ROW + _PRIMARY))
+    return F.regexp_count(markup.without_comments(body), F.lit(opening("tr") + _PRIMARY))
 
 
 def with_rows(pages: DataFrame) -> DataFrame:
-    """Replace ``html`` by ``has_body``, the array of ``rows`` (their inner markup) and the array of their ``kinds``."""
+    """Replace ``html`` by ``has_body`` and an array of ``rows`` with their ``entry_no``, ``kind`` and ``content``."""
 
     def kind(row: Column) -> Column:
         return (
@@ -51,70 +52,49 @@ def with_rows(pages: DataFrame) -> DataFrame:
             .otherwise("ad")
         )
 
-    rows = markup.contents(markup.without_comments("body"), "tr")
-    return (
-        with_body(pages)
-        .withColumns({"has_body": F.col("body") != "", "rows": rows})
-        .withColumn("kinds", F.transform("rows", kind))
-        .drop("body")
-    )
-
-
-def entry_numbers(kinds: Column | str) -> Column:
-    """For every row of a page, the number of primary rows up to and including it."""
-
-    def numbered(numbers: Column, kind: Column) -> Column:
-        return F.array_append(numbers, F.element_at(numbers, -1) + (kind == "primary").cast("int"))
+    def rows_of(piece: Column, entry_no: Column) -> Column:
+        return F.transform(
+            markup.contents(_mended(piece, entry_no), "tr"),
+            lambda row: F.struct(entry_no.alias("entry_no"), kind(row).alias("kind"), row.alias("content")),
+        )
 
-    start = F.array(F.lit(0)).cast("array<int>")
-    return F.aggregate(kinds, start, numbered, lambda numbers: F.slice(numbers, 2, F.size(numbers)))
+    rows = F.flatten(F.transform(_cut_at_entries("body"), rows_of))
+    return computed_once(with_body(pages), has_body=F.col("body") != "", rows=rows).drop("body")
 
 
 def entries(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by one row per entry, and one with ``entry_no`` 0 that stands for the page itself.
 
     ``defect`` says why a page or an entry cannot be cleaned, and is null if it can. ``id`` is the number
-    in the entry's link, and ``markup`` the entry's rows or, for a page without a body, the page.
+    in the entry's link. ``markup`` holds a defective entry's rows, or the whole of a defective page.
     """
-    is_entry = F.col("entry_no") > 0
-    pieces = F.split(markup.without_comments("body"), f"{_ROW}(?={_PRIMARY})")
-    split = (
+    pieces = F.when(F.col("has_body"), _cut_at_entries("body")).otherwise(F.array("html"))
+    cut = (
         pages.withColumn("body", markup.first_element("html", "tbody"))
         .withColumn("has_body", F.col("body") != "")
-        .select("*", F.posexplode(F.when(F.col("has_body"), pieces).otherwise(F.array("html"))).alias("entry_no", "rest"))
-    )
-    parts = computed_once(
-        split.drop("html", "body"),
-        cells=markup.contents(F.regexp_extract(F.when(is_entry, F.col("rest")), _ROW_CONTENT, 1), "td"),
-        secondary=F.regexp_extract("rest", f"{_ROW}(?!{_COMMENT})(?={_SECONDARY}){_ROW_CONTENT}", 1),
+        .select("*", F.posexplode(pieces).alias("entry_no", "piece"))
+        .withColumn("halves", F.when(F.col("entry_no") > 0, F.split("piece", closing("tr"), 2)))
     )
-    parts = computed_once(
-        parts,
-        spans=markup.nested_contents(F.get("cells", 1), "span"),
-        texts=F.transform(
-            F.array(F.get("cells", 3), markup.first_attribute(F.get("cells", 4), "a", "href")), markup.text_of
-        ),
+    parts = computed_once(computed_once(cut, **_outer_parts()), **_inner_parts())
+    defect = F.expr(
+        """CASE WHEN entry_no = 0 THEN if(has_body, NULL, 'no_body')
+                WHEN size(cells) < 5 THEN 'cells'
+                WHEN size(spans) < 2 THEN 'spans'
+                WHEN NOT contains(status_text, ' on ') THEN 'status'
+                WHEN id IS NULL THEN 'link'
+                WHEN secondary = '' THEN 'no_secondary' END"""
     )
-    defect = (
-        F.when(~is_entry, F.when(~F.col("has_body"), "no_body"))
-        .when(F.size("cells") < 5, "cells")
-        .when(F.size("spans") < 2, "spans")
-        .when(~F.col("status_text").contains(" on "), "status")
-        .when(F.col("id").isNull(), "link")
-        .when(F.col("secondary") == "", "no_secondary")
-    )
-    whole = F.when(is_entry, F.concat(F.lit("<tr>"), "rest")).otherwise(F.col("rest"))
     return (
-        parts.withColumns({"markup": whole, "status_text": F.get("texts", 0), "href": F.get("texts", 1)})
-        .withColumn("id", values.link_id("href"))
+        parts.withColumn("id", values.link_id("href"))
         .withColumn("defect", defect)
-        .drop("has_body", "rest", "texts")
+        .withColumn("markup", F.when(F.col("defect").isNotNull(), _mended(F.col("piece"), F.col("entry_no"))))
+        .drop("html", "body", "has_body", "piece", "halves")
     )
 
 
 def is_well_formed() -> Column:
     """Whether a row of :func:`entries` is an entry that can be cleaned."""
-    return (F.col("entry_no") > 0) & F.col("defect").isNull()
+    return F.expr("entry_no > 0 AND defect IS NULL")
 
 
 def score_boxes(page_entries: DataFrame) -> DataFrame:
@@ -124,15 +104,58 @@ def score_boxes(page_entries: DataFrame) -> DataFrame:
 
 
 def with_record_fields(page_entries: DataFrame, base_url: str = BASE_URL) -> DataFrame:
-    """Add the 19 record fields to :func:`entries`. They mean something only where the entry is well-formed.
+    """Add the 19 record fields to :func:`entries`. They mean something only where the entry is well-formed."""
+    texts, boxes, fields = _record_expressions(base_url)
+    with_texts = page_entries.withColumn("texts", texts).withColumn("boxes", boxes)
+    return computed_once(with_texts, **fields).drop("texts", "boxes", *_PARTS)
 
-    ``markup`` is kept for defective rows alone, which is all that a quarantine needs.
-    """
-    comment = F.regexp_extract_all("markup", F.lit(f"{_ROW}(?!{_PRIMARY}){_COMMENT}({up_to('/p')})"), 1)
-    single = F.array(F.get("cells", 0), F.get("spans", 0), F.get("spans", 1), F.get("cells", 2), F.get(comment, 0))
-    elements = F.concat(single, markup.nested_contents("secondary", "div", skip=2))
+
+def clean(pages: DataFrame, base_url: str = BASE_URL) -> DataFrame:
+    """One record per well-formed entry, with ``entry_no`` and the page's columns other than ``html``."""
+    return with_record_fields(entries(pages).filter(is_well_formed()), base_url).drop("defect", "markup")
+
+
+def _cut_at_entries(body: str) -> Column:
+    """What precedes the first entry, then each entry less its first three characters: a literal is found fastest."""
+    rows = F.substring_index(markup.without_comments(body), "</tbody", 1)
+    return F.split(rows, f"<tr(?={opening('tr').removeprefix('<tr')}{_PRIMARY})")
+
+
+def _mended(piece: Column, entry_no: Column) -> Column:
+    return F.when(entry_no > 0, F.concat(F.lit("<tr"), piece)).otherwise(piece)
+
+
+# Building the expressions below takes hundreds of calls into the JVM, which a stream would repeat for every batch.
+@cache
+def _outer_parts() -> dict[str, Column]:
+    later_rows = F.get("halves", 1)
+    secondary = f"{opening('tr')}(?={_SECONDARY})({up_to('p', '/tr')})</tr"
+    return {
+        "cells": markup.contents(F.get("halves", 0), "td"),
+        "later_rows": later_rows,
+        "secondary": F.regexp_extract(later_rows, secondary, 1),
+    }
+
+
+@cache
+def _inner_parts() -> dict[str, Column]:
+    href = F.array(markup.first_attribute(F.get("cells", 4), "a", "href"))
+    return {
+        "spans": markup.nested_contents(F.get("cells", 1), "span"),
+        "status_text": markup.text_of(F.get("cells", 3)),
+        "href": F.transform(href, markup.text_of)[0],
+    }
+
+
+@cache
+def _record_expressions(base_url: str) -> tuple[Column, Column, dict[str, Column]]:
+    """The ``texts`` of an entry's elements, the score ``boxes`` among them, and the fields made from both."""
+    remarks = F.regexp_extract_all("later_rows", F.lit(f"{opening('tr')}{_COMMENT}({up_to('/p')})"), 1)
+    single = F.array(F.get("cells", 0), F.get("spans", 0), F.get("spans", 1), F.get("cells", 2), F.get(remarks, 0))
+    texts = F.transform(F.concat(single, markup.nested_contents("secondary", "div", skip=2)), markup.text_of)
     university, program, degree, date_added, comments, term, origin = (F.get("texts", place) for place in range(7))
-    status, status_date = (trim(F.get(F.split("status_text", " on "), place)) for place in range(2))
+    boxes = _boxes(F.slice("texts", 8, F.size("texts")))
+    status, status_date = (trim(F.split_part("status_text", F.lit(" on "), F.lit(part))) for part in (1, 2))
 
     def last_score(name: str) -> Column:
         box = F.try_element_at(F.filter("boxes", lambda box: box["score"] == name), F.lit(-1))
@@ -154,19 +177,7 @@ def with_record_fields(page_entries: DataFrame, base_url: str = BASE_URL) -> Dat
         **{name: last_score(name) for name in SCORE_COLUMNS},
     }
     unset = F.lit(UNSET)
-    fields = {name: F.coalesce(found.get(name, unset), unset) for name in RECORD.names if name != "id"}
-    with_texts = (
-        page_entries.withColumn("texts", F.transform(elements, markup.text_of))
-        .withColumn("boxes", _boxes(F.filter("texts", lambda _, place: place >= 7)))
-        .withColumn("rejected_markup", F.when(F.col("defect").isNotNull(), F.col("markup")))
-    )
-    records = computed_once(with_texts, **fields).drop("texts", "boxes", *_PARTS)
-    return records.withColumnRenamed("rejected_markup", "markup")
-
-
-def clean(pages: DataFrame, base_url: str = BASE_URL) -> DataFrame:
-    """One record per well-formed entry, with ``entry_no`` and the page's columns other than ``html``."""
-    return with_record_fields(entries(pages).filter(is_well_formed()), base_url).drop("defect", "markup")
+    return texts, boxes, {name: F.coalesce(found.get(name, unset), unset) for name in RECORD.names if name != "id"}
 
 
 def _boxes(texts: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ def rejected(records: DataFrame) -> DataFrame:
         )
         for field, value in _parsers().items()
     )
-    return computed_once(records, problems=F.array_compact(F.array(*problems))).filter(F.size("problems") > 0)
+    return records.filter(is_bad()).withColumn("problems", F.array_compact(F.array(*problems)))
 
 
 def require_none(rejects: DataFrame, what: str) -> None:
@@ -53,6 +55,7 @@ def require_none(rejects: DataFrame, what: str) -> None:
         raise RejectedInputError(f"{what}, for example {example.asDict(recursive=True)}")
 
 
+@cache
 def _parsers() -> dict[str, Column]:
     """The typed value of each field that can be bad; null where it is."""
     scores = {field: values.score(F.col(field)) for field in SCORE_COLUMNS}

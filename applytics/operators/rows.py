@@ -21,7 +21,7 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | s
     return _one_per_key(rows, key, order, F.max_by)
 
 
-def computed_once(rows: DataFrame, **values: Column) -> DataFrame:
+def computed_once(rows: DataFrame, /, **values: Column) -> DataFrame:
     """Add columns that a later filter will not compute a second time.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it,

@@ -57,19 +57,23 @@ def with_running(rows: DataFrame, group: Sequence[str], order: Sequence[str], **
     ``order`` must be unique within a group. With an empty ``group``, all rows form one sequence.
     """
     ranged = materialize(rows.repartitionByRange(*group, *order).withColumn(RANGE, F.spark_partition_id()))
-    ranged = ranged.withColumn("_group", F.struct(*group) if group else F.lit(0))
-
-    ends = ranged.groupBy(RANGE).agg(F.array(F.min("_group"), F.max("_group")).alias("groups"))
-    ends = ends.select(RANGE, F.explode("groups").alias("_group"))
+    local = {name: how.aggregate(how.value).over(how.frame([RANGE, *group], order)) for name, how in columns.items()}
+    if len(ranged.inputFiles()) > 1:
+        ranged = _with_carried(ranged, group, columns)
+    else:
+        ranged = ranged.withColumns(dict.fromkeys(columns, F.lit(None)))
+    return ranged.withColumns({name: how.merge(local[name], F.col(name)) for name, how in columns.items()}).drop(RANGE)
+
+
+def _with_carried(ranged: DataFrame, group: Sequence[str], columns: dict[str, Running]) -> DataFrame:
+    """Add each aggregate over the group's rows in other ranges. Only a range's first and last group can have any."""
+    at_the_ends = ranged = ranged.withColumn("_group", F.struct(*group) if group else F.lit(0))
+    if group:
+        ends = ranged.groupBy(RANGE).agg(F.explode(F.array(F.min("_group"), F.max("_group"))).alias("_group"))
+        at_the_ends = ranged.join(F.broadcast(ends), [RANGE, "_group"], "left_semi")
     carried = (
-        (ranged.join(F.broadcast(ends), [RANGE, "_group"], "left_semi") if group else ranged)
-        .groupBy(RANGE, "_group")
+        at_the_ends.groupBy(RANGE, "_group")
         .agg(*(how.aggregate(how.value).alias(name) for name, how in columns.items()))
         .withColumns({name: how.aggregate(name).over(how.frame(["_group"], [RANGE])) for name, how in columns.items()})
     )
-    merged = {
-        name: how.merge(how.aggregate(how.value).over(how.frame([RANGE, *group], order)), F.col(name))
-        for name, how in columns.items()
-    }
-    joined = ranged.join(F.broadcast(carried), [RANGE, "_group"], "left")
-    return joined.withColumns(merged).drop(RANGE, "_group")
+    return ranged.join(F.broadcast(carried), [RANGE, "_group"], "left").drop("_group")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from applytics.functions.markup import text_of
@@ -64,35 +64,31 @@ def page_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break saved pages into classified table rows with their text, to show what the cleaner sees."""
     listed = pages.with_rows(read_documents(spark, data_dir, "page_archive"))
-    numbered = listed.withColumn("entry_nos", pages.entry_numbers("kinds"))
-    rows = numbered.select("page", F.posexplode(F.arrays_zip("rows", "kinds", "entry_nos")).alias("place", "row"))
-    return rows.select(
+    return listed.select("page", F.posexplode("rows").alias("place", "row")).select(
         "page",
         (F.col("place") + 1).alias("row_no"),
-        F.col("row.kinds").alias("kind"),
-        F.col("row.entry_nos").alias("entry_no"),
-        squeeze(text_of(F.col("row.rows"))).alias("row_text"),
+        "row.kind",
+        "row.entry_no",
+        squeeze(text_of(F.col("row.content"))).alias("row_text"),
     )
 
 
 def page_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every saved page for twenty entries and for ads in their usual places, to detect layout changes."""
 
-    def count(kind: str):
-        return F.size(F.filter("kinds", lambda other: other == kind)).cast("long")
+    def rows_of(kind: str) -> Column:
+        return F.filter("rows", lambda row: row["kind"] == kind)
 
-    n_entries, full, half = F.col("n_entries"), pages.ENTRIES_PER_PAGE, pages.ENTRIES_PER_PAGE // 2
-    ads_follow = F.zip_with("kinds", pages.entry_numbers("kinds"), lambda kind, entry_no: F.when(kind == "ad", entry_no))
-    n_usual = F.when(n_entries >= full, 3).when(n_entries > half, 2).otherwise(0)
-    in_place = F.array_compact(ads_follow) == F.slice(F.lit([half, half, full]), F.lit(1), n_usual)
-    listed = pages.with_rows(read_documents(spark, data_dir, "page_archive"))
-    return listed.withColumn("n_entries", count("primary")).select(
+    n_entries, full, half = F.size(rows_of("primary")), pages.ENTRIES_PER_PAGE, pages.ENTRIES_PER_PAGE // 2
+    n_usual_ads = F.when(n_entries >= full, 3).when(n_entries > half, 2).otherwise(0)
+    in_place = rows_of("ad")["entry_no"] == F.slice(F.lit([half, half, full]), F.lit(1), n_usual_ads)
+    return pages.with_rows(read_documents(spark, data_dir, "page_archive")).select(
         "page",
         "has_body",
-        F.size("kinds").cast("long").alias("n_rows"),
-        "n_entries",
-        count("comment").alias("n_comments"),
-        count("ad").alias("n_ads"),
+        F.size("rows").cast("long").alias("n_rows"),
+        n_entries.cast("long").alias("n_entries"),
+        F.size(rows_of("comment")).cast("long").alias("n_comments"),
+        F.size(rows_of("ad")).cast("long").alias("n_ads"),
         (n_entries == full).alias("is_full"),
         (F.col("has_body") & in_place).alias("ads_in_place"),
     )

@@ -12,11 +12,11 @@ from pyspark.sql.types import StructType
 
 from applytics.operators import batches, records
 from applytics.operators.joins import lookup
-from applytics.operators.rows import first_per_key, last_per_key
+from applytics.operators.rows import first_per_key
 from applytics.schemas import APPLICANTS, RECORD
 from applytics.sources.json_files import read_records, with_json_keys
 from applytics.sources.scratch import materialize
-from applytics.sources.store import Append, Replace, Store, Upsert
+from applytics.sources.store import Append, Replace, Rewrite, Store
 from applytics.sources.tables import applicants_store, read_table
 
 LATEST_VERSION = ("scraped_at", "record_no")
@@ -50,16 +50,25 @@ def reseed(delivered: DataFrame, store: Store, schema: StructType = APPLICANTS)
 
 
 def merge_latest(delivered: DataFrame, store: Store) -> DataFrame:
-    """Let the latest good record of each post replace the stored one. Returns each such ``p_id`` with its ``action``."""
+    """Let the latest good record of each post replace the stored one, and return the table with each post's ``action``.
+
+    Only the files that hold a delivered id are merged and rewritten.
+    """
     store.create("applicants", APPLICANTS)
-    latest = last_per_key(records.typed(delivered, *LATEST_VERSION), ["p_id"], LATEST_VERSION)
-    content = F.struct(*APPLICANTS.names)
-    stored = store.read("applicants").select("p_id", content.alias("stored"))
-    action = F.when(F.col("stored").isNull(), "inserted").when(content == F.col("stored"), "unchanged").otherwise("updated")
-    compared = materialize(latest.join(stored, "p_id", "left").select(*APPLICANTS.names, action.alias("action")))
-    changed = compared.filter(F.col("action") != "unchanged").drop("action")
-    store.commit(Upsert("applicants", changed, key=["p_id"]), quarantine_records(delivered))
-    return compared.select("p_id", "action")
+    touched = store.files_holding("applicants", delivered.selectExpr("id AS p_id").distinct())
+    untouched = store.read("applicants", sorted(store.files("applicants") - set(touched)))
+    content = F.struct(*APPLICANTS.names[1:])
+    old = store.read("applicants", touched).select("p_id", content.alias("old"))
+    new = records.typed(delivered, *LATEST_VERSION).groupBy("p_id").agg(F.max_by(content, F.struct(*LATEST_VERSION)).alias("new"))
+    merged = old.join(new, "p_id", "full").selectExpr(
+        "p_id",
+        "coalesce(new, old) AS content",
+        """CASE WHEN new IS NULL THEN 'kept' WHEN old IS NULL THEN 'inserted'
+                WHEN new = old THEN 'unchanged' ELSE 'updated' END AS action""",
+    )
+    rewrite = Rewrite("applicants", merged.select("p_id", "content.*", "action"), files=touched)
+    written = store.commit(rewrite, quarantine_records(delivered))["applicants"]
+    return written.unionByName(untouched.withColumn("action", F.lit("kept")))
 
 
 def load_batches_strictly(delivered: DataFrame, store: Store) -> DataFrame:
@@ -130,9 +139,7 @@ def append_skip_existing(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def upsert_latest_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the delivered records into the table, and return all of it with what happened to each post."""
-    store = applicants_store(spark, data_dir, out_dir)
-    actions = merge_latest(read_table(spark, data_dir, "raw_records"), store)
-    return store.read("applicants").join(actions, "p_id", "left").fillna("kept", ["action"])
+    return merge_latest(read_table(spark, data_dir, "raw_records"), applicants_store(spark, data_dir, out_dir))
 
 
 def strict_batch_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,9 +9,9 @@ from applytics.functions.measures import is_name
 from applytics.functions.similarity import similarity
 from applytics.functions.text import trim
 from applytics.operators.joins import lookup
-from applytics.operators.naming import CUTOFFS, NameRules, Standardizer
+from applytics.operators.naming import CUTOFFS, NameRules, Standardizer, read_canonical_names
 from applytics.operators.rows import computed_once
-from applytics.plans.names import read_canonical_names, with_post_counts
+from applytics.plans.names import with_post_counts
 from applytics.schemas import NAME_KINDS, STANDARD_COLUMNS, TABLES
 from applytics.session import task_count
 from applytics.sources.scratch import materialize

@@ -9,7 +9,7 @@ from applytics.functions.measures import is_name
 from applytics.functions.text import squeeze, trim
 from applytics.operators import chains, clusters, fuzzy
 from applytics.operators.joins import lookup
-from applytics.operators.naming import CUTOFFS, Standardizer, canonical_names, spellings
+from applytics.operators.naming import CUTOFFS, Standardizer, canonical_names, read_canonical_names, spellings
 from applytics.operators.rows import first_per_key, last_per_key
 from applytics.schemas import STANDARD_COLUMNS
 from applytics.sources.name_lists import read_name_lists, write_name_lists
@@ -35,11 +35,6 @@ def backfill(store: Store, standardizer: Standardizer) -> DataFrame:
     return updated.filter("program_filled OR university_filled").select("p_id", *STANDARD_COLUMNS.values(), *flags)
 
 
-def read_canonical_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``kind`` and ``name`` of every canonical name."""
-    return canonical_names(read_table(spark, data_dir, "canon_lines")).drop("n_lines")
-
-
 def with_post_counts(names: DataFrame, posts: DataFrame) -> DataFrame:
     """Add ``n_posts``: how many posts spell each ``name`` exactly, apart from outer white space."""
     typed = spellings(posts).withColumnRenamed("spelling", "name")
@@ -109,14 +104,13 @@ def university_spelling_clusters(spark: SparkSession, data_dir: str, min_length:
     """
     distinct = _university_spellings(spark, data_dir, F.lower(squeeze("university")))
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-    roots = clusters.components(clusters.typo_links(nodes.filter(F.length("spelling") >= min_length)))
-    members = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    summaries = members.groupBy("root").agg(
+    members = clusters.with_component(nodes, clusters.typo_links(nodes.filter(F.length("spelling") >= min_length)))
+    summaries = members.groupBy("component").agg(
         F.min_by("spelling", F.struct(-F.col("n_posts"), "spelling")).alias("cluster_name"),
         F.count("*").alias("cluster_spellings"),
         F.sum("n_posts").alias("cluster_posts"),
     )
-    return lookup(members, materialize(summaries), ["root"], spread_by="node").drop("root", "node")
+    return lookup(members, materialize(summaries), ["component"], spread_by="node").drop("component", "node")
 
 
 def alias_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,4 +39,8 @@ def size_limit(spark: SparkSession, setting: str) -> int:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy on work that costs more than its bytes suggest."""
-    return spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
+    if spark.sparkContext.master.startswith("local"):
+        return cores
+    # Under dynamic allocation the cores held right now can be a small part of those available.
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -11,6 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from applytics.session import BROADCAST_BYTES, size_limit
 from applytics.sources.files import Files, TemporaryFolder
 
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("made_in_scope", default=None)
@@ -50,6 +51,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether the files behind a plain scan, filtered or projected, are within the broadcast limit."""
+    scans = table._jdf.queryExecution().analyzed().collectLeaves()
+    stored_bytes = sum(int(scans.apply(place).stats().sizeInBytes()) for place in range(scans.size()))
+    return stored_bytes <= size_limit(table.sparkSession, BROADCAST_BYTES)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the tables materialized inside the block when it ends, so that a long run leaves no trail."""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from applytics.sources.files import Files
-from applytics.sources.scratch import fresh_folder
+from applytics.sources.scratch import fresh_folder, is_small, materialize
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +48,13 @@ class Replace(Change):
     partition_by: Sequence[str] = ()
 
 
+@dataclass(frozen=True, kw_only=True)
+class Rewrite(Change):
+    """The rows take the place of some ``files``. Columns that the dataset lacks are written but do not join it."""
+
+    files: Sequence[str]
+
+
 @dataclass(frozen=True, kw_only=True)
 class Append(Change):
     """The rows are added by column name, except those whose ``key`` is stored already."""
@@ -57,7 +64,10 @@ class Append(Change):
 
 @dataclass(frozen=True, kw_only=True)
 class Upsert(Change):
-    """The rows, one per ``key``, replace stored rows of that key. Only files that hold one are rewritten."""
+    """The rows, one per ``key``, replace stored rows of that key. Only files that hold one are rewritten.
+
+    The rows are read three times, so they should be cheap to compute or materialized.
+    """
 
     key: Sequence[str]
 
@@ -96,6 +106,29 @@ class Store:
             return self.spark.range(1).selectExpr(*nulls).limit(0)
         return self.spark.read.load(paths, entry["format"], schema)
 
+    def files(self, dataset: str) -> set[str]:
+        """The data files of a dataset."""
+        return set(map(_file_path, self.read(dataset).inputFiles()))
+
+    def files_holding(self, dataset: str, keys: DataFrame) -> list[str]:
+        """The files in which a row has one of the distinct ``keys``. Only the key columns are scanned."""
+        if not self.paths(dataset):
+            return []
+        hits = self.read(dataset).select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "left_semi")
+        return sorted(_file_path(uri) for (uri,) in hits.select("file_path").distinct().collect())
+
+    def candidates(self, dataset: str, keys: DataFrame) -> DataFrame:
+        """At least the rows that have one of the ``keys``, to be joined on them.
+
+        If the dataset is large and the keys are few, it is filtered by them as it is scanned,
+        so that joining a small batch does not shuffle the whole dataset.
+        """
+        stored = self.read(dataset)
+        if is_small(stored):
+            return stored
+        keys = materialize(keys.distinct())
+        return stored.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else stored
+
     def has_reached(self, writer: str, step: int) -> bool:
         """Whether a commit has recorded this step of the writer, or a later one."""
         return writer in self._progress and self._progress[writer] >= step
@@ -125,32 +158,37 @@ class Store:
             raise ValueError("a commit takes one change per dataset")
         with ThreadPoolExecutor() as pool:
             writes = [pool.submit(inheritable_thread_target(self.spark)(self._write), change) for change in changes]
-        entries = {change.dataset: write.result() for change, write in zip(changes, writes)}
-        self._publish({**self._datasets, **entries}, progress)
-        return {name: self.read(name, entry["paths"][-1:]) for name, entry in entries.items()}
-
-    def _write(self, change: Change) -> dict:
-        rows, kept = change.rows, []
-        if change.dataset in self and not isinstance(change, Replace):
-            stored, kept = self.read(change.dataset), self.paths(change.dataset)
-            if kept and isinstance(change, Upsert):
-                rows, kept = self._merged(change, stored)
-            elif kept and change.key:
-                rows = rows.join(stored, list(change.key), "left_anti")
-            rows = stored.limit(0).unionByName(rows, allowMissingColumns=True)
-        folder = f"{self.path}/{change.dataset}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+        written = {change.dataset: write.result() for change, write in zip(changes, writes)}
+        self._publish({**self._datasets, **{name: entry for name, (entry, _) in written.items()}}, progress)
+        return {name: rows for name, (_, rows) in written.items()}
+
+    def _write(self, change: Change) -> tuple[dict, DataFrame]:
+        """The dataset's entry after the change, and the rows written for it."""
+        name, rows, kept, schema = change.dataset, change.rows, [], None
+        if name in self and not isinstance(change, Replace):
+            rows, kept = self._reconciled(change)
+            stored = self.read(name, paths=[])
+            rows = stored.unionByName(rows, allowMissingColumns=True)
+            schema = stored.schema if isinstance(change, Rewrite) else None
+        folder = f"{self.path}/{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
         partition_by = change.partition_by if isinstance(change, Replace) else ()
         rows.write.save(folder, change.format, partitionBy=list(partition_by), ignoreNullFields=False)
-        return _entry(change.format, rows.schema, [*kept, folder])
-
-    def _merged(self, change: Upsert, stored: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The new rows together with the survivors of the files they touch, and the untouched files."""
-        key = list(change.key)
-        hits = stored.select(*key, "_metadata.file_path").join(change.rows, key, "left_semi")
-        touched = {file_path(row.file_path) for row in hits.select("file_path").distinct().collect()}
-        untouched = {file_path(uri) for uri in stored.inputFiles()} - touched
-        survivors = self.read(change.dataset, sorted(touched)).join(change.rows, key, "left_anti")
-        return survivors.unionByName(change.rows, allowMissingColumns=True), sorted(untouched)
+        read_back = self.spark.read.load(folder, change.format, rows.schema)
+        return _entry(change.format, schema or rows.schema, [*kept, folder]), read_back
+
+    def _reconciled(self, change: Change) -> tuple[DataFrame, list[str]]:
+        """The rows to write for a change to an existing dataset, and the stored paths that stay."""
+        name, rows = change.dataset, change.rows
+        match change:
+            case Rewrite(files=outdated):
+                return rows, sorted(self.files(name) - set(outdated))
+            case Upsert(key=key):
+                outdated = self.files_holding(name, rows.select(*key))
+                survivors = self.read(name, outdated).join(rows, list(key), "left_anti")
+                return self._reconciled(Rewrite(name, survivors.unionByName(rows), files=outdated))
+            case Append(key=key) if key and self.paths(name):
+                rows = rows.join(self.candidates(name, rows.select(*key)), list(key), "left_anti")
+        return rows, self.paths(name)
 
     def _publish(self, datasets: dict[str, dict], progress: Mapping[str, int] | None = None) -> None:
         reached = {**self._progress, **(progress or {})}
@@ -177,7 +215,7 @@ class Store:
         return bisect.bisect_left(range(beyond), True, lo=1, key=is_free) - 1
 
 
-def file_path(uri: str) -> str:
+def _file_path(uri: str) -> str:
     """One spelling, which readers accept, for the escaped file addresses that Spark reports."""
     return unquote(uri).replace(":///", ":/", 1)
 

@@ -58,7 +58,8 @@ def track_statuses(
     def step(batch: DataFrame) -> list[Change]:
         reports = materialize(batch.select("id", "status", *LATEST_VERSION).dropna(subset=["id", "status"]).distinct())
         report = F.struct(*LATEST_VERSION, "status")
-        known = store.read("known_statuses").join(reports.select("id").distinct(), "id", "left_semi")
+        ids = reports.select("id").distinct()
+        known = store.candidates("known_statuses", ids).join(ids, "id", "left_semi")
         unseen = lookup(reports, materialize(known.select("id", report.alias("stored"))), ["id"], spread_by="record_no")
         unseen = unseen.filter("stored.record_no IS NULL OR record_no > stored.record_no")
         current = materialize(

@@ -27,7 +27,7 @@ def upsert_records(delivered: DataFrame, store: Store, every: str | None = None)
     """Keep the latest version of every post in ``posts``, however late or often its records arrive."""
 
     def step(batch: DataFrame) -> list[Change]:
-        newer = materialize(_newer_versions(batch, store.read("posts")).drop("replaced"))
+        newer = materialize(_newer_versions(batch, store).drop("replaced"))
         return [Upsert("posts", newer, key=["p_id"]), quarantine_records(batch)]
 
     store.create("posts", VERSIONED_POSTS)
@@ -45,23 +45,26 @@ def maintain_scorecard(
     metrics = questions.metrics()
 
     def published(current: DataFrame) -> list[Change]:
-        current = materialize(current)
-        return [Replace("tallies", current), Replace("scorecard", answers(current))]
+        return [Replace("tallies", current.drop("turnover")), Replace("scorecard", answers(current))]
 
     def step(batch: DataFrame) -> list[Change]:
-        newer = materialize(_newer_versions(batch, store.read("posts")))
+        newer = materialize(_newer_versions(batch, store))
         signed = newer.selectExpr(*APPLICANTS.names, "1 AS sign").union(newer.selectExpr("replaced.*", "-1"))
-        changes = tallies(signed, metrics, ["sign"]).selectExpr(*METRIC_KEY, "sign * n", "sign * total")
-        summed = store.read("tallies").union(changes).groupBy(*METRIC_KEY)
-        return [
-            Upsert("posts", newer.drop("replaced"), key=["p_id"]),
-            quarantine_records(batch),
-            *published(summed.agg(F.sum("n").alias("n"), F.sum("total").alias("total"))),
-        ]
+        current = materialize(
+            store.read("tallies")
+            .union(tallies(signed, metrics, ["sign"]).selectExpr(*METRIC_KEY, "sign * n", "sign * total"))
+            .groupBy(*METRIC_KEY)
+            .agg(F.sum("n").alias("n"), F.sum("total").alias("total"), F.sum(F.abs("total")).alias("turnover"))
+        )
+        # Withdrawing an absurdly large score would leave mostly rounding error, so then the table is tallied anew.
+        if current.filter("isnan(total) OR turnover > 1000 * abs(total)").first():
+            unchanged = store.read("posts").join(newer, "p_id", "left_anti")
+            current = materialize(tallies(unchanged.unionByName(newer.drop("replaced")), metrics))
+        return [Upsert("posts", newer.drop("replaced"), key=["p_id"]), quarantine_records(batch), *published(current)]
 
     store.create("posts", VERSIONED_POSTS)
     if "tallies" not in store:
-        store.commit(*published(tallies(store.read("posts"), metrics)))
+        store.commit(*published(materialize(tallies(store.read("posts"), metrics))))
     return start(delivered, store, "maintain_scorecard", step, every)
 
 
@@ -80,10 +83,10 @@ def stream_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return store.read("scorecard")
 
 
-def _newer_versions(batch: DataFrame, posts: DataFrame) -> DataFrame:
+def _newer_versions(batch: DataFrame, store: Store) -> DataFrame:
     """Each post's latest good record, if it is later than the stored version, with the row that it ``replaced``."""
     latest = last_per_key(records.typed(batch, *_VERSION), ["p_id"], LATEST_VERSION)
-    version = F.struct(*LATEST_VERSION)
+    version, posts = F.struct(*LATEST_VERSION), store.candidates("posts", batch.selectExpr("id AS p_id"))
     stored = posts.select("p_id", version.alias("stored_version"), F.struct(*APPLICANTS.names).alias("replaced"))
     is_newer = F.col("stored_version").isNull() | (version > F.col("stored_version"))
     return latest.join(stored, "p_id", "left").filter(is_newer).drop("stored_version")
