@@ -90,7 +90,7 @@ def acceptance_model(
     """Learn from earlier decisions the chance of acceptance, and score the posts from ``first_scored_day`` on."""
     posts = read_table(spark, data_dir, "applicants")
     is_current = F.col("date_added") >= F.lit(first_scored_day).cast("date")
-    decided = posts.filter(~is_current & F.col("status").isin("Accepted", "Rejected"))
+    decided = posts.filter(~is_current & _is_decided())
     if decided.isEmpty():
         return posts.filter(is_current).select("p_id", F.lit(0.5).alias("p_accept"))
     path = fresh_folder(spark, "acceptance-model", out_dir)
@@ -116,6 +116,42 @@ def estimate_missing_gpa(
     return estimate(posts, GRADE_AVERAGE, path).select("p_id", "usable_gpa", on_scale.alias("estimated_gpa"))
 
 
+def acceptance_calibration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check the acceptance model on this year's decisions: per tenth of estimated chance, the share really accepted."""
+    decided = read_table(spark, data_dir, "applicants").filter(_is_decided())
+    tenth = F.least(F.floor(F.col("p_accept") * 10), F.lit(9))
+    return (
+        acceptance_model(spark, data_dir, out_dir)
+        .join(decided, "p_id")
+        .groupBy((tenth / 10).alias("chance_from"))
+        .agg(
+            F.count("*").alias("n_decided"),
+            F.avg("p_accept").alias("avg_p_accept"),
+            F.avg(is_accepted().cast("double")).alias("share_accepted"),
+        )
+    )
+
+
+def gpa_reporting_bias(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compare, per degree and status, the mean of the reported grades with the mean once missing ones are estimated."""
+    return (
+        estimate_missing_gpa(spark, data_dir, out_dir)
+        .join(read_table(spark, data_dir, "applicants"), "p_id")
+        .groupBy("degree", "status")
+        .agg(
+            F.count("*").alias("n_entries"),
+            F.count("usable_gpa").alias("n_reported"),
+            F.avg("usable_gpa").alias("avg_reported"),
+            F.avg(F.coalesce("usable_gpa", "estimated_gpa")).alias("avg_completed"),
+        )
+        .withColumn("bias", F.col("avg_reported") - F.col("avg_completed"))
+    )
+
+
+def _is_decided() -> Column:
+    return F.col("status").isin("Accepted", "Rejected")
+
+
 def _features(target: Target) -> dict[str, Column]:
     features = {f"{column}_category": F.col(column) for column in target.categories}
     for name, (column, lowest, typical, highest) in _SCALES.items():

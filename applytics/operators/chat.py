@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 
-from applytics.operators.replies import REPLY_KEYS, NamingFunction
+from applytics.operators.replies import REPLY_KEYS, ModelUnavailableError, NamingFunction
 from applytics.schemas import UNKNOWN_UNIVERSITY
 
 # From a conversation (messages with "role" and "content") to the model's next message.
@@ -48,9 +48,10 @@ def local_chat_model(path: str, max_tokens: int = 128) -> ChatModel:
     """Load a GGUF model file for greedy decoding. Needs the optional package ``llama-cpp-python``."""
     try:
         from llama_cpp import Llama
-    except ImportError as missing:
-        raise ImportError("a local chat model needs llama-cpp-python on every executor") from missing
-    model = Llama(model_path=path, n_ctx=0, verbose=False)
+
+        model = Llama(model_path=path, n_ctx=0, verbose=False)
+    except (ImportError, OSError, ValueError) as cause:
+        raise ModelUnavailableError(f"every executor needs llama-cpp-python and the file {path}") from cause
 
     def reply(messages: list[dict[str, str]]) -> str:
         completion = model.create_chat_completion(messages, temperature=0, max_tokens=max_tokens)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from applytics.operators.joins import lookup
+from applytics.session import task_count
 from applytics.sources.scratch import materialize
 
 # Bounds the memory of a task: two million links at the default Arrow batch size.
@@ -32,7 +33,8 @@ def typo_links(spellings: DataFrame) -> DataFrame:
 
     head = F.col("head")
     return (
-        spellings.select("node", "spelling", F.explode(F.sequence(F.lit(0), F.length(spelling))).alias("head"))
+        spellings.repartition(task_count(spellings.sparkSession), "node")
+        .select("node", "spelling", F.explode(F.sequence(F.lit(0), F.length(spelling))).alias("head"))
         .select("node", F.explode(F.array(slot(head, 0), slot(head, 1))).alias("slot"))
         .select("node", F.min("node").over(Window.partitionBy("slot")).alias("other"))
         .filter(F.col("node") != F.col("other"))
@@ -55,7 +57,7 @@ def _roots(links: DataFrame) -> DataFrame:
     Each task contracts chunks of its own links. A node that ends up under several local roots links
     those roots, and the much smaller graph of roots is solved in the same way.
     """
-    grouped = links.hint("rebalance", "node").sortWithinPartitions("node")
+    grouped = links.repartition("node").sortWithinPartitions("node")
     local = materialize(grouped.mapInArrow(_contract, "node long, local_root long"))
     parents = materialize(local.groupBy("node").agg(F.min("local_root").alias("root")))
     between_roots = (

@@ -21,10 +21,16 @@ from applytics.session import BROADCAST_NAMES, size_limit, task_count
 from applytics.sources.scratch import materialize
 
 _ROUNDING_SLACK = 1e-6
+_LONGEST_BROADCAST_NAME = 1000
 _CHARACTER_CLASSES = 128
 _PAIRS_PER_BLOCK = 2_000_000
 
 
+def cutoff_of_kind(cutoffs: Mapping[str, float]) -> Column:
+    """The cutoff that applies to a row's ``kind``."""
+    return F.create_map(*(F.lit(part) for pair in cutoffs.items() for part in pair))[F.col("kind")]
+
+
 def similar_names(texts: DataFrame, names: DataFrame, cutoffs: Mapping[str, float]) -> DataFrame:
     """Left-join to each ``text`` every ``name`` of its ``kind`` whose ``similarity`` reaches the kind's cutoff.
 
@@ -35,12 +41,13 @@ def similar_names(texts: DataFrame, names: DataFrame, cutoffs: Mapping[str, floa
         raise ValueError("a cutoff must be above 2/3 and at most 1")
     names = names.filter(F.col("kind").isin(*cutoffs)).select("kind", "name")
     limit = size_limit(texts.sparkSession, BROADCAST_NAMES)
-    listed = names.limit(limit + 1).collect()
-    if len(listed) <= limit:
+    short_enough = F.when(F.length("name") <= _LONGEST_BROADCAST_NAME, F.col("name"))
+    listed = names.select("kind", short_enough).limit(limit + 1).collect()
+    if len(listed) <= limit and all(name is not None for _, name in listed):
         return _probe_index(texts, listed, cutoffs)
 
     texts = materialize(texts)
-    cutoff = F.create_map(*(F.lit(part) for pair in cutoffs.items() for part in pair))[F.col("kind")]
+    cutoff = cutoff_of_kind(cutoffs)
     # An unmatched character spoils two character pairs of its own string and one of the other,
     # and the cutoff bounds how many characters can go unmatched.
     spoiled_share = F.greatest(4 * (1 - cutoff) / (2 - cutoff), 2 * (1 - cutoff) / cutoff)

@@ -55,16 +55,35 @@ class NameRules:
         return cls(read_table(spark, data_dir, "name_rules"))
 
     def fixes(self) -> DataFrame:
-        """The ``fix`` for each ``kind`` of name and literal ``pattern``."""
+        """The ``fix`` and its ``fix_id`` for each ``kind`` of name and literal ``pattern``."""
         literal = self._rules.filter(F.col("kind").isin(*(f"{kind}_fix" for kind in NAME_KINDS)))
         return literal.groupBy(F.substring_index("kind", "_", 1).alias("kind"), "pattern").agg(
-            F.min_by("replacement", "rule_id").alias("fix")
+            F.min_by("replacement", "rule_id").alias("fix"), F.min("rule_id").alias("fix_id")
         )
 
-    def replaced(self, text: Column, rule_kind: str) -> Column:
-        """The replacement of the first pattern that matches the whole text, ignoring case; else the text."""
+    def first_match(self, text: Column, rule_kind: str, field: str) -> Column:
+        """A field of the first rule whose pattern matches the whole text, ignoring case; null if none does."""
         rules = (rule for rule in self._patterns if rule.kind == rule_kind)
-        return F.coalesce(*(F.when(text.rlike(rf"(?iu)\A(?:{rule.pattern})\z"), rule.replacement) for rule in rules), text)
+        matches = (F.when(text.rlike(rf"(?iu)\A(?:{rule.pattern})\z"), rule[field]) for rule in rules)
+        return F.coalesce(*matches, F.lit(None))
+
+    def replaced(self, text: Column, rule_kind: str) -> Column:
+        """The replacement of the first matching pattern, or else the text."""
+        return F.coalesce(self.first_match(text, rule_kind, "replacement"), text)
+
+    def corrected(self, rows: DataFrame) -> DataFrame:
+        """Add to each ``kind`` and ``spelling`` the ``corrected`` text: abbreviations spelled out, then fixes applied.
+
+        ``abbreviation_id`` and ``fix_id`` name the rules that did it.
+        """
+        spelling = F.col("spelling")
+        university = F.when(F.col("kind") == "university", spelling)
+        expanded = {
+            "abbreviation_id": self.first_match(university, "abbreviation", "rule_id").cast("long"),
+            "pattern": F.coalesce(self.first_match(university, "abbreviation", "replacement"), spelling),
+        }
+        fixed = rows.withColumns(expanded).join(self.fixes(), ["kind", "pattern"], "left")
+        return fixed.select(*rows.columns, F.coalesce("fix", "pattern").alias("corrected"), "abbreviation_id", "fix_id")
 
     def split(self, program_text: Column | str) -> Column:
         """The struct of ``program`` and ``university`` in a text like ``"physics, uok"``."""
@@ -144,17 +163,14 @@ class Standardizer:
         return named.drop(*(column for kind in NAME_KINDS for column in (f"std_{kind}", f"{kind}_method")))
 
     def _tidied(self, rows: DataFrame) -> DataFrame:
-        spelling, is_university = F.col("spelling"), F.col("kind") == "university"
-        expanded = F.when(is_university, self.rules.replaced(spelling, "abbreviation")).otherwise(spelling)
         tidied = (
-            rows.withColumn("pattern", expanded)
-            .join(self.rules.fixes(), ["kind", "pattern"], "left")
-            .withColumn("tidy", title_unicode(F.coalesce("fix", "pattern")))
-            .withColumn("tidy", F.when(is_university, lower_of("tidy")).otherwise(F.col("tidy")))
+            self.rules.corrected(rows)
+            .withColumn("tidy", title_unicode("corrected"))
+            .withColumn("tidy", F.when(F.col("kind") == "university", lower_of("tidy")).otherwise(F.col("tidy")))
         )
         if self.trust_canonical:
             tidied = self._flag_canonical(tidied, "spelling", "is_listed")
-            tidied = tidied.withColumn("tidy", F.when(F.col("is_listed"), spelling).otherwise(F.col("tidy")))
+            tidied = tidied.withColumn("tidy", F.expr("if(is_listed, spelling, tidy)"))
         return tidied.select(*rows.columns, "tidy")
 
     def _flag_canonical(self, rows: DataFrame, column: str, flag: str) -> DataFrame:

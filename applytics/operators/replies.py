@@ -24,6 +24,15 @@ NamingFunction = Callable[[Sequence[str]], Sequence[str | None]]
 REPLY_KEYS = {"program": "standardized_program", "university": "standardized_university"}
 
 
+class ModelUnavailableError(RuntimeError):
+    """Raised by a naming function that can answer nothing at all. It fails the job instead of falling back."""
+
+
+def latest_replies(replies: DataFrame) -> DataFrame:
+    """The most recent ``reply`` to each ``program_text``."""
+    return replies.groupBy("program_text").agg(F.max_by("reply", "reply_id").alias("reply"))
+
+
 def with_answer(replies: DataFrame) -> DataFrame:
     """Add ``answer``: the ``program`` and ``university`` that ``reply`` gives, or null if it is unusable.
 
@@ -76,6 +85,8 @@ def _replies(naming_function: NamingFunction, texts: list[str]) -> list[str | No
     try:
         paired = zip(texts, naming_function(texts), strict=True)
         return [reply if isinstance(reply, str) else None for _, reply in paired]
+    except ModelUnavailableError:
+        raise
     except Exception:
         if len(texts) > 1:
             return [reply for text in texts for reply in _replies(naming_function, [text])]

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from applytics.functions.measures import is_name
+from applytics.functions.measures import is_name, percent
 from applytics.functions.similarity import similarity
 from applytics.functions.text import trim
+from applytics.operators import replies
+from applytics.operators.fuzzy import cutoff_of_kind
 from applytics.operators.joins import lookup
-from applytics.operators.naming import CUTOFFS, NameRules, Standardizer, read_canonical_names
+from applytics.operators.naming import CUTOFFS, NameRules, Standardizer, read_canonical_names, spellings
 from applytics.operators.rows import computed_once
 from applytics.plans.names import with_post_counts
 from applytics.schemas import NAME_KINDS, STANDARD_COLUMNS, TABLES
@@ -128,3 +130,57 @@ def mine_fix_rules(
     numbered = proposals.withColumn("rule_id", rule_id).select(*TABLES["name_rules"].names)
     Store(spark, out_dir).commit(Replace("proposed_rules", numbered))
     return proposals
+
+
+def name_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the spellings and posts that each abbreviation and fix decides, to find dead and shadowed rules."""
+    rules = read_table(spark, data_dir, "name_rules")
+    used = (
+        NameRules(rules)
+        .corrected(spellings(read_table(spark, data_dir, "applicants")))
+        .select("n_posts", F.explode(F.array_compact(F.array("abbreviation_id", "fix_id"))).alias("rule_id"))
+        .groupBy("rule_id")
+        .agg(F.count("*").alias("n_spellings"), F.sum("n_posts").alias("n_posts"))
+    )
+    for_posts = rules.filter(F.col("kind").isin("abbreviation", "program_fix", "university_fix"))
+    return for_posts.join(used, "rule_id", "left").fillna(0, ["n_spellings", "n_posts"])
+
+
+def unmatched_name_backlog(spark: SparkSession, data_dir: str, near_miss: float = 0.8) -> DataFrame:
+    """List the names that match nothing canonical, with their posts and any near miss, to extend lists and rules."""
+    standardizer = Standardizer.read(spark, data_dir, cutoffs=dict.fromkeys(NAME_KINDS, near_miss))
+    resolved = standardizer.resolve(spellings(read_table(spark, data_dir, "applicants")))
+    is_matched = (F.col("method") == "exact") | (F.zeroifnull("similarity") >= cutoff_of_kind(CUTOFFS))
+    return (
+        resolved.filter(~is_matched & is_name("tidy"))
+        .groupBy("kind", F.col("tidy").alias("name"))
+        .agg(
+            F.count("*").alias("n_spellings"),
+            F.sum("n_posts").alias("n_posts"),
+            F.max(F.when(F.col("method") == "fuzzy", F.col("standard"))).alias("near_miss"),
+            F.max("similarity").alias("similarity"),
+        )
+    )
+
+
+def model_vs_rules_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the model against the splitting rules on the labelled texts it has answered, to see if it earns its cost."""
+    standardizer = Standardizer.read(spark, data_dir)
+    labels = read_table(spark, data_dir, "name_labels")
+    latest = replies.latest_replies(read_table(spark, data_dir, "model_replies"))
+    answered = replies.with_answer(latest.join(labels.select("program_text").distinct(), "program_text"))
+    both_ways = (
+        answered.filter(F.col("answer").isNotNull())
+        .select("program_text", F.col("answer").alias("model"), standardizer.rules.split("program_text").alias("rules"))
+        .unpivot("program_text", ["model", "rules"], "source", "names")
+    )
+    named = standardizer.standardize(materialize(both_ways).select("program_text", "source", "names.*"), "program_text")
+    verdicts = {kind: F.col(f"std_{kind}") == F.col(f"true_{kind}") for kind in NAME_KINDS}
+    return (
+        lookup(labels, materialize(named), ["program_text"], spread_by="label_id", how="inner")
+        .withColumns(verdicts)
+        .unpivot("source", list(NAME_KINDS), "kind", "is_right")
+        .groupBy("kind", "source")
+        .agg(F.count("is_right").alias("n_labels"), F.count_if("is_right").alias("n_right"))
+        .withColumn("pct_right", percent("n_right", "n_labels"))
+    )

@@ -75,6 +75,13 @@ def archive_bodies(fetches: DataFrame, store: Store) -> None:
     store.commit(Upsert("pull_bodies", usable.join(materialize(losers), "fetch_id", "left_anti"), key=page_key))
 
 
+def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where the next pull would stop: the table's greatest id, the day of that post, and the row count."""
+    return read_table(spark, data_dir, "applicants").agg(
+        F.max("p_id").alias("max_id"), F.max_by("date_added", "p_id").alias("date_added"), F.count("*").alias("n_rows")
+    )
+
+
 def incremental_pull(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refresh the table from pulled pages, and return the rows added."""
     return apply_pulls(read_documents(spark, data_dir, "pull_pages"), applicants_store(spark, data_dir, out_dir)).added

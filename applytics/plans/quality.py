@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, StringType
 from applytics.functions.measures import SCORE_LIMITS, year_added
 from applytics.functions.text import SPACE
 from applytics.operators.joins import lookup
+from applytics.operators.scorecard import STANDING_QUESTIONS, Questions, scorecard
 from applytics.schemas import APPLICANTS, NO_SCORE, SCORES, UNSET
 from applytics.sources.scratch import materialize
 from applytics.sources.store import Replace, Store
@@ -43,6 +44,22 @@ def range_violations(posts: DataFrame, limits: Mapping[str, float] = SCORE_LIMIT
     return checked.filter(F.col("side").isNotNull())
 
 
+def later_copies(posts: DataFrame) -> DataFrame:
+    """The posts that repeat one with a smaller id, each with its group's ``first_p_id`` and ``n_copies``.
+
+    Only dated posts with a score or a comment are compared; bare ones may agree by chance. A SHA-256
+    digest stands for the compared columns, so that long comments stay out of the shuffle.
+    """
+    is_personal = (F.greatest(*SCORES) > 0) | ~F.col("comments").isin("", UNSET)
+    # Adding zero folds -0.0 into 0.0.
+    content = F.to_json(F.struct(*_DESCRIBING, *((F.col(score) + 0).alias(score) for score in SCORES)))
+    compared = posts.filter(F.col("date_added").isNotNull() & is_personal)
+    digests = materialize(compared.select("p_id", F.unhex(F.sha2(content, 256)).alias("digest")))
+    groups = digests.groupBy("digest").agg(F.min("p_id").alias("first_p_id"), F.count("*").alias("n_copies"))
+    copies = lookup(digests, materialize(groups.filter("n_copies > 1")), ["digest"], spread_by="p_id", how="inner")
+    return copies.filter("p_id > first_p_id").drop("digest")
+
+
 def score_range_violations(spark: SparkSession, data_dir: str, limits: Mapping[str, float] = SCORE_LIMITS) -> DataFrame:
     """List every impossible score in the table, with the limit that it breaks."""
     return range_violations(read_table(spark, data_dir, "applicants"), limits)
@@ -91,19 +108,17 @@ def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def double_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find results that were posted more than once under different ids, which inflates the counts.
+    """Find results that were posted more than once under different ids, which inflates the counts."""
+    return later_copies(read_table(spark, data_dir, "applicants"))
 
-    Only posts with a score or a comment are compared; bare ones may agree by chance. A SHA-256
-    digest stands for the compared columns, so that long comments stay out of the shuffle.
-    """
-    is_personal = (F.greatest(*SCORES) > 0) | ~F.col("comments").isin("", UNSET)
-    # Adding zero folds -0.0 into 0.0.
-    content = F.to_json(F.struct(*_DESCRIBING, *((F.col(score) + 0).alias(score) for score in SCORES)))
-    posts = read_table(spark, data_dir, "applicants").filter(F.col("date_added").isNotNull() & is_personal)
-    digests = materialize(posts.select("p_id", F.unhex(F.sha2(content, 256)).alias("digest")))
-    groups = digests.groupBy("digest").agg(F.min("p_id").alias("first_p_id"), F.count("*").alias("n_copies"))
-    copies = lookup(digests, materialize(groups.filter("n_copies > 1")), ["digest"], spread_by="p_id", how="inner")
-    return copies.filter("p_id > first_p_id").drop("digest")
+
+def scorecard_without_dirt(spark: SparkSession, data_dir: str, questions: Questions = STANDING_QUESTIONS) -> DataFrame:
+    """Set each answer beside what it would be without double posts and impossible scores."""
+    posts = read_table(spark, data_dir, "applicants")
+    possible = {score: F.when(F.col(score) <= limit, F.col(score)) for score, limit in SCORE_LIMITS.items()}
+    cleaned = posts.join(materialize(later_copies(posts).select("p_id")), "p_id", "left_anti").withColumns(possible)
+    without_dirt = scorecard(cleaned, questions).withColumnRenamed("value", "value_without_dirt")
+    return scorecard(posts, questions).join(without_dirt, ["question_no", "metric"])
 
 
 def export_null_based_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

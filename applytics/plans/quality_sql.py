@@ -1,5 +1,6 @@
 """What the quality checks return, in SQL."""
 
+from applytics.plans.analysis_sql import ANALYSIS_SCORECARD, scorecard_of
 from applytics.plans.common_sql import count_where, trimmed
 from applytics.schemas import APPLICANTS, SCORES
 
@@ -44,6 +45,16 @@ WINDOW copies AS (
 QUALIFY p_id > first_p_id
 """
 
+SCORECARD_WITHOUT_DIRT = f"""
+WITH cleaned AS MATERIALIZED (
+    SELECT * REPLACE (if(gpa > 4, -1, gpa) AS gpa, if(gre > 340, -1, gre) AS gre,
+        if(gre_v > 170, -1, gre_v) AS gre_v, if(gre_aw > 6, -1, gre_aw) AS gre_aw)
+    FROM applicants ANTI JOIN ({DOUBLE_POSTS}) USING (p_id)
+)
+SELECT published.*, clean.value AS value_without_dirt
+FROM ({ANALYSIS_SCORECARD}) published JOIN ({scorecard_of("cleaned")}) clean USING (question_no, metric)
+"""
+
 EXPORT_NULL_BASED_TABLE = f"""
 SELECT * REPLACE ({", ".join(f"nullif({column}, {marker}) AS {column}" for column, marker in _MARKERS.items())}),
     year(date_added)::INT AS year_added

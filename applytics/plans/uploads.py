@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from applytics.functions import values
-from applytics.functions.json_values import as_object, string_member, type_name
+from applytics.functions.json_values import as_object, member, string_member, string_members, type_name
 from applytics.functions.text import trim
 from applytics.operators import replies, uploads
 from applytics.operators.joins import lookup
@@ -32,7 +32,7 @@ def standardize_uploads(
     """
     items = materialize(uploads.items(files))
     objects = uploads.objects(items)
-    latest = model_replies.groupBy("program_text").agg(F.max_by("reply", "reply_id").alias("reply"))
+    latest = replies.latest_replies(model_replies)
     asked = objects.select("program_text").distinct().join(latest, "program_text", "left")
     split = materialize(replies.with_names(asked, standardizer.rules).select("program_text", *NAME_KINDS))
     names = materialize(standardizer.with_generated_names(split, row_id="program_text").drop(*NAME_KINDS))
@@ -50,10 +50,10 @@ def import_exports(files: DataFrame, rules: NameRules, store: Store) -> DataFram
     """
 
     def text(key: str, default: str | None = None) -> Column:
-        return string_member("members", key, default)
+        return F.coalesce(member("texts", key), F.lit(default))
 
     converted = computed_once(
-        uploads.items(files),
+        uploads.items(files).withColumn("texts", string_members("members")),
         p_id=values.url_id(text("url")),
         date_added=values.export_date(text("date_added")),
         url=text("url"),
@@ -64,8 +64,10 @@ def import_exports(files: DataFrame, rules: NameRules, store: Store) -> DataFram
     )
     flaw = F.when(F.col("p_id").isNull(), "bad_url").when(F.col("date_added").isNull(), "bad_date")
     content = F.coalesce("content", F.when(flaw.isNotNull(), F.to_json("members")))
-    checked = materialize(converted.withColumns({"defect": F.coalesce("defect", flaw), "content": content}).drop("members"))
-    last = last_per_key(checked.filter(F.col("defect").isNull()).drop("defect", "content"), ["p_id"], ["file_id", "row_no"])
+    checked = converted.withColumns({"defect": F.coalesce("defect", flaw), "content": content})
+    checked = materialize(checked.drop("members", "texts"))
+    usable = checked.filter(F.col("defect").isNull()).drop("defect", "content")
+    last = last_per_key(usable, ["p_id"], ["file_id", "row_no"])
     posts = computed_once(last, names=rules.split("program_text")).select("*", "names.*")
     posts = posts.withColumns({column: F.lit(UNSET) for column in STANDARD_COLUMNS.values()})
     store.commit(

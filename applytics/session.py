@@ -28,8 +28,9 @@ _SESSION_DEFAULTS = {
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Master and sizing come from ``spark-submit`` or ``settings``."""
-    return SparkSession.builder.appName("applytics").config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    """The running session as it is, or a new one. Master and sizing come from ``spark-submit`` or ``settings``."""
+    builder = SparkSession.builder.appName("applytics").config(map={**_SESSION_DEFAULTS, **(settings or {})})
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def size_limit(spark: SparkSession, setting: str) -> int:

@@ -14,6 +14,7 @@ import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -157,7 +158,8 @@ class Store:
         if len({change.dataset for change in changes}) < len(changes):
             raise ValueError("a commit takes one change per dataset")
         with ThreadPoolExecutor() as pool:
-            writes = [pool.submit(inheritable_thread_target(self.spark)(self._write), change) for change in changes]
+            in_thread = inheritable_thread_target(self.spark)
+            writes = [pool.submit(copy_context().run, in_thread(self._write), change) for change in changes]
         written = {change.dataset: write.result() for change, write in zip(changes, writes)}
         self._publish({**self._datasets, **{name: entry for name, (entry, _) in written.items()}}, progress)
         return {name: rows for name, (_, rows) in written.items()}

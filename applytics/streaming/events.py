@@ -89,28 +89,26 @@ def count_intake(delivered: DataFrame, store: Store, every: str | None = None, l
     """
 
     def step(batch: DataFrame) -> list[Change]:
-        first_batch_id = batch.agg(F.min("batch_id")).first()[0]
+        clock = materialize(_batch_clock(batch, store.read("batch_clock")))
+        is_late = F.col("scraped_at") < F.timestamp_add("hour", F.lit(-late_hours), "newest_before")
+        timed = lookup(batch, clock, ["batch_id"], spread_by="record_no")
+
         # Copies of a record share its batch_id, so only the ledger's newest files can hold one.
+        first_batch_id = batch.agg(F.min("batch_id")).first()[0]
         counted = store.read("counted_records").filter(F.col("batch_id") >= first_batch_id)
-        keys = batch.select("record_no", "batch_id", "scraped_at", "status").distinct()
-        fresh = materialize(keys.join(counted, "record_no", "left_anti"))
+        keys = timed.select("record_no", "batch_id", "scraped_at", "status", is_late.alias("is_late"))
+        fresh = materialize(keys.distinct().join(counted, "record_no", "left_anti"))
+        late = timed.filter(is_late).select(*batch.columns).distinct().join(counted, "record_no", "left_anti")
 
-        clock = fresh.select("batch_id", "scraped_at").union(store.read("batch_clock"))
-        clock = clock.groupBy("batch_id").agg(F.max("scraped_at").alias("newest"))
-        clock = materialize(running.with_running(clock, [], ["batch_id"], newest_before=running.greatest("newest")))
-        deadline = F.timestamp_add("hour", F.lit(-late_hours), "newest_before")
-        timed = lookup(fresh, clock, ["batch_id"], spread_by="record_no")
-        timed = timed.withColumn("is_late", F.coalesce(F.col("scraped_at") < deadline, F.lit(False)))
-
-        arrivals = timed.selectExpr("date(scraped_at)", "status", "bigint(NOT is_late)", "bigint(is_late)")
+        arrivals = fresh.selectExpr("date(scraped_at)", "status", "int(is_late IS NOT TRUE)", "int(is_late IS TRUE)")
         intake = store.read("daily_intake").union(arrivals).groupBy("scrape_day", "status")
-        late = batch.join(timed.filter("is_late"), "record_no", "left_semi").distinct()
+        # Only a load batch that moved the clock forward can matter later.
+        advances = clock.filter("newest_before IS NULL OR newest > newest_before").drop("newest_before")
         return [
             Replace("daily_intake", intake.agg(F.sum("n_on_time").alias("n_on_time"), F.sum("n_late").alias("n_late"))),
             Append("late_records", late),
             Append("counted_records", fresh.select("record_no", "batch_id")),
-            # Only a batch that moved the clock forward can matter later.
-            Replace("batch_clock", clock.filter("newest_before IS NULL OR newest > newest_before").drop("newest_before")),
+            Replace("batch_clock", advances),
         ]
 
     store.create("daily_intake", "scrape_day date, status string, n_on_time long, n_late long")
@@ -139,3 +137,10 @@ def stream_daily_intake(spark: SparkSession, data_dir: str, out_dir: str | None
     store = Store(spark, out_dir)
     replay(data_dir, "raw_records", "batch_id", store, count_intake)
     return store.read("daily_intake")
+
+
+def _batch_clock(delivered: DataFrame, stored_clock: DataFrame) -> DataFrame:
+    """Per load batch, the time of its ``newest`` record and of the newest in any earlier batch."""
+    times = delivered.select("batch_id", "scraped_at").union(stored_clock)
+    newest = times.groupBy("batch_id").agg(F.max("scraped_at").alias("newest"))
+    return running.with_running(newest, [], ["batch_id"], newest_before=running.greatest("newest"))

@@ -3,6 +3,7 @@
 import datetime
 import re
 from collections import defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
 POST_COLUMNS = """p_id program university comments date_added url status term us_or_international
     gpa gre gre_v gre_aw degree llm_generated_program llm_generated_university""".split()
@@ -23,6 +24,10 @@ def pick(row, columns):
     return {column: row[column] for column in columns.split()}
 
 
+def percent(part, whole):
+    return float((Decimal(100 * part) / whole).quantize(Decimal("0.01"), ROUND_HALF_UP)) if whole else None
+
+
 def to_date(text):
     if text and re.fullmatch(r"[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}", text):
         try:

@@ -2,17 +2,17 @@
 
 import re
 from collections import Counter, defaultdict
-from decimal import ROUND_HALF_UP, Decimal
 from difflib import SequenceMatcher
 from functools import cache
 from itertools import combinations
 from os.path import commonprefix
 from statistics import fmean
 
-from tests.brute.basics import first_posts, grouped, ordered
+from tests.brute.basics import first_posts, grouped, ordered, percent
 from tests.brute.pages import full_scrape_to_json
 
 CUTOFFS = {"program": 0.84, "university": 0.86}
+RULE_KINDS = {"program": ["program_fix"], "university": ["abbreviation", "university_fix"]}
 PLACEHOLDERS = (None, "", "None", "Unknown")
 
 
@@ -49,12 +49,12 @@ def candidates(tables, kind, text):
     return similar(text, canonical(tables, kind), min(CUTOFFS.values()))
 
 
-def apply_rule(tables, rule_kind, text):
+def first_rule(tables, rule_kind, text):
     for rule in ordered(tables["name_rules"], "rule_id"):
         if rule["kind"] == rule_kind:
             if rule["pattern"] == text if rule_kind.endswith("fix") else re.fullmatch(rule["pattern"], text, re.I):
-                return rule["replacement"]
-    return text
+                return rule
+    return dict(rule_id=None, replacement=text)
 
 
 def titled(kind, text):
@@ -66,7 +66,7 @@ def titled(kind, text):
 def split(tables, text):
     marked = re.sub(" at | @ ", ",", " ".join(text.split()).strip(","))
     program, university, *_ = [*filter(None, map(str.strip, marked.split(","))), "", ""]
-    university = titled("university", apply_rule(tables, "expansion", university))
+    university = titled("university", first_rule(tables, "expansion", university)["replacement"])
     return {"program": titled("program", program), "university": university or "Unknown"}
 
 
@@ -74,8 +74,8 @@ def split(tables, text):
 def standard(tables, kind, typed, cutoff=None):
     """The standard name and the method that found it."""
     text = (typed or "").strip()
-    for rule_kind in {"program": ["program_fix"], "university": ["abbreviation", "university_fix"]}[kind]:
-        text = apply_rule(tables, rule_kind, text)
+    for rule_kind in RULE_KINDS[kind]:
+        text = first_rule(tables, rule_kind, text)["replacement"]
     text = titled(kind, text)
     if text in canonical(tables, kind):
         return text, "exact"
@@ -178,7 +178,7 @@ def school_program_acceptance(tables):
             zip(("std_university", "std_program", "degree"), key),
             n_entries=len(posts),
             n_accepted=len(accepted),
-            pct_accepted=float((Decimal(100 * len(accepted)) / len(posts)).quantize(Decimal("0.01"), ROUND_HALF_UP)),
+            pct_accepted=percent(len(accepted), len(posts)),
             avg_gpa_accepted=fmean(grades) if grades else None,
         )
 
@@ -207,6 +207,32 @@ def fuzzy_cutoff_calibration(tables):
             )
 
 
+def name_rule_usage(tables):
+    decided = defaultdict(list)
+    for kind, rule_kinds in RULE_KINDS.items():
+        for text, n_posts in spelling_counts(tables, kind).items():
+            for rule_kind in rule_kinds:
+                rule = first_rule(tables, rule_kind, text)
+                decided[rule["rule_id"]].append(n_posts)
+                text = rule["replacement"]
+        for rule in tables["name_rules"]:
+            if rule["kind"] in rule_kinds:
+                yield dict(rule, n_spellings=len(decided[rule["rule_id"]]), n_posts=sum(decided[rule["rule_id"]]))
+
+
+def unmatched_name_backlog(tables):
+    for kind in CUTOFFS:
+        unmatched = defaultdict(list)
+        for spelling, n_posts in spelling_counts(tables, kind).items():
+            name, method = standard(tables, kind, spelling)
+            if method == "none" and name not in PLACEHOLDERS:
+                unmatched[name].append(n_posts)
+        for name, counts in unmatched.items():
+            score, near_miss = max(similar(name, canonical(tables, kind), 0.8), default=(None, None))
+            sizes = dict(n_spellings=len(counts), n_posts=sum(counts))
+            yield dict(kind=kind, name=name, **sizes, near_miss=near_miss, similarity=score)
+
+
 def university_spelling_clusters(tables):
     counts = spelling_counts(tables, "university", lambda text: " ".join(text.split()).lower())
     cluster_of = {spelling: {spelling} for spelling in counts}

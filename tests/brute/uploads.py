@@ -5,8 +5,8 @@ import json
 import re
 from collections import Counter, defaultdict
 
-from tests.brute.basics import grouped, ordered, to_score
-from tests.brute.names import generated_names, split
+from tests.brute.basics import grouped, ordered, percent, to_score
+from tests.brute.names import generated_names, split, standard
 
 INVALID = object()
 TYPE_NAMES = {str: "string", bool: "boolean", type(None): "null", list: "array", dict: "object"}
@@ -134,6 +134,19 @@ def reply_consistency(tables):
             yield dict(program_text=text, **counts, program=program, university=university, n_votes=n_votes)
 
 
+def model_vs_rules_accuracy(tables):
+    latest = {row["program_text"]: row["reply"] for row in ordered(tables["model_replies"], "reply_id")}
+    verdicts = defaultdict(list)
+    for row in tables["name_labels"]:
+        if answered := answer(latest.get(row["program_text"])):
+            for source, names in (("model", answered), ("rules", split(tables, row["program_text"]))):
+                for kind, name in names.items():
+                    label = row[f"true_{kind}"]
+                    verdicts[kind, source] += [] if label is None else [standard(tables, kind, name)[0] == label]
+    for (kind, source), hits in verdicts.items():
+        yield dict(kind=kind, source=source, n_labels=len(hits), n_right=sum(hits), pct_right=percent(sum(hits), len(hits)))
+
+
 def _texts(tables):
     return Counter(string(item, "program", "") for _, item in objects(tables))
 

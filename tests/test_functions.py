@@ -3,7 +3,6 @@
 import datetime
 import html
 import random
-from decimal import ROUND_HALF_UP, Decimal
 from difflib import SequenceMatcher
 
 import pyarrow as pa
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from applytics.functions import markup, measures, text, values
 from applytics.functions.similarity import ratio
+from tests.brute.basics import percent
 
 
 def evaluate(spark, function, inputs):
@@ -80,10 +80,10 @@ def test_dates_must_be_real_and_exactly_in_form(spark):
 
 
 def test_percents_round_exact_ties_up(spark):
-    pairs = [(part, whole) for whole in (7, 160, 800, 20_000) for part in range(min(whole, 600))]
-    rows = spark.createDataFrame(pa.table(dict(zip(("part", "whole"), zip(*pairs, (0, 0))))))
-    wanted = [float((Decimal(100 * part) / whole).quantize(Decimal("0.01"), ROUND_HALF_UP)) for part, whole in pairs]
-    assert [row[0] for row in rows.select(measures.percent("part", "whole")).collect()] == [*wanted, None]
+    pairs = [(part, whole) for whole in (0, 7, 160, 800, 20_000) for part in range(min(whole, 600) + 1)]
+    rows = spark.createDataFrame(pa.table(dict(zip(("part", "whole"), zip(*pairs)))))
+    got = [row[0] for row in rows.select(measures.percent("part", "whole")).collect()]
+    assert got == [percent(*pair) for pair in pairs]
 
 
 @settings(max_examples=2000, deadline=None, database=None)

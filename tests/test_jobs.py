@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 
 from applytics.operators import chat
 from applytics.operators.naming import NameRules
@@ -200,3 +201,8 @@ def test_a_chat_model_gets_the_examples_and_its_replies_are_cached_in_instalment
     named = inference.name_texts(texts, rules, store, chat.few_shot_namer(load_model), texts_per_commit=4)
     assert tuples(named, "source", "program", "university") == [("model", str(number), "suauauau") for number in range(9)]
     assert len(store.paths("reply_cache")) == 3
+
+
+def test_a_model_that_cannot_be_loaded_fails_the_job(spark, awkward_tables, tmp_path):
+    with pytest.raises(PythonException, match="ModelUnavailableError"):
+        inference.model_standardize_names(spark, awkward_tables.folder, model_path=str(tmp_path / "missing.gguf"))

@@ -9,7 +9,7 @@ import pytest
 
 from applytics.learning import outcomes, resolver
 from tests.brute.names import canonical
-from tests.support import Tables, tuples
+from tests.support import Tables, assert_same_rows, tuples
 
 
 def is_current(post):
@@ -47,6 +47,24 @@ def test_estimated_grades_beat_the_mean_without_seeing_the_grades(spark, sample_
     assert dict(tuples(outcomes.estimate_missing_gpa(spark, hidden.folder), "p_id", "estimated_gpa")) == pytest.approx(estimates)
 
 
+def test_calibration_covers_all_current_decisions_and_is_close_in_full_bands(spark, sample_tables):
+    statuses = [post["status"] for post in sample_tables["applicants"] if is_current(post)]
+    bands = outcomes.acceptance_calibration(spark, sample_tables.folder).collect()
+    assert sum(band.n_decided for band in bands) == statuses.count("Accepted") + statuses.count("Rejected")
+    assert sum(band.n_decided * band.share_accepted for band in bands) == pytest.approx(statuses.count("Accepted"))
+    for band in bands:
+        assert band.chance_from <= band.avg_p_accept <= band.chance_from + 0.1
+        assert band.n_decided < 500 or abs(band.avg_p_accept - band.share_accepted) < 0.05
+
+
+def test_reporting_bias_is_small_where_grades_are_left_out_at_random(spark, sample_tables):
+    report = outcomes.gpa_reporting_bias(spark, sample_tables.folder)
+    reported = """SELECT degree, status, count(*) AS n_entries, count(usable) AS n_reported, avg(usable) AS avg_reported
+        FROM (SELECT *, if(gpa > 0 AND gpa <= 4, gpa, NULL) AS usable FROM applicants) GROUP BY ALL"""
+    assert_same_rows(report.drop("avg_completed", "bias"), sample_tables.sql(reported))
+    assert max(abs(bias) for (bias,) in tuples(report.filter("n_entries > 500"), "bias")) < 0.02
+
+
 def test_every_post_gets_an_estimate_in_range(spark, tables):
     chances = tuples(outcomes.acceptance_model(spark, tables.folder))
     assert [p_id for p_id, _ in chances] == sorted(post["p_id"] for post in tables["applicants"] if is_current(post))

@@ -13,6 +13,7 @@ JOBS = jobs()
 
 # Their results are not fixed exactly; test_estimates, test_learning and test_scorecard check their guarantees.
 INEXACT = {
+    "acceptance_calibration",
     "acceptance_model",
     "analysis_report",
     "approx_distinct_names",
@@ -20,6 +21,7 @@ INEXACT = {
     "estimate_missing_gpa",
     "fast_fuzzy_match",
     "frequent_name_pairs",
+    "gpa_reporting_bias",
     "learned_name_resolver",
     "review_sample",
 }

@@ -32,7 +32,7 @@ def deliver(spark, store, tmp_path):
     [
         ("stream_daily_intake", 6, True),
         ("stream_fetch_health", 3, True),
-        ("stream_pull_ingest", 3, False),
+        ("stream_pull_ingest", 4, False),
         ("stream_scorecard", 4, True),
         ("stream_standardize_files", 3, True),
         ("stream_status_changes", 4, False),
