@@ -6,55 +6,92 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+
+from pyspark.sql import SparkSession
 
 from applytics.catalog import jobs
 from applytics.operators.scorecard import Questions
 from applytics.session import get_session
+from applytics.sources.store import Store
+from applytics.streaming import events, fetches, posts
+from applytics.streaming.runner import read_landing
+
+# Stream -> the table whose files it watches.
+STREAMS = {
+    fetches.ingest_pages: "pull_pages",
+    fetches.count_fetch_health: "pull_pages",
+    posts.upsert_records: "raw_records",
+    posts.maintain_scorecard: "raw_records",
+    events.alert_on_scores: "raw_records",
+    events.track_statuses: "raw_records",
+    events.count_intake: "raw_records",
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("applytics").setLevel(logging.INFO)
+    options.pop("run")(get_session(), **options)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One sub-command per job, with an option for each of the job's optional parameters."""
-    parser = argparse.ArgumentParser(prog="applytics", description="Run a job on the tables in a folder.")
+    """One command per job, with an option for each of its optional parameters, and one per stream."""
+    parser = argparse.ArgumentParser(prog="applytics", description="Run a job on tables, or a stream on a folder.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in sorted(jobs().items()):
-        description = inspect.getdoc(job).replace("``", "")
+
+    def add_command(name: str, function: Callable, run: Callable) -> argparse.ArgumentParser:
+        description = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.set_defaults(job=job)
+        command.set_defaults(run=partial(run, function))
+        return command
+
+    for name, job in sorted(jobs().items()):
+        command = add_command(name, job, _run_job)
         command.add_argument("data_dir", help="the folder that holds <table>.parquet")
         command.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet to this new folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print if nothing is saved")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
+    for stream, table in STREAMS.items():
+        command = add_command(f"watch:{stream.__name__}", stream, _run_stream)
+        command.add_argument("landing_dir", help=f"the folder in which Parquet files of {table} land")
+        command.add_argument("out_dir", help="the store to keep current")
+        command.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. "1 minute"; default: drain once')
+        command.add_argument("--max-files", type=int, help="the most files in one micro-batch")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, save, show = (options.pop(name) for name in ("job", "save", "show"))
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("applytics").setLevel(logging.INFO)
-    result = job(get_session(), **options)
+def _run_job(job: Callable, spark: SparkSession, save: str | None, show: int, **options) -> None:
+    result = job(spark, **options)
     if save:
         result.write.parquet(save)
     else:
         result.show(show, truncate=60)
 
 
+def _run_stream(
+    stream: Callable, spark: SparkSession, landing_dir: str, out_dir: str, every: str | None, max_files: int | None
+) -> None:
+    arrivals = read_landing(spark, landing_dir, STREAMS[stream], max_files)
+    stream(arrivals, Store(spark, out_dir), every).awaitTermination()
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+    def questions(text: str) -> Questions:
+        return Questions(**json.loads(text))
+
+    default = parameter.default
+    add = partial(command.add_argument, f"--{parameter.name.replace('_', '-')}", default=default)
     if isinstance(default, bool):
-        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+        add(action=argparse.BooleanOptionalAction)
     elif isinstance(default, int | float | str):
-        command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
+        add(type=type(default), help="default: %(default)s")
     elif isinstance(default, Mapping):
-        command.add_argument(flag, type=json.loads, default=default, metavar="JSON", help=f"default: {json.dumps(default)}")
+        add(type=json.loads, metavar="JSON", help=f"default: {json.dumps(default)}")
     elif isinstance(default, Questions):
-        command.add_argument(flag, type=questions, default=default, metavar="JSON", help='such as {"term": "Fall 2027"}')
+        add(type=questions, metavar="JSON", help='the fields to change, such as {"term": "Fall 2027"}')
     elif parameter.annotation == "str | None":
-        command.add_argument(flag)
-
-
-def questions(text: str) -> Questions:
-    """The standing questions with the fields of a JSON object changed."""
-    return Questions(**json.loads(text))
+        add(metavar="PATH")

@@ -43,9 +43,10 @@ def first_element(html: Column | str, tag: str) -> Column:
     return F.regexp_extract(F.coalesce(html, F.lit("")), rf"\A{skip(tag)}({element})", 1)
 
 
-def without_comments(markup: Column | str) -> Column:
-    """The markup with its comments cut out."""
-    return F.regexp_replace(markup, _COMMENT, "")
+def normalized(column: str) -> Column:
+    """The column's markup without comments, and with ``<div/>`` spelled out as ``<div></div>``."""
+    spelled_out = F.regexp_replace(column, r"<([a-z]++)([^<>]*)/>", "<$1$2></$1>")
+    return F.regexp_replace(F.when(F.col(column).contains("/>"), spelled_out).otherwise(F.col(column)), _COMMENT, "")
 
 
 def contents(markup: Column | str, tag: str) -> Column:

@@ -26,6 +26,9 @@ from applytics.sources.tables import read_table
 
 FIRST_SCORED_DAY = "2026-01-01"
 
+# Hashing keeps the linear model at a fixed size, however many variants the categories have.
+_HASHED_FEATURES = 509
+
 # Feature -> column, and the lowest, a typical and the highest value on its scale. Posters put
 # both section scores and totals into "gre". A value on no scale counts as not given.
 _SCALES = {
@@ -39,7 +42,10 @@ _SCALES = {
 
 @dataclass(frozen=True)
 class Target:
-    """What a model estimates, and from which columns besides the two names."""
+    """What a model estimates, and from which columns besides the two names.
+
+    ``shrinkage`` is the weight of evidence at which a name gets half of its observed effect.
+    """
 
     is_chance: bool
     scores: tuple[str, ...]
@@ -55,7 +61,7 @@ def train(labelled: DataFrame, target: Target, path: str) -> None:
     """Fit a model of ``label`` to at least one post, and save it in the new folder ``path``."""
     features = _features(target)
     examples = materialize(labelled.withColumns({**features, **_name_keys()}).select("label", *features, *_name_keys()))
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=509)
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
     learner = LogisticRegression(regParam=1e-3, tol=1e-4) if target.is_chance else LinearRegression(regParam=1e-3)
     linear = Pipeline(stages=[hasher, learner]).fit(examples)
     linear.save(f"{path}/linear")
@@ -107,7 +113,8 @@ def estimate_missing_gpa(
     """
     gpa, top = F.col("gpa"), SCORE_LIMITS["gpa"]
     posts = read_table(spark, data_dir, "applicants").withColumn("usable_gpa", F.when((gpa > 0) & (gpa <= top), gpa))
-    graded = posts.filter(F.col("usable_gpa").isNotNull() & (F.col("date_added") < F.lit(first_scored_day).cast("date")))
+    is_earlier = F.col("date_added") < F.lit(first_scored_day).cast("date")
+    graded = posts.filter(is_earlier & F.col("usable_gpa").isNotNull())
     if graded.isEmpty():
         return posts.select("p_id", "usable_gpa", F.lit(None).cast("double").alias("estimated_gpa"))
     path = fresh_folder(spark, "gpa-model", out_dir)

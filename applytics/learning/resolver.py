@@ -43,7 +43,8 @@ def learn_aliases(labels: DataFrame, names: DataFrame, rules: NameRules) -> Data
     seen = materialize(seen.filter(F.col("standard").isNotNull()))
 
     listed = names.selectExpr("kind", "name AS standard", "0D AS votes")
-    known = materialize(seen.drop("alias").union(listed).groupBy("kind", "standard").agg(F.sum("votes").alias("n_labels")))
+    mentions = seen.drop("alias").union(listed)
+    known = materialize(mentions.groupBy("kind", "standard").agg(F.sum("votes").alias("n_labels")))
     fixed = rules.fixes().select("kind", _simplified(F.col("pattern")), "fix", F.lit(_FIX_VOTES))
     ballots = seen.union(fixed).unionByName(_derived_aliases(known)).filter("alias != ''")
     counted = ballots.groupBy("kind", "alias", "standard").agg(F.sum("votes").alias("votes"))
@@ -69,7 +70,7 @@ def resolve_texts(texts: DataFrame, aliases: DataFrame, rules: NameRules) -> Dat
         readings = lookup(readings, of_kind, [kind], spread_by="program_text")
     fit = sum(F.zeroifnull(f"{kind}_fit") for kind in NAME_KINDS)
     best = first_per_key(readings, ["program_text"], [-fit, "reading_no"])
-    return best.select("program_text", *(F.coalesce(f"{kind}_name", F.lit(NO_NAME[kind])).alias(kind) for kind in NAME_KINDS))
+    return best.selectExpr("program_text", *(f"{kind}_name AS {kind}" for kind in NAME_KINDS)).fillna(NO_NAME)
 
 
 def learned_name_resolver(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -101,15 +102,16 @@ def _readings(texts: DataFrame) -> DataFrame:
         return F.struct(joined(1, size).alias("program"), joined(size + 1, n_pieces).alias("university"))
 
     def program_last(size: Column) -> Column:
-        return F.struct(joined(n_pieces - size + 1, size).alias("program"), joined(1, n_pieces - size).alias("university"))
+        rest = n_pieces - size
+        return F.struct(joined(rest + 1, size).alias("program"), joined(1, rest).alias("university"))
 
     longest = F.least(n_pieces, F.lit(_PROGRAM_PIECES))
     readings = F.concat(
         F.transform(F.sequence(F.least(longest, F.lit(1)), longest), program_first),
         F.transform(F.sequence(F.lit(0), longest), program_last),
     )
-    listed = computed_once(texts, pieces=pieces).select("*", F.posexplode(F.array_distinct(readings)).alias("reading_no", "parts"))
-    return listed.select(*texts.columns, "reading_no", "parts.*")
+    each_reading = F.posexplode(F.array_distinct(readings)).alias("reading_no", "parts")
+    return computed_once(texts, pieces=pieces).select("*", each_reading).select(*texts.columns, "reading_no", "parts.*")
 
 
 def _derived_aliases(known: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 Batches are offered in order, and a failed one blocks nothing, so a batch's fate can hang on that of
 earlier ones. Only batches that share an id with another valid batch are entangled in this way.
-All others are decided by one aggregation.
+All others are decided by one aggregation. A *claim* is a batch's bid for one id.
 """
 
 from __future__ import annotations
 
 from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,9 @@ def batch_outcomes(delivered: DataFrame, posts: DataFrame) -> DataFrame:
     )
     claims = lookup(claims, shared, ["id"], spread_by="batch_id")
     fault = (
-        F.when(F.max("is_bad"), "bad_value").when(F.max("n_rows") > 1, "repeated_id").when(F.max("is_stored"), "stored_id")
+        F.when(F.max("is_bad"), "bad_value")
+        .when(F.max("n_rows") > 1, "repeated_id")
+        .when(F.max("is_stored"), "stored_id")
     )
     batches = materialize(
         claims.groupBy("batch_id").agg(
@@ -75,14 +78,15 @@ def _beaten(claims: DataFrame) -> DataFrame:
 
 
 def _sweep(claims: DataFrame) -> DataFrame:
+    """The beaten batches among claims that were counted and found few enough to collect."""
     taken, beaten = set(), []
     for batch_id, rows in groupby(sorted(claims.select("batch_id", "id").collect()), key=lambda row: row.batch_id):
         ids = {row.id for row in rows}
         if taken.isdisjoint(ids):
             taken |= ids
         else:
-            beaten.append((batch_id,))
-    return claims.sparkSession.createDataFrame(beaten, "batch_id long") if beaten else claims.select("batch_id").limit(0)
+            beaten.append(batch_id)
+    return claims.sparkSession.createDataFrame(pa.table({"batch_id": pa.array(beaten, pa.int64())}))
 
 
 def _with_table_state(batches: DataFrame, posts: DataFrame) -> DataFrame:

@@ -33,7 +33,11 @@ def _walk(pointers: DataFrame) -> DataFrame:
     the walk has gone all the way round a ring, and that is the ring's least name.
     """
     walks = pointers.selectExpr(
-        "name", "target", "target AS least", "if(name = target, 0L, 1L) AS hops", "if(name = target, 'end', NULL) AS ending"
+        "name",
+        "target",
+        "target AS least",
+        "if(name = target, 0L, 1L) AS hops",
+        "if(name = target, 'end', NULL) AS ending",
     )
     is_open = F.col("ending").isNull()
     while not walks.filter(is_open).isEmpty():

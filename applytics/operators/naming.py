@@ -131,7 +131,8 @@ class Standardizer:
         """
         tidied = self._flag_canonical(self._tidied(distinct_spellings), "tidy", "is_exact")
         misses = tidied.withColumn("text", F.when(~F.col("is_exact"), F.col("tidy")))
-        best = last_per_key(similar_names(misses, self.names, self.cutoffs), ["kind", "spelling"], ["similarity", "name"])
+        matches = similar_names(misses, self.names, self.cutoffs)
+        best = last_per_key(matches, ["kind", "spelling"], ["similarity", "name"])
         is_nameless = (F.col("kind") == "university") & (F.col("tidy") == "")
         method = F.when(F.col("is_exact"), "exact").when(F.col("name").isNotNull(), "fuzzy").otherwise("none")
         return best.select(
@@ -142,10 +143,10 @@ class Standardizer:
             "similarity",
         )
 
-    def standardize(self, rows: DataFrame, row_id: str, kinds: Sequence[str] = NAME_KINDS) -> DataFrame:
+    def standardize(self, rows: DataFrame, spread_by: str, kinds: Sequence[str] = NAME_KINDS) -> DataFrame:
         """Add ``std_<kind>`` and ``<kind>_method`` for the columns ``program`` and ``university``.
 
-        ``row_id`` names a column of many values, by which the rows of a very common spelling can be spread.
+        ``spread_by`` names a column of many values, by which the rows of a very common spelling can be spread.
         """
         resolved = materialize(self.resolve(spellings(rows, kinds)).select("kind", "spelling", "standard", "method"))
         for kind in kinds:
@@ -153,12 +154,12 @@ class Standardizer:
                 "spelling AS _spelling", f"standard AS std_{kind}", f"method AS {kind}_method"
             )
             keyed = rows.withColumn("_spelling", _spelling(kind))
-            rows = lookup(keyed, mapping, ["_spelling"], spread_by=row_id).drop("_spelling")
+            rows = lookup(keyed, mapping, ["_spelling"], spread_by=spread_by).drop("_spelling")
         return rows
 
-    def with_generated_names(self, rows: DataFrame, row_id: str) -> DataFrame:
+    def with_generated_names(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Set the two ``llm_generated`` columns from ``program`` and ``university``."""
-        named = self.standardize(rows, row_id)
+        named = self.standardize(rows, spread_by)
         named = named.withColumns({column: F.col(f"std_{kind}") for kind, column in STANDARD_COLUMNS.items()})
         return named.drop(*(column for kind in NAME_KINDS for column in (f"std_{kind}", f"{kind}_method")))
 

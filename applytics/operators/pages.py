@@ -8,6 +8,7 @@ a time with native expressions, so cleaning needs neither a shuffle nor a Python
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -36,9 +37,9 @@ def with_body(pages: DataFrame) -> DataFrame:
     return computed_once(pages, body=markup.first_element("html", "tbody")).drop("html")
 
 
-def entry_count(body: Column | str) -> Column:
+def entry_count(body: str) -> Column:
     """The number of primary rows in a body."""
-    return F.regexp_count(markup.without_comments(body), F.lit(opening("tr") + _PRIMARY))
+    return F.regexp_count(markup.normalized(body), F.lit(opening("tr") + _PRIMARY))
 
 
 def with_rows(pages: DataFrame) -> DataFrame:
@@ -97,6 +98,11 @@ def is_well_formed() -> Column:
     return F.expr("entry_no > 0 AND defect IS NULL")
 
 
+def rejects(page_entries: DataFrame, position: Sequence[str]) -> DataFrame:
+    """The pages and entries that cannot be cleaned: their ``position`` columns, reason, id and markup."""
+    return page_entries.filter("defect IS NOT NULL").selectExpr(*position, "defect AS reason", "id", "markup")
+
+
 def score_boxes(page_entries: DataFrame) -> DataFrame:
     """Add ``boxes``: for each box after term and origin, its ``text`` and the ``score`` it sets, if any."""
     texts = F.transform(markup.nested_contents("secondary", "div", skip=4), markup.text_of)
@@ -117,7 +123,7 @@ def clean(pages: DataFrame, base_url: str = BASE_URL) -> DataFrame:
 
 def _cut_at_entries(body: str) -> Column:
     """What precedes the first entry, then each entry less its first three characters: a literal is found fastest."""
-    rows = F.substring_index(markup.without_comments(body), "</tbody", 1)
+    rows = F.substring_index(markup.normalized(body), "</tbody", 1)
     return F.split(rows, f"<tr(?={opening('tr').removeprefix('<tr')}{_PRIMARY})")
 
 

@@ -31,6 +31,11 @@ def fetched_entries(fetches: DataFrame) -> DataFrame:
     return pages.entries(answered).withColumn("defect", F.coalesce(failure, "defect"))
 
 
+def fetched_records(fetches: DataFrame, base_url: str = pages.BASE_URL) -> DataFrame:
+    """:func:`fetched_entries` with their record fields, parsed once for all the uses that follow."""
+    return materialize(pages.with_record_fields(fetched_entries(fetches), base_url))
+
+
 def page_plan(entries: DataFrame, stored_mark: int | None) -> DataFrame:
     """Per pull and page: the fetch that stands for it, the pull's mark, and whether the page is read.
 
@@ -55,13 +60,13 @@ def page_plan(entries: DataFrame, stored_mark: int | None) -> DataFrame:
     return planned.drop("ids", "is_bad", "last_page")
 
 
-def new_posts(fetched_records: DataFrame, plan: DataFrame) -> DataFrame:
+def new_posts(fetched: DataFrame, plan: DataFrame) -> DataFrame:
     """The typed rows that the pulls add, each with its ``pull_id``.
 
     Every id on a pull's pages lifts the mark of later pulls, so no two pulls can add the same id.
     """
     read = plan.filter("is_read").select("fetch_id", "mark")
-    unseen = fetched_records.filter(pages.is_well_formed()).join(read, "fetch_id").filter("mark IS NULL OR id > mark")
+    unseen = fetched.filter(pages.is_well_formed()).join(read, "fetch_id").filter("mark IS NULL OR id > mark")
     candidates = records.typed(unseen, "pull_id", "page", "entry_no")
     return first_per_key(candidates, ["p_id"], ["page", "entry_no"]).drop("page", "entry_no")
 

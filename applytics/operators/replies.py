@@ -76,7 +76,7 @@ def ask(texts: DataFrame, naming_function: NamingFunction, batch_size: int = 64)
                 replies = _replies(naming_function, asked[0].to_pylist())
                 yield asked.append_column("reply", pa.array(replies, asked[0].type))
 
-    spread = texts.select("program_text").repartition(task_count(texts.sparkSession), "program_text")
+    spread = texts.select("program_text").repartition(task_count(texts.sparkSession), F.xxhash64("program_text"))
     return spread.mapInArrow(answer, "program_text string, reply string")
 
 

@@ -36,7 +36,8 @@ def report_items(tallied: DataFrame, questions: Questions) -> DataFrame:
     """One row per question, with its wording, its answer as text and as a list item, and its (first) value."""
     metric, number = F.col("metric"), F.col("question_no")
     labelled_means = (
-        F.concat(F.lit(f"{label}: "), F.max(F.when(metric == name, F.col("text")))) for name, label in _SCORE_LABELS.items()
+        F.concat(F.lit(f"{label}: "), F.max(F.when(metric == name, F.col("text"))))
+        for name, label in _SCORE_LABELS.items()
     )
     answered = (
         with_value(tallied)

@@ -91,7 +91,7 @@ def tallies(posts: DataFrame, metrics: Sequence[Metric], by: Sequence[str] = ())
         aggregates.append(F.count_if(metric.where).alias(f"n{place}"))
         if metric.of is not None:
             aggregates.append(F.sum(F.when(metric.where, metric.of.cast("double"))).alias(f"total{place}"))
-        total = "0D" if metric.of is None else f"total{place}"
+        total = "0D" if metric.of is None else f"zeroifnull(total{place})"
         rows.append(f"{metric.question_no}, '{metric.name}', '{metric.form}', n{place}, {total}")
     stacked = f"stack({len(rows)}, {', '.join(rows)}) AS ({', '.join(METRIC_KEY)}, n, total)"
     return posts.groupBy(*by).agg(*aggregates).selectExpr(*by, stacked)

@@ -39,7 +39,8 @@ def origin_shares(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("term", "degree", "origin")
         .agg(*entry_counts())
         .withColumn("n_group", F.sum("n_entries").over(Window.partitionBy("term", "degree")))
-        .select("term", "degree", "origin", "n_entries", percent("n_entries", "n_group").alias("pct_of_group"), pct_accepted())
+        .withColumn("pct_of_group", percent("n_entries", "n_group"))
+        .select("term", "degree", "origin", "n_entries", "pct_of_group", pct_accepted())
     )
 
 
@@ -78,11 +79,14 @@ def school_program_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_acceptances(spark: SparkSession, data_dir: str, program: str = STANDING_QUESTIONS.program) -> DataFrame:
     """Count the program's PhD acceptances for every watch list and year, on typed and on standard names."""
     sides = {"raw": NAME_KINDS, "standard": tuple(STANDARD_COLUMNS.values())}
-    schools = {side: F.when(F.col(studied).contains(program), F.col(school)) for side, (studied, school) in sides.items()}
+    schools = (
+        F.when(F.col(program_column).contains(program), F.col(school_column)).alias(side)
+        for side, (program_column, school_column) in sides.items()
+    )
     per_school = (
         read_table(spark, data_dir, "applicants")
         .filter(is_accepted() & (F.col("degree") == "PhD") & F.col("date_added").isNotNull())
-        .select(year_added(), *(school.alias(side) for side, school in schools.items()))
+        .select(year_added(), *schools)
         .unpivot("year_added", list(sides), "side", "school")
         .filter(F.col("school").isNotNull())
         .groupBy("school", "year_added")
@@ -103,8 +107,9 @@ def top_schools_per_program(spark: SparkSession, data_dir: str, places: int = 10
         .groupBy("program", "degree", "university")
         .agg(*entry_counts())
         .filter("n_accepted > 0")
-        .select("program", "degree", F.row_number().over(ranking).alias("place"), "university", "n_accepted", "n_entries")
+        .withColumn("place", F.row_number().over(ranking))
         .filter(F.col("place") <= places)
+        .select("program", "degree", "place", "university", "n_accepted", "n_entries")
     )
 
 
@@ -114,8 +119,8 @@ def acceptance_by_gpa_band(spark: SparkSession, data_dir: str) -> DataFrame:
     band = F.when(reported("gpa").isNull(), "not_reported").when(gpa > top, f"over_{top}")
     for high, low in pairwise(reversed(GPA_BAND_EDGES)):
         band = band.when(gpa >= low, f"{low}_{high}")
-    banded = read_table(spark, data_dir, "applicants").groupBy("degree", band.otherwise(f"under_{bottom}").alias("gpa_band"))
-    return banded.agg(*entry_counts()).select("*", pct_accepted())
+    banded = read_table(spark, data_dir, "applicants").withColumn("gpa_band", band.otherwise(f"under_{bottom}"))
+    return banded.groupBy("degree", "gpa_band").agg(*entry_counts()).select("*", pct_accepted())
 
 
 def decision_season_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from applytics.functions.measures import added_in, is_accepted
 from applytics.operators import report
-from applytics.operators.scorecard import METRIC_KEY, STANDING_QUESTIONS, Questions, answers, scorecard, tallies, with_value
+from applytics.operators.scorecard import (
+    METRIC_KEY,
+    STANDING_QUESTIONS,
+    Questions,
+    answers,
+    scorecard,
+    tallies,
+    with_value,
+)
 from applytics.schemas import NAME_KINDS, STANDARD_COLUMNS
 from applytics.sources.scratch import materialize
 from applytics.sources.store import Replace, Store

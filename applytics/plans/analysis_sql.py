@@ -9,11 +9,12 @@ _ON_STANDARD = (
 )
 _AT_SCHOOL = "contains(program, 'Computer Science') AND contains(university, 'Thornmere Vale')"
 _ADMITTED = "status = 'Accepted' AND degree = 'PhD' AND year(date_added) = 2026"
+_INTERNATIONAL = "us_or_international = 'International'"
 _IN_TERM = "term = 'Fall 2026'"
 
 _METRICS = [
     (1, "term_entries", count_where(_IN_TERM)),
-    (2, "pct_international", percent(count_where("us_or_international = 'International'"), "count(us_or_international)")),
+    (2, "pct_international", percent(count_where(_INTERNATIONAL), "count(us_or_international)")),
     (3, "avg_gpa", "avg(gpa) FILTER (gpa > 0)"),
     (3, "avg_gre", "avg(gre) FILTER (gre > 0)"),
     (3, "avg_gre_v", "avg(gre_v) FILTER (gre_v > 0)"),

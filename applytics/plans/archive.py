@@ -26,7 +26,7 @@ def clean_archive(archive: DataFrame, store: Store, base_url: str = pages.BASE_U
     ``strict``, a page or entry that cannot be cleaned fails the job before it writes any of them.
     """
     parsed = materialize(pages.with_record_fields(pages.entries(archive), base_url))
-    rejects = rejected_entries(parsed)
+    rejects = pages.rejects(parsed, POSITION)
     if strict:
         records.require_none(rejects.drop("markup"), "the archive has pages or entries that cannot be cleaned")
     cleaned = parsed.filter(pages.is_well_formed()).select(*POSITION, *RECORD.names)
@@ -38,24 +38,21 @@ def clean_archive(archive: DataFrame, store: Store, base_url: str = pages.BASE_U
     return cleaned
 
 
-def rejected_entries(entries: DataFrame) -> DataFrame:
-    """The pages and entries that cannot be cleaned, with their reason and markup."""
-    return entries.filter(F.col("defect").isNotNull()).select(*POSITION, F.col("defect").alias("reason"), "id", "markup")
-
-
 def archived_posts(cleaned: DataFrame) -> DataFrame:
     """The typed posts among an archive's records: the first good record of each id, with its page."""
     return first_per_key(records.typed(cleaned, *POSITION), ["p_id"], POSITION).drop("entry_no")
 
 
-def full_scrape_to_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def full_scrape_to_json(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, base_url: str = pages.BASE_URL, strict: bool = False
+) -> DataFrame:
     """Turn all saved result pages into 19-field records and write them as JSON."""
-    return clean_archive(read_documents(spark, data_dir, "page_archive"), Store(spark, out_dir))
+    return clean_archive(read_documents(spark, data_dir, "page_archive"), Store(spark, out_dir), base_url, strict)
 
 
 def page_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the pages and entries that cannot be cleaned, and quarantine their markup."""
-    rejects = rejected_entries(pages.entries(read_documents(spark, data_dir, "page_archive")))
+    rejects = pages.rejects(pages.entries(read_documents(spark, data_dir, "page_archive")), POSITION)
     store = Store(spark, out_dir)
     store.commit(Replace("rejected_entries", rejects))
     return store.read("rejected_entries").drop("markup")
@@ -103,9 +100,8 @@ def ignored_score_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     later_scores = F.slice("scores", F.col("place") + 2, F.size("scores"))
     is_overwritten = F.array_contains(later_scores, F.col("box.score"))
     reason = F.when(F.col("box.score").isNull(), "unknown").when(is_overwritten, "overwritten")
-    return boxes.filter(F.col("place").isNotNull() & reason.isNotNull()).select(
-        *POSITION, (F.col("place") + 1).alias("box_no"), "id", F.col("box.text").alias("box_text"), reason.alias("reason")
-    )
+    lost = boxes.withColumn("reason", reason).dropna(subset=["place", "reason"])
+    return lost.selectExpr(*POSITION, "place + 1 AS box_no", "id", "box.text AS box_text", "reason")
 
 
 def listing_order_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +133,7 @@ def reconcile_archive_with_table(spark: SparkSession, data_dir: str) -> DataFram
     archived = archived_posts(pages.clean(read_documents(spark, data_dir, "page_archive")))
     stored = read_table(spark, data_dir, "applicants").select("p_id", F.struct(*compared).alias("stored"))
     differing = F.concat_ws(",", *(F.expr(f"if({name} <=> stored.{name}, NULL, '{name}')") for name in compared))
-    verdict = F.when(F.col("differing").isNull(), "missing").when(F.col("differing") == "", "same").otherwise("different")
+    verdict = F.expr("CASE WHEN differing IS NULL THEN 'missing' WHEN differing = '' THEN 'same' ELSE 'different' END")
     return (
         archived.join(stored, "p_id", "left")
         .withColumn("differing", F.when(F.col("stored").isNotNull(), differing))

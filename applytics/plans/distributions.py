@@ -20,7 +20,8 @@ DECILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 def with_ranks(histogram: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """To rows that count (``n``) each distinct value of a group, add ``n_below`` it and the group's ``n_all``."""
-    ranked = running.with_running(histogram, group, [value], n_below=running.total("n"), n_above=running.total("n").ahead())
+    below = running.total("n")
+    ranked = running.with_running(histogram, group, [value], n_below=below, n_above=below.ahead())
     return ranked.withColumn("n_all", F.expr("n_below + n + n_above")).drop("n_above")
 
 
@@ -112,6 +113,7 @@ def frequent_name_pairs(spark: SparkSession, data_dir: str, min_share: float = 0
     hashed = pairs.withColumn("pair", F.xxhash64(*NAME_KINDS))
     candidates = hashed.freqItems(["pair"], min_share / 2).select(F.explode("pair_freqItems").alias("candidate"))
     # All other pairs fall into one group of nulls, so the same scan gives the total.
+    # The broadcast and the window hold no more rows than the sketch: 2 / min_share.
     counted = (
         hashed.join(F.broadcast(candidates), F.col("pair") == F.col("candidate"), "left")
         .groupBy(*(F.when(F.col("candidate").isNotNull(), F.col(kind)).alias(kind) for kind in NAME_KINDS))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,7 @@ def name_texts(
     texts = materialize(texts)
     store.create("reply_cache", "program_text string, reply string")
     unasked = texts.select("program_text").join(store.read("reply_cache"), "program_text", "left_anti")
-    instalments = -(-unasked.count() // texts_per_commit)
+    instalments = math.ceil(unasked.count() / texts_per_commit)
     for instalment in range(instalments):
         due = unasked.filter(F.pmod(F.xxhash64("program_text"), F.lit(instalments)) == instalment)
         answered = replies.ask(due, naming_function) if naming_function else replies.rule_replies(due, rules)
@@ -54,7 +55,8 @@ def infer_missing_replies(
     """Run a naming function once per uploaded text that has no reply yet, and cache the answers."""
     answered = read_table(spark, data_dir, "model_replies").filter(F.col("reply").isNotNull()).select("program_text")
     unanswered = _uploaded_texts(spark, data_dir).join(answered.distinct(), "program_text", "left_anti")
-    return name_texts(unanswered, NameRules.read(spark, data_dir), Store(spark, out_dir), naming_function).drop("source")
+    named = name_texts(unanswered, NameRules.read(spark, data_dir), Store(spark, out_dir), naming_function)
+    return named.drop("source")
 
 
 def model_standardize_names(
@@ -72,7 +74,7 @@ def model_standardize_names(
     else:
         log.warning("no model_path was given, so the splitting rules answer for the model")
         named = replies.with_names(texts.withColumn("reply", F.lit(None).cast("string")), standardizer.rules)
-    standardized = standardizer.with_generated_names(materialize(named), row_id="program_text")
+    standardized = standardizer.with_generated_names(materialize(named), spread_by="program_text")
     return standardized.select("program_text", "n_rows", "source", *STANDARD_COLUMNS.values())
 
 
@@ -103,7 +105,8 @@ def reply_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("program").alias("n_answers"),
         F.max(F.when(is_answer, F.struct("n_votes", "latest", *NAME_KINDS))).alias("winner"),
     )
-    return texts.filter("n_answers > 1").select(*texts.columns[:-1], "winner.program", "winner.university", "winner.n_votes")
+    conflicting = texts.filter("n_answers > 1")
+    return conflicting.select("*", "winner.program", "winner.university", "winner.n_votes").drop("winner")
 
 
 def _uploaded_texts(spark: SparkSession, data_dir: str) -> DataFrame:

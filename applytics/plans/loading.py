@@ -6,9 +6,9 @@ replaces the stored post, and :func:`load_batches_strictly` refuses the whole ba
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from applytics.operators import batches, records
 from applytics.operators.joins import lookup
@@ -59,7 +59,8 @@ def merge_latest(delivered: DataFrame, store: Store) -> DataFrame:
     untouched = store.read("applicants", sorted(store.files("applicants") - set(touched)))
     content = F.struct(*APPLICANTS.names[1:])
     old = store.read("applicants", touched).select("p_id", content.alias("old"))
-    new = records.typed(delivered, *LATEST_VERSION).groupBy("p_id").agg(F.max_by(content, F.struct(*LATEST_VERSION)).alias("new"))
+    latest_content = F.max_by(content, F.struct(*LATEST_VERSION))
+    new = records.typed(delivered, *LATEST_VERSION).groupBy("p_id").agg(latest_content.alias("new"))
     merged = old.join(new, "p_id", "full").selectExpr(
         "p_id",
         "coalesce(new, old) AS content",
@@ -90,9 +91,9 @@ def load_batches_strictly(delivered: DataFrame, store: Store) -> DataFrame:
 def column_profile(table: DataFrame) -> DataFrame:
     """Per column of a table: its place, the row count, and its nulls and distinct values."""
 
-    def cell(field):
+    def cell(field: StructField) -> Column:
         # Adding zero folds -0.0 into 0.0, which are one value but two texts.
-        return (F.col(field.name) + 0 if field.dataType.typeName() == "double" else F.col(field.name)).cast("string")
+        return (F.col(field.name) + 0 if field.dataType == DoubleType() else F.col(field.name)).cast("string")
 
     cells = table.select(F.posexplode(F.array(*map(cell, table.schema))).alias("place", "value"))
     counted = (
@@ -131,10 +132,12 @@ def reseed_table(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return column_profile(store.read("applicants"))
 
 
-def append_skip_existing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def append_skip_existing(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Append only the posts that the table lacks, whatever their order, and return them with their batch."""
     store = applicants_store(spark, data_dir, out_dir)
-    return append_new(read_table(spark, data_dir, "raw_records"), store, trace=("batch_id",))
+    return append_new(read_table(spark, data_dir, "raw_records"), store, trace=("batch_id",), strict=strict)
 
 
 def upsert_latest_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -40,19 +40,20 @@ def model_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(trim("llm_generated_university").alias("model_name"), trim("university").alias("typed"))
         .count()
         .filter(is_name("model_name") & is_name("typed"))
-        .repartition(task_count(spark), "typed")
+        .repartition(task_count(spark), F.xxhash64("model_name", "typed"))
     )
     model_name, typed = F.lower("model_name"), F.lower("typed")
     is_close = similarity(model_name, typed, CUTOFFS["university"]).isNotNull()
-    judged = pairs.withColumn("likeness", F.when(model_name == typed, "same").when(is_close, "close").otherwise("far"))
-    posts_that_are = {
-        likeness: F.when(F.col("likeness") == likeness, F.col("count")).otherwise(0) for likeness in ("same", "close", "far")
-    }
+    likeness = F.when(model_name == typed, "same").when(is_close, "close").otherwise("far")
     far_rank = F.when(F.col("likeness") == "far", F.struct(-F.col("count"), "typed"))
-    return judged.groupBy("model_name").agg(
-        F.sum("count").alias("n_posts"),
-        *(F.sum(count).alias(f"n_{likeness}") for likeness, count in posts_that_are.items()),
-        F.min_by("typed", far_rank).alias("top_far_university"),
+    return (
+        pairs.withColumn("likeness", likeness)
+        .groupBy("model_name")
+        .agg(
+            F.sum("count").alias("n_posts"),
+            *(F.expr(f"sum(if(likeness = '{grade}', count, 0)) AS n_{grade}") for grade in ("same", "close", "far")),
+            F.min_by("typed", far_rank).alias("top_far_university"),
+        )
     )
 
 
@@ -77,12 +78,9 @@ def fuzzy_cutoff_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     standardizer = Standardizer.read(spark, data_dir, cutoffs=dict.fromkeys(NAME_KINDS, min(TRIAL_CUTOFF_PCTS) / 100))
     split = computed_once(read_table(spark, data_dir, "name_labels"), names=standardizer.rules.split("program_text"))
-    per_kind = (
-        F.struct(F.lit(kind).alias("kind"), trim(f"names.{kind}").alias("spelling"), F.col(f"true_{kind}").alias("label"))
-        for kind in NAME_KINDS
-    )
-    labelled = split.select(F.inline(F.array(*per_kind))).filter(F.col("label").isNotNull())
-    labelled = materialize(labelled.groupBy("kind", "spelling", "label").count())
+    per_kind = ", ".join(f"'{kind}', names.{kind}, true_{kind}" for kind in NAME_KINDS)
+    pieces = split.selectExpr(f"stack(2, {per_kind}) AS (kind, piece, label)").filter(F.col("label").isNotNull())
+    labelled = materialize(pieces.groupBy("kind", trim("piece").alias("spelling"), "label").count())
     resolved = materialize(standardizer.resolve(labelled.select("kind", "spelling").distinct()))
     each_cutoff = F.explode(F.lit(list(TRIAL_CUTOFF_PCTS))).alias("cutoff_pct")
     trials = lookup(labelled, resolved, ["kind", "spelling"], spread_by="label").select("*", each_cutoff)
@@ -113,7 +111,8 @@ def mine_fix_rules(
     )
     renamings = read_table(spark, data_dir, "applicants").select(F.inline(F.array(*per_kind)))
     counted = renamings.filter("pattern != ''").groupBy("kind", "pattern", "replacement").count()
-    votes = lookup(counted, names.toDF("kind", "replacement"), ["kind", "replacement"], spread_by="pattern", how="left_semi")
+    allowed = names.toDF("kind", "replacement")
+    votes = lookup(counted, allowed, ["kind", "replacement"], spread_by="pattern", how="left_semi")
     settled = names.toDF("kind", "pattern").union(NameRules(rules).fixes().select("kind", "pattern"))
     proposals = materialize(
         votes.groupBy("kind", "pattern")
@@ -164,7 +163,7 @@ def unmatched_name_backlog(spark: SparkSession, data_dir: str, near_miss: float
 
 
 def model_vs_rules_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the model against the splitting rules on the labelled texts it has answered, to see if it earns its cost."""
+    """Judge the model against the rules on the labelled texts it has answered, to see if it earns its cost."""
     standardizer = Standardizer.read(spark, data_dir)
     labels = read_table(spark, data_dir, "name_labels")
     latest = replies.latest_replies(read_table(spark, data_dir, "model_replies"))

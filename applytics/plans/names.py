@@ -60,7 +60,8 @@ def standardize_universities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_standard_names(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill in the standard names that pulled or skipped rows lack, from their own program and university."""
-    return backfill(applicants_store(spark, data_dir, out_dir), Standardizer.read(spark, data_dir, trust_canonical=True))
+    standardizer = Standardizer.read(spark, data_dir, trust_canonical=True)
+    return backfill(applicants_store(spark, data_dir, out_dir), standardizer)
 
 
 def fuzzy_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,10 @@ def fuzzy_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fast_fuzzy_match(spark: SparkSession, data_dir: str, edits: int = 2) -> DataFrame:
-    """Match university spellings to a list too long to compare in full; a match over ``edits`` edits away may be missed."""
+    """Match university spellings to a list too long to compare in full.
+
+    Every match is truly similar enough. Only a name that is more than ``edits`` edits away can be missed.
+    """
     names = read_canonical_names(spark, data_dir).filter(F.col("kind") == "university")
     texts = materialize(_unlisted(spellings(read_table(spark, data_dir, "applicants"), ["university"]), names))
     matches = fuzzy.nearby_similar_names(texts, names, CUTOFFS["university"], edits)
@@ -91,8 +95,8 @@ def edit_distance_match(spark: SparkSession, data_dir: str, edit_pct: int = 14)
     texts = _university_spellings(spark, data_dir, F.lower(trim("university")))
     texts = materialize(texts.selectExpr("'university' AS kind", "spelling AS text", "n_posts"))
     listed = read_canonical_names(spark, data_dir).filter(F.col("kind") == "university")
-    names = listed.groupBy("kind", F.lower("name").alias("name")).agg(F.max("name").alias("best_name"))
-    matches = fuzzy.names_within_edits(texts, names, edit_pct).join(names, ["kind", "name"])
+    names = materialize(listed.groupBy("kind", F.lower("name").alias("name")).agg(F.max("name").alias("best_name")))
+    matches = lookup(fuzzy.names_within_edits(texts, names, edit_pct), names, ["kind", "name"], spread_by="text")
     best = last_per_key(matches.drop("name"), ["kind", "text"], [-F.col("distance"), "best_name"])
     return texts.join(best, ["kind", "text"], "left").selectExpr("text AS spelling", "n_posts", "best_name", "distance")
 
@@ -115,8 +119,13 @@ def university_spelling_clusters(spark: SparkSession, data_dir: str, min_length:
 
 def alias_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the model's usual renaming of each university to its end, for a stable alias map that exposes rings."""
-    renamed = read_table(spark, data_dir, "applicants").filter(is_name("university") & is_name("llm_generated_university"))
-    votes = renamed.groupBy(F.col("university").alias("name"), F.col("llm_generated_university").alias("target")).count()
+    votes = (
+        read_table(spark, data_dir, "applicants")
+        .selectExpr("university AS name", "llm_generated_university AS target")
+        .filter(is_name("name") & is_name("target"))
+        .groupBy("name", "target")
+        .count()
+    )
     return chains.resolve_chains(first_per_key(votes, ["name"], [-F.col("count"), "target"]).drop("count"))
 
 

@@ -36,7 +36,7 @@ def apply_pulls(fetches: DataFrame, store: Store, base_url: str = pages.BASE_URL
     """
     store.create("applicants", APPLICANTS)
     mark = pulls.greatest_id(store.read("applicants"))
-    fetched = materialize(pages.with_record_fields(pulls.fetched_entries(fetches), base_url))
+    fetched = pulls.fetched_records(fetches, base_url)
     plan = pulls.page_plan(fetched, mark)
     new_posts = materialize(pulls.new_posts(fetched, plan))
     added = store.commit(
@@ -53,10 +53,9 @@ def apply_pulls(fetches: DataFrame, store: Store, base_url: str = pages.BASE_URL
 def quarantine_fetched(fetched: DataFrame) -> list[Append]:
     """The changes that set aside failed fetches, malformed entries and records with bad values."""
     origin = ("pull_id", "page", *SIGHTING)
-    defective = fetched.filter(F.col("defect").isNotNull()).select(*origin, F.col("defect").alias("reason"), "id", "markup")
     cleaned = fetched.filter(pages.is_well_formed()).select(*origin, *RECORD.names)
     return [
-        Append("rejected_entries", defective, key=SIGHTING),
+        Append("rejected_entries", pages.rejects(fetched, origin), key=SIGHTING),
         Append("rejected_sightings", records.rejected(cleaned), key=SIGHTING),
     ]
 
@@ -71,8 +70,9 @@ def archive_bodies(fetches: DataFrame, store: Store) -> None:
     archived = store.read("pull_bodies").select(*page_key, "fetch_id", F.lit(True).alias("is_archived"))
     offered = usable.select(*page_key, "fetch_id", F.lit(False).alias("is_archived"))
     best = offered.union(archived).groupBy(*page_key).agg(F.max(F.struct("fetch_id", "is_archived")).alias("best"))
-    losers = offered.join(best, page_key).filter("best.is_archived OR best.fetch_id > fetch_id").select("fetch_id")
-    store.commit(Upsert("pull_bodies", usable.join(materialize(losers), "fetch_id", "left_anti"), key=page_key))
+    winners = best.filter("NOT best.is_archived").select("best.fetch_id")
+    losers = materialize(offered.select("fetch_id").join(winners, "fetch_id", "left_anti"))
+    store.commit(Upsert("pull_bodies", usable.join(losers, "fetch_id", "left_anti"), key=page_key))
 
 
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +82,12 @@ def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def incremental_pull(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def incremental_pull(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, base_url: str = pages.BASE_URL
+) -> DataFrame:
     """Refresh the table from pulled pages, and return the rows added."""
-    return apply_pulls(read_documents(spark, data_dir, "pull_pages"), applicants_store(spark, data_dir, out_dir)).added
+    store = applicants_store(spark, data_dir, out_dir)
+    return apply_pulls(read_documents(spark, data_dir, "pull_pages"), store, base_url).added
 
 
 def pull_summaries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -113,7 +116,7 @@ def pull_page_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 def entries_missed_by_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find posts that were seen on pulled pages but never reached the table, and say why."""
     posts = read_table(spark, data_dir, "applicants")
-    fetched = materialize(pages.with_record_fields(pulls.fetched_entries(read_documents(spark, data_dir, "pull_pages"))))
+    fetched = pulls.fetched_records(read_documents(spark, data_dir, "pull_pages"))
     plan = pulls.page_plan(fetched, pulls.greatest_id(posts))
     loaded = posts.select(F.col("p_id").alias("id")).union(pulls.new_posts(fetched, plan).select("p_id"))
     missed = (

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType, StringType, StructField
 
 from applytics.functions.measures import SCORE_LIMITS, year_added
 from applytics.functions.text import SPACE
@@ -86,7 +86,7 @@ def gre_scale_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per year and column, the values that are null, a missing-value marker, blank or present."""
 
-    def counts(field) -> Column:
+    def counts(field: StructField) -> Column:
         value, none = F.col(field.name), F.lit(0).cast("long")
         marker, is_text = _MARKERS.get(field.dataType), field.dataType == StringType()
         return F.struct(
@@ -101,9 +101,10 @@ def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(year_added())
         .agg(F.count("*").alias("n_rows"), F.array(*map(counts, APPLICANTS.fields[1:])).alias("columns"))
     )
-    return per_year.select("*", F.inline("columns")).selectExpr(
-        "year_added", "column_name", "n_rows", "n_null", "n_marker", "n_blank",
-        "n_rows - n_null - n_marker - n_blank AS n_present",
+    return (
+        per_year.select("*", F.inline("columns"))
+        .select("year_added", "column_name", "n_rows", "n_null", "n_marker", "n_blank")
+        .withColumn("n_present", F.expr("n_rows - n_null - n_marker - n_blank"))
     )
 
 

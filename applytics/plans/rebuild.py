@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from applytics.operators import pages, records
 from applytics.operators.naming import Standardizer
 from applytics.operators.scorecard import STANDING_QUESTIONS, Questions, scorecard
-from applytics.plans.archive import POSITION, archived_posts, rejected_entries
+from applytics.plans.archive import POSITION, archived_posts
 from applytics.schemas import RECORD
 from applytics.sources.files import Files
 from applytics.sources.json_files import with_field_names, with_json_keys
@@ -33,10 +33,10 @@ def rebuild(
     def clean() -> list[Change]:
         parsed = materialize(pages.with_record_fields(pages.entries(archive), base_url))
         cleaned = parsed.filter(pages.is_well_formed()).select(*POSITION, *RECORD.names)
-        return [Replace("cleaned_records", cleaned), Replace("rejected_entries", rejected_entries(parsed))]
+        return [Replace("cleaned_records", cleaned), Replace("rejected_entries", pages.rejects(parsed, POSITION))]
 
     def standardize() -> list[Change]:
-        named = standardizer.with_generated_names(store.read("cleaned_records"), row_id="page")
+        named = standardizer.with_generated_names(store.read("cleaned_records"), spread_by="page")
         return [Replace("standardized_records", with_json_keys(named), "json")]
 
     def load() -> list[Change]:

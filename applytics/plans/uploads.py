@@ -35,10 +35,13 @@ def standardize_uploads(
     latest = replies.latest_replies(model_replies)
     asked = objects.select("program_text").distinct().join(latest, "program_text", "left")
     split = materialize(replies.with_names(asked, standardizer.rules).select("program_text", *NAME_KINDS))
-    names = materialize(standardizer.with_generated_names(split, row_id="program_text").drop(*NAME_KINDS))
+    names = materialize(standardizer.with_generated_names(split, spread_by="program_text").drop(*NAME_KINDS))
     named = lookup(objects, names, ["program_text"], spread_by="file_id")
     write = Append if append else Replace
-    store.commit(write("standardized", uploads.json_lines(named), "text"), write("rejected_uploads", uploads.unusable(items)))
+    store.commit(
+        write("standardized", uploads.json_lines(named), "text"),
+        write("rejected_uploads", uploads.unusable(items)),
+    )
     url = string_member("members", "url").alias("url")
     return named.select("file_id", "row_no", "program_text", url, *STANDARD_COLUMNS.values())
 

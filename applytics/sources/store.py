@@ -11,6 +11,7 @@ from __future__ import annotations
 import bisect
 import json
 import logging
+import posixpath
 import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -28,6 +29,8 @@ from applytics.sources.scratch import fresh_folder, is_small, materialize
 
 log = logging.getLogger(__name__)
 
+SMALL_FILE_BYTES = 8 * 1024 * 1024
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed to the store after this one opened it."""
@@ -107,9 +110,9 @@ class Store:
             return self.spark.range(1).selectExpr(*nulls).limit(0)
         return self.spark.read.load(paths, entry["format"], schema)
 
-    def files(self, dataset: str) -> set[str]:
-        """The data files of a dataset."""
-        return set(map(_file_path, self.read(dataset).inputFiles()))
+    def files(self, dataset: str, paths: Sequence[str] | None = None) -> set[str]:
+        """The data files of a dataset, or of the part of it that lies in ``paths``."""
+        return set(map(_file_path, self.read(dataset, paths).inputFiles()))
 
     def files_holding(self, dataset: str, keys: DataFrame) -> list[str]:
         """The files in which a row has one of the distinct ``keys``. Only the key columns are scanned."""
@@ -147,8 +150,12 @@ class Store:
             self._publish({name: entry for name, entry in self._datasets.items() if name != dataset})
 
     def compact(self, dataset: str) -> None:
-        """Rewrite a dataset that many small appends have scattered into files of even size."""
-        self.commit(Replace(dataset, self.read(dataset).hint("rebalance"), self._datasets[dataset]["format"]))
+        """Merge the small files that many appends leave behind. Large files are not rewritten."""
+        if self.paths(dataset):
+            listing = self.spark.read.load(self.paths(dataset), "binaryFile").filter(F.col("length") < SMALL_FILE_BYTES)
+            small = [_file_path(uri) for (uri,) in listing.select("_metadata.file_path").collect()]
+            merged = self.read(dataset, small).hint("rebalance")
+            self.commit(Rewrite(dataset, merged, self._datasets[dataset]["format"], files=small))
 
     def commit(self, *changes: Change, progress: Mapping[str, int] | None = None) -> dict[str, DataFrame]:
         """Write the changes side by side, then publish them at once. Returns what was written, read back.
@@ -183,7 +190,7 @@ class Store:
         name, rows = change.dataset, change.rows
         match change:
             case Rewrite(files=outdated):
-                return rows, sorted(self.files(name) - set(outdated))
+                return rows, self._paths_without(name, set(outdated))
             case Upsert(key=key):
                 outdated = self.files_holding(name, rows.select(*key))
                 survivors = self.read(name, outdated).join(rows, list(key), "left_anti")
@@ -192,6 +199,14 @@ class Store:
                 rows = rows.join(self.candidates(name, rows.select(*key)), list(key), "left_anti")
         return rows, self.paths(name)
 
+    def _paths_without(self, dataset: str, outdated: set[str]) -> list[str]:
+        """The dataset's paths less some files. A folder is listed file by file only if it loses one."""
+        paths = set(self.paths(dataset))
+        affected = paths & {*outdated, *map(posixpath.dirname, outdated)}
+        if not outdated <= self.files(dataset, sorted(affected)):
+            affected = paths
+        return sorted((paths - affected) | (self.files(dataset, sorted(affected)) - outdated))
+
     def _publish(self, datasets: dict[str, dict], progress: Mapping[str, int] | None = None) -> None:
         reached = {**self._progress, **(progress or {})}
         state = json.dumps({"datasets": datasets, "progress": reached})

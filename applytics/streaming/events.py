@@ -77,7 +77,9 @@ def track_statuses(
         unversioned = ("CAST(NULL AS timestamp_ntz) AS scraped_at", "CAST(NULL AS long) AS record_no")
         store.commit(Replace("known_statuses", posts.selectExpr("p_id AS id", "status", *unversioned)))
     store.create("known_statuses", "id long, status string, scraped_at timestamp_ntz, record_no long")
-    store.create("status_changes", "record_no long, id long, old_status string, new_status string, scraped_at timestamp_ntz")
+    store.create(
+        "status_changes", "record_no long, id long, old_status string, new_status string, scraped_at timestamp_ntz"
+    )
     return start(delivered, store, "track_statuses", step, every)
 
 

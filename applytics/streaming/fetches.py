@@ -25,7 +25,7 @@ def ingest_pages(
     """
 
     def step(batch: DataFrame) -> list[Change]:
-        fetched = materialize(pages.with_record_fields(pulls.fetched_entries(spread(batch)), base_url))
+        fetched = pulls.fetched_records(spread(batch), base_url)
         sighted = records.typed(fetched.filter(pages.is_well_formed()), *SIGHTING)
         first = first_per_key(sighted, ["p_id"], SIGHTING).drop(*SIGHTING)
         return [Append("applicants", first, key=["p_id"]), *quarantine_fetched(fetched)]

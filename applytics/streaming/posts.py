@@ -37,7 +37,7 @@ def upsert_records(delivered: DataFrame, store: Store, every: str | None = None)
 def maintain_scorecard(
     delivered: DataFrame, store: Store, every: str | None = None, questions: Questions = STANDING_QUESTIONS
 ) -> StreamingQuery:
-    """Do what :func:`upsert_records` does, and publish the ``scorecard`` of ``posts`` with every batch.
+    """Keep the latest version of every post in ``posts``, and publish their ``scorecard`` with every batch.
 
     The table is tallied once. After that, each new version is added to the stored tallies and the
     version it replaces is withdrawn. Posts, tallies and scorecard change in one commit.

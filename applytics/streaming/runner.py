@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from applytics.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+BATCHES_PER_COMPACTION = 25
 REPLAY_DELIVERIES = 3
 
 
@@ -27,7 +28,7 @@ def read_landing(spark: SparkSession, folder: str, table: str, max_files: int |
 
 
 def start(
-    stream: DataFrame, store: Store, name: str, step: Callable[[DataFrame], Iterable[Change]], every: str | None = None
+    stream: DataFrame, store: Store, name: str, step: Callable[[DataFrame], Sequence[Change]], every: str | None = None
 ) -> StreamingQuery:
     """Commit the changes that ``step`` derives from each micro-batch.
 
@@ -43,7 +44,11 @@ def start(
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope():
-            store.commit(*step(batch), progress={writer: batch_no})
+            changes = step(batch)
+            store.commit(*changes, progress={writer: batch_no})
+        if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
+            for grown in (change.dataset for change in changes if not isinstance(change, Replace)):
+                store.compact(grown)
 
     sink = stream.writeStream.outputMode("update").foreachBatch(commit)
     sink = sink.trigger(processingTime=every) if every else sink.trigger(availableNow=True)

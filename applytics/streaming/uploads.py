@@ -32,16 +32,18 @@ def standardize_arrivals(
     university = F.coalesce(F.nullif("names.university", F.lit(UNKNOWN_UNIVERSITY)), own_university)
 
     def step(batch: DataFrame) -> list[Change]:
-        items = computed_once(uploads.items(spread(batch)), names=split)
-        items = materialize(items.withColumns({"program": F.col("names.program"), "university": university}).drop("names"))
-        named = standardizer.with_generated_names(items.filter(F.col("defect").isNull()), row_id="file_id")
+        arrived = computed_once(uploads.items(spread(batch)), names=split)
+        items = materialize(arrived.select("*", "names.program", university.alias("university")).drop("names"))
+        named = standardizer.with_generated_names(items.filter(F.col("defect").isNull()), spread_by="file_id")
         return [
             Append("standardized", uploads.json_lines(named), "text"),
             Append("standard_names", named.select("file_id", "row_no", *STANDARD_COLUMNS.values())),
             Append("rejected_uploads", uploads.unusable(items)),
         ]
 
-    store.create("standard_names", "file_id long, row_no int, llm_generated_program string, llm_generated_university string")
+    store.create(
+        "standard_names", "file_id long, row_no int, llm_generated_program string, llm_generated_university string"
+    )
     return start(files, store, "standardize_arrivals", step, every)
 
 

@@ -30,7 +30,9 @@ CANON = {
     ],
     "program": ["Computer Science", "Tidal Mechanics", "Law and Policy", "Études Insulaires", "TESOL", "Arid Optics"],
 }
-ODD_NAMES = [None, "", " ", NBSP, "None", "Unknown", " Unknown", "uofz", "X.I.T.", "XIT", "mct.", "CS", "cs", "Tidal Mechanic"]
+ODD_NAMES = [
+    None, "", " ", NBSP, "None", "Unknown", " Unknown", "uofz", "X.I.T.", "XIT", "mct.", "CS", "cs", "Tidal Mechanic"
+]
 ODD_NAMES += ["ΟΔΟΣ of ßtraße", "İSTANBUL_Of Of2 Of", "o'neill's school", "100% (a_b)", "Gallowfen University / " * 12]
 
 RULES = [
@@ -50,7 +52,9 @@ STATUSES = ["Accepted"] * 5 + ["Rejected"] * 3 + ["Wait listed", "accepted", "",
 TERMS = ["Fall 2026"] * 4 + ["Fall 2025", "Fall 2023", "Spring 2026", "Fall 2026\n", "F26", "None", None]
 ORIGINS = ["American", "American", "International", "International", "Other", "", None]
 GOOD_DATES = ["Jun 03, 2026", "jan 2, 2026", "FEB 29, 2024", "Mar 1, 2025", "Oct 10, 1582", "Jan 1, 0001"]
-BAD_DATES = ["Feb 30, 2026", "Feb 29, 1500", "Jun 3, 0000", "June 3, 2026", "Jun 3, 2026\n", "Jux 3, 2026", "Jun 0, 2026", ""]
+BAD_DATES = [
+    "Feb 30, 2026", "Feb 29, 1500", "Jun 3, 0000", "June 3, 2026", "Jun 3, 2026\n", "Jux 3, 2026", "Jun 0, 2026", ""
+]
 GOOD_SCORES = ["None"] * 6 + ["3.50", "4.", ".5", "+3.7", "-2", "-0", "0", f"{NBSP}3.25\t", "6", "6.5", "340", "341"]
 BAD_SCORES = ["3,80", "nan", "3.5f", "1e3", "1_000", "３.５", ".", "none", " None", ""]
 AD = '<tr class=""><td><div class="promo"><svg><path d="M1"></path></svg></div></td></tr>'
@@ -60,7 +64,9 @@ def entry(post_id, university="Gallowfen University", date="Mar 1, 2026", boxes=
     """The rows of one post. ``parts`` may replace its ``spans``, ``status`` or ``link``."""
     spans = parts.get("spans", "<span>computer science</span><svg></svg><span class=\"dim\">PhD</span>")
     link = parts.get("link", f'<abbr>i</abbr><a data-href="#" href="/result/{post_id}"></a><a href="/result/1"></a>')
-    cells = "".join(f"<td>{cell}</td>" for cell in (university, spans, date, parts.get("status", "Accepted on Feb 9"), link))
+    cells = "".join(
+        f"<td>{cell}</td>" for cell in (university, spans, date, parts.get("status", "Accepted on Feb 9"), link)
+    )
     tags = "".join(f'<div class="tag">{tag}</div>' for tag in ("state", "Fall 2026", "International", *boxes))
     remark = "" if comment is None else f'<tr><td><p class="remark">{comment}</p><p>second</p></td></tr>'
     return f'<tr>{cells}</tr>\n<tr class="more"><td colspan="5"><div>{tags}</div></td></tr>{remark}'
@@ -74,7 +80,9 @@ def build(seed=7):
     """The rows of every table."""
     dice = random.Random(seed)
     texts = [_program_text(dice) for _ in range(40)] + ["", " , ", "a at b @ c", "x, at y", " at uok", "cs at at uok"]
-    lines = [(kind, pad.format(name)) for kind, names in CANON.items() for name in names for pad in ("{}", f"\t{{}}{NBSP}")]
+    lines = [
+        (kind, pad.format(name)) for kind, names in CANON.items() for name in names for pad in ("{}", f"\t{{}}{NBSP}")
+    ]
     lines += [("program", ""), ("university", WIDE_SPACE), ("degree", "PhD")]
     fragments = [(name, fragment) for name, listed in FRAGMENTS.items() for fragment in listed]
     return dict(
@@ -96,7 +104,9 @@ def build(seed=7):
         ],
         canon_lines=[dict(line_id=number, kind=kind, line=line) for number, (kind, line) in enumerate(lines)],
         name_rules=[dict(zip(("rule_id", "kind", "pattern", "replacement"), rule)) for rule in RULES],
-        watch_lists=[dict(watch_id=number, list_name=name, fragment=text) for number, (name, text) in enumerate(fragments)],
+        watch_lists=[
+            dict(watch_id=number, list_name=name, fragment=text) for number, (name, text) in enumerate(fragments)
+        ],
     )
 
 
@@ -140,11 +150,16 @@ def _applicants(dice):
         )
         for _ in range(300)
     ]
-    posts += [dict(post, gre_aw=-0.0 if post["gre_aw"] == 0 else post["gre_aw"]) for post in dice.choices(posts[:30], k=60)]
+    posts += [
+        dict(post, gre_aw=-0.0 if post["gre_aw"] == 0 else post["gre_aw"]) for post in dice.choices(posts[:30], k=60)
+    ]
     renamings = [*zip("abcdefg", "bcdefgd"), *zip("pqr", "qrs"), *[("Gallofen", "Gallowfen University")] * 4]
     renamings += [("Gallofen", "XBVW"), *[("Xandrel Tech", "XBVW")] * 3]
     posts += [dict(posts[0], university=typed, llm_generated_university=name) for typed, name in renamings]
-    return [dict(post, p_id=2 * number, url=f"https://results.example/result/{2 * number}") for number, post in enumerate(posts)]
+    return [
+        dict(post, p_id=2 * number, url=f"https://results.example/result/{2 * number}")
+        for number, post in enumerate(posts)
+    ]
 
 
 def _raw_records(dice):
@@ -159,7 +174,9 @@ def _raw_records(dice):
                 comments=dice.choice([None, "", f'"a"\r\n\\b {EMOJI}\N{LINE SEPARATOR}']),
                 date_added=dice.choice(GOOD_DATES * 4 + [*BAD_DATES, None] * is_dirty),
                 status=dice.choice(STATUSES),
-                status_date=dice.choice(["Feb 29", "dec 31", "Jan 02", "Jun 3", "Feb 30", "3 Jun", "Jun 3 ", "None", None]),
+                status_date=dice.choice(
+                    ["Feb 29", "dec 31", "Jan 02", "Jun 3", "Feb 30", "3 Jun", "Jun 3 ", "None", None]
+                ),
                 accepted=dice.choice(["None", "Jun 3", None]),
                 term=dice.choice(TERMS),
                 us_international=dice.choice(ORIGINS),
@@ -173,17 +190,27 @@ def _raw_records(dice):
 
 
 def _entry(dice, post_id, fault_rate):
-    boxes = ["GPA <!-- -->3.90", "GRE 320", f"GRE{NBSP}V&nbsp;160", "X AW 4.5", "GPA 3.1", "gpa 3", "GRE Q 1", "", "GRE V"]
-    boxes += ["<div>GRE</div> <div><b>300</b></div>", "<div>GPA 2.5</div>", "GPA 3,8"]
-    comments = [None, None, "", " a &amp;lt; b<br/> &am<b></b>p; R & D ", f"&#x27;&#39;&#X1F393;&#150;&#0;&#xD800;&#{'9' * 20};"]
-    spans = ["<span> o'neill's éCOLE-lab </span><span>Masters</span>", "<span>a <span>PhD</span> b</span><span>c</span>"]
-    parts = dice.choice([{}, {}, {"spans": dice.choice(spans)}, {"status": f"<b>Rejected</b>{NBSP} on Jan 2 on Monday"}])
+    boxes = [
+        "GPA <!-- -->3.90", "GRE 320", f"GRE{NBSP}V&nbsp;160", "X AW 4.5", "GPA 3.1", "gpa 3", "GRE Q 1", "", "GRE V"
+    ]
+    boxes += ["<div>GRE</div> <div><b>300</b></div>", "<div>GPA 2.5</div>", "GPA 3,8", '<div/>GRE <div id="x"/>310']
+    comments = [
+        None, None, "", " a &amp;lt; b<br/> &am<b></b>p; R & D ", f"&#x27;&#39;&#X1F393;&#150;&#0;&#xD800;&#{'9' * 20};"
+    ]
+    spans = [
+        "<span> o'neill's éCOLE-lab </span><span>Masters</span>", "<span>a <span>PhD</span> b</span><span>c</span>"
+    ]
+    parts = dice.choice(
+        [{}, {}, {"spans": dice.choice(spans)}, {"status": f"<b>Rejected</b>{NBSP} on Jan 2 on Monday"}]
+    )
     if dice.random() < fault_rate:
         links = ["", "<a>x</a>", '<a href="/result/7?x"></a>', f'<a href="/result/{"1" * 19}"></a>']
         faults = [{"spans": "<span>x</span>"}, {"status": "Accepted On May 1"}, {"date": dice.choice(BAD_DATES)}]
         parts = dice.choice([*faults, {"link": dice.choice(links)}])
     university = (_name(dice, "university") or "").replace("'", "&#x27;")
-    markup = entry(post_id, university, boxes=dice.choices(boxes, k=dice.randrange(4)), comment=dice.choice(comments), **parts)
+    markup = entry(
+        post_id, university, boxes=dice.choices(boxes, k=dice.randrange(4)), comment=dice.choice(comments), **parts
+    )
     if dice.random() < fault_rate:
         primary, _, rest = markup.partition("</tr>\n")
         changes = [
@@ -203,7 +230,9 @@ def _page(dice, ids, fault_rate=0.2):
 
 
 def _archive(dice):
-    pages = [_page(dice, range(top, top - size, -1)) for top, size in ((800, 20), (781, 21), (790, 11), (60, 10), (52, 20))]
+    pages = [
+        _page(dice, range(top, top - size, -1)) for top, size in ((800, 20), (781, 21), (790, 11), (60, 10), (52, 20))
+    ]
     pages += [None, "", body(), pages[0][:-4], f"{pages[1][:-8]}<!-- </tbody>", _page(dice, range(70, 50, -1), 0)]
     return [*pages, body(AD, "<tr></tr>", entry(800), entry(800), entry(999_999_999_999_999_999), entry("007"))]
 
@@ -216,20 +245,30 @@ def _fetches(dice):
             top = newest - 20 * min(page - 1, 2)
             for _ in range(dice.choice([1, 1, 1, 2])):
                 listing = _page(dice, range(top, top - dice.choice([20] * 6 + [19, 0]), -1), 0.03)
-                text = f"<html><!-- <tbody></tbody> --><table>{listing}</table><table>{body(entry(9999))}</table></html>"
-                status, text = dice.choice([(200, text)] * 20 + [(500, text), (None, None), (200, None), (200, text[:60])])
+                text = f"<!-- <tbody></tbody> --><table>{listing}</table><table>{body(entry(9999))}</table>"
+                status, text = dice.choice(
+                    [(200, text)] * 20 + [(500, text), (None, None), (200, None), (200, text[:60])]
+                )
                 fetch_id += 3
-                fetched_at = datetime.datetime(2026, 3, 8) + datetime.timedelta(minutes=7 * fetch_id - dice.choice([0, 600]))
-                yield dict(fetch_id=fetch_id, pull_id=pull_id, page=page, fetched_at=fetched_at, http_status=status, html=text)
+                fetched_at = datetime.datetime(2026, 3, 8) + datetime.timedelta(
+                    minutes=7 * fetch_id - dice.choice([0, 600])
+                )
+                yield dict(
+                    fetch_id=fetch_id, pull_id=pull_id, page=page, fetched_at=fetched_at, http_status=status, html=text
+                )
 
 
 def _payloads(dice, texts):
     def row():
-        dates = ["Added on March 9, 2022", "Added on May 01, 2020"] * 4 + ["Added on February 30, 2022", "Added on Mar 9, 2022"]
+        dates = ["Added on March 9, 2022", "Added on May 01, 2020"] * 4 + [
+            "Added on February 30, 2022", "Added on Mar 9, 2022"
+        ]
         members = {
             "program": dice.choice([*texts, None, 7, ["x"], {"program": "inner"}]),
             "university": dice.choice([_name(dice, "university"), 1.5, True]),
-            "url": dice.choice([f"https://results.example/result/{dice.randrange(40)}"] * 8 + ["/result/3\n", "/result/", 3]),
+            "url": dice.choice(
+                [f"https://results.example/result/{dice.randrange(40)}"] * 8 + ["/result/3\n", "/result/", 3]
+            ),
             "date_added": dice.choice([*dates, "Added on march 9, 2022", None]),
             "status": dice.choice([f"{NBSP}Accepted on 4 Mar on x", "Interview", " on ", 0]),
             "term": dice.choice(TERMS),
@@ -242,11 +281,17 @@ def _payloads(dice, texts):
         return dict(dice.sample(sorted(members.items()), len(members) - dice.randrange(3)))
 
     def rows():
-        return [dice.choice([row()] * 12 + [{}, None, 3, '{"program": "x"}', [row()]]) for _ in range(dice.randint(1, 25))]
+        return [
+            dice.choice([row()] * 12 + [{}, None, 3, '{"program": "x"}', [row()]]) for _ in range(dice.randint(1, 25))
+        ]
 
     lists = [json.dumps(rows(), indent=dice.choice([None, 1]), ensure_ascii=dice.random() < 0.5) for _ in range(8)]
-    broken = [None, "", " ", lists[0][:-1], "[{}] x", "[{}][{}]", "[{}],[]", "[{}]]", "[NaN]", "[{'a': 1}]", "[{},]", '["\t"]']
-    others = ["null", "3", '"[{}]"', "{}", '{"Rows": [{}]}', '{"rows": {}}', '{"rows": "[{}]"}', '{"rows": [{}], "rows": 1}']
+    broken = [
+        None, "", " ", lists[0][:-1], "[{}] x", "[{}][{}]", "[{}],[]", "[{}]]", "[NaN]", "[{'a': 1}]", "[{},]", '["\t"]'
+    ]
+    others = [
+        "null", "3", '"[{}]"', "{}", '{"Rows": [{}]}', '{"rows": {}}', '{"rows": "[{}]"}', '{"rows": [{}], "rows": 1}'
+    ]
     repeated_keys = '\n {"rows": 1, "rows": [{"program": 1, "progr\\u0061m": "cs, uok"}]}\r\n'
     return [*lists, *broken, *others, "[]", repeated_keys, json.dumps({"note": [], "rows": rows()})]
 
@@ -254,6 +299,18 @@ def _payloads(dice, texts):
 def _reply(dice):
     names = {f"standardized_{kind}": dice.choice([*names[:2], _name(dice, kind)]) for kind, names in CANON.items()}
     good = json.dumps(names, indent=dice.choice([None, 2]))
-    odd = [None, "", "no idea", "{}", good[:-1], good.replace('"', "'"), f'{{"a": {good}}}', f"{{oops}} {good}", f"}} {good}"]
-    odd += ['{"standardized_program": 5}', '{"standardized_program": [], "standardized_program": " a\\n"}', '{"a": "}"}']
+    odd = [
+        None,
+        "",
+        "no idea",
+        "{}",
+        good[:-1],
+        good.replace('"', "'"),
+        f'{{"a": {good}}}',
+        f"{{oops}} {good}",
+        f"}} {good}",
+    ]
+    odd += [
+        '{"standardized_program": 5}', '{"standardized_program": [], "standardized_program": " a\\n"}', '{"a": "}"}'
+    ]
     return dice.choice([good, good, f"Sure! ```json\n{good}\n``` {{}}", dice.choice(odd)])

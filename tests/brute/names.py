@@ -153,7 +153,9 @@ def canon_round_trip_audit(tables):
         counts, names = spelling_counts(tables, kind), canonical(tables, kind)
         for name in names:
             if (result := standard(tables, kind, name)[0]) != name:
-                yield dict(kind=kind, name=name, result=result, is_other_canonical=result in names, n_posts=counts[name])
+                yield dict(
+                    kind=kind, name=name, result=result, is_other_canonical=result in names, n_posts=counts[name]
+                )
 
 
 def model_name_audit(tables):
@@ -164,7 +166,9 @@ def model_name_audit(tables):
             typed_as[name][typed] += 1
     for name, counts in typed_as.items():
         n_same = sum(count for typed, count in counts.items() if typed.lower() == name.lower())
-        far = Counter({typed: count for typed, count in counts.items() if similarity(name.lower(), typed.lower()) < 0.86})
+        far = Counter(
+            {typed: count for typed, count in counts.items() if similarity(name.lower(), typed.lower()) < 0.86}
+        )
         likeness = dict(n_same=n_same, n_close=counts.total() - n_same - far.total(), n_far=far.total())
         yield dict(model_name=name, n_posts=counts.total(), **likeness, top_far_university=most_frequent(far))
 
@@ -244,7 +248,9 @@ def university_spelling_clusters(tables):
                 cluster_of.update(dict.fromkeys(merged, merged))
     for spelling, cluster in cluster_of.items():
         members = Counter({member: counts[member] for member in cluster})
-        summary = dict(cluster_name=most_frequent(members), cluster_spellings=len(members), cluster_posts=members.total())
+        summary = dict(
+            cluster_name=most_frequent(members), cluster_spellings=len(members), cluster_posts=members.total()
+        )
         yield dict(spelling=spelling, n_posts=counts[spelling], **summary)
 
 

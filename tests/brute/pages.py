@@ -93,7 +93,9 @@ def entries_of(page_html):
 
 
 def records_of(page_html):
-    return [{"entry_no": entry["entry_no"], **entry["record"]} for entry in entries_of(page_html) if not entry["reason"]]
+    return [
+        {"entry_no": entry["entry_no"], **entry["record"]} for entry in entries_of(page_html) if not entry["reason"]
+    ]
 
 
 def _reason(cells, post_id, following):
@@ -151,7 +153,9 @@ def page_rejects(tables):
     for page, text in _archive(tables):
         if rows_of(text) is None:
             yield dict(page=page, entry_no=0, reason="no_body", id=None)
-        yield from ({"page": page, **pick(entry, "entry_no reason id")} for entry in entries_of(text) if entry["reason"])
+        yield from (
+            {"page": page, **pick(entry, "entry_no reason id")} for entry in entries_of(text) if entry["reason"]
+        )
 
 
 def page_layout_check(tables):

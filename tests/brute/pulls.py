@@ -66,7 +66,9 @@ def pull_summaries(tables):
 
 
 def pull_then_analysis(tables):
-    after = {row["metric"]: row["value"] for row in tables.scorecard_of(tables["applicants"] + incremental_pull(tables))}
+    after = {
+        row["metric"]: row["value"] for row in tables.scorecard_of(tables["applicants"] + incremental_pull(tables))
+    }
     for row in tables.scorecard_of(tables["applicants"]):
         yield dict(pick(row, "question_no metric"), value_before=row["value"], value_after=after[row["metric"]])
 

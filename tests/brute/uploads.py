@@ -63,7 +63,9 @@ def file_key_profile(tables):
         for key, value in item.items():
             holders[key, TYPE_NAMES.get(type(value), "number")].append(place["file_id"])
     for (key, kind), files in holders.items():
-        yield dict(key_name=key, value_type=kind, n_objects=len(files), n_files=len(set(files)), first_file_id=min(files))
+        yield dict(
+            key_name=key, value_type=kind, n_objects=len(files), n_files=len(set(files)), first_file_id=min(files)
+        )
 
 
 def import_old_exports(tables):
@@ -79,7 +81,9 @@ def import_old_exports(tables):
                 term=string(item, "term", "None"),
                 us_or_international=string(item, "US/International", "None"),
                 degree=string(item, "Degree", "None"),
-                **{key.lower().replace(" ", "_"): _export_score(item, key) for key in ("GPA", "GRE", "GRE V", "GRE AW")},
+                **{
+                    key.lower().replace(" ", "_"): _export_score(item, key) for key in ("GPA", "GRE", "GRE V", "GRE AW")
+                },
             )
     return posts.values()
 
@@ -144,7 +148,9 @@ def model_vs_rules_accuracy(tables):
                     label = row[f"true_{kind}"]
                     verdicts[kind, source] += [] if label is None else [standard(tables, kind, name)[0] == label]
     for (kind, source), hits in verdicts.items():
-        yield dict(kind=kind, source=source, n_labels=len(hits), n_right=sum(hits), pct_right=percent(sum(hits), len(hits)))
+        yield dict(
+            kind=kind, source=source, n_labels=len(hits), n_right=sum(hits), pct_right=percent(sum(hits), len(hits))
+        )
 
 
 def _texts(tables):

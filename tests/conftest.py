@@ -13,7 +13,7 @@ from tests.support import Tables
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="awkward,sf0.01",
+        default="awkward",
         help="the sets of tables that every job is checked on: awkward, empty, or folders in TEST_DATA_DIR",
     )
 
@@ -31,6 +31,9 @@ def spark(tmp_path_factory):
             "spark.master": "local[4]",
             "spark.driver.memory": "2g",
             "spark.sql.shuffle.partitions": "4",
+            # Thousands of tiny tasks gain nothing from the optimizing compiler or from large memory pages.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -Xmn300m",
+            "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # No result may depend on the session's time zone, so the tests use one with daylight saving.

@@ -77,7 +77,7 @@ def assert_same_rows(actual, expected):
         assert actual.columns == list(expected[0])
     got, wanted = tuples(actual), sorted((tuple(row.values()) for row in expected), key=_sort_key)
     differing = [pair for pair in zip(got, wanted) if not all(map(_same, *pair))]
-    assert not differing, f"{len(differing)} of {len(got)} rows differ; first got, wanted:\n{differing[0][0]}\n{differing[0][1]}"
+    assert not differing, "{} rows differ, the first:\ngot    {}\nwanted {}".format(len(differing), *differing[0])
     assert len(got) == len(wanted)
 
 

@@ -62,7 +62,9 @@ def test_frequent_pairs_are_exactly_those_above_the_share(spark, tables):
 
 def test_fast_matching_loses_few_best_matches(spark, tables):
     listed = brute.canonical(tables, "university")
-    spellings = {text: count for text, count in brute.spelling_counts(tables, "university").items() if text not in listed}
+    spellings = {
+        text: count for text, count in brute.spelling_counts(tables, "university").items() if text not in listed
+    }
     rows, outcomes = tuples(names.fast_fuzzy_match(spark, tables.folder)), []
     assert [row[:2] for row in rows] == sorted(spellings.items())
     for spelling, _, name, similarity in rows:
@@ -82,11 +84,15 @@ def test_the_review_sample_draws_five_renamed_posts_per_name(spark, tables):
     for name, posts in groups.items():
         assert sorted(draw.draw_no for draw in draws[name]) == [1, 2, 3, 4, 5][: len(posts)]
         drawn = {(draw.p_id, draw.university, draw.n_renamed) for draw in draws[name]}
-        assert len(drawn) == len(draws[name]) and drawn <= {(post["p_id"], post["university"], len(posts)) for post in posts}
+        assert len(drawn) == len(draws[name]) and drawn <= {
+            (post["p_id"], post["university"], len(posts)) for post in posts
+        }
 
 
 def test_the_review_sample_ignores_row_order_and_favours_no_ids(spark, tmp_path):
-    posts = [dict(p_id=p_id, university="typed", llm_generated_university=f"name {p_id % 200}") for p_id in range(20_000)]
+    posts = [
+        dict(p_id=p_id, university="typed", llm_generated_university=f"name {p_id % 200}") for p_id in range(20_000)
+    ]
     forward, backward = (
         tuples(name_audits.review_sample(spark, Tables.write(tmp_path / str(step), applicants=posts[::step]).folder))
         for step in (1, -1)

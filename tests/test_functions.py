@@ -31,8 +31,12 @@ def random_texts(alphabet, count=2000):
 
 def test_the_two_title_cases_differ_at_apostrophes_and_accents(spark):
     typed = ["don't stop", "XIT media-lab", "o'neill's school", "école", "", None]
-    assert evaluate(spark, text.title_ascii, typed) == ["Don't Stop", "Xit Media-Lab", "O'neill'S School", "éCole", "", None]
-    assert evaluate(spark, text.title_unicode, typed) == ["Don'T Stop", "Xit Media-Lab", "O'Neill'S School", "École", "", None]
+    assert evaluate(spark, text.title_ascii, typed) == [
+        "Don't Stop", "Xit Media-Lab", "O'neill'S School", "éCole", "", None
+    ]
+    assert evaluate(spark, text.title_unicode, typed) == [
+        "Don'T Stop", "Xit Media-Lab", "O'Neill'S School", "École", "", None
+    ]
 
 
 def test_unicode_title_case_is_that_of_python(spark):
@@ -51,14 +55,30 @@ def test_only_the_whole_word_of_is_lowered(spark):
 
 
 def test_character_references_are_decoded_once(spark):
-    pieces = ["&amp;", "lt;", "&lt;", "&gt;", "&quot;", "&nbsp;", "&#38;", "&#x1F393;", "&#150;", "&#0;", "&#65279;", "& ", "é"]
+    pieces = [
+        "&amp;",
+        "lt;",
+        "&lt;",
+        "&gt;",
+        "&quot;",
+        "&nbsp;",
+        "&#38;",
+        "&#x1F393;",
+        "&#150;",
+        "&#0;",
+        "&#65279;",
+        "& ",
+        "é",
+    ]
     texts = random_texts(pieces, 500)
     assert evaluate(spark, markup.text_of, texts) == [html.unescape(item) for item in texts]
 
 
 def test_nested_elements_come_in_opening_order(spark):
     examples = {
-        "<i><i>a</i>b<i>c<i></i></i></i><i x=\"1\">d<img/></i>": ["<i>a</i>b<i>c<i></i></i>", "a", "c<i></i>", "", "d<img/>"],
+        "<i><i>a</i>b<i>c<i></i></i></i><i x=\"1\">d<img/></i>": [
+            "<i>a</i>b<i>c<i></i></i>", "a", "c<i></i>", "", "d<img/>"
+        ],
         "plain": [],
     }
     check(spark, lambda column: markup.nested_contents(column, "i"), examples)
@@ -66,7 +86,9 @@ def test_nested_elements_come_in_opening_order(spark):
 
 def test_a_very_long_page_does_not_overflow_the_pattern_stack(spark):
     page = f"<tbody>{'<tr><td><!-- -->x</td></tr>' * 100_000}</tbody>"
-    assert evaluate(spark, lambda column: F.length(markup.first_element(column, "tbody")), [page, page[:-1]]) == [len(page), 0]
+    assert evaluate(
+        spark, lambda column: F.length(markup.first_element(column, "tbody")), [page, page[:-1]]
+    ) == [len(page), 0]
 
 
 def test_scores_are_plain_decimals(spark):
@@ -76,7 +98,11 @@ def test_scores_are_plain_decimals(spark):
 
 def test_dates_must_be_real_and_exactly_in_form(spark):
     good = {"jUN 3, 2026": datetime.date(2026, 6, 3), "Feb 29, 2024": datetime.date(2024, 2, 29)}
-    check(spark, values.short_date, good | dict.fromkeys(["Feb 29, 1500", "June 3, 2026", "Jun 3, 26", " Jun 3, 2026", None]))
+    check(
+        spark,
+        values.short_date,
+        good | dict.fromkeys(["Feb 29, 1500", "June 3, 2026", "Jun 3, 26", " Jun 3, 2026", None]),
+    )
 
 
 def test_percents_round_exact_ties_up(spark):

@@ -32,7 +32,9 @@ def sizes(store, *datasets):
 
 def test_cleaning_writes_records_bodies_and_rejects_and_replaces_them(spark, store):
     page = awkward.body(awkward.entry(7, comment="R&amp;D"), awkward.entry(6, status="Accepted"))
-    pages = frame(spark, "page_archive", [dict(page=1, html=f"<table>{page}</table>"), dict(page=2, html="<p>busy</p>")])
+    pages = frame(
+        spark, "page_archive", [dict(page=1, html=f"<table>{page}</table>"), dict(page=2, html="<p>busy</p>")]
+    )
     with pytest.raises(RejectedInputError):
         archive.clean_archive(pages, store, strict=True)
     assert reopened(store).version == 0
@@ -53,7 +55,8 @@ def test_a_stopped_pull_loses_nothing_and_a_repeated_one_adds_nothing(spark, sto
         pulls.incremental_pull(spark, awkward_tables.folder, store.path)
     assert sizes(store, "applicants") == [len(awkward_tables["applicants"])]
 
-    fetches, wanted = frame(spark, "pull_pages", awkward_tables["pull_pages"]), brute_pulls.incremental_pull(awkward_tables)
+    fetches = frame(spark, "pull_pages", awkward_tables["pull_pages"])
+    wanted = brute_pulls.incremental_pull(awkward_tables)
     first = pulls.apply_pulls(fetches, reopened(store))
     assert_same_rows(first.added, wanted)
     outputs = ("applicants", "load_log", "rejected_entries", "rejected_sightings")
@@ -71,7 +74,9 @@ def test_a_pull_into_an_empty_table_has_no_mark(spark, store, awkward_tables):
 
 def test_the_body_archive_changes_only_for_a_later_usable_fetch(spark, store):
     def fetch(fetch_id, status=200):
-        return dict(fetch_id=fetch_id, pull_id=1, page=1, http_status=status, html=awkward.body(awkward.entry(fetch_id)))
+        return dict(
+            fetch_id=fetch_id, pull_id=1, page=1, http_status=status, html=awkward.body(awkward.entry(fetch_id))
+        )
 
     for fetches, kept in (([fetch(1), fetch(2)], 2), ([fetch(1), fetch(2), fetch(3, 500)], 2), ([fetch(4)], 4)):
         pulls.archive_bodies(frame(spark, "pull_pages", fetches), store)
@@ -104,7 +109,9 @@ def test_a_second_run_leaves_the_table_as_it_is(spark, store, awkward_tables, jo
     for _ in range(2):
         job(spark, awkward_tables.folder, store.path)
         current = reopened(store)
-        states.append((tuples(current.read("applicants")), "rejected_records" in current and sizes(store, "rejected_records")))
+        states.append(
+            (tuples(current.read("applicants")), "rejected_records" in current and sizes(store, "rejected_records"))
+        )
     assert states[0] == states[1]
     assert len({post[0] for post in states[0][0]}) == len(states[0][0]) > 0
 
@@ -182,7 +189,8 @@ def test_a_naming_function_is_asked_only_what_the_cache_lacks(spark, store, tmp_
     files = [dict(file_id=1, payload=json.dumps([{"program": text} for text in texts]))]
     folder = Tables.write(tmp_path / "tables", record_files=files).folder
     wanted = {text: text.title() for text in texts}
-    assert dict(tuples(inference.infer_missing_replies(spark, folder, store.path, moody), "program_text", "program")) == wanted
+    first = inference.infer_missing_replies(spark, folder, store.path, moody)
+    assert dict(tuples(first, "program_text", "program")) == wanted
     assert sizes(store, "reply_cache") == [len(wanted) - 1]
     again = inference.infer_missing_replies(spark, folder, store.path, recovered)
     assert dict(tuples(again, "program_text", "program")) == wanted | {"crash": "second try"}
@@ -193,13 +201,16 @@ def test_a_chat_model_gets_the_examples_and_its_replies_are_cached_in_instalment
     def load_model():
         def reply(messages):
             roles = "".join(message["role"][0] for message in messages)
-            return f'Sure: {{"standardized_program": "{messages[-1]["content"]}", "standardized_university": "{roles}"}}'
+            answer = {"standardized_program": messages[-1]["content"], "standardized_university": roles}
+            return f"Sure: {json.dumps(answer)}"
 
         return reply
 
     texts, rules = spark.range(9).selectExpr("string(id) AS program_text"), NameRules(frame(spark, "name_rules", []))
     named = inference.name_texts(texts, rules, store, chat.few_shot_namer(load_model), texts_per_commit=4)
-    assert tuples(named, "source", "program", "university") == [("model", str(number), "suauauau") for number in range(9)]
+    assert tuples(named, "source", "program", "university") == [
+        ("model", str(number), "suauauau") for number in range(9)
+    ]
     assert len(store.paths("reply_cache")) == 3
 
 

@@ -27,11 +27,15 @@ def test_acceptance_chances_rank_and_are_calibrated_without_seeing_the_decisions
         sorted(chances[post["p_id"]] for post in posts if is_current(post) and post["status"] == status)
         for status in ("Accepted", "Rejected")
     )
-    area = fmean(bisect_left(rejected, chance) + bisect_right(rejected, chance) for chance in accepted) / 2 / len(rejected)
+    area = fmean(
+        bisect_left(rejected, chance) + bisect_right(rejected, chance) for chance in accepted
+    ) / 2 / len(rejected)
     assert area >= 0.62
     assert fmean(accepted + rejected) == pytest.approx(len(accepted) / len(accepted + rejected), abs=0.03)
 
-    hidden = Tables.write(tmp_path, applicants=[post if is_earlier(post) else dict(post, status=None) for post in posts])
+    hidden = Tables.write(
+        tmp_path, applicants=[post if is_earlier(post) else dict(post, status=None) for post in posts]
+    )
     assert dict(tuples(outcomes.acceptance_model(spark, hidden.folder))) == pytest.approx(chances)
 
 
@@ -44,7 +48,9 @@ def test_estimated_grades_beat_the_mean_without_seeing_the_grades(spark, sample_
     assert math.dist(truths, guesses) <= 0.93 * math.dist(truths, [mean] * len(truths))
 
     hidden = Tables.write(tmp_path, applicants=[post if is_earlier(post) else dict(post, gpa=1.0) for post in posts])
-    assert dict(tuples(outcomes.estimate_missing_gpa(spark, hidden.folder), "p_id", "estimated_gpa")) == pytest.approx(estimates)
+    assert dict(
+        tuples(outcomes.estimate_missing_gpa(spark, hidden.folder), "p_id", "estimated_gpa")
+    ) == pytest.approx(estimates)
 
 
 def test_calibration_covers_all_current_decisions_and_is_close_in_full_bands(spark, sample_tables):
@@ -70,7 +76,9 @@ def test_every_post_gets_an_estimate_in_range(spark, tables):
     assert [p_id for p_id, _ in chances] == sorted(post["p_id"] for post in tables["applicants"] if is_current(post))
     assert all(0 <= chance <= 1 for _, chance in chances)
     grades = tuples(outcomes.estimate_missing_gpa(spark, tables.folder))
-    usable = sorted((post["p_id"], post["gpa"] if 0 < (post["gpa"] or 0) <= 4 else None) for post in tables["applicants"])
+    usable = sorted(
+        (post["p_id"], post["gpa"] if 0 < (post["gpa"] or 0) <= 4 else None) for post in tables["applicants"]
+    )
     assert [row[:2] for row in grades] == usable and all(0 <= row[2] <= 4 for row in grades)
 
 
@@ -86,15 +94,26 @@ def test_models_cope_with_no_training_row_and_with_a_single_one(spark, tmp_path)
     assert tuples(outcomes.estimate_missing_gpa(spark, barely_trained)) == [(1, 2.0, 3.5), (2, 3.5, 3.5)]
 
 
-def test_the_resolver_gives_known_names_and_is_mostly_right(spark, tables, tmp_path):
+def predictions_without_answers(spark, tables, folder):
+    """Each held-out row with its prediction, made from tables in which the held-out labels are wrong."""
     labels = tables["name_labels"]
     hidden = [dict(row, true_program="Leak", true_university="Leak") if row["held_out"] else row for row in labels]
-    given = Tables.write(tmp_path, name_labels=hidden, canon_lines=tables["canon_lines"], name_rules=tables["name_rules"])
+    given = Tables.write(folder, name_labels=hidden, canon_lines=tables["canon_lines"], name_rules=tables["name_rules"])
     predictions = sorted(resolver.learned_name_resolver(spark, given.folder).collect())
     held_out = sorted((row for row in labels if row["held_out"]), key=lambda row: row["label_id"])
     assert [row.label_id for row in predictions] == [row["label_id"] for row in held_out]
+    return list(zip(held_out, predictions))
+
+
+def test_the_resolver_gives_only_names_it_knows(spark, tables, tmp_path):
+    pairs = predictions_without_answers(spark, tables, tmp_path)
+    for kind, no_name in resolver.NO_NAME.items():
+        taught = {row[f"true_{kind}"] for row in tables["name_labels"] if not row["held_out"]} - {None}
+        assert {predicted[kind] for _, predicted in pairs} <= canonical(tables, kind) | taught | {no_name}
+
+
+def test_the_resolver_is_mostly_right_on_held_out_texts(spark, sample_tables, tmp_path):
+    pairs = predictions_without_answers(spark, sample_tables, tmp_path)
     for kind, least_accuracy in (("program", 0.92), ("university", 0.88)):
-        taught = {row[f"true_{kind}"] for row in labels if not row["held_out"]} - {None}
-        assert {row[kind] for row in predictions} <= canonical(tables, kind) | taught | {resolver.NO_NAME[kind]}
-        hits = [got[kind] == row[f"true_{kind}"] for got, row in zip(predictions, held_out) if row[f"true_{kind}"] is not None]
-        assert len(hits) < 200 or fmean(hits) >= least_accuracy
+        labelled = ((row[f"true_{kind}"], predicted[kind]) for row, predicted in pairs)
+        assert fmean(label == name for label, name in labelled if label is not None) >= least_accuracy

@@ -35,7 +35,9 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, as_if_large, how):
 
 
 def test_salted_lookup_spreads_the_hot_key(spark, skewed, as_if_large):
-    joined = lookup(skewed, materialize(spark.range(400).selectExpr("id AS key", "1 AS label")), ["key"], spread_by="id")
+    joined = lookup(
+        skewed, materialize(spark.range(400).selectExpr("id AS key", "1 AS label")), ["key"], spread_by="id"
+    )
     tasks = Counter(task for key, task in tuples(joined, "key", F.spark_partition_id()) if key == 0)
     assert max(tasks.values()) < 0.6 * tasks.total()
 
@@ -45,14 +47,19 @@ def test_running_aggregates_equal_window_functions(skewed, as_if_large, configur
     configure({"spark.sql.shuffle.partitions": "13"})
     window = Window.partitionBy(*group).orderBy("id")
     before, after = window.rowsBetween(Window.unboundedPreceding, -1), window.rowsBetween(1, Window.unboundedFollowing)
-    wanted = skewed.select("id", F.zeroifnull(F.sum("value").over(before)), F.max("value").over(before), F.min("id").over(after))
+    wanted = skewed.select(
+        "id", F.zeroifnull(F.sum("value").over(before)), F.max("value").over(before), F.min("id").over(after)
+    )
     got = running.with_running(
-        skewed, group, ["id"], sum=running.total("value"), top=running.greatest("value"), next=running.least("id").ahead()
+        skewed, group, ["id"], sum=running.total(
+            "value"
+        ), top=running.greatest("value"), next=running.least("id").ahead()
     )
     assert tuples(got, "id", "sum", "top", "next") == tuples(wanted)
 
 
-def test_components_of_a_sorted_chain_and_a_large_star(spark, as_if_large):
+def test_components_of_a_sorted_chain_and_a_large_star(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chain = spark.range(1, 300).selectExpr("id AS node", "id - 1 AS other")
     star = spark.range(1000, 1500).selectExpr("id AS node", "1500L AS other")
     labelled = clusters.with_component(spark.range(1501).toDF("node"), chain.union(star))
@@ -76,7 +83,9 @@ def test_in_a_chain_of_overlapping_batches_every_other_one_commits(spark, config
     delivered = [record(2 * batch + side, batch + side, batch) for batch in range(n_batches) for side in (0, 1)]
     wanted = list(basics.strict_batch_load({"applicants": [], "raw_records": delivered}))
     assert [row["outcome"] for row in wanted[:3]] == ["committed", "stored_id", "committed"]
-    assert_same_rows(batches.batch_outcomes(frame(spark, "raw_records", delivered), frame(spark, "applicants", [])), wanted)
+    assert_same_rows(
+        batches.batch_outcomes(frame(spark, "raw_records", delivered), frame(spark, "applicants", [])), wanted
+    )
 
 
 @pytest.fixture(scope="module")
@@ -84,14 +93,17 @@ def look_alikes():
     """Names over a tiny alphabet, so that many pairs lie near any cutoff."""
     dice = random.Random(5)
     listed = {"".join(dice.choices("abé 雾", k=dice.randint(1, 24))) for _ in range(120)} | {"aaaaaaaaaaaa"}
-    return sorted(listed), sorted({awkward.misspelled(dice, name, typos) for name in sorted(listed) for typos in range(6)})
+    typed = {awkward.misspelled(dice, name, typos) for name in sorted(listed) for typos in range(6)}
+    return sorted(listed), sorted(typed)
 
 
 def as_frames(spark, look_alikes):
     listed, typed = look_alikes
     return (
         from_dicts(spark, [dict(kind="program", text=text) for text in [*typed, None]]),
-        from_dicts(spark, [dict(kind="program", name=name) for name in listed] + [dict(kind="university", name=typed[5])]),
+        from_dicts(
+            spark, [dict(kind="program", name=name) for name in listed] + [dict(kind="university", name=typed[5])]
+        ),
     )
 
 

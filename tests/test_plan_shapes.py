@@ -2,6 +2,7 @@
 
 import pytest
 
+from applytics.functions.markup import closing
 from applytics.plans import admissions, analysis, archive, name_audits, questions
 
 
@@ -16,7 +17,9 @@ def plan_of(spark, awkward_tables, configure, capsys):
     return explain
 
 
-@pytest.mark.parametrize("job", [analysis.analysis_scorecard, analysis.scorecard_history, analysis.scorecard_wording_diff])
+@pytest.mark.parametrize(
+    "job", [analysis.analysis_scorecard, analysis.scorecard_history, analysis.scorecard_wording_diff]
+)
 def test_scorecards_scan_once_and_skip_the_long_columns(plan_of, job):
     plan = plan_of(job)
     assert plan.count("FileScan") == 1 and "comments" not in plan
@@ -30,7 +33,7 @@ def test_a_question_asked_alone_pushes_its_filters_to_the_scan(plan_of):
 @pytest.mark.parametrize("job", [archive.page_rows, archive.page_layout_check, archive.ignored_score_boxes])
 def test_a_page_is_searched_for_its_body_once_and_stays_in_the_jvm(plan_of, job):
     plan = plan_of(job)
-    assert plan.count("</tbody") == 1
+    assert plan.count(closing("tbody")) == 1
     assert not any(operator in plan for operator in ("Python", "Arrow", "Window", "Aggregate"))
 
 

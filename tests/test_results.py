@@ -41,11 +41,24 @@ WITH_LARGE_DATA_PATHS = [
     "watchlist_acceptances",
 ]
 
+# These are also checked on the sample tables, whichever sets the other jobs are checked on.
+MAIN_JOBS = [
+    "analysis_scorecard",
+    "archive_to_scorecard",
+    "full_scrape_to_json",
+    "incremental_pull",
+    "standardize_files_to_jsonl",
+    "stream_scorecard",
+    "strict_batch_load",
+    "upsert_latest_records",
+]
+
 
 def expected_rows(name, tables):
     sql_module = f"{JOBS[name].__module__}_sql"
-    if importlib.util.find_spec(sql_module) and (sql := getattr(importlib.import_module(sql_module), name.upper(), None)):
-        return tables.sql(sql)
+    statements = vars(importlib.import_module(sql_module)) if importlib.util.find_spec(sql_module) else {}
+    if name.upper() in statements:
+        return tables.sql(statements[name.upper()])
     module = next(module for module in (basics, pages, pulls, names, uploads) if hasattr(module, name))
     return list(getattr(module, name)(tables))
 
@@ -55,6 +68,11 @@ def test_job_returns_the_expected_rows(spark, tables, name):
     assert_same_rows(JOBS[name](spark, tables.folder), expected_rows(name, tables))
 
 
+@pytest.mark.parametrize("name", MAIN_JOBS)
+def test_main_job_returns_the_expected_rows_on_the_sample(spark, sample_tables, name):
+    assert_same_rows(JOBS[name](spark, sample_tables.folder), expected_rows(name, sample_tables))
+
+
 @pytest.mark.parametrize("name", WITH_LARGE_DATA_PATHS)
 def test_large_data_paths_return_the_same_rows(spark, awkward_tables, as_if_large, name):
     assert_same_rows(JOBS[name](spark, awkward_tables.folder), expected_rows(name, awkward_tables))

@@ -36,8 +36,12 @@ ANSWERS = {
 
 @pytest.fixture(scope="module")
 def posts(spark):
-    shared = dict(program="Arid Optics", llm_generated_program="Optics", date_added=datetime.date(2029, 12, 31), gre_v=-1.0)
-    return frame(spark, "applicants", [dict(zip(COLUMNS, post), p_id=p_id, **shared) for p_id, post in enumerate(POSTS)])
+    shared = dict(
+        program="Arid Optics", llm_generated_program="Optics", date_added=datetime.date(2029, 12, 31), gre_v=-1.0
+    )
+    return frame(
+        spark, "applicants", [dict(zip(COLUMNS, post), p_id=p_id, **shared) for p_id, post in enumerate(POSTS)]
+    )
 
 
 def test_answers_are_the_same_with_markers_and_with_nulls(posts):
@@ -45,6 +49,11 @@ def test_answers_are_the_same_with_markers_and_with_nulls(posts):
         assert dict(tuples(scorecard(table, QUESTIONS), "metric", "value")) == pytest.approx(ANSWERS)
 
 
+def test_posts_without_a_status_are_zero_percent_accepted(spark):
+    undecided = frame(spark, "applicants", [dict(p_id=1, term="Fall 2026")])
+    assert tuples(answer(undecided, 5)) == [(5, "pct_accepted", 0.0)]
+
+
 def test_there_is_no_twelfth_question(posts):
     with pytest.raises(ValueError):
         answer(posts, 12)
@@ -64,7 +73,11 @@ def test_the_report_numbers_its_items_and_formats_each_kind_of_answer(posts, sto
 
 
 def test_the_report_carries_the_values_of_the_scorecard(spark, tables):
-    wanted = {row["question_no"]: row["value"] for row in tables.scorecard_of(tables["applicants"]) if "avg_gre" not in row["metric"]}
+    wanted = {
+        row["question_no"]: row["value"]
+        for row in tables.scorecard_of(tables["applicants"])
+        if "avg_gre" not in row["metric"]
+    }
     assert dict(tuples(analysis.analysis_report(spark, tables.folder), "question_no", "value")) == pytest.approx(wanted)
 
 

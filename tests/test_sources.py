@@ -20,7 +20,10 @@ def numbers(spark, start, end, label="old"):
 def test_a_failed_write_publishes_none_of_the_commit(spark, store):
     store.commit(Replace("good", numbers(spark, 0, 2)))
     with pytest.raises(Exception, match="broken row"):
-        store.commit(Replace("good", numbers(spark, 5, 9)), Append("bad", spark.sql("SELECT string(raise_error('broken row')) x")))
+        store.commit(
+            Replace("good", numbers(spark, 5, 9)),
+            Append("bad", spark.sql("SELECT string(raise_error('broken row')) x")),
+        )
     reopened = Store(spark, store.path)
     assert tuples(reopened.read("good"), "id") == [(0,), (1,)]
     assert "bad" not in reopened
@@ -81,7 +84,14 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_records_load_from_a_json_list(spark, store, tmp_path):
-    fields = {"date_added": "Jun 03, 2026", "US/International": "Other", "gpa": "3.5", "gre": "None", "grev": "1", "greaw": "0"}
+    fields = {
+        "date_added": "Jun 03, 2026",
+        "US/International": "Other",
+        "gpa": "3.5",
+        "gre": "None",
+        "grev": "1",
+        "greaw": "0",
+    }
     (tmp_path / "records.json").write_text(json.dumps([{"id": 1, **fields}, {"id": 2, **fields, "gpa": "x"}], indent=2))
     loading.append_new(json_files.read_records(spark, str(tmp_path / "records.json"), arrays=True), store)
     assert tuples(store.read("applicants"), "p_id", "us_or_international", "gpa", "gre") == [(1, "Other", 3.5, -1.0)]
@@ -98,7 +108,9 @@ def test_a_line_that_is_no_record_is_quarantined_with_its_text(spark, store, tmp
 def test_uploads_are_read_from_a_folder_of_files(spark, tmp_path):
     for name, content in {"a.json": b"[{}]", "b.json": b'{"rows": []}', "c.json": b'["\xff"]'}.items():
         (tmp_path / name).write_bytes(content)
-    assert tuples(uploads.envelopes(json_files.read_uploads(spark, str(tmp_path))), "shape") == [("invalid",), ("list",), ("rows",)]
+    assert tuples(
+        uploads.envelopes(json_files.read_uploads(spark, str(tmp_path))), "shape"
+    ) == [("invalid",), ("list",), ("rows",)]
 
 
 def test_a_missing_name_list_is_empty(spark, tmp_path):
