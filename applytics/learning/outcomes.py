@@ -8,12 +8,11 @@ when they are few. Effects are one aggregation to learn and one join to apply, h
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,17 +25,20 @@ from applytics.sources.tables import read_table
 
 FIRST_SCORED_DAY = "2026-01-01"
 
-# Hashing keeps the linear model at a fixed size, however many variants the categories have.
-_HASHED_FEATURES = 509
+# The values of each category that get a weight of their own; all others are the baseline.
+_CATEGORIES = {
+    "degree": ("PhD", "Masters"),
+    "us_or_international": ("American", "International"),
+    "status": ("Accepted", "Rejected"),
+}
 
-# Feature -> column, and the lowest, a typical and the highest value on its scale. Posters put
-# both section scores and totals into "gre". A value on no scale counts as not given.
+# The lowest, a typical and the highest value of each scale that a score is reported on. Posters
+# put both section scores and totals into "gre". A value on no scale counts as not given.
 _SCALES = {
-    "gpa": ("gpa", 1.0, 3.5, 4.0),
-    "gre_section": ("gre", 130, 160, 170),
-    "gre_total": ("gre", 260, 320, 340),
-    "gre_v": ("gre_v", 130, 155, 170),
-    "gre_aw": ("gre_aw", 0.5, 4.0, 6.0),
+    "gpa": [(1.0, 3.5, 4.0)],
+    "gre": [(130, 160, 170), (260, 320, 340)],
+    "gre_v": [(130, 155, 170)],
+    "gre_aw": [(0.5, 4.0, 6.0)],
 }
 
 
@@ -48,30 +50,27 @@ class Target:
     """
 
     is_chance: bool
-    scores: tuple[str, ...]
-    categories: tuple[str, ...]
+    inputs: tuple[str, ...]
     shrinkage: float
 
 
-ACCEPTANCE = Target(True, ("gpa", "gre", "gre_v", "gre_aw"), ("degree", "us_or_international"), shrinkage=8.0)
-GRADE_AVERAGE = Target(False, ("gre", "gre_v", "gre_aw"), ("degree", "status", "us_or_international"), shrinkage=25.0)
+ACCEPTANCE = Target(True, ("gpa", "gre", "gre_v", "gre_aw", "degree", "us_or_international"), shrinkage=8.0)
+GRADE_AVERAGE = Target(False, ("gre", "gre_v", "gre_aw", "degree", "status", "us_or_international"), shrinkage=25.0)
 
 
 def train(labelled: DataFrame, target: Target, path: str) -> None:
     """Fit a model of ``label`` to at least one post, and save it in the new folder ``path``."""
-    features = _features(target)
-    examples = materialize(labelled.withColumns({**features, **_name_keys()}).select("label", *features, *_name_keys()))
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
+    features, keys = _features(target), _name_keys()
     learner = LogisticRegression(regParam=1e-3, tol=1e-4) if target.is_chance else LinearRegression(regParam=1e-3)
-    linear = Pipeline(stages=[hasher, learner]).fit(examples)
+    linear = learner.fit(labelled.select("label", array_to_vector(F.array(*features)).alias("features")))
     linear.save(f"{path}/linear")
 
-    fitted = _estimate(target, _margin(target))
+    fitted = F.col("fitted")
     weight = fitted * (1 - fitted) if target.is_chance else F.lit(1.0)
     effects = (
-        linear.transform(examples)
-        .select(*_name_keys(), (F.col("label") - fitted).alias("residual"), weight.alias("weight"))
-        .unpivot(["residual", "weight"], list(_name_keys()), "kind", "name")
+        labelled.withColumns({**keys, "fitted": _estimate(target, _margin(linear, features))})
+        .select(*keys, (F.col("label") - fitted).alias("residual"), weight.alias("weight"))
+        .unpivot(["residual", "weight"], list(keys), "kind", "name")
         .groupBy("kind", "name")
         .agg((F.sum("residual") / (F.sum("weight") + target.shrinkage)).alias("effect"))
     )
@@ -80,9 +79,9 @@ def train(labelled: DataFrame, target: Target, path: str) -> None:
 
 def estimate(posts: DataFrame, target: Target, path: str) -> DataFrame:
     """Add ``estimate`` by the model saved in ``path``. A name that it has not seen has no effect."""
+    linear = (LogisticRegressionModel if target.is_chance else LinearRegressionModel).load(f"{path}/linear")
     effects = posts.sparkSession.read.schema("kind string, name string, effect double").parquet(f"{path}/name_effects")
-    scored = PipelineModel.load(f"{path}/linear").transform(posts.withColumns({**_features(target), **_name_keys()}))
-    margin = _margin(target)
+    scored, margin = posts.withColumns(_name_keys()), _margin(linear, _features(target))
     for key in _name_keys():
         of_kind = effects.filter(F.col("kind") == key).selectExpr(f"name AS {key}", f"effect AS {key}_effect")
         scored = lookup(scored, of_kind, [key], spread_by="p_id")
@@ -159,22 +158,26 @@ def _is_decided() -> Column:
     return F.col("status").isin("Accepted", "Rejected")
 
 
-def _features(target: Target) -> dict[str, Column]:
-    features = {f"{column}_category": F.col(column) for column in target.categories}
-    for name, (column, lowest, typical, highest) in _SCALES.items():
-        if column in target.scores:
-            is_given = F.col(column).between(lowest, highest)
-            features[f"has_{name}"] = F.when(is_given, 1.0).otherwise(0.0)
-            features[f"{name}_level"] = F.when(is_given, F.col(column) - typical).otherwise(0.0)
-    return features
+@cache
+def _features(target: Target) -> list[Column]:
+    features = []
+    for name in target.inputs:
+        column = F.col(name)
+        features += [F.when(column == value, 1.0) for value in _CATEGORIES.get(name, ())]
+        for lowest, typical, highest in _SCALES.get(name, ()):
+            is_given = column.between(lowest, highest)
+            features += [F.when(is_given, 1.0), F.when(is_given, column - typical)]
+    return [feature.otherwise(0.0) for feature in features]
 
 
 def _name_keys() -> dict[str, Column]:
     return {f"{kind}_key": F.lower(trim(kind)) for kind in NAME_KINDS}
 
 
-def _margin(target: Target) -> Column:
-    return vector_to_array(F.col("rawPrediction"))[1] if target.is_chance else F.col("prediction")
+def _margin(linear: LinearRegressionModel | LogisticRegressionModel, features: list[Column]) -> Column:
+    """The model's weighted sum as plain arithmetic, which needs no vector per row."""
+    terms = (feature * float(weight) for feature, weight in zip(features, linear.coefficients.toArray(), strict=True))
+    return sum(terms, F.lit(linear.intercept))
 
 
 def _estimate(target: Target, margin: Column) -> Column:

@@ -11,8 +11,8 @@ from applytics.functions.text import grams
 from applytics.session import task_count
 from applytics.sources.scratch import is_small, materialize
 
-HOT_KEY_SHARE = 0.005
 FRAGMENT_HEAD = 6
+_FEWEST_TASKS = 4
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], *, spread_by: str, how: str = "left") -> DataFrame:
@@ -25,7 +25,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], *, spread_by: s
     """
     if is_small(table):
         return rows.join(F.broadcast(table), list(on), how)
-    return _salted_join(rows, table, on, spread_by, how)
+    is_hot = hot_key_test(rows, on)
+    if is_hot is None:
+        return rows.join(table, list(on), how)
+    shards = F.when(is_hot, task_count(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), shards))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))
+    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def containing(rows: DataFrame, column: str, fragments: DataFrame) -> DataFrame:
@@ -40,10 +46,12 @@ def containing(rows: DataFrame, column: str, fragments: DataFrame) -> DataFrame:
     return joined.filter(F.col(column).contains(F.col("fragment"))).drop("_head")
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str) -> DataFrame:
-    key = F.xxhash64(*on)
-    hot_keys = rows.select(key.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    shards = F.when(key.isin(hot_keys), task_count(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), shards))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """Whether a row's key holds over half of one task's fair share of the rows; None if no key does.
+
+    One pass of a frequent-items sketch finds them. There are fewer than two such keys per task.
+    """
+    most, hashed = 2 * max(task_count(rows.sparkSession), _FEWEST_TASKS), f"xxhash64({', '.join(key)})"
+    n_rows, top = rows.selectExpr("count(*)", f"approx_top_k({hashed}, {most}, {8 * most})").first()
+    hot = [str(item) for item, count in top if count * most > n_rows]
+    return F.expr(f"{hashed} IN ({', '.join(hot)})") if hot else None

@@ -15,6 +15,7 @@ from applytics.schemas import NAME_KINDS, STANDARD_COLUMNS, UNKNOWN_UNIVERSITY
 from applytics.sources.scratch import materialize
 from applytics.sources.tables import read_table
 
+# The least similarity at which a spelling is taken for a canonical name.
 CUTOFFS = {"program": 0.84, "university": 0.86}
 MAX_PATTERN_RULES = 1000
 

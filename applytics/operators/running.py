@@ -1,44 +1,43 @@
-"""Running sums, minima and maxima over groups of any size.
+"""Running sums and maxima over groups of any size.
 
-A window function needs a whole group in one task. Here the rows are cut into sorted ranges of even
-size instead, so a large group spans many ranges. Windows run inside each range, and what a group
-has accumulated in other ranges is carried over through a table of at most two rows per range.
+A window function needs a whole group in one task, which is fine for all but the hot groups.
+Those are cut into sorted ranges of even size. Windows run inside each range, and what a group has
+accumulated in its other ranges is carried over through a table of one row per range and hot group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from applytics.operators.joins import hot_key_test
 from applytics.sources.scratch import materialize
 
-RANGE = "_range"
+# Adds the running aggregates that it is given by name: accumulate(rows, name=running.total(...), ...).
+Accumulate = Callable[..., DataFrame]
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the rows of a group that come before the current one, or after it."""
+    """An aggregate over a group's rows from the first up to ``last_row``, and how to merge its parts."""
 
     value: Column | str
     aggregate: Callable[[Column | str], Column]
     merge: Callable[[Column, Column], Column]
-    looks_ahead: bool = False
+    last_row: int = -1
 
-    def ahead(self) -> Running:
-        """The same aggregate over the later rows."""
-        return replace(self, looks_ahead=True)
-
-    def frame(self, group: Sequence[str], order: Sequence[str]) -> WindowSpec:
-        ordering = map(F.desc if self.looks_ahead else F.asc, order)
-        return Window.partitionBy(*group).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
+    def over(self, group: Sequence[str], order: Sequence[str], value: str | None = None) -> Column:
+        frame = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, self.last_row)
+        return self.aggregate(value or self.value).over(frame)
 
 
 def total(value: Column | str) -> Running:
     """The sum over earlier rows; 0 if there are none."""
-    return Running(value, F.sum, lambda local, carried: F.zeroifnull(local) + F.zeroifnull(carried))
+    return Running(value, F.sum, lambda carried, local: F.zeroifnull(carried) + F.zeroifnull(local))
 
 
 def greatest(value: Column | str) -> Running:
@@ -46,34 +45,51 @@ def greatest(value: Column | str) -> Running:
     return Running(value, F.max, F.greatest)
 
 
-def least(value: Column | str) -> Running:
-    """The minimum over earlier rows; null if there are none."""
-    return Running(value, F.min, F.least)
+def grand_total(value: Column | str) -> Running:
+    """The sum over the whole group."""
+    return Running(value, F.sum, F.coalesce, Window.unboundedFollowing)
 
 
 def with_running(rows: DataFrame, group: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
-    """Add running aggregates, each leaving out the current row.
-
-    ``order`` must be unique within a group. With an empty ``group``, all rows form one sequence.
-    """
-    ranged = materialize(rows.repartitionByRange(*group, *order).withColumn(RANGE, F.spark_partition_id()))
-    local = {name: how.aggregate(how.value).over(how.frame([RANGE, *group], order)) for name, how in columns.items()}
-    if len(ranged.inputFiles()) > 1:
-        ranged = _with_carried(ranged, group, columns)
-    else:
-        ranged = ranged.withColumns(dict.fromkeys(columns, F.lit(None)))
-    return ranged.withColumns({name: how.merge(local[name], F.col(name)) for name, how in columns.items()}).drop(RANGE)
-
-
-def _with_carried(ranged: DataFrame, group: Sequence[str], columns: dict[str, Running]) -> DataFrame:
-    """Add each aggregate over the group's rows in other ranges. Only a range's first and last group can have any."""
-    at_the_ends = ranged = ranged.withColumn("_group", F.struct(*group) if group else F.lit(0))
-    if group:
-        ends = ranged.groupBy(RANGE).agg(F.explode(F.array(F.min("_group"), F.max("_group"))).alias("_group"))
-        at_the_ends = ranged.join(F.broadcast(ends), [RANGE, "_group"], "left_semi")
+    """Add running aggregates. ``order`` must be unique within a ``group``; without one, all rows form one sequence."""
+    return in_order(rows, group, order, lambda part, accumulate: accumulate(part, **columns))
+
+
+def in_order(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], steps: Callable[[DataFrame, Accumulate], DataFrame]
+) -> DataFrame:
+    """Apply ``steps``, whose running aggregates may build on each other, to ordinary and to hot groups."""
+    if not group:
+        return _in_ranges(rows, group, order, steps)
+    rows, accumulate = materialize(rows), partial(_within, group, order)
+    is_hot = hot_key_test(rows, group)
+    if is_hot is None:
+        return steps(rows, accumulate)
+    return steps(rows.filter(~is_hot), accumulate).unionByName(_in_ranges(rows.filter(is_hot), group, order, steps))
+
+
+def _in_ranges(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], steps: Callable[[DataFrame, Accumulate], DataFrame]
+) -> DataFrame:
+    # Writing the rows out pins each to its range, whatever is recomputed later.
+    ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    is_cut = len(ranged.inputFiles()) > 1
+    accumulate = partial(_across, group, order) if is_cut else partial(_within, [*group, "_range"], order)
+    return steps(ranged, accumulate).drop("_range")
+
+
+def _within(group: Sequence[str], order: Sequence[str], rows: DataFrame, **columns: Running) -> DataFrame:
+    return rows.withColumns({name: how.merge(F.lit(None), how.over(group, order)) for name, how in columns.items()})
+
+
+def _across(group: Sequence[str], order: Sequence[str], ranged: DataFrame, **columns: Running) -> DataFrame:
+    part = [*group, "_range"]
+    # As a struct, the join key also matches where a group column is null.
+    key = F.struct(*part).alias("_part")
     carried = (
-        at_the_ends.groupBy(RANGE, "_group")
+        ranged.groupBy(*part)
         .agg(*(how.aggregate(how.value).alias(name) for name, how in columns.items()))
-        .withColumns({name: how.aggregate(name).over(how.frame(["_group"], [RANGE])) for name, how in columns.items()})
+        .select(key, *(how.over(group, ["_range"], name).alias(name) for name, how in columns.items()))
     )
-    return ranged.join(F.broadcast(carried), [RANGE, "_group"], "left").drop("_group")
+    merged = {name: how.merge(F.col(name), how.over(part, order)) for name, how in columns.items()}
+    return ranged.select("*", key).join(F.broadcast(carried), "_part").withColumns(merged).drop("_part")

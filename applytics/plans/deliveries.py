@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from applytics.functions import values
 from applytics.operators import running
+from applytics.operators.joins import lookup
 from applytics.plans.loading import LATEST_VERSION, quarantine_records
 from applytics.schemas import RECORD
+from applytics.sources.scratch import materialize
 from applytics.sources.store import Replace, Store
 from applytics.sources.tables import read_table
 
@@ -16,30 +18,7 @@ from applytics.sources.tables import read_table
 def status_runs(delivered: DataFrame) -> DataFrame:
     """Per post, the runs of consecutive records with one status, and the period in which each was valid."""
     reports = delivered.select("id", "status", *LATEST_VERSION).dropna(subset=["id", "status"]).distinct()
-    placed = running.with_running(
-        reports,
-        ["id"],
-        LATEST_VERSION,
-        previous=running.greatest(F.struct(*LATEST_VERSION, "status")),
-        n_later=running.total(F.lit(1)).ahead(),
-    )
-    starts = placed.filter(~F.col("status").eqNullSafe(F.col("previous.status"))).drop("previous")
-    runs = running.with_running(
-        starts,
-        ["id"],
-        LATEST_VERSION,
-        n_earlier_runs=running.total(F.lit(1)),
-        valid_to=running.least("scraped_at").ahead(),
-        n_after_next_start=running.greatest("n_later").ahead(),
-    )
-    return runs.select(
-        "id",
-        (F.col("n_earlier_runs") + 1).cast("int").alias("version_no"),
-        "status",
-        (F.col("n_later") - F.coalesce("n_after_next_start", F.lit(-1))).alias("n_records"),
-        F.col("scraped_at").alias("valid_from"),
-        "valid_to",
-    )
+    return running.in_order(reports, ["id"], LATEST_VERSION, _runs)
 
 
 def record_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,20 +31,30 @@ def record_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that would violate the unique key in a load, and show whether their copies disagree."""
-    # A digest stands for the 18 text fields, so that long comments stay out of the shuffles.
-    version = F.unhex(F.sha2(F.to_json(F.array(*RECORD.names[1:])), 256))
     delivered = read_table(spark, data_dir, "raw_records").filter(F.col("id").isNotNull())
     per_id = delivered.groupBy("id").agg(
         F.count("*").alias("n_rows"),
-        F.count_distinct("record_no").alias("n_deliveries"),
-        F.count_distinct("batch_id").alias("n_batches"),
-        F.count_distinct(version).alias("n_versions"),
+        (F.min("record_no") < F.max("record_no")).alias("is_resent"),
         F.min("batch_id").alias("first_batch_id"),
         F.max("batch_id").alias("last_batch_id"),
     )
+    # Only resent ids need distinct counts. A digest stands for their 18 text fields, which may be long.
+    resent_ids = materialize(per_id.filter("is_resent").select("id"))
+    version = F.unhex(F.sha2(F.to_json(F.array(*RECORD.names[1:])), 256))
+    counted = {"n_deliveries": "record_no", "n_batches": "batch_id", "n_versions": version}
+    variety = (
+        lookup(delivered, resent_ids, ["id"], spread_by="record_no", how="left_semi")
+        .groupBy("id")
+        .agg(*(F.count_distinct(value).alias(name) for name, value in counted.items()))
+    )
     stored = read_table(spark, data_dir, "applicants").selectExpr("p_id AS id", "true AS is_stored")
-    flagged = per_id.join(stored, "id", "left").fillna(False, ["is_stored"])
-    return flagged.filter("is_stored OR n_rows > 1").select("id", "is_stored", *per_id.columns[1:])
+    return (
+        per_id.join(stored, "id", "left")
+        .join(variety, "id", "left")
+        .fillna({"is_stored": False, **dict.fromkeys(counted, 1)})
+        .filter("is_stored OR n_rows > 1")
+        .select("id", "is_stored", "n_rows", *counted, "first_batch_id", "last_batch_id")
+    )
 
 
 def status_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -96,3 +85,25 @@ def repair_decision_dates(spark: SparkSession, data_dir: str) -> DataFrame:
             F.datediff("added_on", "decided_on").alias("lag_days"),
         )
     )
+
+
+def _runs(reports: DataFrame, accumulate: running.Accumulate) -> DataFrame:
+    compared = accumulate(reports, previous=running.greatest(F.struct(*LATEST_VERSION, "status")))
+    marked = compared.withColumn("starts_run", F.expr("int(status IS DISTINCT FROM previous.status)")).drop("previous")
+    numbered = accumulate(marked, n_runs_before=running.total("starts_run"))
+    # Every record counts for its own run, and one that starts a run also ends the run before.
+    effects = numbered.selectExpr(
+        "id",
+        """stack(2, int(n_runs_before + starts_run), status, scraped_at, NULL,
+                    int(n_runs_before * starts_run), NULL, NULL, scraped_at) AS (version_no, status, since, until)""",
+    )
+    return (
+        effects.filter("version_no > 0")
+        .groupBy("id", "version_no")
+        .agg(
+            F.max("status").alias("status"),
+            F.count("since").alias("n_records"),
+            F.min("since").alias("valid_from"),
+            F.max("until").alias("valid_to"),
+        )
+    )

@@ -20,9 +20,7 @@ DECILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 def with_ranks(histogram: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """To rows that count (``n``) each distinct value of a group, add ``n_below`` it and the group's ``n_all``."""
-    below = running.total("n")
-    ranked = running.with_running(histogram, group, [value], n_below=below, n_above=below.ahead())
-    return ranked.withColumn("n_all", F.expr("n_below + n + n_above")).drop("n_above")
+    return running.with_running(histogram, group, [value], n_below=running.total("n"), n_all=running.grand_total("n"))
 
 
 def accepted_score_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

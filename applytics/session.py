@@ -6,12 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-BROADCAST_BYTES = "spark.applytics.broadcastBytes"
 BROADCAST_NAMES = "spark.applytics.broadcastNames"
 LOCAL_CLAIMS = "spark.applytics.localClaims"
 
 _DEFAULT_LIMITS = {
-    BROADCAST_BYTES: 16 * 1024 * 1024,
     BROADCAST_NAMES: 20_000,
     LOCAL_CLAIMS: 100_000,
 }

@@ -11,7 +11,6 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from applytics.session import BROADCAST_BYTES, size_limit
 from applytics.sources.files import Files, TemporaryFolder
 
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("made_in_scope", default=None)
@@ -52,10 +51,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether the files behind a plain scan, filtered or projected, are within the broadcast limit."""
+    """Whether the files behind a plain scan, filtered or projected, are within the session's broadcast limit."""
     scans = table._jdf.queryExecution().analyzed().collectLeaves()
     stored_bytes = sum(int(scans.apply(place).stats().sizeInBytes()) for place in range(scans.size()))
-    return stored_bytes <= size_limit(table.sparkSession, BROADCAST_BYTES)
+    return stored_bytes <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 @contextmanager

@@ -46,16 +46,14 @@ def test_salted_lookup_spreads_the_hot_key(spark, skewed, as_if_large):
 def test_running_aggregates_equal_window_functions(skewed, as_if_large, configure, group):
     configure({"spark.sql.shuffle.partitions": "13"})
     window = Window.partitionBy(*group).orderBy("id")
-    before, after = window.rowsBetween(Window.unboundedPreceding, -1), window.rowsBetween(1, Window.unboundedFollowing)
-    wanted = skewed.select(
-        "id", F.zeroifnull(F.sum("value").over(before)), F.max("value").over(before), F.min("id").over(after)
-    )
-    got = running.with_running(
-        skewed, group, ["id"], sum=running.total(
-            "value"
-        ), top=running.greatest("value"), next=running.least("id").ahead()
-    )
-    assert tuples(got, "id", "sum", "top", "next") == tuples(wanted)
+    before = window.rowsBetween(Window.unboundedPreceding, -1)
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    wanted = F.zeroifnull(F.sum("value").over(before)), F.max("value").over(before), F.sum("value").over(whole)
+    columns = dict(sum=running.total("value"), top=running.greatest("value"), all=running.grand_total("value"))
+    got = running.with_running(skewed, group, ["id"], **columns)
+    assert tuples(got, "id", *columns) == tuples(skewed, "id", *wanted)
+    tasks = Counter(task for key, task, _ in tuples(got, "key", F.spark_partition_id(), "sum") if key == 0)
+    assert max(tasks.values()) < 0.6 * tasks.total()
 
 
 def test_components_of_a_sorted_chain_and_a_large_star(spark, configure):
