@@ -7,6 +7,7 @@ import datetime
 import json
 import random
 
+from tests.brute.basics import POST_COLUMNS
 from tests.support import record
 
 NBSP, WIDE_SPACE, EMOJI = "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}", "\N{GRADUATION CAP}"
@@ -110,6 +111,18 @@ def build(seed=7):
     )
 
 
+def build_sparse(seed=11):
+    """Other rows than :func:`build` gives, with few posts, no rules, and nulls in half the places that allow them."""
+    dice, tables = random.Random(seed), build(seed)
+    tables.update(applicants=tables["applicants"][::9], name_rules=[])
+    optional = {*POST_COLUMNS[1:], "html", "payload", "reply", "true_program", "true_university"}
+    for name, rows in tables.items():
+        if name != "raw_records":
+            for row in rows:
+                row.update({column: None for column in row if column in optional and dice.random() < 0.5})
+    return tables
+
+
 def misspelled(dice, name, typos):
     for _ in range(typos):
         place = dice.randrange(len(name) + 1)

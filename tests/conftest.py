@@ -14,7 +14,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         default="awkward",
-        help="the sets of tables that every job is checked on: awkward, empty, or folders in TEST_DATA_DIR",
+        help="the sets of tables that every job is checked on: awkward, sparse, empty, or folders in TEST_DATA_DIR",
     )
 
 
@@ -49,6 +49,8 @@ def spark(tmp_path_factory):
 def tables(request, tmp_path_factory):
     if request.param == "awkward":
         return request.getfixturevalue("awkward_tables")
+    if request.param == "sparse":
+        return Tables.write(tmp_path_factory.mktemp("sparse"), **awkward.build_sparse())
     if request.param == "empty":
         return Tables.write(tmp_path_factory.mktemp("empty"))
     return Tables(Path(os.environ["TEST_DATA_DIR"]) / request.param)
