@@ -20,7 +20,7 @@ from applytics.functions.measures import SCORE_LIMITS, is_accepted
 from applytics.functions.text import trim
 from applytics.operators.joins import lookup
 from applytics.schemas import NAME_KINDS
-from applytics.sources.scratch import fresh_folder, materialize
+from applytics.sources.scratch import fresh_folder
 from applytics.sources.tables import read_table
 
 FIRST_SCORED_DAY = "2026-01-01"
@@ -106,7 +106,7 @@ def acceptance_model(
 def estimate_missing_gpa(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, first_scored_day: str = FIRST_SCORED_DAY
 ) -> DataFrame:
-    """Estimate every post's grade average from its other columns, to judge how biased the reported means may be.
+    """Estimate every post's grade average from its other columns, to show how biased the reported means may be.
 
     Posts from ``first_scored_day`` on are kept out of training, so their usable grades test the model.
     """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from applytics.functions.text import grams
@@ -12,7 +12,7 @@ from applytics.session import task_count
 from applytics.sources.scratch import is_small, materialize
 
 FRAGMENT_HEAD = 6
-_FEWEST_TASKS = 4
+_FEWEST_SHARES, _MOST_SHARES = 8, 1024
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], *, spread_by: str, how: str = "left") -> DataFrame:
@@ -47,11 +47,13 @@ def containing(rows: DataFrame, column: str, fragments: DataFrame) -> DataFrame:
 
 
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """Whether a row's key holds over half of one task's fair share of the rows; None if no key does.
+    """Whether a row's key is hot, or None if no key is. One pass of a frequent-items sketch finds out.
 
-    One pass of a frequent-items sketch finds them. There are fewer than two such keys per task.
+    A hot key holds over half of one task's fair share of the rows, and over 1/1024 of them in any case.
+    That bounds the sketch and the number of such keys.
     """
-    most, hashed = 2 * max(task_count(rows.sparkSession), _FEWEST_TASKS), f"xxhash64({', '.join(key)})"
-    n_rows, top = rows.selectExpr("count(*)", f"approx_top_k({hashed}, {most}, {8 * most})").first()
-    hot = [str(item) for item, count in top if count * most > n_rows]
+    shares = min(max(2 * task_count(rows.sparkSession), _FEWEST_SHARES), _MOST_SHARES)
+    hashed = f"xxhash64({', '.join(key)})"
+    n_rows, top = rows.selectExpr("count(*)", f"approx_top_k({hashed}, {shares}, {8 * shares})").first()
+    hot = [str(item) for item, count in top if count * shares > n_rows]
     return F.expr(f"{hashed} IN ({', '.join(hot)})") if hot else None

@@ -58,16 +58,17 @@ def merge_latest(delivered: DataFrame, store: Store) -> DataFrame:
     touched = store.files_holding("applicants", delivered.selectExpr("id AS p_id").distinct())
     untouched = store.read("applicants", sorted(store.files("applicants") - set(touched)))
     content = F.struct(*APPLICANTS.names[1:])
-    old = store.read("applicants", touched).select("p_id", content.alias("old"))
+    traces = [column for column in untouched.columns if column not in APPLICANTS.names]
+    old = store.read("applicants", touched).select("p_id", content.alias("old"), *traces)
     latest_content = F.max_by(content, F.struct(*LATEST_VERSION))
     new = records.typed(delivered, *LATEST_VERSION).groupBy("p_id").agg(latest_content.alias("new"))
     merged = old.join(new, "p_id", "full").selectExpr(
-        "p_id",
+        "*",
         "coalesce(new, old) AS content",
         """CASE WHEN new IS NULL THEN 'kept' WHEN old IS NULL THEN 'inserted'
                 WHEN new = old THEN 'unchanged' ELSE 'updated' END AS action""",
     )
-    rewrite = Rewrite("applicants", merged.select("p_id", "content.*", "action"), files=touched)
+    rewrite = Rewrite("applicants", merged.select("p_id", "content.*", *traces, "action"), files=touched)
     written = store.commit(rewrite, quarantine_records(delivered))["applicants"]
     return written.unionByName(untouched.withColumn("action", F.lit("kept")))
 

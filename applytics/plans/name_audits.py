@@ -163,7 +163,7 @@ def unmatched_name_backlog(spark: SparkSession, data_dir: str, near_miss: float
 
 
 def model_vs_rules_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the model against the rules on the labelled texts it has answered, to see if it earns its cost."""
+    """Compare the model with the rules on the labelled texts it has answered, to see if it earns its cost."""
     standardizer = Standardizer.read(spark, data_dir)
     labels = read_table(spark, data_dir, "name_labels")
     latest = replies.latest_replies(read_table(spark, data_dir, "model_replies"))

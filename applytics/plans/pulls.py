@@ -31,8 +31,8 @@ class PullResult:
 def apply_pulls(fetches: DataFrame, store: Store, base_url: str = pages.BASE_URL) -> PullResult:
     """Append the new posts on fetched pages to the store's ``applicants``, which may be empty or missing.
 
-    The rows, the pulls' lines in ``load_log`` and the quarantined ``rejected_entries`` and
-    ``rejected_sightings`` are committed together. Running it again adds nothing to any of them.
+    The rows, the pulls' lines in ``load_log`` and the quarantined ``rejected_fetch_entries`` and
+    ``rejected_fetch_records`` are committed together. Running it again adds nothing to any of them.
     """
     store.create("applicants", APPLICANTS)
     mark = pulls.greatest_id(store.read("applicants"))
@@ -55,8 +55,8 @@ def quarantine_fetched(fetched: DataFrame) -> list[Append]:
     origin = ("pull_id", "page", *SIGHTING)
     cleaned = fetched.filter(pages.is_well_formed()).select(*origin, *RECORD.names)
     return [
-        Append("rejected_entries", pages.rejects(fetched, origin), key=SIGHTING),
-        Append("rejected_sightings", records.rejected(cleaned), key=SIGHTING),
+        Append("rejected_fetch_entries", pages.rejects(fetched, origin), key=SIGHTING),
+        Append("rejected_fetch_records", records.rejected(cleaned), key=SIGHTING),
     ]
 
 

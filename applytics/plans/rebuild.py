@@ -13,7 +13,7 @@ from applytics.sources.files import Files
 from applytics.sources.json_files import with_field_names, with_json_keys
 from applytics.sources.scratch import materialize, scratch_scope
 from applytics.sources.store import Change, Replace, Store
-from applytics.sources.tables import read_documents, table_path
+from applytics.sources.tables import read_documents, table_paths
 
 
 def rebuild(
@@ -42,7 +42,7 @@ def rebuild(
     def load() -> list[Change]:
         named = with_field_names(store.read("standardized_records"))
         posts = archived_posts(named).drop("page")
-        return [Replace("applicants", posts), Replace("rejected_records", records.rejected(named))]
+        return [Replace("applicants", posts), Replace("rejected_archive_records", records.rejected(named))]
 
     def analyse() -> list[Change]:
         return [Replace("scorecard", scorecard(store.read("applicants"), questions))]
@@ -58,7 +58,7 @@ def rebuild(
 def archive_to_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild everything from saved pages; finished stages are reused while the inputs stay the same."""
     files = Files(spark, data_dir)
-    inputs = (table_path(data_dir, name) for name in ("page_archive", "canon_lines", "name_rules"))
-    run_id = " ".join(files.fingerprint(path) for path in inputs)
+    inputs = ("page_archive", "canon_lines", "name_rules")
+    run_id = " ".join(files.fingerprint(path) for name in inputs for path in table_paths(spark, data_dir, name))
     archive = read_documents(spark, data_dir, "page_archive")
     return rebuild(archive, Standardizer.read(spark, data_dir), Store(spark, out_dir), run_id)

@@ -49,7 +49,7 @@ def standardize_uploads(
 def import_exports(files: DataFrame, rules: NameRules, store: Store) -> DataFrame:
     """Convert rows of the older export form into the store's ``imported_applicants``, and return that table.
 
-    The last row of a post counts. Whatever has no usable address or date goes to ``rejected_uploads``.
+    The last row of a post counts. Whatever has no usable address or date goes to ``rejected_exports``.
     """
 
     def text(key: str, default: str | None = None) -> Column:
@@ -75,7 +75,7 @@ def import_exports(files: DataFrame, rules: NameRules, store: Store) -> DataFram
     posts = posts.withColumns({column: F.lit(UNSET) for column in STANDARD_COLUMNS.values()})
     store.commit(
         Replace("imported_applicants", posts.select(*APPLICANTS.names)),
-        Replace("rejected_uploads", uploads.unusable(checked)),
+        Replace("rejected_exports", uploads.unusable(checked)),
     )
     return store.read("imported_applicants")
 

@@ -1,4 +1,8 @@
-"""The input tables, each stored as ``<data_dir>/<name>.parquet`` and read with its declared schema."""
+"""The input tables, read with their declared schemas.
+
+A table is ``<data_dir>/<name>.parquet`` or, if ``data_dir`` is a store that has it, the dataset of that name.
+So every report also runs on what the loading jobs have stored.
+"""
 
 from __future__ import annotations
 
@@ -9,12 +13,15 @@ from applytics.session import task_count
 from applytics.sources.store import Store
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The files and folders that make up a table."""
+    store = Store(spark, str(data_dir))
+    return store.paths(name) if name in store else [f"{store.path}/{name}.parquet"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """A table as it stands now."""
+    return spark.read.schema(TABLES[name]).parquet(*table_paths(spark, data_dir, name))
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,5 +44,5 @@ def spread(documents: DataFrame) -> DataFrame:
 def applicants_store(spark: SparkSession, data_dir: str, out_dir: str | None) -> Store:
     """The store at ``out_dir``. Its ``applicants`` start as a copy of the input table, which is never changed."""
     store = Store(spark, out_dir)
-    store.create("applicants", APPLICANTS, [table_path(data_dir, "applicants")])
+    store.create("applicants", APPLICANTS, table_paths(spark, data_dir, "applicants"))
     return store

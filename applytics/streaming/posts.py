@@ -14,7 +14,7 @@ from applytics.plans.loading import LATEST_VERSION, quarantine_records
 from applytics.schemas import APPLICANTS, TABLES
 from applytics.sources.scratch import materialize
 from applytics.sources.store import Change, Replace, Store, Upsert
-from applytics.sources.tables import table_path
+from applytics.sources.tables import table_paths
 from applytics.streaming.runner import replay, start
 
 _VERSION = ("record_no", "scraped_at")
@@ -78,7 +78,7 @@ def stream_record_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the eleven answers current while new and edited records stream in, and return the last ones."""
     store = Store(spark, out_dir)
-    store.create("posts", VERSIONED_POSTS, [table_path(data_dir, "applicants")])
+    store.create("posts", VERSIONED_POSTS, table_paths(spark, data_dir, "applicants"))
     replay(data_dir, "raw_records", "record_no", store, maintain_scorecard)
     return store.read("scorecard")
 

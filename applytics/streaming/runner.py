@@ -66,7 +66,8 @@ def replay(
     """Feed a stored table to a streaming job, to backfill it from history.
 
     The table lands in a few deliveries of about equal size, in rising ``order``, and the job drains
-    each before the next one lands. A replay that was stopped goes on where it was.
+    each before the next one lands. A replay that was stopped goes on where it was; a store takes
+    one replay of a table, and later rows should land in a watched folder.
     """
     spark, staged, landing = store.spark, f"replay_{table}", f"{store.path}/landing/{table}"
     if staged not in store:

@@ -9,7 +9,7 @@ from pyspark.errors import PythonException
 from applytics.operators import chat
 from applytics.operators.naming import NameRules
 from applytics.operators.records import RejectedInputError
-from applytics.plans import archive, inference, loading, name_audits, names, pulls, quality, rebuild, uploads
+from applytics.plans import analysis, archive, inference, loading, name_audits, names, pulls, quality, rebuild, uploads
 from applytics.schemas import APPLICANTS, JSON_KEYS, RECORD, TABLES
 from applytics.sources.store import Store
 from tests import awkward
@@ -59,7 +59,7 @@ def test_a_stopped_pull_loses_nothing_and_a_repeated_one_adds_nothing(spark, sto
     wanted = brute_pulls.incremental_pull(awkward_tables)
     first = pulls.apply_pulls(fetches, reopened(store))
     assert_same_rows(first.added, wanted)
-    outputs = ("applicants", "load_log", "rejected_entries", "rejected_sightings")
+    outputs = ("applicants", "load_log", "rejected_fetch_entries", "rejected_fetch_records")
     before = sizes(store, *outputs)
     second = pulls.apply_pulls(fetches, reopened(store))
     assert all(before) and sizes(store, *outputs) == before
@@ -91,7 +91,7 @@ def test_a_restarted_rebuild_reuses_its_finished_stages(spark, store, awkward_ta
     assert "applicants" not in reopened(store)
     assert rebuild.archive_to_scorecard(spark, awkward_tables.folder, store.path).count() == 14
     assert {dataset: reopened(store).paths(dataset) for dataset in finished} == finished
-    assert all(sizes(store, "rejected_entries", "rejected_records"))
+    assert all(sizes(store, "rejected_entries", "rejected_archive_records"))
 
 
 @pytest.mark.parametrize(
@@ -116,6 +116,20 @@ def test_a_second_run_leaves_the_table_as_it_is(spark, store, awkward_tables, jo
     assert len({post[0] for post in states[0][0]}) == len(states[0][0]) > 0
 
 
+def test_jobs_follow_each_other_on_one_store_and_reports_read_it(spark, store, awkward_tables):
+    rebuild.archive_to_scorecard(spark, awkward_tables.folder, store.path)
+    [rebuilt] = sizes(store, "applicants")
+    pulled = pulls.incremental_pull(spark, awkward_tables.folder, store.path).count()
+    appended = loading.append_skip_existing(spark, awkward_tables.folder, store.path).count()
+    loading.upsert_latest_records(spark, awkward_tables.folder, store.path)
+    names.backfill_standard_names(spark, awkward_tables.folder, store.path)
+
+    posts = [row.asDict() for row in reopened(store).read("applicants").collect()]
+    assert len(posts) == rebuilt + pulled + appended
+    assert sum(post["batch_id"] is not None for post in posts) == appended > 0
+    assert_same_rows(analysis.analysis_scorecard(spark, store.path), awkward_tables.scorecard_of(posts))
+
+
 def test_backfill_keeps_all_rows_and_other_columns(spark, store, awkward_tables):
     names.backfill_standard_names(spark, awkward_tables.folder, store.path)
     others = APPLICANTS.names[:-2]
@@ -157,7 +171,7 @@ def test_standardized_lines_keep_their_keys_and_can_be_appended(spark, store, aw
 def test_imported_exports_have_the_form_of_the_table(spark, store, awkward_tables):
     uploads.import_old_exports(spark, awkward_tables.folder, store.path)
     assert reopened(store).read("imported_applicants").schema == APPLICANTS
-    assert {("bad_url",), ("bad_date",)} <= set(tuples(reopened(store).read("rejected_uploads"), "reason"))
+    assert {("bad_url",), ("bad_date",)} <= set(tuples(reopened(store).read("rejected_exports"), "reason"))
 
 
 def test_the_export_has_one_folder_per_year_and_is_replaced(spark, store, awkward_tables):
