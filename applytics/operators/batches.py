@@ -10,7 +10,7 @@ from __future__ import annotations
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from applytics.operators import records, running
@@ -54,39 +54,57 @@ def batch_outcomes(delivered: DataFrame, posts: DataFrame) -> DataFrame:
 def _beaten(claims: DataFrame) -> DataFrame:
     """The batches that lose an id to an earlier batch which commits.
 
-    In each pass, a batch that is first in line for all its ids wins, and its rivals lose. A chain
-    of overlapping batches gives way only two at a time, so once the open claims fit the local
-    limit they are settled in a single sweep.
+    A batch that is first in line for all its ids wins, and its rivals lose; that settles most of them
+    side by side. But a chain of overlapping batches gives way only two at a time, so each pass
+    also sweeps through a bounded number of the earliest claims that are still open.
     """
-    spark = claims.sparkSession
+    spark, limit = claims.sparkSession, size_limit(claims.sparkSession, LOCAL_CLAIMS)
     claims, beaten = materialize(claims), claims.select("batch_id").limit(0)
     while True:
-        first_in_line = materialize(claims.groupBy("id").agg(F.min("batch_id").alias("first_batch")))
-        queued = lookup(claims, first_in_line, ["id"], spread_by="batch_id")
-        winners = materialize(
-            queued.groupBy("batch_id").agg(F.min("first_batch").alias("first_batch")).filter("first_batch = batch_id")
-        )
-        decided = materialize(
-            lookup(queued, winners.select("first_batch"), ["first_batch"], spread_by="id", how="left_semi")
-            .groupBy("batch_id")
-            .agg(F.max(F.col("first_batch") != F.col("batch_id")).alias("has_lost"))
-        )
-        beaten = beaten.union(decided.filter("has_lost").select("batch_id"))
-        claims = materialize(lookup(claims, decided, ["batch_id"], spread_by="id", how="left_anti"))
-        if claims.count() <= size_limit(spark, LOCAL_CLAIMS):
-            return beaten.union(_sweep(claims))
-
-
-def _sweep(claims: DataFrame) -> DataFrame:
-    """The beaten batches among claims that were counted and found few enough to collect."""
-    taken, beaten = set(), []
-    for batch_id, rows in groupby(sorted(claims.select("batch_id", "id").collect()), key=lambda row: row.batch_id):
-        ids = {row.id for row in rows}
-        if taken.isdisjoint(ids):
+        queued = _queues(claims)
+        unopposed = queued.groupBy("batch_id").agg(F.min("first_batch").alias("first")).filter("first = batch_id")
+        losers, claims = _settle(queued.drop("first_batch"), unopposed)
+        beaten = beaten.union(losers)
+
+        earliest = claims.orderBy("batch_id").limit(limit + 1).collect()
+        if len(earliest) <= limit:
+            return beaten.union(_sweep(spark, earliest).filter("has_lost").select("batch_id"))
+        whole_batches = [claim for claim in earliest if claim.batch_id < earliest[-1].batch_id]
+        losers, claims = _settle(claims, _sweep(spark, whole_batches).filter("NOT has_lost"))
+        beaten = beaten.union(losers)
+
+
+def _queues(claims: DataFrame) -> DataFrame:
+    """The claims with the ``first_batch`` in line for their id. One id stands for all that have the same rivals."""
+    rivals = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "batch_id")) for seed in range(2)))
+    queues = claims.groupBy("id").agg(F.min("batch_id").alias("first_batch"), rivals.alias("rivals_digest"))
+    distinct = materialize(queues.groupBy("first_batch", "rivals_digest").agg(F.min("id").alias("id")))
+    return lookup(claims, distinct.drop("rivals_digest"), ["id"], spread_by="batch_id", how="inner")
+
+
+def _settle(claims: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The batches that lose an id to one of the winners, and the claims of those that are still undecided."""
+    won = lookup(claims, materialize(winners), ["batch_id"], spread_by="id", how="left_semi")
+    taken = materialize(won.withColumnRenamed("batch_id", "winner"))
+    decided = materialize(
+        lookup(claims, taken, ["id"], spread_by="batch_id", how="inner")
+        .groupBy("batch_id")
+        .agg(F.max(F.col("winner") != F.col("batch_id")).alias("has_lost"))
+    )
+    still_open = lookup(claims, decided, ["batch_id"], spread_by="id", how="left_anti")
+    return decided.filter("has_lost").select("batch_id"), materialize(still_open)
+
+
+def _sweep(spark: SparkSession, claims_in_order: list[Row]) -> DataFrame:
+    """Whether each batch ``has_lost``, deciding one after the other."""
+    taken, has_lost = set(), {}
+    for batch_id, claims in groupby(claims_in_order, key=lambda claim: claim.batch_id):
+        ids = {claim.id for claim in claims}
+        has_lost[batch_id] = not taken.isdisjoint(ids)
+        if not has_lost[batch_id]:
             taken |= ids
-        else:
-            beaten.append(batch_id)
-    return claims.sparkSession.createDataFrame(pa.table({"batch_id": pa.array(beaten, pa.int64())}))
+    columns = {"batch_id": pa.array(has_lost.keys(), pa.int64()), "has_lost": pa.array(has_lost.values(), pa.bool_())}
+    return spark.createDataFrame(pa.table(columns))
 
 
 def _with_table_state(batches: DataFrame, posts: DataFrame) -> DataFrame:

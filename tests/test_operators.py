@@ -75,10 +75,10 @@ def test_chains_and_rings_of_any_length(spark):
     assert_same_rows(chains.resolve_chains(rows), names.follow(pointers))
 
 
-@pytest.mark.parametrize("n_batches, local_claims", [(7, 0), (400, 1000)])
+@pytest.mark.parametrize("n_batches, local_claims", [(7, 0), (400, 301)])
 def test_in_a_chain_of_overlapping_batches_every_other_one_commits(spark, configure, n_batches, local_claims):
     configure({session.LOCAL_CLAIMS: str(local_claims)})
-    delivered = [record(2 * batch + side, batch + side, batch) for batch in range(n_batches) for side in (0, 1)]
+    delivered = [record(6 * batch + row, 3 * batch + row, batch) for batch in range(n_batches) for row in range(6)]
     wanted = list(basics.strict_batch_load({"applicants": [], "raw_records": delivered}))
     assert [row["outcome"] for row in wanted[:3]] == ["committed", "stored_id", "committed"]
     assert_same_rows(
