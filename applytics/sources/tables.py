@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from applytics.schemas import APPLICANTS, TABLES
-from applytics.session import task_count
 from applytics.sources.store import Store
 
 
@@ -30,15 +29,15 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(documents: DataFrame) -> DataFrame:
-    """Deal documents out by their first column if the scan has too few splits to use every core.
+    """Deal documents out by their first column if the scan would leave half the cores idle.
 
     Markup and JSON compress so well that a few splits can hold minutes of parsing.
     A scan that is already wide is left alone.
     """
-    tasks = task_count(documents.sparkSession)
-    if documents.rdd.getNumPartitions() >= tasks:
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    if 2 * documents.rdd.getNumPartitions() > cores:
         return documents
-    return documents.repartition(tasks, documents.columns[0])
+    return documents.repartition(cores, documents.columns[0])
 
 
 def applicants_store(spark: SparkSession, data_dir: str, out_dir: str | None) -> Store:

@@ -7,7 +7,6 @@ makes up much of a batch is still reduced by many tasks.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 from applytics.functions.measures import SCORE_LIMITS
 from applytics.operators import records, running
 from applytics.operators.joins import lookup
-from applytics.operators.rows import first_per_key, last_per_key
+from applytics.operators.rows import first_per_key
 from applytics.plans.loading import LATEST_VERSION
-from applytics.schemas import TABLES
+from applytics.schemas import APPLICANTS, TABLES
 from applytics.sources.scratch import materialize
-from applytics.sources.store import Append, Change, Replace, Store, Upsert
-from applytics.sources.tables import read_table
+from applytics.sources.store import Append, Change, Replace, Store
+from applytics.sources.tables import applicants_store
 from applytics.streaming.runner import replay, start
 
 ALERT_LIMITS = {score: SCORE_LIMITS[score] for score in ("gre", "gre_aw")}
@@ -46,37 +45,38 @@ def alert_on_scores(
     return start(delivered, store, "alert_on_scores", step, every)
 
 
-def track_statuses(
-    delivered: DataFrame, store: Store, every: str | None = None, posts: DataFrame | None = None
-) -> StreamingQuery:
+def track_statuses(delivered: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Add to ``status_changes`` every record that changes a post's known status. Records arrive in ``record_no`` order.
 
-    The known status is that of the post's most recently scraped record so far, or at first the one
-    in ``posts``. A record scraped before that one is stale and changes nothing.
+    The known status is that of the post's most recently scraped record so far, or at first the one in
+    the store's ``applicants``. A record scraped before that one is stale and changes nothing.
     """
+    report = F.struct(*LATEST_VERSION, "status")
 
     def step(batch: DataFrame) -> list[Change]:
-        reports = materialize(batch.select("id", "status", *LATEST_VERSION).dropna(subset=["id", "status"]).distinct())
-        report = F.struct(*LATEST_VERSION, "status")
-        ids = reports.select("id").distinct()
-        known = store.candidates("known_statuses", ids).join(ids, "id", "left_semi")
-        unseen = lookup(reports, materialize(known.select("id", report.alias("stored"))), ["id"], spread_by="record_no")
+        reports = batch.select("id", "status", *LATEST_VERSION).dropna(subset=["id", "status"]).distinct()
+        stored = store.read("applicants").selectExpr("p_id AS id", "status")
+        before_batch = materialize(
+            store.read("status_reports")
+            .unionByName(stored, allowMissingColumns=True)
+            .join(materialize(batch.select("id").distinct()), "id", "left_semi")
+            .groupBy("id")
+            .agg(F.max(report).alias("stored"))
+        )
+        unseen = lookup(reports, before_batch, ["id"], spread_by="record_no")
         unseen = unseen.filter("stored.record_no IS NULL OR record_no > stored.record_no")
         current = materialize(
             running.with_running(unseen, ["id"], ["record_no"], earlier=running.greatest(report))
-            .select("id", "status", *LATEST_VERSION, F.greatest("stored", "earlier").alias("known"))
+            .select(*reports.columns, F.greatest("stored", "earlier").alias("known"))
             .filter("known.scraped_at IS NULL OR scraped_at >= known.scraped_at")
         )
         changes = current.filter("status != known.status").selectExpr(
             "record_no", "id", "known.status AS old_status", "status AS new_status", "scraped_at"
         )
-        latest = last_per_key(current.drop("known"), ["id"], LATEST_VERSION)
-        return [Append("status_changes", changes), Upsert("known_statuses", latest, key=["id"])]
+        return [Append("status_changes", changes), Append("status_reports", current.drop("known"))]
 
-    if "known_statuses" not in store and posts is not None:
-        unversioned = ("CAST(NULL AS timestamp_ntz) AS scraped_at", "CAST(NULL AS long) AS record_no")
-        store.commit(Replace("known_statuses", posts.selectExpr("p_id AS id", "status", *unversioned)))
-    store.create("known_statuses", "id long, status string, scraped_at timestamp_ntz, record_no long")
+    store.create("applicants", APPLICANTS)
+    store.create("status_reports", "id long, status string, scraped_at timestamp_ntz, record_no long")
     store.create(
         "status_changes", "record_no long, id long, old_status string, new_status string, scraped_at timestamp_ntz"
     )
@@ -129,8 +129,8 @@ def stream_score_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def stream_status_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Emit an event whenever a known post's status changes, such as from wait listed to accepted."""
-    store, posts = Store(spark, out_dir), read_table(spark, data_dir, "applicants")
-    replay(data_dir, "raw_records", "record_no", store, partial(track_statuses, posts=posts))
+    store = applicants_store(spark, data_dir, out_dir)
+    replay(data_dir, "raw_records", "record_no", store, track_statuses)
     return store.read("status_changes")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,58 +15,70 @@ from applytics.operators.scorecard import METRIC_KEY, STANDING_QUESTIONS, Questi
 from applytics.plans.loading import LATEST_VERSION, quarantine_records
 from applytics.schemas import APPLICANTS, TABLES
 from applytics.sources.scratch import materialize
-from applytics.sources.store import Change, Replace, Store, Upsert
-from applytics.sources.tables import table_paths
+from applytics.sources.store import Append, Change, Replace, Store, Upsert
+from applytics.sources.tables import applicants_store
 from applytics.streaming.runner import replay, start
 
 _VERSION = ("record_no", "scraped_at")
-
-# A post that did not come from a stream has nulls for its version, and any streamed record is later.
-VERSIONED_POSTS = StructType([*APPLICANTS, *(TABLES["raw_records"][column] for column in _VERSION)])
+_VERSIONED = StructType([*APPLICANTS, *(TABLES["raw_records"][column] for column in _VERSION)])
+_ASKED_ABOUT = StructType([field for field in _VERSIONED if field.name not in ("comments", "url")])
 
 
 def upsert_records(delivered: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the latest version of every post in ``posts``, however late or often its records arrive."""
 
     def step(batch: DataFrame) -> list[Change]:
-        newer = materialize(_newer_versions(batch, store).drop("replaced"))
+        stored = store.candidates("posts", batch.selectExpr("id AS p_id")).select("p_id", *_VERSION)
+        newer = materialize(_newer_versions(records.typed(batch, *_VERSION), stored).drop("replaced"))
         return [Upsert("posts", newer, key=["p_id"]), quarantine_records(batch)]
 
-    store.create("posts", VERSIONED_POSTS)
+    store.create("posts", _VERSIONED)
     return start(delivered, store, "upsert_records", step, every)
 
 
 def maintain_scorecard(
     delivered: DataFrame, store: Store, every: str | None = None, questions: Questions = STANDING_QUESTIONS
 ) -> StreamingQuery:
-    """Keep the latest version of every post in ``posts``, and publish their ``scorecard`` with every batch.
+    """Publish with every batch the ``scorecard`` of the store's ``applicants`` as the streamed records amend them.
 
-    The table is tallied once. After that, each new version is added to the stored tallies and the
-    version it replaces is withdrawn. Posts, tallies and scorecard change in one commit.
+    The table is tallied when the stream first starts, and again if it or the questions have changed. Each newer
+    version of a post is logged in ``post_versions`` and added to the tallies, and the one it replaces is withdrawn.
     """
     metrics = questions.metrics()
 
+    def recount(versions: DataFrame) -> DataFrame:
+        amended = last_per_key(versions, ["p_id"], LATEST_VERSION)
+        others = store.read("applicants").join(amended, "p_id", "left_anti")
+        return materialize(tallies(amended.unionByName(others, allowMissingColumns=True), metrics))
+
     def published(current: DataFrame) -> list[Change]:
         return [Replace("tallies", current.drop("turnover")), Replace("scorecard", answers(current))]
 
     def step(batch: DataFrame) -> list[Change]:
-        newer = materialize(_newer_versions(batch, store))
-        signed = newer.selectExpr(*APPLICANTS.names, "1 AS sign").union(newer.selectExpr("replaced.*", "-1"))
+        ids = materialize(batch.selectExpr("id AS p_id").distinct())
+        # A post of the table has nulls for its version, so any streamed record is later.
+        versions = store.read("post_versions").unionByName(store.read("applicants"), allowMissingColumns=True)
+        versions = versions.select(*_ASKED_ABOUT.names).join(ids, "p_id", "left_semi")
+        stored = last_per_key(versions, ["p_id"], LATEST_VERSION)
+        newer = materialize(_newer_versions(records.typed(batch, *_VERSION).select(*_ASKED_ABOUT.names), stored))
+        added, withdrawn = newer.drop("replaced"), newer.filter("replaced IS NOT NULL").select("replaced.*")
+        signed = added.selectExpr("*", "1 AS sign").union(withdrawn.selectExpr("*", "-1"))
         current = materialize(
             store.read("tallies")
             .union(tallies(signed, metrics, ["sign"]).selectExpr(*METRIC_KEY, "sign * n", "sign * total"))
             .groupBy(*METRIC_KEY)
             .agg(F.sum("n").alias("n"), F.sum("total").alias("total"), F.sum(F.abs("total")).alias("turnover"))
         )
-        # Withdrawing an absurdly large score would leave mostly rounding error, so then the table is tallied anew.
+        # Withdrawing an absurdly large score would leave mostly rounding error, so then all posts are tallied anew.
         if current.filter("isnan(total) OR turnover > 1000 * abs(total)").first():
-            unchanged = store.read("posts").join(newer, "p_id", "left_anti")
-            current = materialize(tallies(unchanged.unionByName(newer.drop("replaced")), metrics))
-        return [Upsert("posts", newer.drop("replaced"), key=["p_id"]), quarantine_records(batch), *published(current)]
-
-    store.create("posts", VERSIONED_POSTS)
-    if "tallies" not in store:
-        store.commit(*published(materialize(tallies(store.read("posts"), metrics))))
+            current = recount(store.read("post_versions").union(added))
+        return [Append("post_versions", added), *published(current)]
+
+    store.create("applicants", APPLICANTS)
+    store.create("post_versions", _ASKED_ABOUT)
+    table_state = "tallies of " + hashlib.sha256(repr((questions, store.paths("applicants"))).encode()).hexdigest()
+    if not store.has_reached(table_state, 0):
+        store.commit(*published(recount(store.read("post_versions"))), progress={table_state: 0})
     return start(delivered, store, "maintain_scorecard", step, every)
 
 
@@ -77,16 +91,13 @@ def stream_record_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def stream_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the eleven answers current while new and edited records stream in, and return the last ones."""
-    store = Store(spark, out_dir)
-    store.create("posts", VERSIONED_POSTS, table_paths(spark, data_dir, "applicants"))
+    store = applicants_store(spark, data_dir, out_dir)
     replay(data_dir, "raw_records", "record_no", store, maintain_scorecard)
     return store.read("scorecard")
 
 
-def _newer_versions(batch: DataFrame, store: Store) -> DataFrame:
-    """Each post's latest good record, if it is later than the stored version, with the row that it ``replaced``."""
-    latest = last_per_key(records.typed(batch, *_VERSION), ["p_id"], LATEST_VERSION)
-    version, posts = F.struct(*LATEST_VERSION), store.candidates("posts", batch.selectExpr("id AS p_id"))
-    stored = posts.select("p_id", version.alias("stored_version"), F.struct(*APPLICANTS.names).alias("replaced"))
-    is_newer = F.col("stored_version").isNull() | (version > F.col("stored_version"))
-    return latest.join(stored, "p_id", "left").filter(is_newer).drop("stored_version")
+def _newer_versions(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each post's latest arrival, if it is later than the stored version, with the stored row that it ``replaced``."""
+    latest = last_per_key(arrived, ["p_id"], LATEST_VERSION)
+    compared = latest.join(stored.select("p_id", F.struct("*").alias("replaced")), "p_id", "left")
+    return compared.filter(F.struct(*LATEST_VERSION) > F.struct(*(f"replaced.{column}" for column in LATEST_VERSION)))

@@ -1,3 +1,4 @@
+import json
 import os
 from pathlib import Path
 
@@ -95,12 +96,12 @@ def as_if_large(configure):
 
 @pytest.fixture
 def stop_at(monkeypatch):
-    """``stop_at(version)`` makes the job die once, just before or after that version of its store is published."""
+    """``stop_at(when)`` makes a job die once, just before or after it publishes a state for which ``when`` holds."""
     create_text = Files.create_text
 
-    def arrange(version, published=False):
+    def arrange(when, published=False):
         def dying(files, path, text):
-            is_due = path.endswith(f"{version:010d}.json")
+            is_due = when(json.loads(text))
             if published or not is_due:
                 create_text(files, path, text)
             if is_due:

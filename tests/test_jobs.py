@@ -50,7 +50,7 @@ def test_cleaning_writes_records_bodies_and_rejects_and_replaces_them(spark, sto
 
 
 def test_a_stopped_pull_loses_nothing_and_a_repeated_one_adds_nothing(spark, store, awkward_tables, stop_at):
-    stop_at(2)
+    stop_at(lambda state: "load_log" in state["datasets"])
     with pytest.raises(InterruptedError):
         pulls.incremental_pull(spark, awkward_tables.folder, store.path)
     assert sizes(store, "applicants") == [len(awkward_tables["applicants"])]
@@ -84,7 +84,7 @@ def test_the_body_archive_changes_only_for_a_later_usable_fetch(spark, store):
 
 
 def test_a_restarted_rebuild_reuses_its_finished_stages(spark, store, awkward_tables, stop_at):
-    stop_at(3)
+    stop_at(lambda state: "applicants" in state["datasets"])
     with pytest.raises(InterruptedError):
         rebuild.archive_to_scorecard(spark, awkward_tables.folder, store.path)
     finished = {dataset: reopened(store).paths(dataset) for dataset in ("cleaned_records", "standardized_records")}

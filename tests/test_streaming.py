@@ -4,11 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from applytics.operators.scorecard import scorecard
+from applytics.plans.loading import append_new
 from applytics.sources.store import Store
 from applytics.streaming import events, fetches, posts
 from applytics.streaming.runner import read_landing
-from tests.support import Tables, arrow_table, assert_same_rows, record, tuples
+from tests.support import Tables, arrow_table, assert_same_rows, frame, record, tuples
 from tests.test_results import JOBS, expected_rows
 
 
@@ -28,20 +28,20 @@ def deliver(spark, store, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "name, version, published",
+    "name, batch_no, published",
     [
-        ("stream_daily_intake", 6, True),
-        ("stream_fetch_health", 3, True),
-        ("stream_pull_ingest", 4, False),
-        ("stream_scorecard", 4, True),
-        ("stream_standardize_files", 3, True),
-        ("stream_status_changes", 4, False),
+        ("stream_daily_intake", 0, True),
+        ("stream_fetch_health", 0, True),
+        ("stream_pull_ingest", 1, False),
+        ("stream_scorecard", 1, True),
+        ("stream_standardize_files", 0, True),
+        ("stream_status_changes", 1, False),
     ],
 )
 def test_a_stream_that_dies_around_a_commit_loses_and_doubles_nothing(
-    spark, store, awkward_tables, stop_at, name, version, published
+    spark, store, awkward_tables, stop_at, name, batch_no, published
 ):
-    stop_at(version, published)
+    stop_at(lambda state: batch_no in state["progress"].values(), published)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         JOBS[name](spark, awkward_tables.folder, store.path)
     assert_same_rows(JOBS[name](spark, awkward_tables.folder, store.path), expected_rows(name, awkward_tables))
@@ -53,13 +53,21 @@ def test_an_older_version_that_arrives_later_replaces_nothing(deliver):
     assert tuples(store.read("posts"), "p_id", "record_no") == [(1, 5), (2, 8)]
 
 
-def test_an_edit_withdraws_what_the_older_version_contributed(deliver):
-    first = [record(1, 1, gre="9" * 30, term="Fall 2026"), record(2, 2, gre="301.5")]
-    for delivery, wanted in ((first, (1.0, 1.0)), ([record(3, 1, hour=1, gre="300")], (0.0, 0.0))):
-        store = deliver(posts.maintain_scorecard, delivery)
-        answers = dict(tuples(store.read("scorecard"), "metric", "value"))
-        assert (answers["term_entries"], answers["bad_gre"]) == wanted
-        assert_same_rows(store.read("scorecard"), (row.asDict() for row in scorecard(store.read("posts")).collect()))
+def test_an_edit_withdraws_what_the_older_version_contributed(deliver, tmp_path):
+    records = [record(1, 1, gre="9" * 30, term="Fall 2026"), record(2, 2, gre="301.5"), record(3, 1, hour=1, gre="300")]
+    for start, end, wanted in ((0, 2, 1.0), (2, 3, 0.0)):
+        published = deliver(posts.maintain_scorecard, records[start:end]).read("scorecard")
+        answers = dict(tuples(published, "metric", "value"))
+        assert answers["term_entries"] == answers["bad_gre"] == wanted
+        so_far = Tables.write(tmp_path / str(end), raw_records=records[:end])
+        assert_same_rows(published, expected_rows("stream_scorecard", so_far))
+
+
+def test_the_streamed_scorecard_takes_in_what_a_load_added_between_its_runs(spark, deliver):
+    store = deliver(posts.maintain_scorecard, [record(1, 1, gpa="2")])
+    append_new(frame(spark, "raw_records", [record(2, 1, gpa="1"), record(3, 2, gpa="4")]), store)
+    published = deliver(posts.maintain_scorecard, []).read("scorecard")
+    assert dict(tuples(published, "metric", "value"))["avg_gpa"] == 3.0
 
 
 @pytest.mark.parametrize(
