@@ -7,10 +7,10 @@ plausible way as a program and a university, and the reading whose parts best re
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from applytics.operators.fuzzy import similar_names
+from applytics.operators.fuzzy import nearby_similar_names
 from applytics.operators.joins import lookup
 from applytics.operators.naming import NameRules, read_canonical_names
 from applytics.operators.rows import computed_once, first_per_key, last_per_key
@@ -19,9 +19,12 @@ from applytics.sources.scratch import materialize
 from applytics.sources.store import Replace, Store
 from applytics.sources.tables import read_table
 
-ALIAS_CUTOFFS = {"program": 0.75, "university": 0.8}
+ALIAS_CUTOFF = 0.78
 NO_NAME = {"program": "", "university": UNKNOWN_UNIVERSITY}
 
+# Texts are compared inexactly only with the usual ways to write a name, not with every typo seen for it.
+_USUAL_ALIASES = 3
+
 # How many comma-separated pieces a program's name may have.
 _PROGRAM_PIECES = 3
 
@@ -56,17 +59,11 @@ def resolve_texts(texts: DataFrame, aliases: DataFrame, rules: NameRules) -> Dat
     """The ``program`` and ``university`` of each distinct ``program_text``."""
     spelled_out = _simplified(rules.replaced(F.col("university"), "abbreviation"))
     readings = materialize(_readings(texts.select("program_text").distinct()).withColumn("university", spelled_out))
-    parts = readings.unpivot([], list(NAME_KINDS), "kind", "part").filter("part != ''").distinct()
-    exact = aliases.selectExpr("kind", "alias AS part", "true AS is_alias")
-    unknown = parts.join(exact, ["kind", "part"], "left").selectExpr("kind", "part", "if(is_alias, NULL, part) AS text")
-    near = similar_names(unknown, aliases.withColumnRenamed("alias", "name"), ALIAS_CUTOFFS).selectExpr(
-        "kind", "part", "coalesce(name, part) AS alias", "coalesce(similarity, 1D) AS fit"
-    )
-    named = lookup(materialize(near), aliases, ["kind", "alias"], spread_by="part", how="inner")
-    matches = materialize(last_per_key(named, ["kind", "part"], ["fit", "votes", "standard"]))
+    parts = readings.unpivot([], list(NAME_KINDS), "kind", "text").filter("text != ''").distinct()
+    matches = materialize(_best_aliases(parts, aliases))
     for kind in NAME_KINDS:
         of_kind = matches.filter(F.col("kind") == kind)
-        of_kind = of_kind.selectExpr(f"part AS {kind}", f"standard AS {kind}_name", f"fit AS {kind}_fit")
+        of_kind = of_kind.selectExpr(f"text AS {kind}", f"standard AS {kind}_name", f"fit AS {kind}_fit")
         readings = lookup(readings, of_kind, [kind], spread_by="program_text")
     fit = sum(F.zeroifnull(f"{kind}_fit") for kind in NAME_KINDS)
     best = first_per_key(readings, ["program_text"], [-fit, "reading_no"])
@@ -83,8 +80,21 @@ def learned_name_resolver(spark: SparkSession, data_dir: str, out_dir: str | Non
     return lookup(held_out, predictions, ["program_text"], spread_by="label_id").drop("program_text")
 
 
+def _best_aliases(parts: DataFrame, aliases: DataFrame) -> DataFrame:
+    """For each ``text`` that is or resembles an alias, that alias's ``standard`` name and the ``fit``."""
+    exact = materialize(parts.join(aliases.withColumnRenamed("alias", "text"), ["kind", "text"], "left"))
+    by_votes = Window.partitionBy("kind", "standard").orderBy(F.desc("votes"), "alias")
+    usual = aliases.withColumn("place", F.row_number().over(by_votes)).filter(F.col("place") <= _USUAL_ALIASES)
+    usual = materialize(usual.withColumnRenamed("alias", "name"))
+    near = nearby_similar_names(exact.filter("standard IS NULL"), usual, ALIAS_CUTOFF, edits=2)
+    named = lookup(materialize(near), usual, ["kind", "name"], spread_by="text", how="inner")
+    best = last_per_key(named, ["kind", "text"], ["similarity", "votes", "standard"])
+    known = exact.filter("standard IS NOT NULL").selectExpr("kind", "text", "standard", "1D AS fit")
+    return known.union(best.select("kind", "text", "standard", "similarity"))
+
+
 def _simplified(text: Column) -> Column:
-    """Lower case without remarks in brackets, punctuation, separators or a leading article."""
+    """Lower case without remarks in brackets, punctuation, separators or articles."""
     bare = F.regexp_replace(F.lower(text), r"\([^()]*\)|[.'\x{2019}]", "")
     words = F.trim(F.regexp_replace(bare, r"(?:[^\p{L}\p{N}]|\b(?:at|the)\b)++", " "))
     return F.regexp_replace(words, r"\buniv\b", "university")

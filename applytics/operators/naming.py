@@ -12,12 +12,13 @@ from applytics.operators.fuzzy import similar_names
 from applytics.operators.joins import lookup
 from applytics.operators.rows import last_per_key
 from applytics.schemas import NAME_KINDS, STANDARD_COLUMNS, UNKNOWN_UNIVERSITY
-from applytics.sources.scratch import materialize
+from applytics.sources.scratch import is_small, materialize
 from applytics.sources.tables import read_table
 
 # The least similarity at which a spelling is taken for a canonical name.
 CUTOFFS = {"program": 0.84, "university": 0.86}
 MAX_PATTERN_RULES = 1000
+COMMON_SPELLINGS = 100_000
 
 
 def canonical_names(lines: DataFrame) -> DataFrame:
@@ -149,14 +150,17 @@ class Standardizer:
 
         ``spread_by`` names a column of many values, by which the rows of a very common spelling can be spread.
         """
-        resolved = materialize(self.resolve(spellings(rows, kinds)).select("kind", "spelling", "standard", "method"))
-        for kind in kinds:
-            mapping = resolved.filter(F.col("kind") == kind).selectExpr(
-                "spelling AS _spelling", f"standard AS std_{kind}", f"method AS {kind}_method"
-            )
-            keyed = rows.withColumn("_spelling", _spelling(kind))
-            rows = lookup(keyed, mapping, ["_spelling"], spread_by=spread_by).drop("_spelling")
-        return rows
+        resolved = materialize(self.resolve(spellings(rows, kinds)).drop("tidy", "similarity"))
+        if is_small(resolved):
+            return _mapped(rows, resolved, kinds, spread_by)
+        common = materialize(resolved.orderBy(F.desc("n_posts")).limit(COMMON_SPELLINGS))
+        if not is_small(common):
+            return _mapped(rows, resolved, kinds, spread_by)
+        # Most rows use common spellings, which can still be broadcast. Only the other rows are shuffled.
+        tried = _mapped(rows, common, kinds, spread_by)
+        is_rare = F.expr(" OR ".join(f"std_{kind} IS NULL" for kind in kinds))
+        rare = tried.filter(is_rare).select(*rows.columns)
+        return tried.filter(~is_rare).unionByName(_mapped(rare, resolved, kinds, spread_by))
 
     def with_generated_names(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Set the two ``llm_generated`` columns from ``program`` and ``university``."""
@@ -180,5 +184,15 @@ class Standardizer:
         return rows.join(listed, ["kind", column], "left").fillna(False, [flag])
 
 
+def _mapped(rows: DataFrame, resolved: DataFrame, kinds: Sequence[str], spread_by: str) -> DataFrame:
+    for kind in kinds:
+        mapping = resolved.filter(F.col("kind") == kind).selectExpr(
+            "spelling AS _spelling", f"standard AS std_{kind}", f"method AS {kind}_method"
+        )
+        keyed = rows.withColumn("_spelling", _spelling(kind))
+        rows = lookup(keyed, mapping, ["_spelling"], spread_by=spread_by).drop("_spelling")
+    return rows
+
+
 def _spelling(column: str) -> Column:
     return trim(F.coalesce(column, F.lit("")))

@@ -6,6 +6,7 @@ import importlib.util
 import pytest
 
 from applytics.catalog import jobs
+from applytics.operators import naming
 from tests.brute import basics, names, pages, pulls, uploads
 from tests.support import assert_same_rows
 
@@ -78,5 +79,14 @@ def test_large_data_paths_return_the_same_rows(spark, awkward_tables, as_if_larg
     assert_same_rows(JOBS[name](spark, awkward_tables.folder), expected_rows(name, awkward_tables))
 
 
+def test_common_and_rare_spellings_are_joined_apart(spark, awkward_tables, configure, monkeypatch, capsys):
+    monkeypatch.setattr(naming, "COMMON_SPELLINGS", 10)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "3000"})
+    result = JOBS["school_program_acceptance"](spark, awkward_tables.folder)
+    result.explain()
+    assert "Union" in capsys.readouterr().out
+    assert_same_rows(result, expected_rows("school_program_acceptance", awkward_tables))
+
+
 def test_awkward_tables_give_every_job_something_to_find(awkward_tables):
     assert [name for name in JOBS.keys() - INEXACT if not expected_rows(name, awkward_tables)] == []

@@ -53,6 +53,14 @@ def test_append_goes_by_column_name_and_skips_stored_keys(spark, store):
     assert tuples(store.read("rows")) == [(0, "old"), (1, "old"), (2, "new")]
 
 
+def test_a_large_dataset_is_filtered_by_a_small_batch_before_it_is_joined(spark, store, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "5000"})
+    store.commit(Append("rows", numbers(spark, 0, 50_000)))
+    batch = numbers(spark, 49_998, 50_001, "new")
+    assert store.candidates("rows", batch.select("id")).count() == 2
+    assert tuples(store.commit(Append("rows", batch, key=["id"]))["rows"]) == [(50_000, "new")]
+
+
 def test_upsert_rewrites_only_the_files_it_touches(spark, store):
     untouched = store.commit(Append("rows", numbers(spark, 0, 2)))["rows"].inputFiles()
     touched = store.commit(Append("rows", numbers(spark, 2, 4)))["rows"].inputFiles()
