@@ -75,16 +75,19 @@ def store(spark, tmp_path):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    changed = []
+    originals = {}
 
     def change(settings):
-        changed.extend(settings)
         for name, value in settings.items():
+            originals.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in originals.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
