@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from applytics.operators.joins import lookup
 from applytics.session import task_count
-from applytics.sources.scratch import materialize
+from applytics.sources.scratch import materialize, scratch_scope
 
 # Bounds the memory of a task: two million links at the default Arrow batch size.
 BATCHES_PER_CHUNK = 200
@@ -57,19 +57,20 @@ def _roots(links: DataFrame) -> DataFrame:
     Each task contracts chunks of its own links. A node that ends up under several local roots links
     those roots, and the much smaller graph of roots is solved in the same way.
     """
-    grouped = links.repartition("node").sortWithinPartitions("node")
-    local = materialize(grouped.mapInArrow(_contract, "node long, local_root long"))
-    parents = materialize(local.groupBy("node").agg(F.min("local_root").alias("root")))
-    between_roots = (
-        lookup(local, parents, ["node"], spread_by="local_root")
-        .filter(F.col("local_root") != F.col("root"))
-        .select(F.col("local_root").alias("node"), F.col("root").alias("other"))
-    )
-    if between_roots.isEmpty():
-        return parents
-    upper = _roots(between_roots.distinct()).toDF("root", "upper_root")
-    joined = lookup(parents, upper, ["root"], spread_by="node")
-    return materialize(joined.select("node", F.coalesce("upper_root", "root").alias("root")))
+    with scratch_scope() as keep:
+        grouped = links.hint("rebalance", "node").sortWithinPartitions("node")
+        local = materialize(grouped.mapInArrow(_contract, "node long, local_root long"))
+        parents = materialize(local.groupBy("node").agg(F.min("local_root").alias("root")))
+        between_roots = (
+            lookup(local, parents, ["node"], spread_by="local_root")
+            .filter(F.col("local_root") != F.col("root"))
+            .select(F.col("local_root").alias("node"), F.col("root").alias("other"))
+        )
+        if between_roots.isEmpty():
+            return keep(parents)
+        upper = _roots(between_roots.distinct()).toDF("root", "upper_root")
+        joined = lookup(parents, upper, ["root"], spread_by="node")
+        return keep(materialize(joined.select("node", F.coalesce("upper_root", "root").alias("root"))))
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,26 +12,42 @@ from applytics.session import task_count
 from applytics.sources.scratch import is_small, materialize
 
 FRAGMENT_HEAD = 6
-_FEWEST_SHARES, _MOST_SHARES = 8, 1024
+_FEWEST_SHARES = 8
+_TRACKED_PER_SHARE = 8
+# The most items that approx_top_k can track.
+_SKETCH_CAPACITY = 1_000_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], *, spread_by: str, how: str = "left") -> DataFrame:
-    """Join ``table`` to ``rows`` without sending all rows of a hot key to one task.
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    *,
+    spread_by: str,
+    how: str = "left",
+    counted_in: str | None = None,
+) -> DataFrame:
+    """Join ``table`` to ``rows``, which are computed once, without sending all rows of a hot key to one task.
 
-    ``table`` should come straight from files (see ``materialize``), so that its size is known.
-    Within the broadcast limit it is broadcast and ``rows`` are not shuffled at all. Beyond it,
-    the rows of each hot key are spread over the tasks by the column ``spread_by``, and only
-    those keys of ``table`` are repeated. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    ``table`` should come straight from files (see ``materialize``), so that its size can be checked.
+    Within the broadcast limit it is broadcast and ``rows`` are not shuffled at all. Beyond it, the rows
+    of each hot key are spread over the tasks by the column ``spread_by``, and only those keys of ``table``
+    are repeated. If a column of ``table`` already counts the rows of its key, name it as ``counted_in``;
+    that saves the search for hot keys. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), list(on), how)
-    is_hot = hot_key_test(rows, on)
+    if counted_in:
+        is_hot = _counted_hot_key_test(table, on, counted_in)
+    else:
+        rows = rows if _is_scan(rows.select(*on)) else materialize(rows)
+        is_hot = hot_key_test(rows, on)
     if is_hot is None:
-        return rows.join(table, list(on), how)
+        return rows.join(table.hint("merge"), list(on), how)
     shards = F.when(is_hot, task_count(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), shards))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def containing(rows: DataFrame, column: str, fragments: DataFrame) -> DataFrame:
@@ -49,11 +65,38 @@ def containing(rows: DataFrame, column: str, fragments: DataFrame) -> DataFrame:
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """Whether a row's key is hot, or None if no key is. One pass of a frequent-items sketch finds out.
 
-    A hot key holds over half of one task's fair share of the rows, and over 1/1024 of them in any case.
-    That bounds the sketch and the number of such keys.
+    A hot key holds over half of one task's fair share of the rows, so there are at most two per task.
     """
-    shares = min(max(2 * task_count(rows.sparkSession), _FEWEST_SHARES), _MOST_SHARES)
-    hashed = f"xxhash64({', '.join(key)})"
-    n_rows, top = rows.selectExpr("count(*)", f"approx_top_k({hashed}, {shares}, {8 * shares})").first()
-    hot = [str(item) for item, count in top if count * shares > n_rows]
-    return F.expr(f"{hashed} IN ({', '.join(hot)})") if hot else None
+    shares = _shares(rows)
+    if shares * _TRACKED_PER_SHARE > _SKETCH_CAPACITY:
+        return _counted_hot_key_test(materialize(rows.groupBy(*key).agg(F.count("*").alias("_n"))), key, "_n")
+    sketch = f"approx_top_k({_hashed(key)}, {shares}, {_TRACKED_PER_SHARE * shares})"
+    n_rows, top = rows.selectExpr("count(*)", sketch).first()
+    return _is_among(key, [item for item, count in top if count * shares > n_rows])
+
+
+def _counted_hot_key_test(counts: DataFrame, key: Sequence[str], count: str) -> Column | None:
+    n_rows = counts.agg(F.sum(count)).scalar()
+    hot = counts.filter(F.col(count) * _shares(counts) > n_rows).selectExpr(_hashed(key))
+    return _is_among(key, [hashed for (hashed,) in hot.collect()])
+
+
+def _shares(rows: DataFrame) -> int:
+    return max(2 * task_count(rows.sparkSession), _FEWEST_SHARES)
+
+
+def _hashed(key: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(key)})"
+
+
+def _is_among(key: Sequence[str], hashes: Sequence[int]) -> Column | None:
+    return F.expr(f"{_hashed(key)} IN ({', '.join(map(str, hashes))})") if hashes else None
+
+
+def _is_scan(rows: DataFrame) -> bool:
+    """Whether the rows are stored columns, perhaps filtered, so that reading them again computes next to nothing."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    columns = plan.outputSet()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and columns.subsetOf(plan.outputSet())

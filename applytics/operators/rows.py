@@ -1,10 +1,10 @@
-"""Picking one row per key, and naming an expensive value."""
+"""Picking rows per key, and naming an expensive value."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -21,6 +21,11 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | s
     return _one_per_key(rows, key, order, F.max_by)
 
 
+def least_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
+    """Per key, the ``n`` rows that come first in ``order``, with their ``rank``. Each task sends at most ``n``."""
+    return rows.withColumn("rank", F.row_number().over(Window.partitionBy(*key).orderBy(*order))).filter(f"rank <= {n}")
+
+
 def computed_once(rows: DataFrame, /, **values: Column) -> DataFrame:
     """Add columns that a later filter will not compute a second time.
 

@@ -2,30 +2,28 @@
 
 from __future__ import annotations
 
-import tempfile
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType, VariantType
 
 from applytics.sources.files import Files, TemporaryFolder
 
+_FIELD_BYTES = 8
+
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("made_in_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="applytics-"))
-    return context.getCheckpointDir()
+    """The folder named by ``spark.checkpoint.dir`` or, where that is unset, one inside the SQL warehouse."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/applytics-scratch").rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
@@ -34,8 +32,8 @@ def fresh_folder(spark: SparkSession, label: str, parent: str | None = None) ->
     return f"{parent or shared_folder(spark)}/{label}-{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into a Parquet table.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute the rows once, into a Parquet table that is written with the given ``options``.
 
     Like a checkpoint this cuts the lineage. Unlike one, it lets later scans prune columns
     and tells the optimizer the true size.
@@ -43,28 +41,69 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     parent = shared_folder(spark)
     folder = Files(spark, parent).temporary_folder(parent)
-    made = _made_in_scope.get()
-    if made is not None:
-        made.append(folder)
-    rows.write.parquet(f"{folder.path}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _add_to_scope(folder)
+    rows.write.options(**options).parquet(f"{folder.path}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and that nothing will read again. Others are left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.remove()
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether the files behind a plain scan, filtered or projected, are within the session's broadcast limit."""
+    """Whether a plain scan, filtered or projected, is within the session's broadcast limit once decoded.
+
+    The size of its files rules out a large table for free. Small files can still hold any amount
+    of repetitive data, so their rows are measured.
+    """
+    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     scans = table._jdf.queryExecution().analyzed().collectLeaves()
-    stored_bytes = sum(int(scans.apply(place).stats().sizeInBytes()) for place in range(scans.size()))
-    return stored_bytes <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if sum(int(scans.apply(place).stats().sizeInBytes()) for place in range(scans.size())) > limit:
+        return False
+    row_bytes = " + ".join(map(_decoded_bytes, table.schema))
+    return table.coalesce(1).selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0] <= limit
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the tables materialized inside the block when it ends, so that a long run leaves no trail."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables materialized inside the block when it ends, so that a long run leaves no trail.
+
+    The block gets a function ``keep``, which hands one of its tables on to the enclosing scope instead.
+    """
     made: list[TemporaryFolder] = []
+    kept: list[TemporaryFolder] = []
+
+    def keep(table: DataFrame) -> DataFrame:
+        if _folders.get(table) in made:
+            made.remove(_folders[table])
+            kept.append(_folders[table])
+        return table
+
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield keep
     finally:
         _made_in_scope.reset(token)
+        for folder in kept:
+            _add_to_scope(folder)
         for folder in made:
             folder.remove()
+
+
+def _add_to_scope(folder: TemporaryFolder) -> None:
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+
+
+def _decoded_bytes(field: StructField) -> str:
+    column = f"`{field.name.replace('`', '``')}`"
+    if isinstance(field.dataType, StringType | BinaryType):
+        return f"{_FIELD_BYTES}L + coalesce(octet_length({column}), 0)"
+    if isinstance(field.dataType, ArrayType | MapType | StructType | VariantType):
+        return f"{_FIELD_BYTES}L + {_FIELD_BYTES}L * coalesce(octet_length(CAST({column} AS STRING)), 0)"
+    return f"{_FIELD_BYTES}L"
