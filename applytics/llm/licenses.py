@@ -19,10 +19,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from applytics.llm.corpus import row_key, texts
+from applytics.llm.corpus import row_key, stored, texts
 from applytics.operators.rows import computed_once
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = "[a-z0-9\u0080-\U0010ffff]+"
+
+_NO_TOKEN = -1
+_PLACES = "array<struct<start long, label string>>"
 
 # Names that settle a license wherever their words stand in a row.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -69,22 +72,18 @@ def scan_licenses(
     Null and empty texts have no words and empty lists, and a text of any length is read whole. Null ids
     are passed through, and repeated rows repeat. An empty table gives no rows. Other columns are ignored.
     """
+    join = _TemplateJoin(templates, threshold)
+    digested = join.digest(docs, phrases)
     best = (
-        match_templates(docs, templates, threshold)
+        join.matches(digested)
         .groupBy("row_key", "template", "label")
         .agg(F.max(F.struct("containment", (-F.col("start")).alias("earliness"))).alias("best"))
-        .select("row_key", F.struct((-F.col("best.earliness")).alias("start"), "label", "best.containment").alias("it"))
+        .withColumn("match", F.struct((-F.col("best.earliness")).alias("start"), "label", "best.containment"))
         .groupBy("row_key")
-        .agg(F.sort_array(F.collect_list("it")).alias("matches"))
-    )
-    nowhere = F.array().cast("array<struct<start long, label string>>")
-    places = F.concat(nowhere, *(_places(phrase, label, nowhere) for phrase, label in phrases.items()))
-    return (
-        _with_words(docs)
-        .select("row_key", F.size("words").cast("long").alias("n_words"), F.sort_array(places).alias("places"))
-        .join(best, "row_key", "left")
-        .select("row_key.doc_id", "n_words", "places", F.coalesce("matches", F.array()).alias("matches"))
+        .agg(F.sort_array(F.collect_list("match")).alias("matches"))
     )
+    scanned = digested.join(best, "row_key", "left")
+    return scanned.select("row_key.doc_id", "n_words", "places", F.coalesce("matches", F.array()).alias("matches"))
 
 
 def match_templates(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, threshold: float = 0.9) -> DataFrame:
@@ -94,84 +93,105 @@ def match_templates(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, t
     in some block however its lines are wrapped. The columns are ``row_key``, the block's ``start`` word,
     the number of the ``template``, its ``label`` and the ``containment``.
     """
-    wordings = [_words_of(template) for template in templates]
-    if not 0 < threshold <= 1 or not wordings or not all(wordings):
-        raise ValueError("threshold must be above 0 and at most 1, and there must be templates, each with words")
-    worded = _with_words(docs)
-    vocabulary = _rarest_first(worded, sorted({word for wording in wordings for word in wording}))
-    lists = [sorted(set(wording), key=vocabulary.index) for wording in wordings]
-    required = [max(1, math.ceil(threshold * len(tokens) - 1e-9)) for tokens in lists]
-
-    stride = max(map(len, wordings))
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - stride - 1, F.lit(0)), F.lit(stride))
-
-    def block(start: Column) -> Column:
-        # The intersection keeps the order of its first argument.
-        tokens = F.array_intersect(F.lit(vocabulary), F.slice("words", start + 1, 2 * stride))
-        return F.struct(start.cast("long").alias("start"), tokens.alias("tokens"))
-
-    n_tokens = F.size("tokens")
-    probes = (
-        worded.select("row_key", F.inline(F.transform(starts, block)))
-        .filter(n_tokens >= min(required))
-        .select("*", F.posexplode(F.slice("tokens", 1, n_tokens - min(required) + 1)).alias("place", "token"))
-    )
-    common = F.array_intersect("tokens", "template_tokens")
-    return (
-        probes.join(F.broadcast(_prefix_index(docs.sparkSession, lists, required, list(templates.values()))), "token")
-        .filter(n_tokens >= F.col("required"))
-        .filter(F.least(n_tokens - F.col("place"), "template_tokens_left") >= F.col("required"))
-        # Of the words that a pair meets on, only its rarest common one reports it.
-        .filter((F.size(common) >= F.col("required")) & (F.get(common, 0) == F.col("token")))
-        .withColumn("containment", F.size(common) / F.size("template_tokens"))
-        .select("row_key", "start", "template", "label", "containment")
-    )
+    join = _TemplateJoin(templates, threshold)
+    return join.matches(join.digest(docs, phrases={}))
+
+
+class _TemplateJoin:
+    """The join for one list of templates. A token is the number of a template word; no other word can overlap."""
+
+    def __init__(self, templates: Mapping[str, str], threshold: float):
+        wordings = [_words_of(template) for template in templates]
+        if not 0 < threshold <= 1 or not wordings or not all(wordings):
+            raise ValueError("threshold must be above 0 and at most 1, and there must be templates, each with words")
+        self._vocabulary = sorted({word for wording in wordings for word in wording})
+        self._tokens = [set(map(self._vocabulary.index, wording)) for wording in wordings]
+        self._required = [max(1, math.ceil(threshold * len(tokens) - 1e-9)) for tokens in self._tokens]
+        self._labels, self._stride = list(templates.values()), max(map(len, wordings))
+
+    def digest(self, docs: DataFrame, phrases: Mapping[str, str]) -> DataFrame:
+        """The one pass over the texts. It stores ``row_key``, ``n_words``, ``places`` and the tokens of ``blocks``."""
+        lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+        worded = computed_once(texts(docs), row_key=row_key(), words=F.regexp_extract_all(lowered, F.lit(WORD), 0))
+
+        def token(word: Column) -> Column:
+            number = F.array_position(F.lit(self._vocabulary), word).cast("int") - 1
+            return F.when(word.isin(self._vocabulary), number).otherwise(_NO_TOKEN)
+
+        def block(start: Column) -> Column:
+            return F.array_distinct(F.array_remove(F.slice("tokens", start + 1, 2 * self._stride), _NO_TOKEN))
+
+        starts = F.sequence(F.lit(0), F.greatest(F.size("words") - self._stride - 1, F.lit(0)), F.lit(self._stride))
+        places = F.concat(F.array().cast(_PLACES), *(_places(phrase, label) for phrase, label in phrases.items()))
+        return stored(
+            computed_once(worded.drop("text"), tokens=F.transform("words", token)).select(
+                "row_key",
+                F.size("words").cast("long").alias("n_words"),
+                F.sort_array(places).alias("places"),
+                F.transform(starts, block).alias("blocks"),
+            )
+        )
 
+    def matches(self, digested: DataFrame) -> DataFrame:
+        blocks = digested.select("row_key", F.posexplode("blocks").alias("block", "tokens"))
+        ranks, n_tokens, fewest = self._ranks(blocks), F.size("tokens"), min(self._required)
+        probes = (
+            blocks.filter(n_tokens >= fewest)
+            .withColumn("tokens", F.sort_array(F.transform("tokens", lambda token: F.get(F.lit(ranks), token))))
+            .select("*", F.posexplode(F.slice("tokens", 1, n_tokens - fewest + 1)).alias("place", "token"))
+        )
+        common = F.array_intersect("tokens", "template_tokens")
+        return (
+            probes.join(F.broadcast(self._prefix_index(digested.sparkSession, ranks)), "token")
+            .filter(n_tokens >= F.col("required"))
+            .filter(F.least(n_tokens - F.col("place"), "template_tokens_left") >= F.col("required"))
+            # Of the tokens that a pair meets on, only the rarest reports it.
+            .filter((F.size(common) >= F.col("required")) & (F.array_min(common) == F.col("token")))
+            .select(
+                "row_key",
+                (F.col("block").cast("long") * self._stride).alias("start"),
+                "template",
+                "label",
+                (F.size(common) / F.size("template_tokens")).alias("containment"),
+            )
+        )
 
-def _words_of(text: str) -> list[str]:
-    return re.findall(WORD, text.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
+    def _ranks(self, blocks: DataFrame) -> list[int]:
+        """Each token's place in the global order: by how many blocks of the whole corpus hold it, fewest first."""
+        frequencies = dict(blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
+        order = sorted(range(len(self._vocabulary)), key=lambda token: frequencies.get(token, 0))
+        return sorted(range(len(order)), key=order.__getitem__)
+
+    def _prefix_index(self, spark: SparkSession, ranks: Sequence[int]) -> DataFrame:
+        """One row per template and token of its prefix."""
+        templates = [
+            F.struct(
+                F.lit(number).alias("template"),
+                F.lit(label).alias("label"),
+                F.lit(sorted(ranks[token] for token in tokens)).alias("template_tokens"),
+                F.lit(required).alias("required"),
+            )
+            for number, (tokens, required, label) in enumerate(zip(self._tokens, self._required, self._labels))
+        ]
+        prefix = F.slice("template_tokens", 1, F.size("template_tokens") - F.col("required") + 1)
+        return (
+            spark.range(1, numPartitions=1)
+            .select(F.inline(F.array(*templates)))
+            .select("*", F.posexplode(prefix).alias("template_place", "token"))
+            .withColumn("template_tokens_left", F.size("template_tokens") - F.col("template_place"))
+        )
 
 
-def _with_words(docs: DataFrame) -> DataFrame:
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    words = F.regexp_extract_all(lowered, F.lit(WORD), 0)
-    return computed_once(texts(docs), row_key=row_key(), words=words).select("row_key", "words")
+def _words_of(text: str) -> list[str]:
+    return re.findall(WORD, text.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
 
 
-def _places(phrase: str, label: str, nowhere: Column) -> Column:
+def _places(phrase: str, label: str) -> Column:
     wanted = _words_of(phrase)
-    starts = F.filter(
-        F.sequence(F.lit(0), F.size("words") - 1),
-        lambda start: (F.get("words", start) == wanted[0]) & (F.slice("words", start + 1, len(wanted)) == F.lit(wanted)),
-    )
-    found = F.transform(starts, lambda start: F.struct(start.cast("long").alias("start"), F.lit(label).alias("label")))
-    return F.when(F.array_contains("words", wanted[0]), found).otherwise(nowhere)
-
 
-def _rarest_first(worded: DataFrame, vocabulary: Sequence[str]) -> list[str]:
-    """The template words, ordered by how many documents hold them. No other word can add to an overlap."""
-    held = worded.select(F.explode(F.array_intersect("words", F.lit(list(vocabulary)))).alias("token"))
-    frequencies = dict(held.groupBy("token").count().collect())
-    return sorted(vocabulary, key=lambda token: (frequencies.get(token, 0), token))
+    def stands_at(start: Column) -> Column:
+        return (F.get("words", start) == wanted[0]) & (F.slice("words", start + 1, len(wanted)) == F.lit(wanted))
 
-
-def _prefix_index(
-    spark: SparkSession, lists: Sequence[list[str]], required: Sequence[int], labels: Sequence[str]
-) -> DataFrame:
-    """One row per template and word of its prefix."""
-    templates = [
-        F.struct(
-            F.lit(number).alias("template"),
-            F.lit(label).alias("label"),
-            F.lit(tokens).alias("template_tokens"),
-            F.lit(n_required).alias("required"),
-        )
-        for number, (tokens, n_required, label) in enumerate(zip(lists, required, labels))
-    ]
-    n_tokens = F.size("template_tokens")
-    return (
-        spark.range(1, numPartitions=1)
-        .select(F.inline(F.array(*templates)))
-        .select("*", F.posexplode(F.slice("template_tokens", 1, n_tokens - F.col("required") + 1)).alias("at", "token"))
-        .withColumn("template_tokens_left", n_tokens - F.col("at"))
-    )
+    starts = F.filter(F.sequence(F.lit(0), F.size("words") - 1), stands_at)
+    found = F.transform(starts, lambda start: F.struct(start, F.lit(label))).cast(_PLACES)
+    return F.when(F.array_contains("words", wanted[-1]), found).otherwise(F.array())
