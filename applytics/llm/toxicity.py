@@ -1,6 +1,6 @@
 """A toxicity classifier that is trained not to care which group of people a sentence names.
 
-The model is a sparse logistic regression on how dense certain words and word beginnings are in a text. In
+The model is a logistic regression on how dense certain words and word beginnings are in a text. In
 labelled data, names of groups often stand mostly in abuse, so a plain fit flags neutral mentions too. Here each
 labelled sentence that names a group is paired with a counterfactual that names another, and the squared
 change in the logit between the two is added to the loss.
@@ -63,12 +63,12 @@ _VECTORS = "columns array<int>, values array<float>"
 class Training:
     """How to fit. The matrix that is fitted has at most ``max_rows`` texts, as many counterfactual pairs and
     ``max_features`` columns; texts and pairs beyond that are left out by a hash. ``fairness`` weighs the
-    counterfactual penalty, and ``sparsity`` the sum of the absolute weights."""
+    counterfactual penalty, and ``weight_decay`` the size of the weights."""
 
     max_rows: int = 20_000
     max_features: int = 1024
     fairness: float = 1.0
-    sparsity: float = 0.05
+    weight_decay: float = 1e-4
     n_steps: int = 400
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
@@ -110,7 +110,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
         changes = changes.orderBy(*changes.columns).limit(training.max_rows).toArrow()
         rows = vectors.toArrow().sort_by("doc_id")
     weights, bias = _fit(_Sparse.of(rows), rows["toxic"].to_numpy(), _Sparse.of(changes), evidence, training)
-    return ToxicityModel(slots[weights != 0], weights[weights != 0], bias)
+    return ToxicityModel(slots, weights, bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -265,32 +265,28 @@ def _counterfactual_changes(
 def _fit(
     vectors: _Sparse, toxic: np.ndarray, changes: _Sparse, evidence: np.ndarray, training: Training
 ) -> tuple[np.ndarray, float]:
-    """Accelerated proximal gradient descent with backtracking.
+    """Accelerated gradient descent with backtracking.
 
     Each weight is learned as a multiple of its feature's squared evidence, which makes weak features dear.
     """
-    n_texts, scale = max(1, vectors.n_rows), np.append(evidence**2 / evidence.max(initial=1), 1)
+    n_texts, scale = max(1, vectors.n_rows), np.append((evidence / evidence.max(initial=0)) ** 2, 1)
     pair_weight = training.fairness / max(1, changes.n_rows)
-    shrinkage = np.append(np.full(len(evidence), training.sparsity / n_texts), 0)
+    decay = np.append(np.full(len(evidence), training.weight_decay / n_texts), 0)
 
     def loss_and_slope(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights = point * scale
         logits, shifts = vectors.dot(weights) + weights[-1], changes.dot(weights)
         errors = (_sigmoid(logits) - toxic) / n_texts
-        slope = vectors.transposed_dot(errors, len(scale)) + 2 * pair_weight * changes.transposed_dot(shifts, len(scale))
+        slope = vectors.transposed_dot(errors, len(scale)) + changes.transposed_dot(shifts, len(scale)) * 2 * pair_weight
         slope[-1] = errors.sum()
-        return (np.logaddexp(0, logits) - toxic * logits).sum() / n_texts + pair_weight * shifts @ shifts, slope * scale
+        misfit = (np.logaddexp(0, logits) - toxic * logits).sum() / n_texts
+        return misfit + pair_weight * shifts @ shifts + decay @ point**2, slope * scale + 2 * decay * point
 
     point = ahead = np.zeros(len(scale))
     step_size = 1.0
     for step in range(training.n_steps):
         loss, slope = loss_and_slope(ahead)
-        while True:
-            moved = ahead - step_size * slope
-            moved -= np.clip(moved, -step_size * shrinkage, step_size * shrinkage)
-            move = moved - ahead
-            if loss_and_slope(moved)[0] <= loss + slope @ move + move @ move / (2 * step_size) + 1e-12:
-                break
+        while loss_and_slope(moved := ahead - step_size * slope)[0] > loss - step_size * slope @ slope / 2 + 1e-12:
             step_size /= 2
         point, ahead, step_size = moved, moved + step / (step + 3) * (moved - point), step_size * 1.02
     return (point * scale)[:-1], float(point[-1])
