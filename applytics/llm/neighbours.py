@@ -147,10 +147,11 @@ def _code(dimension: int) -> Column:
     @F.arrow_udf("binary")
     def unit_halves(vectors: pa.Array) -> pa.Array:
         matrix = padded(*from_lists(vectors), dimension, 0)
-        units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+        units = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo(float).tiny)
         return to_binary(units.astype(np.float16).ravel(), np.full(len(units), dimension))
 
-    return unit_halves("vector")
+    # Components of a query beyond the index's dimension change no order.
+    return unit_halves(F.slice("vector", 1, dimension))
 
 
 def _random_nodes(seed: str, count: int, n_nodes: int) -> Column:
@@ -234,17 +235,13 @@ def _advance(beams: DataFrame, circles: DataFrame, graph: NeighbourGraph, width:
     )
 
 
-def _unit_vectors(codes: np.ndarray) -> np.ndarray:
+def _vectors(codes: pa.ChunkedArray, dimension: int) -> np.ndarray:
     """Rounding changes a code's length more than its direction, so it is scaled to length one again."""
-    vectors = codes.astype(np.float32)
-    vectors /= np.sqrt(np.einsum("...i,...i->...", vectors, vectors))[..., None]
+    vectors = from_binary(codes, np.float16)[0].reshape(-1, dimension).astype(np.float32)
+    vectors /= np.sqrt(np.maximum(np.einsum("ij,ij->i", vectors, vectors), np.finfo(np.float32).tiny))[:, None]
     return vectors
 
 
-def _vectors(codes: pa.ChunkedArray, dimension: int) -> np.ndarray:
-    return _unit_vectors(from_binary(codes, np.float16)[0].reshape(-1, dimension))
-
-
 def _propose(circles: pa.Table, known: pa.Table, dimension: int) -> pa.Table:
     """The local join. Each member is proposed the nearest others of its circle that beat its worst neighbour.
 
