@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from applytics.operators.joins import lookup
-from applytics.sources.scratch import materialize
+from applytics.sources.scratch import materialize, release
 
 
 def resolve_chains(pointers: DataFrame) -> DataFrame:
@@ -51,7 +51,8 @@ def _walk(pointers: DataFrame) -> DataFrame:
                     WHEN next_ending IS NOT NULL THEN next_ending
                     WHEN least = next_least THEN 'ring' END AS ending""",
         )
-        walks = materialize(walks.filter(~is_open).union(extended).hint("rebalance"))
+        walks, outdated = materialize(walks.filter(~is_open).union(extended).hint("rebalance")), walks
+        release(outdated)
     return walks
 
 

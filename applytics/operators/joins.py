@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from applytics.functions.text import grams
 from applytics.session import task_count
-from applytics.sources.scratch import is_small, materialize
+from applytics.sources.scratch import is_scan, is_small, materialize
 
 FRAGMENT_HEAD = 6
 _FEWEST_SHARES = 8
@@ -40,7 +40,7 @@ def lookup(
     if counted_in:
         is_hot = _counted_hot_key_test(table, on, counted_in)
     else:
-        rows = rows if _is_scan(rows.select(*on)) else materialize(rows)
+        rows = rows if is_scan(rows.select(*on)) else materialize(rows)
         is_hot = hot_key_test(rows, on)
     if is_hot is None:
         return rows.join(table.hint("merge"), list(on), how)
@@ -91,12 +91,3 @@ def _hashed(key: Sequence[str]) -> str:
 
 def _is_among(key: Sequence[str], hashes: Sequence[int]) -> Column | None:
     return F.expr(f"{_hashed(key)} IN ({', '.join(map(str, hashes))})") if hashes else None
-
-
-def _is_scan(rows: DataFrame) -> bool:
-    """Whether the rows are stored columns, perhaps filtered, so that reading them again computes next to nothing."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    columns = plan.outputSet()
-    while plan.nodeName() in ("Project", "Filter"):
-        plan = plan.child()
-    return plan.nodeName() == "LogicalRelation" and columns.subsetOf(plan.outputSet())

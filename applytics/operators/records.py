@@ -28,6 +28,16 @@ def typed(records: DataFrame, *carried: str) -> DataFrame:
     return parsed.filter(is_good).selectExpr(*columns, *carried)
 
 
+def as_posts(parsed_records: DataFrame) -> DataFrame:
+    """The table's 16 columns, from records that have their typed date and scores under the table's names."""
+    return parsed_records.selectExpr(*(f"{_RENAMED.get(column, column)} AS {column}" for column in APPLICANTS.names))
+
+
+def content_digest() -> Column:
+    """A 64-bit hash of a post's 16 columns, in which a null counts as a value."""
+    return F.expr(f"xxhash64({', '.join(f'{column}, {column} IS NULL' for column in APPLICANTS.names)})")
+
+
 def is_bad() -> Column:
     """Whether a record's id, date or one of its scores cannot be typed."""
     return F.greatest(*(value.isNull() for value in _parsers().values()))

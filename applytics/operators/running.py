@@ -3,6 +3,7 @@
 A window function needs a whole group in one task, which is fine for all but the hot groups.
 Those are cut into sorted ranges of even size. Windows run inside each range, and what a group has
 accumulated in its other ranges is carried over through a table of one row per range and hot group.
+Rows that are few enough to be broadcast are not shuffled at all.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from applytics.operators.joins import hot_key_test
-from applytics.sources.scratch import materialize
+from applytics.sources.scratch import is_scan, is_small, materialize
 
 # Adds the running aggregates that it is given by name: accumulate(rows, name=running.total(...), ...).
 Accumulate = Callable[..., DataFrame]
@@ -50,6 +51,11 @@ def grand_total(value: Column | str) -> Running:
     return Running(value, F.sum, F.coalesce, Window.unboundedFollowing)
 
 
+def grand_greatest(value: Column | str) -> Running:
+    """The maximum over the whole group."""
+    return Running(value, F.max, F.coalesce, Window.unboundedFollowing)
+
+
 def with_running(rows: DataFrame, group: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
     """Add running aggregates. ``order`` must be unique within a ``group``; without one, all rows form one sequence."""
     return in_order(rows, group, order, lambda part, accumulate: accumulate(part, **columns))
@@ -59,9 +65,11 @@ def in_order(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], steps: Callable[[DataFrame, Accumulate], DataFrame]
 ) -> DataFrame:
     """Apply ``steps``, whose running aggregates may build on each other, to ordinary and to hot groups."""
+    rows, accumulate = rows if is_scan(rows) else materialize(rows), partial(_within, group, order)
+    if is_small(rows):
+        return steps(rows.coalesce(1), accumulate)
     if not group:
         return _in_ranges(rows, group, order, steps)
-    rows, accumulate = materialize(rows), partial(_within, group, order)
     is_hot = hot_key_test(rows, group)
     if is_hot is None:
         return steps(rows, accumulate)
@@ -73,9 +81,7 @@ def _in_ranges(
 ) -> DataFrame:
     # Writing the rows out pins each to its range, whatever is recomputed later.
     ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
-    is_cut = len(ranged.inputFiles()) > 1
-    accumulate = partial(_across, group, order) if is_cut else partial(_within, [*group, "_range"], order)
-    return steps(ranged, accumulate).drop("_range")
+    return steps(ranged, partial(_across, group, order)).drop("_range")
 
 
 def _within(group: Sequence[str], order: Sequence[str], rows: DataFrame, **columns: Running) -> DataFrame:

@@ -7,10 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+BATCH_BYTES = "spark.applytics.batchBytes"
 BROADCAST_NAMES = "spark.applytics.broadcastNames"
 LOCAL_CLAIMS = "spark.applytics.localClaims"
 
 _DEFAULT_LIMITS = {
+    BATCH_BYTES: 64 << 30,
     BROADCAST_NAMES: 20_000,
     LOCAL_CLAIMS: 100_000,
 }
@@ -31,7 +33,7 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def size_limit(spark: SparkSession, setting: str) -> int:
-    """The size up to which an operator may take its small-data shortcut."""
+    """The size up to which some work is done in one piece."""
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 

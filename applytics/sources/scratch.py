@@ -18,6 +18,7 @@ _FIELD_BYTES = 8
 
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("made_in_scope", default=None)
 _folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_measured_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,11 +63,27 @@ def is_small(table: DataFrame) -> bool:
     of repetitive data, so their rows are measured.
     """
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    scans = table._jdf.queryExecution().analyzed().collectLeaves()
-    if sum(int(scans.apply(place).stats().sizeInBytes()) for place in range(scans.size())) > limit:
+    if stored_bytes(table) > limit:
         return False
-    row_bytes = " + ".join(map(_decoded_bytes, table.schema))
-    return table.coalesce(1).selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0] <= limit
+    if table not in _measured_bytes:
+        row_bytes = " + ".join(map(_decoded_bytes, table.schema))
+        [(_measured_bytes[table],)] = table.coalesce(1).selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
+    return _measured_bytes[table] <= limit
+
+
+def stored_bytes(table: DataFrame) -> int:
+    """The size of the files behind a plain scan."""
+    scans = table._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(scans.apply(place).stats().sizeInBytes()) for place in range(scans.size()))
+
+
+def is_scan(rows: DataFrame) -> bool:
+    """Whether the rows are stored columns, perhaps filtered, so that reading them again computes next to nothing."""
+    plan = rows._jdf.queryExecution().analyzed()
+    columns = plan.outputSet()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation" and columns.subsetOf(plan.outputSet())
 
 
 @contextmanager

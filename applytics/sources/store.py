@@ -19,17 +19,19 @@ from contextvars import copy_context
 from dataclasses import dataclass
 from urllib.parse import unquote
 
+import numpy as np
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from applytics.sources.files import Files
-from applytics.sources.scratch import fresh_folder, is_small, materialize
+from applytics.sources.scratch import fresh_folder, is_small, materialize, stored_bytes
 
 log = logging.getLogger(__name__)
 
 SMALL_FILE_BYTES = 8 * 1024 * 1024
+PUSHED_RANGES = 32
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -54,7 +56,7 @@ class Replace(Change):
 
 @dataclass(frozen=True, kw_only=True)
 class Rewrite(Change):
-    """The rows take the place of some ``files``. Columns that the dataset lacks are written but do not join it."""
+    """The rows take the place of some ``files``."""
 
     files: Sequence[str]
 
@@ -66,6 +68,14 @@ class Append(Change):
     key: Sequence[str] = ()
 
 
+@dataclass(frozen=True, kw_only=True)
+class AppendVersions(Change):
+    """The rows are added to a log in which, per ``key``, the greatest in ``order`` counts. See :meth:`Store.fold`."""
+
+    key: str
+    order: Sequence[str]
+
+
 @dataclass(frozen=True, kw_only=True)
 class Upsert(Change):
     """The rows, one per ``key``, replace stored rows of that key. Only files that hold one are rewritten.
@@ -105,10 +115,7 @@ class Store:
         """A dataset, or the part of it that lies in ``paths``."""
         entry = self._datasets[dataset]
         schema, paths = StructType.fromJson(entry["schema"]), entry["paths"] if paths is None else list(paths)
-        if not paths:
-            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
-        return self.spark.read.load(paths, entry["format"], schema)
+        return self.spark.read.load(paths, entry["format"], schema) if paths else no_rows(self.spark, schema)
 
     def files(self, dataset: str, paths: Sequence[str] | None = None) -> set[str]:
         """The data files of a dataset, or of the part of it that lies in ``paths``."""
@@ -118,20 +125,21 @@ class Store:
         """The files in which a row has one of the distinct ``keys``. Only the key columns are scanned."""
         if not self.paths(dataset):
             return []
-        hits = self.read(dataset).select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "left_semi")
+        located = self.read(dataset).select(*keys.columns, "_metadata.file_path")
+        hits = _narrowed(located, keys).join(keys, keys.columns, "left_semi")
         return sorted(_file_path(uri) for (uri,) in hits.select("file_path").distinct().collect())
 
-    def candidates(self, dataset: str, keys: DataFrame) -> DataFrame:
-        """At least the rows that have one of the ``keys``, to be joined on them.
+    def candidates(self, dataset: str, keys: DataFrame, *columns: str) -> DataFrame:
+        """At least the rows that have one of the ``keys``, to be joined on them; all their columns or the given ones.
 
-        If the dataset is large and the keys are few, it is filtered by them as it is scanned,
-        so that joining a small batch does not shuffle the whole dataset.
+        The ranges of the ids in the first key column are pushed into the scan of a large dataset, which then skips
+        the row groups outside them. Few keys also filter what is read, so that a small batch shuffles little.
         """
-        stored = self.read(dataset)
-        if is_small(stored):
-            return stored
-        keys = materialize(keys.distinct())
-        return stored.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else stored
+        return _narrowed(self.read(dataset).select(*columns or "*"), keys)
+
+    def progress_of(self, writer: str) -> int | None:
+        """What the latest commit of the writer has recorded."""
+        return self._progress.get(writer)
 
     def has_reached(self, writer: str, step: int) -> bool:
         """Whether a commit has recorded this step of the writer, or a later one."""
@@ -150,13 +158,22 @@ class Store:
             self._publish({name: entry for name, entry in self._datasets.items() if name != dataset})
 
     def compact(self, dataset: str) -> None:
-        """Merge the small files that many appends leave behind. Large files are not rewritten."""
-        if self.paths(dataset):
-            listing = self.spark.read.load(self.paths(dataset), "binaryFile").filter(F.col("length") < SMALL_FILE_BYTES)
-            small = [_file_path(uri) for (uri,) in listing.select("_metadata.file_path").collect()]
+        """Merge the small files that many appends leave behind. Large and shared files are not rewritten."""
+        if small := self._small_files(dataset):
             merged = self.read(dataset, small).hint("rebalance")
             self.commit(Rewrite(dataset, merged, self._datasets[dataset]["format"], files=small))
 
+    def fold(self, dataset: str, key: str, order: Sequence[str]) -> None:
+        """Compact a log of versions to one row per key, sorted by it so that later scans for a few keys skip the rest.
+
+        Only small files and those that hold a key with several versions are rewritten.
+        """
+        repeated = materialize(self.read(dataset).groupBy(key).count().filter("count > 1").select(key))
+        if files := sorted({*self._small_files(dataset), *self.files_holding(dataset, repeated)}):
+            versions = self.read(dataset, files)
+            latest = versions.groupBy(key).agg(F.max_by(F.struct(*versions.columns), F.struct(*order)).alias("latest"))
+            self.commit(Rewrite(dataset, latest.select("latest.*").orderBy(key), files=files))
+
     def commit(self, *changes: Change, progress: Mapping[str, int] | None = None) -> dict[str, DataFrame]:
         """Write the changes side by side, then publish them at once. Returns what was written, read back.
 
@@ -171,19 +188,23 @@ class Store:
         self._publish({**self._datasets, **{name: entry for name, (entry, _) in written.items()}}, progress)
         return {name: rows for name, (_, rows) in written.items()}
 
+    def _small_files(self, dataset: str) -> list[str]:
+        if not (own := [path for path in self.paths(dataset) if path.startswith(f"{self.path}/")]):
+            return []
+        listing = self.spark.read.load(own, "binaryFile").filter(F.col("length") < SMALL_FILE_BYTES)
+        return [_file_path(uri) for (uri,) in listing.select("_metadata.file_path").collect()]
+
     def _write(self, change: Change) -> tuple[dict, DataFrame]:
         """The dataset's entry after the change, and the rows written for it."""
-        name, rows, kept, schema = change.dataset, change.rows, [], None
+        name, rows, kept = change.dataset, change.rows, []
         if name in self and not isinstance(change, Replace):
             rows, kept = self._reconciled(change)
-            stored = self.read(name, paths=[])
-            rows = stored.unionByName(rows, allowMissingColumns=True)
-            schema = stored.schema if isinstance(change, Rewrite) else None
+            rows = self.read(name, paths=[]).unionByName(rows, allowMissingColumns=True)
         folder = f"{self.path}/{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
         partition_by = change.partition_by if isinstance(change, Replace) else ()
         rows.write.save(folder, change.format, partitionBy=list(partition_by), ignoreNullFields=False)
         read_back = self.spark.read.load(folder, change.format, rows.schema)
-        return _entry(change.format, schema or rows.schema, [*kept, folder]), read_back
+        return _entry(change.format, rows.schema, [*kept, folder]), read_back
 
     def _reconciled(self, change: Change) -> tuple[DataFrame, list[str]]:
         """The rows to write for a change to an existing dataset, and the stored paths that stay."""
@@ -196,7 +217,9 @@ class Store:
                 survivors = self.read(name, outdated).join(rows, list(key), "left_anti")
                 return self._reconciled(Rewrite(name, survivors.unionByName(rows), files=outdated))
             case Append(key=key) if key and self.paths(name):
-                rows = rows.join(self.candidates(name, rows.select(*key)), list(key), "left_anti")
+                rows = rows.join(self.candidates(name, rows.select(*key), *key), list(key), "left_anti")
+            case AppendVersions(key=key):
+                rows = rows.sortWithinPartitions(key)
         return rows, self.paths(name)
 
     def _paths_without(self, dataset: str, outdated: set[str]) -> list[str]:
@@ -232,6 +255,33 @@ class Store:
         return bisect.bisect_left(range(beyond), True, lo=1, key=is_free) - 1
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.range(1).selectExpr(*nulls).limit(0)
+
+
+def _narrowed(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    if stored_bytes(stored) <= stored.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return stored
+    keys = materialize(keys.distinct())
+    if isinstance(keys.schema[0].dataType, IntegralType):
+        stored = stored.filter(_in_ranges_of(keys))
+    return stored.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else stored
+
+
+def _in_ranges_of(keys: DataFrame) -> Column:
+    """A test that covers the ids in the first column: their span, less its widest gaps if the keys are few."""
+    name = keys.columns[0]
+    if is_small(keys):
+        ids = np.unique(keys.select(name).dropna().toArrow()[name].to_numpy())
+        after_gaps = np.sort(np.argsort(np.diff(ids))[::-1][: PUSHED_RANGES - 1]) + 1
+        ranges = [(part[0], part[-1]) for part in np.split(ids, after_gaps) if len(part)]
+    else:
+        ranges = keys.agg(F.min(name), F.max(name)).dropna().collect()
+    return F.expr(" OR ".join(f"{name} >= {low} AND {name} <= {high}" for low, high in ranges) or "false")
+
+
 def _file_path(uri: str) -> str:
     """One spelling, which readers accept, for the escaped file addresses that Spark reports."""
     return unquote(uri).replace(":///", ":/", 1)

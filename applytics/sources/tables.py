@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from applytics.schemas import APPLICANTS, TABLES
-from applytics.sources.store import Store
+from applytics.sources.files import Files
+from applytics.sources.store import Store, no_rows
 
 
 def table_paths(spark: SparkSession, data_dir: str, name: str) -> list[str]:
@@ -23,6 +24,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(*table_paths(spark, data_dir, name))
 
 
+def has_table(spark: SparkSession, data_dir: str | None, name: str) -> bool:
+    return bool(data_dir) and all(Files(spark, path).exists(path) for path in table_paths(spark, data_dir, name)[:1])
+
+
+def optional_table(spark: SparkSession, data_dir: str | None, name: str) -> DataFrame:
+    """A table, or no rows if there is no folder or it lacks the table."""
+    return read_table(spark, data_dir, name) if has_table(spark, data_dir, name) else no_rows(spark, TABLES[name])
+
+
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of pages or uploaded files, spread for parsing."""
     return spread(read_table(spark, data_dir, name))

@@ -15,11 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 from applytics.functions.measures import SCORE_LIMITS
 from applytics.operators import records, running
 from applytics.operators.joins import lookup
-from applytics.operators.rows import first_per_key
+from applytics.operators.rows import first_per_key, last_per_key
 from applytics.plans.loading import LATEST_VERSION
 from applytics.schemas import APPLICANTS, TABLES
 from applytics.sources.scratch import materialize
-from applytics.sources.store import Append, Change, Replace, Store
+from applytics.sources.store import Append, AppendVersions, Change, Replace, Store
 from applytics.sources.tables import applicants_store
 from applytics.streaming.runner import replay, start
 
@@ -55,11 +55,12 @@ def track_statuses(delivered: DataFrame, store: Store, every: str | None = None)
 
     def step(batch: DataFrame) -> list[Change]:
         reports = batch.select("id", "status", *LATEST_VERSION).dropna(subset=["id", "status"]).distinct()
-        stored = store.read("applicants").selectExpr("p_id AS id", "status")
+        ids = materialize(batch.select("id").distinct())
+        stored = store.candidates("applicants", ids.toDF("p_id")).selectExpr("p_id AS id", "status")
         before_batch = materialize(
-            store.read("status_reports")
+            store.candidates("status_reports", ids)
             .unionByName(stored, allowMissingColumns=True)
-            .join(materialize(batch.select("id").distinct()), "id", "left_semi")
+            .join(ids, "id", "left_semi")
             .groupBy("id")
             .agg(F.max(report).alias("stored"))
         )
@@ -73,7 +74,11 @@ def track_statuses(delivered: DataFrame, store: Store, every: str | None = None)
         changes = current.filter("status != known.status").selectExpr(
             "record_no", "id", "known.status AS old_status", "status AS new_status", "scraped_at"
         )
-        return [Append("status_changes", changes), Append("status_reports", current.drop("known"))]
+        latest = last_per_key(current.drop("known"), ["id"], LATEST_VERSION)
+        return [
+            Append("status_changes", changes),
+            AppendVersions("status_reports", latest, key="id", order=LATEST_VERSION),
+        ]
 
     store.create("applicants", APPLICANTS)
     store.create("status_reports", "id long, status string, scraped_at timestamp_ntz, record_no long")

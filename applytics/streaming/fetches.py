@@ -12,7 +12,7 @@ from applytics.plans.pulls import SIGHTING, quarantine_fetched
 from applytics.schemas import APPLICANTS
 from applytics.sources.scratch import materialize
 from applytics.sources.store import Append, Change, Store, Upsert
-from applytics.sources.tables import applicants_store, read_table, spread
+from applytics.sources.tables import applicants_store, read_table, spread, table_paths
 from applytics.streaming.runner import replay, start
 
 
@@ -67,8 +67,10 @@ def stream_pull_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Stream the fetched pages into the table, adding each unseen post exactly once, and return the rows added."""
     store = applicants_store(spark, data_dir, out_dir)
     replay(data_dir, "pull_pages", "fetch_id", store, ingest_pages)
-    written = store.read("applicants", [path for path in store.paths("applicants") if path.startswith(store.path)])
-    return written.join(read_table(spark, data_dir, "applicants"), "p_id", "left_anti")
+    paths, original = set(store.paths("applicants")), set(table_paths(spark, data_dir, "applicants"))
+    written = store.read("applicants", sorted(paths - original))
+    # Only a merge by another job can have moved original rows into the store's own files.
+    return written if original <= paths else written.join(read_table(spark, data_dir, "applicants"), "p_id", "left_anti")
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

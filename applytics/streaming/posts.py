@@ -15,7 +15,7 @@ from applytics.operators.scorecard import METRIC_KEY, STANDING_QUESTIONS, Questi
 from applytics.plans.loading import LATEST_VERSION, quarantine_records
 from applytics.schemas import APPLICANTS, TABLES
 from applytics.sources.scratch import materialize
-from applytics.sources.store import Append, Change, Replace, Store, Upsert
+from applytics.sources.store import AppendVersions, Change, Replace, Store
 from applytics.sources.tables import applicants_store
 from applytics.streaming.runner import replay, start
 
@@ -25,17 +25,25 @@ _ASKED_ABOUT = StructType([field for field in _VERSIONED if field.name not in ("
 
 
 def upsert_records(delivered: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep the latest version of every post in ``posts``, however late or often its records arrive."""
+    """Keep the latest version of every post, however late or often its records arrive; see :func:`current_posts`.
+
+    A batch only appends its newer versions to ``posts``. Compaction drops the ones that they replace.
+    """
 
     def step(batch: DataFrame) -> list[Change]:
-        stored = store.candidates("posts", batch.selectExpr("id AS p_id")).select("p_id", *_VERSION)
-        newer = materialize(_newer_versions(records.typed(batch, *_VERSION), stored).drop("replaced"))
-        return [Upsert("posts", newer, key=["p_id"]), quarantine_records(batch)]
+        known = store.candidates("posts", batch.selectExpr("id AS p_id"), "p_id", *_VERSION)
+        newer = _newer_versions(records.typed(batch, *_VERSION), last_per_key(known, ["p_id"], LATEST_VERSION))
+        return [_logged("posts", newer.drop("replaced")), quarantine_records(batch)]
 
     store.create("posts", _VERSIONED)
     return start(delivered, store, "upsert_records", step, every)
 
 
+def current_posts(store: Store) -> DataFrame:
+    """One row per post of :func:`upsert_records`, at any time between compactions."""
+    return last_per_key(store.read("posts"), ["p_id"], LATEST_VERSION)
+
+
 def maintain_scorecard(
     delivered: DataFrame, store: Store, every: str | None = None, questions: Questions = STANDING_QUESTIONS
 ) -> StreamingQuery:
@@ -57,7 +65,8 @@ def maintain_scorecard(
     def step(batch: DataFrame) -> list[Change]:
         ids = materialize(batch.selectExpr("id AS p_id").distinct())
         # A post of the table has nulls for its version, so any streamed record is later.
-        versions = store.read("post_versions").unionByName(store.read("applicants"), allowMissingColumns=True)
+        streamed, loaded = store.candidates("post_versions", ids), store.candidates("applicants", ids)
+        versions = streamed.unionByName(loaded, allowMissingColumns=True)
         versions = versions.select(*_ASKED_ABOUT.names).join(ids, "p_id", "left_semi")
         stored = last_per_key(versions, ["p_id"], LATEST_VERSION)
         newer = materialize(_newer_versions(records.typed(batch, *_VERSION).select(*_ASKED_ABOUT.names), stored))
@@ -72,13 +81,13 @@ def maintain_scorecard(
         # Withdrawing an absurdly large score would leave mostly rounding error, so then all posts are tallied anew.
         if current.filter("isnan(total) OR turnover > 1000 * abs(total)").first():
             current = recount(store.read("post_versions").union(added))
-        return [Append("post_versions", added), *published(current)]
+        return [_logged("post_versions", added), *published(current)]
 
     store.create("applicants", APPLICANTS)
     store.create("post_versions", _ASKED_ABOUT)
-    table_state = "tallies of " + hashlib.sha256(repr((questions, store.paths("applicants"))).encode()).hexdigest()
-    if not store.has_reached(table_state, 0):
-        store.commit(*published(recount(store.read("post_versions"))), progress={table_state: 0})
+    state = int.from_bytes(hashlib.sha256(repr((questions, store.paths("applicants"))).encode()).digest()[:7])
+    if store.progress_of("tallied state") != state:
+        store.commit(*published(recount(store.read("post_versions"))), progress={"tallied state": state})
     return start(delivered, store, "maintain_scorecard", step, every)
 
 
@@ -86,6 +95,7 @@ def stream_record_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     """Maintain the latest version of every post from a stream of records, and return the table."""
     store = Store(spark, out_dir)
     replay(data_dir, "raw_records", "record_no", store, upsert_records)
+    store.fold("posts", "p_id", LATEST_VERSION)
     return store.read("posts")
 
 
@@ -96,6 +106,10 @@ def stream_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return store.read("scorecard")
 
 
+def _logged(dataset: str, versions: DataFrame) -> AppendVersions:
+    return AppendVersions(dataset, versions, key="p_id", order=LATEST_VERSION)
+
+
 def _newer_versions(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """Each post's latest arrival, if it is later than the stored version, with the stored row that it ``replaced``."""
     latest = last_per_key(arrived, ["p_id"], LATEST_VERSION)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import posixpath
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from applytics.schemas import TABLES
+from applytics.session import BATCH_BYTES, size_limit
 from applytics.sources.files import Files
-from applytics.sources.scratch import scratch_scope
-from applytics.sources.store import Change, Replace, Store
-from applytics.sources.tables import read_table
+from applytics.sources.scratch import scratch_scope, stored_bytes
+from applytics.sources.store import AppendVersions, Change, Replace, Store
+from applytics.sources.tables import read_table, table_paths
 
 log = logging.getLogger(__name__)
 
 BATCHES_PER_COMPACTION = 25
-REPLAY_DELIVERIES = 3
+FEWEST_DELIVERIES = 3
 
 
 def read_landing(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -46,9 +49,11 @@ def start(
         with scratch_scope():
             changes = step(batch)
             store.commit(*changes, progress={writer: batch_no})
-        if (batch_no + 1) % BATCHES_PER_COMPACTION == 0:
-            for grown in (change.dataset for change in changes if not isinstance(change, Replace)):
-                store.compact(grown)
+            for change in changes if (batch_no + 1) % BATCHES_PER_COMPACTION == 0 else ():
+                if isinstance(change, AppendVersions):
+                    store.fold(change.dataset, change.key, change.order)
+                elif not isinstance(change, Replace):
+                    store.compact(change.dataset)
 
     sink = stream.writeStream.outputMode("update").foreachBatch(commit)
     sink = sink.trigger(processingTime=every) if every else sink.trigger(availableNow=True)
@@ -56,32 +61,45 @@ def start(
 
 
 def replay(
-    data_dir: str,
-    table: str,
-    order: str,
-    store: Store,
-    job: Callable[[DataFrame, Store], StreamingQuery],
-    deliveries: int = REPLAY_DELIVERIES,
+    data_dir: str, table: str, order: str, store: Store, job: Callable[[DataFrame, Store], StreamingQuery]
 ) -> None:
     """Feed a stored table to a streaming job, to backfill it from history.
 
-    The table lands in a few deliveries of about equal size, in rising ``order``, and the job drains
-    each before the next one lands. A replay that was stopped goes on where it was; a store takes
-    one replay of a table, and later rows should land in a watched folder.
+    The table lands in deliveries of about ``spark.applytics.batchBytes`` at most, in rising ``order``, and the job
+    drains each before the next one lands. A replay that was stopped goes on where it was. If the table has
+    changed since the last one, the rows that have not landed yet, going by its first column, follow as late arrivals.
     """
     spark, staged, landing = store.spark, f"replay_{table}", f"{store.path}/landing/{table}"
-    if staged not in store:
-        rows = read_table(spark, data_dir, table)
-        fractions = [part / deliveries for part in range(1, deliveries + 1)]
-        borders = rows.agg(F.percentile_approx(order, fractions, 100)).first()[0] or []
-        delivery = sum(((F.col(order) > border).cast("int") for border in borders[:-1]), F.lit(0))
-        store.commit(Replace(staged, rows.withColumn("delivery", delivery), partition_by=["delivery"]))
-
     files = Files(spark, landing)
     files.make_folder(landing)
-    arrivals = read_landing(spark, landing, table)
-    waiting = [f"{store.paths(staged)[0]}/delivery={number}" for number in range(deliveries)]
-    for number, folder in enumerate(waiting):
-        if files.exists(folder):
-            files.move(folder, f"{landing}/delivery-{number}")
+    arrivals, rows = read_landing(spark, landing, table), read_table(spark, data_dir, table)
+    n_deliveries = max(FEWEST_DELIVERIES, -(-stored_bytes(rows) // size_limit(spark, BATCH_BYTES)))
+
+    def deliver_staged() -> None:
+        [folder] = store.paths(staged)
+        for number in range(store.progress_of(f"deliveries of {table}")):
+            if files.exists(waiting := f"{folder}/delivery={number}"):
+                files.move(waiting, f"{landing}/{posixpath.basename(folder)}-{number}")
+                job(arrivals, store).awaitTermination()
+
+    if staged in store or rows.isEmpty():
         job(arrivals, store).awaitTermination()
+    if staged in store:
+        deliver_staged()
+        landed = spark.read.schema(rows.schema).parquet(landing, recursiveFileLookup=True)
+        rows = rows.join(landed.select(rows.columns[0]), rows.columns[0], "left_anti")
+    if not store.has_reached(state := f"replay of {_fingerprint(spark, data_dir, table)}", 0):
+        delivery = Replace(staged, _in_deliveries(rows, order, n_deliveries), partition_by=["delivery"])
+        store.commit(delivery, progress={state: n_deliveries, f"deliveries of {table}": n_deliveries})
+        deliver_staged()
+
+
+def _in_deliveries(rows: DataFrame, order: str, n_deliveries: int) -> DataFrame:
+    fractions = [part / n_deliveries for part in range(1, n_deliveries)]
+    borders = rows.agg(F.percentile_approx(order, fractions, 30 * n_deliveries)).first()[0] or [0]
+    return rows.withColumn("delivery", F.size(F.filter(F.lit(borders), lambda border: border < F.col(order))))
+
+
+def _fingerprint(spark: SparkSession, data_dir: str, table: str) -> str:
+    paths = table_paths(spark, data_dir, table)
+    return hashlib.sha256(repr([(path, Files(spark, path).fingerprint(path)) for path in paths]).encode()).hexdigest()

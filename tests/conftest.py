@@ -24,6 +24,12 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("tables", metafunc.config.getoption("--tables").split(","), indirect=True, scope="session")
 
 
+def given_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return Tables(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
@@ -54,7 +60,7 @@ def tables(request, tmp_path_factory):
         return Tables.write(tmp_path_factory.mktemp("sparse"), **awkward.build_sparse())
     if request.param == "empty":
         return Tables.write(tmp_path_factory.mktemp("empty"))
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return given_tables(request.param)
 
 
 @pytest.fixture(scope="session")
@@ -64,7 +70,7 @@ def awkward_tables(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_tables():
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture
@@ -114,3 +120,18 @@ def stop_at(monkeypatch):
         monkeypatch.setattr(Files, "create_text", dying)
 
     return arrange
+
+
+@pytest.fixture
+def count_jobs(spark, request):
+    """``count_jobs(action)`` is the number of Spark jobs that the action starts."""
+
+    def count(action):
+        spark.sparkContext.setJobGroup(request.node.name, "")
+        try:
+            action()
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(request.node.name))
+
+    return count

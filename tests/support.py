@@ -67,7 +67,7 @@ def record(record_no, post_id, batch_id=1, hour=0, **fields):
 
 def tuples(rows, *columns):
     """A DataFrame's rows as sorted tuples."""
-    return sorted(map(tuple, (rows.select(*columns) if columns else rows).collect()), key=_sort_key)
+    return sorted(map(tuple, (rows.select(*columns) if columns else rows).collect()), key=sort_key)
 
 
 def assert_same_rows(actual, expected):
@@ -75,13 +75,13 @@ def assert_same_rows(actual, expected):
     expected = list(expected)
     if expected:
         assert actual.columns == list(expected[0])
-    got, wanted = tuples(actual), sorted((tuple(row.values()) for row in expected), key=_sort_key)
+    got, wanted = tuples(actual), sorted((tuple(row.values()) for row in expected), key=sort_key)
     differing = [pair for pair in zip(got, wanted) if not all(map(_same, *pair))]
     assert not differing, "{} rows differ, the first:\ngot    {}\nwanted {}".format(len(differing), *differing[0])
     assert len(got) == len(wanted)
 
 
-def _sort_key(row):
+def sort_key(row):
     return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]
 
 

@@ -1,13 +1,21 @@
 """Streams give the same result however they are cut, repeated, stopped and restarted."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from applytics.operators.pulls import fetched_records
+from applytics.operators.scorecard import Questions
 from applytics.plans.loading import append_new
+from applytics.plans.pulls import SIGHTING, quarantine_fetched
+from applytics.session import BATCH_BYTES
 from applytics.sources.store import Store
-from applytics.streaming import events, fetches, posts
+from applytics.streaming import events, fetches, posts, runner
 from applytics.streaming.runner import read_landing
+from tests.brute.basics import to_post
+from tests.brute.uploads import envelope
 from tests.support import Tables, arrow_table, assert_same_rows, frame, record, tuples
 from tests.test_results import JOBS, expected_rows
 
@@ -27,12 +35,28 @@ def deliver(spark, store, tmp_path):
     return run
 
 
+def expected_quarantines(name, tables):
+    """Per quarantine of a stream, the columns that tell its rows apart and their values."""
+    if name == "stream_record_upsert":
+        return {"rejected_records": (["record_no"], {(r["record_no"],) for r in tables["raw_records"] if not to_post(r)})}
+    if name == "stream_standardize_files":
+        unusable = []
+        for file in tables["record_files"]:
+            shape, items = envelope(file["payload"])
+            places = [n for n, item in enumerate(items, start=1) if not isinstance(item, dict)]
+            unusable += [(file["file_id"], n) for n in (places if shape in ("list", "rows") else [0])]
+        return {"rejected_uploads": (["file_id", "row_no"], unusable)}
+    return {}
+
+
 @pytest.mark.parametrize(
     "name, batch_no, published",
     [
         ("stream_daily_intake", 0, True),
         ("stream_fetch_health", 0, True),
         ("stream_pull_ingest", 1, False),
+        ("stream_record_upsert", 1, True),
+        ("stream_score_alerts", 2, False),
         ("stream_scorecard", 1, True),
         ("stream_standardize_files", 0, True),
         ("stream_status_changes", 1, False),
@@ -45,12 +69,47 @@ def test_a_stream_that_dies_around_a_commit_loses_and_doubles_nothing(
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         JOBS[name](spark, awkward_tables.folder, store.path)
     assert_same_rows(JOBS[name](spark, awkward_tables.folder, store.path), expected_rows(name, awkward_tables))
+    for dataset, (columns, wanted) in expected_quarantines(name, awkward_tables).items():
+        assert tuples(Store(spark, store.path).read(dataset), *columns) == sorted(wanted) != []
+
+
+def test_a_replay_takes_up_rows_added_since_and_bounds_its_batches(spark, store, tmp_path, configure):
+    offences = [record(number, number, gre="400") for number in range(60)]
+    for n_rows in (1, 60, 60):
+        folder = Tables.write(tmp_path / "tables", raw_records=offences[:n_rows]).folder
+        configure({BATCH_BYTES: str((tmp_path / "tables" / "raw_records.parquet").stat().st_size // 4 + 1)})
+        assert tuples(events.stream_score_alerts(spark, folder, store.path), "id") == [(n,) for n in range(n_rows)]
+    deliveries = (tmp_path / "the store" / "landing" / "raw_records").iterdir()
+    assert sorted(pq.read_table(folder).num_rows for folder in deliveries) == [1, 14, 15, 15, 15]
+
+
+def test_the_streamed_scorecard_is_tallied_anew_whenever_the_questions_change(deliver):
+    arrivals = [record(1, 1, term="Fall 2026"), record(2, 2, term="Fall 2025"), record(3, 3, term="Fall 2025")]
+    for term, rows, wanted in (("Fall 2026", arrivals, 1), ("Fall 2025", [], 2), ("Fall 2026", [], 1)):
+        store = deliver(partial(posts.maintain_scorecard, questions=Questions(term=term)), rows)
+        assert dict(tuples(store.read("scorecard"), "metric", "value"))["term_entries"] == wanted
+
+
+@pytest.mark.parametrize("job, log", [(posts.upsert_records, "posts"), (events.track_statuses, "status_reports")])
+def test_a_batch_only_appends_to_its_log_and_compaction_leaves_one_row_per_post(deliver, monkeypatch, job, log):
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 3)
+    first = deliver(job, [record(1, 1), record(2, 2)])
+    second = deliver(job, [record(3, 1, hour=1)])
+    assert first.files(log) < second.files(log)
+    assert tuples(deliver(job, [record(4, 1, hour=2)]).read(log), "record_no") == [(2,), (4,)]
+
+
+def test_streamed_pages_are_quarantined_like_pulled_ones(spark, store, awkward_tables):
+    fetches.stream_pull_ingest(spark, awkward_tables.folder, store.path)
+    pulled = fetched_records(frame(spark, "pull_pages", awkward_tables["pull_pages"]))
+    for change in quarantine_fetched(pulled):
+        assert tuples(Store(spark, store.path).read(change.dataset), *SIGHTING) == tuples(change.rows, *SIGHTING) != []
 
 
 def test_an_older_version_that_arrives_later_replaces_nothing(deliver):
     deliver(posts.upsert_records, [record(5, 1, hour=9), record(6, 2, hour=9)])
     store = deliver(posts.upsert_records, [record(7, 1, hour=8), record(4, 1, hour=9), record(8, 2, hour=9)])
-    assert tuples(store.read("posts"), "p_id", "record_no") == [(1, 5), (2, 8)]
+    assert tuples(posts.current_posts(store), "p_id", "record_no") == [(1, 5), (2, 8)]
 
 
 def test_an_edit_withdraws_what_the_older_version_contributed(deliver, tmp_path):
