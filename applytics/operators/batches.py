@@ -7,71 +7,101 @@ All others are decided by one aggregation. A *claim* is a batch's bid for one id
 
 from __future__ import annotations
 
-from itertools import groupby
+from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from applytics.operators import records, running
+from applytics.operators.clusters import with_component
 from applytics.operators.joins import lookup
 from applytics.session import LOCAL_CLAIMS, size_limit
-from applytics.sources.scratch import materialize
+from applytics.sources.scratch import materialize, release, scratch_scope
 
 COMMITTED = "committed"
 
+_LOSERS_PER_BATCH = 10_000
+
 
 def batch_outcomes(delivered: DataFrame, posts: DataFrame) -> DataFrame:
     """Per batch: its size, its outcome, and the row count and greatest id of ``posts`` after it."""
-    claims = materialize(
-        delivered.groupBy("batch_id", "id").agg(F.count("*").alias("n_rows"), F.max(records.is_bad()).alias("is_bad"))
-    )
-    shared = materialize(
-        claims.filter(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.count("*").alias("n_batches"))
-        .join(posts.select(F.col("p_id").alias("id"), F.lit(True).alias("is_stored")), "id", "left")
-        .filter("is_stored OR n_batches > 1")
-    )
-    claims = lookup(claims, shared, ["id"], spread_by="batch_id")
-    fault = (
-        F.when(F.max("is_bad"), "bad_value")
-        .when(F.max("n_rows") > 1, "repeated_id")
-        .when(F.max("is_stored"), "stored_id")
-    )
-    batches = materialize(
-        claims.groupBy("batch_id").agg(
-            F.sum("n_rows").alias("n_records"), F.max("id").alias("top_id"), fault.alias("fault")
+    return with_table_state(decide(delivered, posts))
+
+
+def decide(delivered: DataFrame, posts: DataFrame) -> DataFrame:
+    """A stored table of each batch's ``n_records``, ``top_id`` and ``outcome``.
+
+    The ``posts`` that are there already count as a committed batch with a null id, which comes first.
+    """
+    with scratch_scope() as keep:
+        claims = delivered.groupBy("batch_id", "id")
+        claims = materialize(claims.agg(F.count("*").alias("n_rows"), F.max(records.is_bad()).alias("is_bad")))
+        stored = posts.selectExpr("p_id AS id", "1L AS n_rows")
+        shared = materialize(
+            claims.unionByName(stored, allowMissingColumns=True)
+            .groupBy("id")
+            .agg(F.count("*").alias("n_claims"), F.max(F.col("batch_id").isNull()).alias("is_stored"))
+            .filter("id IS NOT NULL AND n_claims > 1")
+        )
+        claims = lookup(claims, shared, ["id"], spread_by="batch_id")
+        fault = (
+            F.when(F.max("is_bad"), "bad_value")
+            .when(F.max("n_rows") > 1, "repeated_id")
+            .when(F.max("is_stored"), "stored_id")
+        )
+        batches = materialize(
+            claims.unionByName(stored, allowMissingColumns=True)
+            .groupBy("batch_id")
+            .agg(F.sum("n_rows").alias("n_records"), F.max("id").alias("top_id"), fault.alias("fault"))
+        )
+        contested, valid = claims.filter("NOT is_stored").select("batch_id", "id"), batches.filter("fault IS NULL")
+        beaten = _beaten(materialize(lookup(contested, valid, ["batch_id"], spread_by="id", how="left_semi")))
+        decided = batches.join(beaten.withColumn("lost", F.lit("stored_id")), "batch_id", "left")
+        outcome = F.coalesce("fault", "lost", F.lit(COMMITTED)).alias("outcome")
+        return keep(materialize(decided.select("batch_id", "n_records", "top_id", outcome)))
+
+
+def with_table_state(decided: DataFrame) -> DataFrame:
+    """The batches of :func:`decide`, each with the ``table_rows`` and ``max_id`` that it leaves."""
+    is_committed = F.col("outcome") == COMMITTED
+    rows_added, top_added = F.when(is_committed, F.col("n_records")).otherwise(0), F.when(is_committed, F.col("top_id"))
+    before = {"rows_before": running.total(rows_added), "top_before": running.greatest(top_added)}
+    return (
+        running.with_running(decided, [], ["batch_id"], **before)
+        .filter(F.col("batch_id").isNotNull())
+        .select(
+            "batch_id",
+            "n_records",
+            "outcome",
+            (F.col("rows_before") + rows_added).alias("table_rows"),
+            F.greatest("top_before", top_added).alias("max_id"),
         )
     )
-    valid = batches.filter(F.col("fault").isNull())
-    contested = claims.filter("n_batches > 1").select("batch_id", "id")
-    beaten = _beaten(lookup(contested, valid, ["batch_id"], spread_by="id", how="left_semi"))
-    decided = batches.join(beaten.withColumn("lost", F.lit("stored_id")), "batch_id", "left")
-    return _with_table_state(decided.withColumn("outcome", F.coalesce("fault", "lost", F.lit(COMMITTED))), posts)
 
 
 def _beaten(claims: DataFrame) -> DataFrame:
     """The batches that lose an id to an earlier batch which commits.
 
-    A batch that is first in line for all its ids wins, and its rivals lose; that settles most of them
-    side by side. But a chain of overlapping batches gives way only two at a time, so each pass
-    also sweeps through a bounded number of the earliest claims that are still open.
+    A batch that is first in line for all its ids wins, and its rivals lose; that settles most of them at once.
+    But a chain of overlapping batches gives way only two at a time. So each pass also splits the open batches
+    into components that share no id, and one task per component sweeps a bounded number of its earliest claims.
     """
-    spark, limit = claims.sparkSession, size_limit(claims.sparkSession, LOCAL_CLAIMS)
-    claims, beaten = materialize(claims), claims.select("batch_id").limit(0)
-    while True:
-        queued = _queues(claims)
-        unopposed = queued.groupBy("batch_id").agg(F.min("first_batch").alias("first")).filter("first = batch_id")
-        losers, claims = _settle(queued.drop("first_batch"), unopposed)
-        beaten = beaten.union(losers)
-
-        earliest = claims.orderBy("batch_id").limit(limit + 1).collect()
-        if len(earliest) <= limit:
-            return beaten.union(_sweep(spark, earliest).filter("has_lost").select("batch_id"))
-        whole_batches = [claim for claim in earliest if claim.batch_id < earliest[-1].batch_id]
-        losers, claims = _settle(claims, _sweep(spark, whole_batches).filter("NOT has_lost"))
-        beaten = beaten.union(losers)
+    limit, beaten = size_limit(claims.sparkSession, LOCAL_CLAIMS), claims.select("batch_id").limit(0)
+    while not claims.select(F.lit(0)).coalesce(1).offset(limit).isEmpty():
+        with scratch_scope() as keep:
+            queued = materialize(_queues(claims))
+            unopposed = queued.groupBy("batch_id").agg(F.min("first_batch").alias("first")).filter("first = batch_id")
+            outrun, queued = _settle(queued, unopposed)
+            earliest = materialize(_earliest_of_each_component(queued, limit))
+            losers = _sweep(earliest.repartition("component"))
+            swept, queued = _settle(queued, earliest.select("batch_id").subtract(losers))
+            beaten = beaten.union(keep(materialize(outrun.union(swept))))
+            release(claims)
+            claims = keep(queued)
+    return beaten.union(_sweep(claims.withColumn("component", F.lit(0)).coalesce(1)))
 
 
 def _queues(claims: DataFrame) -> DataFrame:
@@ -79,13 +109,23 @@ def _queues(claims: DataFrame) -> DataFrame:
     rivals = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "batch_id")) for seed in range(2)))
     queues = claims.groupBy("id").agg(F.min("batch_id").alias("first_batch"), rivals.alias("rivals_digest"))
     distinct = materialize(queues.groupBy("first_batch", "rivals_digest").agg(F.min("id").alias("id")))
-    return lookup(claims, distinct.drop("rivals_digest"), ["id"], spread_by="batch_id", how="inner")
+    bids = claims.select("batch_id", "id")
+    return lookup(bids, distinct.drop("rivals_digest"), ["id"], spread_by="batch_id", how="inner")
+
+
+def _earliest_of_each_component(queued: DataFrame, limit: int) -> DataFrame:
+    """The claims, with their ``component``, of as many of its first batches as have at most ``limit`` together."""
+    batches = queued.groupBy("batch_id").agg(F.count("*").alias("n_claims")).withColumn("node", F.col("batch_id"))
+    placed = with_component(batches, queued.selectExpr("batch_id AS node", "first_batch AS other").distinct())
+    counted = running.with_running(placed, ["component"], ["batch_id"], n_before=running.total("n_claims"))
+    due = materialize(counted.filter(F.col("n_before") + F.col("n_claims") <= limit).select("batch_id", "component"))
+    return lookup(queued, due, ["batch_id"], spread_by="id", how="inner")
 
 
 def _settle(claims: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The batches that lose an id to one of the winners, and the claims of those that are still undecided."""
     won = lookup(claims, materialize(winners), ["batch_id"], spread_by="id", how="left_semi")
-    taken = materialize(won.withColumnRenamed("batch_id", "winner"))
+    taken = materialize(won.selectExpr("id", "batch_id AS winner"))
     decided = materialize(
         lookup(claims, taken, ["id"], spread_by="batch_id", how="inner")
         .groupBy("batch_id")
@@ -95,28 +135,21 @@ def _settle(claims: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame
     return decided.filter("has_lost").select("batch_id"), materialize(still_open)
 
 
-def _sweep(spark: SparkSession, claims_in_order: list[Row]) -> DataFrame:
-    """Whether each batch ``has_lost``, deciding one after the other."""
-    taken, has_lost = set(), {}
-    for batch_id, claims in groupby(claims_in_order, key=lambda claim: claim.batch_id):
-        ids = {claim.id for claim in claims}
-        has_lost[batch_id] = not taken.isdisjoint(ids)
-        if not has_lost[batch_id]:
-            taken |= ids
-    columns = {"batch_id": pa.array(has_lost.keys(), pa.int64()), "has_lost": pa.array(has_lost.values(), pa.bool_())}
-    return spark.createDataFrame(pa.table(columns))
+def _sweep(claims: DataFrame) -> DataFrame:
+    """The batches that lose when each task decides the batches of its components one after the other."""
 
+    def losers(parts: Iterator[pa.RecordBatch]) -> Iterator[int]:
+        rows = (row for part in parts for row in zip(*part.to_pydict().values()))
+        for _, of_component in groupby(rows, itemgetter(0)):
+            taken = set()
+            for batch_id, of_batch in groupby(of_component, itemgetter(1)):
+                if taken.isdisjoint(ids := {post_id for _, _, post_id in of_batch}):
+                    taken |= ids
+                else:
+                    yield batch_id
 
-def _with_table_state(batches: DataFrame, posts: DataFrame) -> DataFrame:
-    stored_rows, stored_mark = posts.agg(F.count("*"), F.max("p_id")).first()
-    is_committed = F.col("outcome") == COMMITTED
-    rows_added, top_added = F.when(is_committed, F.col("n_records")).otherwise(0), F.when(is_committed, F.col("top_id"))
-    return running.with_running(
-        batches, [], ["batch_id"], rows_before=running.total(rows_added), top_before=running.greatest(top_added)
-    ).select(
-        "batch_id",
-        "n_records",
-        "outcome",
-        (F.col("rows_before") + rows_added + stored_rows).alias("table_rows"),
-        F.greatest("top_before", top_added, F.lit(stored_mark).cast("long")).alias("max_id"),
-    )
+    def sweep(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"batch_id": list(ids)}) for ids in batched(losers(parts), _LOSERS_PER_BATCH))
+
+    ordered = claims.select("component", "batch_id", "id").sortWithinPartitions("component", "batch_id")
+    return ordered.mapInArrow(sweep, "batch_id long")

@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from applytics.operators import batches, records
 from applytics.operators.joins import lookup
-from applytics.operators.rows import first_per_key
+from applytics.operators.rows import first_per_key, last_per_key
 from applytics.schemas import APPLICANTS, RECORD
 from applytics.sources.json_files import read_records, with_json_keys
 from applytics.sources.scratch import materialize
@@ -52,25 +52,25 @@ def reseed(delivered: DataFrame, store: Store, schema: StructType = APPLICANTS)
 def merge_latest(delivered: DataFrame, store: Store) -> DataFrame:
     """Let the latest good record of each post replace the stored one, and return the table with each post's ``action``.
 
-    Only the files that hold a delivered id are merged and rewritten.
+    Changes are found by id and digest. New posts are appended, and only files that hold an updated one are rewritten.
     """
     store.create("applicants", APPLICANTS)
-    touched = store.files_holding("applicants", delivered.selectExpr("id AS p_id").distinct())
-    untouched = store.read("applicants", sorted(store.files("applicants") - set(touched)))
-    content = F.struct(*APPLICANTS.names[1:])
-    traces = [column for column in untouched.columns if column not in APPLICANTS.names]
-    old = store.read("applicants", touched).select("p_id", content.alias("old"), *traces)
-    latest_content = F.max_by(content, F.struct(*LATEST_VERSION))
-    new = records.typed(delivered, *LATEST_VERSION).groupBy("p_id").agg(latest_content.alias("new"))
-    merged = old.join(new, "p_id", "full").selectExpr(
-        "*",
-        "coalesce(new, old) AS content",
-        """CASE WHEN new IS NULL THEN 'kept' WHEN old IS NULL THEN 'inserted'
-                WHEN new = old THEN 'unchanged' ELSE 'updated' END AS action""",
+    versions = records.typed(delivered, *LATEST_VERSION)
+    latest = materialize(last_per_key(versions, ["p_id"], LATEST_VERSION).drop(*LATEST_VERSION))
+    stored = store.candidates("applicants", latest.select("p_id"))
+    traces = [column for column in stored.columns if column not in APPLICANTS.names]
+    action = "CASE WHEN old IS NULL THEN 'inserted' WHEN new = old THEN 'unchanged' ELSE 'updated' END AS action"
+    actions = materialize(
+        latest.select("p_id", records.content_digest().alias("new"))
+        .join(stored.select("p_id", records.content_digest().alias("old"), *traces), "p_id", "left")
+        .selectExpr("p_id", action, *traces)
     )
-    rewrite = Rewrite("applicants", merged.select("p_id", "content.*", *traces, "action"), files=touched)
-    written = store.commit(rewrite, quarantine_records(delivered))["applicants"]
-    return written.unionByName(untouched.withColumn("action", F.lit("kept")))
+    updated = actions.filter("action = 'updated'").select("p_id")
+    outdated = store.files_holding("applicants", updated)
+    survivors = store.read("applicants", outdated).join(updated, "p_id", "left_anti")
+    changed = latest.join(actions.filter("action != 'unchanged'"), "p_id").drop("action")
+    store.commit(Rewrite("applicants", survivors.unionByName(changed), files=outdated), quarantine_records(delivered))
+    return store.read("applicants").join(actions.select("p_id", "action"), "p_id", "left").fillna({"action": "kept"})
 
 
 def load_batches_strictly(delivered: DataFrame, store: Store) -> DataFrame:
@@ -82,10 +82,10 @@ def load_batches_strictly(delivered: DataFrame, store: Store) -> DataFrame:
     store.create("applicants", APPLICANTS)
     if "batch_log" in store:
         delivered = lookup(delivered, store.read("batch_log"), ["batch_id"], spread_by="record_no", how="left_anti")
-    outcomes = materialize(batches.batch_outcomes(delivered, store.read("applicants")))
-    committed = outcomes.filter(F.col("outcome") == batches.COMMITTED)
-    accepted = lookup(delivered, committed, ["batch_id"], spread_by="record_no", how="left_semi")
-    store.commit(Append("applicants", records.typed(accepted)), Append("batch_log", outcomes))
+    decided = batches.decide(delivered, store.read("applicants"))
+    judged = lookup(delivered, decided, ["batch_id"], spread_by="record_no", how="inner")
+    accepted = records.typed(judged.filter(F.col("outcome") == batches.COMMITTED))
+    store.commit(Append("applicants", accepted), Append("batch_log", batches.with_table_state(decided)))
     return store.read("batch_log")
 
 
@@ -120,7 +120,7 @@ def bulk_load_json(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     store = Store(spark, out_dir)
     delivered = read_table(spark, data_dir, "raw_records").select("record_no", *RECORD.names)
     store.commit(Replace("staged_records", with_json_keys(delivered), "json"))
-    append_new(read_records(spark, store.paths("staged_records")), store)
+    append_new(materialize(read_records(spark, store.paths("staged_records"))), store)
     return store.read("applicants")
 
 
