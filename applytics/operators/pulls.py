@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from applytics.operators import pages, records, running
-from applytics.operators.joins import lookup
 from applytics.operators.rows import first_per_key
 from applytics.sources.scratch import materialize
 
@@ -20,7 +19,8 @@ HTTP_OK = 200
 
 def greatest_id(posts: DataFrame) -> int | None:
     """The table's high-water mark; None if it is empty."""
-    return posts.agg(F.max("p_id")).first()[0]
+    greatest = posts.select("p_id").orderBy(F.desc("p_id")).first()
+    return greatest and greatest.p_id
 
 
 def fetched_entries(fetches: DataFrame) -> DataFrame:
@@ -42,22 +42,31 @@ def page_plan(entries: DataFrame, stored_mark: int | None) -> DataFrame:
     The latest fetch of a page counts. A bad page voids its pull. A good pull reads up to and
     including the first page that is short or holds a known post.
     """
-    latest = materialize(_latest_fetches(entries))
-    pulls = latest.groupBy("pull_id").agg(F.max("is_bad").alias("is_void"), F.max(F.array_max("ids")).alias("top_id"))
-    seen_before = running.greatest(F.when(~F.col("is_void"), F.col("top_id")))
-    marks = running.with_running(pulls, [], ["pull_id"], seen=seen_before).select(
-        "pull_id", "is_void", F.greatest("seen", F.lit(stored_mark).cast("long")).alias("mark")
-    )
-    counted = (
-        lookup(latest, materialize(marks), ["pull_id"], spread_by="page")
-        .withColumn("n_old", F.size(F.filter("ids", lambda post_id: post_id <= F.col("mark"))).cast("long"))
-        .withColumn("n_new", F.size("ids") - F.col("n_old"))
+    known = F.lit(stored_mark).cast("long")
+
+    def walk(fetched: DataFrame, accumulate: running.Accumulate) -> DataFrame:
+        # Only a pull's last page passes its greatest id on, so that the pull's own pages do not see it.
+        passed_on = F.when(~F.col("is_void") & (F.col("page") == F.col("last_page")), F.col("top_id"))
+        counted = (
+            accumulate(fetched, seen=running.greatest(passed_on))
+            .withColumn("mark", F.greatest("seen", known))
+            .withColumn("n_old", F.size(F.filter("ids", lambda post_id: post_id <= F.col("mark"))).cast("long"))
+            .withColumn("n_new", F.size("ids") - F.col("n_old"))
+        )
+        stops = (F.col("n_entries") < pages.ENTRIES_PER_PAGE) | (F.col("n_old") > 0)
+        walked = accumulate(counted, stopped_pull=running.greatest(F.when(stops, F.col("pull_id"))))
+        return walked.withColumn("is_read", ~F.col("is_void") & ~F.col("stopped_pull").eqNullSafe(F.col("pull_id")))
+
+    described = running.with_running(
+        _latest_fetches(entries),
+        ["pull_id"],
+        ["page"],
+        is_void=running.grand_greatest("is_bad"),
+        top_id=running.grand_greatest(F.array_max("ids")),
+        last_page=running.grand_greatest("page"),
     )
-    stopping = counted.filter((F.col("n_entries") < pages.ENTRIES_PER_PAGE) | (F.col("n_old") > 0))
-    stops = materialize(stopping.groupBy("pull_id").agg(F.min("page").alias("last_page")))
-    is_read = ~F.col("is_void") & F.coalesce(F.col("page") <= F.col("last_page"), F.lit(True))
-    planned = lookup(counted, stops, ["pull_id"], spread_by="page").withColumn("is_read", is_read)
-    return planned.drop("ids", "is_bad", "last_page")
+    plan = running.in_order(described, [], ["pull_id", "page"], walk)
+    return materialize(plan.drop("ids", "is_bad", "top_id", "last_page", "seen", "stopped_pull"))
 
 
 def new_posts(fetched: DataFrame, plan: DataFrame) -> DataFrame:
@@ -71,25 +80,36 @@ def new_posts(fetched: DataFrame, plan: DataFrame) -> DataFrame:
     return first_per_key(candidates, ["p_id"], ["page", "entry_no"]).drop("page", "entry_no")
 
 
-def summaries(plan: DataFrame, added: DataFrame, stored_mark: int | None) -> DataFrame:
-    """Per pull: when it started, what it read and added, and the table's greatest id afterwards."""
-    pulls = plan.groupBy("pull_id").agg(
+def summaries(plan: DataFrame, added: DataFrame, stored_mark: int | None, logged: DataFrame) -> DataFrame:
+    """Per pull: when it started, what it read and added, and the table's greatest id afterwards.
+
+    ``logged`` are the summaries of earlier runs. Such a line stands unless its pull has been fetched
+    further since; then it is brought up to date, and the rows of both runs add up.
+    """
+    facts = plan.unionByName(added.select("pull_id", "p_id"), allowMissingColumns=True)
+    facts = facts.unionByName(logged.select("pull_id", F.struct("*").alias("old")), allowMissingColumns=True)
+    pulls = facts.groupBy("pull_id").agg(
         F.min("first_fetched_at").alias("started_at"),
         F.sum("n_fetches").alias("n_fetches"),
         F.count_if("is_read").alias("pages_read"),
         F.max("is_void").alias("is_void"),
+        F.count("p_id").alias("n_added"),
+        F.max("p_id").alias("top_id"),
+        F.max("old").alias("old"),
     )
-    loads = added.groupBy("pull_id").agg(F.count("*").alias("n_added"), F.max("p_id").alias("top_id"))
-    joined = pulls.join(loads, "pull_id", "left")
-    outcome = F.when(F.col("is_void"), "void").when(F.col("n_added") > 0, "loaded").otherwise("nothing_new")
-    return running.with_running(joined, [], ["pull_id"], top_before=running.greatest("top_id")).select(
+    is_news = F.expr("old IS NULL OR n_added > 0 OR n_fetches > old.n_fetches OR is_void != (old.outcome = 'void')")
+    rows_added = F.col("n_added") + F.zeroifnull("old.rows_added")
+    outcome = F.when(rows_added > 0, "loaded").when(F.col("is_void"), "void").otherwise("nothing_new")
+    mark_then = F.when(F.col("old").isNull(), F.lit(stored_mark).cast("long")).otherwise(F.col("old.max_id"))
+    top_id = F.greatest("top_id", mark_then)
+    return running.with_running(pulls, [], ["pull_id"], top_before=running.greatest(top_id)).select(
         "pull_id",
-        "started_at",
-        "n_fetches",
-        "pages_read",
-        F.zeroifnull("n_added").alias("rows_added"),
-        outcome.alias("outcome"),
-        F.greatest("top_id", "top_before", F.lit(stored_mark).cast("long")).alias("max_id"),
+        F.least("started_at", "old.started_at").alias("started_at"),
+        F.greatest("n_fetches", "old.n_fetches").alias("n_fetches"),
+        F.greatest(F.when(is_news, F.col("pages_read")), "old.pages_read").alias("pages_read"),
+        rows_added.alias("rows_added"),
+        F.when(is_news, outcome).otherwise(F.col("old.outcome")).alias("outcome"),
+        F.greatest(top_id, "top_before").alias("max_id"),
     )
 
 

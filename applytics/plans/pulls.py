@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,39 +14,47 @@ from applytics.sources.scratch import materialize
 from applytics.sources.store import Append, Replace, Store, Upsert
 from applytics.sources.tables import applicants_store, read_documents, read_table
 
-log = logging.getLogger(__name__)
-
 SIGHTING = ("fetch_id", "entry_no")
 
+_LOAD_LOG = (
+    "pull_id long, started_at timestamp_ntz, n_fetches long, pages_read long, rows_added long, outcome string, "
+    "max_id long"
+)
+
 
 @dataclass(frozen=True)
 class PullResult:
-    """The rows that a run added, and the table's greatest id afterwards."""
+    """The rows that a run added, and the high-water mark that it started from."""
 
     added: DataFrame
-    max_id: int | None
+    mark: int | None
+
+    @property
+    def max_id(self) -> int | None:
+        """The table's greatest id after the run."""
+        greatest_added = pulls.greatest_id(self.added)
+        return self.mark if greatest_added is None else greatest_added
 
 
 def apply_pulls(fetches: DataFrame, store: Store, base_url: str = pages.BASE_URL) -> PullResult:
     """Append the new posts on fetched pages to the store's ``applicants``, which may be empty or missing.
 
     The rows, the pulls' lines in ``load_log`` and the quarantined ``rejected_fetch_entries`` and
-    ``rejected_fetch_records`` are committed together. Running it again adds nothing to any of them.
+    ``rejected_fetch_records`` are committed together. Running it again changes none of them,
+    except for what fetches that have come in since call for.
     """
     store.create("applicants", APPLICANTS)
+    store.create("load_log", _LOAD_LOG)
     mark = pulls.greatest_id(store.read("applicants"))
     fetched = pulls.fetched_records(fetches, base_url)
     plan = pulls.page_plan(fetched, mark)
     new_posts = materialize(pulls.new_posts(fetched, plan))
     added = store.commit(
         Append("applicants", new_posts.drop("pull_id")),
-        Append("load_log", pulls.summaries(plan, new_posts, mark), key=["pull_id"]),
+        Replace("load_log", pulls.summaries(plan, new_posts, mark, store.read("load_log"))),
         *quarantine_fetched(fetched),
     )["applicants"]
-    new_mark = pulls.greatest_id(added)
-    max_id = mark if new_mark is None else new_mark
-    log.info("greatest id in the table: %s before the pulls, %s after", mark, max_id)
-    return PullResult(added, max_id)
+    return PullResult(added, mark)
 
 
 def quarantine_fetched(fetched: DataFrame) -> list[Append]:
@@ -85,7 +92,7 @@ def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_pull(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, base_url: str = pages.BASE_URL
 ) -> DataFrame:
-    """Refresh the table from pulled pages, and return the rows added."""
+    """Refresh the table from pulled pages, and return the rows added. ``load_log`` reports the new greatest id."""
     store = applicants_store(spark, data_dir, out_dir)
     return apply_pulls(read_documents(spark, data_dir, "pull_pages"), store, base_url).added
 

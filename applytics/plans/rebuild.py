@@ -11,7 +11,7 @@ from applytics.plans.archive import POSITION, archived_posts
 from applytics.schemas import RECORD
 from applytics.sources.files import Files
 from applytics.sources.json_files import with_field_names, with_json_keys
-from applytics.sources.scratch import materialize, scratch_scope
+from applytics.sources.scratch import scratch_scope
 from applytics.sources.store import Change, Replace, Store
 from applytics.sources.tables import read_documents, table_paths
 
@@ -26,18 +26,22 @@ def rebuild(
 ) -> DataFrame:
     """Clean, standardize, load and analyse an archive, and return the scorecard.
 
-    Every stage commits its output and its rejects. Started again with the same ``run_id``, the
-    job goes on after the last finished stage; a new ``run_id`` rebuilds everything.
+    Every stage commits its output. In ``cleaned_records``, entries that cannot be read still stand with their
+    ``defect``; the next stage quarantines them. Started again with the same ``run_id``, the job goes on after
+    the last finished stage; a new ``run_id`` rebuilds everything.
     """
 
     def clean() -> list[Change]:
-        parsed = materialize(pages.with_record_fields(pages.entries(archive), base_url))
-        cleaned = parsed.filter(pages.is_well_formed()).select(*POSITION, *RECORD.names)
-        return [Replace("cleaned_records", cleaned), Replace("rejected_entries", pages.rejects(parsed, POSITION))]
+        return [Replace("cleaned_records", pages.with_record_fields(pages.entries(archive), base_url))]
 
     def standardize() -> list[Change]:
-        named = standardizer.with_generated_names(store.read("cleaned_records"), spread_by="page")
-        return [Replace("standardized_records", with_json_keys(named), "json")]
+        parsed = store.read("cleaned_records")
+        cleaned = parsed.filter(pages.is_well_formed()).select(*POSITION, *RECORD.names)
+        named = standardizer.with_generated_names(cleaned, spread_by="page")
+        return [
+            Replace("standardized_records", with_json_keys(named), "json"),
+            Replace("rejected_entries", pages.rejects(parsed, POSITION)),
+        ]
 
     def load() -> list[Change]:
         named = with_field_names(store.read("standardized_records"))
