@@ -38,9 +38,10 @@ def with_answer(replies: DataFrame) -> DataFrame:
 
     Only the text from the first ``{`` to the next ``}`` is tried, so chatter around it does no harm.
     """
-    json_values.let_last_key_win(replies.sparkSession)
-    candidate = F.regexp_extract("reply", r"\A[^{]*+(\{[^}]*+\})", 1)
-    parsed = computed_once(replies, _members=json_values.as_object(F.try_parse_json(candidate)))
+    candidate = F.concat(F.lit("["), F.regexp_extract("reply", r"\A[^{]*+(\{[^}]*+\})", 1), F.lit("]"))
+    parsed = computed_once(replies, _native=json_values.parse_envelope(candidate))
+    envelope = json_values.parse_refused(candidate, F.col("_native"))
+    parsed = computed_once(parsed, _members=F.get(envelope["items"], 0).members)
     named = computed_once(parsed, **{f"_{kind}": _name_in_reply(key) for kind, key in REPLY_KEYS.items()})
     is_usable = F.expr("_members IS NOT NULL AND _program IS NOT NULL AND _university IS NOT NULL")
     answer = F.when(is_usable, F.expr("struct(_program AS program, _university AS university)"))
@@ -95,6 +96,5 @@ def _replies(naming_function: NamingFunction, texts: list[str]) -> list[str | No
 
 
 def _name_in_reply(key: str) -> Column:
-    value = json_values.member("_members", key)
-    text = trim(json_values.string_member("_members", key))
-    return F.when(value.isNull(), "").when(F.is_variant_null(value), UNSET).otherwise(text)
+    other, text = json_values.other_member("_members", key), trim(json_values.string_member("_members", key, ""))
+    return F.when(other.isNull(), text).when(other == "null", UNSET)

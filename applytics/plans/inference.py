@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-import logging
 import math
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from applytics.operators import chat, replies, uploads
-from applytics.operators.naming import NameRules, Standardizer
+from applytics.operators import replies, uploads
+from applytics.operators.naming import NameRules
 from applytics.operators.rows import computed_once
-from applytics.schemas import NAME_KINDS, STANDARD_COLUMNS
+from applytics.schemas import NAME_KINDS
 from applytics.sources.scratch import materialize
 from applytics.sources.store import Append, Store
 from applytics.sources.tables import read_documents, read_table
 
-log = logging.getLogger(__name__)
-
 TEXTS_PER_COMMIT = 1_000_000
+RULES = "rules"
 
 
 def name_texts(
@@ -27,6 +24,7 @@ def name_texts(
     rules: NameRules,
     store: Store,
     naming_function: replies.NamingFunction | None = None,
+    namer: str = "",
     texts_per_commit: int = TEXTS_PER_COMMIT,
 ) -> DataFrame:
     """Add ``program``, ``university`` and ``source`` to rows with distinct ``program_text``.
@@ -34,16 +32,24 @@ def name_texts(
     Only texts that the store's ``reply_cache`` lacks are put to the naming function, by default the
     splitting rules. Replies are committed in instalments, so a stopped run keeps what it has paid for.
     A failed call is not cached; its text is named by the rules now and asked about again next time.
+
+    The cache keeps each ``namer``'s replies apart. By default a function goes by its qualified name; give
+    the namer yourself if one function stands for several models or versions.
     """
-    texts = materialize(texts)
-    store.create("reply_cache", "program_text string, reply string")
-    unasked = texts.select("program_text").join(store.read("reply_cache"), "program_text", "left_anti")
+    texts, namer = materialize(texts), _cache_name(naming_function, namer)
+    store.create("reply_cache", "namer string, program_text string, reply string")
+
+    def cached() -> DataFrame:
+        return store.read("reply_cache").filter(F.col("namer") == namer).drop("namer")
+
+    unasked = texts.select("program_text").join(cached(), "program_text", "left_anti")
     instalments = math.ceil(unasked.count() / texts_per_commit)
     for instalment in range(instalments):
         due = unasked.filter(F.pmod(F.xxhash64("program_text"), F.lit(instalments)) == instalment)
         answered = replies.ask(due, naming_function) if naming_function else replies.rule_replies(due, rules)
-        store.commit(Append("reply_cache", answered.filter(F.col("reply").isNotNull())))
-    return replies.with_names(texts.join(store.read("reply_cache"), "program_text", "left"), rules).drop("reply")
+        store.commit(Append("reply_cache", answered.dropna(subset="reply").withColumn("namer", F.lit(namer))))
+    named = replies.with_names(texts.join(cached(), "program_text", "left"), rules).drop("reply")
+    return named if naming_function else named.withColumn("source", F.lit(RULES))
 
 
 def infer_missing_replies(
@@ -51,33 +57,15 @@ def infer_missing_replies(
     data_dir: str,
     out_dir: str | None = None,
     naming_function: replies.NamingFunction | None = None,
+    namer: str = "",
 ) -> DataFrame:
     """Run a naming function once per uploaded text that has no reply yet, and cache the answers."""
     answered = read_table(spark, data_dir, "model_replies").filter(F.col("reply").isNotNull()).select("program_text")
     unanswered = _uploaded_texts(spark, data_dir).join(answered.distinct(), "program_text", "left_anti")
-    named = name_texts(unanswered, NameRules.read(spark, data_dir), Store(spark, out_dir), naming_function)
+    named = name_texts(unanswered, NameRules.read(spark, data_dir), Store(spark, out_dir), naming_function, namer)
     return named.drop("source")
 
 
-def model_standardize_names(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None
-) -> DataFrame:
-    """Ask a local chat model for the standard names of every uploaded text; ``source`` says who answered.
-
-    ``model_path`` is a model file that every executor can read. Without one no model is asked,
-    and every row has the source ``rules``.
-    """
-    standardizer, texts = Standardizer.read(spark, data_dir), _uploaded_texts(spark, data_dir)
-    if model_path:
-        namer = chat.few_shot_namer(partial(chat.local_chat_model, model_path))
-        named = name_texts(texts, standardizer.rules, Store(spark, out_dir), namer)
-    else:
-        log.warning("no model_path was given, so the splitting rules answer for the model")
-        named = replies.with_names(texts.withColumn("reply", F.lit(None).cast("string")), standardizer.rules)
-    standardized = standardizer.with_generated_names(materialize(named), spread_by="program_text")
-    return standardized.select("program_text", "n_rows", "source", *STANDARD_COLUMNS.values())
-
-
 def split_program_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every text that the model was asked about into program and university, by rules alone."""
     texts = read_table(spark, data_dir, "model_replies").groupBy("program_text").agg(F.count("*").alias("n_requests"))
@@ -109,6 +97,15 @@ def reply_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicting.select("*", "winner.program", "winner.university", "winner.n_votes").drop("winner")
 
 
+def _cache_name(naming_function: replies.NamingFunction | None, namer: str) -> str:
+    if naming_function is None:
+        return RULES
+    qualified_name = getattr(naming_function, "__qualname__", "<lambda>")
+    if not namer and qualified_name.endswith("<lambda>"):
+        raise ValueError("a naming function without a name of its own needs a namer")
+    return f"function {namer or f'{naming_function.__module__}.{qualified_name}'}"
+
+
 def _uploaded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     objects = uploads.objects(uploads.items(read_documents(spark, data_dir, "record_files")))
     return objects.groupBy("program_text").agg(F.count("*").alias("n_rows"))

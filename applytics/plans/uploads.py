@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from applytics.functions import values
-from applytics.functions.json_values import as_object, member, string_member, string_members, type_name
+from applytics.functions.json_values import dump_with, member_types, string_member
 from applytics.functions.text import trim
 from applytics.operators import replies, uploads
 from applytics.operators.joins import lookup
@@ -22,6 +22,14 @@ _EXPORT_TEXTS = {"comments": "comments", "term": "term", "us_or_international":
 _EXPORT_SCORES = {"gpa": "GPA", "gre": "GRE", "gre_v": "GRE V", "gre_aw": "GRE AW"}
 
 
+def names_of_texts(objects: DataFrame, model_replies: DataFrame, standardizer: Standardizer) -> DataFrame:
+    """A stored table of each ``program_text`` with its ``n_objects`` and its two standard names."""
+    texts = objects.groupBy("program_text").agg(F.count("*").alias("n_objects"))
+    asked = texts.join(replies.latest_replies(model_replies), "program_text", "left")
+    answered = materialize(replies.with_names(asked, standardizer.rules).select(*texts.columns, *NAME_KINDS))
+    return materialize(standardizer.with_generated_names(answered, spread_by="program_text").drop(*NAME_KINDS))
+
+
 def standardize_uploads(
     files: DataFrame, model_replies: DataFrame, standardizer: Standardizer, store: Store, append: bool = False
 ) -> DataFrame:
@@ -32,11 +40,8 @@ def standardize_uploads(
     """
     items = materialize(uploads.items(files))
     objects = uploads.objects(items)
-    latest = replies.latest_replies(model_replies)
-    asked = objects.select("program_text").distinct().join(latest, "program_text", "left")
-    split = materialize(replies.with_names(asked, standardizer.rules).select("program_text", *NAME_KINDS))
-    names = materialize(standardizer.with_generated_names(split, spread_by="program_text").drop(*NAME_KINDS))
-    named = lookup(objects, names, ["program_text"], spread_by="file_id")
+    names = names_of_texts(objects, model_replies, standardizer)
+    named = lookup(objects, names, ["program_text"], spread_by="file_id", counted_in="n_objects")
     write = Append if append else Replace
     store.commit(
         write("standardized", uploads.json_lines(named), "text"),
@@ -46,17 +51,14 @@ def standardize_uploads(
     return named.select("file_id", "row_no", "program_text", url, *STANDARD_COLUMNS.values())
 
 
-def import_exports(files: DataFrame, rules: NameRules, store: Store) -> DataFrame:
-    """Convert rows of the older export form into the store's ``imported_applicants``, and return that table.
-
-    The last row of a post counts. Whatever has no usable address or date goes to ``rejected_exports``.
-    """
+def with_export_fields(items: DataFrame) -> DataFrame:
+    """Add the typed fields of the older export form. An object without a usable address or date gets a ``defect``."""
 
     def text(key: str, default: str | None = None) -> Column:
-        return F.coalesce(member("texts", key), F.lit(default))
+        return string_member("members", key, default)
 
     converted = computed_once(
-        uploads.items(files).withColumn("texts", string_members("members")),
+        items,
         p_id=values.url_id(text("url")),
         date_added=values.export_date(text("date_added")),
         url=text("url"),
@@ -66,12 +68,24 @@ def import_exports(files: DataFrame, rules: NameRules, store: Store) -> DataFram
         **{column: values.labelled_score(text(key), key) for column, key in _EXPORT_SCORES.items()},
     )
     flaw = F.when(F.col("p_id").isNull(), "bad_url").when(F.col("date_added").isNull(), "bad_date")
-    content = F.coalesce("content", F.when(flaw.isNotNull(), F.to_json("members")))
-    checked = converted.withColumns({"defect": F.coalesce("defect", flaw), "content": content})
-    checked = materialize(checked.drop("members", "texts"))
-    usable = checked.filter(F.col("defect").isNull()).drop("defect", "content")
+    content = F.coalesce("content", F.when(flaw.isNotNull(), dump_with("members", {})))
+    return converted.withColumns({"defect": F.coalesce("defect", flaw), "content": content})
+
+
+def latest_exports(checked: DataFrame, rules: NameRules) -> DataFrame:
+    """The last usable row of each post in :func:`with_export_fields`, with its ``program`` and ``university``."""
+    usable = checked.filter(F.col("defect").isNull()).drop("members", "defect", "content")
     last = last_per_key(usable, ["p_id"], ["file_id", "row_no"])
-    posts = computed_once(last, names=rules.split("program_text")).select("*", "names.*")
+    return computed_once(last, names=rules.split("program_text")).select(*last.columns, "names.*")
+
+
+def import_exports(files: DataFrame, rules: NameRules, store: Store) -> DataFrame:
+    """Convert rows of the older export form into the store's ``imported_applicants``, and return that table.
+
+    The last row of a post counts. Whatever has no usable address or date goes to ``rejected_exports``.
+    """
+    checked = materialize(with_export_fields(uploads.items(files)).drop("members"))
+    posts = latest_exports(checked, rules)
     posts = posts.withColumns({column: F.lit(UNSET) for column in STANDARD_COLUMNS.values()})
     store.commit(
         Replace("imported_applicants", posts.select(*APPLICANTS.names)),
@@ -98,7 +112,7 @@ def import_old_exports(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def file_envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every uploaded file by its envelope, and count the items and objects in its row list."""
-    objects = F.filter("items", lambda item: as_object(item).isNotNull())
+    objects = F.filter("items", lambda item: item.members.isNotNull())
     return uploads.envelopes(read_documents(spark, data_dir, "record_files")).select(
         "file_id",
         "shape",
@@ -110,8 +124,8 @@ def file_envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which keys and value types occur in the uploaded rows, to catch drift from the expected form."""
     items = uploads.items(read_documents(spark, data_dir, "record_files"))
-    members = items.select("file_id", F.explode("members").alias("key_name", "value"))
-    return members.groupBy("key_name", type_name(F.col("value")).alias("value_type")).agg(
+    members = items.select("file_id", F.explode(member_types("members")).alias("key_name", "value_type"))
+    return members.groupBy("key_name", "value_type").agg(
         F.count("*").alias("n_objects"),
         F.count_distinct("file_id").alias("n_files"),
         F.min("file_id").alias("first_file_id"),
