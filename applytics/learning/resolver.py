@@ -7,10 +7,10 @@ plausible way as a program and a university, and the reading whose parts best re
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from applytics.operators.fuzzy import nearby_similar_names
+from applytics.operators.fuzzy import similar_names
 from applytics.operators.joins import lookup
 from applytics.operators.naming import NameRules, read_canonical_names
 from applytics.operators.rows import computed_once, first_per_key, last_per_key
@@ -22,12 +22,6 @@ from applytics.sources.tables import read_table
 ALIAS_CUTOFF = 0.78
 NO_NAME = {"program": "", "university": UNKNOWN_UNIVERSITY}
 
-# Texts are compared inexactly only with the usual ways to write a name, not with every typo seen for it.
-_USUAL_ALIASES = 3
-
-# How many comma-separated pieces a program's name may have.
-_PROGRAM_PIECES = 3
-
 # Words that initials skip, and words that say what kind of school it is rather than which.
 _LINKING_WORDS = "of|and|for|de"
 _SCHOOL_WORDS = "university|université|universität|college|state|institute|technology|polytechnic|school"
@@ -83,11 +77,9 @@ def learned_name_resolver(spark: SparkSession, data_dir: str, out_dir: str | Non
 def _best_aliases(parts: DataFrame, aliases: DataFrame) -> DataFrame:
     """For each ``text`` that is or resembles an alias, that alias's ``standard`` name and the ``fit``."""
     exact = materialize(parts.join(aliases.withColumnRenamed("alias", "text"), ["kind", "text"], "left"))
-    by_votes = Window.partitionBy("kind", "standard").orderBy(F.desc("votes"), "alias")
-    usual = aliases.withColumn("place", F.row_number().over(by_votes)).filter(F.col("place") <= _USUAL_ALIASES)
-    usual = materialize(usual.withColumnRenamed("alias", "name"))
-    near = nearby_similar_names(exact.filter("standard IS NULL"), usual, ALIAS_CUTOFF, edits=2)
-    named = lookup(materialize(near), usual, ["kind", "name"], spread_by="text", how="inner")
+    listed, unknown = aliases.withColumnRenamed("alias", "name"), exact.filter("standard IS NULL").select("kind", "text")
+    near = similar_names(unknown, listed, dict.fromkeys(NAME_KINDS, ALIAS_CUTOFF)).dropna(subset="name")
+    named = lookup(near, listed, ["kind", "name"], spread_by="text", how="inner")
     best = last_per_key(named, ["kind", "text"], ["similarity", "votes", "standard"])
     known = exact.filter("standard IS NOT NULL").selectExpr("kind", "text", "standard", "1D AS fit")
     return known.union(best.select("kind", "text", "standard", "similarity"))
@@ -115,10 +107,9 @@ def _readings(texts: DataFrame) -> DataFrame:
         rest = n_pieces - size
         return F.struct(joined(rest + 1, size).alias("program"), joined(1, rest).alias("university"))
 
-    longest = F.least(n_pieces, F.lit(_PROGRAM_PIECES))
     readings = F.concat(
-        F.transform(F.sequence(F.least(longest, F.lit(1)), longest), program_first),
-        F.transform(F.sequence(F.lit(0), longest), program_last),
+        F.transform(F.sequence(F.least(n_pieces, F.lit(1)), n_pieces), program_first),
+        F.transform(F.sequence(F.lit(0), n_pieces), program_last),
     )
     each_reading = F.posexplode(F.array_distinct(readings)).alias("reading_no", "parts")
     return computed_once(texts, pieces=pieces).select("*", each_reading).select(*texts.columns, "reading_no", "parts.*")

@@ -17,6 +17,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from applytics.functions.similarity import ratio, similarity
 from applytics.functions.text import grams
 from applytics.operators.joins import lookup
+from applytics.operators.rows import last_per_key
 from applytics.session import BROADCAST_NAMES, size_limit, task_count
 from applytics.sources.scratch import materialize
 
@@ -37,6 +38,15 @@ def similar_names(texts: DataFrame, names: DataFrame, cutoffs: Mapping[str, floa
     No such pair is missed. A null text matches nothing. Names within the broadcast limit are
     indexed in every task; longer lists are joined on rare character pairs instead.
     """
+    return _similar_names(texts, names, cutoffs, best_only=False)
+
+
+def best_names(texts: DataFrame, names: DataFrame, cutoffs: Mapping[str, float]) -> DataFrame:
+    """Like :func:`similar_names`, with only the most similar name per row. A tie goes to the greatest name."""
+    return _similar_names(texts, names, cutoffs, best_only=True)
+
+
+def _similar_names(texts: DataFrame, names: DataFrame, cutoffs: Mapping[str, float], best_only: bool) -> DataFrame:
     if not all(2 / 3 < cutoff <= 1 for cutoff in cutoffs.values()):
         raise ValueError("a cutoff must be above 2/3 and at most 1")
     names = names.filter(F.col("kind").isin(*cutoffs)).select("kind", "name")
@@ -44,7 +54,7 @@ def similar_names(texts: DataFrame, names: DataFrame, cutoffs: Mapping[str, floa
     short_enough = F.when(F.length("name") <= _LONGEST_BROADCAST_NAME, F.col("name"))
     listed = names.select("kind", short_enough).limit(limit + 1).collect()
     if len(listed) <= limit and all(name is not None for _, name in listed):
-        return _probe_index(texts, listed, cutoffs)
+        return _probe_index(texts, listed, cutoffs, best_only)
 
     texts = materialize(texts)
     cutoff = cutoff_of_kind(cutoffs)
@@ -53,6 +63,8 @@ def similar_names(texts: DataFrame, names: DataFrame, cutoffs: Mapping[str, floa
     spoiled_share = F.greatest(4 * (1 - cutoff) / (2 - cutoff), 2 * (1 - cutoff) / cutoff)
     spoiled = F.floor(F.length("text") * spoiled_share + _ROUNDING_SLACK)
     matches = _measured(_sharing_a_rare_gram(texts, names, 2, spoiled), cutoff)
+    if best_only:
+        matches = last_per_key(matches, ["kind", "text"], ["similarity", "name"])
     searched = texts.filter(F.col("text").isNotNull()).join(matches, ["kind", "text"], "left")
     return texts.filter(F.col("text").isNull()).unionByName(searched, allowMissingColumns=True)
 
@@ -116,7 +128,9 @@ def _character_counts(strings: Sequence[str]) -> np.ndarray:
     return np.bincount(offsets + classes, minlength=len(strings) * _CHARACTER_CLASSES).reshape(-1, _CHARACTER_CLASSES)
 
 
-def _probe_index(texts: DataFrame, listed: Sequence[tuple[str, str]], cutoffs: Mapping[str, float]) -> DataFrame:
+def _probe_index(
+    texts: DataFrame, listed: Sequence[tuple[str, str]], cutoffs: Mapping[str, float], best_only: bool
+) -> DataFrame:
     spark = texts.sparkSession
     lists = spark.sparkContext.broadcast({kind: [name for of, name in listed if of == kind] for kind in cutoffs})
     cutoffs = dict(cutoffs)
@@ -129,10 +143,12 @@ def _probe_index(texts: DataFrame, listed: Sequence[tuple[str, str]], cutoffs: M
                 rows = [row for row, text in enumerate(strings) if text and kinds[row] == kind]
                 for place, name in index.candidates([strings[row] for row in rows], cutoffs[kind]):
                     if score := ratio(name, strings[rows[place]], cutoffs[kind]):
-                        found.append((rows[place], name, score))
+                        found.append((rows[place], score, name))
+            if best_only:
+                found = list({match[0]: match for match in sorted(found)}.values())
             found += [(row, None, None) for row in set(range(len(strings))) - {row for row, _, _ in found}]
             if found:
-                rows, names, scores = zip(*found)
+                rows, scores, names = zip(*found)
                 matched = batch.take(list(rows)).append_column("name", pa.array(names, batch["text"].type))
                 yield matched.append_column("similarity", pa.array(scores, pa.float64()))
 

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
+from functools import cached_property
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from applytics.functions.text import lower_of, squeeze, title_unicode, trim
-from applytics.operators.fuzzy import similar_names
+from applytics.operators.fuzzy import best_names
 from applytics.operators.joins import lookup
-from applytics.operators.rows import last_per_key
+from applytics.operators.rows import computed_once
 from applytics.schemas import NAME_KINDS, STANDARD_COLUMNS, UNKNOWN_UNIVERSITY
 from applytics.sources.scratch import is_small, materialize
 from applytics.sources.tables import read_table
 
 # The least similarity at which a spelling is taken for a canonical name.
 CUTOFFS = {"program": 0.84, "university": 0.86}
-MAX_PATTERN_RULES = 1000
-COMMON_SPELLINGS = 100_000
+COMMON_SPELLINGS = 50_000
+
+_PATTERNS_PER_CHUNK = 50
 
 
 def canonical_names(lines: DataFrame) -> DataFrame:
@@ -41,16 +45,12 @@ def spellings(posts: DataFrame, kinds: Sequence[str] = NAME_KINDS) -> DataFrame:
 class NameRules:
     """The hand-written rules. Of several that apply, the one with the least ``rule_id`` wins.
 
-    Literal fixes are joined, so there can be any number of them. Regular expressions are compiled
-    into the plan and tried one after the other, so their number is limited.
+    There can be any number of them. Literal fixes are joined. Regular expressions are read only by the jobs
+    that use them, and go into the plan in chunks: one alternation tells whether any rule of a chunk matches.
     """
 
     def __init__(self, rules: DataFrame):
         self._rules = rules
-        patterns = rules.filter(F.col("kind").isin("expansion", "abbreviation")).orderBy("rule_id")
-        self._patterns = patterns.limit(MAX_PATTERN_RULES + 1).collect()
-        if len(self._patterns) > MAX_PATTERN_RULES:
-            raise ValueError(f"more than {MAX_PATTERN_RULES} pattern rules; write plain names as literal fixes")
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> NameRules:
@@ -63,28 +63,36 @@ class NameRules:
             F.min_by("replacement", "rule_id").alias("fix"), F.min("rule_id").alias("fix_id")
         )
 
-    def first_match(self, text: Column, rule_kind: str, field: str) -> Column:
-        """A field of the first rule whose pattern matches the whole text, ignoring case; null if none does."""
-        rules = (rule for rule in self._patterns if rule.kind == rule_kind)
-        matches = (F.when(text.rlike(rf"(?iu)\A(?:{rule.pattern})\z"), rule[field]) for rule in rules)
-        return F.coalesce(*matches, F.lit(None))
+    def first_match(self, text: Column, rule_kind: str) -> Column:
+        """The ``rule_id`` and ``replacement`` of the first pattern that matches the whole text in any case, or null."""
+        rule_type = "struct<rule_id long, pattern string, replacement string>"
+
+        def whole(pattern: str) -> str:
+            return rf"(?iu)\A(?:{pattern})\z"
+
+        def first_of(chunk: Sequence[Row]) -> Column:
+            listed = json.dumps([{**rule.asDict(), "pattern": whole(rule.pattern)} for rule in chunk])
+            rules = F.from_json(F.lit(listed), f"array<{rule_type}>")
+            matching = F.filter(rules, lambda rule: F.regexp_like(text, rule.pattern))
+            return F.when(text.rlike(whole("|".join(rule.pattern for rule in chunk))), F.get(matching, 0))
+
+        chunks = batched((rule for rule in self._patterns if rule.kind == rule_kind), _PATTERNS_PER_CHUNK)
+        return F.coalesce(*map(first_of, chunks), F.lit(None).cast(rule_type))
 
     def replaced(self, text: Column, rule_kind: str) -> Column:
         """The replacement of the first matching pattern, or else the text."""
-        return F.coalesce(self.first_match(text, rule_kind, "replacement"), text)
+        return F.coalesce(self.first_match(text, rule_kind).replacement, text)
 
-    def corrected(self, rows: DataFrame) -> DataFrame:
+    def corrected(self, rows: DataFrame, kinds: Sequence[str] = NAME_KINDS) -> DataFrame:
         """Add to each ``kind`` and ``spelling`` the ``corrected`` text: abbreviations spelled out, then fixes applied.
 
-        ``abbreviation_id`` and ``fix_id`` name the rules that did it.
+        ``abbreviation_id`` and ``fix_id`` name the rules that did it. ``kinds`` are the kinds that the rows can have.
         """
-        spelling = F.col("spelling")
-        university = F.when(F.col("kind") == "university", spelling)
-        expanded = {
-            "abbreviation_id": self.first_match(university, "abbreviation", "rule_id").cast("long"),
-            "pattern": F.coalesce(self.first_match(university, "abbreviation", "replacement"), spelling),
-        }
-        fixed = rows.withColumns(expanded).join(self.fixes(), ["kind", "pattern"], "left")
+        expanded = {"abbreviation_id": F.lit(None).cast("long"), "pattern": F.col("spelling")}
+        if "university" in kinds:
+            rule = self.first_match(F.when(F.col("kind") == "university", F.col("spelling")), "abbreviation")
+            expanded = {"abbreviation_id": rule.rule_id, "pattern": F.coalesce(rule.replacement, "spelling")}
+        fixed = computed_once(rows, **expanded).join(self.fixes(), ["kind", "pattern"], "left")
         return fixed.select(*rows.columns, F.coalesce("fix", "pattern").alias("corrected"), "abbreviation_id", "fix_id")
 
     def split(self, program_text: Column | str) -> Column:
@@ -103,6 +111,11 @@ class NameRules:
         # Mapping over a one-item array evaluates each step once, however often the next one uses it.
         return F.transform(F.transform(F.array(pieces), names), named)[0]
 
+    @cached_property
+    def _patterns(self) -> list[Row]:
+        patterns = self._rules.filter(F.col("kind").isin("expansion", "abbreviation"))
+        return sorted(patterns.collect(), key=lambda rule: rule.rule_id)
+
 
 class Standardizer:
     """Maps spellings to standard names. Each distinct spelling is worked out once.
@@ -125,16 +138,16 @@ class Standardizer:
     def read(cls, spark: SparkSession, data_dir: str, **options) -> Standardizer:
         return cls(read_canonical_names(spark, data_dir), NameRules.read(spark, data_dir), **options)
 
-    def resolve(self, distinct_spellings: DataFrame) -> DataFrame:
+    def resolve(self, distinct_spellings: DataFrame, kinds: Sequence[str] = NAME_KINDS) -> DataFrame:
         """Add to each ``kind`` and trimmed ``spelling`` its ``standard`` name and the ``method`` that found it.
 
         ``method`` is ``exact``, ``fuzzy`` or ``none``. ``tidy`` is the spelling after rules and title
         case, and ``similarity`` that of a fuzzy match.
         """
-        tidied = self._flag_canonical(self._tidied(distinct_spellings), "tidy", "is_exact")
-        misses = tidied.withColumn("text", F.when(~F.col("is_exact"), F.col("tidy")))
-        matches = similar_names(misses, self.names, self.cutoffs)
-        best = last_per_key(matches, ["kind", "spelling"], ["similarity", "name"])
+        tidied = materialize(self._flag_canonical(self._tidied(distinct_spellings, kinds), "tidy", "is_exact"))
+        misses = tidied.filter(~F.col("is_exact")).withColumn("text", F.col("tidy"))
+        best = best_names(misses, self.names, {kind: self.cutoffs[kind] for kind in kinds})
+        best = best.unionByName(tidied.filter("is_exact"), allowMissingColumns=True)
         is_nameless = (F.col("kind") == "university") & (F.col("tidy") == "")
         method = F.when(F.col("is_exact"), "exact").when(F.col("name").isNotNull(), "fuzzy").otherwise("none")
         return best.select(
@@ -150,17 +163,8 @@ class Standardizer:
 
         ``spread_by`` names a column of many values, by which the rows of a very common spelling can be spread.
         """
-        resolved = materialize(self.resolve(spellings(rows, kinds)).drop("tidy", "similarity"))
-        if is_small(resolved):
-            return _mapped(rows, resolved, kinds, spread_by)
-        common = materialize(resolved.orderBy(F.desc("n_posts")).limit(COMMON_SPELLINGS))
-        if not is_small(common):
-            return _mapped(rows, resolved, kinds, spread_by)
-        # Most rows use common spellings, which can still be broadcast. Only the other rows are shuffled.
-        tried = _mapped(rows, common, kinds, spread_by)
-        is_rare = F.expr(" OR ".join(f"std_{kind} IS NULL" for kind in kinds))
-        rare = tried.filter(is_rare).select(*rows.columns)
-        return tried.filter(~is_rare).unionByName(_mapped(rare, resolved, kinds, spread_by))
+        resolved = materialize(self.resolve(spellings(rows, kinds), kinds).drop("tidy", "similarity"))
+        return look_up_spellings(rows, resolved, {"standard": "std_{}", "method": "{}_method"}, spread_by, kinds)
 
     def with_generated_names(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Set the two ``llm_generated`` columns from ``program`` and ``university``."""
@@ -168,9 +172,9 @@ class Standardizer:
         named = named.withColumns({column: F.col(f"std_{kind}") for kind, column in STANDARD_COLUMNS.items()})
         return named.drop(*(column for kind in NAME_KINDS for column in (f"std_{kind}", f"{kind}_method")))
 
-    def _tidied(self, rows: DataFrame) -> DataFrame:
+    def _tidied(self, rows: DataFrame, kinds: Sequence[str]) -> DataFrame:
         tidied = (
-            self.rules.corrected(rows)
+            self.rules.corrected(rows, kinds)
             .withColumn("tidy", title_unicode("corrected"))
             .withColumn("tidy", F.when(F.col("kind") == "university", lower_of("tidy")).otherwise(F.col("tidy")))
         )
@@ -184,14 +188,29 @@ class Standardizer:
         return rows.join(listed, ["kind", column], "left").fillna(False, [flag])
 
 
-def _mapped(rows: DataFrame, resolved: DataFrame, kinds: Sequence[str], spread_by: str) -> DataFrame:
-    for kind in kinds:
-        mapping = resolved.filter(F.col("kind") == kind).selectExpr(
-            "spelling AS _spelling", f"standard AS std_{kind}", f"method AS {kind}_method"
-        )
-        keyed = rows.withColumn("_spelling", _spelling(kind))
-        rows = lookup(keyed, mapping, ["_spelling"], spread_by=spread_by).drop("_spelling")
-    return rows
+def look_up_spellings(
+    rows: DataFrame, table: DataFrame, columns: Mapping[str, str], spread_by: str, kinds: Sequence[str] = NAME_KINDS
+) -> DataFrame:
+    """Add, for each kind of name in the rows, some non-null columns of a stored table of all their :func:`spellings`.
+
+    ``columns`` says what to call each, with ``{}`` for the kind.
+    """
+
+    def mapped(part: DataFrame, known: DataFrame) -> DataFrame:
+        for kind in kinds:
+            keyed = part.withColumns({"_kind": F.lit(kind), "_spelling": _spelling(kind)})
+            joined = lookup(keyed, known, ["_kind", "_spelling"], spread_by=spread_by, counted_in="_n_posts")
+            added = (F.col(f"_{column}").alias(name.format(kind)) for column, name in columns.items())
+            part = joined.select(*part.columns, *added)
+        return part
+
+    table = table.selectExpr(*(f"{column} AS _{column}" for column in ("kind", "spelling", "n_posts", *columns)))
+    if is_small(table) or not is_small(common := materialize(table.orderBy(F.desc("_n_posts")).limit(COMMON_SPELLINGS))):
+        return mapped(rows, table)
+    # Most rows use common spellings, which can still be broadcast. Only the other rows are shuffled.
+    tried = mapped(rows, common)
+    is_rare = F.expr(" OR ".join(f"{column} IS NULL" for column in tried.columns[len(rows.columns) :]))
+    return tried.filter(~is_rare).unionByName(mapped(tried.filter(is_rare).select(*rows.columns), table))
 
 
 def _spelling(column: str) -> Column:

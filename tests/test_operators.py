@@ -9,8 +9,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from applytics import session
-from applytics.operators import batches, chains, clusters, fuzzy, running
+from applytics.operators import batches, chains, clusters, fuzzy, joins, running
 from applytics.operators.joins import lookup
+from applytics.operators.naming import NameRules
 from applytics.sources.scratch import materialize
 from tests import awkward
 from tests.brute import basics, names
@@ -42,6 +43,40 @@ def test_salted_lookup_spreads_the_hot_key(spark, skewed, as_if_large):
     assert max(tasks.values()) < 0.6 * tasks.total()
 
 
+def test_a_lookup_beyond_the_broadcast_limit_computes_its_rows_once(spark, skewed, as_if_large):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    table = materialize(spark.range(400).toDF("key"))
+    assert len(lookup(skewed.mapInArrow(counted, skewed.schema), table, ["key"], spread_by="id").collect()) == 6000
+    assert n_computed.value == 6000
+
+
+@pytest.mark.parametrize("n_tasks, is_hot", [(100, False), (2000, True), (70_000, True)])
+def test_whether_a_key_is_hot_depends_on_the_number_of_tasks(spark, monkeypatch, n_tasks, is_hot):
+    monkeypatch.setattr(joins, "task_count", lambda _: n_tasks)
+    rows = spark.range(150_000).selectExpr("greatest(id, 59) AS key")
+    test = joins.hot_key_test(rows, ["key"])
+    assert (0 if test is None else rows.filter(test).count()) == 60 * is_hot
+
+
+def test_there_may_be_thousands_of_pattern_rules_and_the_first_that_matches_wins(spark):
+    def word(number):
+        return "".join("abcdefghij"[int(digit)] for digit in str(number))
+
+    rules = [
+        dict(rule_id=n, kind="abbreviation", pattern=rf"{word(n)}\.?|{word(n + 1)}", replacement=f"School {n}")
+        for n in reversed(range(2500))
+    ]
+    typed = from_dicts(spark, [dict(kind="university", spelling=text) for text in ("A.", "baaa", "baaa.", "CFAA", "z")])
+    corrected = NameRules(frame(spark, "name_rules", rules)).corrected(typed)
+    assert tuples(corrected, "abbreviation_id") == [(None,), (0,), (999,), (1000,), (2499,)]
+
+
 @pytest.mark.parametrize("group", [[], ["key"]])
 def test_running_aggregates_equal_window_functions(skewed, as_if_large, configure, group):
     configure({"spark.sql.shuffle.partitions": "13"})
