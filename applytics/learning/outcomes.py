@@ -89,46 +89,60 @@ def estimate(posts: DataFrame, target: Target, path: str) -> DataFrame:
     return scored.select(*posts.columns, _estimate(target, margin).alias("estimate"))
 
 
-def acceptance_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_scored_day: str = FIRST_SCORED_DAY
+def with_acceptance_chance(
+    posts: DataFrame, out_dir: str | None = None, first_scored_day: str = FIRST_SCORED_DAY
 ) -> DataFrame:
-    """Learn from earlier decisions the chance of acceptance, and score the posts from ``first_scored_day`` on."""
-    posts = read_table(spark, data_dir, "applicants")
+    """The posts from ``first_scored_day`` on, with ``p_accept`` by a model of the earlier decisions."""
     is_current = F.col("date_added") >= F.lit(first_scored_day).cast("date")
     decided = posts.filter(~is_current & _is_decided())
     if decided.isEmpty():
-        return posts.filter(is_current).select("p_id", F.lit(0.5).alias("p_accept"))
-    path = fresh_folder(spark, "acceptance-model", out_dir)
+        return posts.filter(is_current).withColumn("p_accept", F.lit(0.5))
+    path = fresh_folder(posts.sparkSession, "acceptance-model", out_dir)
     train(decided.withColumn("label", is_accepted().cast("double")), ACCEPTANCE, path)
-    return estimate(posts.filter(is_current), ACCEPTANCE, path).selectExpr("p_id", "estimate AS p_accept")
+    return estimate(posts.filter(is_current), ACCEPTANCE, path).withColumnRenamed("estimate", "p_accept")
 
 
-def estimate_missing_gpa(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_scored_day: str = FIRST_SCORED_DAY
+def with_estimated_gpa(
+    posts: DataFrame, out_dir: str | None = None, first_scored_day: str = FIRST_SCORED_DAY
 ) -> DataFrame:
-    """Estimate every post's grade average from its other columns, to show how biased the reported means may be.
-
-    Posts from ``first_scored_day`` on are kept out of training, so their usable grades test the model.
-    """
+    """Add ``usable_gpa``, and ``estimated_gpa`` by a model of the grades from before ``first_scored_day``."""
     gpa, top = F.col("gpa"), SCORE_LIMITS["gpa"]
-    posts = read_table(spark, data_dir, "applicants").withColumn("usable_gpa", F.when((gpa > 0) & (gpa <= top), gpa))
+    posts = posts.withColumn("usable_gpa", F.when((gpa > 0) & (gpa <= top), gpa))
     is_earlier = F.col("date_added") < F.lit(first_scored_day).cast("date")
     graded = posts.filter(is_earlier & F.col("usable_gpa").isNotNull())
     if graded.isEmpty():
-        return posts.select("p_id", "usable_gpa", F.lit(None).cast("double").alias("estimated_gpa"))
-    path = fresh_folder(spark, "gpa-model", out_dir)
+        return posts.withColumn("estimated_gpa", F.lit(None).cast("double"))
+    path = fresh_folder(posts.sparkSession, "gpa-model", out_dir)
     train(graded.withColumnRenamed("usable_gpa", "label"), GRADE_AVERAGE, path)
     on_scale = F.least(F.greatest("estimate", F.lit(0.0)), F.lit(top))
-    return estimate(posts, GRADE_AVERAGE, path).select("p_id", "usable_gpa", on_scale.alias("estimated_gpa"))
+    return estimate(posts, GRADE_AVERAGE, path).select(*posts.columns, on_scale.alias("estimated_gpa"))
+
+
+def acceptance_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_scored_day: str = FIRST_SCORED_DAY
+) -> DataFrame:
+    """Learn from earlier decisions the chance of acceptance, and score the posts from ``first_scored_day`` on."""
+    scored = with_acceptance_chance(read_table(spark, data_dir, "applicants"), out_dir, first_scored_day)
+    return scored.select("p_id", "p_accept")
+
+
+def estimate_missing_gpa(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_scored_day: str = FIRST_SCORED_DAY
+) -> DataFrame:
+    """Estimate every post's grade average from its other columns, to show how biased the reported means may be.
+
+    Posts from ``first_scored_day`` on are kept out of training, so their usable grades test the model.
+    """
+    estimated = with_estimated_gpa(read_table(spark, data_dir, "applicants"), out_dir, first_scored_day)
+    return estimated.select("p_id", "usable_gpa", "estimated_gpa")
 
 
 def acceptance_calibration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check the acceptance model on this year's decisions: per tenth of estimated chance, the share really accepted."""
-    decided = read_table(spark, data_dir, "applicants").filter(_is_decided())
     tenth = F.least(F.floor(F.col("p_accept") * 10), F.lit(9))
     return (
-        acceptance_model(spark, data_dir, out_dir)
-        .join(decided, "p_id")
+        with_acceptance_chance(read_table(spark, data_dir, "applicants"), out_dir)
+        .filter(_is_decided())
         .groupBy((tenth / 10).alias("chance_from"))
         .agg(
             F.count("*").alias("n_decided"),
@@ -141,8 +155,7 @@ def acceptance_calibration(spark: SparkSession, data_dir: str, out_dir: str | No
 def gpa_reporting_bias(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare, per degree and status, the mean of the reported grades with the mean once missing ones are estimated."""
     return (
-        estimate_missing_gpa(spark, data_dir, out_dir)
-        .join(read_table(spark, data_dir, "applicants"), "p_id")
+        with_estimated_gpa(read_table(spark, data_dir, "applicants"), out_dir)
         .groupBy("degree", "status")
         .agg(
             F.count("*").alias("n_entries"),

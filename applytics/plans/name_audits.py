@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from applytics.functions.measures import is_name, percent
 from applytics.functions.similarity import similarity
 from applytics.functions.text import trim
-from applytics.operators import replies
+from applytics.operators import replies, running
 from applytics.operators.fuzzy import cutoff_of_kind
 from applytics.operators.joins import lookup
 from applytics.operators.naming import CUTOFFS, NameRules, Standardizer, read_canonical_names, spellings
@@ -35,19 +35,22 @@ def canon_round_trip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, for each university name the model produced, how often it is unlike what the poster typed."""
-    pairs = (
+    pairs = materialize(
         read_table(spark, data_dir, "applicants")
         .groupBy(trim("llm_generated_university").alias("model_name"), trim("university").alias("typed"))
         .count()
         .filter(is_name("model_name") & is_name("typed"))
-        .repartition(task_count(spark), F.xxhash64("model_name", "typed"))
     )
     model_name, typed = F.lower("model_name"), F.lower("typed")
+    lengths = F.length(model_name), F.length(typed)
+    # Only unequal names of similar length need to be measured, which happens outside the JVM.
+    is_open = (model_name != typed) & (2 * F.least(*lengths) / sum(lengths) >= CUTOFFS["university"])
     is_close = similarity(model_name, typed, CUTOFFS["university"]).isNotNull()
-    likeness = F.when(model_name == typed, "same").when(is_close, "close").otherwise("far")
+    settled = pairs.filter(~is_open).withColumn("likeness", F.when(model_name == typed, "same").otherwise("far"))
+    measured = pairs.filter(is_open).repartition(task_count(spark), F.xxhash64("model_name", "typed"))
     far_rank = F.when(F.col("likeness") == "far", F.struct(-F.col("count"), "typed"))
     return (
-        pairs.withColumn("likeness", likeness)
+        settled.union(measured.withColumn("likeness", F.when(is_close, "close").otherwise("far")))
         .groupBy("model_name")
         .agg(
             F.sum("count").alias("n_posts"),
@@ -97,24 +100,19 @@ def fuzzy_cutoff_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def mine_fix_rules(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_votes: int = 3, min_pct: int = 80
-) -> DataFrame:
-    """Propose literal fix rules for the spellings that the model has renamed consistently.
-
-    They are written to ``proposed_rules`` in the form of ``name_rules``, numbered after the existing rules.
-    """
-    names, rules = materialize(read_canonical_names(spark, data_dir)), read_table(spark, data_dir, "name_rules")
+def mined_fixes(posts: DataFrame, names: DataFrame, rules: DataFrame, min_votes: int = 3, min_pct: int = 80) -> DataFrame:
+    """A stored table of the fixes that the posts' generated names support, and that lists and rules lack."""
+    names = materialize(names)
     per_kind = (
         F.struct(F.lit(kind).alias("kind"), trim(kind).alias("pattern"), trim(column).alias("replacement"))
         for kind, column in STANDARD_COLUMNS.items()
     )
-    renamings = read_table(spark, data_dir, "applicants").select(F.inline(F.array(*per_kind)))
+    renamings = posts.select(F.inline(F.array(*per_kind)))
     counted = renamings.filter("pattern != ''").groupBy("kind", "pattern", "replacement").count()
     allowed = names.toDF("kind", "replacement")
     votes = lookup(counted, allowed, ["kind", "replacement"], spread_by="pattern", how="left_semi")
     settled = names.toDF("kind", "pattern").union(NameRules(rules).fixes().select("kind", "pattern"))
-    proposals = materialize(
+    return materialize(
         votes.groupBy("kind", "pattern")
         .agg(
             F.max_by("replacement", F.struct("count", "replacement")).alias("replacement"),
@@ -125,9 +123,25 @@ def mine_fix_rules(
         .join(settled, ["kind", "pattern"], "left_anti")
         .withColumn("kind", F.concat("kind", F.lit("_fix")))
     )
-    rule_id = F.zeroifnull(rules.agg(F.max("rule_id")).scalar()) + 1 + F.monotonically_increasing_id()
-    numbered = proposals.withColumn("rule_id", rule_id).select(*TABLES["name_rules"].names)
-    Store(spark, out_dir).commit(Replace("proposed_rules", numbered))
+
+
+def as_rules(fixes: DataFrame, after: DataFrame) -> DataFrame:
+    """Fixes in the form of ``name_rules``, numbered by kind and pattern behind the rules ``after``."""
+    first_id = (after.agg(F.max("rule_id")).first()[0] or 0) + 1
+    numbered = running.with_running(fixes, [], ["kind", "pattern"], place=running.total(F.lit(1)))
+    return numbered.withColumn("rule_id", F.col("place") + first_id).select(*TABLES["name_rules"].names)
+
+
+def mine_fix_rules(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_votes: int = 3, min_pct: int = 80
+) -> DataFrame:
+    """Propose literal fix rules for the spellings that the model has renamed consistently.
+
+    They are written to ``proposed_rules`` in the form of ``name_rules``, numbered after the existing rules.
+    """
+    posts, rules = read_table(spark, data_dir, "applicants"), read_table(spark, data_dir, "name_rules")
+    proposals = mined_fixes(posts, read_canonical_names(spark, data_dir), rules, min_votes, min_pct)
+    Store(spark, out_dir).commit(Replace("proposed_rules", as_rules(proposals, after=rules)))
     return proposals
 
 
@@ -163,23 +177,34 @@ def unmatched_name_backlog(spark: SparkSession, data_dir: str, near_miss: float
 
 
 def model_vs_rules_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the model with the rules on the labelled texts it has answered, to see if it earns its cost."""
+    """Compare the model with the rules on the labelled texts it was asked about, to see if it earns its cost.
+
+    Per kind of name and ``source``, every label is one of ``n_unasked`` (the model never saw its text),
+    ``n_unusable`` (its latest reply gives no names), ``n_wrong`` and ``n_right``. ``pct_right`` is over
+    the last three, so that both sources are judged on the same labels and the model pays for its failures.
+    """
     standardizer = Standardizer.read(spark, data_dir)
     labels = read_table(spark, data_dir, "name_labels")
-    latest = replies.latest_replies(read_table(spark, data_dir, "model_replies"))
-    answered = replies.with_answer(latest.join(labels.select("program_text").distinct(), "program_text"))
-    both_ways = (
-        answered.filter(F.col("answer").isNotNull())
-        .select("program_text", F.col("answer").alias("model"), standardizer.rules.split("program_text").alias("rules"))
-        .unpivot("program_text", ["model", "rules"], "source", "names")
+    latest = replies.latest_replies(read_table(spark, data_dir, "model_replies")).withColumn("is_asked", F.lit(True))
+    both_ways = materialize(
+        replies.with_answer(labels.select("program_text").distinct().join(latest, "program_text", "left"))
+        .withColumns({"model": F.col("answer"), "rules": standardizer.rules.split("program_text")})
+        .unpivot(["program_text", "is_asked"], ["model", "rules"], "source", "names")
     )
-    named = standardizer.standardize(materialize(both_ways).select("program_text", "source", "names.*"), "program_text")
-    verdicts = {kind: F.col(f"std_{kind}") == F.col(f"true_{kind}") for kind in NAME_KINDS}
+    named = materialize(standardizer.standardize(both_ways.select("*", "names.*").drop("names"), "program_text"))
+    verdicts = {
+        kind: F.expr(
+            f"""CASE WHEN true_{kind} IS NULL THEN NULL WHEN is_asked IS NULL THEN 'unasked'
+                     WHEN {kind} IS NULL THEN 'unusable' WHEN std_{kind} = true_{kind} THEN 'right' ELSE 'wrong' END"""
+        )
+        for kind in NAME_KINDS
+    }
+    counts = (F.count_if(F.col("verdict") == v).alias(f"n_{v}") for v in ("unasked", "unusable", "wrong", "right"))
     return (
-        lookup(labels, materialize(named), ["program_text"], spread_by="label_id", how="inner")
+        lookup(labels, named, ["program_text"], spread_by="label_id", how="inner")
         .withColumns(verdicts)
-        .unpivot("source", list(NAME_KINDS), "kind", "is_right")
+        .unpivot("source", list(NAME_KINDS), "kind", "verdict")
         .groupBy("kind", "source")
-        .agg(F.count("is_right").alias("n_labels"), F.count_if("is_right").alias("n_right"))
-        .withColumn("pct_right", percent("n_right", "n_labels"))
+        .agg(F.count("verdict").alias("n_labels"), *counts)
+        .withColumn("pct_right", percent(F.col("n_right"), F.col("n_labels") - F.col("n_unasked")))
     )

@@ -71,6 +71,18 @@ def test_reporting_bias_is_small_where_grades_are_left_out_at_random(spark, samp
     assert max(abs(bias) for (bias,) in tuples(report.filter("n_entries > 500"), "bias")) < 0.02
 
 
+def test_reporting_bias_is_found_where_low_grades_go_unreported(spark, tmp_path):
+    grades = [2 + number % 21 / 10 for number in range(840)]
+    posts = [
+        dict(p_id=number, date_added=datetime.date(2025, 1, 1), gre=220 + 30 * grade, gpa=grade if is_told else -1.0)
+        for number, grade in enumerate(grades)
+        for is_told in [grade >= 3 or number % 10 == 0]
+    ]
+    [(bias,)] = tuples(outcomes.gpa_reporting_bias(spark, Tables.write(tmp_path, applicants=posts).folder), "bias")
+    planted = fmean(post["gpa"] for post in posts if post["gpa"] > 0) - fmean(grades)
+    assert planted > 0.4 and bias == pytest.approx(planted, abs=0.02)
+
+
 def test_every_post_gets_an_estimate_in_range(spark, tables):
     chances = tuples(outcomes.acceptance_model(spark, tables.folder))
     assert [p_id for p_id, _ in chances] == sorted(post["p_id"] for post in tables["applicants"] if is_current(post))
@@ -117,3 +129,15 @@ def test_the_resolver_is_mostly_right_on_held_out_texts(spark, sample_tables, tm
     for kind, least_accuracy in (("program", 0.92), ("university", 0.88)):
         labelled = ((row[f"true_{kind}"], predicted[kind]) for row, predicted in pairs)
         assert fmean(label == name for label, name in labelled if label is not None) >= least_accuracy
+
+
+def test_typos_resolve_despite_popular_nicknames_and_a_program_may_have_many_pieces(spark, tmp_path, as_if_large):
+    school, program = "Zarvane Memorial University", "Law, Art, Tea, Oceanography and Palaeoclimatology"
+    taught = [(f"Law, {nickname}", False) for nickname in ("Zarv", "Old Zed", "Big Z") * 9]
+    asked = [("Law, Zarvane Memoral University", True), (f"{program}, Zarv", True)]
+    labels = [
+        dict(label_id=number, program_text=text, held_out=held_out, true_program="Law", true_university=school)
+        for number, (text, held_out) in enumerate([*asked, *taught])
+    ]
+    folder = Tables.write(tmp_path, name_labels=labels, canon_lines=[dict(kind="program", line=program)]).folder
+    assert tuples(resolver.learned_name_resolver(spark, folder)) == [(0, "Law", school), (1, program, school)]
