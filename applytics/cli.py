@@ -13,11 +13,15 @@ from pyspark.sql import SparkSession
 
 from applytics.catalog import jobs
 from applytics.operators.scorecard import Questions
+from applytics.plans import outside_files
 from applytics.session import get_session
+from applytics.sources.json_files import watch_uploads
 from applytics.sources.store import Store
-from applytics.streaming import events, fetches, posts
+from applytics.streaming import events, fetches, posts, uploads
 from applytics.streaming.runner import read_landing
 
+FILE_JOBS = {job.__name__: job for job in (outside_files.load_lists, outside_files.load_uploads)}
+
 # Stream -> the table whose files it watches.
 STREAMS = {
     fetches.ingest_pages: "pull_pages",
@@ -29,6 +33,14 @@ STREAMS = {
     events.count_intake: "raw_records",
 }
 
+_PATH_HELP = {
+    "data_dir": "the folder that holds <table>.parquet",
+    "out_dir": "the store to write to",
+    "path": "a JSON file, or a folder of them",
+    "programs": "a text file with one canonical program name per line",
+    "universities": "a text file with one canonical university name per line",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
@@ -48,19 +60,25 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=partial(run, function))
         return command
 
-    for name, job in sorted(jobs().items()):
+    def add_stream(stream: Callable, run: Callable, arrivals: str) -> argparse.ArgumentParser:
+        command = add_command(f"watch:{stream.__name__}", stream, run)
+        command.add_argument("landing_dir", help=f"the folder in which {arrivals} land")
+        command.add_argument("out_dir", help="the store to keep current")
+        command.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. "1 minute"; default: drain once')
+        command.add_argument("--max-files", type=int, help="the most files in one micro-batch")
+        return command
+
+    for name, job in sorted((jobs() | FILE_JOBS).items()):
         command = add_command(name, job, _run_job)
-        command.add_argument("data_dir", help="the folder that holds <table>.parquet")
+        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            _add_argument(command, parameter)
         command.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet to this new folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print if nothing is saved")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            _add_option(command, parameter)
     for stream, table in STREAMS.items():
-        command = add_command(f"watch:{stream.__name__}", stream, _run_stream)
-        command.add_argument("landing_dir", help=f"the folder in which Parquet files of {table} land")
-        command.add_argument("out_dir", help="the store to keep current")
-        command.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. "1 minute"; default: drain once')
-        command.add_argument("--max-files", type=int, help="the most files in one micro-batch")
+        add_stream(stream, _run_stream, f"Parquet files of {table}")
+    command = add_stream(uploads.standardize_arrivals, _run_upload_stream, "JSON files")
+    for name in ("programs", "universities", "data_dir"):
+        command.add_argument(f"--{name.replace('_', '-')}", metavar="PATH", help=_PATH_HELP[name])
     return parser
 
 
@@ -79,13 +97,28 @@ def _run_stream(
     stream(arrivals, Store(spark, out_dir), every).awaitTermination()
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _run_upload_stream(
+    stream: Callable,
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    every: str | None,
+    max_files: int | None,
+    **name_sources: str | None,
+) -> None:
+    standardizer = outside_files.own_standardizer(spark, **name_sources)
+    stream(watch_uploads(spark, landing_dir, max_files), Store(spark, out_dir), standardizer, every).awaitTermination()
+
+
+def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     def questions(text: str) -> Questions:
         return Questions(**json.loads(text))
 
     default = parameter.default
     add = partial(command.add_argument, f"--{parameter.name.replace('_', '-')}", default=default)
-    if isinstance(default, bool):
+    if default is parameter.empty:
+        command.add_argument(parameter.name, help=_PATH_HELP[parameter.name])
+    elif isinstance(default, bool):
         add(action=argparse.BooleanOptionalAction)
     elif isinstance(default, int | float | str):
         add(type=type(default), help="default: %(default)s")
@@ -94,4 +127,4 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif isinstance(default, Questions):
         add(type=questions, metavar="JSON", help='the fields to change, such as {"term": "Fall 2027"}')
     elif parameter.annotation == "str | None":
-        add(metavar="PATH")
+        add(metavar="PATH", help=_PATH_HELP.get(parameter.name))

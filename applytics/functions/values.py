@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from applytics.functions.text import SPACE
+from applytics.functions.text import SPACE, trim
 from applytics.schemas import NO_SCORE, UNSET
 
 MONTHS = "January February March April May June July August September October November December".split()
@@ -36,6 +36,14 @@ def short_date(text: Column) -> Column:
     return F.when(text.rlike(rf"\A[A-Za-z]{{3}} {_DAY_AND_YEAR}\z"), _date(month, text))
 
 
+def lenient_date(text: Column) -> Column:
+    """A :func:`short_date`, also padded, behind ``Added on``, with its month in full, or written ``2026-06-03``."""
+    bare = F.regexp_replace(trim(text), r"\AAdded on ", "")
+    abbreviated = F.regexp_replace(bare, rf"(?i)\A(?=(...))(?:{'|'.join(MONTHS)}) ", "$1 ")
+    numeric = F.regexp_extract(bare, r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", 0)
+    return F.coalesce(short_date(abbreviated), numeric.try_cast("date"))
+
+
 def export_date(text: Column) -> Column:
     """A date written like ``Added on March 9, 2022``."""
     month_name = F.regexp_extract(text, rf"\AAdded on ([A-Za-z]+) {_DAY_AND_YEAR}\z", 1)

@@ -1,7 +1,9 @@
-"""The lists of canonical names as UTF-8 text: ``<folder>/<kind>.txt``, one name per line."""
+"""The lists of canonical names as UTF-8 text, one name per line."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,17 +12,19 @@ from applytics.sources.files import Files
 
 
 def write_name_lists(lines: DataFrame, folder: str) -> None:
-    """Write rows of ``kind`` and ``line`` as one list per kind."""
-    for kind in NAME_KINDS:
-        lines.filter(F.col("kind") == kind).select("line").write.text(f"{folder}/{kind}.txt")
+    """Write rows of ``kind`` and ``line`` as one list per kind, ``<folder>/<kind>.txt``."""
+    for kind, path in list_paths(folder).items():
+        lines.filter(F.col("kind") == kind).select("line").write.text(path)
 
 
-def read_name_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of ``kind`` and ``line``. A list that is missing is empty."""
-    files = Files(spark, folder)
+def read_name_lists(spark: SparkSession, lists: str | Mapping[str, str | None]) -> DataFrame:
+    """Rows of ``kind`` and ``line``, from a folder of lists or a path per kind. A list that is missing is empty."""
     lines = spark.sql("SELECT '' AS kind, '' AS line LIMIT 0")
-    for kind in NAME_KINDS:
-        path = f"{folder}/{kind}.txt"
-        if files.exists(path):
+    for kind, path in (list_paths(lists) if isinstance(lists, str) else lists).items():
+        if path and Files(spark, path).exists(path):
             lines = lines.union(spark.read.text(path, lineSep="\n").select(F.lit(kind), "value"))
     return lines
+
+
+def list_paths(folder: str) -> dict[str, str]:
+    return {kind: f"{folder}/{kind}.txt" for kind in NAME_KINDS}

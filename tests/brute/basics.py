@@ -1,5 +1,6 @@
 """Typing of records, and small helpers."""
 
+import contextlib
 import datetime
 import re
 from collections import defaultdict
@@ -80,3 +81,40 @@ def strict_batch_load(tables):
             stored |= ids
         top = max(stored, default=None)
         yield dict(batch_id=batch_id, n_records=len(records), outcome=outcome, table_rows=len(stored), max_id=top)
+
+
+def list_receipts(tables):
+    """What loading each batch as one JSON list says about every item."""
+    table = {post["p_id"]: post for post in tables["applicants"]}
+    stored = set(table)
+    for batch_id, records in sorted(grouped(ordered(tables["raw_records"], "record_no"), "batch_id").items()):
+        for item_no, record in enumerate(records, start=1):
+            post, post_id = to_post(record), record["id"]
+            outcome = "stored_id" if post_id in stored else "repeated_id" if post_id in table else "loaded"
+            verdict = dict(outcome=outcome if post else "bad_value", matches_table=post and table.setdefault(post_id, post) == post)
+            yield dict(batch_id=batch_id, item_no=item_no, id=post_id, **verdict)
+
+
+def recover_quarantined_records(tables):
+    records = {record["record_no"]: record for record in ordered(tables["raw_records"], "record_no")}.values()
+    known, recovered = {post["p_id"] for post in [*tables["applicants"], *filter(None, map(to_post, records))]}, set()
+    for record in (record for record in records if not to_post(record)):
+        date = _mended_date((record["date_added"] or "").strip().removeprefix("Added on "))
+        texts = {column: record[column.replace("_", "")] or "" for column in ("gpa", "gre", "gre_v", "gre_aw")}
+        scores = {column: to_score(text.strip().replace(",", ".")) for column, text in texts.items()}
+        if record["id"] is None or not date:
+            outcome = "no_id" if record["id"] is None else "bad_date"
+        else:
+            outcome = "known_id" if record["id"] in known else "repeated_id" if record["id"] in recovered else "recovered"
+            recovered.add(record["id"])
+        filled = {column: -1.0 if score is None else score for column, score in scores.items()}
+        n_lost = list(scores.values()).count(None)
+        yield dict(pick(record, "record_no id"), outcome=outcome, date_added=date, **filled, n_scores_lost=n_lost)
+
+
+def _mended_date(text):
+    for shape, form in ((r"[A-Za-z]+ [0-9]{1,2}, [0-9]{4}", "%B %d, %Y"), ("[0-9]{4}-[0-9]{2}-[0-9]{2}", "%Y-%m-%d")):
+        if re.fullmatch(shape, text):
+            with contextlib.suppress(ValueError):
+                return datetime.datetime.strptime(text, form).date()
+    return to_date(text)

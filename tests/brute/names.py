@@ -8,6 +8,7 @@ from itertools import combinations
 from os.path import commonprefix
 from statistics import fmean
 
+from applytics.plans.name_audits_sql import MINE_FIX_RULES
 from tests.brute.basics import first_posts, grouped, ordered, percent
 from tests.brute.pages import full_scrape_to_json
 
@@ -269,3 +270,28 @@ def alias_chain_resolution(tables):
         if post["university"] not in PLACEHOLDERS and post["llm_generated_university"] not in PLACEHOLDERS:
             renamings[post["university"]][post["llm_generated_university"]] += 1
     return follow({name: most_frequent(targets) for name, targets in renamings.items()})
+
+
+class _Extended:
+    """Tables with more rows in some of them."""
+
+    def __init__(self, tables, **more):
+        self._rows = {name: [*tables[name], *rows] for name, rows in more.items()}
+
+    def __getitem__(self, name):
+        return self._rows[name]
+
+
+def roll_out_name_updates(tables):
+    labels = ((kind, row[f"true_{kind}"] or "") for row in tables["name_labels"] if not row["held_out"] for kind in CUTOFFS)
+    extended = _Extended(
+        tables,
+        canon_lines=[dict(kind=kind, line=label) for kind, label in labels if label.strip() not in PLACEHOLDERS],
+        name_rules=[dict(fix, rule_id=2**62) for fix in tables.sql(MINE_FIX_RULES)],
+    )
+    for post in tables["applicants"]:
+        for kind in CUTOFFS:
+            old, new = standard(tables, kind, post[kind]), standard(extended, kind, post[kind])
+            if old[0] != new[0]:
+                names = zip(("old_name", "old_method", "new_name", "new_method"), (*old, *new))
+                yield dict(p_id=post["p_id"], kind=kind, **dict(names))

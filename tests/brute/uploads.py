@@ -4,8 +4,9 @@ import datetime
 import json
 import re
 from collections import Counter, defaultdict
+from itertools import product
 
-from tests.brute.basics import grouped, ordered, percent, to_score
+from tests.brute.basics import POST_COLUMNS, grouped, ordered, percent, pick, to_score
 from tests.brute.names import generated_names, split, standard
 
 INVALID = object()
@@ -111,11 +112,6 @@ def infer_missing_replies(tables):
             yield dict(program_text=text, n_rows=n_rows, **split(tables, text))
 
 
-def model_standardize_names(tables):
-    for text, n_rows in _texts(tables).items():
-        yield dict(program_text=text, n_rows=n_rows, source="rules", **generated_names(tables, split(tables, text)))
-
-
 def split_program_text(tables):
     for text, rows in grouped(tables["model_replies"], "program_text").items():
         yield dict(program_text=text, n_requests=len(rows), **split(tables, text))
@@ -140,17 +136,32 @@ def reply_consistency(tables):
 
 def model_vs_rules_accuracy(tables):
     latest = {row["program_text"]: row["reply"] for row in ordered(tables["model_replies"], "reply_id")}
-    verdicts = defaultdict(list)
-    for row in tables["name_labels"]:
-        if answered := answer(latest.get(row["program_text"])):
-            for source, names in (("model", answered), ("rules", split(tables, row["program_text"]))):
-                for kind, name in names.items():
-                    label = row[f"true_{kind}"]
-                    verdicts[kind, source] += [] if label is None else [standard(tables, kind, name)[0] == label]
-    for (kind, source), hits in verdicts.items():
-        yield dict(
-            kind=kind, source=source, n_labels=len(hits), n_right=sum(hits), pct_right=percent(sum(hits), len(hits))
-        )
+    verdicts = defaultdict(Counter)
+    for row, kind, source in product(tables["name_labels"], ("program", "university"), ("model", "rules")):
+        text, label = row["program_text"], row[f"true_{kind}"]
+        names = answer(latest.get(text)) if source == "model" else split(tables, text)
+        if text not in latest:
+            verdict = "unasked"
+        elif not names:
+            verdict = "unusable"
+        else:
+            verdict = "right" if standard(tables, kind, names[kind])[0] == label else "wrong"
+        verdicts[kind, source][verdict] += label is not None
+    for (kind, source), n in verdicts.items():
+        counts = {f"n_{verdict}": n[verdict] for verdict in ("unasked", "unusable", "wrong", "right")}
+        pct_right = percent(n["right"], n.total() - n["unasked"])
+        yield dict(kind=kind, source=source, n_labels=n.total(), **counts, pct_right=pct_right)
+
+
+def appended_uploads(tables):
+    stored, items = {post["p_id"] for post in tables["applicants"]}, list(objects(tables))
+    chosen = {}
+    for (_, item), named in zip(items, standardize_files_to_jsonl(tables)):
+        if (link := re.search(r"/result/([0-9]{1,18})\Z", named["url"] or "")) and _export_date(item):
+            chosen[int(link[1])] = dict(named, comments=string(item, "comments", "None"))
+    for post in import_old_exports(tables):
+        if post["p_id"] not in stored:
+            yield pick(post | chosen[post["p_id"]], " ".join([*POST_COLUMNS, "file_id", "row_no"]))
 
 
 def _texts(tables):

@@ -6,16 +6,30 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
-from applytics.operators import chat
 from applytics.operators.naming import NameRules
 from applytics.operators.records import RejectedInputError
-from applytics.plans import analysis, archive, inference, loading, name_audits, names, pulls, quality, rebuild, uploads
+from applytics.operators.replies import ModelUnavailableError
+from applytics.plans import (
+    analysis,
+    archive,
+    inference,
+    loading,
+    name_audits,
+    name_updates,
+    names,
+    pulls,
+    quality,
+    rebuild,
+    recovery,
+    uploads,
+)
 from applytics.schemas import APPLICANTS, JSON_KEYS, RECORD, TABLES
 from applytics.sources.store import Store
 from tests import awkward
 from tests.brute import pulls as brute_pulls
 from tests.brute import uploads as brute_uploads
-from tests.support import Tables, assert_same_rows, frame, record, tuples
+from tests.brute.names import canonical
+from tests.support import MAY_FIRST, Tables, assert_same_rows, frame, record, tuples
 
 
 def reopened(store):
@@ -203,31 +217,112 @@ def test_a_naming_function_is_asked_only_what_the_cache_lacks(spark, store, tmp_
     files = [dict(file_id=1, payload=json.dumps([{"program": text} for text in texts]))]
     folder = Tables.write(tmp_path / "tables", record_files=files).folder
     wanted = {text: text.title() for text in texts}
-    first = inference.infer_missing_replies(spark, folder, store.path, moody)
+    first = inference.infer_missing_replies(spark, folder, store.path, moody, "the model")
     assert dict(tuples(first, "program_text", "program")) == wanted
     assert sizes(store, "reply_cache") == [len(wanted) - 1]
-    again = inference.infer_missing_replies(spark, folder, store.path, recovered)
+    again = inference.infer_missing_replies(spark, folder, store.path, recovered, "the model")
     assert dict(tuples(again, "program_text", "program")) == wanted | {"crash": "second try"}
 
 
-def test_a_chat_model_gets_the_examples_and_its_replies_are_cached_in_instalments(spark, store):
-    # A stand-in for a chat model; its turns are made up for the test.
-    def load_model():
-        def reply(messages):
-            roles = "".join(message["role"][0] for message in messages)
-            answer = {"standardized_program": messages[-1]["content"], "standardized_university": roles}
-            return f"Sure: {json.dumps(answer)}"
-
-        return reply
+def test_replies_are_cached_in_instalments_and_never_pass_for_those_of_another_namer(spark, store):
+    # A stand-in for a model; its replies are made up for the test.
+    def chatty(texts):
+        return [f'Sure: {{"standardized_program": "No. {text}"}}' for text in texts]
 
     texts, rules = spark.range(9).selectExpr("string(id) AS program_text"), NameRules(frame(spark, "name_rules", []))
-    named = inference.name_texts(texts, rules, store, chat.few_shot_namer(load_model), texts_per_commit=4)
-    assert tuples(named, "source", "program", "university") == [
-        ("model", str(number), "suauauau") for number in range(9)
-    ]
-    assert len(store.paths("reply_cache")) == 3
+    assert tuples(inference.name_texts(texts, rules, store), "source", "program") == [("rules", f"{n}") for n in range(9)]
+    named = inference.name_texts(texts, rules, store, chatty, texts_per_commit=4)
+    assert tuples(named, "source", "program") == [("model", f"No. {n}") for n in range(9)]
+    assert len(store.paths("reply_cache")) == 1 + 3
+
 
+def test_a_model_that_cannot_be_loaded_fails_the_job(spark, awkward_tables):
+    def absent(texts):
+        raise ModelUnavailableError("no weights")
 
-def test_a_model_that_cannot_be_loaded_fails_the_job(spark, awkward_tables, tmp_path):
     with pytest.raises(PythonException, match="ModelUnavailableError"):
-        inference.model_standardize_names(spark, awkward_tables.folder, model_path=str(tmp_path / "missing.gguf"))
+        inference.infer_missing_replies(spark, awkward_tables.folder, naming_function=absent)
+
+
+def test_unusable_replies_count_against_the_model(spark, tmp_path):
+    # The replies are made up for the test.
+    answers = {"law": '{"standardized_program": "Law"}', "art": '{"standardized_program": "Law"}', "music": "Sorry!"}
+    tables = Tables.write(
+        tmp_path,
+        model_replies=[dict(reply_id=n, program_text=text, reply=answers[text]) for n, text in enumerate(answers)],
+        name_labels=[
+            dict(label_id=n, program_text=text, true_program=text.title()) for n, text in enumerate([*answers, "drama"])
+        ],
+    )
+    report = name_audits.model_vs_rules_accuracy(spark, tables.folder).filter("kind = 'program'").drop("kind")
+    assert tuples(report) == [("model", 4, 1, 1, 1, 1, 33.33), ("rules", 4, 1, 0, 0, 3, 100.0)]
+
+
+def test_the_log_follows_a_pull_that_is_retried_after_a_run(spark, store):
+    def fetch(fetch_id, pull_id, status, *ids):
+        html = awkward.body(*map(awkward.entry, ids))
+        return dict(fetch_id=fetch_id, pull_id=pull_id, page=1, fetched_at=MAY_FIRST, http_status=status, html=html)
+
+    fetches = [fetch(1, 1, 200, 5), fetch(2, 2, 500), fetch(3, 3, 500), fetch(4, 2, 200, 8, 7)]
+    logs = []
+    for so_far in (fetches[:3], fetches, fetches):
+        pulls.apply_pulls(frame(spark, "pull_pages", so_far), store)
+        logs.append(tuples(store.read("load_log").drop("started_at")))
+    assert logs[0] == [(1, 1, 1, 1, "loaded", 5), (2, 1, 0, 0, "void", 5), (3, 1, 0, 0, "void", 5)]
+    assert logs[1] == logs[2] == [(1, 1, 1, 1, "loaded", 5), (2, 2, 1, 2, "loaded", 8), (3, 1, 0, 0, "void", 8)]
+
+
+def test_the_stored_scorecard_is_the_same_after_a_second_pull_and_analysis(spark, store, awkward_tables):
+    first, second = (tuples(pulls.pull_then_analysis(spark, awkward_tables.folder, store.path)) for _ in range(2))
+    posts = [*awkward_tables["applicants"], *brute_pulls.incremental_pull(awkward_tables)]
+    assert_same_rows(reopened(store).read("scorecard"), awkward_tables.scorecard_of(posts))
+    assert any(before != after for *_, before, after in first)
+    assert all(before == pytest.approx(after) for *_, before, after in second)
+
+
+def test_page_rejects_are_in_the_quarantine(spark, store, awkward_tables):
+    listed = archive.page_rejects(spark, awkward_tables.folder, store.path)
+    assert tuples(reopened(store).read("rejected_entries"), *listed.columns) == tuples(listed) != []
+
+
+def test_a_merge_rewrites_only_the_files_that_hold_a_changed_post(spark, store):
+    def files_after(*delivered):
+        loading.merge_latest(frame(spark, "raw_records", delivered), store)
+        return set(store.files_holding("applicants", spark.range(9).toDF("p_id")))
+
+    of_first = files_after(record(1, 1))
+    of_both = files_after(record(1, 1), record(2, 2))
+    assert of_first < of_both == files_after(record(3, 1), record(4, 2, gpa="bad"))
+    assert of_both & files_after(record(5, 1), record(6, 2, comments=None)) == of_first
+
+
+@pytest.mark.parametrize("job", [loading.strict_batch_load, pulls.incremental_pull])
+def test_a_small_load_takes_few_spark_jobs(spark, sample_tables, count_jobs, job):
+    assert 0 < count_jobs(lambda: job(spark, sample_tables.folder)) <= 20
+
+
+def test_recovered_posts_are_stored_once_and_hopeless_records_stay_listed(spark, store, tmp_path):
+    delivered = [
+        record(1, 1, date_added=" Added on september 3, 2025\xa0", gpa=" 3,5", gre="n/a", grev=" None", term="Fall"),
+        record(2, 1, date_added="2025-09-04"),
+        record(3, 2, date_added="2025-02-30"),
+        record(4, None),
+    ]
+    folder = Tables.write(tmp_path / "tables", raw_records=delivered).folder
+    for fates in (["recovered", "repeated_id"], ["known_id", "known_id"]):
+        outcomes = tuples(recovery.recover_quarantined_records(spark, folder, store.path), "record_no", "outcome")
+        assert [outcome for _, outcome in outcomes] == [*fates, "bad_date", "no_id"]
+        posts = reopened(store).read("applicants").selectExpr("p_id", "string(date_added)", "gpa", "gre", "term")
+        assert tuples(posts) == [(1, "2025-09-03", 3.5, -1.0, "Fall")]
+    assert tuples(reopened(store).read("unrecoverable_records"), "record_no", "reason") == [(3, "bad_date"), (4, "no_id")]
+
+
+def test_rolled_out_lists_rules_and_names_replace_those_of_an_earlier_run(spark, store, awkward_tables):
+    outputs, states = ("program_list", "university_list", "extended_name_rules", "updated_names"), []
+    for _ in range(2):
+        name_updates.roll_out_name_updates(spark, awkward_tables.folder, store.path)
+        states.append({dataset: tuples(reopened(store).read(dataset)) for dataset in outputs})
+    assert states[0] == states[1]
+    assert {name for (name,) in states[0]["university_list"]} >= canonical(awkward_tables, "university")
+    assert set(states[0]["extended_name_rules"]) > set(awkward.RULES)
+    assert len(states[0]["updated_names"]) == len(awkward_tables["applicants"])

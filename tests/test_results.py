@@ -30,15 +30,19 @@ INEXACT = {
 # Between them, these use every operator that has another way for large data.
 WITH_LARGE_DATA_PATHS = [
     "accepted_score_quartiles",
+    "alias_chain_resolution",
     "double_posts",
     "edit_distance_match",
     "gpa_standing",
+    "key_conflicts",
     "listing_order_breaks",
     "pull_summaries",
     "school_program_acceptance",
+    "standardize_files_to_jsonl",
     "status_history",
     "stream_status_changes",
     "university_spelling_clusters",
+    "upsert_latest_records",
     "watchlist_acceptances",
 ]
 
@@ -48,6 +52,7 @@ MAIN_JOBS = [
     "archive_to_scorecard",
     "full_scrape_to_json",
     "incremental_pull",
+    "recover_quarantined_records",
     "standardize_files_to_jsonl",
     "stream_scorecard",
     "strict_batch_load",

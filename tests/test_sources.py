@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from applytics.operators import uploads
+from applytics.operators.joins import lookup
 from applytics.plans import loading
 from applytics.sources import json_files, name_lists, scratch
 from applytics.sources.store import Append, ConcurrentWriteError, Replace, Store, Upsert
@@ -53,11 +54,13 @@ def test_append_goes_by_column_name_and_skips_stored_keys(spark, store):
     assert tuples(store.read("rows")) == [(0, "old"), (1, "old"), (2, "new")]
 
 
-def test_a_large_dataset_is_filtered_by_a_small_batch_before_it_is_joined(spark, store, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "5000"})
+def test_a_large_dataset_is_filtered_by_a_small_batch_before_it_is_joined(spark, store, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "5000", "spark.sql.maxMetadataStringLength": "2000"})
     store.commit(Append("rows", numbers(spark, 0, 50_000)))
     batch = numbers(spark, 49_998, 50_001, "new")
     assert store.candidates("rows", batch.select("id")).count() == 2
+    store.candidates("rows", batch.select("id")).explain()
+    assert "GreaterThanOrEqual(id,49998)" in capsys.readouterr().out.partition("PushedFilters")[2]
     assert tuples(store.commit(Append("rows", batch, key=["id"]))["rows"]) == [(50_000, "new")]
 
 
@@ -85,10 +88,27 @@ def test_intermediate_tables_lie_in_the_shared_folder_and_go_with_their_scope(sp
     assert not file.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+def test_a_kept_table_outlives_its_scope_until_it_is_released(spark):
+    with scratch.scratch_scope() as keep:
+        table = keep(scratch.materialize(numbers(spark, 0, 2)))
+    file = Path(table.inputFiles()[0].removeprefix("file://"))
+    scratch.release(spark.read.parquet(str(file)))
+    assert file.exists()
+    scratch.release(table)
+    assert not file.exists()
+
+
+def test_without_a_checkpoint_folder_the_warehouse_is_used():
+    context, settings = SimpleNamespace(getCheckpointDir=lambda: None), {"spark.sql.warehouse.dir": "hdfs://x/tables/"}
+    session = SimpleNamespace(conf=settings, sparkContext=context)
+    assert scratch.shared_folder(session) == "hdfs://x/tables/applytics-scratch"
+
+
+def test_a_table_that_is_only_small_when_compressed_is_not_broadcast(spark, capsys):
+    table = scratch.materialize(spark.range(30_000).selectExpr("id", "repeat('Valley College ', 100) AS name"))
+    assert scratch.stored_bytes(table) < 1 << 20 and not scratch.is_small(table) and scratch.is_small(table.select("id"))
+    lookup(spark.range(9), table, ["id"], spread_by="id").explain()
+    assert "Broadcast" not in capsys.readouterr().out
 
 
 def test_records_load_from_a_json_list(spark, store, tmp_path):
@@ -114,11 +134,11 @@ def test_a_line_that_is_no_record_is_quarantined_with_its_text(spark, store, tmp
 
 
 def test_uploads_are_read_from_a_folder_of_files(spark, tmp_path):
-    for name, content in {"a.json": b"[{}]", "b.json": b'{"rows": []}', "c.json": b'["\xff"]'}.items():
+    for name, content in {"a.json": b"[{}]", "b.json": b'{"rows": []}', "c.json": b'["\xff"]', "d": b""}.items():
         (tmp_path / name).write_bytes(content)
     assert tuples(
         uploads.envelopes(json_files.read_uploads(spark, str(tmp_path))), "shape"
-    ) == [("invalid",), ("list",), ("rows",)]
+    ) == [("invalid",), ("invalid",), ("list",), ("rows",)]
 
 
 def test_a_missing_name_list_is_empty(spark, tmp_path):
