@@ -14,7 +14,7 @@ is replaced throughout the corpus: by the nearest broader term that does not, or
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +50,10 @@ def _is_address(value: Column) -> Column:
     return F.forall(F.split(value, r"\."), lambda part: part.cast("double") <= 255)
 
 
+def _has_card_length(value: Column) -> Column:
+    return F.length(_digits(value)).between(16, 19)
+
+
 def _is_card(value: Column) -> Column:
     def weighted(character: Column, place: Column) -> Column:
         product = character.cast("int") * (1 + place % 2)
@@ -57,7 +61,7 @@ def _is_card(value: Column) -> Column:
 
     addends = F.transform(F.split(F.reverse(_digits(value)), ""), weighted)
     passes_luhn = F.aggregate(addends, F.lit(0), lambda total, addend: total + addend) % 10 == 0
-    return F.length(_digits(value)).between(16, 19) & passes_luhn
+    return _has_card_length(value) & passes_luhn
 
 
 def _is_phone(value: Column) -> Column:
@@ -72,6 +76,8 @@ KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone, marker="+"),
 )
+# A mistyped card number fails its checksum, but still gives most of a real one away.
+CAUTIOUS_KINDS = tuple(replace(kind, is_valid=_has_card_length) if kind.name == "card" else kind for kind in KINDS)
 
 
 @dataclass(frozen=True)

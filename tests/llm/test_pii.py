@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from applytics.llm.pii import Policy, redact, revealing_terms, sanitize
+from applytics.llm.pii import CAUTIOUS_KINDS, Policy, redact, revealing_terms, sanitize
 from tests.llm import brute
 from tests.llm.corpora import corpus, in_order, odd_rows, prose
 from tests.support import tuples
@@ -61,5 +61,10 @@ def test_odd_rows_and_overlapping_spans(spark):
     )
 
 
+def test_a_mistyped_card_number_is_masked_on_request(spark):
+    sanitized = sanitize(corpus(spark, [(1, "4111-1111-1111-1112, 41111")]), Policy(kinds=CAUTIOUS_KINDS))
+    assert tuples(sanitized, "text") == [("[CARD], 41111",)]
+
+
 def test_an_empty_table(spark):
     assert sanitize(corpus(spark, [])).isEmpty()
