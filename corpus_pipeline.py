@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from applytics.llm.corpus import read_table, tokenizer_file
 from applytics.llm.decontamination import drop_contaminated
 from applytics.llm.jaccard import drop_near_duplicates
-from applytics.llm.pii import redact
+from applytics.llm.pii import CAUTIOUS_KINDS, Policy, redact
 from applytics.llm.queries import PIECE_MODEL, is_held_out
 from applytics.llm.segmentation import sample_segmentations
 from applytics.llm.toxicity import drop_toxic, train_toxicity
@@ -46,7 +46,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and the terms that give it away, and count the characters of changed texts anew."""
-    return redact(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
+    return redact(docs, Policy(kinds=CAUTIOUS_KINDS), length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
