@@ -243,7 +243,7 @@ class _Join:
                 "set_hash": sets.digest(),
                 "set_check": sets.digest(seed=1),
                 "pivots": to_lists(joined["pivot"].to_numpy(), n_pivots),
-                "text": pc.if_else(n_pivots > 0, chunk["text"], None),
+                "text": chunk["text"].take(pa.array(np.arange(len(chunk)), mask=n_pivots == 0)),
             }
             described.append(pa.table(columns))
         return pa.concat_tables(described)

@@ -62,6 +62,13 @@ def test_odd_rows_ties_and_letter_case(spark):
     assert {(11, 17, 10, 1), (12, 1, 12, 0), (14, 1, 13, 1), (None, 1, None, 0)} <= set(result)
 
 
+def test_copies_that_are_each_longer_than_a_working_chunk(spark):
+    text = " ".join(f"word{number}" for number in range(110_000))
+    assert tuples(jaccard_classes(corpus(spark, [(n, f"{text} {n}") for n in range(6)]))) == [
+        (n, 109_997, 0, 5) for n in range(6)
+    ]
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     docs = corpus(spark, [(None, "a b"), (7, "A  b"), (7, "A  b"), (9, "a b"), (3, "c"), (4, None), (4, None), (5, "")])
     kept = drop_near_duplicates(docs)
