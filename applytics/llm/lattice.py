@@ -37,15 +37,17 @@ class Vocabulary:
             raise ValueError(f"{model_path} normalizes text or lacks byte fallback, so it cannot decode exactly")
         self.prefix = " " if model.encode("a", out_type=str)[0].startswith(SPACE_MARKER) else ""
 
-        is_text = ~np.any([test(ids) for test in (model.is_byte, model.is_control, model.is_unknown, model.is_unused)], 0)
-        spellings = [piece.replace(SPACE_MARKER, " ") * int(kept) for piece, kept in zip(model.id_to_piece(ids), is_text)]
+        special_kinds = model.is_byte, model.is_control, model.is_unknown, model.is_unused
+        is_text = ~np.any([is_of_kind(ids) for is_of_kind in special_kinds], axis=0)
+        spellings = [model.id_to_piece(piece).replace(SPACE_MARKER, " ") if is_text[piece] else "" for piece in ids]
         pieces = [spelling.encode() for spelling in spellings]
         self.is_character = np.array([len(spelling) == 1 for spelling in spellings])
         self.log_probs = _log_probs(np.array(model.get_score(ids)), is_text)
         self._index(pieces)
         for byte, piece_id in enumerate(self.byte_ids):
             pieces[piece_id] = bytes([byte])
-        self._bytes, self.lengths = np.frombuffer(b"".join(pieces), np.uint8), np.array(list(map(len, pieces)), np.int32)
+        self._bytes = np.frombuffer(b"".join(pieces), np.uint8)
+        self.lengths = np.array([len(piece) for piece in pieces], np.int32)
 
     def step(self, states: np.ndarray, next_bytes: np.ndarray) -> np.ndarray:
         """Advance in the trie of all pieces. State 0 is its root, and also says that no piece goes on like this."""
@@ -78,7 +80,7 @@ class Vocabulary:
 
 
 class Lattice:
-    """All segmentations of some texts. One's probability is in proportion to its pieces' product to the power ``alpha``.
+    """All segmentations of some texts, weighted by the product of their pieces' probabilities to the ``alpha``.
 
     The texts lie end to end; a *place* is one of their bytes. No piece spans two bytes that no piece holds side
     by side, so the texts fall apart into short segments that are segmented independently, and equal segments

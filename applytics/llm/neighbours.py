@@ -163,7 +163,8 @@ def _random_nodes(seed: str, count: int, n_nodes: int) -> Column:
 
 def _unscored(nodes: str, flag: str) -> dict[str, Column]:
     """The columns that go with an array of nodes that nothing has been done with yet."""
-    return {"scores": F.array_repeat(F.lit(_UNKNOWN).cast("float"), F.size(nodes)), flag: F.array_repeat(F.lit(True), F.size(nodes))}
+    blanks = {"scores": F.lit(_UNKNOWN).cast("float"), flag: F.lit(True)}
+    return {name: F.array_repeat(blank, F.size(nodes)) for name, blank in blanks.items()}
 
 
 def _n_blocks(rows: DataFrame, n_components: int) -> int:
@@ -182,7 +183,8 @@ def _circles(links: DataFrame, degree: int) -> DataFrame:
     edges = links.select(F.col("node").alias("source"), F.inline(F.arrays_zip("neighbours", "scores", "is_fresh")))
     nearest = least_per_key(edges, ["neighbours"], [F.desc("scores"), "source"], degree)
     inward = nearest.groupBy(F.col("neighbours").alias("node")).agg(
-        F.collect_list("source").alias("sources"), F.collect_list(F.when(F.col("is_fresh"), F.col("source"))).alias("fresh")
+        F.collect_list("source").alias("sources"),
+        F.collect_list(F.when(F.col("is_fresh"), F.col("source"))).alias("fresh"),
     )
     others = F.sort_array(F.array_except(F.coalesce("sources", F.array()), "neighbours"))
     return (
@@ -251,7 +253,8 @@ def _propose(circles: pa.Table, known: pa.Table, dimension: int) -> pa.Table:
     to_beat = known["to_beat"].to_numpy().astype(np.float32)
     flat, sizes = from_lists(circles["members"])
     width = max(sizes.max(), _PROPOSALS_PER_CIRCLE)
-    members, is_fresh = padded(places_in(nodes, flat), sizes, width, -1), padded(*from_lists(circles["is_fresh"]), width, 0)
+    members = padded(places_in(nodes, flat), sizes, width, -1)
+    is_fresh = padded(*from_lists(circles["is_fresh"]), width, False)
     pairs, found_scores = [], []
     for part in slices(np.full(len(members), width * width), _SCORES_AT_ONCE):
         own, is_old = members[part], ~is_fresh[part]

@@ -297,7 +297,7 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
 
     def widen(partial: Column, level: Column) -> Column:
         reach = F.pow(F.lit(2), level).cast("int")
-        return F.transform(partial, lambda own, at: F.when(at < reach, own).otherwise(combine(partial[at - reach], own)))
+        return F.transform(partial, lambda own, at: F.coalesce(combine(F.get(partial, at - reach), own), own))
 
     def levels(array: Column) -> Column:
         return F.sequence(F.lit(0), F.log2(F.size(array) + 1).cast("int"))

@@ -101,7 +101,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     model = train_toxicity(docs, read_table(spark, data_dir, "labels").filter(~is_held_out()))
     return score_toxicity(docs, model).select(
-        "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
     )
 
 
@@ -110,7 +113,8 @@ def token_stream(
 ) -> DataFrame:
     """Write all documents as coded token ids, and list from the files where each starts and a checksum of its ids."""
     path = out_dir or fresh_folder(spark, "tokens")
-    write_tokens(read_table(spark, data_dir, "documents"), path, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), end_id=2)
+    tokenizer_path = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    write_tokens(read_table(spark, data_dir, "documents"), path, tokenizer_path, end_id=2)
     documents = read_tokens(spark, path, packed=True)
     return documents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -137,7 +137,9 @@ class _Search:
         self._paths.append(path)
         return exists, lattice.piece[edges], np.diff(borders), np.diff(summed[borders]) * _LOG_UNIT
 
-    def _branch(self, entries: np.ndarray, parent_edges: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _branch(
+        self, entries: np.ndarray, parent_edges: np.ndarray, seeds: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Draw one untried edge of each entry. Returns the edges, and the entries that stand for the others."""
         lattice = self._lattice
         nodes = lattice.source[parent_edges]

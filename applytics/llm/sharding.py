@@ -144,9 +144,8 @@ def _granted(wishes: DataFrame, labels: DataFrame, capacities: list[int]) -> Dat
     admitted = F.least(F.lit(1), F.try_divide(room, F.sum("surplus").over(Window.partitionBy("target"))))
     quotas = flows.select("shard", "target", (F.col("wanted") - F.col("surplus") * (1 - admitted)).alias("quota"))
 
-    queued = running.with_running(
-        wishes.withColumn("loss", -F.col("gain")), ["shard", "target"], ["loss", "doc_id"], ahead=running.total("weight")
-    )
+    ranked = wishes.withColumn("loss", -F.col("gain"))
+    queued = running.with_running(ranked, ["shard", "target"], ["loss", "doc_id"], ahead=running.total("weight"))
     fits = F.col("ahead") + F.col("weight") / 2 <= F.col("quota")
     return stored(queued.join(F.broadcast(quotas), ["shard", "target"]).filter(fits).select("doc_id", "target"))
 

@@ -88,7 +88,8 @@ class ToxicityModel:
         def probabilities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             features = _Features(self.slots)
             for batch in batches:
-                parts = [features.of(chunk["text"]).dot(self.weights) for chunk in text_chunks([pa.table({"text": batch})])]
+                chunks = text_chunks([pa.table({"text": batch})])
+                parts = [features.of(chunk["text"]).dot(self.weights) for chunk in chunks]
                 yield pa.array(_sigmoid(np.concatenate([[], *parts]) + self.bias))
 
         return probabilities(F.coalesce(text.cast("string"), F.lit("")))
@@ -174,7 +175,8 @@ class _Features:
             keys.append(row[word[chosen]] << _SLOT_BITS | np.searchsorted(self._slots, slot[chosen]))
         keys, counts = np.unique(np.concatenate(keys), return_counts=True)
         rows, columns = np.divmod(keys, 1 << _SLOT_BITS)
-        return _Sparse(rows, columns, np.sqrt(100 * counts / np.maximum(words.counts, _LEAST_WORDS)[rows]), len(documents))
+        per_hundred_words = 100 * counts / np.maximum(words.counts, _LEAST_WORDS)[rows]
+        return _Sparse(rows, columns, np.sqrt(per_hundred_words), len(documents))
 
 
 def _words(documents: pa.Array) -> Words:
@@ -256,7 +258,7 @@ def _counterfactual_changes(
     for docs in text_chunks(batches) if others else ():
         lowered = pc.utf8_lower(docs["text"])
         naming = lowered.filter(pc.match_substring_regex(lowered, pattern.replace(r"\b", ""))).to_pylist()
-        if sentences := [sentence for text in naming for sentence in _SENTENCE.findall(text) if mention.search(sentence)]:
+        if sentences := [found for text in naming for found in _SENTENCE.findall(text) if mention.search(found)]:
             lots = [zlib.crc32(sentence.encode()) for sentence in sentences]
             change = features.of(pa.array(sentences)).minus(features.of(pa.array(map(swapped, sentences, lots))))
             yield pa.record_batch({"lot": lots, **change.as_vectors()})
@@ -277,7 +279,9 @@ def _fit(
         weights = point * scale
         logits, shifts = vectors.dot(weights) + weights[-1], changes.dot(weights)
         errors = (_sigmoid(logits) - toxic) / n_texts
-        slope = vectors.transposed_dot(errors, len(scale)) + changes.transposed_dot(shifts, len(scale)) * 2 * pair_weight
+        slope = np.zeros(len(scale))
+        slope += vectors.transposed_dot(errors, len(scale))
+        slope += changes.transposed_dot(2 * pair_weight * shifts, len(scale))
         slope[-1] = errors.sum()
         misfit = (np.logaddexp(0, logits) - toxic * logits).sum() / n_texts
         return misfit + pair_weight * shifts @ shifts + decay @ point**2, slope * scale + 2 * decay * point

@@ -11,7 +11,7 @@ from tests.llm.corpora import corpus, in_order, odd_rows, prose
 from tests.support import tuples
 
 # A question made up for the tests.
-QUESTION = "Which of the four lamplighters of Orrowmere reaches the bridge first if each walks at half the pace of the last?"
+QUESTION = "Which of the four lamplighters of Orrowmere is at the bridge first if each walks half as fast as the last?"
 
 
 def edited(dice, text, n_edits):

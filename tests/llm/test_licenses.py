@@ -9,6 +9,8 @@ from tests.llm import brute
 from tests.llm.corpora import corpus, in_order, odd_rows, prose
 from tests.support import tuples
 
+NOTICES = "MIT-License; mit\nlicense, Apache_LICENSE. All rights reserved"
+
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_the_filters_lose_no_block_and_report_none_twice(spark, threshold):
@@ -30,9 +32,7 @@ def test_a_wrapped_and_reworded_notice_is_found_and_a_lookalike_is_not(spark):
     assert [(match.label, match.containment) for match in found[1]] == [("bsd", 18 / 19)] and found[2] == []
 
 
-@pytest.mark.parametrize(
-    "rows", [[*odd_rows("MIT-License; mit\nlicense, Apache_LICENSE. All rights reserved"), (8, "MİT license émit license")], []]
-)
+@pytest.mark.parametrize("rows", [[*odd_rows(NOTICES), (8, "MİT license émit license")], []])
 def test_odd_rows_and_an_empty_table(spark, rows):
     def expected(text):
         labels = {list(TEMPLATES.values())[number] for _, number, _ in brute.contained_templates(text, TEMPLATES, 0.9)}

@@ -25,7 +25,7 @@ def gossip(spark):
 
 def test_spans_are_those_of_the_plain_patterns(spark):
     dice = random.Random(4)
-    parts = [*"@@..--  +()_é\U0001f600\n", "a", "b.c", "1", "25", "256", "007", "1.2.3", "+49 30 ", "5550123", CARD, ADDRESS]
+    parts = [*"@@..--  +()_é\U0001f600\n", *"a b.c 1 25 256 007 1.2.3".split(), "+49 30 ", "5550123", CARD, ADDRESS]
     texts = ["".join(dice.choices(parts, k=dice.randrange(40))) for _ in range(400)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.1.1.1", "1" * 3000, "a@b" + ".c" * 20_000, "1-" * 30_000]
     texts += [" ".join(f"u{n}@h.example" for n in range(700))]

@@ -34,7 +34,8 @@ def test_communities_gather_although_every_shard_is_full(spark):
     dice = random.Random(6)
     pairs = [(doc_id, doc_id // 12 * 12 + dice.randrange(12)) for doc_id in range(480) for _ in range(2)]
     links = spark.createDataFrame([*pairs, (None, 1), (1, 9999)], "doc_id long, other_id long")
-    result = assign_shards(corpus(spark, [(doc_id, "x") for doc_id in range(481)]), links, 4, balance="rows", max_passes=6)
+    docs = corpus(spark, [(doc_id, "x") for doc_id in range(481)])
+    result = assign_shards(docs, links, 4, balance="rows", max_passes=6)
     assert sorted(map(len, by_shard(result).values())) == [120, 120, 120, 121]
     assert cut_links(result, links).count() < 0.25 * len(pairs)
 
