@@ -14,7 +14,6 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from applytics.llm.corpus import read_table, tokenizer_file
 from applytics.llm.decontamination import drop_contaminated
