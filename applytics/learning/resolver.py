@@ -77,7 +77,8 @@ def learned_name_resolver(spark: SparkSession, data_dir: str, out_dir: str | Non
 def _best_aliases(parts: DataFrame, aliases: DataFrame) -> DataFrame:
     """For each ``text`` that is or resembles an alias, that alias's ``standard`` name and the ``fit``."""
     exact = materialize(parts.join(aliases.withColumnRenamed("alias", "text"), ["kind", "text"], "left"))
-    listed, unknown = aliases.withColumnRenamed("alias", "name"), exact.filter("standard IS NULL").select("kind", "text")
+    listed = aliases.withColumnRenamed("alias", "name")
+    unknown = exact.filter("standard IS NULL").select("kind", "text")
     near = similar_names(unknown, listed, dict.fromkeys(NAME_KINDS, ALIAS_CUTOFF)).dropna(subset="name")
     named = lookup(near, listed, ["kind", "name"], spread_by="text", how="inner")
     best = last_per_key(named, ["kind", "text"], ["similarity", "votes", "standard"])

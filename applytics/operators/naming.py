@@ -205,7 +205,8 @@ def look_up_spellings(
         return part
 
     table = table.selectExpr(*(f"{column} AS _{column}" for column in ("kind", "spelling", "n_posts", *columns)))
-    if is_small(table) or not is_small(common := materialize(table.orderBy(F.desc("_n_posts")).limit(COMMON_SPELLINGS))):
+    most_used = table.orderBy(F.desc("_n_posts")).limit(COMMON_SPELLINGS)
+    if is_small(table) or not is_small(common := materialize(most_used)):
         return mapped(rows, table)
     # Most rows use common spellings, which can still be broadcast. Only the other rows are shuffled.
     tried = mapped(rows, common)

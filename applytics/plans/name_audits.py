@@ -100,7 +100,9 @@ def fuzzy_cutoff_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def mined_fixes(posts: DataFrame, names: DataFrame, rules: DataFrame, min_votes: int = 3, min_pct: int = 80) -> DataFrame:
+def mined_fixes(
+    posts: DataFrame, names: DataFrame, rules: DataFrame, min_votes: int = 3, min_pct: int = 80
+) -> DataFrame:
     """A stored table of the fixes that the posts' generated names support, and that lists and rules lack."""
     names = materialize(names)
     per_kind = (

@@ -28,7 +28,8 @@ def compare_standardizers(posts: DataFrame, old: Standardizer, new: Standardizer
     """
 
     def answered(rows: DataFrame, standardizer: Standardizer, age: str) -> DataFrame:
-        return standardizer.resolve(rows).selectExpr(*rows.columns, f"standard AS {age}_name", f"method AS {age}_method")
+        resolved = standardizer.resolve(rows)
+        return resolved.selectExpr(*rows.columns, f"standard AS {age}_name", f"method AS {age}_method")
 
     both = answered(answered(spellings(posts), old, "old"), new, "new")
     both = both.select("kind", "spelling", "n_posts", F.struct(*both.columns[3:]).alias("names"))

@@ -70,7 +70,9 @@ def stream_pull_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     paths, original = set(store.paths("applicants")), set(table_paths(spark, data_dir, "applicants"))
     written = store.read("applicants", sorted(paths - original))
     # Only a merge by another job can have moved original rows into the store's own files.
-    return written if original <= paths else written.join(read_table(spark, data_dir, "applicants"), "p_id", "left_anti")
+    if not original <= paths:
+        return written.join(read_table(spark, data_dir, "applicants"), "p_id", "left_anti")
+    return written
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

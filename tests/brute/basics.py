@@ -91,7 +91,8 @@ def list_receipts(tables):
         for item_no, record in enumerate(records, start=1):
             post, post_id = to_post(record), record["id"]
             outcome = "stored_id" if post_id in stored else "repeated_id" if post_id in table else "loaded"
-            verdict = dict(outcome=outcome if post else "bad_value", matches_table=post and table.setdefault(post_id, post) == post)
+            matches = post and table.setdefault(post_id, post) == post
+            verdict = dict(outcome=outcome if post else "bad_value", matches_table=matches)
             yield dict(batch_id=batch_id, item_no=item_no, id=post_id, **verdict)
 
 
@@ -104,8 +105,10 @@ def recover_quarantined_records(tables):
         scores = {column: to_score(text.strip().replace(",", ".")) for column, text in texts.items()}
         if record["id"] is None or not date:
             outcome = "no_id" if record["id"] is None else "bad_date"
+        elif record["id"] in known:
+            outcome = "known_id"
         else:
-            outcome = "known_id" if record["id"] in known else "repeated_id" if record["id"] in recovered else "recovered"
+            outcome = "repeated_id" if record["id"] in recovered else "recovered"
             recovered.add(record["id"])
         filled = {column: -1.0 if score is None else score for column, score in scores.items()}
         n_lost = list(scores.values()).count(None)

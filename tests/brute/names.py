@@ -283,7 +283,8 @@ class _Extended:
 
 
 def roll_out_name_updates(tables):
-    labels = ((kind, row[f"true_{kind}"] or "") for row in tables["name_labels"] if not row["held_out"] for kind in CUTOFFS)
+    taught = [row for row in tables["name_labels"] if not row["held_out"]]
+    labels = ((kind, row[f"true_{kind}"] or "") for row in taught for kind in CUTOFFS)
     extended = _Extended(
         tables,
         canon_lines=[dict(kind=kind, line=label) for kind, label in labels if label.strip() not in PLACEHOLDERS],

@@ -230,7 +230,8 @@ def test_replies_are_cached_in_instalments_and_never_pass_for_those_of_another_n
         return [f'Sure: {{"standardized_program": "No. {text}"}}' for text in texts]
 
     texts, rules = spark.range(9).selectExpr("string(id) AS program_text"), NameRules(frame(spark, "name_rules", []))
-    assert tuples(inference.name_texts(texts, rules, store), "source", "program") == [("rules", f"{n}") for n in range(9)]
+    by_rules = inference.name_texts(texts, rules, store)
+    assert tuples(by_rules, "source", "program") == [("rules", str(n)) for n in range(9)]
     named = inference.name_texts(texts, rules, store, chatty, texts_per_commit=4)
     assert tuples(named, "source", "program") == [("model", f"No. {n}") for n in range(9)]
     assert len(store.paths("reply_cache")) == 1 + 3
@@ -314,7 +315,8 @@ def test_recovered_posts_are_stored_once_and_hopeless_records_stay_listed(spark,
         assert [outcome for _, outcome in outcomes] == [*fates, "bad_date", "no_id"]
         posts = reopened(store).read("applicants").selectExpr("p_id", "string(date_added)", "gpa", "gre", "term")
         assert tuples(posts) == [(1, "2025-09-03", 3.5, -1.0, "Fall")]
-    assert tuples(reopened(store).read("unrecoverable_records"), "record_no", "reason") == [(3, "bad_date"), (4, "no_id")]
+    hopeless = reopened(store).read("unrecoverable_records")
+    assert tuples(hopeless, "record_no", "reason") == [(3, "bad_date"), (4, "no_id")]
 
 
 def test_rolled_out_lists_rules_and_names_replace_those_of_an_earlier_run(spark, store, awkward_tables):

@@ -12,11 +12,12 @@ from applytics.operators import replies, uploads
 from tests.brute.uploads import envelope
 from tests.support import frame, tuples
 
-FRAGMENTS = [*'[]{},: \n"\\', '"rows"', '"a\\u00e9"', '"\t"', "0", "-1.5e3", "01", "1.", "true", "null", "NaN", "[]", "{}"]
+FRAGMENTS = [*'[]{},: \n"\\', '"rows"', '"a\\u00e9"', '"\t"', *"0 -1.5e3 01 1. true null NaN [] {}".split()]
+TEMPLATES = ["{}", "[{}]", '{{"rows":[{}]}}', '[{{"a":{}}}]']
 
 
 @settings(max_examples=2000, deadline=None)
-@given(st.sampled_from(["{}", "[{}]", '{{"rows":[{}]}}', '[{{"a":{}}}]']), st.lists(st.sampled_from(FRAGMENTS), max_size=6))
+@given(st.sampled_from(TEMPLATES), st.lists(st.sampled_from(FRAGMENTS), max_size=6))
 def test_the_second_parser_agrees_with_the_standard_library(template, fragments):
     text = template.format("".join(fragments))
     (shape, items), read = envelope(text), read_envelope(text)

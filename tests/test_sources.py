@@ -106,7 +106,8 @@ def test_without_a_checkpoint_folder_the_warehouse_is_used():
 
 def test_a_table_that_is_only_small_when_compressed_is_not_broadcast(spark, capsys):
     table = scratch.materialize(spark.range(30_000).selectExpr("id", "repeat('Valley College ', 100) AS name"))
-    assert scratch.stored_bytes(table) < 1 << 20 and not scratch.is_small(table) and scratch.is_small(table.select("id"))
+    assert scratch.stored_bytes(table) < 1 << 20
+    assert scratch.is_small(table.select("id")) and not scratch.is_small(table)
     lookup(spark.range(9), table, ["id"], spread_by="id").explain()
     assert "Broadcast" not in capsys.readouterr().out
 

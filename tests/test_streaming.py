@@ -38,7 +38,8 @@ def deliver(spark, store, tmp_path):
 def expected_quarantines(name, tables):
     """Per quarantine of a stream, the columns that tell its rows apart and their values."""
     if name == "stream_record_upsert":
-        return {"rejected_records": (["record_no"], {(r["record_no"],) for r in tables["raw_records"] if not to_post(r)})}
+        bad = {(row["record_no"],) for row in tables["raw_records"] if not to_post(row)}
+        return {"rejected_records": (["record_no"], bad)}
     if name == "stream_standardize_files":
         unusable = []
         for file in tables["record_files"]:
