@@ -39,6 +39,7 @@ def find_leaks(
     benchmark: DataFrame,
     *,
     passage_chars: int = 100,
+    stride_chars: int = 20,
     error_rate: float = 0.1,
     min_chars: int = 20,
     passages_per_pass: int = PASSAGES_PER_PASS,
@@ -46,10 +47,10 @@ def find_leaks(
     """Find which passages of the ``benchmark`` (``item_id``, ``text``) occur in which documents.
 
     Both sides are put in lower case, with single spaces between words. An item is cut into passages of
-    ``passage_chars`` that overlap by half; a shorter item is one passage, and one under ``min_chars`` proves
-    nothing and is left out. A passage occurs where a substring is within ``error_rate`` times its length
-    in character edits, ties included. The corpus is scanned once per ``passages_per_pass`` passages, which
-    bounds the index that each task holds.
+    ``passage_chars`` that start every ``stride_chars``; a shorter item is one passage, and one under ``min_chars``
+    proves nothing and is left out. A passage occurs where a substring is within ``error_rate`` times its length
+    in character edits, ties included. By default, any hundred characters copied from an item are thus found.
+    The corpus is scanned once per ``passages_per_pass`` passages, which bounds the index that each task holds.
 
     One row comes back per input row and passage found: ``row_key``, ``item_id``, ``passage_start`` in the item,
     the fewest ``edits``, and the ``end`` of the first such occurrence. Places count normalized characters.
@@ -58,10 +59,10 @@ def find_leaks(
     passed through. Repeated documents repeat their rows; repeated items count once. An empty table on either
     side gives no rows. Other columns are ignored.
     """
-    if not 0 <= error_rate < 0.5 or not 1 <= min_chars <= passage_chars:
-        raise ValueError("error_rate must be from 0 to below 0.5, and min_chars from 1 to passage_chars")
+    if not 0 <= error_rate < 0.5 or not all(1 <= chars <= passage_chars for chars in (stride_chars, min_chars)):
+        raise ValueError("error_rate must be from 0 to below 0.5; stride_chars and min_chars from 1 to passage_chars")
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna(subset="text")
-    cut = partial(_cut_passages, passage_chars=passage_chars, min_chars=min_chars)
+    cut = partial(_cut_passages, passage_chars=passage_chars, stride_chars=stride_chars, min_chars=min_chars)
     passages = stored(items.mapInArrow(cut, "item_id long, passage_start long, text string").distinct())
     n_passes = max(1, -(-passages.count() // passages_per_pass))
     corpus = spread(texts(docs)).select(row_key().alias("row_key"), "text")
@@ -108,14 +109,16 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
-def _cut_passages(batches: Iterator[pa.RecordBatch], passage_chars: int, min_chars: int) -> Iterator[pa.RecordBatch]:
+def _cut_passages(
+    batches: Iterator[pa.RecordBatch], passage_chars: int, stride_chars: int, min_chars: int
+) -> Iterator[pa.RecordBatch]:
     for items in text_chunks(batches):
         cuts = [
             (row, start, text[start : start + passage_chars])
             for row, text in enumerate(map(_normalized, items["text"].to_pylist()))
             if len(text) >= min_chars
             for last in [max(0, len(text) - passage_chars)]
-            for start in [*range(0, last, -(-passage_chars // 2)), last]
+            for start in [*range(0, last, stride_chars), last]
         ]
         if cuts:
             rows, starts, passages = map(list, zip(*cuts))

@@ -54,6 +54,12 @@ def test_part_of_a_long_item_is_found_in_any_case_and_spacing_but_not_across_doc
     assert tuples(report, "doc_id", "closest_item", "edits") == [(1, 9, 0), *((n, None, None) for n in (2, 3, 4))]
 
 
+def test_any_hundred_characters_of_an_item_are_found(spark):
+    item = "".join(random.Random(3).choices("abcdefgh", k=250))
+    docs = corpus(spark, [(start, f"see {item[start : start + 100]} there") for start in range(151)])
+    assert drop_contaminated(docs, corpus(spark, [(9, item)], "item_id")).isEmpty()
+
+
 def test_odd_rows_on_both_sides(spark):
     rows = odd_rows(QUESTION, 250_000)
     items = [(5, QUESTION), (5, QUESTION), (6, QUESTION), (1, None), (2, ""), (3, "w1"), (None, "y" * 30)]
