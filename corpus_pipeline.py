@@ -28,28 +28,43 @@ from applytics.sources.scratch import fresh_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that has learned from the labelled documents, less those held out."""
+    """Drop what a classifier rejects that has learned from the labelled documents, less those held out.
+
+    A score of exactly the threshold goes. A null text is scored as an empty one, and repeated rows alike.
+    """
     labels = read_table(spark, sf_dir, "labels").filter(~is_held_out())
     return drop_toxic(docs, train_toxicity(read_table(spark, sf_dir, "documents"), labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group that 80% Jaccard similarity on five-word shingles connects."""
+    """Keep the least id of each group that 80% Jaccard similarity on five-word shingles connects.
+
+    Exactly 80% links. Null ids come last, one of repeated rows stays, and so do all rows without words.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark, even a lightly edited one."""
+    """Drop the documents that hold a passage of the benchmark, even a lightly edited one.
+
+    Exactly as many edits as allowed still count. Null and empty texts stay, and so does all if the benchmark is empty.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and the terms that give it away, and count the characters of changed texts anew."""
+    """Replace personal data and the terms that give it away, and count the characters of changed texts anew.
+
+    Every row stays. A null text stays null, and of overlapping finds the first and longest names the marker.
+    """
     return redact(docs, Policy(kinds=CAUTIOUS_KINDS), length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw different SentencePiece encodings of each text, and check that they decode to it."""
+    """Draw different SentencePiece encodings of each text, and check that they decode to it.
+
+    A null or empty text has one empty encoding, repeated rows get the same ones, and other columns are dropped.
+    """
     return sample_segmentations(docs, tokenizer_file(PIECE_MODEL))
 
 
