@@ -208,5 +208,7 @@ def model_vs_rules_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         .unpivot("source", list(NAME_KINDS), "kind", "verdict")
         .groupBy("kind", "source")
         .agg(F.count("verdict").alias("n_labels"), *counts)
-        .withColumn("pct_right", percent("n_right", "(n_labels - n_unasked)"))
+        .withColumn("n_asked", F.col("n_labels") - F.col("n_unasked"))
+        .withColumn("pct_right", percent("n_right", "n_asked"))
+        .drop("n_asked")
     )
