@@ -11,33 +11,27 @@ that Spark's commit protocol and every Hadoop file system work for them:
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate, batched
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from applytics.llm.arrays import from_binary, offsets_of, ranges, to_binary, to_lists
+from applytics.llm.arrays import offsets_of, to_binary, to_lists
 from applytics.llm.corpus import PARQUET_OPTIONS, stored, texts
 from applytics.llm.huffman import CanonicalCode, limited_code_lengths
+from applytics.llm.text_encoder import TextEncoder
 from applytics.llm.words import text_chunks
 from applytics.sources.scratch import scratch_scope
 
 FRAME_TEXT_BYTES = 2 << 20
 
-_CACHE_BYTES, _CACHE_ENTRY_OVERHEAD = 96 << 20, 130
-_WORDS_PER_CALL = 500
-# A noncharacter that keeps words apart when many are encoded in one call.
-_BORDER = "﷐"
-
 _DOCUMENTS = "doc_ids array<long>, doc_tokens array<long>"
 _RAW_FRAMES = f"part long, first_token long, n_tokens long, {_DOCUMENTS}, ids binary"
 _FRAMES = f"first_token long, n_tokens long, {_DOCUMENTS}, block_tokens long, checkpoints array<long>, bits binary"
@@ -98,62 +92,12 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
     return needed.mapInArrow(cut, "start long, ids array<int>")
 
 
-class _Encoder:
-    """A tokenizer. If it is one that never looks across white space, it sees each distinct word only once."""
-
-    def __init__(self, definition: str, id_type: np.dtype):
-        self._tokenizer, self._id_type = Tokenizer.from_str(definition), id_type
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-        self._bordered = Tokenizer.from_str(self._tokenizer.to_str()) if self._is_wordwise() else None
-        if self._bordered:
-            self._bordered.add_special_tokens([_BORDER])
-
-    def encode(self, documents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all documents, and how many each has."""
-        if not self._bordered:
-            return from_binary(pa.array(map(self._encode_text, documents.to_pylist()), pa.binary()), self._id_type)
-        split = pc.ascii_split_whitespace(documents)
-        words = split.flatten().dictionary_encode()
-        distinct, occurrences = words.dictionary.to_numpy(zero_copy_only=False), words.indices.to_numpy()
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        for new in batched([word for word in distinct if word not in self._known], _WORDS_PER_CALL):
-            self._known.update(zip(new, self._encode_words(new)))
-            self._known_bytes += 2 * sum(map(len, new)) + _CACHE_ENTRY_OVERHEAD * len(new)
-        ids, n_ids = from_binary(pa.array(list(map(self._known.get, distinct)), pa.binary()), self._id_type)
-        n_per_document = np.diff(offsets_of(n_ids[occurrences])[offsets_of(split.value_lengths().to_numpy())])
-        return ids[ranges(offsets_of(n_ids)[occurrences], n_ids[occurrences])], n_per_document
-
-    def _encode_text(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self._id_type).tobytes()
-
-    def _encode_words(self, words: tuple[str, ...]) -> list[bytes]:
-        ids = np.array(self._bordered.encode_batch_fast([_BORDER.join(words)], add_special_tokens=False)[0].ids)
-        borders = np.flatnonzero(ids == self._bordered.token_to_id(_BORDER))
-        if len(borders) != len(words) - 1:
-            return list(map(self._encode_text, words))
-        n_ids = np.diff(borders, prepend=-1, append=len(ids)) - 1
-        return to_binary(np.delete(ids, borders).astype(self._id_type), n_ids).to_numpy(zero_copy_only=False).tolist()
-
-    def _is_wordwise(self) -> bool:
-        """Whether every kind of ASCII white space only ever separates, also at the start of a text."""
-        words = "So", "it's", "1.5", "(x)", "é"
-        apart = b"".join(map(self._encode_text, words))
-        added = json.loads(self._tokenizer.to_str())["added_tokens"]
-        return all(token["content"].split() == [token["content"]] for token in added) and all(
-            self._encode_text(lead + gap.join(words)) == apart for gap in (*" \t\n\v\f\r", "  ") for lead in ("", gap)
-        )
-
-
 def _tokenize(
     batches: Iterator[pa.RecordBatch], definition: str, end_id: int, id_type: np.dtype
 ) -> Iterator[pa.RecordBatch]:
     encoder, first_token = None, 0
     for docs in text_chunks(batches, FRAME_TEXT_BYTES):
-        encoder = encoder or _Encoder(definition, id_type)
+        encoder = encoder or TextEncoder(definition, id_type)
         ids, n_ids = encoder.encode(docs["text"])
         ids = np.insert(ids, offsets_of(n_ids)[1:], end_id)
         yield pa.record_batch(

@@ -1,16 +1,19 @@
 """Huffman codes and token files: optimality, and exact round trips."""
 
+import random
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
-from applytics.llm import token_files
+from applytics.llm import text_encoder, token_files
 from applytics.llm.huffman import CanonicalCode, limited_code_lengths
+from applytics.llm.text_encoder import TextEncoder
 from applytics.llm.token_files import read_token_range, read_tokens, write_tokens
 from tests.llm.corpora import corpus, in_order, odd_rows, prose, vocabulary_file
 from tests.support import tuples
@@ -39,10 +42,19 @@ def test_each_block_decodes_on_its_own(max_bits):
     assert list(code.decode(bits, checkpoints[7:8], 64, 64)) == list(ids[448:512])
 
 
+def test_encoding_word_by_word_changes_no_id():
+    tokenizer, dice = Tokenizer.from_file(vocabulary_file("word_bpe_49k.json")), random.Random(7)
+    parts = [*"aJIsÉΣ雾1'.,!^   \n\t\xa0\N{COMBINING CARON}", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(dice.choices(parts, k=dice.randrange(30))) for _ in range(3000)]
+    ids, n_ids = TextEncoder(tokenizer.to_str(), np.dtype("u2")).encode(pa.array(texts))
+    wanted = [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [list(part) for part in np.split(ids, np.cumsum(n_ids)[:-1])] == wanted
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_odd_rows_come_back_in_order_as_the_tokenizer_encodes_them(spark, tmp_path, as_if_large, monkeypatch, name):
     monkeypatch.setattr(token_files, "FRAME_TEXT_BYTES", 3000)
-    monkeypatch.setattr(token_files, "_CACHE_BYTES", 20_000)
+    monkeypatch.setattr(text_encoder, "CACHE_BYTES", 20_000)
     awkward = "It's  e\N{COMBINING ACUTE ACCENT} ΟΔΟΣ 1,5\x1c<|endoftext|>x ^ 2^ a\xa0b\x85c"
     rows = [*odd_rows(awkward), *((doc_id, prose(doc_id, doc_id)) for doc_id in range(160, 10, -1))]
     write_tokens(corpus(spark, rows), str(tmp_path), vocabulary_file(name), end_id=2, max_bits=14, block_tokens=16)
