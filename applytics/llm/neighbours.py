@@ -6,7 +6,7 @@ circle are compared with each other, and every node keeps the nearest of those p
 a beam of the nearest nodes seen, and expands its best unexpanded ones until none is left.
 
 Both work on blocks of nodes or queries. A block fetches each vector that it needs once, by a join, and its size
-bounds what a task holds. Nothing is broadcast. Vectors travel in half precision, and results are scored exactly.
+bounds what a task holds. Vectors travel in half precision, and results are scored exactly.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from applytics.llm.arrays import from_binary, from_lists, owners, padded, ranges
 from applytics.llm.bundles import places_in
 from applytics.llm.corpus import stored
 from applytics.operators import running
+from applytics.operators.joins import lookup
 from applytics.operators.rows import least_per_key
 from applytics.session import task_count
 from applytics.sources.scratch import release
@@ -54,7 +55,7 @@ class NeighbourGraph:
     degree: int
 
 
-def build_graph(vectors: DataFrame, degree: int = 32, *, max_passes: int = 7, settled: float = 0.05) -> NeighbourGraph:
+def build_graph(vectors: DataFrame, degree: int = 48, *, max_passes: int = 12, settled: float = 0.15) -> NeighbourGraph:
     """Index every usable row of ``vectors`` (``vec_id``, ``embedding``), with ``degree`` neighbours each.
 
     The descent ends after ``max_passes``, or once a pass replaces less than the share ``settled`` of the links.
@@ -68,7 +69,7 @@ def build_graph(vectors: DataFrame, degree: int = 32, *, max_passes: int = 7, se
     n_nodes, dimension = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     numbered = running.with_running(distinct, [], ["first_id"], node=running.total(F.lit(1)))
     points = stored(numbered.select("node", "vector", _code(dimension).alias("code")))
-    members = stored(usable.join(points.select("vector", "node"), "vector").select("vec_id", "node"))
+    members = stored(lookup(usable, points.select("vector", "node"), ["vector"], spread_by="vec_id").drop("vector"))
     release(usable, distinct)
 
     neighbours = F.array_remove(_random_nodes("node", degree, n_nodes), F.col("node"))
@@ -77,8 +78,7 @@ def build_graph(vectors: DataFrame, degree: int = 32, *, max_passes: int = 7, se
     for _ in range(max_passes):
         links, outdated = stored(_descend(links, points, degree, dimension, n_blocks)), links
         release(outdated)
-        n_fresh = links.agg(F.sum(F.size(F.array_remove("is_fresh", False)))).first()[0] or 0
-        if n_fresh <= settled * n_nodes * degree:
+        if _n_flagged(links, "is_fresh") <= settled * n_nodes * degree:
             break
     return NeighbourGraph(points, members, links, n_nodes, dimension, degree)
 
@@ -94,31 +94,31 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 5, *, beam: int =
     beam = max(beam, k + 1)
     asked = stored(_usable(queries).withColumnRenamed("vec_id", "query_id"))
     circles = stored(_circles(graph.links, graph.degree).drop("is_fresh"))
-    n_blocks = _n_blocks(asked, asked.count() * beam * 2 * graph.degree * graph.dimension)
 
     # A query that is itself in the index enters the graph there, and at a few random nodes like any other.
     random_entries = _random_nodes("query_id", beam if graph.n_nodes <= beam else _RANDOM_ENTRIES, graph.n_nodes)
     entries = F.array_union(F.array_compact(F.array("node")), random_entries)
     beams = stored(
-        asked.join(graph.points.select("vector", "node"), "vector", "left")
+        lookup(asked, graph.points.select("vector", "node"), ["vector"], spread_by="query_id")
         .select("query_id", _code(graph.dimension).alias("code"), entries.alias("nodes"))
         .withColumns(_unscored("nodes", "is_open"))
     )
     is_active = F.array_contains("is_open", True)
-    while not (active := beams.filter(is_active)).isEmpty():
-        advanced = _advance(active, circles, graph, beam, n_blocks)
+    while n_open := _n_flagged(beams, "is_open"):
+        n_blocks = _n_blocks(beams, n_open * 2 * graph.degree * graph.dimension)
+        advanced = _advance(beams.filter(is_active), circles, graph, beam, n_blocks)
         beams, outdated = stored(advanced.unionByName(beams.filter(~is_active))), beams
         release(outdated)
     release(circles)
 
     # Only the least ids of a node can be among the nearest.
-    representatives = least_per_key(graph.members, ["node"], ["vec_id"], k + 1).drop("rank")
+    least_ids = least_per_key(graph.members, ["node"], ["vec_id"], k + 1).groupBy("node")
+    named = stored(graph.points.drop("code").join(least_ids.agg(F.collect_list("vec_id").alias("vec_ids")), "node"))
+    found = beams.join(asked, "query_id").selectExpr("query_id", "vector AS query", "explode(nodes) AS node")
     scored = (
-        beams.join(asked.withColumnRenamed("vector", "query"), "query_id")
-        .select("query_id", "query", F.explode("nodes").alias("node"))
-        .join(graph.points.select("node", "vector"), "node")
-        .select("query_id", "node", _cosine(F.col("query"), F.col("vector")).alias("score"))
-        .join(representatives, "node")
+        lookup(found, named, ["node"], spread_by="query_id", how="inner")
+        .withColumn("score", _cosine(F.col("query"), F.col("vector")))
+        .select("query_id", "score", F.explode("vec_ids").alias("vec_id"))
         .filter(F.col("vec_id") != F.col("query_id"))
     )
     nearest = least_per_key(scored, ["query_id"], [F.desc("score"), "vec_id"], k)
@@ -158,7 +158,8 @@ def _random_nodes(seed: str, count: int, n_nodes: int) -> Column:
     """About ``count`` different nodes, or all if there are no more."""
     if n_nodes <= count:
         return F.lit(list(range(n_nodes))).cast("array<long>")
-    return F.array_distinct(F.array(*(F.pmod(F.xxhash64(seed, F.lit(draw)), n_nodes) for draw in range(count))))
+    draws = F.sequence(F.lit(1), F.lit(count))
+    return F.array_distinct(F.transform(draws, lambda draw: F.pmod(F.xxhash64(seed, draw), n_nodes)))
 
 
 def _unscored(nodes: str, flag: str) -> dict[str, Column]:
@@ -167,6 +168,10 @@ def _unscored(nodes: str, flag: str) -> dict[str, Column]:
     return {name: F.array_repeat(blank, F.size(nodes)) for name, blank in blanks.items()}
 
 
+def _n_flagged(rows: DataFrame, flags: str) -> int:
+    return rows.agg(F.sum(F.size(F.array_remove(flags, False)))).first()[0] or 0
+
+
 def _n_blocks(rows: DataFrame, n_components: int) -> int:
     return max(2 * task_count(rows.sparkSession), -(-n_components // BLOCK_COMPONENTS))
 
