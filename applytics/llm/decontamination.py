@@ -221,13 +221,15 @@ class _Matcher:
     def _align(self, text: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
         """Edit distances within bands, with a free start and end in the text. Returns passage, end and edits."""
         width, lengths = self._band_width, self._lengths[passage]
-        steps = np.arange(width, dtype=np.int32)[:, None]
         stretches, wanted = text[diagonal + np.arange(self._longest + width)[:, None]], self._matrix[passage].T
-        costs, final = np.zeros((2, width, len(passage)), np.int32)
+        costs, final = np.zeros((2, width, len(passage)), np.min_scalar_type(self._longest + width))
         for place in range(lengths.max()):
             reached = costs + (stretches[place : place + width] != wanted[place])
             np.minimum(reached[:-1], costs[1:] + 1, out=reached[:-1])
-            costs = np.minimum.accumulate(reached - steps) + steps
+            # Runs of inserted characters, by doubling up to the longest that any budget allows.
+            for run in (1 << bit for bit in range(self._bin_bits)):
+                np.minimum(reached[run:], reached[:-run] + run, out=reached[run:])
+            costs = reached
             np.copyto(final, costs, where=lengths == place + 1)
         offset, band = np.nonzero(final <= self._budgets[passage])
         return np.stack([passage[band], diagonal[band] + offset + lengths[band], final[offset, band]])
