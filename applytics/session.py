@@ -23,6 +23,10 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A class loader per session makes every stream compile its generated code anew and look classes up remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # One micro-batch or pass generates more classes than the default cache holds, so the next would find none.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
