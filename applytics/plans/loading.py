@@ -17,7 +17,7 @@ from applytics.schemas import APPLICANTS, RECORD
 from applytics.sources.json_files import read_records, with_json_keys
 from applytics.sources.scratch import materialize
 from applytics.sources.store import Append, Replace, Rewrite, Store
-from applytics.sources.tables import applicants_store, read_table
+from applytics.sources.tables import applicants_store, read_table, spread
 
 LATEST_VERSION = ("scraped_at", "record_no")
 
@@ -67,7 +67,7 @@ def merge_latest(delivered: DataFrame, store: Store) -> DataFrame:
     )
     updated = actions.filter("action = 'updated'").select("p_id")
     outdated = store.files_holding("applicants", updated)
-    survivors = store.read("applicants", outdated).join(updated, "p_id", "left_anti")
+    survivors = spread(store.read("applicants", outdated)).join(updated, "p_id", "left_anti")
     changed = latest.join(actions.filter("action != 'unchanged'"), "p_id").drop("action")
     store.commit(Rewrite("applicants", survivors.unionByName(changed), files=outdated), quarantine_records(delivered))
     return store.read("applicants").join(actions.select("p_id", "action"), "p_id", "left").fillna({"action": "kept"})
