@@ -11,7 +11,9 @@ of the least set that has it, the pivot. Linked sets always meet under some pivo
 pivot owns the pair. Most documents share no signature and never move.
 
 Equal sets are joined as one. A neighbourhood beyond the size of a task is cut into slabs, and each pair
-of slabs gets its own tree. A tree returns a spanning forest and link counts, never its pairs.
+of slabs gets its own tree. No tree can prune a crowd of very close copies, so those are first proven to be
+a clique (see :mod:`applytics.llm.cliques`), and the trees look only at the pairs that this leaves open.
+A tree returns a spanning forest and link counts, never its pairs.
 Shingles count as equal if their 64-bit fingerprints are.
 """
 
@@ -23,15 +25,16 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from applytics.llm.arrays import from_lists, mix, offsets_of, owners, ranges, slices, to_lists
 from applytics.llm.bundles import BUNDLE_BYTES, Bundles, Entries, answer, bucket_of, least_holders, places_in
+from applytics.llm.cliques import clique_forest, find_cliques
 from applytics.llm.corpus import join_side, row_key, stored, texts
 from applytics.llm.rtree import CountTree, reaches
-from applytics.llm.words import Words, text_chunks, window_hashes
+from applytics.llm.shingles import ShingleSets
+from applytics.llm.words import text_chunks
 from applytics.operators.clusters import with_component
 from applytics.operators.joins import lookup
 from applytics.sources.scratch import scratch_scope
@@ -117,8 +120,10 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, bundle_bytes
             .filter((F.col("n_rows") > 1) | F.col("text").isNotNull())
             .withColumn("node", F.monotonically_increasing_id())
         )
-        trees = _tiles(sets, slab_bytes).groupBy("pivot", "low_slab", "high_slab")
-        forest = stored(trees.applyInArrow(lambda tile: join.link(tile), "node long, other long, n_links long"))
+        cliques = find_cliques(_crowded(sets, slab_bytes), shingle_words, join.threshold)
+        trees = _tiles(sets, cliques, slab_bytes).groupBy("pivot", "low_slab", "high_slab")
+        linked = trees.applyInArrow(lambda tile: join.link(tile), "node long, other long, n_links long")
+        forest = stored(linked.unionByName(clique_forest(cliques)))
 
         described = rows.select("row_key", "n_shingles", *_DIGEST)
         classed = lookup(described, _set_classes(sets, forest), _DIGEST, spread_by="row_key")
@@ -127,18 +132,54 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, bundle_bytes
         return keep(stored(result))
 
 
-def _tiles(sets: DataFrame, slab_bytes: int) -> DataFrame:
-    """Each set once for every pair of slabs, in each of its neighbourhoods, that its own slab is part of."""
-    members = sets.select("node", "set_hash", "n_rows", "text", "pivots", F.explode("pivots").alias("pivot"))
-    n_slabs = F.ceil(F.sum(F.octet_length("text") + _SET_OVERHEAD) / slab_bytes)
-    large = stored(members.groupBy("pivot").agg(F.least(n_slabs, F.count("*")).alias("n_slabs")).filter("n_slabs > 1"))
+def _members(sets: DataFrame) -> DataFrame:
+    """Each set once per ``pivot``, with its ``load``: the room that it takes in a slab."""
+    return sets.select("*", (F.octet_length("text") + _SET_OVERHEAD).alias("load"), F.explode("pivots").alias("pivot"))
+
+
+def _crowded(sets: DataFrame, slab_bytes: int) -> DataFrame:
+    """The sets with a neighbourhood beyond one slab. The pivot of their largest names their ``crowd``."""
+    members = _members(sets)
+    large = stored(members.groupBy("pivot").agg(F.sum("load").alias("load")).filter(F.col("load") > slab_bytes))
+    crowds = stored(
+        lookup(members.select("node", "pivot"), large, ["pivot"], spread_by="node", how="inner")
+        .groupBy("node")
+        .agg(F.max_by("pivot", F.struct("load", "pivot")).alias("crowd"))
+    )
+    return sets.select("node", "n_rows", "text").join(join_side(crowds), "node")
+
+
+def _tiles(sets: DataFrame, cliques: DataFrame, slab_bytes: int) -> DataFrame:
+    """Each set once for every pair of slabs, in each of its neighbourhoods, that its own slab is part of.
+
+    The largest clique of a neighbourhood fills the last slabs. These meet only the loose slabs before them.
+    """
+    sets, cliques = sets.select("node", "set_hash", "n_rows", "text", "pivots"), join_side(cliques.drop("n_rows"))
+    n_slabs = F.least(F.ceil(F.sum("load") / slab_bytes), F.count("*"))
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("n_slabs", "clique")))
+    layouts = stored(
+        _members(sets)
+        .join(cliques, "node", "left")
+        .groupBy("pivot", "clique")
+        .agg(n_slabs.alias("n_slabs"))
+        .groupBy("pivot")
+        .agg(
+            F.sum("n_slabs").alias("n_slabs"),
+            (F.sum("n_slabs") - F.zeroifnull(largest.n_slabs)).alias("n_loose"),
+            largest.clique.alias("largest_clique"),
+        )
+        .filter((F.col("n_slabs") > 1) | (F.col("n_loose") == 0))
+    )
+    is_loose, lot = F.coalesce(F.col("clique") != F.col("largest_clique"), F.lit(True)), F.xxhash64("set_hash")
+    n_all, n_loose = F.col("n_slabs"), F.col("n_loose")
     return (
-        lookup(members, large, ["pivot"], spread_by="node")
-        .fillna({"n_slabs": 1})
-        .withColumn("slab", F.pmod(F.xxhash64("set_hash"), "n_slabs"))
-        .withColumn("other_slab", F.explode(F.sequence(F.lit(0), F.col("n_slabs") - 1)))
+        lookup(_members(sets.join(cliques, "node", "left")), layouts, ["pivot"], spread_by="node")
+        .fillna({"n_slabs": 1, "n_loose": 1})
+        .filter(n_loose > 0)
+        .withColumn("slab", F.when(is_loose, F.pmod(lot, n_loose)).otherwise(n_loose + F.pmod(lot, n_all - n_loose)))
+        .withColumn("other_slab", F.explode(F.sequence(F.lit(0), F.when(is_loose, n_all).otherwise(n_loose) - 1)))
         .withColumns({"low_slab": F.least("slab", "other_slab"), "high_slab": F.greatest("slab", "other_slab")})
-        .drop("set_hash", "n_slabs", "other_slab")
+        .select("pivot", "low_slab", "high_slab", "slab", "node", "n_rows", "clique", "pivots", "text")
     )
 
 
@@ -163,30 +204,10 @@ def _name_pivots(_: int, signatures: Entries) -> tuple[np.ndarray, Entries]:
     return shared, {name: signatures[name][first[numbers[shared]]] for name in _PIVOTS}
 
 
-class _Sets:
-    """The distinct shingles of some texts: text ``row[i]`` has shingle ``tokens[i]``."""
-
-    def __init__(self, texts: pa.ChunkedArray, shingle_words: int):
-        words = Words.split(pc.ascii_lower(texts))
-        # Zeros behind each text fill up the one shingle of a short text.
-        slots = offsets_of(words.counts + shingle_words - 1)
-        hashes = np.zeros(slots[-1], np.uint64)
-        hashes[ranges(slots[:-1], words.counts)] = words.hashes()
-        n_windows = np.maximum(words.counts - shingle_words + 1, words.counts > 0)
-        tokens, row = window_hashes(hashes, shingle_words)[ranges(slots[:-1], n_windows)], owners(n_windows)
-        is_new = ~pd.Index(tokens + row.astype(np.uint64)).duplicated()
-        self.tokens, self.row = tokens[is_new], row[is_new]
-        self.sizes = np.bincount(self.row, minlength=len(texts))
-
-    def digest(self, seed: int = 0) -> np.ndarray:
-        sums = np.zeros(len(self.sizes), np.uint64)
-        np.add.at(sums, self.row, mix(self.tokens + np.uint64(seed)))
-        return sums.view(np.int64)
-
-    def count_vectors(self) -> np.ndarray:
-        width = int(np.clip(self.sizes.mean() // _SHINGLES_PER_DIMENSION, _FEWEST_GROUPS, _MOST_DIMENSIONS))
-        cells = self.row * width + bucket_of(self.tokens, width).astype(np.int64)
-        return np.bincount(cells, minlength=len(self.sizes) * width).reshape(-1, width)
+def _count_vectors(sets: ShingleSets) -> np.ndarray:
+    width = int(np.clip(sets.sizes.mean() // _SHINGLES_PER_DIMENSION, _FEWEST_GROUPS, _MOST_DIMENSIONS))
+    cells = sets.row * width + bucket_of(sets.tokens, width).astype(np.int64)
+    return np.bincount(cells, minlength=len(sets.sizes) * width).reshape(-1, width)
 
 
 class _Bitmaps:
@@ -218,7 +239,7 @@ class _Join:
     def signatures(self, docs: pa.Table) -> tuple[np.ndarray, Entries]:
         found = []
         for chunk in text_chunks([docs]):
-            sets = _Sets(chunk["text"], self.shingle_words)
+            sets = ShingleSets(chunk["text"], self.shingle_words)
             row, keys = self._sign(sets)
             found.append((keys, sets.digest()[row]))
         keys, holders = map(np.concatenate, zip(*found))
@@ -230,7 +251,7 @@ class _Join:
         """Each row's set digest and pivots. Only a row with pivots takes its text along."""
         described = []
         for chunk in text_chunks([docs]):
-            sets = _Sets(chunk["text"], self.shingle_words)
+            sets = ShingleSets(chunk["text"], self.shingle_words)
             row, keys = self._sign(sets)
             reply = places_in(pivots["key"], keys)
             joined = pd.DataFrame({"row": row[reply >= 0], "pivot": pivots["holder"][reply[reply >= 0]]})
@@ -250,16 +271,19 @@ class _Join:
 
     def link(self, tile: pa.Table) -> pa.Table:
         """Per linked set of a tile: the root of its tree in a spanning forest, and the rows that it links with."""
-        sets, n_rows = _Sets(tile["text"], self.shingle_words), tile["n_rows"].to_numpy()
+        sets, n_rows = ShingleSets(tile["text"], self.shingle_words), tile["n_rows"].to_numpy()
         shingles = _Bitmaps(sets.row, sets.tokens, len(tile))
         pivots, n_pivots = from_lists(tile["pivots"])
         is_lesser = pivots < tile["pivot"][0].as_py()
         lesser_pivots = _Bitmaps(owners(n_pivots)[is_lesser], pivots[is_lesser], len(tile))
-        slab, is_diagonal = tile["slab"].to_numpy(), tile["low_slab"][0] == tile["high_slab"][0]
+        low_slab, high_slab = tile["low_slab"][0].as_py(), tile["high_slab"][0].as_py()
+        tree = CountTree(_count_vectors(sets), None if low_slab == high_slab else tile["slab"].to_numpy() == low_slab)
+        clique, has_clique = tile["clique"].fill_null(0).to_numpy(), tile["clique"].is_valid().to_numpy()
 
         roots, n_links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
-        for left, right in CountTree(sets.count_vectors()).candidate_pairs(self.threshold):
-            is_ours = (is_diagonal | (slab[left] != slab[right])) & (lesser_pivots.overlaps(left, right) == 0)
+        for left, right in tree.candidate_pairs(self.threshold):
+            is_proven = has_clique[left] & has_clique[right] & (clique[left] == clique[right])
+            is_ours = ~is_proven & (lesser_pivots.overlaps(left, right) == 0)
             left, right = left[is_ours], right[is_ours]
             linked = reaches(shingles.overlaps(left, right), sets.sizes[left] + sets.sizes[right], self.threshold)
             left, right = left[linked], right[linked]
@@ -269,7 +293,7 @@ class _Join:
         nodes = tile["node"].to_numpy()
         return pa.table({"node": nodes, "other": nodes[roots], "n_links": n_links}).filter(n_links > 0)
 
-    def _sign(self, sets: _Sets) -> tuple[np.ndarray, np.ndarray]:
+    def _sign(self, sets: ShingleSets) -> tuple[np.ndarray, np.ndarray]:
         """Rows and their signatures. A pair meets under the number of groups that its larger set calls for."""
         t = self.threshold
         greatest_partner = sets.sizes * t.denominator // t.numerator
@@ -289,7 +313,7 @@ class _Join:
         return np.where(sizes > 0, 1 << exponents.astype(np.int64), 0)
 
 
-def _fullest_groups(sets: _Sets, n_groups: np.ndarray, n_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _fullest_groups(sets: ShingleSets, n_groups: np.ndarray, n_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows and the signatures of their first groups, in an order that all sets agree on: fullest, then lowest."""
     first_cell, takes_part = offsets_of(n_groups), n_groups[sets.row] > 0
     row, tokens = sets.row[takes_part], sets.tokens[takes_part]

@@ -15,6 +15,7 @@ import numpy as np
 
 FANOUT = 8
 _COORDINATES_AT_ONCE = 1 << 21
+_LEFT, _RIGHT, _BOTH = 1, 2, 3
 
 
 def reaches(overlap: np.ndarray, summed_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -24,11 +25,15 @@ def reaches(overlap: np.ndarray, summed_sizes: np.ndarray, threshold: Fraction)
 
 @dataclass(frozen=True)
 class _Level:
-    """Per node, the upper corner of its box and the range of set sizes below it. Lower corners bound nothing."""
+    """Per node, the upper corner of its box and the range of set sizes below it. Lower corners bound nothing.
+
+    ``sides`` has one bit for each side of the join that has points below the node.
+    """
 
     upper: np.ndarray
     least_size: np.ndarray
     greatest_size: np.ndarray
+    sides: np.ndarray
 
     def parents(self) -> _Level:
         firsts = np.arange(0, len(self.upper), FANOUT)
@@ -36,6 +41,7 @@ class _Level:
             np.maximum.reduceat(self.upper, firsts),
             np.minimum.reduceat(self.least_size, firsts),
             np.maximum.reduceat(self.greatest_size, firsts),
+            np.bitwise_or.reduceat(self.sides, firsts),
         )
 
     def may_link(self, left: np.ndarray, right: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -45,13 +51,19 @@ class _Level:
 
 
 class CountTree:
-    """A packed R-tree: the children of node ``i`` are the ``FANOUT`` nodes from ``i * FANOUT`` one level down."""
+    """A packed R-tree: the children of node ``i`` are the ``FANOUT`` nodes from ``i * FANOUT`` one level down.
+
+    With ``is_left``, only pairs of a marked and an unmarked point are wanted.
+    """
 
-    def __init__(self, points: np.ndarray):
+    def __init__(self, points: np.ndarray, is_left: np.ndarray | None = None):
         sizes = points.sum(axis=1, dtype=np.int64)
         points = points.astype(np.min_scalar_type(points.max()))
-        self._order = _packing_order(np.column_stack([points, sizes]), np.arange(len(points)))
-        self._levels = [_Level(points[self._order], sizes[self._order], sizes[self._order])]
+        sides = np.full(len(points), _BOTH) if is_left is None else np.where(is_left, _LEFT, _RIGHT)
+        # As the widest axis, the side is split first, so that few subtrees mix the two.
+        axes = np.column_stack([points, sizes, sides * (sizes.max() + 1)])
+        self._order = _packing_order(axes, np.argsort(sizes, kind="stable"))
+        self._levels = [_Level(points[self._order], sizes[self._order], sizes[self._order], sides[self._order])]
         while len(self._levels[-1].upper) > FANOUT:
             self._levels.append(self._levels[-1].parents())
 
@@ -71,6 +83,8 @@ class CountTree:
             right = (right_parents[at : at + step, None] * FANOUT + right_child).ravel()
             exists = (right < len(level.upper)) & (left <= right if depth else left < right)
             left, right = left[exists], right[exists]
+            is_wanted = level.sides[left] | level.sides[right] == _BOTH
+            left, right = left[is_wanted], right[is_wanted]
             survives = level.may_link(left, right, threshold)
             if depth:
                 yield from self._descend(depth - 1, left[survives], right[survives], threshold)

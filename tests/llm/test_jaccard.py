@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from applytics.llm.cliques import find_cliques
 from applytics.llm.jaccard import drop_near_duplicates, jaccard_classes
 from applytics.llm.rtree import CountTree
 from tests.llm import brute
@@ -28,6 +29,13 @@ def drifting_copies(seed):
     return list(zip(dice.sample(range(1000), len(texts)), texts))
 
 
+def edited(text, n_edits, seed):
+    dice, words = random.Random(seed), text.split()
+    for place in dice.sample(range(len(words)), n_edits):
+        words[place] = f"edit{dice.random()}"
+    return " ".join(words)
+
+
 @pytest.mark.parametrize("n_points", [1, 8, 9, 300])
 def test_the_tree_yields_exactly_the_pairs_that_the_bound_allows(n_points):
     dice = np.random.default_rng(n_points)
@@ -40,6 +48,35 @@ def test_the_tree_yields_exactly_the_pairs_that_the_bound_allows(n_points):
     ]
 
 
+@pytest.mark.parametrize("left_share", [0, 0.02, 0.5])
+def test_a_tree_with_two_sides_yields_just_the_pairs_across(left_share):
+    dice = np.random.default_rng(5)
+    points, is_left = dice.poisson(dice.uniform(1, 30, (300, 1)), (300, 6)) + 1, dice.random(300) < left_share
+
+    def pairs(tree):
+        return sorted(sorted(pair) for batch in tree.candidate_pairs(Fraction(3, 4)) for pair in zip(*batch))
+
+    across = [[one, other] for one, other in pairs(CountTree(points)) if is_left[one] != is_left[other]]
+    assert pairs(CountTree(points, is_left)) == across
+
+
+def test_a_clique_ends_exactly_where_its_members_could_miss_the_threshold(spark):
+    # Two texts with five of 90 words replaced share at least 80 of 100.
+    original = " ".join(f"word{number}" for number in range(90))
+    rows = [(node, 1, 0, edited(original, {0: 5, 1: 6}.get(node, 0), node)) for node in range(40)]
+    rows += [(node, 1, 1, prose(90, node)) for node in range(40, 50)]
+    sets = spark.createDataFrame(rows, "node long, n_rows long, crowd long, text string")
+    assert tuples(find_cliques(sets, 1, Fraction(4, 5)), "node") == [(node,) for node in range(40) if node != 1]
+
+
+def test_links_within_between_and_around_cliques_are_each_counted_once(spark):
+    originals = prose(150, "crowd"), edited(prose(150, "crowd"), 2, "variant"), prose(60, "another crowd")
+    texts = [edited(originals[n % 3], (1, 1, 1, 2, 3)[n % 5], n) for n in range(240)]
+    rows = list(enumerate(texts + texts[::7]))
+    result = jaccard_classes(corpus(spark, rows), slab_bytes=30_000)
+    assert tuples(result) == in_order(brute.jaccard_classes(rows, 5, 0.8))
+
+
 @pytest.mark.parametrize("width, threshold, slab_bytes", [(4, 0.85, 1 << 20), (5, 0.8, 6000), (1, 0.4, 20_000)])
 def test_classes_and_link_counts_are_exact_however_the_work_is_cut(spark, width, threshold, slab_bytes):
     rows = drifting_copies(width)
