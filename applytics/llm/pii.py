@@ -216,16 +216,13 @@ def _sanitized(docs: DataFrame, policy: Policy) -> DataFrame:
     )
     rows = computed_once(rows, entities=_entity_spans(policy))
 
-    def is_outside_entities(span: Column) -> Column:
-        return ~F.exists("entities", lambda entity: (entity.start <= span.start) & (span.end <= entity.end))
-
     def replaced(span: Column) -> Column:
         generalised = F.when(span.kind == "term", F.try_element_at("terms", F.lower(span.value)))
         marker = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
         return span.withField("value", F.coalesce(generalised, marker))
 
     term = Kind("term", TERM, lambda value: F.try_element_at("terms", F.lower(value)).isNotNull())
-    term_spans = F.when(F.col("terms").isNotNull(), F.filter(_spans(term), is_outside_entities))
+    term_spans = F.when(F.col("terms").isNotNull(), _not_within(_spans(term), F.col("entities")))
     spans = F.transform(F.concat("entities", F.coalesce(term_spans, F.array().cast(_SPANS))), replaced)
     rows = computed_once(rows, spans=spans)
 
@@ -282,14 +279,37 @@ def _without_overlaps(spans: Column) -> Column:
     )
 
 
+def _not_within(spans: Column, covers: Column) -> Column:
+    """The spans that lie inside none of the ``covers``, by one sweep over both in text order."""
+
+    def events(of: Column, is_span: bool) -> Column:
+        flag = F.lit(is_span).alias("is_span")
+        return F.transform(of, lambda span: F.struct(span.start.alias("start"), flag, span.alias("span")))
+
+    def uncovered(ordered: Column) -> Column:
+        ends = F.transform(ordered, lambda event: F.when(event.is_span, 0).otherwise(event.span.end))
+        reach = _running(ends, F.greatest)
+        return F.zip_with(ordered, reach, lambda event, end: F.when(event.is_span & (event.span.end > end), event.span))
+
+    return F.array_compact(_bound(F.sort_array(F.concat(events(covers, False), events(spans, True))), uncovered))
+
+
 def _gaps(text: Column, cuts: Column) -> Column:
-    """The text before, between and behind one or more ordered spans."""
+    """The text before, between and behind one or more ordered spans.
+
+    It is cut in UTF-32, where a place is an offset. In UTF-8, every cut would count characters from the start.
+    """
+
+    def cut_up(wide: Column) -> Column:
+        def gap(start: Column, end: Column) -> Column:
+            # Behind a blank, a leading U+FEFF is not mistaken for a byte order mark.
+            padded = F.concat(F.encode(F.lit(" "), "UTF-32"), F.substring(wide, 4 * start + 1, 4 * (end - start)))
+            return F.substr(F.decode(padded, "UTF-32"), F.lit(2))
 
-    def before(cut: Column, place: Column) -> Column:
-        start = F.zeroifnull(F.get(cuts, place - 1).end)
-        return F.substring(text, start + 1, cut.start - start)
+        length = (F.length(wide) / 4).cast("int")
+        return F.zip_with(F.array_prepend(cuts["end"], 0), F.array_append(cuts["start"], length), gap)
 
-    return F.concat(F.transform(cuts, before), F.array(F.substr(text, F.element_at(cuts, -1).end + 1)))
+    return _bound(F.encode(F.make_valid_utf8(text), "UTF-32"), cut_up)
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:

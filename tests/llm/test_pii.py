@@ -61,6 +61,15 @@ def test_odd_rows_and_overlapping_spans(spark):
     )
 
 
+def test_a_long_text_that_is_dense_with_entities_and_revealing_terms(spark):
+    line = "\ufeff\U0001f600 ask {} at {}\ufeff\n"
+    rows = [(0, line.format("Mail", ADDRESS) * 30_000), *((n, f"w{n} mail {ADDRESS}") for n in range(1, 6))]
+    rows += [(n, "ask at") for n in range(6, 50)]
+    [(text, n_spans)] = sanitize(corpus(spark, rows)).filter("doc_id = 0").select("text", F.size("spans")).collect()
+    assert n_spans == 60_000
+    assert text.splitlines(keepends=True) == [line.format("[REMOVED]", "[EMAIL]")] * 30_000
+
+
 def test_a_mistyped_card_number_is_masked_on_request(spark):
     sanitized = sanitize(corpus(spark, [(1, "4111-1111-1111-1112, 41111")]), Policy(kinds=CAUTIOUS_KINDS))
     assert tuples(sanitized, "text") == [("[CARD], 41111",)]
