@@ -16,7 +16,7 @@ from applytics.operators.rows import first_per_key, last_per_key
 from applytics.schemas import APPLICANTS, RECORD
 from applytics.sources.json_files import read_records, with_json_keys
 from applytics.sources.scratch import materialize
-from applytics.sources.store import Append, Replace, Rewrite, Store
+from applytics.sources.store import FILE, Append, Replace, Rewrite, Store, files_of
 from applytics.sources.tables import applicants_store, read_table, spread
 
 LATEST_VERSION = ("scraped_at", "record_no")
@@ -52,12 +52,13 @@ def reseed(delivered: DataFrame, store: Store, schema: StructType = APPLICANTS)
 def merge_latest(delivered: DataFrame, store: Store) -> DataFrame:
     """Let the latest good record of each post replace the stored one, and return the table with each post's ``action``.
 
-    Changes are found by id and digest. New posts are appended, and only files that hold an updated one are rewritten.
+    One scan finds the changes, by id and digest, and the files that they lie in. New posts are appended,
+    and only files that hold an updated one are rewritten.
     """
     store.create("applicants", APPLICANTS)
     versions = records.typed(delivered, *LATEST_VERSION)
     latest = materialize(last_per_key(versions, ["p_id"], LATEST_VERSION).drop(*LATEST_VERSION))
-    stored = store.candidates("applicants", latest.select("p_id"))
+    stored = store.located("applicants", latest.select("p_id"))
     traces = [column for column in stored.columns if column not in APPLICANTS.names]
     action = "CASE WHEN old IS NULL THEN 'inserted' WHEN new = old THEN 'unchanged' ELSE 'updated' END AS action"
     actions = materialize(
@@ -65,10 +66,10 @@ def merge_latest(delivered: DataFrame, store: Store) -> DataFrame:
         .join(stored.select("p_id", records.content_digest().alias("old"), *traces), "p_id", "left")
         .selectExpr("p_id", action, *traces)
     )
-    updated = actions.filter("action = 'updated'").select("p_id")
-    outdated = store.files_holding("applicants", updated)
+    updated = actions.filter("action = 'updated'")
+    outdated = files_of(updated)
     survivors = spread(store.read("applicants", outdated)).join(updated, "p_id", "left_anti")
-    changed = latest.join(actions.filter("action != 'unchanged'"), "p_id").drop("action")
+    changed = latest.join(actions.filter("action != 'unchanged'"), "p_id").drop("action", FILE)
     store.commit(Rewrite("applicants", survivors.unionByName(changed), files=outdated), quarantine_records(delivered))
     return store.read("applicants").join(actions.select("p_id", "action"), "p_id", "left").fillna({"action": "kept"})
 

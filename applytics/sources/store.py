@@ -32,6 +32,7 @@ log = logging.getLogger(__name__)
 
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 PUSHED_RANGES = 32
+FILE = "_file"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -123,11 +124,12 @@ class Store:
 
     def files_holding(self, dataset: str, keys: DataFrame) -> list[str]:
         """The files in which a row has one of the distinct ``keys``. Only the key columns are scanned."""
-        if not self.paths(dataset):
-            return []
-        located = self.read(dataset).select(*keys.columns, "_metadata.file_path")
-        hits = _narrowed(located, keys).join(keys, keys.columns, "left_semi")
-        return sorted(_file_path(uri) for (uri,) in hits.select("file_path").distinct().collect())
+        return files_of(self.located(dataset, keys).join(keys, keys.columns, "left_semi"))
+
+    def located(self, dataset: str, keys: DataFrame) -> DataFrame:
+        """The :meth:`candidates`, each with the file that holds it in the column ``FILE``. See :func:`files_of`."""
+        file = F.col("_metadata.file_path") if self.paths(dataset) else F.lit(None).cast("string")
+        return _narrowed(self.read(dataset).withColumn(FILE, file), keys)
 
     def candidates(self, dataset: str, keys: DataFrame, *columns: str) -> DataFrame:
         """At least the rows that have one of the ``keys``, to be joined on them; all their columns or the given ones.
@@ -255,6 +257,11 @@ class Store:
         return bisect.bisect_left(range(beyond), True, lo=1, key=is_free) - 1
 
 
+def files_of(located: DataFrame) -> list[str]:
+    """The files that some rows of :meth:`Store.located` came from."""
+    return sorted(_file_path(uri) for (uri,) in located.select(FILE).distinct().collect())
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)

@@ -10,7 +10,7 @@ from applytics.operators import uploads
 from applytics.operators.joins import lookup
 from applytics.plans import loading
 from applytics.sources import json_files, name_lists, scratch
-from applytics.sources.store import Append, ConcurrentWriteError, Replace, Store, Upsert
+from applytics.sources.store import Append, ConcurrentWriteError, Replace, Store, Upsert, files_of
 from tests.support import tuples
 
 
@@ -64,6 +64,17 @@ def test_a_large_dataset_is_filtered_by_a_small_batch_before_it_is_joined(spark,
     assert tuples(store.commit(Append("rows", batch, key=["id"]))["rows"]) == [(50_000, "new")]
 
 
+def test_rows_of_a_large_dataset_are_located_by_the_same_filtered_scan(spark, store, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "5000", "spark.sql.maxMetadataStringLength": "2000"})
+    store.commit(Append("rows", numbers(spark, 0, 50_000)))
+    earlier = store.files("rows")
+    store.commit(Append("rows", numbers(spark, 50_000, 50_010)))
+    located = store.located("rows", spark.range(50_003, 50_005))
+    located.explain()
+    assert "GreaterThanOrEqual(id,50003)" in capsys.readouterr().out.partition("PushedFilters")[2]
+    assert set(files_of(located)) == store.files("rows") - earlier
+
+
 def test_upsert_rewrites_only_the_files_it_touches(spark, store):
     untouched = store.commit(Append("rows", numbers(spark, 0, 2)))["rows"].inputFiles()
     touched = store.commit(Append("rows", numbers(spark, 2, 4)))["rows"].inputFiles()
