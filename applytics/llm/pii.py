@@ -7,8 +7,9 @@ enough, because a name or a street that keeps appearing beside one of them gives
     what term t tells about c:   PMI(c; t) = log(N * n(c, t) / (n(c) * n(t)))
     disclosure:                  PMI(c; t) / IC(c), which is 1 if t is never seen away from c
 
-where n counts the documents that hold c, t, or t near c. A term that discloses too much about any entity
-is replaced throughout the corpus: by the nearest broader term that does not, or else by a blank marker.
+where n counts the documents that hold c, t, or t near c. A term that discloses too much about an entity is
+replaced in the documents that hold the entity, and throughout the corpus if it keeps appearing beside it in
+different words: by the nearest broader term that is not ruled out there, or else by a blank marker.
 """
 
 from __future__ import annotations
@@ -84,9 +85,10 @@ CAUTIOUS_KINDS = tuple(replace(kind, is_valid=_has_card_length) if kind.name ==
 class Policy:
     """What to protect, and how strictly.
 
-    A term is revealing if its disclosure is ``max_disclosure`` or more, and if it stands within
-    ``context_terms`` terms of the entity in at least ``min_contexts`` differently worded contexts.
-    Without that second demand every word used just once beside an entity would count, as would copies of it.
+    A term is revealing if it stands within ``context_terms`` terms of an entity and its disclosure is
+    ``max_disclosure`` or more. It is then replaced in every document that holds the entity, even if it is an
+    ordinary word that the corpus happens to use nowhere else. Other documents lose it only if it stands beside
+    the entity in at least ``min_contexts`` differently worded contexts.
     ``broader`` maps lower-case terms to their next broader term, such as a town to its region;
     an occurrence of a term also counts for all terms above it.
     """
@@ -138,15 +140,36 @@ def redact(docs: DataFrame, policy: Policy = Policy(), *, length_column: str | N
 
 
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each ``term`` that the policy rules out, with its greatest ``disclosure`` and its ``replacement``."""
-    corpus = texts(docs)
-    mentions = stored(_mentions(corpus, policy))
+    """Each ``term`` that is ruled out throughout the corpus, with its greatest ``disclosure`` and its ``replacement``.
+
+    The documents that hold an entity may lose further terms; :func:`sanitize` lists them all as spans.
+    """
+    corpus = _keyed(docs)
+    pairs = _revealing_pairs(corpus, stored(_mentions(corpus, policy)), policy)
+    risky = stored(pairs.filter("everywhere").groupBy("term").agg(F.max("disclosure").alias("disclosure")))
+    marker = _blank(F.col("term"))
+    if not policy.broader:
+        return risky.withColumn("replacement", marker)
+    safe = (
+        risky.select("term", F.posexplode(policy.above(F.col("term"))).alias("height", "wider"))
+        .join(risky.select(F.col("term").alias("wider")), "wider", "left_anti")
+        .groupBy("term")
+        .agg(F.min_by("wider", "height").alias("replacement"))
+    )
+    return stored(risky.join(safe, "term", "left").withColumn("replacement", F.coalesce("replacement", marker)))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return computed_once(texts(docs), row_key=row_key())
+
+
+def _revealing_pairs(corpus: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``entity`` and ``term`` with too great a ``disclosure``, and if that rules the term out ``everywhere``."""
     entities = stored(mentions.groupBy("entity").agg(F.count("*").alias("n_entity")))
     together = stored(
         mentions.select("entity", F.xxhash64("context").alias("wording"), F.explode("context").alias("term"))
         .groupBy("entity", "term")
         .agg(F.count("*").alias("n_both"), F.count_distinct("wording").alias("n_contexts"))
-        .filter(F.col("n_contexts") >= policy.min_contexts)
     )
     suspects = stored(together.select("term").distinct())
     held = corpus.select(F.explode(policy.with_broader(_terms(F.col("text")))).alias("term"))
@@ -156,30 +179,40 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     counted = lookup(lookup(together, entities, ["entity"], spread_by="term"), terms, ["term"], spread_by="entity")
     information = F.log(corpus.count() / F.col("n_entity"))
     mutual_information = information + F.log(F.col("n_both") / F.greatest("n_term", "n_both"))
-    risky = stored(
-        counted.groupBy("term")
-        .agg(F.max(F.try_divide(mutual_information, information)).alias("disclosure"))
-        .filter(F.col("disclosure") >= policy.max_disclosure)
-    )
-    marker = F.when(F.col("term").rlike(r"^\p{N}+$"), ANY_NUMBER).otherwise(REMOVED)
-    if not policy.broader:
-        return risky.withColumn("replacement", marker)
-    safe = (
-        risky.select("term", F.posexplode(policy.above(F.col("term"))).alias("height", "wider"))
-        .join(risky.select(F.col("term").alias("wider")), "wider", "left_anti")
-        .groupBy("term")
-        .agg(F.min_by("wider", "height").alias("replacement"))
+    disclosure = F.try_divide(mutual_information, information).alias("disclosure")
+    everywhere = (F.col("n_contexts") >= policy.min_contexts).alias("everywhere")
+    measured = counted.select("entity", "term", disclosure, everywhere)
+    return stored(measured.filter(F.col("disclosure") >= policy.max_disclosure))
+
+
+def _ruled_out(docs: DataFrame, policy: Policy) -> DataFrame:
+    """Per ``row_key`` that has any, the ``terms`` that may not stand in its text, as sorted lines."""
+    corpus = _keyed(docs)
+    mentions = stored(_mentions(corpus, policy))
+    pairs = _revealing_pairs(corpus, mentions, policy)
+    risky = stored(pairs.groupBy("term").agg(F.max("everywhere").alias("everywhere")))
+    held = corpus.select("row_key", F.explode(policy.with_broader(_terms(F.col("text")))).alias("term"))
+    held = stored(lookup(held, risky, ["term"], spread_by="row_key", how="inner"))
+    # Documents meet pairs by term: a revealing term is seldom seen away from its entity, so this makes few rows.
+    # By entity, each document of a common one would get the terms of all the others.
+    local = held.filter("NOT everywhere")
+    local = lookup(local, pairs.select("term", "entity"), ["term"], spread_by="row_key", how="inner")
+    local = local.join(join_side(mentions.select("row_key", "entity")), ["row_key", "entity"], "left_semi")
+    return stored(
+        held.filter("everywhere")
+        .unionByName(local.drop("entity"))
+        .groupBy("row_key")
+        .agg(F.concat_ws("\n", F.sort_array(F.collect_set("term"))).alias("terms"))
     )
-    return stored(risky.join(safe, "term", "left").withColumn("replacement", F.coalesce("replacement", marker)))
 
 
 def _mentions(corpus: DataFrame, policy: Policy) -> DataFrame:
-    """One row per document and ``entity`` in it, with the sorted terms of its ``context``.
+    """One row per document and ``entity`` in it, with the ``row_key`` and the sorted terms of its ``context``.
 
     A context ends at the next entity, so no part of a protected value counts as a term.
     """
     found = computed_once(corpus, spans=_entity_spans(policy)).filter(F.size("spans") > 0)
-    found = computed_once(found.select("text", "spans"), cuts=_without_overlaps(F.col("spans")))
+    found = computed_once(found.select("row_key", "text", "spans"), cuts=_without_overlaps(F.col("spans")))
     found = computed_once(found, gaps=F.transform(_gaps(F.col("text"), F.col("cuts")), _terms))
     n = policy.context_terms
 
@@ -188,7 +221,7 @@ def _mentions(corpus: DataFrame, policy: Policy) -> DataFrame:
         context = F.concat(F.slice(F.reverse(before), 1, n), F.slice(after, 1, n))
         return F.struct(F.concat_ws(":", cut.kind, F.lower(cut.value)).alias("entity"), context.alias("context"))
 
-    found = computed_once(found, mentions=F.sort_array(F.transform("cuts", mention))).select("mentions")
+    found = computed_once(found, mentions=F.sort_array(F.transform("cuts", mention))).select("row_key", "mentions")
     entity_at = F.col("mentions.entity")
     firsts = _bound(entity_at, lambda ids: F.filter(_places(ids), lambda at: ~F.get(ids, at - 1).eqNullSafe(ids[at])))
 
@@ -197,31 +230,29 @@ def _mentions(corpus: DataFrame, policy: Policy) -> DataFrame:
         context = F.sort_array(policy.with_broader(F.flatten(F.slice("mentions", first + 1, end - first)["context"])))
         return F.struct(F.get("mentions", first)["entity"].alias("entity"), context.alias("context"))
 
-    return computed_once(found, firsts=firsts).select(F.inline(F.transform("firsts", merged)))
+    return computed_once(found, firsts=firsts).select("row_key", F.inline(F.transform("firsts", merged)))
 
 
 def _sanitized(docs: DataFrame, policy: Policy) -> DataFrame:
     """Per row: its ``row_key``, the whole input ``row``, its ``spans`` and its sanitised ``text``."""
-    revealing = revealing_terms(docs, policy).select("term", "replacement")
-    held = computed_once(texts(docs), row_key=row_key())
-    held = held.select("row_key", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    to_replace = stored(
-        lookup(held, revealing, ["term"], spread_by="row_key", how="inner")
-        .groupBy("row_key")
-        .agg(F.concat_ws("\n", F.collect_set(F.concat_ws("\t", "term", "replacement"))).alias("terms"))
-    )
     rows = docs.select(row_key().alias("row_key"), F.struct("*").alias("row"))
-    rows = rows.join(join_side(to_replace), "row_key", "left").withColumns(
-        {"text": F.col("row.text").cast("string"), "terms": F.str_to_map("terms", F.lit("\n"), F.lit("\t"))}
-    )
+    rows = rows.join(join_side(_ruled_out(docs, policy)), "row_key", "left")
+    rows = rows.withColumn("text", F.col("row.text").cast("string"))
     rows = computed_once(rows, entities=_entity_spans(policy))
+    rows = computed_once(rows, ruled_out=F.split("terms", "\n"))
+
+    def is_ruled_out(term: Column) -> Column:
+        return _is_among(term, F.col("ruled_out"))
+
+    def generalised(term: Column) -> Column:
+        safe = F.filter(policy.above(term), lambda wider: ~is_ruled_out(wider))
+        return F.coalesce(F.get(safe, 0), _blank(term))
 
     def replaced(span: Column) -> Column:
-        generalised = F.when(span.kind == "term", F.try_element_at("terms", F.lower(span.value)))
         marker = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
-        return span.withField("value", F.coalesce(generalised, marker))
+        return span.withField("value", F.when(span.kind == "term", generalised(F.lower(span.value))).otherwise(marker))
 
-    term = Kind("term", TERM, lambda value: F.try_element_at("terms", F.lower(value)).isNotNull())
+    term = Kind("term", TERM, lambda value: _bound(F.lower(value), is_ruled_out))
     term_spans = F.when(F.col("terms").isNotNull(), _not_within(_spans(term), F.col("entities")))
     spans = F.transform(F.concat("entities", F.coalesce(term_spans, F.array().cast(_SPANS))), replaced)
     rows = computed_once(rows, spans=spans)
@@ -239,6 +270,21 @@ def _terms(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(TERM), 0), F.lower)
 
 
+def _blank(term: Column) -> Column:
+    return F.when(term.rlike(r"^\p{N}+$"), ANY_NUMBER).otherwise(REMOVED)
+
+
+def _is_among(value: Column, ordered: Column) -> Column:
+    """Whether a sorted array holds the value, by bisection: a directory has about as many revealing terms as words."""
+
+    def advance(place: Column, level: Column) -> Column:
+        probe = place + F.pow(F.lit(2), level).cast("int")
+        return F.when(F.get(ordered, probe) <= value, probe).otherwise(place)
+
+    levels = F.sequence(F.log2(F.size(ordered)).cast("int"), F.lit(0))
+    return F.get(ordered, F.aggregate(levels, F.lit(0), advance)) == value
+
+
 def _entity_spans(policy: Policy) -> Column:
     return F.concat(F.array().cast(_SPANS), *map(_spans, policy.kinds))
 

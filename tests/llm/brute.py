@@ -97,6 +97,43 @@ def personal_data(text):
     ]
 
 
+def revealing_spans(texts, min_contexts):
+    """Per text, the spans of the terms with a disclosure of 0.95 or more, in contexts of ten terms to each side."""
+    term = re.compile(r"[^\W_]+")
+
+    def contexts(text):
+        entities, gaps, reach = [], [], 0
+        for kind, start, end in sorted(personal_data(text), key=lambda span: (span[1], -span[2], span[0])):
+            if start >= reach:
+                entities.append((kind, text[start:end].lower()))
+                gaps.append(text[reach:start])
+            reach = max(reach, end)
+        gaps, near = [term.findall(gap.lower()) for gap in [*gaps, text[reach:]]], {}
+        for entity, before, after in zip(entities, gaps, gaps[1:]):
+            near[entity] = frozenset([*near.get(entity, ()), *before[-10:], *after[:10]])
+        return near
+
+    mentions, banned, everywhere = list(map(contexts, texts)), {}, set()
+    vocabularies = [set(term.findall(text.lower())) for text in texts]
+    whole_words = set().union(*vocabularies)
+    for entity in set().union(*mentions):
+        wordings = [near[entity] for near in mentions if entity in near]
+        information = np.log(len(texts) / len(wordings))
+        for word in set().union(*wordings) & whole_words:
+            both, n_word = [one for one in wordings if word in one], sum(word in held for held in vocabularies)
+            if np.log(len(texts) * len(both) / (len(wordings) * n_word)) >= 0.95 * information > 0:
+                (everywhere if len(set(both)) >= min_contexts else banned.setdefault(entity, set())).add(word)
+    return [
+        [
+            ("term", *found.span())
+            for found in term.finditer(text)
+            if found[0].lower() in words and not any(a <= found.start() and found.end() <= b for _, a, b in covers)
+        ]
+        for text, near in zip(texts, mentions)
+        for words, covers in [(everywhere.union(*(banned.get(entity, ()) for entity in near)), personal_data(text))]
+    ]
+
+
 def closest_substring(passage, text):
     """The fewest edits between the passage and any substring of the text, and the first end of such a one."""
     characters, steps = np.array([ord(character) for character in text]), np.arange(len(text) + 1)

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,14 +24,24 @@ def gossip(spark):
     return corpus(spark, [*rows, (0, "\U0001f600 Ask QUENBY, not Quenbys.")])
 
 
-def test_spans_are_those_of_the_plain_patterns(spark):
+def without(words, text):
+    return re.sub(r"\w+", lambda word: "[REMOVED]" if word[0] in words else word[0], text)
+
+
+def revealing_words(texts):
+    spans = brute.revealing_spans(texts, min_contexts=3)
+    return {text: {text[start:end] for _, start, end in found} for text, found in zip(texts, spans)}
+
+
+def test_spans_are_those_of_the_plain_patterns_and_counts(spark):
     dice = random.Random(4)
     parts = [*"@@..--  +()_é\U0001f600\n", *"a b.c 1 25 256 007 1.2.3".split(), "+49 30 ", "5550123", CARD, ADDRESS]
     texts = ["".join(dice.choices(parts, k=dice.randrange(40))) for _ in range(400)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.1.1.1", "1" * 3000, "a@b" + ".c" * 20_000, "1-" * 30_000]
     texts += [" ".join(f"u{n}@h.example" for n in range(700))]
+    terms = brute.revealing_spans(texts, min_contexts=1000)
     for doc_id, text, spans in sanitize(corpus(spark, list(enumerate(texts))), Policy(min_contexts=1000)).collect():
-        assert [span[:3] for span in spans] == brute.personal_data(texts[doc_id])
+        assert [span[:3] for span in spans] == brute.personal_data(texts[doc_id]) + terms[doc_id]
         assert ADDRESS not in text and (spans or text == texts[doc_id])
 
 
@@ -43,19 +54,48 @@ def test_disclosure_is_mutual_information_over_the_information_of_the_entity(gos
 def test_revealing_terms_are_generalised_just_far_enough_even_where_the_entity_is_absent(gossip, as_if_large):
     policy = Policy(broader={"harrowfen": "fenshire", "fenshire": "eastmarch", "eastmarch": "the realm"})
     rows = {row.doc_id: row for row in sanitize(gossip, policy).collect()}
-    assert rows[1].text == f"{prose(5, 1)} [REMOVED] of [NUMBER] eastmarch writes from [EMAIL] {prose(5, -1)}"
+    texts = dict(tuples(gossip, "doc_id", "text"))
+    rare = revealing_words(list(texts.values()))[texts[1]]
+    before, after = without(rare, prose(5, 1)), without(rare, prose(5, -1))
+    assert rows[1].text == f"{before} [REMOVED] of [NUMBER] eastmarch writes from [EMAIL] {after}"
     assert rows[0][1:] == ("\U0001f600 Ask [REMOVED], not Quenbys.", [("term", 6, 12, "[REMOVED]")])
-    assert rows[200].text == "Copied word for word: [EMAIL]"
+    assert rows[200].text == "[REMOVED] [REMOVED] [REMOVED] [REMOVED]: [EMAIL]"
     assert not any(rows[n].spans for n in range(21, 200))
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_a_name_in_few_contexts_goes_from_just_the_documents_that_hold_its_entity(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    far = "ask " * 11
+    cases = [
+        ("ask Zorvath at z@mail.example", "ask [REMOVED] at [EMAIL]"),
+        ("ask Ulmira at u@mail.example", "ask [REMOVED] at [EMAIL]"),
+        (f"u@mail.example at 12 Ulmira {far} ULMIRA", f"[EMAIL] at [NUMBER] [REMOVED] {far} [REMOVED]"),
+        *[(f"ask Quenby at {ADDRESS}", "ask [REMOVED] at [EMAIL]")] * 50,
+        (f"Quenby {far} {ADDRESS}", f"[REMOVED] {far} [EMAIL]"),
+        (f"Quenby {far} other@mail.example", f"Quenby {far} [EMAIL]"),
+        ("ask Quenby", "ask Quenby"),
+        *[("ask at", "ask at")] * 400,
+    ]
+    texts, wanted = zip(*cases)
+    assert tuples(sanitize(corpus(spark, list(enumerate(texts)))), "doc_id", "text") == list(enumerate(wanted))
+
+
+def test_a_directory_loses_every_name(spark):
+    directory = "".join(f"ask name{n} at u{n}@h.example\n" for n in range(3000))
+    [(text,)] = tuples(sanitize(corpus(spark, [(0, directory), (1, "ask at")])).filter("doc_id = 0"), "text")
+    assert text.splitlines() == ["ask [REMOVED] at [EMAIL]"] * 3000
+
+
 def test_odd_rows_and_overlapping_spans(spark):
-    private, masked = f"é 10.0.0.1@b.example, +1 10.20.30.40 9 and {CARD}.", "é [EMAIL], [PHONE] and [CARD]."
+    private, masked = f"é 10.0.0.1@b.example, +1 10.20.30.40 9 and {CARD}.", "é [EMAIL], [PHONE] [REMOVED] [CARD]."
     rows = odd_rows(private)
     docs = corpus(spark, rows).withColumn("n_chars", F.lit(-1))
     result = redact(docs, length_column="n_chars")
     assert result.dtypes == docs.dtypes
-    wanted = [(doc_id, text and text.replace(private, masked)) for doc_id, text in rows]
+    rare = revealing_words([text or "" for _, text in rows])
+    wanted = [(doc_id, text and without(rare[text], text.replace(private, masked))) for doc_id, text in rows]
     assert tuples(result, "doc_id", "text", "n_chars") == in_order(
         (doc_id, text, len(text) if masked in (text or "") else -1) for doc_id, text in wanted
     )

@@ -45,7 +45,9 @@ def planted(tmp_path_factory):
 def test_each_stage_deals_with_its_planted_cases_and_leaves_the_rest(spark, planted, tmp_path, monkeypatch):
     library = SentencePieceProcessor(model_file=vocabulary_file(queries.PIECE_MODEL))
     encoded = corpus_pipeline.run(spark, planted, str(tmp_path))
-    clean, masked = [*HARMLESS, *ODD, COPIES[0]], (500, "MIT License. Mail [EMAIL] or call [PHONE]")
+    clean = [*HARMLESS, *ODD, COPIES[0]]
+    # No other text has any of these words, so each gives the address or the number away.
+    masked = (500, "[REMOVED] [REMOVED]. [REMOVED] [EMAIL] [REMOVED] [REMOVED] [PHONE]")
     for stage, rows in {
         "toxicity": [*clean, *COPIES[1:], LEAK, PRIVATE],
         "jaccard_join": [*clean, LEAK, PRIVATE],
@@ -75,9 +77,9 @@ def test_the_reports_digest_what_their_operators_find(spark, planted):
     def sha256(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
-    spans = "email:18:32,phone:41:58"
+    spans, terms = "email:18:32,phone:41:58", "term:0:3,term:4:11,term:13:17,term:33:35,term:36:40"
     assert report(queries.license_scan, 500) == (12, 1, 0, 0, "mit", "mit", 1.0)
-    assert report(queries.personal_data, 500)[:6] == (1, 0, 0, 1, sha256(spans), spans)
+    assert report(queries.personal_data, 500)[:6] == (1, 0, 0, 1, sha256(spans), f"{spans},{terms}")
     assert report(queries.repeated_passages, 302) == (303, 300, sha256("and so on"), 1)
 
 
