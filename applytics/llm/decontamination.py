@@ -4,12 +4,16 @@ The q-gram lemma: a text within k edits of a passage of m characters shares at l
 its q-grams, and these lie on k + 1 neighbouring diagonals of the alignment matrix. So shared q-grams are
 counted in overlapping bands of diagonals, and only bands that reach the bound are aligned. Nothing within
 the edit budget is missed. The corpus is scanned where it lies; only the benchmark travels.
+
+A passage may start at any character of an item. Neighbouring passages have nearly the same grams, so they are
+indexed and counted together, as one section of the item, and only aligned one by one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -46,14 +50,17 @@ def find_leaks(
 ) -> DataFrame:
     """Find which passages of the ``benchmark`` (``item_id``, ``text``) occur in which documents.
 
-    Both sides are put in lower case, with single spaces between words. An item is cut into passages of
-    ``passage_chars`` that start every ``stride_chars``; a shorter item is one passage, and one under ``min_chars``
-    proves nothing and is left out. A passage occurs where a substring is within ``error_rate`` times its length
-    in character edits, ties included. By default, any hundred characters copied from an item are thus found.
-    The corpus is scanned once per ``passages_per_pass`` passages, which bounds the index that each task holds.
+    Both sides are put in lower case, with single spaces between words. Any ``passage_chars`` consecutive
+    characters of an item are a passage; a shorter item is one passage, and one under ``min_chars`` proves nothing
+    and is left out. A passage occurs where a substring is within ``error_rate`` times its length in character
+    edits, ties included. By default, any hundred characters of an item are thus found despite ten edits, and so
+    are any ninety copied exactly. The passages that start within one stride of ``stride_chars`` form a section,
+    and an item's last passage forms its own; the stride has no bearing on which documents are found.
+    The corpus is scanned once per ``passages_per_pass`` sections, which bounds the index that each task holds.
 
-    One row comes back per input row and passage found: ``row_key``, ``item_id``, ``passage_start`` in the item,
-    the fewest ``edits``, and the ``end`` of the first such occurrence. Places count normalized characters.
+    One row comes back per input row and section found: ``row_key``, ``item_id``, the fewest ``edits``, the ``end``
+    of the first such occurrence, and the first ``passage_start`` in the item that gives it. Places count
+    normalized characters.
 
     Null and empty texts, on either side, match nothing, and a text of any length is read whole. Null ids are
     passed through. Repeated documents repeat their rows; repeated items count once. An empty table on either
@@ -62,21 +69,22 @@ def find_leaks(
     if not 0 <= error_rate < 0.5 or not all(1 <= chars <= passage_chars for chars in (stride_chars, min_chars)):
         raise ValueError("error_rate must be from 0 to below 0.5; stride_chars and min_chars from 1 to passage_chars")
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna(subset="text")
-    cut = partial(_cut_passages, passage_chars=passage_chars, stride_chars=stride_chars, min_chars=min_chars)
-    passages = stored(items.mapInArrow(cut, "item_id long, passage_start long, text string").distinct())
-    n_passes = max(1, -(-passages.count() // passages_per_pass))
+    cut = partial(_cut_sections, passage_chars=passage_chars, stride_chars=stride_chars, min_chars=min_chars)
+    sections = stored(items.mapInArrow(cut, "item_id long, passage_start long, text string").distinct())
+    n_passes = max(1, -(-sections.count() // passages_per_pass))
     corpus = spread(texts(docs)).select(row_key().alias("row_key"), "text")
 
     def scan(number: int) -> DataFrame:
-        share = passages.filter(F.pmod(F.xxhash64("*"), n_passes) == number).toArrow()
-        return stored(corpus.mapInArrow(partial(_scan, passages=share, error_rate=error_rate), _LEAKS))
+        share = sections.filter(F.pmod(F.xxhash64("*"), n_passes) == number).toArrow()
+        search = partial(_scan, sections=share, passage_chars=passage_chars, error_rate=error_rate)
+        return stored(corpus.mapInArrow(search, _LEAKS))
 
     return reduce(DataFrame.unionByName, map(scan, range(n_passes)))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
-    """Sum up :func:`find_leaks` per input row: ``doc_id``, ``contaminated``, ``n_passages``, and the
-    ``closest_item`` with its ``edits``. The least item id wins a tie; both are null for a clean row."""
+    """Sum up :func:`find_leaks` per input row: ``doc_id``, ``contaminated``, ``n_passages`` (one per section), and
+    the ``closest_item`` with its ``edits``. The least item id wins a tie; both are null for a clean row."""
     found = (
         find_leaks(docs, benchmark, **options)
         .distinct()
@@ -109,43 +117,47 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
-def _cut_passages(
+def _cut_sections(
     batches: Iterator[pa.RecordBatch], passage_chars: int, stride_chars: int, min_chars: int
 ) -> Iterator[pa.RecordBatch]:
     for items in text_chunks(batches):
         cuts = [
-            (row, start, text[start : start + passage_chars])
+            (row, start, text[start : following - 1 + passage_chars])
             for row, text in enumerate(map(_normalized, items["text"].to_pylist()))
             if len(text) >= min_chars
             for last in [max(0, len(text) - passage_chars)]
-            for start in [*range(0, last, stride_chars), last]
+            for start, following in pairwise([*range(0, last, stride_chars), last, last + 1])
         ]
         if cuts:
-            rows, starts, passages = map(list, zip(*cuts))
-            yield pa.record_batch({"item_id": items["item_id"].take(rows), "passage_start": starts, "text": passages})
+            rows, starts, sections = map(list, zip(*cuts))
+            yield pa.record_batch({"item_id": items["item_id"].take(rows), "passage_start": starts, "text": sections})
 
 
-def _scan(batches: Iterator[pa.RecordBatch], passages: pa.Table, error_rate: float) -> Iterator[pa.RecordBatch]:
-    matcher = _Matcher(passages["text"].to_pylist(), error_rate)
+def _scan(
+    batches: Iterator[pa.RecordBatch], sections: pa.Table, passage_chars: int, error_rate: float
+) -> Iterator[pa.RecordBatch]:
+    matcher = _Matcher(sections["text"].to_pylist(), passage_chars, error_rate)
+    starts = sections["passage_start"].to_numpy()
     for docs in text_chunks(batches):
         found = matcher.find([_normalized(text) for text in docs["text"].to_pylist()])
-        leaks = passages.select(["item_id", "passage_start"]).take(found["passage"].to_numpy())
+        found["passage_start"] = starts[found["section"].to_numpy()] + found["shift"]
+        leaks = sections.select(["item_id"]).take(found["section"].to_numpy())
         leaks = leaks.add_column(0, "row_key", docs["row_key"].take(found["row"].to_numpy()))
-        for name in ("end", "edits"):
+        for name in ("passage_start", "end", "edits"):
             leaks = leaks.append_column(name, pa.array(found[name].to_numpy()))
         yield from leaks.to_batches()
 
 
 class _GramIndex:
-    """Where the q-grams of some passages stand. Grams are compared on the low byte of each character."""
+    """Where the q-grams of some sections stand. Grams are compared on the low byte of each character."""
 
     def __init__(self, matrix: np.ndarray, lengths: np.ndarray, members: np.ndarray, q: int):
         n_grams = lengths[members] - q + 1
-        passage, place = members[owners(n_grams)], ranges(0, n_grams)
+        section, place = members[owners(n_grams)], ranges(0, n_grams)
         self._mask = FIRST_BYTES[q]
-        grams = octets(matrix.astype(np.uint8).ravel())[passage * matrix.shape[1] + place] & self._mask
+        grams = octets(matrix.astype(np.uint8).ravel())[section * matrix.shape[1] + place] & self._mask
         order = np.argsort(grams)
-        self.passage, self.place = passage[order], place[order]
+        self.section, self.place = section[order], place[order]
         self._first, self._count = runs(grams[order])
         self._grams = pd.Index(grams[order][self._first])
         self._may_hold = np.zeros(1 << _FILTER_BITS, bool)
@@ -164,45 +176,47 @@ class _GramIndex:
 
 
 class _Matcher:
-    """Approximate search for many passages at once.
+    """Approximate search for the passages of many sections at once.
 
     Diagonals are counted in bins. A band is two neighbouring bins, so bands overlap by half
     and every alignment within the budget lies wholly inside one of them.
     """
 
-    def __init__(self, passages: Sequence[str], error_rate: float):
-        self._lengths = np.array([len(passage) for passage in passages], np.int64)
-        self._longest = self._lengths.max(initial=1)
-        self._matrix = padded(_code_points("".join(passages)), self._lengths, self._longest, 0)
+    def __init__(self, sections: Sequence[str], passage_chars: int, error_rate: float):
+        sizes = np.array([len(section) for section in sections], np.int64)
+        self._lengths = np.minimum(sizes, passage_chars)
+        self._last_shifts = sizes - self._lengths
+        self._longest = sizes.max(initial=1)
+        self._matrix = padded(_code_points("".join(sections)), sizes, self._longest, 0)
         self._budgets = np.floor(self._lengths * error_rate + 1e-9).astype(np.int64)
         # The longest grams for which the lemma still promises a shared one.
         q = np.minimum(_LONGEST_GRAM, self._lengths // (self._budgets + 1))
         self._needed = self._lengths - q + 1 - self._budgets * q
-        self._indexes = [_GramIndex(self._matrix, self._lengths, np.flatnonzero(q == n), n) for n in np.unique(q)]
+        self._indexes = [_GramIndex(self._matrix, sizes, np.flatnonzero(q == n), n) for n in np.unique(q)]
         self._bin_bits = int(self._budgets.max(initial=1)).bit_length()
         self._band_width = 2 << self._bin_bits
 
     def find(self, documents: Sequence[str]) -> pd.DataFrame:
-        """Per ``row`` and ``passage`` that it holds, the fewest ``edits`` and the first ``end`` with as few."""
+        """Per ``row`` and ``section`` found: the fewest ``edits``, their first ``end``, and the passage's ``shift``."""
         gap, margin = self._band_width, self._longest + 2 * self._band_width
         lengths = np.array([len(document) for document in documents])
         starts = margin + offsets_of(lengths + gap)[:-1]
         text = _code_points(_SEPARATOR * margin + (_SEPARATOR * gap).join(documents) + _SEPARATOR * margin)
 
-        matches = [np.zeros((3, 0), np.int64)]
+        matches = [np.zeros((4, 0), np.int64)]
         for index in self._indexes:
-            for passage, diagonal in self._promising_bands(index, text, margin):
-                for part in slices(np.ones(len(passage), np.int64), _BANDS_AT_ONCE):
-                    matches.append(self._align(text, passage[part], diagonal[part]))
-        passage, end, edits = np.concatenate(matches, axis=1)
+            for section, diagonal in self._promising_bands(index, text, margin):
+                for part in slices(np.ones(len(section), np.int64), _BANDS_AT_ONCE):
+                    matches.extend(self._occurrences(text, section[part], diagonal[part]))
+        section, shift, end, edits = np.concatenate(matches, axis=1)
         row = np.searchsorted(starts, end) - 1
-        found = pd.DataFrame({"row": row, "passage": passage, "edits": edits, "end": end - starts[row]})
-        return found.sort_values(["edits", "end"]).drop_duplicates(["row", "passage"])
+        found = pd.DataFrame({"row": row, "section": section, "shift": shift, "edits": edits, "end": end - starts[row]})
+        return found.sort_values(["edits", "end", "shift"]).drop_duplicates(["row", "section"])
 
     def _promising_bands(
         self, index: _GramIndex, text: np.ndarray, margin: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The passages and first diagonals of the bands in which the count of shared grams reaches the bound."""
+        """The sections and first diagonals of the bands in which the count of shared grams reaches the bound."""
         places, first, count = index.look_up(text[margin:-margin])
         places += margin
         for part in slices(count, _HITS_AT_ONCE):
@@ -210,7 +224,7 @@ class _Matcher:
             part = slice(part.start, np.searchsorted(places, places[part.stop - 1] + margin))
             entries = ranges(first[part], count[part])
             diagonals = np.repeat(places[part], count[part]) - index.place[entries]
-            bins = np.sort(index.passage[entries] << 32 | diagonals >> self._bin_bits)
+            bins = np.sort(index.section[entries] << 32 | diagonals >> self._bin_bits)
             firsts, n_shared = runs(bins)
             bins = bins[firsts]
             with_next = n_shared + np.append(np.where(np.diff(bins) == 1, n_shared[1:], 0), 0)
@@ -218,11 +232,27 @@ class _Matcher:
             bands = np.union1d(bins[with_next >= needed], bins[n_shared >= needed] - 1)
             yield bands >> 32, (bands & 0xFFFFFFFF) << self._bin_bits
 
-    def _align(self, text: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
-        """Edit distances within bands, with a free start and end in the text. Returns passage, end and edits."""
-        width, lengths = self._band_width, self._lengths[passage]
-        stretches, wanted = text[diagonal + np.arange(self._longest + width)[:, None]], self._matrix[passage].T
-        costs, final = np.zeros((2, width, len(passage)), np.min_scalar_type(self._longest + width))
+    def _occurrences(self, text: np.ndarray, section: np.ndarray, diagonal: np.ndarray) -> Iterator[np.ndarray]:
+        """The section, shift within it, end and edits of the passages that occur in some bands."""
+        # All passages of a section hold its middle, so none occurs where that alone is over the budget.
+        last = self._last_shifts[section]
+        hopeful = np.unique(self._align(text, section, diagonal, last, self._lengths[section] - last)[0])
+        n_passages = last[hopeful] + 1
+        for part in slices(n_passages, _BANDS_AT_ONCE):
+            band, shift = np.repeat(hopeful[part], n_passages[part]), ranges(0, n_passages[part])
+            found, end, edits = self._align(text, section[band], diagonal[band], shift, self._lengths[section[band]])
+            yield np.stack([section[band[found]], shift[found], end, edits])
+
+    def _align(
+        self, text: np.ndarray, section: np.ndarray, diagonal: np.ndarray, shift: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Edit distances of parts of sections within bands, with a free start and end in the text.
+
+        Returns which parts are within the budget, each with the first end of its fewest edits, and those edits.
+        """
+        width, first, steps = self._band_width, diagonal + shift, np.arange(lengths.max() + self._band_width)[:, None]
+        stretches, wanted = text[first + steps], self._matrix[section, shift + steps[:-width]]
+        costs, final = np.zeros((2, width, len(section)), np.min_scalar_type(self._longest + width))
         for place in range(lengths.max()):
             reached = costs + (stretches[place : place + width] != wanted[place])
             np.minimum(reached[:-1], costs[1:] + 1, out=reached[:-1])
@@ -231,5 +261,6 @@ class _Matcher:
                 np.minimum(reached[run:], reached[:-run] + run, out=reached[run:])
             costs = reached
             np.copyto(final, costs, where=lengths == place + 1)
-        offset, band = np.nonzero(final <= self._budgets[passage])
-        return np.stack([passage[band], diagonal[band] + offset + lengths[band], final[offset, band]])
+        edits = final.min(axis=0)
+        found = np.flatnonzero(edits <= self._budgets[section])
+        return found, (first + final.argmin(axis=0) + lengths)[found], edits[found]

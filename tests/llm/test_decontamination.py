@@ -60,6 +60,38 @@ def test_any_hundred_characters_of_an_item_are_found(spark):
     assert drop_contaminated(docs, corpus(spark, [(9, item)], "item_id")).isEmpty()
 
 
+def test_the_whole_budget_is_left_for_edits_at_every_offset(spark):
+    item = "".join(random.Random(3).choices("abcdefgh", k=250))
+
+    # Typos made up for the test.
+    def mistyped(start, n_typos):
+        return "".join("š" if at in range(4, 9 * n_typos, 9) else item[start + at] for at in range(100))
+
+    leaks = [*(mistyped(start, 10) for start in range(151)), *(item[start : start + 90] for start in range(161))]
+    clean = [*(mistyped(start, 11) for start in range(151)), *(item[start : start + 89] for start in range(162))]
+    kept = drop_contaminated(corpus(spark, list(enumerate(clean + leaks))), corpus(spark, [(9, item)], "item_id"))
+    assert tuples(kept, "doc_id", "text") == list(enumerate(clean))
+
+
+@pytest.mark.parametrize("stride", [1, 20, 100])
+def test_each_section_reports_the_closest_of_all_its_passages(spark, stride):
+    dice = random.Random(5)
+    item = "".join(dice.choices("abcé雾", k=215))
+    texts = [edited(dice, item[at : at + dice.randrange(90, 125)], dice.randrange(16)) for at in range(0, 120, 5)]
+    closest = {}
+    for doc_id, text in enumerate(texts):
+        for start in range(116):
+            found = (*brute.closest_substring(item[start : start + 100], text), start)
+            key = start // stride, start == 115
+            if found[0] <= 10:
+                closest[doc_id, key] = min(found, closest.get((doc_id, key), found))
+    docs, benchmark = corpus(spark, list(enumerate(texts))), corpus(spark, [(9, item)], "item_id")
+    leaks = find_leaks(docs, benchmark, stride_chars=stride)
+    wanted = in_order((doc_id, *found) for (doc_id, _), found in closest.items())
+    assert tuples(leaks, "row_key.doc_id", "edits", "end", "passage_start") == wanted
+    assert 5 < len({row[0] for row in wanted}) < len(texts)
+
+
 def test_odd_rows_on_both_sides(spark):
     rows = odd_rows(QUESTION, 250_000)
     items = [(5, QUESTION), (5, QUESTION), (6, QUESTION), (1, None), (2, ""), (3, "w1"), (None, "y" * 30)]
