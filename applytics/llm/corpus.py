@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,12 @@ def stored(rows: DataFrame, **options: str) -> DataFrame:
         return materialize(rows, **PARQUET_OPTIONS, **options)
 
 
+def row_by_row(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the jobs inside the block read one row at a time, for tables whose rows are blocks of some megabytes."""
+    batch_sizes = ("spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxRecordsPerBatch")
+    return changed_settings(spark, dict.fromkeys(batch_sizes, "1"))
+
+
 def join_side(table: DataFrame) -> DataFrame:
     """A stored table, marked for broadcast if its measured size allows that and for a sort-merge join if not."""
     return table.hint("broadcast" if is_small(table) else "merge")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from applytics.llm.corpus import read_table, tokenizer_file
 from applytics.llm.decontamination import contamination_report
 from applytics.llm.jaccard import jaccard_classes
+from applytics.llm.language_model import score_texts, train_language_model
+from applytics.llm.lexical import rank_documents, write_index
 from applytics.llm.licenses import scan_licenses
 from applytics.llm.neighbours import build_graph, search
 from applytics.llm.pii import KINDS, sanitize
@@ -137,6 +139,25 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def is_held_out() -> Column:
-    """Whether ``doc_id`` falls into the third whose labels are kept for judging the classifier."""
-    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+def ranked_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Index all documents, and return the ten that BM25 ranks highest for every item of ``benchmark``."""
+    index = write_index(read_table(spark, data_dir, "documents"), out_dir or fresh_folder(spark, "lexical-index"))
+    return rank_documents(index, read_table(spark, data_dir, "benchmark"), k=10).drop("bound")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its log10 probability by a model that never saw the ``held_out`` seventh of the ids.
+
+    ``train_tokens`` counts what the model learned from, and ``base_score`` is a unigram model's answer.
+    """
+    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(n_folds=7, fold=2)
+    model = train_language_model(docs.filter(~held_out))
+    train_tokens = F.lit(model.n_words + model.n_texts).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def is_held_out(n_folds: int = 3, fold: int = 1) -> Column:
+    """Whether ``doc_id`` falls into the fold that is kept for judging a model. A null id never does."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(fold)

@@ -54,6 +54,15 @@ class Words:
             hashes[long] += np.add.reduceat(mix(mix(rest) + skipped.astype(np.uint64)), offsets_of(n_more)[:-1])
         return hashes
 
+    def strings(self) -> pa.Array:
+        """Every word as a string."""
+        if not len(self.starts):
+            return pa.array([], pa.string())
+        # Words and the gaps between them alternate in one array that shares the data.
+        borders = np.column_stack([self.starts, self.starts + self.lengths]).astype(np.int32).ravel()
+        pieces = pa.StringArray.from_buffers(len(borders) - 1, pa.py_buffer(borders), pa.py_buffer(self.data))
+        return pieces.take(np.arange(0, len(pieces), 2))
+
     def joined(self, kept: np.ndarray) -> pa.Array:
         """Per text, its ``kept`` words with one space between them."""
         starts, lengths = self.starts[kept], self.lengths[kept] + 1

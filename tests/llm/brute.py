@@ -1,10 +1,12 @@
 """Plain, slow versions of the corpus operators, over lists of (doc_id, text)."""
 
+import hashlib
+import math
 import re
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import batched, combinations
 
 import numpy as np
 
@@ -162,3 +164,99 @@ def without_repeats(docs, width):
         kept = " ".join(word for place, word in enumerate(words) if place not in removed)
         rows.append((doc_id, kept, len(words), len(removed)))
     return rows
+
+
+def ranked_documents(docs, items, k, k1_tenths=8, b_pct=75):
+    """Per distinct item and place: item_id, rank, doc_id, score."""
+
+    def terms(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(_LOWER))
+
+    counted = [(doc_id, Counter(terms(text))) for doc_id, text in docs if terms(text)]
+    n_docs, n_terms = len(counted), sum(counts.total() for _, counts in counted)
+    impacts = defaultdict(dict)
+    for row, (_, counts) in enumerate(counted):
+        m = 100 - b_pct + b_pct * counts.total() * n_docs // n_terms
+        for term, tf in counts.items():
+            impacts[term][row] = 10**9 * tf // (1000 * tf + k1_tenths * m)
+    rows = []
+    for item_id, text in set(items):
+        scores = Counter()
+        for term in terms(text):
+            weight = math.floor(1000 * math.log((2 * n_docs + 2) / (2 * len(impacts[term]) + 1)))
+            scores.update({row: weight * impact for row, impact in impacts[term].items()})
+        best = sorted((-score, counted[row][0] is None, counted[row][0]) for row, score in scores.items() if score)
+        rows += [(item_id, rank, doc_id, -loss) for rank, (loss, _, doc_id) in enumerate(best[:k], start=1)]
+    return rows
+
+
+def sha256(*parts):
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def leaf(*values):
+    return sha256(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+
+def merkle_tree(nodes, fanout):
+    """The root over some digests, and per digest its (left, right) siblings on each level."""
+    proofs, places = [[] for _ in nodes], range(len(nodes))
+    while len(nodes) > 1:
+        for proof, place in zip(proofs, places):
+            first = place - place % fanout
+            proof.append(("".join(nodes[first:place]), "".join(nodes[place + 1 : first + fanout])))
+        nodes, places = [sha256(*run) for run in batched(nodes, fanout)], [place // fanout for place in places]
+    return nodes[0], proofs
+
+
+def merkle_proofs(docs, fanout=2):
+    """Per (doc_id, source, lang, n_chars, text): doc_id, leaf, subroot, root, proof."""
+    groups = defaultdict(list)
+    for doc in docs:
+        doc_id, lang = doc[0], doc[2]
+        groups[lang is not None, (lang or "").encode()].append((doc_id is not None, doc_id or 0, leaf(*doc), doc_id))
+    members = [sorted(groups[name], key=lambda member: member[:3]) for name in sorted(groups)]
+    trees = [merkle_tree([member[2] for member in group], fanout) for group in members]
+    root, upper = merkle_tree([subroot for subroot, _ in trees], fanout) if docs else (None, [])
+    return [
+        (doc_id, digest, subroot, root, proof + above)
+        for group, (subroot, proofs), above in zip(members, trees, upper)
+        for (_, _, digest, doc_id), proof in zip(group, proofs)
+    ]
+
+
+def folded(digest, proof):
+    for left, right in proof:
+        digest = sha256(left, digest, right)
+    return digest
+
+
+def lower_case_words(text):
+    return blank_separated((text or "").translate(_LOWER))
+
+
+def unigram_scores(training_texts, docs):
+    """Per row: doc_id, n_tokens, n_known, base_score. None stands for the end of a text."""
+    counts = Counter(token for text in training_texts for token in [*lower_case_words(text), None])
+    total = counts.total() + len(counts) + 1
+    return [
+        (doc_id, len(seen), sum(map(bool, seen)), math.fsum(math.log10((count + 1) / total) for count in seen))
+        for doc_id, text in docs
+        for seen in [[counts.get(token, 0) for token in [*lower_case_words(text), None]]]
+    ]
+
+
+def forward_backward(transitions, emissions, symbols):
+    """For one text that starts behind state 0: its log10 likelihood, and the expected transitions and emissions."""
+    beliefs, scales = [np.eye(len(transitions))[0]], []
+    for symbol in symbols:
+        belief = beliefs[-1] @ transitions * emissions[symbol]
+        scales.append(belief.sum())
+        beliefs.append(belief / scales[-1])
+    moves, emitted, backward = np.zeros_like(transitions), np.zeros_like(emissions), np.ones(len(transitions))
+    for step, symbol in reversed(list(enumerate(symbols))):
+        emitted[symbol] += beliefs[step + 1] * backward
+        onward = emissions[symbol] * backward / scales[step]
+        moves += np.outer(beliefs[step], onward) * transitions
+        backward = transitions @ onward
+    return np.log10(scales).sum(), moves, emitted

@@ -11,7 +11,8 @@ from tests.support import sort_key
 
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = """row row_key words tokens blocks spans terms term entities bundle text_hash pivots seed score
-    ids start size shard slot weight toxic n_words item_id _salt _range""".split()
+    ids start size shard slot weight toxic n_words item_id _salt _range query word count tree node position width proof
+    key group""".split()
 
 
 def prose(n_words, seed, n_different=5000):
@@ -42,8 +43,14 @@ def corpus(spark, rows, id_column="doc_id", partitions=3):
     """The (id, text) rows as a DataFrame, with null columns whose names clash with the operators' own."""
     ids, texts = zip(*rows) if rows else ((), ())
     table = pa.table({id_column: pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())})
-    extras = {name: F.lit(None).cast("string") for name in CLASHING_COLUMNS if name != id_column}
-    return spark.createDataFrame(table).repartition(partitions).withColumns(extras)
+    return _with_clashing_columns(spark.createDataFrame(table).repartition(partitions))
+
+
+def documents(spark, rows):
+    """Like :func:`corpus`, for rows of (doc_id, source, lang, n_chars, text)."""
+    kinds = dict(doc_id=pa.int64(), source=pa.string(), lang=pa.string(), n_chars=pa.int64(), text=pa.string())
+    table = pa.Table.from_pylist([dict(zip(kinds, row)) for row in rows], pa.schema(kinds))
+    return _with_clashing_columns(spark.createDataFrame(table).repartition(3))
 
 
 def in_order(rows):
@@ -55,3 +62,7 @@ def vocabulary_file(name):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def _with_clashing_columns(rows):
+    return rows.withColumns({name: F.lit(None).cast("string") for name in CLASHING_COLUMNS if name not in rows.columns})
