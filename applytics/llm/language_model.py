@@ -119,7 +119,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, *, common_words: int = CO
     counts = model.words.select("word", "count")
     short = counts.filter(F.octet_length("word") <= _LONGEST_COMMON_WORD)
     common = short.orderBy(F.desc("count"), "word").limit(common_words).toArrow()
-    known = docs.sparkSession.sparkContext.broadcast((model.chain, model.class_sizes, common))
+    known = docs.sparkSession.sparkContext.broadcast((vars(model.chain), model.class_sizes, common))
     scored = spread(texts(docs)).mapInArrow(partial(_score_blocks, known=known), _PARTLY_SCORED)
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()))
     known.destroy()
@@ -175,13 +175,14 @@ def _first_guess(n_words: np.ndarray, training: Training) -> Chain:
 def _expected_counts(blocks: DataFrame, chain: Chain) -> tuple[Chain, float]:
     """Every task's counts, added up by a shuffle. They travel as the lines of one matrix, the likelihood last."""
     spark, n_states = blocks.sparkSession, len(chain.transitions)
-    shared, columns = spark.sparkContext.broadcast(chain), [f"state_{state}" for state in range(n_states)]
+    shared, columns = spark.sparkContext.broadcast(vars(chain)), [f"state_{state}" for state in range(n_states)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lines = np.zeros((n_states + len(shared.value.emissions) + 1, n_states))
+        current = Chain(**shared.value)
+        lines = np.zeros((n_states + len(current.emissions) + 1, n_states))
         counts = Chain(lines[:n_states], lines[n_states:-1])
         for block in (block for batch in batches for block in batch["symbols"]):
-            lines[-1] += shared.value.add_expected_counts(np.frombuffer(block.as_buffer(), "<u2"), counts)
+            lines[-1] += current.add_expected_counts(np.frombuffer(block.as_buffer(), "<u2"), counts)
         used = np.flatnonzero(lines.any(axis=1))
         yield pa.record_batch({"line": used, **dict(zip(columns, np.ascontiguousarray(lines[used].T)))})
 
@@ -197,11 +198,11 @@ def _expected_counts(blocks: DataFrame, chain: Chain) -> tuple[Chain, float]:
 
 
 def _score_blocks(
-    batches: Iterator[pa.RecordBatch], known: Broadcast[tuple[Chain, np.ndarray, pa.Table]]
+    batches: Iterator[pa.RecordBatch], known: Broadcast[tuple[dict, np.ndarray, pa.Table]]
 ) -> Iterator[pa.RecordBatch]:
     """All of each text's sums but for the counts of its ``rare`` words."""
-    chain, class_sizes, common = known.value
-    log_sizes, common_counts = np.log10(class_sizes), np.append(common["count"].to_numpy(), 0)
+    matrices, class_sizes, common = known.value
+    chain, log_sizes, common_counts = Chain(**matrices), np.log10(class_sizes), np.append(common["count"].to_numpy(), 0)
     for docs in text_chunks(batches, _BLOCK_BYTES):
         n_words, words, _, sequence = _tokenized(docs, len(class_sizes) - 1)
         places = pc.index_in(words.dictionary, common["word"].cast(pa.string())).fill_null(-1).to_numpy()

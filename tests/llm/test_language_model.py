@@ -83,7 +83,7 @@ def test_states_learn_two_languages_so_that_held_out_texts_beat_unigrams_and_mix
         return " ".join(word + "ab"[language(place)] for place, word in enumerate(prose(80, doc_id, 30).split()))
 
     rows = [(doc_id, text(doc_id, lambda _: doc_id % 2)) for doc_id in range(104)]
-    model = train_language_model(corpus(spark, rows[4:]), Training(n_states=3))
+    model = train_language_model(corpus(spark, rows[4:]), Training(n_states=3, smoothing=1e-4))
     assert list(model.likelihoods) == sorted(model.likelihoods)
     scored = score_texts(corpus(spark, [*rows[:4], (4, text(0, lambda place: place % 2))]), model)
     *pure, mixed = ((score - base) / 81 for _, score, base in tuples(scored, "doc_id", "score", "base_score"))

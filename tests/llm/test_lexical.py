@@ -25,7 +25,8 @@ def test_ranks_are_exact_whatever_the_sketch_blocks_and_passes(spark, tmp_path,
     docs = [(doc_id, prose(dice.randrange(80), doc_id % 150, 300)) for doc_id in dice.sample(range(9000), 400)]
     items = [(item_id, prose(1 + item_id, f"item {item_id}", 330).upper()) for item_id in range(20)]
     write_index(corpus(spark, docs), str(tmp_path / "index"), indexing, block_bytes=20_000)
-    assert_as_by_brute_force(spark, LexicalIndex.read(spark, str(tmp_path / "index")), docs, items, 7, terms_per_pass=99)
+    reopened = LexicalIndex.read(spark, str(tmp_path / "index"))
+    assert_as_by_brute_force(spark, reopened, docs, items, 7, terms_per_pass=99)
 
 
 def test_ties_among_many_copies_go_to_the_least_ids(spark, tmp_path, as_if_large):

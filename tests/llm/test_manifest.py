@@ -38,7 +38,8 @@ def test_proofs_of_chosen_ids(spark, tmp_path):
 def test_an_audit_tells_changed_lost_and_added_rows_from_intact_ones(spark, tmp_path):
     docs = [(1, "web", "en", 1, "a"), (2, "web", "en", 1, "b"), (3, "web", "de", 1, None), (None, "web", "de", 1, "d")]
     # The changes are made up for the test.
-    copy = [docs[0], docs[0], (3, "web", "de", 1, ""), (None, "web", "de", 2, "d"), (1, *docs[1][1:]), (9, *docs[1][1:])]
+    copy = [docs[0], docs[0], (3, "web", "de", 1, ""), (None, "web", "de", 2, "d")]
+    copy += [(doc_id, "web", "en", 3, "new") for doc_id in (1, 9)]
     proofs = {doc_id: proof for doc_id, *_, proof in brute.merkle_proofs(docs)}
     audited = audit(write_manifest(documents(spark, docs), str(tmp_path)), documents(spark, copy))
     assert tuples(audited, "doc_id", "folded_root", "verified") == in_order(
