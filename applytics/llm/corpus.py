@@ -14,6 +14,8 @@ from applytics.sources.scratch import is_small, materialize
 # Spark otherwise keeps shuffle files until a garbage collection happens to find them unused.
 _PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_BITMAP_WORDS = 1 << 20
+
 # Rows here can be large. Small row groups bound the memory of writers and readers.
 PARQUET_OPTIONS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "4"}
 
@@ -49,10 +51,32 @@ def join_side(table: DataFrame) -> DataFrame:
     return table.hint("broadcast" if is_small(table) else "merge")
 
 
+def split_by_listing(rows: DataFrame, key: Column, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in the first column of ``listed``, and the rows whose key is surely not.
+
+    A bitmap of fixed size tells them apart, so that only the former need be shuffled to join a long list.
+    """
+
+    def word(value: Column | str) -> Column:
+        return F.pmod(F.shiftright(F.xxhash64(value), 6), _BITMAP_WORDS)
+
+    def bit(value: Column | str) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(value), 64).cast("int"))
+
+    name = listed.columns[0]
+    bitmap = stored(listed.groupBy(word(name).alias("word")).agg(F.bit_or(bit(name)).alias("bits")))
+    probes = rows.select(F.struct("*").alias("row"), word(key).alias("word"), bit(key).alias("bit"))
+    probed, is_set = probes.join(F.broadcast(bitmap), "word", "left"), F.expr("zeroifnull(bits) & bit != 0")
+    return probed.filter(is_set).select("row.*"), probed.filter(~is_set).select("row.*")
+
+
 def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows, with all their columns, whose :func:`row_key` is not in the column ``row_key`` of ``keys``."""
-    unwanted = join_side(stored(keys.select("row_key").distinct()))
-    return docs.join(unwanted, row_key() == unwanted["row_key"], "left_anti")
+    unwanted = stored(keys.select("row_key").distinct())
+    if is_small(unwanted):
+        return docs.join(F.broadcast(unwanted), row_key() == unwanted["row_key"], "left_anti")
+    suspects, others = split_by_listing(docs, row_key(), unwanted)
+    return others.union(suspects.join(unwanted.hint("merge"), row_key() == unwanted["row_key"], "left_anti"))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

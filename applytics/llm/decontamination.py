@@ -6,36 +6,45 @@ counted in overlapping bands of diagonals, and only bands that reach the bound a
 the edit budget is missed. The corpus is scanned where it lies; only the benchmark travels.
 
 A passage may start at any character of an item. Neighbouring passages have nearly the same grams, so they are
-indexed and counted together, as one section of the item, and only aligned one by one.
+counted together, as one section of the item, and only aligned one by one. The index has each gram of the benchmark
+once, in about ten bytes per character. It is built once and broadcast.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from applytics.llm.arrays import GOLDEN, octets, offsets_of, owners, padded, ranges, runs, slices
+from applytics.llm.arrays import GOLDEN, octets, offsets_of, owners, ranges, runs, slices
 from applytics.llm.corpus import row_key, stored, texts, without_rows
 from applytics.llm.words import FIRST_BYTES, text_chunks
 from applytics.sources.tables import spread
 
-PASSAGES_PER_PASS = 20_000
+CHARS_PER_PASS = 25_000_000
+# A shorter item could be part of a longer word by chance, so it only counts as whole words.
+WHOLE_WORDS_BELOW = 20
 
 _LONGEST_GRAM = 8
-_FILTER_BITS = 22
+_SLOT_BITS = range(22, 25)
+_SECTIONS_PER_PIECE = 1000
 _HITS_AT_ONCE = 1 << 20
 _BANDS_AT_ONCE = 1 << 12
 # Normalized texts have no line feeds, so a run of them keeps an alignment from spanning two documents.
 _SEPARATOR = "\n"
+# A letter or digit, unless of a script without spaces between words: Thai, Lao, Tibetan, Myanmar, Khmer or CJK.
+_IN_WORD = re.compile("[^\\W_\u0e00-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 
-_LEAKS = "row_key struct<doc_id long, text_hash long>, item_id long, passage_start long, end long, edits long"
+_PLACES = ("passage_start", "n_chars", "end", "edits")
+_LEAKS = "row_key struct<doc_id long, text_hash long>, " + ", ".join(f"{name} long" for name in ("item_id", *_PLACES))
 
 
 def find_leaks(
@@ -45,51 +54,59 @@ def find_leaks(
     passage_chars: int = 100,
     stride_chars: int = 20,
     error_rate: float = 0.1,
-    min_chars: int = 20,
-    passages_per_pass: int = PASSAGES_PER_PASS,
+    chars_per_pass: int = CHARS_PER_PASS,
 ) -> DataFrame:
     """Find which passages of the ``benchmark`` (``item_id``, ``text``) occur in which documents.
 
     Both sides are put in lower case, with single spaces between words. Any ``passage_chars`` consecutive
-    characters of an item are a passage; a shorter item is one passage, and one under ``min_chars`` proves nothing
-    and is left out. A passage occurs where a substring is within ``error_rate`` times its length in character
-    edits, ties included. By default, any hundred characters of an item are thus found despite ten edits, and so
-    are any ninety copied exactly. The passages that start within one stride of ``stride_chars`` form a section,
-    and an item's last passage forms its own; the stride has no bearing on which documents are found.
-    The corpus is scanned once per ``passages_per_pass`` sections, which bounds the index that each task holds.
+    characters of an item are a passage, and a shorter item is one passage, however short. A passage occurs where a
+    substring is within ``error_rate`` times its length in character edits, ties included. By default, any hundred
+    characters of an item are thus found despite ten edits, and so are any ninety copied exactly. An item of under
+    ``WHOLE_WORDS_BELOW`` characters must start and end at word borders, in scripts that have them. The passages
+    that start within one stride of ``stride_chars`` form a section; that has no bearing on which documents are found.
+    The corpus is scanned once per ``chars_per_pass`` of the benchmark, which bounds the index that each task holds.
 
     One row comes back per input row and section found: ``row_key``, ``item_id``, the fewest ``edits``, the ``end``
-    of the first such occurrence, and the first ``passage_start`` in the item that gives it. Places count
-    normalized characters.
+    of the first such occurrence, the first ``passage_start`` in the item that gives it, and the passage's length,
+    ``n_chars``, by which to weigh the evidence. Places count normalized characters.
 
     Null and empty texts, on either side, match nothing, and a text of any length is read whole. Null ids are
     passed through. Repeated documents repeat their rows; repeated items count once. An empty table on either
     side gives no rows. Other columns are ignored.
     """
-    if not 0 <= error_rate < 0.5 or not all(1 <= chars <= passage_chars for chars in (stride_chars, min_chars)):
-        raise ValueError("error_rate must be from 0 to below 0.5; stride_chars and min_chars from 1 to passage_chars")
+    if not 0 <= error_rate < 0.5 or not 1 <= stride_chars <= passage_chars:
+        raise ValueError("error_rate must be from 0 to below 0.5, and stride_chars from 1 to passage_chars")
+    search = _Search(passage_chars, stride_chars, error_rate)
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna(subset="text")
-    cut = partial(_cut_sections, passage_chars=passage_chars, stride_chars=stride_chars, min_chars=min_chars)
-    sections = stored(items.mapInArrow(cut, "item_id long, passage_start long, text string").distinct())
-    n_passes = max(1, -(-sections.count() // passages_per_pass))
+    pieces = stored(items.mapInArrow(search.cut_pieces, "item_id long, start long, text string").distinct())
+    n_passes = max(1, -(-(pieces.agg(F.sum(F.length("text"))).first()[0] or 0) // chars_per_pass))
     corpus = spread(texts(docs)).select(row_key().alias("row_key"), "text")
 
     def scan(number: int) -> DataFrame:
-        share = sections.filter(F.pmod(F.xxhash64("*"), n_passes) == number).toArrow()
-        search = partial(_scan, sections=share, passage_chars=passage_chars, error_rate=error_rate)
-        return stored(corpus.mapInArrow(search, _LEAKS))
+        share = pieces.filter(F.pmod(F.xxhash64("*"), n_passes) == number).toArrow()
+        index = docs.sparkSession.sparkContext.broadcast((share.drop("text"), search.index(share["text"].to_pylist())))
+        leaks = stored(corpus.mapInArrow(partial(_scan, index=index), _LEAKS))
+        index.destroy()
+        return leaks
 
     return reduce(DataFrame.unionByName, map(scan, range(n_passes)))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
-    """Sum up :func:`find_leaks` per input row: ``doc_id``, ``contaminated``, ``n_passages`` (one per section), and
-    the ``closest_item`` with its ``edits``. The least item id wins a tie; both are null for a clean row."""
+    """Sum up :func:`find_leaks` per input row: ``doc_id``, ``contaminated``, ``n_passages`` (one per section),
+    the ``closest_item`` with its ``edits``, and the ``matched_chars`` of the longest passage.
+
+    The least item id wins a tie. The last three are null for a clean row.
+    """
     found = (
         find_leaks(docs, benchmark, **options)
         .distinct()
         .groupBy("row_key")
-        .agg(F.count("*").alias("n_passages"), F.min(F.struct("edits", "item_id")).alias("best"))
+        .agg(
+            F.count("*").alias("n_passages"),
+            F.min(F.struct("edits", "item_id")).alias("best"),
+            F.max("n_chars").alias("matched_chars"),
+        )
     )
     return (
         docs.select(row_key().alias("row_key"))
@@ -100,6 +117,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **options: float
             F.zeroifnull("n_passages").alias("n_passages"),
             F.col("best.item_id").alias("closest_item"),
             "best.edits",
+            "matched_chars",
         )
     )
 
@@ -117,84 +135,117 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
-def _cut_sections(
-    batches: Iterator[pa.RecordBatch], passage_chars: int, stride_chars: int, min_chars: int
-) -> Iterator[pa.RecordBatch]:
-    for items in text_chunks(batches):
-        cuts = [
-            (row, start, text[start : following - 1 + passage_chars])
-            for row, text in enumerate(map(_normalized, items["text"].to_pylist()))
-            if len(text) >= min_chars
-            for last in [max(0, len(text) - passage_chars)]
-            for start, following in pairwise([*range(0, last, stride_chars), last, last + 1])
-        ]
-        if cuts:
-            rows, starts, sections = map(list, zip(*cuts))
-            yield pa.record_batch({"item_id": items["item_id"].take(rows), "passage_start": starts, "text": sections})
-
-
-def _scan(
-    batches: Iterator[pa.RecordBatch], sections: pa.Table, passage_chars: int, error_rate: float
-) -> Iterator[pa.RecordBatch]:
-    matcher = _Matcher(sections["text"].to_pylist(), passage_chars, error_rate)
-    starts = sections["passage_start"].to_numpy()
+def _grams(text: np.ndarray, q: int) -> np.ndarray:
+    """At each place, the low bytes of the next ``q`` characters."""
+    return octets(text.astype(np.uint8)) & FIRST_BYTES[q]
+
+
+def _slots(grams: np.ndarray, n_slots: int) -> np.ndarray:
+    return (grams * GOLDEN >> 65 - n_slots.bit_length()).view(np.int64)
+
+
+def _is_inside_word(text: np.ndarray, places: np.ndarray) -> np.ndarray:
+    characters, numbers = np.unique(np.stack([text[places - 1], text[places]]), return_inverse=True)
+    return np.array([bool(_IN_WORD.match(chr(code))) for code in characters.tolist()], bool)[numbers].all(axis=0)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """What counts as a passage and as an occurrence."""
+
+    passage_chars: int
+    stride_chars: int
+    error_rate: float
+
+    def cut_pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The normalized items. A very long one comes in overlapping pieces, which share no passage."""
+        step = _SECTIONS_PER_PIECE * self.stride_chars
+        for items in text_chunks(batches):
+            cuts = [
+                (row, start, text[start : start + step - 1 + self.passage_chars])
+                for row, text in enumerate(map(_normalized, items["text"].to_pylist()))
+                for start in range(0, max(bool(text), len(text) - self.passage_chars + 1), step)
+            ]
+            if cuts:
+                rows, starts, pieces = map(list, zip(*cuts))
+                yield pa.record_batch({"item_id": items["item_id"].take(rows), "start": starts, "text": pieces})
+
+    def index(self, pieces: Sequence[str]) -> dict:
+        """The fields of a :class:`_Matcher`."""
+        sizes, characters = np.array([len(piece) for piece in pieces], np.int64), _code_points("".join(pieces))
+        lengths, offsets = np.minimum(sizes, self.passage_chars), offsets_of(sizes)
+        budgets = np.floor(lengths * self.error_rate + 1e-9).astype(np.int64)
+        # The longest grams for which the lemma still promises a shared one.
+        gram_sizes = np.minimum(_LONGEST_GRAM, lengths // (budgets + 1))
+        n_sections = (sizes - lengths) // self.stride_chars + 1
+        piece = owners(n_sections)
+        starts = offsets[piece] + ranges(0, n_sections) * self.stride_chars
+
+        def gram_table(q: int) -> tuple[np.ndarray, np.ndarray]:
+            counts = np.where(gram_sizes == q, sizes - q + 1, 0)
+            n_slots = 1 << int(np.clip(int(counts.sum()).bit_length(), _SLOT_BITS[0], _SLOT_BITS[-1]))
+            entries, filled = np.empty(counts.sum(), np.int64), offsets_of(counts)
+            firsts = np.zeros(n_slots + 1, np.int32)
+            for part in slices(sizes, _HITS_AT_ONCE):
+                places, first = ranges(offsets[part], counts[part]), offsets[part.start]
+                slots = _slots(_grams(characters[first : offsets[part.stop]], q)[places - first], n_slots)
+                entries[filled[part.start] : filled[part.stop]] = slots << 32 | places
+                np.add.at(firsts, slots + 1, np.int32(1))
+            entries.sort()
+            return firsts.cumsum(dtype=np.int32), entries.astype(np.int32)
+
+        return {
+            "characters": characters.astype(np.min_scalar_type(characters.max(initial=0))),
+            "piece_starts": offsets,
+            "starts": starts,
+            "ends": np.minimum(starts + self.stride_chars - 1 + self.passage_chars, offsets[piece + 1]),
+            "lengths": lengths[piece],
+            "budgets": budgets[piece],
+            "needed": (lengths + 1 - (budgets + 1) * gram_sizes)[piece],
+            "whole_words": (sizes < min(WHOLE_WORDS_BELOW, self.passage_chars))[piece],
+            "gram_tables": {q: gram_table(q) for q in np.unique(gram_sizes).tolist()},
+        }
+
+
+def _scan(batches: Iterator[pa.RecordBatch], index: Broadcast[tuple[pa.Table, dict]]) -> Iterator[pa.RecordBatch]:
+    pieces, matcher = index.value[0], _Matcher(**index.value[1])
     for docs in text_chunks(batches):
         found = matcher.find([_normalized(text) for text in docs["text"].to_pylist()])
-        found["passage_start"] = starts[found["section"].to_numpy()] + found["shift"]
-        leaks = sections.select(["item_id"]).take(found["section"].to_numpy())
-        leaks = leaks.add_column(0, "row_key", docs["row_key"].take(found["row"].to_numpy()))
-        for name in ("passage_start", "end", "edits"):
-            leaks = leaks.append_column(name, pa.array(found[name].to_numpy()))
-        yield from leaks.to_batches()
-
-
-class _GramIndex:
-    """Where the q-grams of some sections stand. Grams are compared on the low byte of each character."""
-
-    def __init__(self, matrix: np.ndarray, lengths: np.ndarray, members: np.ndarray, q: int):
-        n_grams = lengths[members] - q + 1
-        section, place = members[owners(n_grams)], ranges(0, n_grams)
-        self._mask = FIRST_BYTES[q]
-        grams = octets(matrix.astype(np.uint8).ravel())[section * matrix.shape[1] + place] & self._mask
-        order = np.argsort(grams)
-        self.section, self.place = section[order], place[order]
-        self._first, self._count = runs(grams[order])
-        self._grams = pd.Index(grams[order][self._first])
-        self._may_hold = np.zeros(1 << _FILTER_BITS, bool)
-        self._may_hold[self._slots(grams)] = True
-
-    def look_up(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The places of the text whose gram is known, each with the first and the number of its entries."""
-        grams = octets(text.astype(np.uint8)) & self._mask
-        places = np.flatnonzero(self._may_hold[self._slots(grams)])
-        found = self._grams.get_indexer(grams[places])
-        return places[found >= 0], self._first[found[found >= 0]], self._count[found[found >= 0]]
-
-    @staticmethod
-    def _slots(grams: np.ndarray) -> np.ndarray:
-        return (grams * GOLDEN >> 64 - _FILTER_BITS).view(np.int64)
+        section = found["section"].to_numpy()
+        piece = np.searchsorted(matcher.piece_starts, matcher.starts[section], "right") - 1
+        section_start = pieces["start"].to_numpy()[piece] + matcher.starts[section] - matcher.piece_starts[piece]
+        found["passage_start"], found["n_chars"] = section_start + found["shift"], matcher.lengths[section]
+        keys = {"row_key": docs["row_key"].take(found["row"].to_numpy()), "item_id": pieces["item_id"].take(piece)}
+        yield from pa.table(keys | {name: found[name].to_numpy() for name in _PLACES}).to_batches()
 
 
+@dataclass
 class _Matcher:
     """Approximate search for the passages of many sections at once.
 
+    The pieces lie end to end in ``characters``. Per section there is where it ``starts`` and ``ends`` in them, and
+    its passages' length, edit budget and ``needed`` number of shared grams. A table per gram size has the places
+    of the grams, ordered by the slot that they hash to, and each slot's first entry.
+
     Diagonals are counted in bins. A band is two neighbouring bins, so bands overlap by half
     and every alignment within the budget lies wholly inside one of them.
     """
 
-    def __init__(self, sections: Sequence[str], passage_chars: int, error_rate: float):
-        sizes = np.array([len(section) for section in sections], np.int64)
-        self._lengths = np.minimum(sizes, passage_chars)
-        self._last_shifts = sizes - self._lengths
-        self._longest = sizes.max(initial=1)
-        self._matrix = padded(_code_points("".join(sections)), sizes, self._longest, 0)
-        self._budgets = np.floor(self._lengths * error_rate + 1e-9).astype(np.int64)
-        # The longest grams for which the lemma still promises a shared one.
-        q = np.minimum(_LONGEST_GRAM, self._lengths // (self._budgets + 1))
-        self._needed = self._lengths - q + 1 - self._budgets * q
-        self._indexes = [_GramIndex(self._matrix, sizes, np.flatnonzero(q == n), n) for n in np.unique(q)]
-        self._bin_bits = int(self._budgets.max(initial=1)).bit_length()
+    characters: np.ndarray
+    piece_starts: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    lengths: np.ndarray
+    budgets: np.ndarray
+    needed: np.ndarray
+    whole_words: np.ndarray
+    gram_tables: dict[int, tuple[np.ndarray, np.ndarray]]
+
+    def __post_init__(self) -> None:
+        self._longest = (self.ends - self.starts).max(initial=1)
+        self._bin_bits = int(self.budgets.max(initial=1)).bit_length()
         self._band_width = 2 << self._bin_bits
+        self._is_used = {q: firsts[1:] > firsts[:-1] for q, (firsts, _) in self.gram_tables.items()}
 
     def find(self, documents: Sequence[str]) -> pd.DataFrame:
         """Per ``row`` and ``section`` found: the fewest ``edits``, their first ``end``, and the passage's ``shift``."""
@@ -204,8 +255,8 @@ class _Matcher:
         text = _code_points(_SEPARATOR * margin + (_SEPARATOR * gap).join(documents) + _SEPARATOR * margin)
 
         matches = [np.zeros((4, 0), np.int64)]
-        for index in self._indexes:
-            for section, diagonal in self._promising_bands(index, text, margin):
+        for q in self.gram_tables:
+            for section, diagonal in self._promising_bands(q, text, margin):
                 for part in slices(np.ones(len(section), np.int64), _BANDS_AT_ONCE):
                     matches.extend(self._occurrences(text, section[part], diagonal[part]))
         section, shift, end, edits = np.concatenate(matches, axis=1)
@@ -213,54 +264,74 @@ class _Matcher:
         found = pd.DataFrame({"row": row, "section": section, "shift": shift, "edits": edits, "end": end - starts[row]})
         return found.sort_values(["edits", "end", "shift"]).drop_duplicates(["row", "section"])
 
-    def _promising_bands(
-        self, index: _GramIndex, text: np.ndarray, margin: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The sections and first diagonals of the bands in which the count of shared grams reaches the bound."""
-        places, first, count = index.look_up(text[margin:-margin])
+    def _promising_bands(self, q: int, text: np.ndarray, margin: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The sections and first diagonals of the bands in which the count of shared grams reaches the bound.
+
+        Grams of one slot count as equal, which can only add bands.
+        """
+        first_entries, entries = self.gram_tables[q]
+        slots = _slots(_grams(text[margin:-margin], q), len(first_entries) - 1)
+        places = np.flatnonzero(self._is_used[q][slots])
+        first, count = first_entries[slots[places]], first_entries[slots[places] + 1] - first_entries[slots[places]]
         places += margin
-        for part in slices(count, _HITS_AT_ONCE):
+        for part in slices(count, _HITS_AT_ONCE // 4):
             # A stretch of the text overlaps the next by the longest occurrence.
             part = slice(part.start, np.searchsorted(places, places[part.stop - 1] + margin))
-            entries = ranges(first[part], count[part])
-            diagonals = np.repeat(places[part], count[part]) - index.place[entries]
-            bins = np.sort(index.section[entries] << 32 | diagonals >> self._bin_bits)
+            hits = entries[ranges(first[part], count[part])].astype(np.int64) << 32 | places[part].repeat(count[part])
+            hits.sort()
+            in_benchmark, in_text = hits >> 32, hits & 0xFFFFFFFF
+            first_section = np.searchsorted(self.ends, in_benchmark, "right")
+            n_sections = np.searchsorted(self.starts, in_benchmark, "right") - first_section
+            section = ranges(first_section, n_sections)
+            diagonals = np.repeat(in_text - in_benchmark, n_sections) + self.starts[section]
+            bins = np.sort(section << 32 | diagonals >> self._bin_bits)
             firsts, n_shared = runs(bins)
             bins = bins[firsts]
             with_next = n_shared + np.append(np.where(np.diff(bins) == 1, n_shared[1:], 0), 0)
-            needed = self._needed[bins >> 32]
+            needed = self.needed[bins >> 32]
             bands = np.union1d(bins[with_next >= needed], bins[n_shared >= needed] - 1)
             yield bands >> 32, (bands & 0xFFFFFFFF) << self._bin_bits
 
     def _occurrences(self, text: np.ndarray, section: np.ndarray, diagonal: np.ndarray) -> Iterator[np.ndarray]:
         """The section, shift within it, end and edits of the passages that occur in some bands."""
         # All passages of a section hold its middle, so none occurs where that alone is over the budget.
-        last = self._last_shifts[section]
-        hopeful = np.unique(self._align(text, section, diagonal, last, self._lengths[section] - last)[0])
+        last = self.ends[section] - self.starts[section] - self.lengths[section]
+        hopeful = np.unique(self._align(text, section, diagonal, last, self.lengths[section] - last)[0])
         n_passages = last[hopeful] + 1
         for part in slices(n_passages, _BANDS_AT_ONCE):
             band, shift = np.repeat(hopeful[part], n_passages[part]), ranges(0, n_passages[part])
-            found, end, edits = self._align(text, section[band], diagonal[band], shift, self._lengths[section[band]])
+            found, end, edits = self._align(text, section[band], diagonal[band], shift, self.lengths[section[band]])
             yield np.stack([section[band[found]], shift[found], end, edits])
 
     def _align(
         self, text: np.ndarray, section: np.ndarray, diagonal: np.ndarray, shift: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Edit distances of parts of sections within bands, with a free start and end in the text.
+        """Edit distances of parts of sections within bands, starting and ending anywhere or at any word border.
 
         Returns which parts are within the budget, each with the first end of its fewest edits, and those edits.
         """
         width, first, steps = self._band_width, diagonal + shift, np.arange(lengths.max() + self._band_width)[:, None]
-        stretches, wanted = text[first + steps], self._matrix[section, shift + steps[:-width]]
-        costs, final = np.zeros((2, width, len(section)), np.min_scalar_type(self._longest + width))
-        for place in range(lengths.max()):
-            reached = costs + (stretches[place : place + width] != wanted[place])
-            np.minimum(reached[:-1], costs[1:] + 1, out=reached[:-1])
+        stretches = text[first + steps]
+        wanted = self.characters.take(self.starts[section] + shift + steps[:-width], mode="clip")
+        costs, final = np.zeros((2, width, len(section)), np.min_scalar_type(self._longest + 3 * width))
+
+        def allow_insertions(reached: np.ndarray) -> np.ndarray:
             # Runs of inserted characters, by doubling up to the longest that any budget allows.
             for run in (1 << bit for bit in range(self._bin_bits)):
                 np.minimum(reached[run:], reached[:-run] + run, out=reached[run:])
-            costs = reached
+            return reached
+
+        def forbid_inside_words(reached: np.ndarray, places: np.ndarray) -> np.ndarray:
+            short = np.flatnonzero(self.whole_words[section])
+            reached[:, short] += (width * _is_inside_word(text, places[short] + steps[:width])).astype(reached.dtype)
+            return reached
+
+        costs = allow_insertions(forbid_inside_words(costs, first))
+        for place in range(lengths.max()):
+            reached = costs + (stretches[place : place + width] != wanted[place])
+            np.minimum(reached[:-1], costs[1:] + 1, out=reached[:-1])
+            costs = allow_insertions(reached)
             np.copyto(final, costs, where=lengths == place + 1)
-        edits = final.min(axis=0)
-        found = np.flatnonzero(edits <= self._budgets[section])
+        edits = forbid_inside_words(final, first + lengths).min(axis=0)
+        found = np.flatnonzero(edits <= self.budgets[section])
         return found, (first + final.argmin(axis=0) + lengths)[found], edits[found]

@@ -41,7 +41,7 @@ def test_every_occurrence_within_the_budget_is_found_with_its_distance(spark, mo
         if (found := brute.closest_substring(item, text))[0] <= error_rate * len(item) + 1e-9
     ]
     docs, benchmark = corpus(spark, list(enumerate(texts))), corpus(spark, items, "item_id")
-    leaks = find_leaks(docs, benchmark, error_rate=error_rate, passages_per_pass=5)
+    leaks = find_leaks(docs, benchmark, error_rate=error_rate, chars_per_pass=250)
     assert tuples(leaks, "row_key.doc_id", "item_id", "edits", "end") == wanted
     assert 20 < len(wanted) < len(texts)
 
@@ -74,7 +74,8 @@ def test_the_whole_budget_is_left_for_edits_at_every_offset(spark):
 
 
 @pytest.mark.parametrize("stride", [1, 20, 100])
-def test_each_section_reports_the_closest_of_all_its_passages(spark, stride):
+def test_each_section_reports_the_closest_of_all_its_passages(spark, monkeypatch, stride):
+    monkeypatch.setattr(decontamination, "_SECTIONS_PER_PIECE", 4)
     dice = random.Random(5)
     item = "".join(dice.choices("abcé雾", k=215))
     texts = [edited(dice, item[at : at + dice.randrange(90, 125)], dice.randrange(16)) for at in range(0, 120, 5)]
@@ -82,7 +83,7 @@ def test_each_section_reports_the_closest_of_all_its_passages(spark, stride):
     for doc_id, text in enumerate(texts):
         for start in range(116):
             found = (*brute.closest_substring(item[start : start + 100], text), start)
-            key = start // stride, start == 115
+            key = start // stride
             if found[0] <= 10:
                 closest[doc_id, key] = min(found, closest.get((doc_id, key), found))
     docs, benchmark = corpus(spark, list(enumerate(texts))), corpus(spark, [(9, item)], "item_id")
@@ -92,11 +93,35 @@ def test_each_section_reports_the_closest_of_all_its_passages(spark, stride):
     assert 5 < len({row[0] for row in wanted}) < len(texts)
 
 
+def test_short_items_are_found_as_whole_words_or_in_a_script_without_spaces(spark):
+    items = [(1, "Who lit the lamps?"), (2, "谁点了灯"), (3, "ox")]
+    texts = {
+        "so: who lit the lamps?no idea": (1, 0, 18),
+        "Twho lit the lamps?": (1, 1, 18),
+        "ATwho lit the lamps?": (None, None, None),
+        "昨天谁点了灯呢": (2, 0, 4),
+        "box oxen (ox)": (3, 0, 2),
+        "OX": (3, 0, 2),
+        "box oxen ox2": (None, None, None),
+    }
+    report = contamination_report(corpus(spark, list(enumerate(texts))), corpus(spark, items, "item_id"))
+    assert [row[1:] for row in tuples(report, "doc_id", "closest_item", "edits", "matched_chars")] == [*texts.values()]
+
+
+def test_a_benchmark_of_twenty_megabytes_takes_one_scan(spark, capsys):
+    text = "concat_ws(' ', transform(sequence(1, 8), n -> sha2(concat(id, ':', n), 256))) AS text"
+    benchmark = spark.range(40_000).selectExpr("id AS item_id", text)
+    leaks = find_leaks(spark.range(39_999, 40_003).selectExpr("id AS doc_id", text), benchmark)
+    leaks.explain()
+    assert "Union" not in capsys.readouterr().out
+    assert set(tuples(leaks, "row_key.doc_id", "item_id")) == {(39_999, 39_999)}
+
+
 def test_odd_rows_on_both_sides(spark):
     rows = odd_rows(QUESTION, 250_000)
-    items = [(5, QUESTION), (5, QUESTION), (6, QUESTION), (1, None), (2, ""), (3, "w1"), (None, "y" * 30)]
+    items = [(5, QUESTION), (5, QUESTION), (6, QUESTION), (1, None), (2, ""), (3, "w"), (None, "y" * 30)]
     docs, benchmark = corpus(spark, rows), corpus(spark, items, "item_id")
-    verdicts = {True: (True, 4, 5, 0), False: (False, 0, None, None)}
+    verdicts = {True: (True, 2, 5, 0, 100), False: (False, 0, None, None, None)}
     wanted = in_order((doc_id, *verdicts[QUESTION in (text or "")]) for doc_id, text in rows)
     assert tuples(contamination_report(docs, benchmark)) == wanted
     kept = drop_contaminated(docs, benchmark)
