@@ -5,15 +5,17 @@ labelled data, names of groups often stand mostly in abuse, so a plain fit flags
 labelled sentence that names a group is paired with a counterfactual that names another, and the squared
 change in the logit between the two is added to the loss.
 
-Spark draws a bounded training sample, selects the features and computes them. Only the resulting
+Spark draws a bounded training sample, weighs every feature in it and computes them all. Only the resulting
 sparse matrix is fitted in one place. Scoring is a single pass without a shuffle.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,12 +25,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from applytics.llm.arrays import GOLDEN, from_lists, octets, owners, runs, to_lists
+from applytics.llm.arrays import GOLDEN, from_binary, octets, offsets_of, owners, runs, slices, to_binary
 from applytics.llm.corpus import stored, texts
 from applytics.llm.words import FIRST_BYTES, Words, text_chunks
 from applytics.sources.scratch import scratch_scope
 from applytics.sources.tables import spread
 
+log = logging.getLogger(__name__)
+
 TOXIC_FROM = 0.7
 
 # Lower-case terms for groups of people. Those in one line can stand in for each other in a sentence.
@@ -54,32 +58,38 @@ _WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _LEAST_WORDS = 25
 # Imagined texts of each class that hold every feature; they keep a few chance sightings from being evidence.
 _SMOOTHING = 2.0
+# Even a feature that toxic texts do not have more often can get some weight.
+_LEAST_EVIDENCE = 0.1
 _SENTENCE = re.compile(r"[^.!?\n]+")
 
-_VECTORS = "columns array<int>, values array<float>"
+_ENTRIES_AT_ONCE = 1 << 20
+_REMEMBERED_STEPS = 6
+
+_VECTORS = "columns binary, values binary"
 
 
 @dataclass(frozen=True)
 class Training:
-    """How to fit. The matrix that is fitted has at most ``max_rows`` texts, as many counterfactual pairs and
-    ``max_features`` columns; texts and pairs beyond that are left out by a hash. ``fairness`` weighs the
-    counterfactual penalty, and ``weight_decay`` the size of the weights."""
+    """How to fit. The matrix that is fitted has at most ``max_rows`` texts and as many counterfactual pairs; those
+    beyond are left out by a hash. It has a column for every feature of these texts. ``fairness`` weighs the
+    counterfactual penalty, and ``weight_decay`` the size of the weights. The fit ends when steps lower the loss by
+    less than the share ``tolerance``."""
 
     max_rows: int = 20_000
-    max_features: int = 1024
     fairness: float = 1.0
-    weight_decay: float = 1e-4
-    n_steps: int = 400
+    weight_decay: float = 1e-3
+    tolerance: float = 1e-3
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """One weight for each hashed feature in ``slots``."""
+    """One weight for each hashed feature in ``slots``, fitted with ``n_pairs`` counterfactual pairs."""
 
     slots: np.ndarray
     weights: np.ndarray
     bias: float
+    n_pairs: int
 
     def score(self, text: Column) -> Column:
         """The probability that a whole text is toxic. Null and empty texts get that of a text without features."""
@@ -104,14 +114,14 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     with scratch_scope():
         sample = stored(_labelled_sample(docs, labels, training.max_rows))
         n_texts = dict(sample.groupBy("toxic").count().collect())
-        slots, evidence = _select_features(sample, n_texts.get(1, 0), n_texts.get(0, 0), training.max_features)
+        slots, evidence = _weigh_features(sample, n_texts.get(1, 0), n_texts.get(0, 0))
         vectors = sample.mapInArrow(partial(_vectorize, slots=slots), f"doc_id long, toxic int, {_VECTORS}")
         swap = partial(_counterfactual_changes, slots=slots, identity_terms=training.identity_terms)
         changes = sample.mapInArrow(swap, f"lot long, {_VECTORS}")
         changes = changes.orderBy(*changes.columns).limit(training.max_rows).toArrow()
-        rows = vectors.toArrow().sort_by("doc_id")
-    weights, bias = _fit(_Sparse.of(rows), rows["toxic"].to_numpy(), _Sparse.of(changes), evidence, training)
-    return ToxicityModel(slots, weights, bias)
+        rows = stored(vectors).orderBy("doc_id").toArrow()
+    log.info("fitting %d features to %d texts and %d counterfactual pairs", len(slots), len(rows), len(changes))
+    return ToxicityModel(slots, *_fit(rows, changes, evidence, training), n_pairs=len(changes))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -129,67 +139,72 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_F
 
 @dataclass(frozen=True)
 class _Sparse:
-    """A matrix as the list of its entries."""
+    """A matrix as the list of its entries, row by row."""
 
-    rows: np.ndarray
     columns: np.ndarray
     values: np.ndarray
-    n_rows: int
+    lengths: np.ndarray
 
     @classmethod
-    def of(cls, vectors: pa.Table) -> _Sparse:
-        (columns, lengths), (values, _) = from_lists(vectors["columns"]), from_lists(vectors["values"])
-        return cls(owners(lengths), columns.astype(np.int64), values, len(vectors))
+    def from_cells(cls, cells: np.ndarray, values: np.ndarray, n_rows: int) -> _Sparse:
+        return cls(cells & (1 << _SLOT_BITS) - 1, values, np.bincount(cells >> _SLOT_BITS, minlength=n_rows))
+
+    @classmethod
+    def blocks(cls, vectors: pa.Table) -> Iterator[tuple[_Sparse, pa.RecordBatch]]:
+        """Short runs of the rows, which share the table's memory."""
+        for batch in vectors.to_batches():
+            for part in slices(pc.binary_length(batch["values"]).to_numpy() // 4, _ENTRIES_AT_ONCE):
+                rows = batch[part]
+                yield cls(from_binary(rows["columns"], np.int32)[0], *from_binary(rows["values"], np.float32)), rows
 
     def as_vectors(self) -> dict[str, pa.Array]:
-        order, lengths = np.argsort(self.rows, kind="stable"), np.bincount(self.rows, minlength=self.n_rows)
-        columns, values = self.columns[order].astype(np.int32), self.values[order].astype(np.float32)
-        return {"columns": to_lists(columns, lengths), "values": to_lists(values, lengths)}
+        columns, values = self.columns.astype(np.int32), self.values.astype(np.float32)
+        return {"columns": to_binary(columns, self.lengths), "values": to_binary(values, self.lengths)}
 
     def minus(self, other: _Sparse) -> _Sparse:
-        keys = np.concatenate([self.rows << _SLOT_BITS | self.columns, other.rows << _SLOT_BITS | other.columns])
-        keys, places = np.unique(keys, return_inverse=True)
-        values = np.bincount(places, np.concatenate([self.values, -other.values]), len(keys))
-        return _Sparse(*np.divmod(keys[values != 0], 1 << _SLOT_BITS), values[values != 0], self.n_rows)
+        cells = np.concatenate([owners(matrix.lengths) << _SLOT_BITS | matrix.columns for matrix in (self, other)])
+        cells, places = np.unique(cells, return_inverse=True)
+        values = np.bincount(places, np.concatenate([self.values, -other.values]), len(cells))
+        return _Sparse.from_cells(cells[values != 0], values[values != 0], len(self.lengths))
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.n_rows)
+        products = np.append(weights.take(self.columns) * self.values, 0)
+        return np.add.reduceat(products, offsets_of(self.lengths)[:-1]) * (self.lengths > 0)
 
-    def transposed_dot(self, per_row: np.ndarray, n_columns: int) -> np.ndarray:
-        return np.bincount(self.columns, self.values * per_row[self.rows], n_columns)
+    def add_transposed_dot(self, per_row: np.ndarray, sums: np.ndarray) -> None:
+        np.add.at(sums, self.columns, np.repeat(per_row, self.lengths) * self.values)
 
 
 class _Features:
-    """Turns texts into rows with one column per chosen slot."""
+    """Turns texts into rows with one column per slot that the sample has. No other slot can have a weight."""
 
     def __init__(self, slots: np.ndarray):
-        self._slots = slots
-        self._is_chosen = np.zeros(1 << _SLOT_BITS, bool)
-        self._is_chosen[slots] = True
+        self._columns = np.full(1 << _SLOT_BITS, -1, np.int32)
+        self._columns[slots] = np.arange(len(slots))
 
     def of(self, documents: pa.Array) -> _Sparse:
         words = _words(documents)
-        row, keys = owners(words.counts), []
-        for word, slot in _slots(words):
-            chosen = np.flatnonzero(self._is_chosen[slot])
-            keys.append(row[word[chosen]] << _SLOT_BITS | np.searchsorted(self._slots, slot[chosen]))
-        keys, counts = np.unique(np.concatenate(keys), return_counts=True)
-        rows, columns = np.divmod(keys, 1 << _SLOT_BITS)
+        cells = _sorted_cells(words)
+        firsts, counts = runs(cells)
+        rows, columns = cells[firsts] >> _SLOT_BITS, self._columns[cells[firsts] & (1 << _SLOT_BITS) - 1]
         per_hundred_words = 100 * counts / np.maximum(words.counts, _LEAST_WORDS)[rows]
-        return _Sparse(rows, columns, np.sqrt(per_hundred_words), len(documents))
+        known = columns >= 0
+        lengths = np.bincount(rows[known], minlength=len(documents))
+        return _Sparse(columns[known], np.sqrt(per_hundred_words[known]), lengths)
 
 
 def _words(documents: pa.Array) -> Words:
     return Words.split(pc.replace_substring_regex(pc.utf8_lower(documents), _WIDE_PUNCTUATION, " "), _IS_WORD_BYTE)
 
 
-def _slots(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Words and the hashed features that they have: themselves, and their beginnings of several lengths."""
-    yield np.arange(len(words.starts)), (words.hashes() * GOLDEN >> 64 - _SLOT_BITS).view(np.int64)
-    heads = octets(words.data)[words.starts]
+def _sorted_cells(words: Words) -> np.ndarray:
+    """The text and slot of every feature that a word has: itself, and its beginnings of several lengths."""
+    text, heads = owners(words.counts) << _SLOT_BITS, octets(words.data)[words.starts]
+    features = [(text, words.hashes())]
     for n_bytes in _BEGINNING_BYTES:
         word = np.flatnonzero(words.lengths >= n_bytes)
-        yield word, ((heads[word] & FIRST_BYTES[n_bytes]) * GOLDEN >> 64 - _SLOT_BITS).view(np.int64)
+        features.append((text[word], heads[word] & FIRST_BYTES[n_bytes]))
+    return np.sort(np.concatenate([of | (keys * GOLDEN >> 64 - _SLOT_BITS).view(np.int64) for of, keys in features]))
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
@@ -206,34 +221,23 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
     return corpus.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
 
 
-def _select_features(sample: DataFrame, n_toxic: int, n_clean: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The slots that speak most for toxicity, in order, and the log of how much more often toxic texts have them."""
-    toxic, clean = F.sum("n_toxic"), F.sum("n_clean")
+def _weigh_features(sample: DataFrame, n_toxic: int, n_clean: int) -> tuple[np.ndarray, np.ndarray]:
+    """All slots of the sample, in order, and the log of how much more often toxic texts have them."""
     odds = (n_toxic + 1) / (n_clean + 1)
-    evidence = F.log((toxic + _SMOOTHING) / (clean * odds + _SMOOTHING))
-    best = (
-        sample.mapInArrow(_count_slots, "slot long, n_clean int, n_toxic int")
-        .groupBy("slot")
-        .agg(evidence.alias("evidence"), (evidence * F.log1p(toxic)).alias("merit"))
-        .filter(F.col("evidence") > 0)
-        .orderBy(F.desc("merit"), "slot")
-        .limit(limit)
-        .toArrow()
-        .sort_by("slot")
-    )
-    return best["slot"].to_numpy(), best["evidence"].to_numpy()
+    evidence = F.log((F.sum("n_toxic") + _SMOOTHING) / (F.sum("n_clean") * odds + _SMOOTHING)).alias("evidence")
+    counts = sample.mapInArrow(_count_slots, "slot int, n_clean int, n_toxic int")
+    weighed = counts.groupBy("slot").agg(evidence).toArrow().sort_by("slot")
+    return weighed["slot"].to_numpy(), weighed["evidence"].to_numpy()
 
 
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many of a task's texts of either label have each feature."""
     counts = np.zeros(2 << _SLOT_BITS, np.int32)
     for docs in text_chunks(batches):
-        words = _words(docs["text"])
-        row = owners(words.counts)
-        keys = np.sort(np.concatenate([row[word] << _SLOT_BITS | slot for word, slot in _slots(words)]))
-        rows, slots = np.divmod(keys[runs(keys)[0]], 1 << _SLOT_BITS)
+        cells = _sorted_cells(_words(docs["text"]))
+        rows, slots = np.divmod(cells[runs(cells)[0]], 1 << _SLOT_BITS)
         np.add.at(counts, 2 * slots + docs["toxic"].to_numpy()[rows], np.int32(1))
-    seen = np.flatnonzero(counts[::2] | counts[1::2])
+    seen = np.flatnonzero(counts[::2] | counts[1::2]).astype(np.int32)
     yield pa.record_batch({"slot": seen, "n_clean": counts[2 * seen], "n_toxic": counts[2 * seen + 1]})
 
 
@@ -264,36 +268,59 @@ def _counterfactual_changes(
             yield pa.record_batch({"lot": lots, **change.as_vectors()})
 
 
-def _fit(
-    vectors: _Sparse, toxic: np.ndarray, changes: _Sparse, evidence: np.ndarray, training: Training
-) -> tuple[np.ndarray, float]:
-    """Accelerated gradient descent with backtracking.
+def _fit(vectors: pa.Table, changes: pa.Table, evidence: np.ndarray, training: Training) -> tuple[np.ndarray, float]:
+    """The weights and the bias with the least loss.
 
-    Each weight is learned as a multiple of its feature's squared evidence, which makes weak features dear.
+    Each weight is learned as a multiple of its feature's squared evidence for toxicity. The decay applies to that
+    multiple, so it shrinks weak features the most, and a text is not found toxic for lacking harmless words.
     """
-    n_texts, scale = max(1, vectors.n_rows), np.append((evidence / evidence.max(initial=0)) ** 2, 1)
-    pair_weight = training.fairness / max(1, changes.n_rows)
+    strength = np.maximum(evidence, 0) + _LEAST_EVIDENCE
+    n_texts, scale = max(1, len(vectors)), np.append((strength / strength.max(initial=1)) ** 2, 1)
+    pair_weight = training.fairness / max(1, len(changes))
     decay = np.append(np.full(len(evidence), training.weight_decay / n_texts), 0)
+    labelled = [(block, rows["toxic"].to_numpy()) for block, rows in _Sparse.blocks(vectors)]
+    swapped = [block for block, _ in _Sparse.blocks(changes)]
 
     def loss_and_slope(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights = point * scale
-        logits, shifts = vectors.dot(weights) + weights[-1], changes.dot(weights)
-        errors = (_sigmoid(logits) - toxic) / n_texts
-        slope = np.zeros(len(scale))
-        slope += vectors.transposed_dot(errors, len(scale))
-        slope += changes.transposed_dot(2 * pair_weight * shifts, len(scale))
-        slope[-1] = errors.sum()
-        misfit = (np.logaddexp(0, logits) - toxic * logits).sum() / n_texts
-        return misfit + pair_weight * shifts @ shifts + decay @ point**2, slope * scale + 2 * decay * point
-
-    point = ahead = np.zeros(len(scale))
-    step_size = 1.0
-    for step in range(training.n_steps):
-        loss, slope = loss_and_slope(ahead)
-        while loss_and_slope(moved := ahead - step_size * slope)[0] > loss - step_size * slope @ slope / 2 + 1e-12:
-            step_size /= 2
-        point, ahead, step_size = moved, moved + step / (step + 3) * (moved - point), step_size * 1.02
-    return (point * scale)[:-1], float(point[-1])
+        weights, loss, slope = point * scale, decay @ point**2, np.zeros(len(scale))
+        for block, toxic in labelled:
+            logits = block.dot(weights) + weights[-1]
+            errors = (_sigmoid(logits) - toxic) / n_texts
+            block.add_transposed_dot(errors, slope)
+            slope[-1] += errors.sum()
+            loss += (np.logaddexp(0, logits) - toxic * logits).sum() / n_texts
+        for block in swapped:
+            shifts = block.dot(weights)
+            block.add_transposed_dot(2 * pair_weight * shifts, slope)
+            loss += pair_weight * shifts @ shifts
+        return loss, slope * scale + 2 * decay * point
+
+    weights = _minimize(loss_and_slope, np.zeros(len(scale)), training.tolerance) * scale
+    return weights[:-1], float(weights[-1])
+
+
+def _minimize(
+    evaluate: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Limited-memory BFGS with backtracking, for a convex loss."""
+    (loss, slope), memory, n_idle_steps = evaluate(point), deque(maxlen=_REMEMBERED_STEPS), 0
+    while n_idle_steps < 3 and slope @ slope > 1e-20:
+        direction, shares = -slope, []
+        for move, turn, curvature in reversed(memory):
+            shares.append(move @ direction / curvature)
+            direction -= shares[-1] * turn
+        if memory:
+            _, turn, curvature = memory[-1]
+            direction *= curvature / (turn @ turn)
+        for (move, turn, curvature), share in zip(memory, reversed(shares)):
+            direction += (share - turn @ direction / curvature) * move
+        while (reached := evaluate(point + direction))[0] > loss + 1e-4 * (slope @ direction):
+            direction /= 2
+        if (curvature := direction @ (turn := reached[1] - slope)) > 0:
+            memory.append((direction, turn, curvature))
+        n_idle_steps = n_idle_steps + 1 if loss - reached[0] <= tolerance * loss else 0
+        point, (loss, slope) = point + direction, reached
+    return point
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

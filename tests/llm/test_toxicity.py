@@ -1,6 +1,9 @@
 """The toxicity classifier, on texts and insults that are made up for the tests."""
 
+import math
 import random
+import re
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -52,11 +55,39 @@ def test_the_counterfactual_penalty_clears_neutral_mentions_of_a_group(spark):
     assert max(fair) < 0.1 and abs(fair[0] - fair[1]) < 0.01 and of_abuse >= 0.7
 
 
+def test_the_fit_is_that_of_newtons_method_on_a_dense_matrix_of_all_features(spark):
+    rows = [(n, f"{prose(25, n, 900)}. {text}", toxic) for n, text, toxic in labelled_texts(60)]
+    training = Training(weight_decay=0.1, tolerance=1e-12, identity_terms=[("northfolk", "southfolk")])
+    fitted, (_, texts, labels) = trained(spark, rows, training), map(np.array, zip(*rows))
+
+    def features(text):
+        words = re.findall("[a-z0-9]+", text)
+        counts = Counter([*words, *(f"{word[:n]}-" for word in words for n in range(4, 9) if len(word) >= n)])
+        return {name: math.sqrt(100 * count / max(len(words), 25)) for name, count in counts.items()}
+
+    def matrix(sentences):
+        return np.array([[found.get(name, 0) for name in names] + [1] for found in map(features, sentences)])
+
+    names = sorted({name for text in texts for name in features(text)})
+    naming = [sentence for text in texts for sentence in re.findall("[^.!]+", text) if "northfolk" in sentence]
+    dense, changes = matrix(texts), matrix(naming) - matrix(text.replace("north", "south") for text in naming)
+    n_clean, n_toxic = ((dense[labels == label, :-1] > 0).sum(axis=0) for label in (0, 1))
+    strength = np.log((n_toxic + 2) / (n_clean * (labels.sum() + 1) / (61 - labels.sum()) + 2)).clip(0) + 0.1
+    penalty = np.diag([*(0.1 / 60 * (strength.max() / strength) ** 4), 0]) + changes.T @ changes / len(changes)
+    weights = np.zeros(len(names) + 1)
+    for _ in range(15):
+        chances = 1 / (1 + np.exp(-dense @ weights))
+        curvature = (dense.T * chances * (1 - chances)) @ dense / 60 + 2 * penalty
+        weights -= np.linalg.solve(curvature, dense.T @ (chances - labels) / 60 + 2 * penalty @ weights)
+    assert (len(fitted.slots), fitted.n_pairs) == (len(names), len(naming)) and len(names) > 1400
+    assert scores(spark, fitted, texts.tolist()) == pytest.approx(chances, abs=1e-5)
+
+
 def test_the_bounded_sample_ignores_row_order_repeats_and_nulls(spark):
-    rows, bounded = list(labelled_texts(200)), replace(TRAINING, max_rows=60, max_features=20)
+    rows, bounded = list(labelled_texts(200)), replace(TRAINING, max_rows=60)
     plain = trained(spark, rows, bounded)
     noisy = trained(spark, [*reversed(rows), *rows, (None, "x", 1), (900, "y", None), (0, rows[0][1], 0)], bounded)
-    assert len(plain.slots) == 20 and list(plain.slots) == list(noisy.slots)
+    assert list(plain.slots) == list(noisy.slots)
     assert plain.weights == pytest.approx(noisy.weights)
 
 
