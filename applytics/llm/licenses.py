@@ -1,65 +1,41 @@
 """Finding license notices by an exact set-similarity join of text blocks with templates, in native Spark.
 
-A block contains a template if it holds at least a threshold share of the template's distinct words. Both
-are written as lists of words, the rarest in the corpus first. Three filters then spare most pairs their
-verification, and lose none that would pass it:
-
-- length: a block needs as many template words as the template requires;
-- prefix: lists that overlap that much share a word among the first few of each, so only those are joined;
-- position: enough words must be left in both lists behind the shared one.
+A token is a pair of neighbouring words, so that a template is more than its words in any order. A block contains a
+template if it holds at least a threshold share of the template's distinct tokens. Both are written as lists of
+tokens, the rarest in the corpus first. Three filters then spare most pairs their verification, and lose none that
+would pass it:
+
+- length: a block needs as many template tokens as the template requires;
+- prefix: lists that overlap that much share a token among the first few of each, so only those are joined;
+- position: enough tokens must be left in both lists behind the shared one.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import re
 import string
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from applytics.llm.corpus import row_key, stored, texts
+from applytics.llm.license_texts import PHRASES, TEMPLATES
 from applytics.operators.rows import computed_once
 
 WORD = "[a-z0-9\u0080-\U0010ffff]+"
 
-_NO_TOKEN = -1
 _PLACES = "array<struct<start long, label string>>"
 
-# Names that settle a license wherever their words stand in a row.
-PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-
-# Usual wordings of notices, and telling sentences of the licenses themselves, with their labels.
-TEMPLATES = {
-    "Released under the MIT License": "mit",
-    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-    "and associated documentation files": "mit",
-    "Licensed under the Apache License, Version 2.0": "apache",
-    "SPDX-License-Identifier: Apache-2.0": "apache",
-    "Licensed under the GNU General Public License": "gpl",
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-    "General Public License as published by the Free Software Foundation": "gpl",
-    "GNU Lesser General Public License": "lgpl",
-    "GNU Affero General Public License": "agpl",
-    "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met": "bsd",
-    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl",
-    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
-    "is hereby granted": "isc",
-    "This is free and unencumbered software released into the public domain": "unlicense",
-    "This work is licensed under a Creative Commons Attribution International License": "cc",
-    "Licensed under CC BY 4.0": "cc",
-    "Licensed under CC BY-NC": "noncommercial",
-    "Creative Commons Attribution-NonCommercial": "noncommercial",
-    "All rights reserved": "reserved",
-}
-
 
 def scan_licenses(
     docs: DataFrame,
     templates: Mapping[str, str] = TEMPLATES,
-    threshold: float = 0.9,
+    threshold: float = 0.8,
     phrases: Mapping[str, str] = PHRASES,
 ) -> DataFrame:
     """Per input row: ``doc_id``, ``n_words``, ``places`` and ``matches``.
@@ -86,101 +62,139 @@ def scan_licenses(
     return scanned.select("row_key.doc_id", "n_words", "places", F.coalesce("matches", F.array()).alias("matches"))
 
 
-def match_templates(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, threshold: float = 0.9) -> DataFrame:
+def match_templates(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
     """Every block and template whose containment is ``threshold`` or more, ties included.
 
-    Blocks are twice as many words long as the longest template and overlap by half, so a notice lies whole
-    in some block however its lines are wrapped. The columns are ``row_key``, the block's ``start`` word,
-    the number of the ``template``, its ``label`` and the ``containment``.
+    A template's *stride* is its length in tokens, rounded up to a power of two. Its blocks start one stride apart
+    and are two long, so a notice lies whole in some block, and no template has a bearing on the matches of another.
+    The columns are ``row_key``, the block's ``start`` word, the number of the ``template``, its ``label`` and the
+    ``containment``. Repeated rows count once.
     """
     join = _TemplateJoin(templates, threshold)
     return join.matches(join.digest(docs, phrases={}))
 
 
+@dataclass(frozen=True)
+class _Template:
+    label: str
+    tokens: frozenset[str]
+    required: int
+    stride: int
+
+    @classmethod
+    def of(cls, text: str, label: str, threshold: float) -> _Template:
+        if not (pairs := list(map(" ".join, pairwise(_words_of(text))))):
+            raise ValueError(f"a template needs two words or more, unlike {text!r}")
+        required = max(1, math.ceil(threshold * len(set(pairs)) - 1e-9))
+        return cls(label, frozenset(pairs), required, stride=1 << (len(pairs) - 1).bit_length())
+
+
 class _TemplateJoin:
-    """The join for one list of templates. A token is the number of a template word; no other word can overlap."""
+    """The join for one list of templates, which bounds all that is broadcast. Only their own tokens can overlap."""
 
     def __init__(self, templates: Mapping[str, str], threshold: float):
-        wordings = [_words_of(template) for template in templates]
-        if not 0 < threshold <= 1 or not wordings or not all(wordings):
-            raise ValueError("threshold must be above 0 and at most 1, and there must be templates, each with words")
-        self._vocabulary = sorted({word for wording in wordings for word in wording})
-        self._tokens = [set(map(self._vocabulary.index, wording)) for wording in wordings]
-        self._required = [max(1, math.ceil(threshold * len(tokens) - 1e-9)) for tokens in self._tokens]
-        self._labels, self._stride = list(templates.values()), max(map(len, wordings))
+        if not 0 < threshold <= 1 or not templates:
+            raise ValueError("threshold must be above 0 and at most 1, and there must be templates")
+        self._templates = [_Template.of(text, label, threshold) for text, label in templates.items()]
+        self._vocabulary = frozenset().union(*(template.tokens for template in self._templates))
 
     def digest(self, docs: DataFrame, phrases: Mapping[str, str]) -> DataFrame:
-        """The one pass over the texts. It stores ``row_key``, ``n_words``, ``places`` and the tokens of ``blocks``."""
+        """The one pass over the texts. It stores ``row_key``, ``n_words``, ``places``, and the ``hits`` of tokens."""
         lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
         worded = computed_once(texts(docs), row_key=row_key(), words=F.regexp_extract_all(lowered, F.lit(WORD), 0))
-
-        def token(word: Column) -> Column:
-            number = F.array_position(F.lit(self._vocabulary), word).cast("int") - 1
-            return F.when(word.isin(self._vocabulary), number).otherwise(_NO_TOKEN)
-
-        def block(start: Column) -> Column:
-            return F.array_distinct(F.array_remove(F.slice("tokens", start + 1, 2 * self._stride), _NO_TOKEN))
-
-        starts = F.sequence(F.lit(0), F.greatest(F.size("words") - self._stride - 1, F.lit(0)), F.lit(self._stride))
+        first_words, pair = {token.split(" ")[0] for token in self._vocabulary}, "concat(word, ' ', get(words, at + 1))"
+        # Spark turns a long list into a hash set.
+        hits = f"""array_compact(transform(words, (word, at) -> if(
+            word IN {_listed(first_words)} AND {pair} IN {_listed(self._vocabulary)},
+            named_struct('at', at, 'token', {pair}), NULL)))"""
         places = F.concat(F.array().cast(_PLACES), *(_places(phrase, label) for phrase, label in phrases.items()))
-        return stored(
-            computed_once(worded.drop("text"), tokens=F.transform("words", token)).select(
-                "row_key",
-                F.size("words").cast("long").alias("n_words"),
-                F.sort_array(places).alias("places"),
-                F.transform(starts, block).alias("blocks"),
-            )
-        )
+        digested = worded.select("row_key", F.size("words").cast("long"), F.sort_array(places), F.expr(hits))
+        return stored(digested.toDF("row_key", "n_words", "places", "hits"))
 
     def matches(self, digested: DataFrame) -> DataFrame:
-        blocks = digested.select("row_key", F.posexplode("blocks").alias("block", "tokens"))
-        ranks, n_tokens, fewest = self._ranks(blocks), F.size("tokens"), min(self._required)
-        probes = (
-            blocks.filter(n_tokens >= fewest)
-            .withColumn("tokens", F.sort_array(F.transform("tokens", lambda token: F.get(F.lit(ranks), token))))
-            .select("*", F.posexplode(F.slice("tokens", 1, n_tokens - fewest + 1)).alias("place", "token"))
+        spark, ranks = digested.sparkSession, self._ranks(digested)
+        templates = _table(
+            spark,
+            "template int, label string, stride int, required int, template_tokens array<int>",
+            [
+                (number, template.label, template.stride, template.required, sorted(map(ranks.get, template.tokens)))
+                for number, template in enumerate(self._templates)
+            ],
+        )
+        prefix = F.slice("template_tokens", 1, F.size("template_tokens") - F.col("required") + 1)
+        index = templates.select("*", F.posexplode(prefix).alias("template_place", "rank")).selectExpr(
+            "stride", "rank", "template", "required", "size(template_tokens) - template_place AS template_tokens_left"
+        )
+        blocks = (
+            self._blocks(digested)
+            .withColumn("token", F.explode("tokens"))
+            .join(F.broadcast(_table(spark, "token string, rank int", ranks.items())), "token")
+            .groupBy("row_key", "stride", "start", "fewest")
+            .agg(F.sort_array(F.collect_set("rank")).alias("tokens"))
         )
-        common = F.array_intersect("tokens", "template_tokens")
+        n_tokens, common = F.size("tokens"), F.array_intersect("tokens", "template_tokens")
+        block_prefix = F.slice("tokens", 1, n_tokens - F.col("fewest") + 1)
         return (
-            probes.join(F.broadcast(self._prefix_index(digested.sparkSession, ranks)), "token")
+            blocks.select("*", F.posexplode(block_prefix).alias("place", "rank"))
+            .join(F.broadcast(index), ["stride", "rank"])
             .filter(n_tokens >= F.col("required"))
             .filter(F.least(n_tokens - F.col("place"), "template_tokens_left") >= F.col("required"))
+            .join(F.broadcast(templates.drop("stride", "required")), "template")
             # Of the tokens that a pair meets on, only the rarest reports it.
-            .filter((F.size(common) >= F.col("required")) & (F.array_min(common) == F.col("token")))
-            .select(
-                "row_key",
-                (F.col("block").cast("long") * self._stride).alias("start"),
-                "template",
-                "label",
-                (F.size(common) / F.size("template_tokens")).alias("containment"),
-            )
+            .filter((F.size(common) >= F.col("required")) & (F.array_min(common) == F.col("rank")))
+            .withColumn("containment", F.size(common) / F.size("template_tokens"))
+            .select("row_key", F.col("start").cast("long"), "template", "label", "containment")
         )
 
-    def _ranks(self, blocks: DataFrame) -> list[int]:
-        """Each token's place in the global order: by how many blocks of the whole corpus hold it, fewest first."""
-        frequencies = dict(blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
-        order = sorted(range(len(self._vocabulary)), key=lambda token: frequencies.get(token, 0))
-        return sorted(range(len(order)), key=order.__getitem__)
-
-    def _prefix_index(self, spark: SparkSession, ranks: Sequence[int]) -> DataFrame:
-        """One row per template and token of its prefix."""
-        templates = [
-            F.struct(
-                F.lit(number).alias("template"),
-                F.lit(label).alias("label"),
-                F.lit(sorted(ranks[token] for token in tokens)).alias("template_tokens"),
-                F.lit(required).alias("required"),
-            )
-            for number, (tokens, required, label) in enumerate(zip(self._tokens, self._required, self._labels))
-        ]
-        prefix = F.slice("template_tokens", 1, F.size("template_tokens") - F.col("required") + 1)
+    def _blocks(self, digested: DataFrame) -> DataFrame:
+        """Per ``stride``, the blocks that have at least the ``fewest`` of its ``tokens`` that a template requires."""
+
+        def of_stride(stride: int) -> Column:
+            alike = [template for template in self._templates if template.stride == stride]
+            tokens, fewest = frozenset().union(*(one.tokens for one in alike)), min(one.required for one in alike)
+            own_hits = f"filter(hits, hit -> hit.token IN {_listed(tokens)})"
+            return F.expr(f"struct({stride} AS stride, {fewest} AS fewest, {own_hits} AS hits)")
+
+        def opened_by(hit: Column, number: Column) -> Column:
+            """The blocks whose first hit this is."""
+
+            def block(start: Column) -> Column:
+                inside = F.filter(F.slice("hits", number + 1, 2 * stride), lambda later: later.at < start + 2 * stride)
+                return F.struct(start.alias("start"), F.array_distinct(inside["token"]).alias("tokens"))
+
+            latest, before = hit.at - hit.at % stride, F.coalesce(F.get("hits", number - 1).at, F.lit(-1))
+            # A block that starts here or later would lie wholly inside the one before it.
+            needless = F.greatest(F.col("n_words") - 1 - stride, F.lit(1))
+            starts = F.filter(F.array(latest - stride, latest), lambda start: (start > before) & (start < needless))
+            return F.transform(starts, block)
+
+        stride, strides = F.col("stride"), sorted({template.stride for template in self._templates})
         return (
-            spark.range(1, numPartitions=1)
-            .select(F.inline(F.array(*templates)))
-            .select("*", F.posexplode(prefix).alias("template_place", "token"))
-            .withColumn("template_tokens_left", F.size("template_tokens") - F.col("template_place"))
+            digested.filter(F.size("hits") > 0)
+            .select("row_key", "n_words", F.inline(F.array(*map(of_stride, strides))))
+            .filter(F.size("hits") >= F.col("fewest"))
+            .select("row_key", "stride", "fewest", F.inline(F.flatten(F.transform("hits", opened_by))))
+            .filter(F.size("tokens") >= F.col("fewest"))
         )
 
+    def _ranks(self, digested: DataFrame) -> dict[str, int]:
+        """Each token's place in the global order: by how often the whole corpus has it, least often first."""
+        counts = dict(digested.select(F.explode("hits.token").alias("token")).groupBy("token").count().collect())
+        order = sorted(self._vocabulary, key=lambda token: (counts.get(token, 0), token))
+        return {token: rank for rank, token in enumerate(order)}
+
+
+def _listed(tokens: Collection[str]) -> str:
+    """Words and tokens as a list in SQL. They hold neither quotes nor backslashes."""
+    return "({})".format(", ".join(f"'{token}'" for token in sorted(tokens)))
+
+
+def _table(spark: SparkSession, columns: str, rows: Collection[tuple]) -> DataFrame:
+    """Rows as one literal, so that no Python worker is needed to read them."""
+    names = [column.split()[0] for column in columns.split(",")]
+    listed = F.lit(json.dumps([dict(zip(names, row)) for row in rows]))
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(listed, f"array<struct<{columns}>>")))
+
 
 def _words_of(text: str) -> list[str]:
     return re.findall(WORD, text.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))

@@ -6,7 +6,7 @@ import re
 import string
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import batched, combinations
+from itertools import batched, combinations, pairwise
 
 import numpy as np
 
@@ -46,15 +46,15 @@ def license_places(text, phrases):
 
 def contained_templates(text, templates, threshold):
     """The (start, template, containment) of every block and template that reach the threshold."""
-    words, wordings = license_words(text), [license_words(template) for template in templates]
-    stride = max(map(len, wordings))
-    return [
+    pairs = list(pairwise(license_words(text)))
+    return sorted(
         (start, number, float(containment))
-        for start in range(0, max(1, len(words) - stride), stride)
-        for number, wording in enumerate(map(set, wordings))
-        for containment in [Fraction(len(wording & set(words[start : start + 2 * stride])), len(wording))]
-        if containment >= Fraction(str(threshold))
-    ]
+        for number, wording in enumerate(list(pairwise(license_words(template))) for template in templates)
+        for stride, wanted in [(2 ** math.ceil(math.log2(len(wording))), set(wording))]
+        for start in range(0, max(1, len(pairs) - stride), stride)
+        if (n_held := len(wanted.intersection(pairs[start : start + 2 * stride])))
+        and (containment := Fraction(n_held, len(wanted))) >= Fraction(str(threshold))
+    )
 
 
 def jaccard_classes(docs, width, threshold):
@@ -100,7 +100,7 @@ def personal_data(text):
 
 
 def revealing_spans(texts, min_contexts):
-    """Per text, the spans of the terms with a disclosure of 0.95 or more, in contexts of ten terms to each side."""
+    """Per text, the spans of the terms with a disclosure of 0.95 or more. Near is ten terms to each side."""
     term = re.compile(r"[^\W_]+")
 
     def contexts(text):
@@ -117,14 +117,15 @@ def revealing_spans(texts, min_contexts):
 
     mentions, banned, everywhere = list(map(contexts, texts)), {}, set()
     vocabularies = [set(term.findall(text.lower())) for text in texts]
-    whole_words = set().union(*vocabularies)
     for entity in set().union(*mentions):
-        wordings = [near[entity] for near in mentions if entity in near]
-        information = np.log(len(texts) / len(wordings))
-        for word in set().union(*wordings) & whole_words:
-            both, n_word = [one for one in wordings if word in one], sum(word in held for held in vocabularies)
-            if np.log(len(texts) * len(both) / (len(wordings) * n_word)) >= 0.95 * information > 0:
-                (everywhere if len(set(both)) >= min_contexts else banned.setdefault(entity, set())).add(word)
+        holding = [row for row, near in enumerate(mentions) if entity in near]
+        information = np.log(len(texts) / len(holding))
+        for word in set().union(*(vocabularies[row] for row in holding)):
+            both = [texts[row] for row in holding if word in vocabularies[row]]
+            wordings = {mentions[row][entity] for row in holding if word in mentions[row][entity]}
+            lift = len(texts) * len(both) / (len(holding) * sum(word in held for held in vocabularies))
+            if (wordings or len(set(both)) > 1) and np.log(lift) >= 0.95 * information > 0:
+                (everywhere if len(wordings) >= min_contexts else banned.setdefault(entity, set())).add(word)
     return [
         [
             ("term", *found.span())

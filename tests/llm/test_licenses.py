@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from applytics.llm.licenses import PHRASES, TEMPLATES, match_templates, scan_licenses
+from applytics.llm.license_texts import PHRASES, TEMPLATES
+from applytics.llm.licenses import match_templates, scan_licenses
 from tests.llm import brute
 from tests.llm.corpora import corpus, in_order, odd_rows, prose
 from tests.support import tuples
@@ -15,9 +16,9 @@ NOTICES = "MIT-License; mit\nlicense, Apache_LICENSE. All rights reserved"
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_the_filters_lose_no_block_and_report_none_twice(spark, threshold):
     dice = random.Random(2)
-    templates = {prose(n_words, n_words, n_different=25): f"label {n_words}" for n_words in (2, 4, 5, 7, 10)}
-    weights = [1 / rank for rank in range(1, 41)]
-    rows = [(n, " ".join(dice.choices([f"w{k}" for k in range(40)], weights, k=dice.randrange(90)))) for n in range(60)]
+    templates = {prose(n_words, n_words, n_different=4): f"label {n_words}" for n_words in (2, 4, 5, 7, 8, 10, 30)}
+    weights = [1 / rank for rank in range(1, 7)]
+    rows = [(n, " ".join(dice.choices([f"w{k}" for k in range(6)], weights, k=dice.randrange(90)))) for n in range(60)]
     wanted = [(n, *match) for n, text in rows for match in brute.contained_templates(text, templates, threshold)]
     matches = match_templates(corpus(spark, rows), templates, threshold)
     assert wanted and tuples(matches, "row_key.doc_id", "start", "template", "containment") == wanted
@@ -26,16 +27,29 @@ def test_the_filters_lose_no_block_and_report_none_twice(spark, threshold):
 def test_a_wrapped_and_reworded_notice_is_found_and_a_lookalike_is_not(spark):
     notice = """ * Redistribution and use in source or binary form, with or without
                  * modification, are permitted provided that the following conditions
-                 * are met:"""
+                 * are met: 1. Redistributions of source code must retain the above copyright notice,
+                 * this list of conditions and the following disclaimer. 2. Redistributions in binary form
+                 * must reproduce the same in the documentation and/or other materials provided with it."""
     rows = [(1, f"{prose(45, 1)}\n{notice}\n{prose(45, 2)}"), (2, "Licensed under the terms we agreed, version 2.0")]
     found = dict(tuples(scan_licenses(corpus(spark, rows)), "doc_id", "matches"))
-    assert [(match.label, match.containment) for match in found[1]] == [("bsd", 18 / 19)] and found[2] == []
+    assert [(match.label, 0.8 < match.containment < 1) for match in found[1]] == [("bsd", True)] and found[2] == []
+
+
+def test_tags_get_their_labels_loose_words_get_none_and_a_long_template_changes_nothing(spark):
+    tags = {"MIT": "mit", "GPL-3.0-only": "gpl", "LGPL-3.0-or-later": "lgpl", "BSD-3-Clause": "bsd", "CC-BY-4.0": "cc"}
+    texts = {f"// SPDX-License-Identifier: {tag}": {label} for tag, label in (tags | {"CC-BY-SA-4.0": "cc"}).items()}
+    texts["All students have rights, and the front seats are reserved for guests"] = set()
+    texts[f"All rights {prose(300, 0)} rights reserved"] = set()
+    docs = corpus(spark, list(enumerate(texts)))
+    found = tuples(scan_licenses(docs), "doc_id", "matches")
+    assert [{match.label for match in matches} for _, matches in found] == list(texts.values())
+    assert tuples(scan_licenses(docs, TEMPLATES | {prose(1000, "terms"): "long"}), "doc_id", "matches") == found
 
 
 @pytest.mark.parametrize("rows", [[*odd_rows(NOTICES), (8, "MİT license émit license")], []])
 def test_odd_rows_and_an_empty_table(spark, rows):
     def expected(text):
-        labels = {list(TEMPLATES.values())[number] for _, number, _ in brute.contained_templates(text, TEMPLATES, 0.9)}
+        labels = {list(TEMPLATES.values())[number] for _, number, _ in brute.contained_templates(text, TEMPLATES, 0.8)}
         return len(brute.license_words(text)), brute.license_places(text, PHRASES), sorted(labels)
 
     scanned = scan_licenses(corpus(spark, rows)).collect()
