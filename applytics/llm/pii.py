@@ -7,9 +7,9 @@ enough, because a name or a street that keeps appearing beside one of them gives
     what term t tells about c:   PMI(c; t) = log(N * n(c, t) / (n(c) * n(t)))
     disclosure:                  PMI(c; t) / IC(c), which is 1 if t is never seen away from c
 
-where n counts the documents that hold c, t, or t near c. A term that discloses too much about an entity is
-replaced in the documents that hold the entity, and throughout the corpus if it keeps appearing beside it in
-different words: by the nearest broader term that is not ruled out there, or else by a blank marker.
+where n counts the documents that hold c, t, or both, anywhere in them. A term that discloses too much about an
+entity is replaced in the documents that hold the entity, and throughout the corpus if it keeps appearing beside it
+in different words: by the nearest broader term that is not ruled out there, or else by a blank marker.
 """
 
 from __future__ import annotations
@@ -20,9 +20,10 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from applytics.llm.corpus import join_side, row_key, stored, texts
+from applytics.llm.corpus import join_side, row_key, split_by_listing, stored, texts
 from applytics.operators.joins import lookup
 from applytics.operators.rows import computed_once
+from applytics.sources.scratch import scratch_scope
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 REMOVED, ANY_NUMBER = "[REMOVED]", "[NUMBER]"
@@ -85,10 +86,13 @@ CAUTIOUS_KINDS = tuple(replace(kind, is_valid=_has_card_length) if kind.name ==
 class Policy:
     """What to protect, and how strictly.
 
-    A term is revealing if it stands within ``context_terms`` terms of an entity and its disclosure is
-    ``max_disclosure`` or more. It is then replaced in every document that holds the entity, even if it is an
-    ordinary word that the corpus happens to use nowhere else. Other documents lose it only if it stands beside
-    the entity in at least ``min_contexts`` differently worded contexts.
+    A term is revealing if its disclosure is ``max_disclosure`` or more, however far from the entity it stands. It is
+    then replaced in every document that holds the entity. Only where the two meet in a single text and its copies
+    do counts not tell a name from any other rare word; there the term must also stand within ``context_terms``
+    terms of the entity. Documents without the entity lose a term if it stands that near to the entity in at least
+    ``min_contexts`` differently worded contexts. An entity that is in every document carries no information:
+    it is masked, but no term discloses anything about it.
+
     ``broader`` maps lower-case terms to their next broader term, such as a town to its region;
     an occurrence of a term also counts for all terms above it.
     """
@@ -127,7 +131,8 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     Null ids are passed through. Repeated rows repeat, and count as documents but not as further contexts.
     An empty table gives no rows. Other columns are ignored.
     """
-    return _sanitized(docs.select("doc_id", "text"), policy).select("row_key.doc_id", "text", "spans")
+    sanitized = _sanitized(docs.select(F.col("doc_id").cast("long"), "text"), policy)
+    return sanitized.select("row.doc_id", "text", "spans")
 
 
 def redact(docs: DataFrame, policy: Policy = Policy(), *, length_column: str | None = None) -> DataFrame:
@@ -144,8 +149,8 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     The documents that hold an entity may lose further terms; :func:`sanitize` lists them all as spans.
     """
-    corpus = _keyed(docs)
-    pairs = _revealing_pairs(corpus, stored(_mentions(corpus, policy)), policy)
+    holders = _holders(docs, policy)
+    pairs = _revealing_pairs(docs, holders, _mentions(holders), policy)
     risky = stored(pairs.filter("everywhere").groupBy("term").agg(F.max("disclosure").alias("disclosure")))
     marker = _blank(F.col("term"))
     if not policy.broader:
@@ -159,60 +164,13 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return stored(risky.join(safe, "term", "left").withColumn("replacement", F.coalesce("replacement", marker)))
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return computed_once(texts(docs), row_key=row_key())
-
-
-def _revealing_pairs(corpus: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    """Each ``entity`` and ``term`` with too great a ``disclosure``, and if that rules the term out ``everywhere``."""
-    entities = stored(mentions.groupBy("entity").agg(F.count("*").alias("n_entity")))
-    together = stored(
-        mentions.select("entity", F.xxhash64("context").alias("wording"), F.explode("context").alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("n_both"), F.count_distinct("wording").alias("n_contexts"))
-    )
-    suspects = stored(together.select("term").distinct())
-    held = corpus.select(F.explode(policy.with_broader(_terms(F.col("text")))).alias("term"))
-    # An inner join stays above the count, so that frequent terms are summed up before any shuffle.
-    terms = stored(held.groupBy("term").agg(F.count("*").alias("n_term")).join(join_side(suspects), "term"))
-
-    counted = lookup(lookup(together, entities, ["entity"], spread_by="term"), terms, ["term"], spread_by="entity")
-    information = F.log(corpus.count() / F.col("n_entity"))
-    mutual_information = information + F.log(F.col("n_both") / F.greatest("n_term", "n_both"))
-    disclosure = F.try_divide(mutual_information, information).alias("disclosure")
-    everywhere = (F.col("n_contexts") >= policy.min_contexts).alias("everywhere")
-    measured = counted.select("entity", "term", disclosure, everywhere)
-    return stored(measured.filter(F.col("disclosure") >= policy.max_disclosure))
+def _holders(docs: DataFrame, policy: Policy) -> DataFrame:
+    """Per distinct text with an entity: its ``text_hash``, its ``n_rows``, all its ``terms``, and its ``mentions``.
 
-
-def _ruled_out(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Per ``row_key`` that has any, the ``terms`` that may not stand in its text, as sorted lines."""
-    corpus = _keyed(docs)
-    mentions = stored(_mentions(corpus, policy))
-    pairs = _revealing_pairs(corpus, mentions, policy)
-    risky = stored(pairs.groupBy("term").agg(F.max("everywhere").alias("everywhere")))
-    held = corpus.select("row_key", F.explode(policy.with_broader(_terms(F.col("text")))).alias("term"))
-    held = stored(lookup(held, risky, ["term"], spread_by="row_key", how="inner"))
-    # Documents meet pairs by term: a revealing term is seldom seen away from its entity, so this makes few rows.
-    # By entity, each document of a common one would get the terms of all the others.
-    local = held.filter("NOT everywhere")
-    local = lookup(local, pairs.select("term", "entity"), ["term"], spread_by="row_key", how="inner")
-    local = local.join(join_side(mentions.select("row_key", "entity")), ["row_key", "entity"], "left_semi")
-    return stored(
-        held.filter("everywhere")
-        .unionByName(local.drop("entity"))
-        .groupBy("row_key")
-        .agg(F.concat_ws("\n", F.sort_array(F.collect_set("term"))).alias("terms"))
-    )
-
-
-def _mentions(corpus: DataFrame, policy: Policy) -> DataFrame:
-    """One row per document and ``entity`` in it, with the ``row_key`` and the sorted terms of its ``context``.
-
-    A context ends at the next entity, so no part of a protected value counts as a term.
+    A mention is an ``entity`` and the sorted terms of its ``context``, which ends at the next entity.
     """
-    found = computed_once(corpus, spans=_entity_spans(policy)).filter(F.size("spans") > 0)
-    found = computed_once(found.select("row_key", "text", "spans"), cuts=_without_overlaps(F.col("spans")))
+    found = computed_once(texts(docs), spans=_entity_spans(policy)).filter(F.size("spans") > 0)
+    found = computed_once(found, cuts=_without_overlaps(F.col("spans")))
     found = computed_once(found, gaps=F.transform(_gaps(F.col("text"), F.col("cuts")), _terms))
     n = policy.context_terms
 
@@ -221,7 +179,7 @@ def _mentions(corpus: DataFrame, policy: Policy) -> DataFrame:
         context = F.concat(F.slice(F.reverse(before), 1, n), F.slice(after, 1, n))
         return F.struct(F.concat_ws(":", cut.kind, F.lower(cut.value)).alias("entity"), context.alias("context"))
 
-    found = computed_once(found, mentions=F.sort_array(F.transform("cuts", mention))).select("row_key", "mentions")
+    found = computed_once(found, mentions=F.sort_array(F.transform("cuts", mention))).select("text", "mentions")
     entity_at = F.col("mentions.entity")
     firsts = _bound(entity_at, lambda ids: F.filter(_places(ids), lambda at: ~F.get(ids, at - 1).eqNullSafe(ids[at])))
 
@@ -230,14 +188,98 @@ def _mentions(corpus: DataFrame, policy: Policy) -> DataFrame:
         context = F.sort_array(policy.with_broader(F.flatten(F.slice("mentions", first + 1, end - first)["context"])))
         return F.struct(F.get("mentions", first)["entity"].alias("entity"), context.alias("context"))
 
-    return computed_once(found, firsts=firsts).select("row_key", F.inline(F.transform("firsts", merged)))
+    findings = F.struct(_held_terms(policy).alias("terms"), F.transform("firsts", merged).alias("mentions"))
+    rows = computed_once(computed_once(found, firsts=firsts), text_hash=F.xxhash64("text"), findings=findings)
+    distinct = rows.groupBy("text_hash").agg(F.count("*").alias("n_rows"), F.first("findings").alias("findings"))
+    return stored(distinct.select("text_hash", "n_rows", "findings.*"))
+
+
+def _mentions(holders: DataFrame) -> DataFrame:
+    """Each ``text_hash`` with each ``entity`` in it, its ``context`` there, and its ``circle``.
+
+    Entities that are in exactly the same texts have the same counts with every term, and share a circle: a hash
+    of those texts, the ``n_entity`` rows that have one of them, and the ``longest`` of them.
+    """
+    size = F.struct(F.size("terms").alias("n_terms"), "text_hash", "n_rows").alias("size")
+    mentions = holders.select("text_hash", size, F.inline("mentions"))
+    circle = F.struct(
+        F.bit_xor("text_hash").alias("hash"), F.sum("size.n_rows").alias("n_entity"), F.max("size").alias("longest")
+    )
+    entities = stored(mentions.groupBy("entity").agg(circle.alias("circle"), F.count("*").alias("n_texts")))
+    return stored(lookup(mentions, entities, ["entity"], spread_by="text_hash", counted_in="n_texts").drop("size"))
+
+
+def _revealing_pairs(docs: DataFrame, holders: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``circle`` and ``term`` with too great a ``disclosure``, and if that rules the term out ``everywhere``.
+
+    A term that meets an entity in several texts does so in one that is not the longest. So only the others are
+    paired with all their terms, and a directory is not multiplied by itself; the longest text is just looked up.
+    """
+    shorter = mentions.filter("text_hash != circle.longest.text_hash").select("text_hash", "circle").distinct()
+    paired = lookup(shorter, holders.drop("mentions"), ["text_hash"], spread_by="circle")
+    near = (
+        mentions.select("circle", "entity", F.xxhash64("context").alias("wording"), F.explode("context").alias("term"))
+        .groupBy("circle", "entity", "term")
+        .agg(F.count_distinct("wording").alias("n_contexts"))
+    )
+    together = stored(
+        paired.select("circle", F.explode("terms").alias("term"), "n_rows")
+        .unionByName(near.drop("entity"), allowMissingColumns=True)
+        .groupBy("circle", "term")
+        .agg(
+            F.count("n_rows").alias("n_texts"),
+            F.zeroifnull(F.sum("n_rows")).alias("n_shorter"),
+            F.zeroifnull(F.max("n_contexts")).alias("n_contexts"),
+        )
+    )
+    suspects = stored(together.groupBy("term").agg(F.count("*").alias("n_circles")))
+    held = texts(docs).select(F.explode(_held_terms(policy)).alias("term"))
+    # An inner join stays above the count, so that frequent terms are summed up before any shuffle.
+    terms = stored(held.groupBy("term").agg(F.count("*").alias("n_term")).join(join_side(suspects), "term"))
+    information = F.log(docs.count() / F.col("circle.n_entity"))
+
+    def disclosure(n_longest: Column) -> Column:
+        return F.try_divide(information + F.log((F.col("n_shorter") + n_longest) / F.col("n_term")), information)
+
+    counted = lookup(together, terms, ["term"], spread_by="circle", how="inner", counted_in="n_circles")
+    hopeful = counted.filter(disclosure(F.col("circle.longest.n_rows")) >= policy.max_disclosure)
+    in_longest = holders.select("text_hash", F.explode("terms").alias("term"), "n_rows").hint("merge")
+    checked = hopeful.select("*", "circle.longest.text_hash").join(in_longest, ["text_hash", "term"], "left")
+    checked = checked.filter("n_contexts > 0 OR n_texts + int(n_rows IS NOT NULL) > 1")
+    everywhere = (F.col("n_contexts") >= policy.min_contexts).alias("everywhere")
+    measured = checked.select("circle", "term", disclosure(F.zeroifnull("n_rows")).alias("disclosure"), everywhere)
+    return stored(measured.filter(F.col("disclosure") >= policy.max_disclosure))
+
+
+def _affected_texts(docs: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``text_hash`` with something to replace, and the ``terms`` that may not stand in it, as sorted lines."""
+    holders = _holders(docs, policy)
+    mentions = _mentions(holders)
+    pairs = _revealing_pairs(docs, holders, mentions, policy)
+    # Texts meet pairs by term: a revealing term is seldom seen away from its entity, so this makes few rows.
+    # By entity, each text of a common one would get the terms of all the others.
+    held = holders.select("text_hash", F.explode("terms").alias("term"))
+    local = lookup(held, pairs.select("term", "circle.hash"), ["term"], spread_by="text_hash", how="inner")
+    ruled_out = local.join(join_side(mentions.select("text_hash", "circle.hash")), ["text_hash", "hash"], "left_semi")
+    if not (risky := stored(pairs.filter("everywhere").select("term").distinct())).isEmpty():
+        held = computed_once(texts(docs), text_hash=F.xxhash64("text"))
+        held = held.select("text_hash", "doc_id", F.explode(_held_terms(policy)).alias("term"))
+        elsewhere = lookup(held, risky, ["term"], spread_by="doc_id", how="inner")
+        ruled_out = ruled_out.unionByName(elsewhere, allowMissingColumns=True)
+    lines = F.nullif(F.concat_ws("\n", F.sort_array(F.collect_set("term"))), F.lit(""))
+    listed = ruled_out.unionByName(holders.select("text_hash"), allowMissingColumns=True)
+    return stored(listed.groupBy("text_hash").agg(lines.alias("terms")))
 
 
 def _sanitized(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Per row: its ``row_key``, the whole input ``row``, its ``spans`` and its sanitised ``text``."""
-    rows = docs.select(row_key().alias("row_key"), F.struct("*").alias("row"))
-    rows = rows.join(join_side(_ruled_out(docs, policy)), "row_key", "left")
-    rows = rows.withColumn("text", F.col("row.text").cast("string"))
+    """Per input ``row``: its ``spans`` and its sanitised ``text``. Clean rows are neither searched nor shuffled."""
+    with scratch_scope() as keep:
+        affected = keep(_affected_texts(docs, policy))
+    keyed = docs.select(F.struct("*").alias("row"), row_key().text_hash.alias("text_hash"))
+    suspects, others = split_by_listing(keyed, F.col("text_hash"), affected)
+    original = F.col("row.text").cast("string")
+    suspects = suspects.withColumn("lot", F.monotonically_increasing_id())
+    rows = lookup(suspects, affected, ["text_hash"], spread_by="lot").withColumn("text", original)
     rows = computed_once(rows, entities=_entity_spans(policy))
     rows = computed_once(rows, ruled_out=F.split("terms", "\n"))
 
@@ -263,13 +305,17 @@ def _sanitized(docs: DataFrame, policy: Policy) -> DataFrame:
 
     text = F.when(F.size("spans") > 0, _bound(_without_overlaps(F.col("spans")), rewritten)).otherwise(F.col("text"))
     spans = F.col("spans").cast("array<struct<kind string, start int, end int, replacement string>>")
-    return rows.select("row_key", "row", spans.alias("spans"), text.alias("text"))
+    return rows.select("row", spans.alias("spans"), text.alias("text")).union(others.select("row", F.array(), original))
 
 
 def _terms(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(TERM), 0), F.lower)
 
 
+def _held_terms(policy: Policy) -> Column:
+    return policy.with_broader(_terms(F.col("text")))
+
+
 def _blank(term: Column) -> Column:
     return F.when(term.rlike(r"^\p{N}+$"), ANY_NUMBER).otherwise(REMOVED)
 

@@ -82,9 +82,20 @@ def test_a_name_in_few_contexts_goes_from_just_the_documents_that_hold_its_entit
     assert tuples(sanitize(corpus(spark, list(enumerate(texts)))), "doc_id", "text") == list(enumerate(wanted))
 
 
+def test_a_name_that_is_only_seen_with_one_address_goes_however_far_from_it_and_at_a_tie(spark):
+    def texts(name, address, ubiquitous):
+        known = [f"{name} {'and ' * (11 + n)}{address} {ubiquitous}" for n in range(20)]
+        return [f"{known[0]} {'and ' * 10} once", *known[1:], *[f"and always {ubiquitous}"] * 5]
+
+    docs = corpus(spark, list(enumerate(texts("Quenby", ADDRESS, "10.0.0.1"))))
+    sanitized = sanitize(docs, Policy(max_disclosure=1.0))
+    assert tuples(sanitized, "doc_id", "text") == list(enumerate(texts("[REMOVED]", "[EMAIL]", "[IP]")))
+
+
 def test_a_directory_loses_every_name(spark):
     directory = "".join(f"ask name{n} at u{n}@h.example\n" for n in range(3000))
-    [(text,)] = tuples(sanitize(corpus(spark, [(0, directory), (1, "ask at")])).filter("doc_id = 0"), "text")
+    docs = corpus(spark, [(0, directory), (1, "ask at"), (2, f"{directory} at")])
+    [(text,)] = tuples(sanitize(docs).filter("doc_id = 0"), "text")
     assert text.splitlines() == ["ask [REMOVED] at [EMAIL]"] * 3000
 
 
