@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -18,10 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from applytics.llm.arrays import from_binary, runs, to_binary
+from applytics.llm.corpus import stored
+from applytics.operators.joins import lookup
 from applytics.session import task_count
+from applytics.sources.scratch import release
 
 BUNDLE_BYTES = 6 << 20
 
+_ROW_OVERHEAD = 64
+
 Fields = Mapping[str, type]
 Entries = dict[str, np.ndarray]
 
@@ -35,10 +41,20 @@ class Bundles:
 
     @classmethod
     def deal(cls, texts: DataFrame, bundle_bytes: int = BUNDLE_BYTES) -> Bundles:
-        row_overhead = 64
-        total = texts.agg(F.sum(F.octet_length("text").cast("long") + row_overhead)).first()[0] or 0
-        count = max(task_count(texts.sparkSession), -(-total // bundle_bytes))
-        return cls(texts.withColumn("bundle", F.pmod(F.xxhash64("doc_id", "text"), count)), count)
+        """A hash of a row picks its bundle. Repeats of one row that would overfill it are dealt out and stored."""
+        lot, size = F.xxhash64("doc_id", "text"), F.octet_length("text").cast("long") + _ROW_OVERHEAD
+        lots = stored(texts.groupBy(lot.alias("lot")).agg(F.sum(size).alias("size"), F.count("*").alias("n_rows")))
+        is_heavy = (F.col("n_rows") > 1) & (F.col("size") > bundle_bytes)
+        total, n_heavy = lots.agg(F.zeroifnull(F.sum("size")), F.count_if(is_heavy)).first()
+        count, rows = max(task_count(texts.sparkSession), -(-total // bundle_bytes)), texts.withColumn("lot", lot)
+        if n_heavy:
+            heavy, rows = stored(lots.filter(is_heavy)), rows.withColumn("place", F.monotonically_increasing_id())
+            apart = partial(lookup, rows, heavy, ["lot"], spread_by="place", counted_in="n_rows")
+            # Stored, since every visit must find a row in the same bundle.
+            repeats = stored(apart(how="left_semi").withColumn("lot", F.xxhash64("place")))
+            rows = apart(how="left_anti").unionByName(repeats)
+        release(lots)
+        return cls(rows.select(*texts.columns, F.pmod("lot", count).alias("bundle")), count)
 
     def send(self, compose: Callable[[pa.Table], tuple[np.ndarray, Entries]], fields: Fields) -> DataFrame:
         """The messages of all bundles. ``compose`` turns a bundle's documents into entries and their buckets."""

@@ -4,11 +4,9 @@ A document's shingles are hashed into groups. The group counts make a point, an
 yields the pairs whose overlap bound reaches the threshold (see :mod:`applytics.llm.rtree`), and these
 pairs are verified on their shingles.
 
-No task could hold one tree over the corpus, so the groups also decide who shares a tree. Two similar
-sets differ in few shingles; with more groups than that, some group is the same in both. Each set
-therefore signs its fullest groups, and for every signature that others share it joins the neighbourhood
-of the least set that has it, the pivot. Linked sets always meet under some pivot, and the least such
-pivot owns the pair. Most documents share no signature and never move.
+No task could hold one tree over the corpus, so there is one per neighbourhood: the sets that share a pivot
+because they share a rare shingle (see :mod:`applytics.llm.prefixes`). Linked sets always meet under some pivot,
+and the least such pivot owns the pair. Most documents have no pivot and never move.
 
 Equal sets are joined as one. A neighbourhood beyond the size of a task is cut into slabs, and each pair
 of slabs gets its own tree. No tree can prune a crowd of very close copies, so those are first proven to be
@@ -19,7 +17,6 @@ Shingles count as equal if their 64-bit fingerprints are.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -28,13 +25,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from applytics.llm.arrays import from_lists, mix, offsets_of, owners, ranges, slices, to_lists
-from applytics.llm.bundles import BUNDLE_BYTES, Bundles, Entries, answer, bucket_of, least_holders, places_in
+from applytics.llm.arrays import from_lists, offsets_of, owners, slices
+from applytics.llm.bundles import BUNDLE_BYTES, Bundles, bucket_of
 from applytics.llm.cliques import clique_forest, find_cliques
 from applytics.llm.corpus import join_side, row_key, stored, texts
+from applytics.llm.prefixes import with_pivots
 from applytics.llm.rtree import CountTree, reaches
 from applytics.llm.shingles import ShingleSets
-from applytics.llm.words import text_chunks
 from applytics.operators.clusters import with_component
 from applytics.operators.joins import lookup
 from applytics.sources.scratch import scratch_scope
@@ -46,14 +43,9 @@ _SET_OVERHEAD = 1024
 _FEWEST_GROUPS, _MOST_DIMENSIONS, _SHINGLES_PER_DIMENSION = 8, 1024, 4
 _WORDS_AT_ONCE = 1 << 19
 
-_SIGNATURES = {"key": np.uint64, "holder": np.int64, "is_shared": np.bool_}
-_PIVOTS = {"key": np.uint64, "holder": np.int64}
-
 # A 128-bit digest of a set.
 _DIGEST = ["set_hash", "set_check"]
-_DESCRIBED = (
-    "doc_id long, text_hash long, n_shingles long, set_hash long, set_check long, pivots array<long>, text string"
-)
+_FOREST = "node long, other long, n_links long"
 
 
 def jaccard_classes(
@@ -103,10 +95,8 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, bundle_bytes
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
     with scratch_scope() as keep:
         bundles = Bundles.deal(texts(docs).withColumn("text_hash", row_key().text_hash), bundle_bytes)
-        join = _Join(shingle_words, Fraction(threshold).limit_denominator(1_000_000), bundles.count)
-        pivots = answer(bundles.send(join.signatures, _SIGNATURES), _SIGNATURES, _name_pivots, _PIVOTS)
-        rows = stored(bundles.receive(pivots, _PIVOTS, join.describe, _DESCRIBED))
-        rows = rows.withColumn("row_key", F.struct("doc_id", "text_hash"))
+        least = Fraction(threshold).limit_denominator(1_000_000)
+        rows = with_pivots(bundles, shingle_words, least).withColumn("row_key", F.struct("doc_id", "text_hash"))
 
         order = F.struct(F.col("row_key.doc_id").isNull().alias("lacks_id"), "row_key")
         sets = stored(
@@ -120,9 +110,9 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, bundle_bytes
             .filter((F.col("n_rows") > 1) | F.col("text").isNotNull())
             .withColumn("node", F.monotonically_increasing_id())
         )
-        cliques = find_cliques(_crowded(sets, slab_bytes), shingle_words, join.threshold)
+        cliques = find_cliques(_crowded(sets, slab_bytes), shingle_words, least)
         trees = _tiles(sets, cliques, slab_bytes).groupBy("pivot", "low_slab", "high_slab")
-        linked = trees.applyInArrow(lambda tile: join.link(tile), "node long, other long, n_links long")
+        linked = trees.applyInArrow(lambda tile: _link(tile, shingle_words, least), _FOREST)
         forest = stored(linked.unionByName(clique_forest(cliques)))
 
         described = rows.select("row_key", "n_shingles", *_DIGEST)
@@ -196,14 +186,6 @@ def _set_classes(sets: DataFrame, forest: DataFrame) -> DataFrame:
     )
 
 
-def _name_pivots(_: int, signatures: Entries) -> tuple[np.ndarray, Entries]:
-    """Tell every sender of a signature that several sets have which of them is the least."""
-    numbers, first, is_shared = least_holders(signatures["key"], signatures["holder"])
-    is_shared[numbers[signatures["is_shared"]]] = True
-    shared = np.flatnonzero(is_shared[numbers])
-    return shared, {name: signatures[name][first[numbers[shared]]] for name in _PIVOTS}
-
-
 def _count_vectors(sets: ShingleSets) -> np.ndarray:
     width = int(np.clip(sets.sizes.mean() // _SHINGLES_PER_DIMENSION, _FEWEST_GROUPS, _MOST_DIMENSIONS))
     cells = sets.row * width + bucket_of(sets.tokens, width).astype(np.int64)
@@ -228,102 +210,29 @@ class _Bitmaps:
         return overlaps
 
 
-@dataclass(frozen=True)
-class _Join:
-    """The work inside tasks: two visits to each bundle, and one to each tile."""
-
-    shingle_words: int
-    threshold: Fraction
-    n_buckets: int
-
-    def signatures(self, docs: pa.Table) -> tuple[np.ndarray, Entries]:
-        found = []
-        for chunk in text_chunks([docs]):
-            sets = ShingleSets(chunk["text"], self.shingle_words)
-            row, keys = self._sign(sets)
-            found.append((keys, sets.digest()[row]))
-        keys, holders = map(np.concatenate, zip(*found))
-        _, first, is_shared = least_holders(keys, holders)
-        entries = {"key": keys[first], "holder": holders[first], "is_shared": is_shared}
-        return bucket_of(keys[first], self.n_buckets), entries
-
-    def describe(self, docs: pa.Table, pivots: Entries) -> pa.Table:
-        """Each row's set digest and pivots. Only a row with pivots takes its text along."""
-        described = []
-        for chunk in text_chunks([docs]):
-            sets = ShingleSets(chunk["text"], self.shingle_words)
-            row, keys = self._sign(sets)
-            reply = places_in(pivots["key"], keys)
-            joined = pd.DataFrame({"row": row[reply >= 0], "pivot": pivots["holder"][reply[reply >= 0]]})
-            joined = joined.drop_duplicates().sort_values(["row", "pivot"])
-            n_pivots = np.bincount(joined["row"], minlength=len(chunk))
-            columns = {
-                "doc_id": chunk["doc_id"],
-                "text_hash": chunk["text_hash"],
-                "n_shingles": sets.sizes,
-                "set_hash": sets.digest(),
-                "set_check": sets.digest(seed=1),
-                "pivots": to_lists(joined["pivot"].to_numpy(), n_pivots),
-                "text": chunk["text"].take(pa.array(np.arange(len(chunk)), mask=n_pivots == 0)),
-            }
-            described.append(pa.table(columns))
-        return pa.concat_tables(described)
-
-    def link(self, tile: pa.Table) -> pa.Table:
-        """Per linked set of a tile: the root of its tree in a spanning forest, and the rows that it links with."""
-        sets, n_rows = ShingleSets(tile["text"], self.shingle_words), tile["n_rows"].to_numpy()
-        shingles = _Bitmaps(sets.row, sets.tokens, len(tile))
-        pivots, n_pivots = from_lists(tile["pivots"])
-        is_lesser = pivots < tile["pivot"][0].as_py()
-        lesser_pivots = _Bitmaps(owners(n_pivots)[is_lesser], pivots[is_lesser], len(tile))
-        low_slab, high_slab = tile["low_slab"][0].as_py(), tile["high_slab"][0].as_py()
-        tree = CountTree(_count_vectors(sets), None if low_slab == high_slab else tile["slab"].to_numpy() == low_slab)
-        clique, has_clique = tile["clique"].fill_null(0).to_numpy(), tile["clique"].is_valid().to_numpy()
-
-        roots, n_links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
-        for left, right in tree.candidate_pairs(self.threshold):
-            is_proven = has_clique[left] & has_clique[right] & (clique[left] == clique[right])
-            is_ours = ~is_proven & (lesser_pivots.overlaps(left, right) == 0)
-            left, right = left[is_ours], right[is_ours]
-            linked = reaches(shingles.overlaps(left, right), sets.sizes[left] + sets.sizes[right], self.threshold)
-            left, right = left[linked], right[linked]
-            np.add.at(n_links, left, n_rows[right])
-            np.add.at(n_links, right, n_rows[left])
-            roots = _united(roots, left, right)
-        nodes = tile["node"].to_numpy()
-        return pa.table({"node": nodes, "other": nodes[roots], "n_links": n_links}).filter(n_links > 0)
-
-    def _sign(self, sets: ShingleSets) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and their signatures. A pair meets under the number of groups that its larger set calls for."""
-        t = self.threshold
-        greatest_partner = sets.sizes * t.denominator // t.numerator
-        # A partner differs from a set in at most this many shingles, and so in at most this many groups.
-        n_differing = greatest_partner - sets.sizes
-        n_groups, most_groups = self._groups_for(sets.sizes), self._groups_for(greatest_partner)
-        signed = [_fullest_groups(sets, n_groups, n_differing + 1)]
-        while (n_groups := np.where(n_groups < most_groups, 2 * n_groups, 0)).any():
-            signed.append(_fullest_groups(sets, n_groups, n_differing + 1))
-        return tuple(map(np.concatenate, zip(*signed)))
-
-    def _groups_for(self, sizes: np.ndarray) -> np.ndarray:
-        """A power of two well above the number of shingles in which a set can differ from a smaller partner."""
-        t = self.threshold
-        n_differing = 2 * sizes * (t.denominator - t.numerator) // (t.denominator + t.numerator)
-        _, exponents = np.frexp(np.maximum(n_differing * 5 // 4 + 1, _FEWEST_GROUPS - 1))
-        return np.where(sizes > 0, 1 << exponents.astype(np.int64), 0)
-
-
-def _fullest_groups(sets: ShingleSets, n_groups: np.ndarray, n_wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and the signatures of their first groups, in an order that all sets agree on: fullest, then lowest."""
-    first_cell, takes_part = offsets_of(n_groups), n_groups[sets.row] > 0
-    row, tokens = sets.row[takes_part], sets.tokens[takes_part]
-    cells = first_cell[row] + (tokens.view(np.int64) & (n_groups[row] - 1))
-    counts, cell_row, group = np.bincount(cells, minlength=first_cell[-1]), owners(n_groups), ranges(0, n_groups)
-    signatures = mix(n_groups[cell_row] + group)
-    np.add.at(signatures, cells, tokens)
-    order = np.argsort(cell_row * (counts.max(initial=0) + 1) - counts, kind="stable")
-    chosen = order[group < n_wanted[cell_row]]
-    return cell_row[chosen], signatures[chosen]
+def _link(tile: pa.Table, shingle_words: int, threshold: Fraction) -> pa.Table:
+    """Per linked set of a tile: the root of its tree in a spanning forest, and the rows that it links with."""
+    sets, n_rows = ShingleSets(tile["text"], shingle_words), tile["n_rows"].to_numpy()
+    shingles = _Bitmaps(sets.row, sets.tokens, len(tile))
+    pivots, n_pivots = from_lists(tile["pivots"])
+    is_lesser = pivots < tile["pivot"][0].as_py()
+    lesser_pivots = _Bitmaps(owners(n_pivots)[is_lesser], pivots[is_lesser], len(tile))
+    low_slab, high_slab = tile["low_slab"][0].as_py(), tile["high_slab"][0].as_py()
+    tree = CountTree(_count_vectors(sets), None if low_slab == high_slab else tile["slab"].to_numpy() == low_slab)
+    clique, has_clique = tile["clique"].fill_null(0).to_numpy(), tile["clique"].is_valid().to_numpy()
+
+    roots, n_links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
+    for left, right in tree.candidate_pairs(threshold):
+        is_proven = has_clique[left] & has_clique[right] & (clique[left] == clique[right])
+        is_ours = ~is_proven & (lesser_pivots.overlaps(left, right) == 0)
+        left, right = left[is_ours], right[is_ours]
+        linked = reaches(shingles.overlaps(left, right), sets.sizes[left] + sets.sizes[right], threshold)
+        left, right = left[linked], right[linked]
+        np.add.at(n_links, left, n_rows[right])
+        np.add.at(n_links, right, n_rows[left])
+        roots = _united(roots, left, right)
+    nodes = tile["node"].to_numpy()
+    return pa.table({"node": nodes, "other": nodes[roots], "n_links": n_links}).filter(n_links > 0)
 
 
 def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -7,8 +7,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from applytics.llm.bundles import Bundles
 from applytics.llm.cliques import find_cliques
 from applytics.llm.jaccard import drop_near_duplicates, jaccard_classes
+from applytics.llm.prefixes import with_pivots
 from applytics.llm.rtree import CountTree
 from tests.llm import brute
 from tests.llm.corpora import corpus, in_order, odd_rows, prose
@@ -90,6 +92,22 @@ def test_hot_groups_of_exact_and_near_copies_without_broadcasts(spark, as_if_lar
     assert tuples(result) == in_order(brute.jaccard_classes(rows, 5, 0.8))
 
 
+@pytest.mark.parametrize("own_words", [100, 14])
+def test_a_shared_footer_sends_no_unlinked_document_to_a_tree(spark, own_words):
+    rows = [(n, f"{prose(own_words, n, 10**9)} {prose(100, 'footer')}") for n in range(1500)]
+    rows += [(1500, f"so {rows[7][1]}")]
+    bundles = Bundles.deal(corpus(spark, rows).selectExpr("doc_id", "text", "xxhash64(text) AS text_hash"))
+    described = with_pivots(bundles, 5, Fraction(4, 5))
+    assert tuples(described.filter("size(pivots) > 0"), "doc_id") == [(7,), (1500,)]
+
+
+def test_repeats_of_one_row_are_spread_over_the_bundles(spark):
+    rows = [*[(None, prose(50, "same"))] * 300, *((n, f"{prose(50, n % 9 or 'same')} {n}") for n in range(30))]
+    docs = corpus(spark, rows).select("doc_id", "text")
+    assert max(tuples(Bundles.deal(docs, 10_000).rows.groupBy("bundle").count(), "count")) < (60,)
+    assert tuples(jaccard_classes(docs, bundle_bytes=10_000)) == in_order(brute.jaccard_classes(rows, 5, 0.8))
+
+
 def test_odd_rows_ties_and_letter_case(spark):
     words = prose(23, "tie").split()
     tied = [(10, " ".join(words)), (11, " ".join(words[:20]).upper()), (12, "É x"), (13, "é x"), (14, "é\tX")]
