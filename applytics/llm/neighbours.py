@@ -6,36 +6,42 @@ circle are compared with each other, and every node keeps the nearest of those p
 a beam of the nearest nodes seen, and expands its best unexpanded ones until none is left.
 
 Both work on blocks of nodes or queries. A block fetches each vector that it needs once, by a join, and its size
-bounds what a task holds. Vectors travel in half precision, and results are scored exactly.
+bounds what a task holds. All comparisons are made in double precision, and a *score* is the cosine less one, so
+that it keeps its digits where vectors nearly coincide. Only a vector that has no neighbour near enough for rounding
+to matter travels in half precision. Results are scored on the original vectors.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from applytics.llm.arrays import from_binary, from_lists, owners, padded, ranges, runs, slices, to_binary, to_lists
 from applytics.llm.bundles import places_in
-from applytics.llm.corpus import stored
+from applytics.llm.corpus import join_side, stored
 from applytics.operators import running
 from applytics.operators.joins import lookup
 from applytics.operators.rows import least_per_key
-from applytics.session import task_count
 from applytics.sources.scratch import release
 
-# The most vector components that a block may need.
-BLOCK_COMPONENTS = 1 << 25
+log = logging.getLogger(__name__)
+
+# The most vector components that a block may need, and the most circles that it may have.
+BLOCK_COMPONENTS, BLOCK_CIRCLES = 1 << 24, 10_000
 
 _SCORES_AT_ONCE = 1 << 19
 _PROPOSALS_PER_CIRCLE = 4
 _RANDOM_ENTRIES = 8
-_UNKNOWN = -2.0
+_UNKNOWN = -3.0
 
 _LINKS = "node long, neighbours array<long>, scores array<float>, is_fresh array<boolean>"
+_PROPOSALS = "node long, neighbours binary, scores binary"
 _BEAMS = "query_id long, code binary, nodes array<long>, scores array<float>, is_open array<boolean>"
 
 
@@ -43,11 +49,12 @@ _BEAMS = "query_id long, code binary, nodes array<long>, scores array<float>, is
 class NeighbourGraph:
     """An index of stored tables.
 
-    ``points`` has one ``node`` per distinct ``vector``, with its half-precision ``code``. ``members`` gives the
-    node of every ``vec_id``, and ``links`` the ``neighbours`` of every node, nearest first.
+    ``points`` has one ``node`` per distinct ``vector``, and ``codes`` the ``code`` that it travels as. ``members``
+    gives the node of every ``vec_id``, and ``links`` the ``neighbours`` of every node, nearest first.
     """
 
     points: DataFrame
+    codes: DataFrame
     members: DataFrame
     links: DataFrame
     n_nodes: int
@@ -55,32 +62,50 @@ class NeighbourGraph:
     degree: int
 
 
-def build_graph(vectors: DataFrame, degree: int = 48, *, max_passes: int = 12, settled: float = 0.15) -> NeighbourGraph:
+def build_graph(
+    vectors: DataFrame, degree: int = 48, *, max_passes: int = 12, settled: float = 0.15, exact_within: float = 1e-3
+) -> NeighbourGraph:
     """Index every usable row of ``vectors`` (``vec_id``, ``embedding``), with ``degree`` neighbours each.
 
     The descent ends after ``max_passes``, or once a pass replaces less than the share ``settled`` of the links.
+    A vector travels unrounded once it has a neighbour within the cosine distance ``exact_within``; from 2 on, all do.
 
     Rows with a null id take no part, nor do vectors that are null, empty or zero or hold a null or non-finite
-    component. Shorter vectors count as filled up with zeros. An id that repeats is indexed once, with its least
-    vector. Equal vectors share a node, however many there are. Other columns are ignored.
+    component. Shorter vectors count as filled up with zeros: they travel as they are, but tasks hold them all at the
+    length of the longest, so one very long vector makes every block smaller. An id that repeats is indexed once,
+    with its least vector. Equal vectors share a node, however many there are. Other columns are ignored.
     """
     usable = stored(_usable(vectors))
     distinct = stored(usable.groupBy("vector").agg(F.min("vec_id").alias("first_id")))
     n_nodes, dimension = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     numbered = running.with_running(distinct, [], ["first_id"], node=running.total(F.lit(1)))
-    points = stored(numbered.select("node", "vector", _code(dimension).alias("code")))
-    members = stored(lookup(usable, points.select("vector", "node"), ["vector"], spread_by="vec_id").drop("vector"))
+    coded = stored(numbered.select("node", "vector", _code(np.float16).alias("rounded"), _code().alias("exact")))
+    points = coded.select("node", "vector")
+    members = stored(lookup(usable, points, ["vector"], spread_by="vec_id").drop("vector"))
     release(usable, distinct)
 
     neighbours = F.array_remove(_random_nodes("node", degree, n_nodes), F.col("node"))
     links = points.select("node", neighbours.alias("neighbours")).withColumns(_unscored("neighbours", "is_fresh"))
-    n_blocks = _n_blocks(points, n_nodes * 2 * degree * dimension)
+    # Rounded vectors are never rated nearer than this, which is near enough for both to travel unrounded next time.
+    ceiling = -exact_within / 2
+
+    def graph_of(links: DataFrame) -> NeighbourGraph:
+        has_twin = F.greatest(F.get("scores", 0), F.lit(-2)) >= -exact_within
+        to_beat = F.coalesce(F.get("scores", degree - 1), F.lit(_UNKNOWN)).cast("float").alias("to_beat")
+        twins, others = stored(links.filter(has_twin).select("node", to_beat)), links.filter(~has_twin)
+        exact = coded.select("node", F.col("exact").alias("code")).join(join_side(twins), "node")
+        codes = stored(exact.union(coded.select("node", "rounded").join(others.select("node", to_beat), "node")))
+        release(twins)
+        return NeighbourGraph(points, codes, members, links, n_nodes, dimension, degree)
+
+    graph = graph_of(links)
     for _ in range(max_passes):
-        links, outdated = stored(_descend(links, points, degree, dimension, n_blocks)), links
-        release(outdated)
-        if _n_flagged(links, "is_fresh") <= settled * n_nodes * degree:
-            break
-    return NeighbourGraph(points, members, links, n_nodes, dimension, degree)
+        graph, outdated = graph_of(_descend(graph, ceiling)), graph
+        release(outdated.links, outdated.codes)
+        if _n_flagged(graph.links, "is_fresh") <= settled * n_nodes * degree:
+            return graph
+    log.warning("the neighbour graph had not settled after %d passes", max_passes)
+    return graph
 
 
 def search(graph: NeighbourGraph, queries: DataFrame, k: int = 5, *, beam: int = 96) -> DataFrame:
@@ -93,19 +118,19 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 5, *, beam: int =
     """
     beam = max(beam, k + 1)
     asked = stored(_usable(queries).withColumnRenamed("vec_id", "query_id"))
-    circles = stored(_circles(graph.links, graph.degree).drop("is_fresh"))
+    circles = stored(_circles(graph.links, graph.degree).select("node", "members"))
 
     # A query that is itself in the index enters the graph there, and at a few random nodes like any other.
     random_entries = _random_nodes("query_id", beam if graph.n_nodes <= beam else _RANDOM_ENTRIES, graph.n_nodes)
     entries = F.array_union(F.array_compact(F.array("node")), random_entries)
     beams = stored(
-        lookup(asked, graph.points.select("vector", "node"), ["vector"], spread_by="query_id")
-        .select("query_id", _code(graph.dimension).alias("code"), entries.alias("nodes"))
+        lookup(asked, graph.points, ["vector"], spread_by="query_id")
+        .select("query_id", _code(dimension=graph.dimension).alias("code"), entries.alias("nodes"))
         .withColumns(_unscored("nodes", "is_open"))
     )
     is_active = F.array_contains("is_open", True)
     while n_open := _n_flagged(beams, "is_open"):
-        n_blocks = _n_blocks(beams, n_open * 2 * graph.degree * graph.dimension)
+        n_blocks = _n_blocks(graph, n_open)
         advanced = _advance(beams.filter(is_active), circles, graph, beam, n_blocks)
         beams, outdated = stored(advanced.unionByName(beams.filter(~is_active))), beams
         release(outdated)
@@ -113,7 +138,7 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 5, *, beam: int =
 
     # Only the least ids of a node can be among the nearest.
     least_ids = least_per_key(graph.members, ["node"], ["vec_id"], k + 1).groupBy("node")
-    named = stored(graph.points.drop("code").join(least_ids.agg(F.collect_list("vec_id").alias("vec_ids")), "node"))
+    named = stored(least_ids.agg(F.collect_list("vec_id").alias("vec_ids")).join(graph.points, "node"))
     found = beams.join(asked, "query_id").selectExpr("query_id", "vector AS query", "explode(nodes) AS node")
     scored = (
         lookup(found, named, ["node"], spread_by="query_id", how="inner")
@@ -143,15 +168,18 @@ def _cosine(left: Column, right: Column) -> Column:
     return _dot(left, right) / (F.sqrt(_dot(left, left)) * F.sqrt(_dot(right, right)))
 
 
-def _code(dimension: int) -> Column:
+def _code(precision: type = np.float64, dimension: int | None = None) -> Column:
+    """The size of a component in one byte, then the components of the ``vector`` scaled to length one."""
+
     @F.arrow_udf("binary")
-    def unit_halves(vectors: pa.Array) -> pa.Array:
-        matrix = padded(*from_lists(vectors), dimension, 0)
-        units = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo(float).tiny)
-        return to_binary(units.astype(np.float16).ravel(), np.full(len(units), dimension))
+    def unit_vectors(vectors: pa.Array) -> pa.Array:
+        components, sizes = from_lists(vectors)
+        squares = np.maximum(np.bincount(owners(sizes), components**2, len(sizes)), np.finfo(float).tiny)
+        return to_binary((components / np.sqrt(squares).repeat(sizes)).astype(precision), sizes)
 
     # Components of a query beyond the index's dimension change no order.
-    return unit_halves(F.slice("vector", 1, dimension))
+    vector = F.slice("vector", 1, dimension) if dimension else F.col("vector")
+    return F.concat(F.lit(bytes([np.dtype(precision).itemsize])), unit_vectors(vector))
 
 
 def _random_nodes(seed: str, count: int, n_nodes: int) -> Column:
@@ -172,8 +200,12 @@ def _n_flagged(rows: DataFrame, flags: str) -> int:
     return rows.agg(F.sum(F.size(F.array_remove(flags, False)))).first()[0] or 0
 
 
-def _n_blocks(rows: DataFrame, n_components: int) -> int:
-    return max(2 * task_count(rows.sparkSession), -(-n_components // BLOCK_COMPONENTS))
+def _n_blocks(graph: NeighbourGraph, n_circles: int) -> int:
+    """As few as fill the cores and fit in memory, since every further block fetches many vectors once more."""
+    fits_whole = graph.n_nodes * graph.dimension <= BLOCK_COMPONENTS
+    n_components = 0 if fits_whole else n_circles * 2 * graph.degree * graph.dimension
+    cores = graph.links.sparkSession.sparkContext.defaultParallelism
+    return max(cores, -(-n_components // BLOCK_COMPONENTS), -(-n_circles // BLOCK_CIRCLES))
 
 
 def _in_blocks(rows: DataFrame, key: str, n_blocks: int) -> DataFrame:
@@ -183,7 +215,8 @@ def _in_blocks(rows: DataFrame, key: str, n_blocks: int) -> DataFrame:
 def _circles(links: DataFrame, degree: int) -> DataFrame:
     """Per node, its ``members``: itself, its neighbours and the nearest ``degree`` nodes whose neighbour it is.
 
-    Spark applies that limit in every task before the shuffle, so a hub does not gather all that point to it.
+    Spark applies that limit in every task before the shuffle, so a hub does not gather all that point to it. Circles
+    with the same ``locality``, a min-hash of those nodes, overlap, and there are at most ``degree`` + 1 of them.
     """
     edges = links.select(F.col("node").alias("source"), F.inline(F.arrays_zip("neighbours", "scores", "is_fresh")))
     nearest = least_per_key(edges, ["neighbours"], [F.desc("scores"), "source"], degree)
@@ -201,6 +234,7 @@ def _circles(links: DataFrame, degree: int) -> DataFrame:
             F.concat(
                 F.lit([False]), "is_fresh", F.transform("others", lambda other: F.array_contains("fresh", other))
             ).alias("is_fresh"),
+            F.least(F.hash("node"), F.array_min(F.transform("sources", lambda node: F.hash(node)))).alias("locality"),
         )
     )
 
@@ -210,23 +244,26 @@ def _fetch(circles: DataFrame, per_node: DataFrame) -> DataFrame:
     return circles.select("block", F.explode("members").alias("node")).distinct().join(per_node, "node")
 
 
-def _descend(links: DataFrame, points: DataFrame, degree: int, dimension: int, n_blocks: int) -> DataFrame:
-    """One pass of NN-descent."""
-    circles = _in_blocks(_circles(links, degree), "node", n_blocks).filter(F.array_contains("is_fresh", True))
-    to_beat = links.select("node", F.coalesce(F.get("scores", degree - 1), F.lit(_UNKNOWN)).alias("to_beat"))
-    fetched = _fetch(circles, points.select("node", "code").join(to_beat, "node"))
+def _descend(graph: NeighbourGraph, ceiling: float) -> DataFrame:
+    """The links after one pass of NN-descent."""
+    degree, dimension, n_blocks = graph.degree, graph.dimension, _n_blocks(graph, graph.n_nodes)
+    active = _circles(graph.links, degree).filter(F.array_contains("is_fresh", True))
+    circles = stored(_in_blocks(active, "locality", n_blocks).select("block", "members", "is_fresh"))
+    # Twice a block's share of the places that a node has to fill.
+    per_node = max(2 * _PROPOSALS_PER_CIRCLE, 2 * degree // n_blocks)
     proposals = (
-        circles.drop("node")
-        .groupBy("block")
-        .cogroup(fetched.withColumnRenamed("block", "fetched_for").groupBy("fetched_for"))
-        .applyInArrow(lambda own, known: _propose(own, known, dimension), "node long, neighbours binary, scores binary")
+        circles.groupBy("block")
+        .cogroup(_fetch(circles, graph.codes).withColumnRenamed("block", "fetched_for").groupBy("fetched_for"))
+        .applyInArrow(lambda own, known: _propose(own, known, dimension, ceiling, per_node), _PROPOSALS)
     )
-    return (
-        _in_blocks(links, "node", n_blocks)
+    links = stored(
+        _in_blocks(graph.links, "node", 2 * n_blocks)
         .groupBy("block")
-        .cogroup(_in_blocks(proposals, "node", n_blocks).groupBy("block"))
+        .cogroup(_in_blocks(proposals, "node", 2 * n_blocks).groupBy("block"))
         .applyInArrow(lambda own, proposed: _adopt(own, proposed, degree), _LINKS)
     )
+    release(circles)
+    return links
 
 
 def _advance(beams: DataFrame, circles: DataFrame, graph: NeighbourGraph, width: int, n_blocks: int) -> DataFrame:
@@ -234,7 +271,7 @@ def _advance(beams: DataFrame, circles: DataFrame, graph: NeighbourGraph, width:
     beams, dimension = _in_blocks(beams, "query_id", n_blocks), graph.dimension
     open_nodes = F.filter("nodes", lambda _, place: F.get("is_open", place))
     reached = beams.select("block", F.explode(open_nodes).alias("node")).distinct().join(circles, "node")
-    fetched = reached.unionByName(_fetch(reached, graph.points.select("node", "code")), allowMissingColumns=True)
+    fetched = reached.unionByName(_fetch(reached, graph.codes.select("node", "code")), allowMissingColumns=True)
     return (
         beams.groupBy("block")
         .cogroup(fetched.withColumnsRenamed({"block": "fetched_for", "code": "node_code"}).groupBy("fetched_for"))
@@ -242,46 +279,45 @@ def _advance(beams: DataFrame, circles: DataFrame, graph: NeighbourGraph, width:
     )
 
 
-def _vectors(codes: pa.ChunkedArray, dimension: int) -> np.ndarray:
-    """Rounding changes a code's length more than its direction, so it is scaled to length one again."""
-    vectors = from_binary(codes, np.float16)[0].reshape(-1, dimension).astype(np.float32)
-    vectors /= np.sqrt(np.maximum(np.einsum("ij,ij->i", vectors, vectors), np.finfo(np.float32).tiny))[:, None]
-    return vectors
+def _vectors(codes: pa.ChunkedArray, dimension: int) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors and which of them were rounded. That changes a length more than a direction, so it is reset."""
+    data, sizes = from_binary(codes)
+    vectors, widths = np.zeros((len(codes), dimension)), data[np.cumsum(sizes) - sizes]
+    for width in np.unique(widths):
+        components = pc.binary_replace_slice(codes.filter(widths == width), 0, 1, b"")
+        vectors[widths == width] = padded(*from_binary(components, f"f{width}"), dimension, 0)
+    vectors /= np.sqrt(np.maximum(np.einsum("ij,ij->i", vectors, vectors), np.finfo(float).tiny))[:, None]
+    return vectors, widths < 8
 
 
-def _propose(circles: pa.Table, known: pa.Table, dimension: int) -> pa.Table:
+def _propose(circles: pa.Table, known: pa.Table, dimension: int, ceiling: float, per_node: int) -> pa.Table:
     """The local join. Each member is proposed the nearest others of its circle that beat its worst neighbour.
 
     Two members that were both in the circle before have been compared already.
     """
-    nodes, vectors = known["node"].to_numpy(), _vectors(known["code"], dimension)
-    to_beat = known["to_beat"].to_numpy().astype(np.float32)
+    nodes, to_beat = known["node"].to_numpy(), known["to_beat"].to_numpy()
+    vectors, is_rounded = _vectors(known["code"], dimension)
     flat, sizes = from_lists(circles["members"])
     width = max(sizes.max(), _PROPOSALS_PER_CIRCLE)
-    members = padded(places_in(nodes, flat), sizes, width, -1)
+    members = padded(places_in(nodes, flat).astype(np.int32), sizes, width, -1)
     is_fresh = padded(*from_lists(circles["is_fresh"]), width, False)
-    pairs, found_scores = [], []
+    found = []
     for part in slices(np.full(len(members), width * width), _SCORES_AT_ONCE):
         own, is_old = members[part], ~is_fresh[part]
-        scores = vectors[own] @ vectors[own].transpose(0, 2, 1)
+        scores = ((held := vectors[own]) @ held.transpose(0, 2, 1) - 1).astype(np.float32)
         is_void = is_old[:, :, None] & is_old[:, None, :] | (own < 0)[:, None, :] | np.eye(width, dtype=bool)
         np.putmask(scores, is_void, _UNKNOWN)
         rows, bar = scores.reshape(-1, width), np.where(own < 0, np.inf, to_beat[own]).ravel()
         for _ in range(_PROPOSALS_PER_CIRCLE):
             best = rows.argmax(axis=1)
             better = np.flatnonzero(rows[np.arange(len(rows)), best] > bar)
-            pairs.append(own.ravel()[better] << 32 | own[better // width, best[better]])
-            found_scores.append(rows[better, best[better]])
+            found.append((own.ravel()[better], own[better // width, best[better]], rows[better, best[better]]))
             rows[better, best[better]] = _UNKNOWN
-    pairs, first = np.unique(np.concatenate(pairs), return_index=True)
-    starts, counts = runs(pairs >> 32)
-    return pa.table(
-        {
-            "node": nodes[pairs[starts] >> 32],
-            "neighbours": to_binary(nodes[pairs & 0xFFFFFFFF], counts),
-            "scores": to_binary(np.concatenate(found_scores)[first], counts),
-        }
-    )
+    receivers, others, scores = map(np.concatenate, zip(*found))
+    np.minimum(scores, ceiling, out=scores, where=is_rounded[receivers] | is_rounded[others])
+    kept, counts = _nearest_distinct(receivers, others, scores, len(nodes), per_node)
+    columns = {"neighbours": to_binary(nodes[others[kept]], counts), "scores": to_binary(scores[kept], counts)}
+    return pa.table({"node": nodes, **columns}).filter(counts > 0)
 
 
 def _adopt(links: pa.Table, proposed: pa.Table, degree: int) -> pa.Table:
@@ -298,20 +334,21 @@ def _adopt(links: pa.Table, proposed: pa.Table, degree: int) -> pa.Table:
 def _expand(beams: pa.Table, known: pa.Table, width: int, dimension: int) -> pa.Table:
     """Score the circles of each beam's open nodes, and keep the nearest nodes; the newcomers are open."""
     circles, points = known.filter(known["members"].is_valid()), known.filter(known["node_code"].is_valid())
-    vectors, (members, sizes) = _vectors(points["node_code"], dimension), from_lists(circles["members"])
+    (vectors, _), (members, sizes) = _vectors(points["node_code"], dimension), from_lists(circles["members"])
     member_points, first_member = places_in(points["node"].to_numpy(), members), np.cumsum(sizes) - sizes
     (nodes, n_nodes), (scores, _), (is_open, _) = (from_lists(beams[name]) for name in ("nodes", "scores", "is_open"))
     circle_of, borders = places_in(circles["node"].to_numpy(), nodes), np.cumsum(n_nodes)[:-1]
 
     columns = {"nodes": [], "scores": [], "is_open": []}
-    for query, own in zip(_vectors(beams["code"], dimension), np.split(np.arange(len(nodes)), borders)):
+    for query, own in zip(_vectors(beams["code"], dimension)[0], np.split(np.arange(len(nodes)), borders)):
         opened = circle_of[own[is_open[own]]]
         reached = ranges(first_member[opened], sizes[opened])
         own_scores = scores[own]
         # A node is the first member of its own circle, which gives an entry node its score.
-        own_scores[is_open[own]] = np.einsum("ij,j->i", vectors[member_points[first_member[opened]]], query)
+        own_scores[is_open[own]] = np.einsum("ij,j->i", vectors[member_points[first_member[opened]]], query) - 1
         all_nodes = np.concatenate([nodes[own], members[reached]])
-        all_scores = np.concatenate([own_scores, np.einsum("ij,j->i", vectors[member_points[reached]], query)])
+        new_scores = np.einsum("ij,j->i", vectors[member_points[reached]], query) - 1
+        all_scores = np.concatenate([own_scores, new_scores], dtype=np.float32)
         kept, _ = _nearest_distinct(np.zeros_like(all_nodes), all_nodes, all_scores, 1, width)
         for values, part in zip(columns.values(), (all_nodes[kept], all_scores[kept], kept >= len(own))):
             values.append(part)
@@ -323,9 +360,13 @@ def _nearest_distinct(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The entries of each row's best ``limit`` different nodes, best and then least first, and how many each has.
 
-    Of a node's repeated entries the first counts.
+    Of a node's repeated entries the best counts, and of equal ones the first.
     """
-    _, entries = np.unique(rows * (nodes.max(initial=0) + 1) + nodes, return_index=True)
-    entries = entries[np.argsort(rows[entries] * 4.0 - scores[entries], kind="stable")]
+    # The bits of a positive float rise with it, so a row and a distance make one integer to sort by.
+    distances = np.abs(np.minimum(scores, 0)).view(np.int32)
+    pairs = rows.astype(np.int64) * (nodes.max(initial=0) + 1) + nodes
+    order = np.argsort(pairs)
+    entries = np.minimum.reduceat(distances[order].astype(np.int64) << 32 | order, runs(pairs[order])[0]) & 0xFFFFFFFF
+    entries = entries[np.argsort(rows[entries].astype(np.int64) << 32 | distances[entries], kind="stable")]
     counts = np.bincount(rows[entries], minlength=n_rows)
     return entries[ranges(0, counts) < limit], np.minimum(counts, limit)
