@@ -1,13 +1,17 @@
 """Sharding a corpus so that linked documents stay together, by balanced label propagation in native Spark.
 
-Linked documents start in random shards. In each pass every one of them looks for the shard that holds most of
-its neighbours. Of two neighbours only one may move, so every move takes links out of the cut. Moves are granted
-by gain under quotas: opposite flows between two shards cancel, and a surplus must fit into the target's free
-capacity. At the end, documents without links fill all shards up to the same level.
+Each linked document follows the least id among itself and its neighbours, and those that follow the same one, such
+as the copies of a text, start together: these groups are laid end to end and cut into equal parts, so only a group
+on a cut starts apart. Then, in each pass, every document looks for the shard that holds most of its neighbours.
+Of two neighbours only one may move, so every move takes links out of the cut. Moves are granted by gain under
+quotas: opposite flows between two shards cancel, and a surplus must fit into the target's free capacity, with a
+slack of one document. At the end, documents without links fill all shards up to the same level.
 """
 
 from __future__ import annotations
 
+import logging
+from itertools import accumulate
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +22,8 @@ from applytics.operators import running
 from applytics.operators.joins import lookup
 from applytics.sources.scratch import release, scratch_scope
 
+log = logging.getLogger(__name__)
+
 # Quotas and levels are worked out on tables of one row per shard or pair of shards, which this bounds.
 MAX_SHARDS = 1024
 
@@ -44,8 +50,8 @@ def assign_shards(
     """Give every row a ``shard`` and a gapless ``slot`` in it, cutting few ``links`` (``doc_id``, ``other_id``).
 
     The other columns are ``doc_id``, ``size`` (UTF-8 bytes plus one) and ``text_crc32``. Balanced by ``bytes``,
-    every shard is within one document of the mean size; by ``rows``, counts are at most one apart. Balance
-    comes first: a group of linked documents that outgrows a shard is split. Slots follow the ids, nulls first.
+    no shard is more than one document above the mean size; by ``rows``, counts are at most one apart.
+    Balance comes first: a group of linked documents that outgrows a shard is split. Slots follow the ids, nulls first.
 
     A null text has size 1, like an empty one, and a text of any length is measured whole. Rows with equal
     ids share their links, but each has its own slot, repeated rows too. Rows with null ids have no links.
@@ -88,12 +94,11 @@ def _propagate(rows: DataFrame, links: DataFrame, capacities: list[int], max_pas
     one, other = (F.col(name).cast("long") for name in ("doc_id", "other_id"))
     both_ways = (F.struct(a.alias("doc_id"), b.alias("other_id")) for a, b in ((one, other), (other, one)))
     edges = stored(links.filter(one != other).select(F.inline(F.array(*both_ways))).distinct())
-    labels = stored(
-        rows.groupBy("doc_id")
-        .agg(F.sum("weight").alias("weight"))
-        .join(edges.groupBy("doc_id").agg(F.count("*").alias("degree")), "doc_id")
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id"), len(capacities)).cast("int"))
+    leaders = edges.groupBy("doc_id").agg(
+        F.count("*").alias("degree"), F.xxhash64(F.min(F.least("doc_id", "other_id"))).alias("leader")
     )
+    nodes = stored(rows.groupBy("doc_id").agg(F.sum("weight").alias("weight")).join(leaders, "doc_id"))
+    labels = stored(_poured(nodes, ["leader", "doc_id"], capacities).drop("leader"))
     for _ in range(max_passes):
         with scratch_scope() as keep:
             wishes = stored(_wishes(edges, labels))
@@ -102,6 +107,8 @@ def _propagate(rows: DataFrame, links: DataFrame, capacities: list[int], max_pas
             moved = labels.join(moves, "doc_id", "left").withColumn("shard", F.coalesce("target", "shard"))
             labels, outdated = keep(stored(moved.drop("target"))), labels
         release(outdated)
+    else:
+        log.warning("documents were still moving after %d passes", max_passes)
     return labels
 
 
@@ -136,13 +143,15 @@ def _unopposed(wishes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _granted(wishes: DataFrame, labels: DataFrame, capacities: list[int]) -> DataFrame:
     """The moves (``doc_id``, ``target``) that fit the quota of their pair of shards, greatest gain first."""
-    flows = wishes.groupBy("shard", "target").agg(F.sum("weight").alias("wanted"))
+    flows = wishes.groupBy("shard", "target").agg(F.sum("weight").alias("wanted"), F.sum("gain").alias("gain"))
     both_ways = Window.partitionBy(F.least("shard", "target"), F.greatest("shard", "target"))
     exchanged = F.least("wanted", F.sum("wanted").over(both_ways) - F.col("wanted"))
     flows = flows.withColumn("surplus", F.col("wanted") - exchanged)
     room = _per_shard(_room(labels, capacities), "target")
-    admitted = F.least(F.lit(1), F.try_divide(room, F.sum("surplus").over(Window.partitionBy("target"))))
-    quotas = flows.select("shard", "target", (F.col("wanted") - F.col("surplus") * (1 - admitted)).alias("quota"))
+    # The flows get the room one after the other. Shared out among all, it could be too little for any document.
+    by_merit = Window.partitionBy("target").orderBy(F.col("wanted") / F.col("gain"), "shard")
+    refused = F.least("surplus", F.greatest(F.sum("surplus").over(by_merit) - room, F.lit(0)))
+    quotas = flows.select("shard", "target", (F.col("wanted") - refused).alias("quota"))
 
     ranked = wishes.withColumn("loss", -F.col("gain"))
     queued = running.with_running(ranked, ["shard", "target"], ["loss", "doc_id"], ahead=running.total("weight"))
@@ -153,19 +162,24 @@ def _granted(wishes: DataFrame, labels: DataFrame, capacities: list[int]) -> Dat
 def _level(rows: DataFrame, capacities: list[int]) -> DataFrame:
     """Take the least linked rows out of overfull shards, and pour them and the unlinked rows into the room left."""
     rows = stored(rows)
-    middle = F.col("ahead") + F.col("weight") / 2
-    loads = _loads(rows)
-    if any(loads.get(shard, 0) > capacity for shard, capacity in enumerate(capacities)):
+    linked = rows.dropna(subset="shard").groupBy("shard").agg(F.sum("weight"), F.max("weight")).collect()
+    slack = max((heaviest - 1 for *_, heaviest in linked), default=0)
+    if any(load > capacities[shard] + slack for shard, load, _ in linked):
         ranked = rows.withColumn("looseness", -F.col("degree"))
         ranked = running.with_running(ranked, ["shard"], ["looseness", *_ROW_ORDER], ahead=running.total("weight"))
-        fits = F.col("ahead") + F.col("weight") <= _per_shard(capacities, "shard")
+        fits = F.col("ahead") + F.col("weight") <= _per_shard(capacities, "shard") + slack
         rows = stored(ranked.withColumn("shard", F.when(fits, F.col("shard"))).select(*rows.columns))
+    loose = _poured(rows.filter(F.col("shard").isNull()), _ROW_ORDER, _room(rows, capacities))
+    return rows.filter(F.col("shard").isNotNull()).unionByName(loose)
 
-    room = _room(rows, capacities)
-    brims = F.lit([sum(room[: shard + 1]) for shard in range(len(room))]).cast("array<long>")
-    loose = running.with_running(rows.filter(F.col("shard").isNull()), [], _ROW_ORDER, ahead=running.total("weight"))
-    poured = loose.withColumn("shard", F.size(F.filter(brims, lambda brim: brim <= middle)))
-    return rows.filter(F.col("shard").isNotNull()).unionByName(poured.drop("ahead"))
+
+def _poured(rows: DataFrame, order: list[str], room: list[int]) -> DataFrame:
+    """Give each ``shard`` a consecutive part of the rows, whose weight is in proportion to its room."""
+    total = rows.agg(F.sum("weight")).first()[0] or 0
+    brims = F.lit([brim * total // max(1, sum(room)) for brim in accumulate(room)]).cast("array<long>")
+    queued = running.with_running(rows, [], order, ahead=running.total("weight"))
+    middle = F.col("ahead") + F.col("weight") / 2
+    return queued.withColumn("shard", F.size(F.filter(brims, lambda brim: brim <= middle))).drop("ahead")
 
 
 def _loads(rows: DataFrame) -> dict[int, int]:

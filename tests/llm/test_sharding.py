@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -40,6 +41,22 @@ def test_communities_gather_although_every_shard_is_full(spark):
     assert cut_links(result, links).count() < 0.25 * len(pairs)
 
 
+def test_groups_stay_whole_even_if_every_document_is_in_one(spark):
+    rows = [(doc_id, prose(20 + doc_id % 400 % 60, doc_id % 400)) for doc_id in range(4000)]
+    shards = by_shard(assign_shards(docs := corpus(spark, rows), equal_text_links(docs)))
+    assert sum(len({row.text_crc32 for row in placed}) for placed in shards.values()) <= 400 + 7
+    sizes = [sum(row.size for row in placed) for placed in shards.values()]
+    assert sizes == pytest.approx([sum(sizes) / 8] * 8, rel=0.005)
+
+
+def test_the_cut_of_a_tiny_graph_is_the_least_of_all_even_splits(spark):
+    pairs = [*combinations((1, 4, 5, 8, 9), 2), *combinations((0, 2, 3, 6, 7), 2), (0, 9), (1, 7)]
+    links = spark.createDataFrame(pairs, "doc_id long, other_id long")
+    result = assign_shards(corpus(spark, [(doc_id, "x") for doc_id in range(12)]), links, 2, balance="rows")
+    least = min(sum((one in half) != (other in half) for one, other in pairs) for half in combinations(range(12), 6))
+    assert cut_links(result, links).count() == least and list(map(len, by_shard(result).values())) == [6, 6]
+
+
 def test_a_group_of_copies_that_outgrows_a_shard_is_split(spark, as_if_large):
     docs = corpus(spark, [(doc_id, "copy" if doc_id % 3 == 0 else f"{doc_id:04}") for doc_id in range(960)])
     shards = by_shard(assign_shards(docs, equal_text_links(docs)))
