@@ -8,23 +8,24 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from applytics.functions.name_index import candidates
 from applytics.functions.similarity import ratio, similarity
 from applytics.functions.text import grams
+from applytics.operators import running
 from applytics.operators.joins import lookup
 from applytics.operators.rows import last_per_key
 from applytics.session import BROADCAST_NAMES, size_limit, task_count
 from applytics.sources.scratch import materialize
 
-_ROUNDING_SLACK = 1e-6
+# What one task compares at most when the list is long: so many characters of names, and of texts.
+BLOCK_CHARACTERS = 2_000_000
+
 _LONGEST_BROADCAST_NAME = 1000
-_CHARACTER_CLASSES = 128
-_PAIRS_PER_BLOCK = 2_000_000
 
 
 def cutoff_of_kind(cutoffs: Mapping[str, float]) -> Column:
@@ -36,7 +37,8 @@ def similar_names(texts: DataFrame, names: DataFrame, cutoffs: Mapping[str, floa
     """Left-join to each ``text`` every ``name`` of its ``kind`` whose ``similarity`` reaches the kind's cutoff.
 
     No such pair is missed. A null text matches nothing. Names within the broadcast limit are
-    indexed in every task; longer lists are joined on rare character pairs instead.
+    indexed in every task. A longer list is cut into blocks by length, and a text is joined to the blocks that
+    its own length fits. Either way only the pairs that pass the filters of ``functions.name_index`` are scored.
     """
     return _similar_names(texts, names, cutoffs, best_only=False)
 
@@ -47,8 +49,8 @@ def best_names(texts: DataFrame, names: DataFrame, cutoffs: Mapping[str, float])
 
 
 def _similar_names(texts: DataFrame, names: DataFrame, cutoffs: Mapping[str, float], best_only: bool) -> DataFrame:
-    if not all(2 / 3 < cutoff <= 1 for cutoff in cutoffs.values()):
-        raise ValueError("a cutoff must be above 2/3 and at most 1")
+    if not all(0 < cutoff <= 1 for cutoff in cutoffs.values()):
+        raise ValueError("a cutoff must be above 0 and at most 1")
     names = names.filter(F.col("kind").isin(*cutoffs)).select("kind", "name")
     limit = size_limit(texts.sparkSession, BROADCAST_NAMES)
     short_enough = F.when(F.length("name") <= _LONGEST_BROADCAST_NAME, F.col("name"))
@@ -57,12 +59,7 @@ def _similar_names(texts: DataFrame, names: DataFrame, cutoffs: Mapping[str, flo
         return _probe_index(texts, listed, cutoffs, best_only)
 
     texts = materialize(texts)
-    cutoff = cutoff_of_kind(cutoffs)
-    # An unmatched character spoils two character pairs of its own string and one of the other,
-    # and the cutoff bounds how many characters can go unmatched.
-    spoiled_share = F.greatest(4 * (1 - cutoff) / (2 - cutoff), 2 * (1 - cutoff) / cutoff)
-    spoiled = F.floor(F.length("text") * spoiled_share + _ROUNDING_SLACK)
-    matches = _measured(_sharing_a_rare_gram(texts, names, 2, spoiled), cutoff)
+    matches = _probe_blocks(texts.select("kind", "text").dropna().distinct(), names, dict(cutoffs), best_only)
     if best_only:
         matches = last_per_key(matches, ["kind", "text"], ["similarity", "name"])
     searched = texts.filter(F.col("text").isNotNull()).join(matches, ["kind", "text"], "left")
@@ -92,40 +89,17 @@ def names_within_edits(texts: DataFrame, names: DataFrame, edit_pct: int) -> Dat
     )
 
 
-class _CharacterIndex:
-    """The names' character counts. What two strings have in common bounds what can be matched.
-
-    A string is a 0/1 vector with one place per "k-th occurrence of a character", so that one
-    matrix product counts the common characters of many pairs.
-    """
-
-    def __init__(self, names: Sequence[str]):
-        self.names = names
-        counts = _character_counts(names)
-        most = counts.max(axis=0, initial=0)
-        self._classes = np.repeat(np.arange(_CHARACTER_CLASSES), most)
-        self._occurrences = np.concatenate([np.arange(count) for count in most])
-        self._vectors, self._lengths = self._vectorized(counts), counts.sum(axis=1)
-
-    def candidates(self, texts: Sequence[str], cutoff: float) -> Iterator[tuple[int, str]]:
-        """The place of each text with every name whose similarity to it could reach the cutoff."""
-        step = max(1, _PAIRS_PER_BLOCK // max(1, len(self.names)))
-        for start in range(0, len(texts), step):
-            counts = _character_counts(texts[start : start + step])
-            surplus = self._vectorized(counts) @ self._vectors.T - cutoff / 2 * self._lengths
-            needed = cutoff / 2 * counts.sum(axis=1, keepdims=True) - _ROUNDING_SLACK
-            for place, name in np.argwhere(surplus >= needed).tolist():
-                yield start + place, self.names[name]
-
-    def _vectorized(self, counts: np.ndarray) -> np.ndarray:
-        return (counts[:, self._classes] > self._occurrences).astype(np.float32)
-
-
-def _character_counts(strings: Sequence[str]) -> np.ndarray:
-    """Characters beyond ASCII share a class with others, which can only loosen the bound."""
-    classes = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4") % _CHARACTER_CLASSES
-    offsets = np.repeat(np.arange(len(strings)) * _CHARACTER_CLASSES, [len(string) for string in strings])
-    return np.bincount(offsets + classes, minlength=len(strings) * _CHARACTER_CLASSES).reshape(-1, _CHARACTER_CLASSES)
+def _matches(texts: list[str], names: list[str], cutoff: float, best_only: bool) -> list[tuple[int, float, str]]:
+    """The place of a text, a similarity and a name, for all similar pairs or for the best of each text."""
+    pairs = candidates(texts, names, cutoff)
+    if not best_only:
+        return [(place, score, name) for _, place, name in pairs if (score := ratio(name, texts[place], cutoff))]
+    best: dict[int, tuple[float, str]] = {}
+    for bound, place, name in pairs:
+        to_beat = best.get(place, (cutoff, ""))
+        if (bound, name) > to_beat and (score := ratio(name, texts[place], to_beat[0])):
+            best[place] = max(to_beat, (score, name))
+    return [(place, *match) for place, match in best.items()]
 
 
 def _probe_index(
@@ -136,16 +110,12 @@ def _probe_index(
     cutoffs = dict(cutoffs)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        indexes = {kind: _CharacterIndex(names) for kind, names in lists.value.items()}
         for batch in batches:
             kinds, strings, found = batch["kind"].to_pylist(), batch["text"].to_pylist(), []
-            for kind, index in indexes.items():
+            for kind, names in lists.value.items():
                 rows = [row for row, text in enumerate(strings) if text and kinds[row] == kind]
-                for place, name in index.candidates([strings[row] for row in rows], cutoffs[kind]):
-                    if score := ratio(name, strings[rows[place]], cutoffs[kind]):
-                        found.append((rows[place], score, name))
-            if best_only:
-                found = list({match[0]: match for match in sorted(found)}.values())
+                matches = _matches([strings[row] for row in rows], names, cutoffs[kind], best_only)
+                found += [(rows[place], score, name) for place, score, name in matches]
             found += [(row, None, None) for row in set(range(len(strings))) - {row for row, _, _ in found}]
             if found:
                 rows, scores, names = zip(*found)
@@ -156,6 +126,40 @@ def _probe_index(
     return texts.repartition(task_count(spark), *texts.columns).mapInArrow(probe, schema)
 
 
+def _probe_blocks(texts: DataFrame, names: DataFrame, cutoffs: dict[str, float], best_only: bool) -> DataFrame:
+    """The matches within each tile: one block of names, and one shard of the texts that fit its lengths."""
+    sized = names.withColumn("length", F.length("name"))
+    placed = running.with_running(sized, ["kind"], ["length", "name"], ahead=running.total("length"))
+    blocks = materialize(placed.selectExpr("kind", f"ahead div {BLOCK_CHARACTERS} AS block", "name", "length"))
+    stretch = 2 / cutoff_of_kind(cutoffs) - 1
+    fitting = F.sequence(F.floor(F.min("length") / stretch), F.ceil(F.max("length") * stretch))
+    routes = blocks.groupBy("kind", "block").agg(fitting.alias("fitting"))
+    routes = materialize(routes.select("kind", "block", F.explode("fitting").alias("length")))
+
+    texts = materialize(texts.withColumn("length", F.length("text").cast("long")))
+    n_characters = texts.agg(F.sum("length")).first()[0] or 0
+    n_blocks = max(1, routes.select("kind", "block").distinct().count())
+    n_shards = max(-(-n_characters // BLOCK_CHARACTERS), -(-2 * task_count(texts.sparkSession) // n_blocks))
+    probes = lookup(texts, routes, ["kind", "length"], spread_by="text", how="inner")
+    probes = probes.withColumn("shard", F.pmod(F.hash("text"), n_shards))
+    listed = blocks.select("kind", "block", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))), "name")
+    listed = listed.toDF("of_kind", "of_block", "for_shard", "name")
+
+    def compare(typed: pa.Table, known: pa.Table) -> pa.Table:
+        cutoff = cutoffs[known["of_kind"][0].as_py()]
+        found = _matches(typed["text"].to_pylist(), known["name"].to_pylist(), cutoff, best_only)
+        places, scores, names = zip(*found) if found else ((), (), ())
+        matched = typed.select(["kind", "text"]).take(pa.array(places, pa.int64()))
+        matched = matched.append_column("name", pa.array(names, pa.string()))
+        return matched.append_column("similarity", pa.array(scores, pa.float64()))
+
+    # A tile is much work for its bytes, so the number of tasks is set here and not left to adaptive coalescing.
+    n_tasks, tile = min(n_blocks * n_shards, 4 * task_count(texts.sparkSession)), ["kind", "block", "shard"]
+    left, right = probes.repartition(n_tasks, *tile), listed.repartition(n_tasks, *listed.columns[:3])
+    tiles = left.groupBy(*tile).cogroup(right.groupBy(*listed.columns[:3]))
+    return tiles.applyInArrow(compare, "kind string, text string, name string, similarity double")
+
+
 def _sharing_a_rare_gram(texts: DataFrame, names: DataFrame, size: int, spoiled: Column) -> DataFrame:
     """Candidate pairs by prefix filtering, with repeats.
 
