@@ -13,14 +13,25 @@ from pyspark.sql import SparkSession
 
 from applytics.catalog import jobs
 from applytics.operators.scorecard import Questions
-from applytics.plans import outside_files
+from applytics.plans import dumps, loading, named_table, outside_files
 from applytics.session import get_session
-from applytics.sources.json_files import watch_uploads
 from applytics.sources.store import Store
 from applytics.streaming import events, fetches, posts, uploads
 from applytics.streaming.runner import read_landing
 
-FILE_JOBS = {job.__name__: job for job in (outside_files.load_lists, outside_files.load_uploads)}
+# The commands that work on a user's files or on a store, rather than on a folder of tables.
+FILE_JOBS = {
+    job.__name__: job
+    for job in (
+        dumps.dump_records,
+        dumps.dump_table,
+        dumps.restore_table,
+        loading.consolidate,
+        named_table.sql,
+        outside_files.load_lists,
+        outside_files.load_uploads,
+    )
+}
 
 # Stream -> the table whose files it watches.
 STREAMS = {
@@ -35,7 +46,9 @@ STREAMS = {
 
 _PATH_HELP = {
     "data_dir": "the folder that holds <table>.parquet",
-    "out_dir": "the store to write to",
+    "out_dir": "the store",
+    "dataset": "the name of one of the store's datasets",
+    "query": "a statement in Spark SQL",
     "path": "a JSON file, or a folder of them",
     "programs": "a text file with one canonical program name per line",
     "universities": "a text file with one canonical university name per line",
@@ -65,7 +78,6 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("landing_dir", help=f"the folder in which {arrivals} land")
         command.add_argument("out_dir", help="the store to keep current")
         command.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. "1 minute"; default: drain once')
-        command.add_argument("--max-files", type=int, help="the most files in one micro-batch")
         return command
 
     for name, job in sorted((jobs() | FILE_JOBS).items()):
@@ -75,7 +87,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet to this new folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print if nothing is saved")
     for stream, table in STREAMS.items():
-        add_stream(stream, _run_stream, f"Parquet files of {table}")
+        command = add_stream(stream, _run_stream, f"Parquet files of {table}")
+        command.add_argument("--max-files", type=int, help="the most files in one micro-batch")
     command = add_stream(uploads.standardize_arrivals, _run_upload_stream, "JSON files")
     for name in ("programs", "universities", "data_dir"):
         command.add_argument(f"--{name.replace('_', '-')}", metavar="PATH", help=_PATH_HELP[name])
@@ -98,16 +111,10 @@ def _run_stream(
 
 
 def _run_upload_stream(
-    stream: Callable,
-    spark: SparkSession,
-    landing_dir: str,
-    out_dir: str,
-    every: str | None,
-    max_files: int | None,
-    **name_sources: str | None,
+    stream: Callable, spark: SparkSession, landing_dir: str, out_dir: str, every: str | None, **name_sources: str | None
 ) -> None:
     standardizer = outside_files.own_standardizer(spark, **name_sources)
-    stream(watch_uploads(spark, landing_dir, max_files), Store(spark, out_dir), standardizer, every).awaitTermination()
+    stream(landing_dir, Store(spark, out_dir), standardizer, every).awaitTermination()
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -1,4 +1,4 @@
-"""Dates, scores and ids out of text. Text that breaks the format gives null, never an error."""
+"""Dates, scores and ids out of text, and back. Text that breaks the format gives null, never an error."""
 
 from __future__ import annotations
 
@@ -23,6 +23,15 @@ def score(text: Column) -> Column:
     return F.when(text == UNSET, NO_SCORE).otherwise(F.regexp_extract(text, rf"\A{_NUMBER}\z", 1).try_cast("double"))
 
 
+def score_text(value: Column) -> Column:
+    """The text that :func:`score` reads back as the same number. A null or missing score is unset."""
+    usual = value.cast("string")
+    # A double has up to 325 decimal places that matter.
+    spelled_out = F.call_function("format_number", value, F.lit("0.0" + "#" * 339))
+    plain = F.when(usual.contains("E"), spelled_out).otherwise(usual)
+    return F.when(value != NO_SCORE, plain).otherwise(UNSET)
+
+
 def labelled_score(text: Column, label: str) -> Column:
     """The number in ``"<label> 3.41"``, or the missing-score marker."""
     number = F.regexp_extract(text, rf"\A\Q{label}\E {_NUMBER}\z", 1).try_cast("double")
@@ -36,6 +45,13 @@ def short_date(text: Column) -> Column:
     return F.when(text.rlike(rf"\A[A-Za-z]{{3}} {_DAY_AND_YEAR}\z"), _date(month, text))
 
 
+def short_date_text(date: Column) -> Column:
+    """A date of the years 1 to 9999, written like ``Jun 03, 2026`` whatever the session's time zone."""
+    month = F.element_at(F.lit([name[:3] for name in MONTHS]), F.month(date))
+    day, year = F.lpad(F.day(date).cast("string"), 2, "0"), F.lpad(F.year(date).cast("string"), 4, "0")
+    return F.concat(month, F.lit(" "), day, F.lit(", "), year)
+
+
 def lenient_date(text: Column) -> Column:
     """A :func:`short_date`, also padded, behind ``Added on``, with its month in full, or written ``2026-06-03``."""
     bare = F.regexp_replace(trim(text), r"\AAdded on ", "")

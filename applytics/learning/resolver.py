@@ -51,8 +51,10 @@ def learn_aliases(labels: DataFrame, names: DataFrame, rules: NameRules) -> Data
 
 def resolve_texts(texts: DataFrame, aliases: DataFrame, rules: NameRules) -> DataFrame:
     """The ``program`` and ``university`` of each distinct ``program_text``."""
-    spelled_out = _simplified(rules.replaced(F.col("university"), "abbreviation"))
-    readings = materialize(_readings(texts.select("program_text").distinct()).withColumn("university", spelled_out))
+    readings = _readings(texts.select("program_text").distinct())
+    matched = rules.abbreviations.with_first_match(readings, F.col("university"))
+    spelled_out = _simplified(F.coalesce("rule.replacement", "university"))
+    readings = materialize(matched.withColumn("university", spelled_out).drop("rule"))
     parts = readings.unpivot([], list(NAME_KINDS), "kind", "text").filter("text != ''").distinct()
     matches = materialize(_best_aliases(parts, aliases))
     for kind in NAME_KINDS:

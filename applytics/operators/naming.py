@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
-from functools import cached_property
-from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from applytics.functions.text import lower_of, squeeze, title_unicode, trim
 from applytics.operators.fuzzy import best_names
 from applytics.operators.joins import lookup
+from applytics.operators.patterns import PatternRules
 from applytics.operators.rows import computed_once
 from applytics.schemas import NAME_KINDS, STANDARD_COLUMNS, UNKNOWN_UNIVERSITY
 from applytics.sources.scratch import is_small, materialize
@@ -22,8 +20,6 @@ from applytics.sources.tables import read_table
 CUTOFFS = {"program": 0.84, "university": 0.86}
 COMMON_SPELLINGS = 50_000
 
-_PATTERNS_PER_CHUNK = 50
-
 
 def canonical_names(lines: DataFrame) -> DataFrame:
     """The distinct ``kind`` and ``name`` in the lines of the lists, with ``n_lines``; blank lines name nothing."""
@@ -45,12 +41,13 @@ def spellings(posts: DataFrame, kinds: Sequence[str] = NAME_KINDS) -> DataFrame:
 class NameRules:
     """The hand-written rules. Of several that apply, the one with the least ``rule_id`` wins.
 
-    There can be any number of them. Literal fixes are joined. Regular expressions are read only by the jobs
-    that use them, and go into the plan in chunks: one alternation tells whether any rule of a chunk matches.
+    There can be any number of them: literal fixes are joined on their text, and patterns as ``PatternRules`` does it.
     """
 
     def __init__(self, rules: DataFrame):
         self._rules = rules
+        self.abbreviations = PatternRules(rules.filter("kind = 'abbreviation'"))
+        self.expansions = PatternRules(rules.filter("kind = 'expansion'"))
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> NameRules:
@@ -63,58 +60,31 @@ class NameRules:
             F.min_by("replacement", "rule_id").alias("fix"), F.min("rule_id").alias("fix_id")
         )
 
-    def first_match(self, text: Column, rule_kind: str) -> Column:
-        """The ``rule_id`` and ``replacement`` of the first pattern that matches the whole text in any case, or null."""
-        rule_type = "struct<rule_id long, pattern string, replacement string>"
-
-        def whole(pattern: str) -> str:
-            return rf"(?iu)\A(?:{pattern})\z"
-
-        def first_of(chunk: Sequence[Row]) -> Column:
-            listed = json.dumps([{**rule.asDict(), "pattern": whole(rule.pattern)} for rule in chunk])
-            rules = F.from_json(F.lit(listed), f"array<{rule_type}>")
-            matching = F.filter(rules, lambda rule: F.regexp_like(text, rule.pattern))
-            return F.when(text.rlike(whole("|".join(rule.pattern for rule in chunk))), F.get(matching, 0))
-
-        chunks = batched((rule for rule in self._patterns if rule.kind == rule_kind), _PATTERNS_PER_CHUNK)
-        return F.coalesce(*map(first_of, chunks), F.lit(None).cast(rule_type))
-
-    def replaced(self, text: Column, rule_kind: str) -> Column:
-        """The replacement of the first matching pattern, or else the text."""
-        return F.coalesce(self.first_match(text, rule_kind).replacement, text)
-
     def corrected(self, rows: DataFrame, kinds: Sequence[str] = NAME_KINDS) -> DataFrame:
         """Add to each ``kind`` and ``spelling`` the ``corrected`` text: abbreviations spelled out, then fixes applied.
 
         ``abbreviation_id`` and ``fix_id`` name the rules that did it. ``kinds`` are the kinds that the rows can have.
         """
-        expanded = {"abbreviation_id": F.lit(None).cast("long"), "pattern": F.col("spelling")}
+        expanded = rows.withColumns({"abbreviation_id": F.lit(None).cast("long"), "pattern": F.col("spelling")})
         if "university" in kinds:
-            rule = self.first_match(F.when(F.col("kind") == "university", F.col("spelling")), "abbreviation")
-            expanded = {"abbreviation_id": rule.rule_id, "pattern": F.coalesce(rule.replacement, "spelling")}
-        fixed = computed_once(rows, **expanded).join(self.fixes(), ["kind", "pattern"], "left")
+            matched = self.abbreviations.with_first_match(rows, F.expr("if(kind = 'university', spelling, NULL)"))
+            spelled_out = F.coalesce("rule.replacement", "spelling")
+            expanded = matched.withColumns({"abbreviation_id": F.col("rule.rule_id"), "pattern": spelled_out})
+        fixed = expanded.join(self.fixes(), ["kind", "pattern"], "left")
         return fixed.select(*rows.columns, F.coalesce("fix", "pattern").alias("corrected"), "abbreviation_id", "fix_id")
 
-    def split(self, program_text: Column | str) -> Column:
-        """The struct of ``program`` and ``university`` in a text like ``"physics, uok"``."""
-
-        def names(pieces: Column) -> Column:
-            program, university = (F.coalesce(F.get(pieces, place), F.lit("")) for place in range(2))
-            return F.transform(F.array(program, self.replaced(university, "expansion")), title_unicode)
-
-        def named(titled: Column) -> Column:
-            university = F.when(titled[1] == "", UNKNOWN_UNIVERSITY).otherwise(lower_of(titled[1]))
-            return F.struct(titled[0].alias("program"), university.alias("university"))
-
+    def with_split(self, rows: DataFrame, program_text: Column | str = "program_text") -> DataFrame:
+        """Add the ``program`` and the ``university`` in a text like ``"physics, uok"``."""
         parts = F.split(F.btrim(squeeze(program_text), F.lit(",")), ",| at | @ ")
-        pieces = F.array_remove(F.transform(parts, trim), "")
-        # Mapping over a one-item array evaluates each step once, however often the next one uses it.
-        return F.transform(F.transform(F.array(pieces), names), named)[0]
-
-    @cached_property
-    def _patterns(self) -> list[Row]:
-        patterns = self._rules.filter(F.col("kind").isin("expansion", "abbreviation"))
-        return sorted(patterns.collect(), key=lambda rule: rule.rule_id)
+        cut = computed_once(rows, _pieces=F.array_remove(F.transform(parts, trim), ""))
+        program, university = (F.coalesce(F.get("_pieces", place), F.lit("")) for place in range(2))
+        titled = computed_once(
+            self.expansions.with_first_match(cut, university),
+            _program=title_unicode(program),
+            _university=lower_of(title_unicode(F.coalesce("rule.replacement", university))),
+        )
+        named = F.when(F.col("_university") == "", UNKNOWN_UNIVERSITY).otherwise(F.col("_university"))
+        return titled.select(*rows.columns, F.col("_program").alias("program"), named.alias("university"))
 
 
 class Standardizer:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from applytics.functions import values
 from applytics.operators.rows import computed_once
-from applytics.schemas import APPLICANTS, SCORE_COLUMNS
+from applytics.schemas import APPLICANTS, RECORD, SCORE_COLUMNS, UNSET
 
 _RENAMED = {"p_id": "id", "us_or_international": "us_international"}
 _TYPED = {"date_added": "date_added", **{column: field for field, column in SCORE_COLUMNS.items()}}
@@ -33,6 +33,14 @@ def as_posts(parsed_records: DataFrame) -> DataFrame:
     return parsed_records.selectExpr(*(f"{_RENAMED.get(column, column)} AS {column}" for column in APPLICANTS.names))
 
 
+def untyped(posts: DataFrame) -> DataFrame:
+    """The records that :func:`typed` turns into these posts. The three fields that the table lacks are unset."""
+    fields = {_RENAMED.get(column, column): F.col(column) for column in APPLICANTS.names}
+    fields |= {field: values.score_text(F.col(column)) for field, column in SCORE_COLUMNS.items()}
+    fields["date_added"] = values.short_date_text(F.col("date_added"))
+    return posts.select(*(fields.get(field, F.lit(UNSET)).alias(field) for field in RECORD.names))
+
+
 def content_digest() -> Column:
     """A 64-bit hash of a post's 16 columns, in which a null counts as a value."""
     return F.expr(f"xxhash64({', '.join(f'{column}, {column} IS NULL' for column in APPLICANTS.names)})")

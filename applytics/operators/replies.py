@@ -38,10 +38,8 @@ def with_answer(replies: DataFrame) -> DataFrame:
 
     Only the text from the first ``{`` to the next ``}`` is tried, so chatter around it does no harm.
     """
-    candidate = F.concat(F.lit("["), F.regexp_extract("reply", r"\A[^{]*+(\{[^}]*+\})", 1), F.lit("]"))
-    parsed = computed_once(replies, _native=json_values.parse_envelope(candidate))
-    envelope = json_values.parse_refused(candidate, F.col("_native"))
-    parsed = computed_once(parsed, _members=F.get(envelope["items"], 0).members)
+    cut = computed_once(replies, _object=F.regexp_extract("reply", r"\A[^{]*+(\{[^}]*+\})", 1))
+    parsed = computed_once(cut, _members=json_values.object_members(F.col("_object")))
     named = computed_once(parsed, **{f"_{kind}": _name_in_reply(key) for kind, key in REPLY_KEYS.items()})
     is_usable = F.expr("_members IS NOT NULL AND _program IS NOT NULL AND _university IS NOT NULL")
     answer = F.when(is_usable, F.expr("struct(_program AS program, _university AS university)"))
@@ -54,18 +52,19 @@ def with_names(replies: DataFrame, rules: NameRules) -> DataFrame:
     ``source`` says which: ``model`` or ``rules``.
     """
     source = F.when(F.col("answer").isNotNull(), "model").otherwise("rules")
-    answered = computed_once(with_answer(replies), names=F.coalesce("answer", rules.split("program_text")))
-    return answered.select(*replies.columns, source.alias("source"), "names.*")
+    split = rules.with_split(with_answer(replies), F.when(F.col("answer").isNull(), F.col("program_text")))
+    names = (F.coalesce(f"answer.{kind}", kind).alias(kind) for kind in REPLY_KEYS)
+    return split.select(*replies.columns, source.alias("source"), *names)
 
 
 def rule_replies(texts: DataFrame, rules: NameRules) -> DataFrame:
-    """The ``reply`` to each ``program_text`` that the splitting rules give, in a model's reply format."""
-    reply = F.to_json(F.struct(*(F.col("names")[kind].alias(key) for kind, key in REPLY_KEYS.items())))
-    return computed_once(texts, names=rules.split("program_text")).select("program_text", reply.alias("reply"))
+    """Add the ``reply`` to each ``program_text`` that the splitting rules give, in a model's reply format."""
+    reply = F.to_json(F.struct(*(F.col(kind).alias(key) for kind, key in REPLY_KEYS.items())))
+    return rules.with_split(texts).select(*texts.columns, reply.alias("reply"))
 
 
 def ask(texts: DataFrame, naming_function: NamingFunction, batch_size: int = 64) -> DataFrame:
-    """The function's ``reply`` to each ``program_text``; null where it fails.
+    """Add the function's ``reply`` to each ``program_text``; null where it fails.
 
     Write or materialize the result before using it twice, or the function is asked twice.
     """
@@ -74,11 +73,11 @@ def ask(texts: DataFrame, naming_function: NamingFunction, batch_size: int = 64)
         for batch in batches:
             for start in range(0, batch.num_rows, batch_size):
                 asked = batch.slice(start, batch_size)
-                replies = _replies(naming_function, asked[0].to_pylist())
-                yield asked.append_column("reply", pa.array(replies, asked[0].type))
+                replies = _replies(naming_function, asked["program_text"].to_pylist())
+                yield asked.append_column("reply", pa.array(replies, asked["program_text"].type))
 
-    spread = texts.select("program_text").repartition(task_count(texts.sparkSession), F.xxhash64("program_text"))
-    return spread.mapInArrow(answer, "program_text string, reply string")
+    spread = texts.repartition(task_count(texts.sparkSession), F.xxhash64("program_text"))
+    return spread.mapInArrow(answer, texts.withColumn("reply", F.lit(None).cast("string")).schema)
 
 
 def _replies(naming_function: NamingFunction, texts: list[str]) -> list[str | None]:

@@ -1,11 +1,17 @@
-"""Picking rows per key, and naming an expensive value."""
+"""Picking rows per key, naming an expensive value, and making rows in Python."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+_ROWS_PER_BATCH = 1000
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -35,6 +41,18 @@ def computed_once(rows: DataFrame, /, **values: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))
 
 
+def flat_map(rows: DataFrame, work: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """The rows that ``work`` makes of the values of each row. For rows that stand for much work, such as a file."""
+    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = (row for batch in batches for given in batch.to_pylist() for row in work(*given.values()))
+        for part in batched(made, _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_struct_array(pa.array(part, row_type))
+
+    return rows.mapInArrow(task, schema)
+
+
 def _one_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], pick: Callable[[Column, Column], Column]
 ) -> DataFrame:

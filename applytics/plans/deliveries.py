@@ -24,7 +24,7 @@ def status_runs(delivered: DataFrame) -> DataFrame:
 def record_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the records that cannot be typed, and list each bad id, date and score."""
     store = Store(spark, out_dir)
-    store.commit(quarantine_records(read_table(spark, data_dir, "raw_records")))
+    store.commit(quarantine_records(read_table(spark, data_dir, "raw_records"), store))
     problems = store.read("rejected_records").select("record_no", "batch_id", "id", F.inline("problems"))
     return problems.select("record_no", "field", "batch_id", "id", "reason", "raw_value")
 

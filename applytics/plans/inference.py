@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from applytics.operators import replies, uploads
 from applytics.operators.naming import NameRules
-from applytics.operators.rows import computed_once
 from applytics.schemas import NAME_KINDS
-from applytics.sources.scratch import materialize
-from applytics.sources.store import Append, Store
+from applytics.sources.json_lists import payload_items
+from applytics.sources.scratch import materialize, scratch_scope
+from applytics.sources.store import Append, Replace, Store
 from applytics.sources.tables import read_documents, read_table
 
 TEXTS_PER_COMMIT = 1_000_000
@@ -29,26 +29,34 @@ def name_texts(
 ) -> DataFrame:
     """Add ``program``, ``university`` and ``source`` to rows with distinct ``program_text``.
 
-    Only texts that the store's ``reply_cache`` lacks are put to the naming function, by default the
-    splitting rules. Replies are committed in instalments, so a stopped run keeps what it has paid for.
-    A failed call is not cached; its text is named by the rules now and asked about again next time.
+    Only texts that the store's ``reply_cache`` lacks are put to the naming function, by default the splitting
+    rules. One join finds them, and they are stored as ``reply_queue``, partitioned by ``instalment``. Each
+    instalment reads its own partition, and one commit then fills in its replies there and adds them to the cache.
+    So a stopped run keeps what it has paid for, and the queue shows what is left. A failed call is not cached;
+    its text is named by the rules now and asked about again next time.
 
     The cache keeps each ``namer``'s replies apart. By default a function goes by its qualified name; give
     the namer yourself if one function stands for several models or versions.
     """
-    texts, namer = materialize(texts), _cache_name(naming_function, namer)
+    namer = _cache_name(naming_function, namer)
     store.create("reply_cache", "namer string, program_text string, reply string")
-
-    def cached() -> DataFrame:
-        return store.read("reply_cache").filter(F.col("namer") == namer).drop("namer")
-
-    unasked = texts.select("program_text").join(cached(), "program_text", "left_anti")
-    instalments = math.ceil(unasked.count() / texts_per_commit)
-    for instalment in range(instalments):
-        due = unasked.filter(F.pmod(F.xxhash64("program_text"), F.lit(instalments)) == instalment)
-        answered = replies.ask(due, naming_function) if naming_function else replies.rule_replies(due, rules)
-        store.commit(Append("reply_cache", answered.dropna(subset="reply").withColumn("namer", F.lit(namer))))
-    named = replies.with_names(texts.join(cached(), "program_text", "left"), rules).drop("reply")
+    cached = store.read("reply_cache").filter(F.col("namer") == namer).drop("namer")
+    looked_up = materialize(texts.join(cached, "program_text", "left"))
+    unasked = looked_up.filter("reply IS NULL")
+    n_instalments = math.ceil(unasked.count() / texts_per_commit)
+    lot = F.pmod(F.hash("program_text"), max(1, n_instalments))
+    store.commit(Replace("reply_queue", unasked.withColumn("instalment", lot), partition_by="instalment"))
+
+    for number, path in store.partitions("reply_queue"):
+        with scratch_scope():
+            due = store.read("reply_queue", [path]).drop("reply")
+            answered = replies.ask(due, naming_function) if naming_function else replies.rule_replies(due, rules)
+            answered = materialize(answered)
+            usable = answered.dropna(subset="reply").select(F.lit(namer).alias("namer"), "program_text", "reply")
+            done = Replace("reply_queue", answered, partition_by="instalment", partitions=[number])
+            store.commit(done, Append("reply_cache", usable))
+    answered = looked_up.dropna(subset="reply").unionByName(store.read("reply_queue").drop("instalment"))
+    named = replies.with_names(answered, rules).drop("reply")
     return named if naming_function else named.withColumn("source", F.lit(RULES))
 
 
@@ -69,8 +77,7 @@ def infer_missing_replies(
 def split_program_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every text that the model was asked about into program and university, by rules alone."""
     texts = read_table(spark, data_dir, "model_replies").groupBy("program_text").agg(F.count("*").alias("n_requests"))
-    split = computed_once(texts, names=NameRules.read(spark, data_dir).split("program_text"))
-    return split.select("program_text", "n_requests", "names.*")
+    return NameRules.read(spark, data_dir).with_split(texts)
 
 
 def parse_model_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,5 +114,5 @@ def _cache_name(naming_function: replies.NamingFunction | None, namer: str) -> s
 
 
 def _uploaded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    objects = uploads.objects(uploads.items(read_documents(spark, data_dir, "record_files")))
-    return objects.groupBy("program_text").agg(F.count("*").alias("n_rows"))
+    objects = payload_items(read_documents(spark, data_dir, "record_files")).filter("members IS NOT NULL")
+    return uploads.with_lines(objects).groupBy("program_text").agg(F.count("*").alias("n_rows"))

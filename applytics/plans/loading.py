@@ -15,18 +15,19 @@ from applytics.operators.joins import lookup
 from applytics.operators.rows import first_per_key, last_per_key
 from applytics.schemas import APPLICANTS, RECORD
 from applytics.sources.json_files import read_records, with_json_keys
+from applytics.sources.keyed import appending_unseen
 from applytics.sources.scratch import materialize
-from applytics.sources.store import FILE, Append, Replace, Rewrite, Store, files_of
-from applytics.sources.tables import applicants_store, read_table, spread
+from applytics.sources.store import Append, Replace, Store
+from applytics.sources.tables import applicants, applicants_store, read_table
 
 LATEST_VERSION = ("scraped_at", "record_no")
 
 
-def quarantine_records(delivered: DataFrame) -> Append:
+def quarantine_records(delivered: DataFrame, store: Store) -> Append:
     """The change that adds the bad records to ``rejected_records``: whole, with their problems, and each once."""
     fingerprint = F.sha2(F.to_json(F.struct(*delivered.columns)), 256)
     rejects = records.rejected(delivered).withColumn("fingerprint", fingerprint)
-    return Append("rejected_records", rejects.dropDuplicates(["fingerprint"]), key=["fingerprint"])
+    return appending_unseen(store, "rejected_records", rejects.dropDuplicates(["fingerprint"]), ["fingerprint"])
 
 
 def append_new(delivered: DataFrame, store: Store, trace: tuple[str, ...] = (), strict: bool = False) -> DataFrame:
@@ -37,9 +38,9 @@ def append_new(delivered: DataFrame, store: Store, trace: tuple[str, ...] = (),
     """
     if strict:
         records.require_none(records.rejected(delivered).select("id", "problems"), "some records cannot be typed")
-    store.create("applicants", APPLICANTS)
+    posts = applicants(store)
     first = first_per_key(records.typed(delivered, "record_no", *trace), ["p_id"], ["record_no"]).drop("record_no")
-    return store.commit(Append("applicants", first, key=["p_id"]), quarantine_records(delivered))["applicants"]
+    return posts.read(store.commit(posts.appending_new(first), quarantine_records(delivered, store))["applicants"])
 
 
 def reseed(delivered: DataFrame, store: Store, schema: StructType = APPLICANTS) -> None:
@@ -52,26 +53,20 @@ def reseed(delivered: DataFrame, store: Store, schema: StructType = APPLICANTS)
 def merge_latest(delivered: DataFrame, store: Store) -> DataFrame:
     """Let the latest good record of each post replace the stored one, and return the table with each post's ``action``.
 
-    One scan finds the changes, by id and digest, and the files that they lie in. New posts are appended,
-    and only files that hold an updated one are rewritten.
+    The records are compared, by id and digest, with the partitions that their ids lie in. Only partitions in
+    which a post is inserted or updated are written anew.
     """
-    store.create("applicants", APPLICANTS)
-    versions = records.typed(delivered, *LATEST_VERSION)
-    latest = materialize(last_per_key(versions, ["p_id"], LATEST_VERSION).drop(*LATEST_VERSION))
-    stored = store.located("applicants", latest.select("p_id"))
+    posts = applicants(store)
+    latest = last_per_key(records.typed(delivered, *LATEST_VERSION), ["p_id"], LATEST_VERSION)
+    stored = posts.around(delivered.select("id"))
     traces = [column for column in stored.columns if column not in APPLICANTS.names]
-    action = "CASE WHEN old IS NULL THEN 'inserted' WHEN new = old THEN 'unchanged' ELSE 'updated' END AS action"
-    actions = materialize(
-        latest.select("p_id", records.content_digest().alias("new"))
-        .join(stored.select("p_id", records.content_digest().alias("old"), *traces), "p_id", "left")
-        .selectExpr("p_id", action, *traces)
-    )
-    updated = actions.filter("action = 'updated'")
-    outdated = files_of(updated)
-    survivors = spread(store.read("applicants", outdated)).join(updated, "p_id", "left_anti")
-    changed = latest.join(actions.filter("action != 'unchanged'"), "p_id").drop("action", FILE)
-    store.commit(Rewrite("applicants", survivors.unionByName(changed), files=outdated), quarantine_records(delivered))
-    return store.read("applicants").join(actions.select("p_id", "action"), "p_id", "left").fillna({"action": "kept"})
+    digest, old = records.content_digest(), F.col("old")
+    action = F.when(old.isNull(), "inserted").when(digest == old, "unchanged").otherwise("updated")
+    compared = latest.join(stored.select("p_id", digest.alias("old"), *traces), "p_id", "left")
+    judged = materialize(compared.select(*APPLICANTS.names, *traces, action.alias("action")))
+    changed = judged.filter("action != 'unchanged'").drop("action")
+    store.commit(posts.merging(changed), quarantine_records(delivered, store))
+    return posts.read().join(judged.select("p_id", "action"), "p_id", "left").fillna({"action": "kept"})
 
 
 def load_batches_strictly(delivered: DataFrame, store: Store) -> DataFrame:
@@ -80,16 +75,31 @@ def load_batches_strictly(delivered: DataFrame, store: Store) -> DataFrame:
     Rows and outcomes are committed together, and batches in ``batch_log`` are not offered again,
     so a restart is safe. Returns that log.
     """
-    store.create("applicants", APPLICANTS)
+    posts = applicants(store)
     if "batch_log" in store:
         delivered = lookup(delivered, store.read("batch_log"), ["batch_id"], spread_by="record_no", how="left_anti")
-    decided = batches.decide(delivered, store.read("applicants"))
+    decided = batches.decide(delivered, posts.read())
     judged = lookup(delivered, decided, ["batch_id"], spread_by="record_no", how="inner")
     accepted = records.typed(judged.filter(F.col("outcome") == batches.COMMITTED))
-    store.commit(Append("applicants", accepted), Append("batch_log", batches.with_table_state(decided)))
+    store.commit(posts.appending(accepted), Append("batch_log", batches.with_table_state(decided)))
     return store.read("batch_log")
 
 
+def consolidate(spark: SparkSession, out_dir: str, dataset: str) -> DataFrame:
+    """Write a dataset anew in files of even size, after many small appends, and return it.
+
+    A table of posts that still shares the files of an input becomes a copy of its own, partitioned by id range.
+    """
+    store = Store(spark, out_dir)
+    if dataset == "applicants":
+        store.commit(applicants(store).replacing(store.read(dataset)))
+    else:
+        layout = store.layout(dataset)
+        evened = store.read(dataset).hint("rebalance", *filter(None, [layout["partition_by"]]))
+        store.commit(Replace(dataset, evened, **layout))
+    return store.read(dataset)
+
+
 def column_profile(table: DataFrame) -> DataFrame:
     """Per column of a table: its place, the row count, and its nulls and distinct values."""
 
@@ -122,7 +132,7 @@ def bulk_load_json(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     delivered = read_table(spark, data_dir, "raw_records").select("record_no", *RECORD.names)
     store.commit(Replace("staged_records", with_json_keys(delivered), "json"))
     append_new(materialize(read_records(spark, store.paths("staged_records"))), store)
-    return store.read("applicants")
+    return applicants(store).read()
 
 
 def reseed_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -131,7 +141,7 @@ def reseed_table(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     order.insert(order.index("gpa"), "degree")
     store = applicants_store(spark, data_dir, out_dir)
     reseed(read_table(spark, data_dir, "raw_records"), store, StructType([APPLICANTS[column] for column in order]))
-    return column_profile(store.read("applicants"))
+    return column_profile(applicants(store).read())
 
 
 def append_skip_existing(

@@ -12,7 +12,6 @@ from applytics.operators import replies, running
 from applytics.operators.fuzzy import cutoff_of_kind
 from applytics.operators.joins import lookup
 from applytics.operators.naming import CUTOFFS, NameRules, Standardizer, read_canonical_names, spellings
-from applytics.operators.rows import computed_once
 from applytics.plans.names import with_post_counts
 from applytics.schemas import NAME_KINDS, STANDARD_COLUMNS, TABLES
 from applytics.session import task_count
@@ -80,8 +79,8 @@ def fuzzy_cutoff_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     The best match does not depend on the cutoff, so one search at the lowest serves all of them.
     """
     standardizer = Standardizer.read(spark, data_dir, cutoffs=dict.fromkeys(NAME_KINDS, min(TRIAL_CUTOFF_PCTS) / 100))
-    split = computed_once(read_table(spark, data_dir, "name_labels"), names=standardizer.rules.split("program_text"))
-    per_kind = ", ".join(f"'{kind}', names.{kind}, true_{kind}" for kind in NAME_KINDS)
+    split = standardizer.rules.with_split(read_table(spark, data_dir, "name_labels"))
+    per_kind = ", ".join(f"'{kind}', {kind}, true_{kind}" for kind in NAME_KINDS)
     pieces = split.selectExpr(f"stack(2, {per_kind}) AS (kind, piece, label)").filter(F.col("label").isNotNull())
     labelled = materialize(pieces.groupBy("kind", trim("piece").alias("spelling"), "label").count())
     resolved = materialize(standardizer.resolve(labelled.select("kind", "spelling").distinct()))
@@ -188,9 +187,10 @@ def model_vs_rules_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     standardizer = Standardizer.read(spark, data_dir)
     labels = read_table(spark, data_dir, "name_labels")
     latest = replies.latest_replies(read_table(spark, data_dir, "model_replies")).withColumn("is_asked", F.lit(True))
+    answered = replies.with_answer(labels.select("program_text").distinct().join(latest, "program_text", "left"))
     both_ways = materialize(
-        replies.with_answer(labels.select("program_text").distinct().join(latest, "program_text", "left"))
-        .withColumns({"model": F.col("answer"), "rules": standardizer.rules.split("program_text")})
+        standardizer.rules.with_split(answered)
+        .withColumns({"model": F.col("answer"), "rules": F.struct(*NAME_KINDS)})
         .unpivot(["program_text", "is_asked"], ["model", "rules"], "source", "names")
     )
     named = materialize(standardizer.standardize(both_ways.select("*", "names.*").drop("names"), "program_text"))

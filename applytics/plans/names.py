@@ -14,25 +14,31 @@ from applytics.operators.rows import first_per_key, last_per_key
 from applytics.schemas import STANDARD_COLUMNS
 from applytics.sources.name_lists import read_name_lists, write_name_lists
 from applytics.sources.scratch import fresh_folder, materialize
-from applytics.sources.store import Replace, Store
-from applytics.sources.tables import applicants_store, read_table
+from applytics.sources.store import Store
+from applytics.sources.tables import applicants, applicants_store, read_table
 
 
 def backfill(store: Store, standardizer: Standardizer) -> DataFrame:
-    """Fill the standard names that the store's ``applicants`` lack, and return the rows that lacked one."""
-    posts = store.read("applicants")
+    """Fill the standard names that the store's ``applicants`` lack, and return the rows that lacked one.
+
+    Only partitions in which a name changes are written anew.
+    """
+    posts, names = applicants(store), F.struct(*STANDARD_COLUMNS.values())
     flags = {f"{kind}_filled": ~is_name(column) for kind, column in STANDARD_COLUMNS.items()}
+    stored = posts.read()
+    lacking = stored.withColumns(flags).filter(" OR ".join(flags))
+    lacking = lacking.withColumns({"typed": F.struct(*STANDARD_COLUMNS), "old": names})
     # Hiding the typed names that are not needed keeps their spellings out of the fuzzy search.
     needed = {kind: F.when(F.col(f"{kind}_filled"), F.col(kind)) for kind in STANDARD_COLUMNS}
-    flagged = posts.withColumns({**flags, "typed": F.struct(*STANDARD_COLUMNS)}).withColumns(needed)
     filled = {
         column: F.when(F.col(f"{kind}_filled"), F.col(f"std_{kind}")).otherwise(F.col(column))
         for kind, column in STANDARD_COLUMNS.items()
     }
     restored = {kind: F.col(f"typed.{kind}") for kind in STANDARD_COLUMNS}
-    updated = standardizer.standardize(flagged, "p_id").withColumns({**filled, **restored})
-    store.commit(Replace("applicants", updated.select(*posts.columns)))
-    return updated.filter("program_filled OR university_filled").select("p_id", *STANDARD_COLUMNS.values(), *flags)
+    named = standardizer.standardize(lacking.withColumns(needed), "p_id").withColumns({**filled, **restored})
+    updated = materialize(named.select(*stored.columns, *flags, (names != F.col("old")).alias("is_changed")))
+    store.commit(posts.merging(updated.filter("is_changed").select(*stored.columns)))
+    return updated.select("p_id", *STANDARD_COLUMNS.values(), *flags)
 
 
 def with_post_counts(names: DataFrame, posts: DataFrame) -> DataFrame:

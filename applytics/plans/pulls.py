@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from applytics.operators import pages, pulls, records
 from applytics.operators.scorecard import scorecard
-from applytics.schemas import APPLICANTS, RECORD
+from applytics.schemas import RECORD
+from applytics.sources.keyed import KeyedTable, appending_unseen
 from applytics.sources.scratch import materialize
-from applytics.sources.store import Append, Replace, Store, Upsert
-from applytics.sources.tables import applicants_store, read_documents, read_table
+from applytics.sources.store import Append, Replace, Store
+from applytics.sources.tables import applicants, applicants_store, read_documents, read_table
 
 SIGHTING = ("fetch_id", "entry_no")
 
@@ -43,43 +44,55 @@ def apply_pulls(fetches: DataFrame, store: Store, base_url: str = pages.BASE_URL
     ``rejected_fetch_records`` are committed together. Running it again changes none of them,
     except for what fetches that have come in since call for.
     """
-    store.create("applicants", APPLICANTS)
+    posts = applicants(store)
     store.create("load_log", _LOAD_LOG)
-    mark = pulls.greatest_id(store.read("applicants"))
+    mark = pulls.greatest_id(posts.read())
     fetched = pulls.fetched_records(fetches, base_url)
     plan = pulls.page_plan(fetched, mark)
     new_posts = materialize(pulls.new_posts(fetched, plan))
-    added = store.commit(
-        Append("applicants", new_posts.drop("pull_id")),
+    written = store.commit(
+        posts.appending(new_posts.drop("pull_id")),
         Replace("load_log", pulls.summaries(plan, new_posts, mark, store.read("load_log"))),
-        *quarantine_fetched(fetched),
-    )["applicants"]
-    return PullResult(added, mark)
+        *quarantine_fetched(fetched, store),
+    )
+    return PullResult(posts.read(written["applicants"]), mark)
 
 
-def quarantine_fetched(fetched: DataFrame) -> list[Append]:
+def quarantine_fetched(fetched: DataFrame, store: Store) -> list[Append]:
     """The changes that set aside failed fetches, malformed entries and records with bad values."""
     origin = ("pull_id", "page", *SIGHTING)
     cleaned = fetched.filter(pages.is_well_formed()).select(*origin, *RECORD.names)
     return [
-        Append("rejected_fetch_entries", pages.rejects(fetched, origin), key=SIGHTING),
-        Append("rejected_fetch_records", records.rejected(cleaned), key=SIGHTING),
+        appending_unseen(store, "rejected_fetch_entries", pages.rejects(fetched, origin), SIGHTING),
+        appending_unseen(store, "rejected_fetch_records", records.rejected(cleaned), SIGHTING),
     ]
 
 
-def archive_bodies(fetches: DataFrame, store: Store) -> None:
-    """Keep the body of each page's latest usable fetch in the store's ``pull_bodies``."""
-    page_key = ["pull_id", "page"]
+def body_archive(store: Store) -> KeyedTable:
+    """A store's ``pull_bodies``, created empty if it is missing. Bodies are large, so its ranges are narrow."""
     store.create("pull_bodies", "pull_id long, page long, fetch_id long, body string")
-    answered = fetches.filter(F.col("http_status") == pulls.HTTP_OK).select(*page_key, "fetch_id", "html")
+    return KeyedTable(store, "pull_bodies", ("pull_id", "page"), range_bits=12)
+
+
+def archive_bodies(fetches: DataFrame, store: Store) -> None:
+    """Keep the body of each page's latest usable fetch in the :func:`body_archive`.
+
+    New pages are appended. Partitions are only written anew if a later fetch replaces an archived body.
+    """
+    archive = body_archive(store)
+    answered = fetches.filter(F.col("http_status") == pulls.HTTP_OK).select(*archive.key, "fetch_id", "html")
     usable = materialize(pages.with_body(answered).filter("body != ''"))
-    # The few fetches that lose are found by their keys alone, so the bodies need not be shuffled.
-    archived = store.read("pull_bodies").select(*page_key, "fetch_id", F.lit(True).alias("is_archived"))
-    offered = usable.select(*page_key, "fetch_id", F.lit(False).alias("is_archived"))
-    best = offered.union(archived).groupBy(*page_key).agg(F.max(F.struct("fetch_id", "is_archived")).alias("best"))
-    winners = best.filter("NOT best.is_archived").select("best.fetch_id")
-    losers = materialize(offered.select("fetch_id").join(winners, "fetch_id", "left_anti"))
-    store.commit(Upsert("pull_bodies", usable.join(losers, "fetch_id", "left_anti"), key=page_key))
+    # The fetches are weighed against each other by their keys alone, without the bodies.
+    offered = usable.select(*archive.key, F.col("fetch_id").alias("offered"))
+    archived = archive.around(offered).select(*archive.key, F.col("fetch_id").alias("archived"))
+    winners = materialize(
+        offered.unionByName(archived, allowMissingColumns=True)
+        .groupBy(*archive.key)
+        .agg(F.max("offered").alias("fetch_id"), F.max("archived").alias("archived"))
+        .filter("archived IS NULL OR fetch_id > archived")
+    )
+    write = archive.appending if winners.filter("archived IS NOT NULL").isEmpty() else archive.merging
+    store.commit(write(usable.join(winners, "fetch_id", "left_semi")))
 
 
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +164,7 @@ def archive_pull_bodies(spark: SparkSession, data_dir: str, out_dir: str | None
     """Archive the result body of every pulled page for later cleaning, and return each one's length and digest."""
     store = Store(spark, out_dir)
     archive_bodies(read_documents(spark, data_dir, "pull_pages"), store)
-    archived = store.read("pull_bodies").select(
+    archived = body_archive(store).read().select(
         "pull_id",
         "page",
         "fetch_id",

@@ -126,5 +126,5 @@ def export_null_based_table(spark: SparkSession, data_dir: str, out_dir: str | N
     """Export the table for other tools, one folder per year, with nulls in place of the missing-value markers."""
     exported = with_nulls(read_table(spark, data_dir, "applicants")).select("*", year_added())
     store = Store(spark, out_dir)
-    store.commit(Replace("export", exported, partition_by=["year_added"]))
+    store.commit(Replace("export", exported, partition_by="year_added"))
     return store.read("export")

@@ -9,11 +9,11 @@ from applytics.operators.naming import Standardizer
 from applytics.operators.scorecard import STANDING_QUESTIONS, Questions, scorecard
 from applytics.plans.archive import POSITION, archived_posts
 from applytics.schemas import RECORD
-from applytics.sources.files import Files
 from applytics.sources.json_files import with_field_names, with_json_keys
+from applytics.sources.keyed import KeyedTable
 from applytics.sources.scratch import scratch_scope
 from applytics.sources.store import Change, Replace, Store
-from applytics.sources.tables import read_documents, table_paths
+from applytics.sources.tables import fingerprint, read_documents
 
 
 def rebuild(
@@ -45,8 +45,8 @@ def rebuild(
 
     def load() -> list[Change]:
         named = with_field_names(store.read("standardized_records"))
-        posts = archived_posts(named).drop("page")
-        return [Replace("applicants", posts), Replace("rejected_archive_records", records.rejected(named))]
+        posts = KeyedTable(store, "applicants").replacing(archived_posts(named).drop("page"))
+        return [posts, Replace("rejected_archive_records", records.rejected(named))]
 
     def analyse() -> list[Change]:
         return [Replace("scorecard", scorecard(store.read("applicants"), questions))]
@@ -61,8 +61,6 @@ def rebuild(
 
 def archive_to_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild everything from saved pages; finished stages are reused while the inputs stay the same."""
-    files = Files(spark, data_dir)
-    inputs = ("page_archive", "canon_lines", "name_rules")
-    run_id = " ".join(files.fingerprint(path) for name in inputs for path in table_paths(spark, data_dir, name))
+    run_id = fingerprint(spark, data_dir, "page_archive", "canon_lines", "name_rules")
     archive = read_documents(spark, data_dir, "page_archive")
     return rebuild(archive, Standardizer.read(spark, data_dir), Store(spark, out_dir), run_id)

@@ -11,10 +11,10 @@ from applytics.operators import records
 from applytics.operators.joins import lookup
 from applytics.operators.rows import computed_once
 from applytics.plans.loading import quarantine_records
-from applytics.schemas import APPLICANTS, NO_SCORE, SCORE_COLUMNS, SCORES
+from applytics.schemas import NO_SCORE, SCORE_COLUMNS, SCORES
 from applytics.sources.scratch import materialize
-from applytics.sources.store import Append, Replace, Store
-from applytics.sources.tables import applicants_store, read_table
+from applytics.sources.store import Replace, Store
+from applytics.sources.tables import applicants, applicants_store, read_table
 
 
 def recover(store: Store, good_ids: DataFrame) -> DataFrame:
@@ -26,13 +26,11 @@ def recover(store: Store, good_ids: DataFrame) -> DataFrame:
     (recovered from an earlier record) or ``recovered``. The quarantine itself stays as it is, and the records
     of the first two outcomes are listed with their ``reason`` in ``unrecoverable_records``.
     """
-    store.create("applicants", APPLICANTS)
-    quarantined = store.read("rejected_records")
-    mended = materialize(_mended(quarantined))
+    posts, mended = applicants(store), materialize(_mended(store.read("rejected_records")))
 
     place = F.struct("record_no", "fingerprint")
     usable = mended.filter(F.col("reason").isNull())
-    stored_ids = store.candidates("applicants", usable.selectExpr("id AS p_id")).select("p_id")
+    stored_ids = posts.around(usable.select("id")).select("p_id")
     known = good_ids.select("id").union(stored_ids).distinct().withColumn("is_known", F.lit(True))
     claims = materialize(usable.groupBy("id").agg(F.min(place).alias("first")).join(known, "id", "left"))
     fate = F.when(F.col("is_known"), "known_id").when(place > F.col("first"), "repeated_id").otherwise("recovered")
@@ -42,7 +40,7 @@ def recover(store: Store, good_ids: DataFrame) -> DataFrame:
         .withColumns({column: F.col("mended")[column] for column in ("date_added", *SCORES, "n_scores_lost")})
     )
     store.commit(
-        Append("applicants", records.as_posts(judged.filter("outcome = 'recovered'"))),
+        posts.appending(records.as_posts(judged.filter("outcome = 'recovered'"))),
         Replace("unrecoverable_records", mended.filter(F.col("reason").isNotNull()).drop("mended")),
     )
     return judged.select("record_no", "id", "outcome", "mended.*")
@@ -51,7 +49,7 @@ def recover(store: Store, good_ids: DataFrame) -> DataFrame:
 def recover_quarantined_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the bad records, mend their dates and scores where possible, and load the posts that this saves."""
     store, delivered = applicants_store(spark, data_dir, out_dir), read_table(spark, data_dir, "raw_records")
-    store.commit(quarantine_records(delivered))
+    store.commit(quarantine_records(delivered, store))
     return recover(store, delivered.filter(~records.is_bad()))
 
 

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from applytics.functions import values
-from applytics.functions.json_values import dump_with, member_types, string_member
+from applytics.functions.json_values import member_types, string_member
 from applytics.functions.text import trim
 from applytics.operators import replies, uploads
 from applytics.operators.joins import lookup
 from applytics.operators.naming import NameRules, Standardizer
 from applytics.operators.rows import computed_once, last_per_key
 from applytics.schemas import APPLICANTS, NAME_KINDS, STANDARD_COLUMNS, UNSET
+from applytics.sources.json_lists import payload_items
 from applytics.sources.scratch import materialize
 from applytics.sources.store import Append, Replace, Store
 from applytics.sources.tables import read_documents, read_table
@@ -38,7 +39,7 @@ def standardize_uploads(
     Writes ``standardized`` (JSON Lines with all original keys) and ``rejected_uploads``, replacing
     earlier output unless ``append`` is set. Returns the rows' places, texts, addresses and names.
     """
-    items = materialize(uploads.items(files))
+    items = materialize(uploads.with_lines(payload_items(files).withColumn("url", string_member("members", "url"))))
     objects = uploads.objects(items)
     names = names_of_texts(objects, model_replies, standardizer)
     named = lookup(objects, names, ["program_text"], spread_by="file_id", counted_in="n_objects")
@@ -47,8 +48,7 @@ def standardize_uploads(
         write("standardized", uploads.json_lines(named), "text"),
         write("rejected_uploads", uploads.unusable(items)),
     )
-    url = string_member("members", "url").alias("url")
-    return named.select("file_id", "row_no", "program_text", url, *STANDARD_COLUMNS.values())
+    return named.select("file_id", F.col("row_no").cast("int"), "program_text", "url", *STANDARD_COLUMNS.values())
 
 
 def with_export_fields(items: DataFrame) -> DataFrame:
@@ -62,21 +62,18 @@ def with_export_fields(items: DataFrame) -> DataFrame:
         p_id=values.url_id(text("url")),
         date_added=values.export_date(text("date_added")),
         url=text("url"),
-        program_text=text("program", ""),
         status=trim(F.substring_index(text("status", UNSET), " on ", 1)),
         **{column: text(key, UNSET) for column, key in _EXPORT_TEXTS.items()},
         **{column: values.labelled_score(text(key), key) for column, key in _EXPORT_SCORES.items()},
     )
     flaw = F.when(F.col("p_id").isNull(), "bad_url").when(F.col("date_added").isNull(), "bad_date")
-    content = F.coalesce("content", F.when(flaw.isNotNull(), dump_with("members", {})))
-    return converted.withColumns({"defect": F.coalesce("defect", flaw), "content": content})
+    return converted.withColumn("defect", F.coalesce("defect", F.when(F.col("row_no") > 0, flaw)))
 
 
 def latest_exports(checked: DataFrame, rules: NameRules) -> DataFrame:
-    """The last usable row of each post in :func:`with_export_fields`, with its ``program`` and ``university``."""
-    usable = checked.filter(F.col("defect").isNull()).drop("members", "defect", "content")
-    last = last_per_key(usable, ["p_id"], ["file_id", "row_no"])
-    return computed_once(last, names=rules.split("program_text")).select(*last.columns, "names.*")
+    """Of items with export fields and lines, each post's last usable one, with its ``program`` and ``university``."""
+    usable = checked.filter("row_no > 0 AND defect IS NULL").drop("shape", "line", "defect", "content")
+    return rules.with_split(last_per_key(usable, ["p_id"], ["file_id", "row_no"]))
 
 
 def import_exports(files: DataFrame, rules: NameRules, store: Store) -> DataFrame:
@@ -84,7 +81,7 @@ def import_exports(files: DataFrame, rules: NameRules, store: Store) -> DataFram
 
     The last row of a post counts. Whatever has no usable address or date goes to ``rejected_exports``.
     """
-    checked = materialize(with_export_fields(uploads.items(files)).drop("members"))
+    checked = materialize(uploads.with_lines(with_export_fields(payload_items(files))).drop("line"))
     posts = latest_exports(checked, rules)
     posts = posts.withColumns({column: F.lit(UNSET) for column in STANDARD_COLUMNS.values()})
     store.commit(
@@ -112,18 +109,12 @@ def import_old_exports(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def file_envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every uploaded file by its envelope, and count the items and objects in its row list."""
-    objects = F.filter("items", lambda item: item.members.isNotNull())
-    return uploads.envelopes(read_documents(spark, data_dir, "record_files")).select(
-        "file_id",
-        "shape",
-        F.zeroifnull(F.array_size("items")).cast("long").alias("n_items"),
-        F.zeroifnull(F.array_size(objects)).cast("long").alias("n_objects"),
-    )
+    return uploads.file_summaries(payload_items(read_documents(spark, data_dir, "record_files")))
 
 
 def file_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which keys and value types occur in the uploaded rows, to catch drift from the expected form."""
-    items = uploads.items(read_documents(spark, data_dir, "record_files"))
+    items = payload_items(read_documents(spark, data_dir, "record_files"))
     members = items.select("file_id", F.explode(member_types("members")).alias("key_name", "value_type"))
     return members.groupBy("key_name", "value_type").agg(
         F.count("*").alias("n_objects"),

@@ -9,11 +9,15 @@ from pyspark.sql import SparkSession
 
 BATCH_BYTES = "spark.applytics.batchBytes"
 BROADCAST_NAMES = "spark.applytics.broadcastNames"
+INLINE_RULES = "spark.applytics.inlineRules"
+JSON_SPLIT_BYTES = "spark.applytics.jsonSplitBytes"
 LOCAL_CLAIMS = "spark.applytics.localClaims"
 
 _DEFAULT_LIMITS = {
     BATCH_BYTES: 64 << 30,
     BROADCAST_NAMES: 20_000,
+    INLINE_RULES: 50,
+    JSON_SPLIT_BYTES: 8 << 20,
     LOCAL_CLAIMS: 100_000,
 }
 
@@ -53,11 +57,14 @@ def task_count(spark: SparkSession) -> int:
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings to the jobs that run inside the block, and then put the old values back."""
-    originals = {name: spark.conf.get(name) for name in settings}
+    originals = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in originals.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -21,6 +21,14 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def resolved(self, path: str) -> str:
+        """Where an existing path really lies, behind any mount table."""
+        return self._system.resolvePath(self._path(self.absolute(path))).toString()
+
+    def subfolders(self, folder: str) -> list[str]:
+        entries = self._system.listStatus(self._path(folder))
+        return sorted(entry.getPath().toString() for entry in entries if entry.isDirectory())
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

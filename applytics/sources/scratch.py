@@ -22,9 +22,16 @@ _measured_bytes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir`` or, where that is unset, one inside the SQL warehouse."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return (configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/applytics-scratch").rstrip("/")
+    """The folder named by ``spark.checkpoint.dir`` or, where that is unset, one inside the SQL warehouse.
+
+    On a cluster, a warehouse on the local disk is refused: every machine would have its own.
+    """
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return configured.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"{warehouse} is local to one machine; set spark.checkpoint.dir to a folder that all share")
+    return f"{warehouse}/applytics-scratch"
 
 
 def fresh_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
@@ -33,16 +40,22 @@ def fresh_folder(spark: SparkSession, label: str, parent: str | None = None) ->
     return f"{parent or shared_folder(spark)}/{label}-{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, **options: str) -> DataFrame:
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder in the shared one, which goes with the enclosing :func:`scratch_scope` or the application."""
+    parent = shared_folder(spark)
+    folder = Files(spark, parent).temporary_folder(parent)
+    _add_to_scope(folder)
+    return folder
+
+
+def materialize(rows: DataFrame, *, session: SparkSession | None = None, **options: str) -> DataFrame:
     """Compute the rows once, into a Parquet table that is written with the given ``options``.
 
     Like a checkpoint this cuts the lineage. Unlike one, it lets later scans prune columns
-    and tells the optimizer the true size.
+    and tells the optimizer the true size. The table belongs to ``session``, by default that of the rows.
     """
-    spark = rows.sparkSession
-    parent = shared_folder(spark)
-    folder = Files(spark, parent).temporary_folder(parent)
-    _add_to_scope(folder)
+    spark = session or rows.sparkSession
+    folder = scratch_folder(spark)
     rows.write.options(**options).parquet(f"{folder.path}/rows")
     table = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _folders[table] = folder

@@ -1,8 +1,8 @@
 """A job's output folder, whose datasets change together or not at all.
 
-Spark writes every change into a new folder, ``<store>/<dataset>/<version>-<random>/``. One small
-file, ``<store>/_commits/<version>.json``, then names the paths that make up each dataset. Readers
-follow the newest such file, so they never see half a load, and a stopped job leaves the previous
+Spark writes every change into a new folder, ``<store>/<dataset>/write=<version>-<random>/``. One small
+file, ``<store>/_commits/<version>.json``, then names the folders that make up each dataset. Readers
+follow the newest such marker, so they never see half a load, and a stopped job leaves the previous
 state intact. Nothing is ever overwritten or deleted.
 """
 
@@ -13,27 +13,20 @@ import json
 import logging
 import posixpath
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from dataclasses import dataclass
-from urllib.parse import unquote
+from dataclasses import KW_ONLY, dataclass
 
-import numpy as np
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from applytics.sources.files import Files
-from applytics.sources.scratch import fresh_folder, is_small, materialize, stored_bytes
+from applytics.sources.scratch import fresh_folder
 
 log = logging.getLogger(__name__)
 
-SMALL_FILE_BYTES = 8 * 1024 * 1024
-PUSHED_RANGES = 32
-FILE = "_file"
-
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed to the store after this one opened it."""
@@ -41,50 +34,26 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Change:
-    """Rows to write to a dataset, as ``parquet``, ``json`` (JSON Lines) or ``text``."""
+    """Rows to write to a dataset, as ``parquet``, ``json`` (JSON Lines) or ``text``, perhaps in one folder per value
+    of the column ``partition_by``."""
 
     dataset: str
     rows: DataFrame
     format: str = "parquet"
+    _: KW_ONLY
+    partition_by: str | None = None
 
 
-@dataclass(frozen=True, kw_only=True)
-class Replace(Change):
-    """The rows become the whole dataset."""
-
-    partition_by: Sequence[str] = ()
-
-
-@dataclass(frozen=True, kw_only=True)
-class Rewrite(Change):
-    """The rows take the place of some ``files``."""
-
-    files: Sequence[str]
-
-
-@dataclass(frozen=True, kw_only=True)
+@dataclass(frozen=True)
 class Append(Change):
-    """The rows are added by column name, except those whose ``key`` is stored already."""
-
-    key: Sequence[str] = ()
-
-
-@dataclass(frozen=True, kw_only=True)
-class AppendVersions(Change):
-    """The rows are added to a log in which, per ``key``, the greatest in ``order`` counts. See :meth:`Store.fold`."""
-
-    key: str
-    order: Sequence[str]
+    """The rows are added, by column name."""
 
 
 @dataclass(frozen=True, kw_only=True)
-class Upsert(Change):
-    """The rows, one per ``key``, replace stored rows of that key. Only files that hold one are rewritten.
-
-    The rows are read three times, so they should be cheap to compute or materialized.
-    """
+class Replace(Change):
+    """The rows become the whole dataset, or take the place of some of its ``partitions``."""
 
-    key: Sequence[str]
+    partitions: Collection[int] | None = None
 
 
 class Store:
@@ -99,85 +68,69 @@ class Store:
         self._files = Files(spark, location)
         self.path = self._files.absolute(location)
         self.version = self._newest_version()
-        self._datasets: dict[str, dict] = {}
-        self._progress: dict[str, int] = {}
+        self._state: dict[str, dict] = {"datasets": {}, "progress": {}, "views": {}}
         if self.version:
-            state = json.loads(self._files.read_text(self._commit_file(self.version)))
-            self._datasets, self._progress = state["datasets"], state["progress"]
+            self._state |= json.loads(self._files.read_text(self._commit_file(self.version)))
 
     def __contains__(self, dataset: str) -> bool:
-        return dataset in self._datasets
+        return dataset in self._state["datasets"]
 
     def paths(self, dataset: str) -> list[str]:
-        """The folders and files that make up a dataset, for other tools to read."""
-        return list(self._datasets[dataset]["paths"])
+        """The folders that make up a dataset, for other tools to read."""
+        return list(self._state["datasets"][dataset]["paths"])
+
+    def partitions(self, dataset: str) -> list[tuple[int, str]]:
+        """The folders of a dataset that is partitioned by a number, each with that number, in rising order."""
+        return sorted((int(path.rpartition("=")[2]), path) for path in self.paths(dataset))
+
+    def layout(self, dataset: str) -> dict[str, str | None]:
+        """The ``format`` and ``partition_by`` with which a dataset was written."""
+        return {part: self._state["datasets"][dataset].get(part) for part in ("format", "partition_by")}
 
     def read(self, dataset: str, paths: Sequence[str] | None = None) -> DataFrame:
         """A dataset, or the part of it that lies in ``paths``."""
-        entry = self._datasets[dataset]
+        entry = self._state["datasets"][dataset]
         schema, paths = StructType.fromJson(entry["schema"]), entry["paths"] if paths is None else list(paths)
-        return self.spark.read.load(paths, entry["format"], schema) if paths else no_rows(self.spark, schema)
-
-    def files(self, dataset: str, paths: Sequence[str] | None = None) -> set[str]:
-        """The data files of a dataset, or of the part of it that lies in ``paths``."""
-        return set(map(_file_path, self.read(dataset, paths).inputFiles()))
-
-    def files_holding(self, dataset: str, keys: DataFrame) -> list[str]:
-        """The files in which a row has one of the distinct ``keys``. Only the key columns are scanned."""
-        return files_of(self.located(dataset, keys).join(keys, keys.columns, "left_semi"))
-
-    def located(self, dataset: str, keys: DataFrame) -> DataFrame:
-        """The :meth:`candidates`, each with the file that holds it in the column ``FILE``. See :func:`files_of`."""
-        file = F.col("_metadata.file_path") if self.paths(dataset) else F.lit(None).cast("string")
-        return _narrowed(self.read(dataset).withColumn(FILE, file), keys)
-
-    def candidates(self, dataset: str, keys: DataFrame, *columns: str) -> DataFrame:
-        """At least the rows that have one of the ``keys``, to be joined on them; all their columns or the given ones.
-
-        The ranges of the ids in the first key column are pushed into the scan of a large dataset, which then skips
-        the row groups outside them. Few keys also filter what is read, so that a small batch shuffles little.
-        """
-        return _narrowed(self.read(dataset).select(*columns or "*"), keys)
+        if not paths:
+            return no_rows(self.spark, schema)
+        if not entry.get("partition_by"):
+            return self.spark.read.load(paths, entry["format"], schema)
+        return self.spark.read.load(paths, entry["format"], schema, basePath=f"{self.path}/{dataset}").drop("write")
 
     def progress_of(self, writer: str) -> int | None:
         """What the latest commit of the writer has recorded."""
-        return self._progress.get(writer)
+        return self._state["progress"].get(writer)
 
     def has_reached(self, writer: str, step: int) -> bool:
         """Whether a commit has recorded this step of the writer, or a later one."""
-        return writer in self._progress and self._progress[writer] >= step
+        return self._state["progress"].get(writer, step - 1) >= step
 
     def create(self, dataset: str, schema: StructType | str, paths: Sequence[str] = ()) -> None:
         """Create a Parquet dataset if it is missing: empty, or as a copy that shares the files in ``paths``."""
         if dataset not in self:
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             shared = [Files(self.spark, path).absolute(path) for path in paths]
-            self._publish({**self._datasets, dataset: _entry("parquet", schema, shared)})
+            self._publish(datasets={dataset: {"format": "parquet", "schema": schema.jsonValue(), "paths": shared}})
 
     def drop(self, dataset: str) -> None:
         """Take a dataset out of the store if it is there. Its files stay, for readers of earlier versions."""
         if dataset in self:
-            self._publish({name: entry for name, entry in self._datasets.items() if name != dataset})
+            self._publish(datasets={dataset: None})
 
-    def compact(self, dataset: str) -> None:
-        """Merge the small files that many appends leave behind. Large and shared files are not rewritten."""
-        if small := self._small_files(dataset):
-            merged = self.read(dataset, small).hint("rebalance")
-            self.commit(Rewrite(dataset, merged, self._datasets[dataset]["format"], files=small))
+    def create_view(self, name: str, dataset: str, columns: Sequence[str]) -> None:
+        """Let SQL reach some columns of a dataset by a name. The session's view follows each commit that it makes."""
+        if self._state["views"].get(name) != (view := {"dataset": dataset, "columns": list(columns)}):
+            self._publish(views={name: view})
+        self._refresh_views([dataset])
 
-    def fold(self, dataset: str, key: str, order: Sequence[str]) -> None:
-        """Compact a log of versions to one row per key, sorted by it so that later scans for a few keys skip the rest.
+    def register_views(self) -> None:
+        """Let this session's SQL reach every view, and every dataset by its own name."""
+        for dataset in self._state["datasets"]:
+            self.read(dataset).createOrReplaceTempView(dataset)
+        self._refresh_views(self._state["datasets"])
 
-        Only small files and those that hold a key with several versions are rewritten.
-        """
-        repeated = materialize(self.read(dataset).groupBy(key).count().filter("count > 1").select(key))
-        if files := sorted({*self._small_files(dataset), *self.files_holding(dataset, repeated)}):
-            versions = self.read(dataset, files)
-            latest = versions.groupBy(key).agg(F.max_by(F.struct(*versions.columns), F.struct(*order)).alias("latest"))
-            self.commit(Rewrite(dataset, latest.select("latest.*").orderBy(key), files=files))
-
-    def commit(self, *changes: Change, progress: Mapping[str, int] | None = None) -> dict[str, DataFrame]:
-        """Write the changes side by side, then publish them at once. Returns what was written, read back.
+    def commit(self, *changes: Change, progress: Mapping[str, int] | None = None) -> dict[str, list[str]]:
+        """Write the changes side by side, then publish them at once. Returns the new paths of each dataset.
 
         ``progress`` is recorded with them, so that a restarted writer can tell what is done.
         """
@@ -187,61 +140,46 @@ class Store:
             in_thread = inheritable_thread_target(self.spark)
             writes = [pool.submit(copy_context().run, in_thread(self._write), change) for change in changes]
         written = {change.dataset: write.result() for change, write in zip(changes, writes)}
-        self._publish({**self._datasets, **{name: entry for name, (entry, _) in written.items()}}, progress)
-        return {name: rows for name, (_, rows) in written.items()}
-
-    def _small_files(self, dataset: str) -> list[str]:
-        if not (own := [path for path in self.paths(dataset) if path.startswith(f"{self.path}/")]):
-            return []
-        listing = self.spark.read.load(own, "binaryFile").filter(F.col("length") < SMALL_FILE_BYTES)
-        return [_file_path(uri) for (uri,) in listing.select("_metadata.file_path").collect()]
-
-    def _write(self, change: Change) -> tuple[dict, DataFrame]:
-        """The dataset's entry after the change, and the rows written for it."""
-        name, rows, kept = change.dataset, change.rows, []
-        if name in self and not isinstance(change, Replace):
-            rows, kept = self._reconciled(change)
+        self._publish(datasets={name: entry for name, (entry, _) in written.items()}, progress=progress or {})
+        return {name: paths for name, (_, paths) in written.items()}
+
+    def _write(self, change: Change) -> tuple[dict, list[str]]:
+        """The dataset's entry after the change, and the paths written for it."""
+        name, rows, column, kept = change.dataset, change.rows, change.partition_by, []
+        replaced = change.partitions if isinstance(change, Replace) else ()
+        if name in self and replaced is not None:
+            outdated = {f"{column}={value}" for value in replaced}
+            kept = [path for path in self.paths(name) if posixpath.basename(path) not in outdated]
+            if kept and self.layout(name) != {"format": change.format, "partition_by": column}:
+                raise ValueError(f"{name} is stored with {self.layout(name)}")
             rows = self.read(name, paths=[]).unionByName(rows, allowMissingColumns=True)
-        folder = f"{self.path}/{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-        partition_by = change.partition_by if isinstance(change, Replace) else ()
-        rows.write.save(folder, change.format, partitionBy=list(partition_by), ignoreNullFields=False)
-        read_back = self.spark.read.load(folder, change.format, rows.schema)
-        return _entry(change.format, rows.schema, [*kept, folder]), read_back
-
-    def _reconciled(self, change: Change) -> tuple[DataFrame, list[str]]:
-        """The rows to write for a change to an existing dataset, and the stored paths that stay."""
-        name, rows = change.dataset, change.rows
-        match change:
-            case Rewrite(files=outdated):
-                return rows, self._paths_without(name, set(outdated))
-            case Upsert(key=key):
-                outdated = self.files_holding(name, rows.select(*key))
-                survivors = self.read(name, outdated).join(rows, list(key), "left_anti")
-                return self._reconciled(Rewrite(name, survivors.unionByName(rows), files=outdated))
-            case Append(key=key) if key and self.paths(name):
-                rows = rows.join(self.candidates(name, rows.select(*key), *key), list(key), "left_anti")
-            case AppendVersions(key=key):
-                rows = rows.sortWithinPartitions(key)
-        return rows, self.paths(name)
-
-    def _paths_without(self, dataset: str, outdated: set[str]) -> list[str]:
-        """The dataset's paths less some files. A folder is listed file by file only if it loses one."""
-        paths = set(self.paths(dataset))
-        affected = paths & {*outdated, *map(posixpath.dirname, outdated)}
-        if not outdated <= self.files(dataset, sorted(affected)):
-            affected = paths
-        return sorted((paths - affected) | (self.files(dataset, sorted(affected)) - outdated))
-
-    def _publish(self, datasets: dict[str, dict], progress: Mapping[str, int] | None = None) -> None:
-        reached = {**self._progress, **(progress or {})}
-        state = json.dumps({"datasets": datasets, "progress": reached})
+        folder = f"{self.path}/{name}/write={self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+        rows.write.save(folder, change.format, partitionBy=column, ignoreNullFields=False)
+        written = self._files.subfolders(folder) if column else [folder]
+        entry = {"format": change.format, "partition_by": column, "schema": rows.schema.jsonValue()}
+        return entry | {"paths": kept + written}, written
+
+    def _publish(self, **updates: Mapping) -> None:
+        """Commit the state with some entries of its parts set, or taken out where they are None."""
+        state = {
+            part: {name: value for name, value in {**entries, **updates.get(part, {})}.items() if value is not None}
+            for part, entries in self._state.items()
+        }
         try:
-            self._files.create_text(self._commit_file(self.version + 1), state)
+            self._files.create_text(self._commit_file(self.version + 1), json.dumps(state))
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{self.path} changed while this job ran; run the job again") from taken
-        self.version, self._datasets, self._progress = self.version + 1, datasets, reached
+        self.version, self._state = self.version + 1, state
+        self._refresh_views(updates.get("datasets", ()))
         log.info("committed version %d of %s", self.version, self.path)
 
+    def _refresh_views(self, datasets: Collection[str]) -> None:
+        for name, view in self._state["views"].items():
+            if view["dataset"] not in self:
+                self.spark.catalog.dropTempView(name)
+            elif view["dataset"] in datasets:
+                self.read(view["dataset"]).select(*view["columns"]).createOrReplaceTempView(name)
+
     def _commit_file(self, version: int) -> str:
         return f"{self.path}/_commits/{version:010d}.json"
 
@@ -257,42 +195,7 @@ class Store:
         return bisect.bisect_left(range(beyond), True, lo=1, key=is_free) - 1
 
 
-def files_of(located: DataFrame) -> list[str]:
-    """The files that some rows of :meth:`Store.located` came from."""
-    return sorted(_file_path(uri) for (uri,) in located.select(FILE).distinct().collect())
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
     return spark.range(1).selectExpr(*nulls).limit(0)
-
-
-def _narrowed(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    if stored_bytes(stored) <= stored.sparkSession._jconf.autoBroadcastJoinThreshold():
-        return stored
-    keys = materialize(keys.distinct())
-    if isinstance(keys.schema[0].dataType, IntegralType):
-        stored = stored.filter(_in_ranges_of(keys))
-    return stored.join(F.broadcast(keys), keys.columns, "left_semi") if is_small(keys) else stored
-
-
-def _in_ranges_of(keys: DataFrame) -> Column:
-    """A test that covers the ids in the first column: their span, less its widest gaps if the keys are few."""
-    name = keys.columns[0]
-    if is_small(keys):
-        ids = np.unique(keys.select(name).dropna().toArrow()[name].to_numpy())
-        after_gaps = np.sort(np.argsort(np.diff(ids))[::-1][: PUSHED_RANGES - 1]) + 1
-        ranges = [(part[0], part[-1]) for part in np.split(ids, after_gaps) if len(part)]
-    else:
-        ranges = keys.agg(F.min(name), F.max(name)).dropna().collect()
-    return F.expr(" OR ".join(f"{name} >= {low} AND {name} <= {high}" for low, high in ranges) or "false")
-
-
-def _file_path(uri: str) -> str:
-    """One spelling, which readers accept, for the escaped file addresses that Spark reports."""
-    return unquote(uri).replace(":///", ":/", 1)
-
-
-def _entry(file_format: str, schema: StructType, paths: list[str]) -> dict:
-    return {"format": file_format, "schema": schema.jsonValue(), "paths": paths}

@@ -6,10 +6,13 @@ So every report also runs on what the loading jobs have stored.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from applytics.schemas import APPLICANTS, TABLES
 from applytics.sources.files import Files
+from applytics.sources.keyed import KeyedTable
 from applytics.sources.store import Store, no_rows
 
 
@@ -24,6 +27,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(*table_paths(spark, data_dir, name))
 
 
+def fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A text that changes whenever one of the tables does."""
+    paths = [path for name in names for path in table_paths(spark, data_dir, name)]
+    return hashlib.sha256(repr([(path, Files(spark, path).fingerprint(path)) for path in paths]).encode()).hexdigest()
+
+
 def has_table(spark: SparkSession, data_dir: str | None, name: str) -> bool:
     return bool(data_dir) and all(Files(spark, path).exists(path) for path in table_paths(spark, data_dir, name)[:1])
 
@@ -50,6 +59,12 @@ def spread(documents: DataFrame) -> DataFrame:
     return documents.repartition(cores, documents.columns[0])
 
 
+def applicants(store: Store) -> KeyedTable:
+    """A store's table of posts, which is created empty if it is missing."""
+    store.create("applicants", APPLICANTS)
+    return KeyedTable(store, "applicants")
+
+
 def applicants_store(spark: SparkSession, data_dir: str, out_dir: str | None) -> Store:
     """The store at ``out_dir``. Its ``applicants`` start as a copy of the input table, which is never changed."""
     store = Store(spark, out_dir)

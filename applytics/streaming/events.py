@@ -1,8 +1,4 @@
-"""Streams of delivered records that raise events and count the intake.
-
-What they remember lies in tables of the store, not in per-key operator state, so a post that
-makes up much of a batch is still reduced by many tasks.
-"""
+"""Streams of delivered records that raise events and count the intake."""
 
 from __future__ import annotations
 
@@ -15,13 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from applytics.functions.measures import SCORE_LIMITS
 from applytics.operators import records, running
 from applytics.operators.joins import lookup
-from applytics.operators.rows import first_per_key, last_per_key
+from applytics.operators.rows import last_per_key
 from applytics.plans.loading import LATEST_VERSION
-from applytics.schemas import APPLICANTS, TABLES
+from applytics.schemas import TABLES
+from applytics.sources.keyed import KeyedTable
 from applytics.sources.scratch import materialize
-from applytics.sources.store import Append, AppendVersions, Change, Replace, Store
-from applytics.sources.tables import applicants_store
+from applytics.sources.store import Append, Change, Replace, Store
+from applytics.sources.tables import applicants, applicants_store
 from applytics.streaming.runner import replay, start
+from applytics.streaming.state import new_firsts
 
 ALERT_LIMITS = {score: SCORE_LIMITS[score] for score in ("gre", "gre_aw")}
 
@@ -29,20 +27,22 @@ ALERT_LIMITS = {score: SCORE_LIMITS[score] for score in ("gre", "gre_aw")}
 def alert_on_scores(
     delivered: DataFrame, store: Store, every: str | None = None, limits: Mapping[str, float] = ALERT_LIMITS
 ) -> StreamingQuery:
-    """Add to ``score_alerts`` the first good record in which a post's score is above its limit."""
+    """Add to ``score_alerts`` the first good record in which a post's score is above its limit.
 
-    def step(batch: DataFrame) -> list[Change]:
-        too_high = {score: F.when(F.col(score) > limit, F.col(score)) for score, limit in limits.items()}
-        offences = (
-            records.typed(batch, "id", "record_no", "scraped_at")
-            .withColumns(too_high)
-            .unpivot(["id", "record_no", "scraped_at"], list(limits), "score", "value")
-            .filter(F.col("value").isNotNull())
-        )
-        return [Append("score_alerts", first_per_key(offences, ["id", "score"], ["record_no"]), key=["id", "score"])]
-
-    store.create("score_alerts", "id long, score string, record_no long, scraped_at timestamp_ntz, value double")
-    return start(delivered, store, "alert_on_scores", step, every)
+    The stream's state holds the alerts raised so far. Within a micro-batch, the least ``record_no`` comes first.
+    """
+    too_high = {score: F.when(F.col(score) > limit, F.col(score)) for score, limit in limits.items()}
+    offences = (
+        records.typed(delivered, "id", "record_no", "scraped_at")
+        .withColumns(too_high)
+        .unpivot(["id", "record_no", "scraped_at"], list(limits), "score", "value")
+        .filter(F.col("value").isNotNull())
+        .withColumn("arrived_at", F.current_timestamp())
+    )
+    order = ["arrived_at", "record_no", "scraped_at", "value"]
+    alerts = new_firsts(offences, ["id", "score"], order).drop("arrived_at")
+    store.create("score_alerts", alerts.schema)
+    return start(alerts, store, "alert_on_scores", lambda batch: [Append("score_alerts", batch)], every)
 
 
 def track_statuses(delivered: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -50,15 +50,20 @@ def track_statuses(delivered: DataFrame, store: Store, every: str | None = None)
 
     The known status is that of the post's most recently scraped record so far, or at first the one in
     the store's ``applicants``. A record scraped before that one is stale and changes nothing.
+
+    Known statuses lie in the table ``statuses``. An operator with per-key state would have to walk through all
+    records of a hot post in one task, whereas a running maximum over the batch is spread over many.
     """
+    store.create("statuses", "id long, status string, scraped_at timestamp_ntz, record_no long")
+    posts, statuses = applicants(store), KeyedTable(store, "statuses", ["id"])
     report = F.struct(*LATEST_VERSION, "status")
 
     def step(batch: DataFrame) -> list[Change]:
         reports = batch.select("id", "status", *LATEST_VERSION).dropna(subset=["id", "status"]).distinct()
         ids = materialize(batch.select("id").distinct())
-        stored = store.candidates("applicants", ids.toDF("p_id")).selectExpr("p_id AS id", "status")
+        stored = posts.around(ids).selectExpr("p_id AS id", "status")
         before_batch = materialize(
-            store.candidates("status_reports", ids)
+            statuses.around(ids)
             .unionByName(stored, allowMissingColumns=True)
             .join(ids, "id", "left_semi")
             .groupBy("id")
@@ -75,13 +80,8 @@ def track_statuses(delivered: DataFrame, store: Store, every: str | None = None)
             "record_no", "id", "known.status AS old_status", "status AS new_status", "scraped_at"
         )
         latest = last_per_key(current.drop("known"), ["id"], LATEST_VERSION)
-        return [
-            Append("status_changes", changes),
-            AppendVersions("status_reports", latest, key="id", order=LATEST_VERSION),
-        ]
+        return [Append("status_changes", changes), statuses.merging(latest)]
 
-    store.create("applicants", APPLICANTS)
-    store.create("status_reports", "id long, status string, scraped_at timestamp_ntz, record_no long")
     store.create(
         "status_changes", "record_no long, id long, old_status string, new_status string, scraped_at timestamp_ntz"
     )

@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from applytics.operators import pages, pulls, records
-from applytics.operators.rows import first_per_key
 from applytics.plans.pulls import SIGHTING, quarantine_fetched
-from applytics.schemas import APPLICANTS
-from applytics.sources.scratch import materialize
-from applytics.sources.store import Append, Change, Store, Upsert
-from applytics.sources.tables import applicants_store, read_table, spread, table_paths
+from applytics.sources.store import Change, Replace, Store
+from applytics.sources.tables import applicants, applicants_store, read_table, table_paths
 from applytics.streaming.runner import replay, start
+from applytics.streaming.state import new_firsts, start_with_news
 
 
 def ingest_pages(
@@ -21,17 +19,20 @@ def ingest_pages(
 ) -> StreamingQuery:
     """Add each post to ``applicants`` at its first good sighting.
 
-    The table's key decides what is new, not a high-water mark, so posts that appear late under old ids load too.
+    The stream's state holds the ids that it has seen, and only the others are looked for in the table. There is
+    no high-water mark, so posts that appear late under old ids load too.
     """
+    posts, parsed = applicants(store), pages.with_record_fields(pulls.fetched_entries(fetches), base_url)
 
-    def step(batch: DataFrame) -> list[Change]:
-        fetched = pulls.fetched_records(spread(batch), base_url)
-        sighted = records.typed(fetched.filter(pages.is_well_formed()), *SIGHTING)
-        first = first_per_key(sighted, ["p_id"], SIGHTING).drop(*SIGHTING)
-        return [Append("applicants", first, key=["p_id"]), *quarantine_fetched(fetched)]
+    def sightings(fetched: DataFrame) -> DataFrame:
+        return records.typed(fetched.filter(pages.is_well_formed()), *SIGHTING)
 
-    store.create("applicants", APPLICANTS)
-    return start(fetches, store, "ingest_pages", step, every)
+    def step(fetched: DataFrame, unseen: DataFrame) -> list[Change]:
+        first = sightings(fetched).join(unseen, unseen.columns, "left_semi").drop(*SIGHTING).distinct()
+        return [posts.appending_new(first), *quarantine_fetched(fetched, store)]
+
+    news = new_firsts(sightings(parsed), ["p_id"], SIGHTING)
+    return start_with_news(parsed, news, store, "ingest_pages", step, every)
 
 
 def count_fetch_health(fetches: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -56,11 +57,11 @@ def count_fetch_health(fetches: DataFrame, store: Store, every: str | None = Non
         )
     )
 
-    def step(changed_hours: DataFrame) -> list[Change]:
-        return [Upsert("fetch_health", materialize(changed_hours), key=["hour_start"])]
+    def step(all_hours: DataFrame) -> list[Change]:
+        return [Replace("fetch_health", all_hours)]
 
     store.create("fetch_health", hourly.schema)
-    return start(hourly, store, "count_fetch_health", step, every)
+    return start(hourly, store, "count_fetch_health", step, every, output_mode="complete")
 
 
 def stream_pull_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -68,7 +69,7 @@ def stream_pull_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     store = applicants_store(spark, data_dir, out_dir)
     replay(data_dir, "pull_pages", "fetch_id", store, ingest_pages)
     paths, original = set(store.paths("applicants")), set(table_paths(spark, data_dir, "applicants"))
-    written = store.read("applicants", sorted(paths - original))
+    written = applicants(store).read(sorted(paths - original))
     # Only a merge by another job can have moved original rows into the store's own files.
     if not original <= paths:
         return written.join(read_table(spark, data_dir, "applicants"), "p_id", "left_anti")

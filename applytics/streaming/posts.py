@@ -10,38 +10,37 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from applytics.operators import records
-from applytics.operators.rows import last_per_key
 from applytics.operators.scorecard import METRIC_KEY, STANDING_QUESTIONS, Questions, answers, tallies
 from applytics.plans.loading import LATEST_VERSION, quarantine_records
 from applytics.schemas import APPLICANTS, TABLES
+from applytics.sources.keyed import KeyedTable
 from applytics.sources.scratch import materialize
-from applytics.sources.store import AppendVersions, Change, Replace, Store
-from applytics.sources.tables import applicants_store
-from applytics.streaming.runner import replay, start
+from applytics.sources.store import Change, Replace, Store
+from applytics.sources.tables import applicants, applicants_store
+from applytics.streaming.runner import replay
+from applytics.streaming.state import new_latests, start_with_news
 
 _VERSION = ("record_no", "scraped_at")
 _VERSIONED = StructType([*APPLICANTS, *(TABLES["raw_records"][column] for column in _VERSION)])
-_ASKED_ABOUT = StructType([field for field in _VERSIONED if field.name not in ("comments", "url")])
+_ASKED_ABOUT = StructType([field for field in APPLICANTS if field.name not in ("comments", "url")])
 
 
 def upsert_records(delivered: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep the latest version of every post, however late or often its records arrive; see :func:`current_posts`.
+    """Keep the latest version of every post in ``posts``, however late or often its records arrive.
 
-    A batch only appends its newer versions to ``posts``. Compaction drops the ones that they replace.
+    The stream's state holds each post's latest version number, so stale and repeated records never reach the table.
     """
+    store.create("posts", _VERSIONED)
 
-    def step(batch: DataFrame) -> list[Change]:
-        known = store.candidates("posts", batch.selectExpr("id AS p_id"), "p_id", *_VERSION)
-        newer = _newer_versions(records.typed(batch, *_VERSION), last_per_key(known, ["p_id"], LATEST_VERSION))
-        return [_logged("posts", newer.drop("replaced")), quarantine_records(batch)]
+    def step(batch: DataFrame, newer: DataFrame) -> list[Change]:
+        return [KeyedTable(store, "posts").merging(_rows_of(newer, batch)), quarantine_records(batch, store)]
 
-    store.create("posts", _VERSIONED)
-    return start(delivered, store, "upsert_records", step, every)
+    return start_with_news(delivered, _newer_versions(delivered), store, "upsert_records", step, every)
 
 
 def current_posts(store: Store) -> DataFrame:
-    """One row per post of :func:`upsert_records`, at any time between compactions."""
-    return last_per_key(store.read("posts"), ["p_id"], LATEST_VERSION)
+    """The table that :func:`upsert_records` keeps: one row per post."""
+    return KeyedTable(store, "posts").read()
 
 
 def maintain_scorecard(
@@ -50,27 +49,20 @@ def maintain_scorecard(
     """Publish with every batch the ``scorecard`` of the store's ``applicants`` as the streamed records amend them.
 
     The table is tallied when the stream first starts, and again if it or the questions have changed. Each newer
-    version of a post is logged in ``post_versions`` and added to the tallies, and the one it replaces is withdrawn.
+    version of a post goes into ``amended_posts`` and is added to the tallies, and the one it replaces is withdrawn.
     """
-    metrics = questions.metrics()
+    store.create("amended_posts", _ASKED_ABOUT)
+    metrics, loaded, amended = questions.metrics(), applicants(store), KeyedTable(store, "amended_posts")
 
-    def recount(versions: DataFrame) -> DataFrame:
-        amended = last_per_key(versions, ["p_id"], LATEST_VERSION)
-        others = store.read("applicants").join(amended, "p_id", "left_anti")
-        return materialize(tallies(amended.unionByName(others, allowMissingColumns=True), metrics))
+    def recount(amendments: DataFrame) -> DataFrame:
+        return materialize(tallies(_overlaid(loaded.read(), amendments), metrics))
 
     def published(current: DataFrame) -> list[Change]:
         return [Replace("tallies", current.drop("turnover")), Replace("scorecard", answers(current))]
 
-    def step(batch: DataFrame) -> list[Change]:
-        ids = materialize(batch.selectExpr("id AS p_id").distinct())
-        # A post of the table has nulls for its version, so any streamed record is later.
-        streamed, loaded = store.candidates("post_versions", ids), store.candidates("applicants", ids)
-        versions = streamed.unionByName(loaded, allowMissingColumns=True)
-        versions = versions.select(*_ASKED_ABOUT.names).join(ids, "p_id", "left_semi")
-        stored = last_per_key(versions, ["p_id"], LATEST_VERSION)
-        newer = materialize(_newer_versions(records.typed(batch, *_VERSION).select(*_ASKED_ABOUT.names), stored))
-        added, withdrawn = newer.drop("replaced"), newer.filter("replaced IS NOT NULL").select("replaced.*")
+    def step(batch: DataFrame, newer: DataFrame) -> list[Change]:
+        added = materialize(_rows_of(newer, batch).select(*_ASKED_ABOUT.names))
+        withdrawn = _overlaid(*(table.around(newer).join(newer, "p_id", "left_semi") for table in (loaded, amended)))
         signed = added.selectExpr("*", "1 AS sign").union(withdrawn.selectExpr("*", "-1"))
         current = materialize(
             store.read("tallies")
@@ -80,23 +72,20 @@ def maintain_scorecard(
         )
         # Withdrawing an absurdly large score would leave mostly rounding error, so then all posts are tallied anew.
         if current.filter("isnan(total) OR turnover > 1000 * abs(total)").first():
-            current = recount(store.read("post_versions").union(added))
-        return [_logged("post_versions", added), *published(current)]
+            current = recount(_overlaid(amended.read(), added))
+        return [amended.merging(added), *published(current)]
 
-    store.create("applicants", APPLICANTS)
-    store.create("post_versions", _ASKED_ABOUT)
     state = int.from_bytes(hashlib.sha256(repr((questions, store.paths("applicants"))).encode()).digest()[:7])
     if store.progress_of("tallied state") != state:
-        store.commit(*published(recount(store.read("post_versions"))), progress={"tallied state": state})
-    return start(delivered, store, "maintain_scorecard", step, every)
+        store.commit(*published(recount(amended.read())), progress={"tallied state": state})
+    return start_with_news(delivered, _newer_versions(delivered), store, "maintain_scorecard", step, every)
 
 
 def stream_record_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Maintain the latest version of every post from a stream of records, and return the table."""
     store = Store(spark, out_dir)
     replay(data_dir, "raw_records", "record_no", store, upsert_records)
-    store.fold("posts", "p_id", LATEST_VERSION)
-    return store.read("posts")
+    return current_posts(store)
 
 
 def stream_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -106,12 +95,14 @@ def stream_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return store.read("scorecard")
 
 
-def _logged(dataset: str, versions: DataFrame) -> AppendVersions:
-    return AppendVersions(dataset, versions, key="p_id", order=LATEST_VERSION)
+def _newer_versions(delivered: DataFrame) -> DataFrame:
+    return new_latests(records.typed(delivered, *_VERSION), ["p_id"], LATEST_VERSION)
+
+
+def _rows_of(versions: DataFrame, batch: DataFrame) -> DataFrame:
+    """The typed row of each version. Records with one number are copies."""
+    return records.typed(batch, *_VERSION).distinct().join(versions, versions.columns, "left_semi")
 
 
-def _newer_versions(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each post's latest arrival, if it is later than the stored version, with the stored row that it ``replaced``."""
-    latest = last_per_key(arrived, ["p_id"], LATEST_VERSION)
-    compared = latest.join(stored.select("p_id", F.struct("*").alias("replaced")), "p_id", "left")
-    return compared.filter(F.struct(*LATEST_VERSION) > F.struct(*(f"replaced.{column}" for column in LATEST_VERSION)))
+def _overlaid(posts: DataFrame, amendments: DataFrame) -> DataFrame:
+    return posts.select(*_ASKED_ABOUT.names).join(amendments, "p_id", "left_anti").unionByName(amendments)

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
-import posixpath
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,17 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from applytics.schemas import TABLES
-from applytics.session import BATCH_BYTES, size_limit
+from applytics.session import BATCH_BYTES, changed_settings, size_limit
 from applytics.sources.files import Files
 from applytics.sources.scratch import scratch_scope, stored_bytes
-from applytics.sources.store import AppendVersions, Change, Replace, Store
-from applytics.sources.tables import read_table, table_paths
+from applytics.sources.store import Change, Replace, Store
+from applytics.sources.tables import fingerprint, read_table, spread
 
 log = logging.getLogger(__name__)
 
-BATCHES_PER_COMPACTION = 25
 FEWEST_DELIVERIES = 3
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_landing(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files that land anywhere under ``folder``, with the declared schema of ``table``."""
@@ -30,13 +31,24 @@ def read_landing(spark: SparkSession, folder: str, table: str, max_files: int |
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(folder)
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream of one row per trigger, for a job that looks for its new input by itself."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
+
 def start(
-    stream: DataFrame, store: Store, name: str, step: Callable[[DataFrame], Sequence[Change]], every: str | None = None
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    step: Callable[[DataFrame], Sequence[Change]],
+    every: str | None = None,
+    output_mode: str = "update",
 ) -> StreamingQuery:
     """Commit the changes that ``step`` derives from each micro-batch.
 
     The batch number is part of the same commit, so a batch that Spark replays after a stop is
     skipped. The query drains what has landed and ends; with ``every``, such as ``"1 minute"``, it keeps running.
+    On a cluster, state is kept in RocksDB instead of the executors' heaps unless the session names a state store.
     """
 
     def commit(batch: DataFrame, batch_no: int) -> None:
@@ -47,17 +59,14 @@ def start(
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope():
-            changes = step(batch)
-            store.commit(*changes, progress={writer: batch_no})
-            for change in changes if (batch_no + 1) % BATCHES_PER_COMPACTION == 0 else ():
-                if isinstance(change, AppendVersions):
-                    store.fold(change.dataset, change.key, change.order)
-                elif not isinstance(change, Replace):
-                    store.compact(change.dataset)
-
-    sink = stream.writeStream.outputMode("update").foreachBatch(commit)
+            if changes := step(batch):
+                store.commit(*changes, progress={writer: batch_no})
+
+    spark, sink = store.spark, stream.writeStream.outputMode(output_mode).foreachBatch(commit)
     sink = sink.trigger(processingTime=every) if every else sink.trigger(availableNow=True)
-    return sink.start(checkpointLocation=f"{store.path}/_checkpoints/{name}")
+    is_settled = spark.sparkContext.master.startswith("local") or spark.conf.get(STATE_STORE, None)
+    with changed_settings(spark, {} if is_settled else {STATE_STORE: ROCKSDB}):
+        return sink.start(checkpointLocation=f"{store.path}/_checkpoints/{name}")
 
 
 def replay(
@@ -76,10 +85,9 @@ def replay(
     n_deliveries = max(FEWEST_DELIVERIES, -(-stored_bytes(rows) // size_limit(spark, BATCH_BYTES)))
 
     def deliver_staged() -> None:
-        [folder] = store.paths(staged)
-        for number in range(store.progress_of(f"deliveries of {table}")):
-            if files.exists(waiting := f"{folder}/delivery={number}"):
-                files.move(waiting, f"{landing}/{posixpath.basename(folder)}-{number}")
+        for _, waiting in store.partitions(staged):
+            if files.exists(waiting):
+                files.move(waiting, f"{landing}/{uuid.uuid4().hex}")
                 job(arrivals, store).awaitTermination()
 
     if staged in store or rows.isEmpty():
@@ -88,18 +96,13 @@ def replay(
         deliver_staged()
         landed = spark.read.schema(rows.schema).parquet(landing, recursiveFileLookup=True)
         rows = rows.join(landed.select(rows.columns[0]), rows.columns[0], "left_anti")
-    if not store.has_reached(state := f"replay of {_fingerprint(spark, data_dir, table)}", 0):
-        delivery = Replace(staged, _in_deliveries(rows, order, n_deliveries), partition_by=["delivery"])
-        store.commit(delivery, progress={state: n_deliveries, f"deliveries of {table}": n_deliveries})
+    if not store.has_reached(state := f"replay of {fingerprint(spark, data_dir, table)}", 0):
+        delivery = Replace(staged, _in_deliveries(rows, order, n_deliveries), partition_by="delivery")
+        store.commit(delivery, progress={state: n_deliveries})
         deliver_staged()
 
 
 def _in_deliveries(rows: DataFrame, order: str, n_deliveries: int) -> DataFrame:
     fractions = [part / n_deliveries for part in range(1, n_deliveries)]
     borders = rows.agg(F.percentile_approx(order, fractions, 30 * n_deliveries)).first()[0] or [0]
-    return rows.withColumn("delivery", F.size(F.filter(F.lit(borders), lambda border: border < F.col(order))))
-
-
-def _fingerprint(spark: SparkSession, data_dir: str, table: str) -> str:
-    paths = table_paths(spark, data_dir, table)
-    return hashlib.sha256(repr([(path, Files(spark, path).fingerprint(path)) for path in paths]).encode()).hexdigest()
+    return spread(rows).withColumn("delivery", F.size(F.filter(F.lit(borders), lambda border: border < F.col(order))))

@@ -1,4 +1,4 @@
-"""The stream of uploaded JSON files."""
+"""Streams of uploaded JSON files."""
 
 from __future__ import annotations
 
@@ -11,44 +11,71 @@ from pyspark.sql.streaming import StreamingQuery
 from applytics.functions.json_values import string_member
 from applytics.operators import uploads
 from applytics.operators.naming import Standardizer
-from applytics.operators.rows import computed_once
 from applytics.schemas import STANDARD_COLUMNS, UNKNOWN_UNIVERSITY
+from applytics.sources.folders import open_folder
+from applytics.sources.intake import Intake
+from applytics.sources.json_lists import payload_items
 from applytics.sources.scratch import materialize
 from applytics.sources.store import Append, Change, Store
 from applytics.sources.tables import spread
-from applytics.streaming.runner import replay, start
+from applytics.streaming.runner import replay, start, ticks
 
+_STANDARD_NAMES = "file_id long, row_no long, llm_generated_program string, llm_generated_university string"
 
-def standardize_arrivals(
+
+def standardize_payloads(
     files: DataFrame, store: Store, standardizer: Standardizer, every: str | None = None
 ) -> StreamingQuery:
-    """Name the rows of arriving files by the rules, taking a row's own university if its text names none.
+    """Name the rows in a stream of ``record_files`` by the rules, taking a row's own university if its text names none.
 
     Appends to ``standardized`` (JSON Lines with all original keys), to ``standard_names`` (the
     names by file and row) and to ``rejected_uploads``.
     """
-    split = standardizer.rules.split(string_member("members", "program", default=""))
-    own_university = string_member("members", "university", default=UNKNOWN_UNIVERSITY)
-    university = F.coalesce(F.nullif("names.university", F.lit(UNKNOWN_UNIVERSITY)), own_university)
 
     def step(batch: DataFrame) -> list[Change]:
-        arrived = computed_once(uploads.items(spread(batch)), names=split)
-        items = materialize(arrived.select("*", "names.program", university.alias("university")).drop("names"))
-        named = standardizer.with_generated_names(items.filter(F.col("defect").isNull()), spread_by="file_id")
-        return [
-            Append("standardized", uploads.json_lines(named), "text"),
-            Append("standard_names", named.select("file_id", "row_no", *STANDARD_COLUMNS.values())),
-            Append("rejected_uploads", uploads.unusable(items)),
-        ]
+        items = _with_typed_names(payload_items(spread(batch)), standardizer)
+        return _standardized(materialize(uploads.with_lines(items)), standardizer)
+
+    store.create("standard_names", _STANDARD_NAMES)
+    return start(files, store, "standardize_payloads", step, every)
+
+
+def standardize_arrivals(
+    path: str, store: Store, standardizer: Standardizer, every: str | None = None
+) -> StreamingQuery:
+    """Watch a folder of JSON files, and standardize the rows that are new in it, in new files or in changed ones.
 
-    store.create(
-        "standard_names", "file_id long, row_no int, llm_generated_program string, llm_generated_university string"
-    )
-    return start(files, store, "standardize_arrivals", step, every)
+    The output is that of :func:`standardize_payloads`, and a receipt per file in ``watched_upload_files``.
+    """
+    intake = Intake(open_folder(store.spark, path), store, "watched_upload")
+
+    def step(_: DataFrame) -> list[Change]:
+        if (files := intake.changed_files()).isEmpty():
+            return []
+        items, receipts = intake.take(files, partial(_with_typed_names, standardizer=standardizer))
+        return [*_standardized(items, standardizer), *receipts]
+
+    store.create("standard_names", _STANDARD_NAMES)
+    return start(ticks(store.spark), store, "standardize_arrivals", step, every)
 
 
 def stream_standardize_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Standardize uploaded files as they land, append JSON Lines, and return the names given to every row."""
     store, standardizer = Store(spark, out_dir), Standardizer.read(spark, data_dir)
-    replay(data_dir, "record_files", "file_id", store, partial(standardize_arrivals, standardizer=standardizer))
-    return store.read("standard_names")
+    replay(data_dir, "record_files", "file_id", store, partial(standardize_payloads, standardizer=standardizer))
+    return store.read("standard_names").withColumn("row_no", F.col("row_no").cast("int"))
+
+
+def _with_typed_names(items: DataFrame, standardizer: Standardizer) -> DataFrame:
+    named = standardizer.rules.with_split(items.withColumn("program_text", string_member("members", "program", "")))
+    own_university = string_member("members", "university", default=UNKNOWN_UNIVERSITY)
+    return named.withColumn("university", F.coalesce(F.nullif("university", F.lit(UNKNOWN_UNIVERSITY)), own_university))
+
+
+def _standardized(items: DataFrame, standardizer: Standardizer) -> list[Change]:
+    named = standardizer.with_generated_names(uploads.objects(items), spread_by="line")
+    return [
+        Append("standardized", uploads.json_lines(named), "text"),
+        Append("standard_names", named.select("file_id", "row_no", *STANDARD_COLUMNS.values())),
+        Append("rejected_uploads", uploads.unusable(items)),
+    ]

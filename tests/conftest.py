@@ -99,7 +99,7 @@ def configure(spark):
 @pytest.fixture
 def as_if_large(configure):
     """Turn off every small-data shortcut, and keep even tiny shuffles in several partitions."""
-    configure({session.BROADCAST_NAMES: "0", session.LOCAL_CLAIMS: "0"})
+    configure({session.BROADCAST_NAMES: "0", session.INLINE_RULES: "0", session.LOCAL_CLAIMS: "0"})
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 

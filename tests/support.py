@@ -18,8 +18,8 @@ MAY_FIRST = datetime.datetime(2026, 5, 1)
 class Tables:
     """A folder of Parquet tables, readable as lists of dicts and through DuckDB."""
 
-    def __init__(self, folder):
-        self.folder, self._rows = str(folder), {}
+    def __init__(self, folder, **other_rows):
+        self.folder, self._rows = str(folder), other_rows
 
     @classmethod
     def write(cls, folder, **rows):

@@ -1,6 +1,8 @@
 """What the batch jobs write, and how they behave when they are stopped or run twice."""
 
+import datetime
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -12,6 +14,7 @@ from applytics.operators.replies import ModelUnavailableError
 from applytics.plans import (
     analysis,
     archive,
+    dumps,
     inference,
     loading,
     name_audits,
@@ -237,6 +240,22 @@ def test_replies_are_cached_in_instalments_and_never_pass_for_those_of_another_n
     assert len(store.paths("reply_cache")) == 1 + 3
 
 
+def test_a_stopped_run_leaves_its_queue_and_a_restart_asks_nothing_twice(spark, store, stop_at, tmp_path):
+    # A stand-in for a model, which notes what it is asked.
+    def noting(texts):
+        with open(tmp_path / "asked", "a") as notes:
+            notes.write("".join(f"{text}\n" for text in texts))
+        return ["{}"] * len(texts)
+
+    texts, rules = spark.range(30).selectExpr("string(id) AS program_text"), NameRules(frame(spark, "name_rules", []))
+    stop_at(lambda state: len(state["datasets"]["reply_cache"]["paths"]) == 2, published=True)
+    with pytest.raises(InterruptedError):
+        inference.name_texts(texts, rules, store, noting, texts_per_commit=10)
+    assert set(tuples(reopened(store).read("reply_queue"), "instalment", "reply")) == {(0, "{}"), (1, "{}"), (2, None)}
+    assert inference.name_texts(texts, rules, reopened(store), noting, texts_per_commit=30).count() == 30
+    assert sorted(map(int, (tmp_path / "asked").read_text().split())) == list(range(30))
+
+
 def test_a_model_that_cannot_be_loaded_fails_the_job(spark, awkward_tables):
     def absent(texts):
         raise ModelUnavailableError("no weights")
@@ -286,15 +305,30 @@ def test_page_rejects_are_in_the_quarantine(spark, store, awkward_tables):
     assert tuples(reopened(store).read("rejected_entries"), *listed.columns) == tuples(listed) != []
 
 
-def test_a_merge_rewrites_only_the_files_that_hold_a_changed_post(spark, store):
-    def files_after(*delivered):
+def test_a_merge_rewrites_only_the_partitions_that_hold_a_changed_post(spark, store):
+    def folders_after(*delivered):
         loading.merge_latest(frame(spark, "raw_records", delivered), store)
-        return set(store.files_holding("applicants", spark.range(9).toDF("p_id")))
-
-    of_first = files_after(record(1, 1))
-    of_both = files_after(record(1, 1), record(2, 2))
-    assert of_first < of_both == files_after(record(3, 1), record(4, 2, gpa="bad"))
-    assert of_both & files_after(record(5, 1), record(6, 2, comments=None)) == of_first
+        return set(store.paths("applicants"))
+
+    of_first = folders_after(record(1, 1))
+    of_both = folders_after(record(1, 1), record(2, 10**9))
+    assert of_first < of_both == folders_after(record(3, 1), record(4, 10**9, gpa="bad"))
+    assert of_both & folders_after(record(5, 1), record(6, 10**9, comments=None)) == of_first
+
+
+def test_a_dump_spells_every_score_without_exponent_and_lists_the_posts_without_a_usable_date(spark, store, tmp_path):
+    scores = [5e-324, 1e-5, 0.1 + 0.2, 12345678.9, -2e23, 1.7976931348623157e308, None]
+    posts = [dict(p_id=n, date_added=datetime.date(1582, 10, 5 + n), gpa=score) for n, score in enumerate(scores)]
+    tables = Tables.write(tmp_path / "tables", applicants=[*posts, dict(p_id=8), dict(p_id=9, date_added=3_000_000)])
+    restored = dumps.dump_and_restore_table(spark, tables.folder, store.path)
+    assert tuples(restored, "p_id", "gpa", "item_no") == [(n, score or -1.0, 7 - n) for n, score in enumerate(scores)]
+    [line] = (tmp_path / "the store" / "applicants.json").read_text().splitlines()
+    assert all(re.fullmatch(r"None|-?\d+\.\d+", item["gpa"]) for item in json.loads(line))
+    last = json.loads(line)[-1]
+    assert list(last) == [JSON_KEYS.get(field, field) for field in RECORD.names]
+    assert (last["id"], last["date_added"], last["accepted"], last["term"]) == (0, "Oct 05, 1582", "None", None)
+    left_out = reopened(store).read("undumped_posts")
+    assert tuples(left_out, "p_id", "reason") == [(8, "no_date"), (9, "date_out_of_range")]
 
 
 @pytest.mark.parametrize("job", [loading.strict_batch_load, pulls.incremental_pull])

@@ -1,28 +1,112 @@
-"""Uploaded JSON of any size and depth is read, and its values are written back unchanged."""
+"""JSON lists of any size and depth are read item by item, and their values are written back unchanged."""
 
 import json
+import random
 
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from applytics.functions.json_values import dump_with
-from applytics.functions.strict_json import read_envelope
+from applytics.functions import json_cutting
 from applytics.operators import replies, uploads
+from applytics.session import JSON_SPLIT_BYTES
+from applytics.sources import json_lists
+from applytics.sources.folders import open_folder
+from applytics.sources.json_lists import file_items, numbered_files, payload_items, write_json_list
 from tests.brute.uploads import envelope
 from tests.support import frame, tuples
 
 FRAGMENTS = [*'[]{},: \n"\\', '"rows"', '"a\\u00e9"', '"\t"', *"0 -1.5e3 01 1. true null NaN [] {}".split()]
-TEMPLATES = ["{}", "[{}]", '{{"rows":[{}]}}', '[{{"a":{}}}]']
+TEMPLATES = ["{}", "[{}]", '{{"rows":[{}]}}', '[{{"a":{}}}]', '{{"rows":[1],{}:[{{}},2]}}']
+# Strings that look like structure.
+TRAPS = ["},{", '"],["', "\\", '\\"', "\\" * 40, "é雾\U0001f600", "\n", '{"rows":[', ""]
+
+
+def payloads(spark, *texts):
+    return payload_items(frame(spark, "record_files", [dict(file_id=n, payload=text) for n, text in enumerate(texts)]))
+
+
+def read_folder(spark, path):
+    folder = open_folder(spark, str(path))
+    files = numbered_files(spark, folder)
+    return file_items(folder, files).join(F.broadcast(files), "file_id")
+
+
+def tricky_value(dice, depth=0):
+    children = (tricky_value(dice, depth + 1) for _ in range(dice.randrange(4)))
+    match dice.randrange(3 if depth > 2 else 6):
+        case 0 | 1:
+            return "".join(dice.choices(TRAPS, k=2))
+        case 2:
+            return dice.choice([None, True, -1.5, 10**30])
+        case 3:
+            return list(children)
+    return {dice.choice([*TRAPS, "rows"]): child for child in children}
 
 
 @settings(max_examples=2000, deadline=None)
 @given(st.sampled_from(TEMPLATES), st.lists(st.sampled_from(FRAGMENTS), max_size=6))
-def test_the_second_parser_agrees_with_the_standard_library(template, fragments):
+def test_cutting_agrees_with_the_standard_library(template, fragments):
     text = template.format("".join(fragments))
-    (shape, items), read = envelope(text), read_envelope(text)
-    assert read["shape"] == shape
-    assert ["members" in item for item in read.get("items", [])] == [isinstance(item, dict) for item in items]
+    skeleton, items = json_cutting.cut(text.encode())
+    shape, first, last = json_cutting.row_list(skeleton)
+    assert (shape, [json.loads(item) for number, item, _ in items if first <= number <= last]) == envelope(text)
+
+
+@pytest.mark.parametrize("split_bytes", [3, 61])
+def test_items_and_their_numbers_do_not_depend_on_where_a_file_is_split(spark, tmp_path, configure, split_bytes):
+    configure({JSON_SPLIT_BYTES: str(split_bytes)})
+    dice, texts = random.Random(split_bytes), ["[]", "[     ]", "[1,    ]", "[    ,1]", "[1] [2]", '"[1,2,3]"', "    "]
+    for _ in range(40):
+        rows = [tricky_value(dice) for _ in range(dice.randrange(9))]
+        value = dice.choice([rows, {"before": tricky_value(dice), "rows": rows, "after": tricky_value(dice)}])
+        text = json.dumps(value, indent=dice.choice([None, 1]), ensure_ascii=dice.random() < 0.5)
+        # Each text also comes deliberately corrupted, and with a second row list.
+        flaw = dice.randrange(len(text))
+        texts += [text, text[:flaw], text[:flaw] + text[flaw + 1 :], f'{{"rows": [0, 0], "rows": {text}}} ']
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.json").write_text(text, encoding="utf-8")
+    read = tuples(read_folder(spark, tmp_path), "file_id", "row_no", "shape", "text")
+    assert [(file, place, json.loads(text) if place else shape) for file, place, shape, text in read] == [
+        (file, place, value)
+        for file, (shape, items) in enumerate(map(envelope, texts))
+        for place, value in enumerate([shape, *items])
+    ]
+
+
+def test_one_long_list_is_typed_by_many_tasks(spark, tmp_path, configure, as_if_large):
+    configure({JSON_SPLIT_BYTES: "9000"})
+    (tmp_path / "all.json").write_text(json.dumps([{"id": n, "comments": '"},{"id": 0'} for n in range(1, 5001)]))
+    typed = uploads.with_record_fields(read_folder(spark, tmp_path / "all.json")).filter("row_no > 0")
+    places, ids, tasks = zip(*tuples(typed, "row_no", "id", F.spark_partition_id()))
+    assert places == ids == tuple(range(1, 5001)) and max(map(tasks.count, set(tasks))) < 3000
+
+
+def test_every_file_of_a_folder_is_read_or_reported(spark, tmp_path, configure, monkeypatch):
+    configure({JSON_SPLIT_BYTES: "20"})
+    monkeypatch.setattr(json_lists, "LONGEST_VALUE", 100)
+    files = {
+        "_old.json": (b"[{}]", "list"),
+        ".hidden/_too/5.json": (b'{"rows": []}', "rows"),
+        "sub/5.json": (b"{}", "other"),
+        "empty 100%+*.json": (b"", "invalid"),
+        "latin.json": (b'["\xff"]', "invalid"),
+        "long latin.json": (b'[1, 2, 3, 4, 5, 6, 7, 8, "\xff", 1, 2, 3, 4, 5, 6, 7, 8]', "invalid"),
+        "huge value.json": (b'[1, "%s", 2]' % (b"x" * 200), "oversized"),
+    }
+    for name, (content, _) in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    wanted = [(name, 0, shape) for name, (_, shape) in files.items()] + [("_old.json", 1, None)]
+    assert tuples(read_folder(spark, tmp_path), "file_name", "row_no", "shape") == sorted(wanted)
+
+
+def test_a_number_counts_as_it_is_written_whatever_else_its_item_or_file_holds(spark):
+    others = ['"comments": "1"', f'"comments": "{"9" * 39}"', '"nested": [1e999]', '"gpa": 0']
+    items = payloads(spark, f"[{', '.join(f'{{{other}, "gpa" : 1.50, "gre": -0}}' for other in others)}]")
+    assert tuples(uploads.with_record_fields(items.filter("row_no > 0")), "gpa", "gre") == [("1.50", "-0")] * 4
 
 
 def test_valid_files_beyond_the_limits_of_spark_keep_their_rows_and_values(spark):
@@ -33,12 +117,13 @@ def test_valid_files_beyond_the_limits_of_spark_keep_their_rows_and_values(spark
         *(f'"deep":{"[" * depth}{"]" * depth}' for depth in (990, 100_000)),
         '"huge":1e999',
         f'"long":{"1234567890" * 4}123',
-        '"{a\\"}":"{}","[":[1.5,null,{"b":"]"}]',
+        '"{a\\"}":"{ }","[":[1.50,null,{"b":"]"}]',
+        '"z":" [a\\\\","a":1.50',
     ]
-    files = [dict(file_id=n, payload=f'[{{"program":"Law"}}, {{{member}}}]') for n, member in enumerate(members)]
-    objects = uploads.objects(uploads.items(frame(spark, "record_files", files)))
-    written = tuples(objects, "file_id", "row_no", dump_with("members", {}))
-    wanted = [text for member in members for text in ('{"program":"Law"}', f"{{{member}}}")]
+    stale = '"llm-generated-program": "stale"'
+    items = payloads(spark, *(f'[{{ "program" :\n"Law" }}, {{{m}}}, {{{stale}, {m}}}]' for m in members))
+    written = tuples(uploads.objects(uploads.with_lines(items)), "file_id", "row_no", "line")
+    wanted = [text for member in members for text in ('{"program":"Law"}', f"{{{member}}}", f"{{{member}}}")]
     assert [file_id for (file_id, _, text), same in zip(written, wanted, strict=True) if text != same] == []
 
 
@@ -48,3 +133,18 @@ def test_a_reply_beyond_the_limits_of_spark_is_usable_and_no_setting_changes(spa
     settings_before = spark.conf.getAll
     answered = replies.with_answer(spark.range(1).select(F.lit(reply).alias("reply")))
     assert tuples(answered, "answer.*") == [("Law", "")] and spark.conf.getAll == settings_before
+
+
+@pytest.mark.parametrize("seekable", [json_lists.SEEKABLE, ()])
+def test_a_written_list_keeps_its_order_and_replaces_an_earlier_one_whole_or_not_at_all(
+    spark, tmp_path, as_if_large, monkeypatch, seekable
+):
+    monkeypatch.setattr(json_lists, "SEEKABLE", seekable)
+    path, values = tmp_path / "new folder" / "list.json", [[n, TRAPS[n % len(TRAPS)]] for n in range(300)]
+    items = spark.createDataFrame(pa.table({"place": range(300), "item": list(map(json.dumps, values))}))
+    write_json_list(items.filter("place < 0").select("item"), str(path))
+    assert path.read_text() == "[]"
+    write_json_list(items.orderBy(F.desc("place")).select("item"), str(path))
+    with pytest.raises(Exception, match="broken row"):
+        write_json_list(items.selectExpr("if(place < 200, item, raise_error('broken row'))"), str(path))
+    assert json.loads(path.read_text()) == values[::-1] and list(path.parent.iterdir()) == [path]

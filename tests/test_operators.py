@@ -1,7 +1,9 @@
 """The distributed operators on hot keys, long chains and many partitions."""
 
 import random
+import re
 from collections import Counter
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -9,9 +11,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from applytics import session
+from applytics.functions import name_index
 from applytics.operators import batches, chains, clusters, fuzzy, joins, running
 from applytics.operators.joins import lookup
 from applytics.operators.naming import NameRules
+from applytics.operators.patterns import PatternRules
 from applytics.sources.scratch import materialize
 from tests import awkward
 from tests.brute import basics, names
@@ -77,6 +81,36 @@ def test_there_may_be_thousands_of_pattern_rules_and_the_first_that_matches_wins
     assert tuples(corrected, "abbreviation_id") == [(None,), (0,), (999,), (1000,), (2499,)]
 
 
+def test_joined_patterns_find_the_same_first_rule_as_trying_all(spark):
+    dice = random.Random(8)
+
+    def pattern(depth=0):
+        def part():
+            is_group = dice.random() < 0.2 - depth / 10
+            atom = f"({pattern(depth + 1)})" if is_group else dice.choice([*"aabkKs ", r"\.", "[a-k]"])
+            return atom + dice.choice(["", "", "?"])
+
+        return "|".join("".join(part() for _ in range(dice.randint(3 - depth, 7))) for _ in range(dice.randint(1, 2)))
+
+    patterns = [*(pattern() for _ in range(150)), r"\d+"]
+    texts = {"".join(dice.choices("abkABs. \N{KELVIN SIGN}ſ", k=dice.randrange(7))) for _ in range(900)} | {"7" * 900}
+    rules = from_dicts(spark, [dict(rule_id=n, pattern=text, replacement="") for n, text in enumerate(patterns)])
+    typed = from_dicts(spark, [dict(text=text) for text in texts])
+    matched = PatternRules(rules).with_first_match(typed, F.col("text"))
+    firsts = {text: next((n for n, p in enumerate(patterns) if re.fullmatch(p, text, re.I)), None) for text in texts}
+    assert dict(tuples(matched, "text", "rule.rule_id")) == firsts and len(set(firsts.values())) > 30
+
+
+def test_a_text_meets_few_of_many_similar_rules_and_the_plan_holds_none_of_them(spark, capsys):
+    words = ["".join(letters) for letters in product("bdfgklmp", repeat=4)]
+    rules = [dict(rule_id=n, pattern=rf"(the )?university of {w}\.?", replacement=w) for n, w in enumerate(words)]
+    patterns = PatternRules(from_dicts(spark, rules))
+    texts = from_dicts(spark, [dict(_text=f"The University of {word.title()}") for word in words[::100]])
+    assert patterns.candidates(texts).count() == texts.count()
+    patterns.with_first_match(texts.toDF("text"), F.col("text")).explain()
+    assert "university of" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("group", [[], ["key"]])
 def test_running_aggregates_equal_window_functions(skewed, as_if_large, configure, group):
     configure({"spark.sql.shuffle.partitions": "13"})
@@ -125,7 +159,8 @@ def test_in_a_chain_of_overlapping_batches_every_other_one_commits(spark, config
 def look_alikes():
     """Names over a tiny alphabet, so that many pairs lie near any cutoff."""
     dice = random.Random(5)
-    listed = {"".join(dice.choices("abé 雾", k=dice.randint(1, 24))) for _ in range(120)} | {"aaaaaaaaaaaa"}
+    listed = {"".join(dice.choices("abé 雾", k=dice.randint(1, 24))) for _ in range(120)}
+    listed |= {"aaaaaaaaaaaa", "ab" * 32, "abé" * 30}
     typed = {awkward.misspelled(dice, name, typos) for name in sorted(listed) for typos in range(6)}
     return sorted(listed), sorted(typed)
 
@@ -142,7 +177,8 @@ def as_frames(spark, look_alikes):
 
 @pytest.mark.parametrize("cutoff", [0.7, 0.86])
 @pytest.mark.parametrize("broadcast_names", [0, 1000])
-def test_similarity_join_misses_no_pair(spark, look_alikes, configure, broadcast_names, cutoff):
+def test_similarity_join_misses_no_pair(spark, look_alikes, configure, monkeypatch, broadcast_names, cutoff):
+    monkeypatch.setattr(fuzzy, "BLOCK_CHARACTERS", 600)
     configure({session.BROADCAST_NAMES: str(broadcast_names)})
     listed, typed = look_alikes
     wanted = [
@@ -153,6 +189,14 @@ def test_similarity_join_misses_no_pair(spark, look_alikes, configure, broadcast
     assert_same_rows(fuzzy.similar_names(*as_frames(spark, look_alikes), {"program": cutoff}), wanted)
 
 
+def test_of_names_that_begin_alike_hardly_any_is_scored_in_vain():
+    dice = random.Random(2)
+    listed = sorted({f"University of {''.join(dice.choices('aeioubdgklmnprstv', k=8)).title()}" for _ in range(2000)})
+    typed = [awkward.misspelled(dice, name, 2) for name in listed[::40]]
+    scored = [(name, typed[place]) for _, place, name in name_index.candidates(typed, listed, 0.86)]
+    assert len(scored) < 10 * len(typed) and sum(names.similarity(*pair) >= 0.86 for pair in scored) > 0.8 * len(scored)
+
+
 def test_edit_joins_keep_their_guarantees(spark, look_alikes):
     listed, typed = look_alikes
     pairs = [(text, name) for text in typed for name in listed if abs(len(text) - len(name)) <= 4]

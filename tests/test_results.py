@@ -7,7 +7,7 @@ import pytest
 
 from applytics.catalog import jobs
 from applytics.operators import naming
-from tests.brute import basics, names, pages, pulls, uploads
+from tests.brute import basics, names, pages, pulls, refresh, uploads
 from tests.support import assert_same_rows
 
 JOBS = jobs()
@@ -65,7 +65,7 @@ def expected_rows(name, tables):
     statements = vars(importlib.import_module(sql_module)) if importlib.util.find_spec(sql_module) else {}
     if name.upper() in statements:
         return tables.sql(statements[name.upper()])
-    module = next(module for module in (basics, pages, pulls, names, uploads) if hasattr(module, name))
+    module = next(module for module in (basics, pages, pulls, names, uploads, refresh) if hasattr(module, name))
     return list(getattr(module, name)(tables))
 
 

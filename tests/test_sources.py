@@ -1,16 +1,16 @@
-"""The store, the scratch space and the file readers."""
+"""The store, its keyed tables, the scratch space and the file readers."""
 
-import json
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from applytics.operators import uploads
 from applytics.operators.joins import lookup
 from applytics.plans import loading
 from applytics.sources import json_files, name_lists, scratch
-from applytics.sources.store import Append, ConcurrentWriteError, Replace, Store, Upsert, files_of
+from applytics.sources.keyed import MAX_PARTITIONS, KeyedTable
+from applytics.sources.store import Append, ConcurrentWriteError, Replace, Store
 from tests.support import tuples
 
 
@@ -47,42 +47,45 @@ def test_of_two_jobs_that_start_from_one_state_only_the_first_commits(spark, sto
     assert Store(spark, store.path).read("rows").count() == 2
 
 
-def test_append_goes_by_column_name_and_skips_stored_keys(spark, store):
-    store.commit(Append("rows", numbers(spark, 0, 2)))
-    written = store.commit(Append("rows", numbers(spark, 1, 3, "new").select("label", "id"), key=["id"]))
-    assert tuples(written["rows"]) == [(2, "new")]
-    assert tuples(store.read("rows")) == [(0, "old"), (1, "old"), (2, "new")]
-
-
-def test_a_large_dataset_is_filtered_by_a_small_batch_before_it_is_joined(spark, store, configure, capsys):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "5000", "spark.sql.maxMetadataStringLength": "2000"})
-    store.commit(Append("rows", numbers(spark, 0, 50_000)))
-    batch = numbers(spark, 49_998, 50_001, "new")
-    assert store.candidates("rows", batch.select("id")).count() == 2
-    store.candidates("rows", batch.select("id")).explain()
-    assert "GreaterThanOrEqual(id,49998)" in capsys.readouterr().out.partition("PushedFilters")[2]
-    assert tuples(store.commit(Append("rows", batch, key=["id"]))["rows"]) == [(50_000, "new")]
-
-
-def test_rows_of_a_large_dataset_are_located_by_the_same_filtered_scan(spark, store, configure, capsys):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "5000", "spark.sql.maxMetadataStringLength": "2000"})
-    store.commit(Append("rows", numbers(spark, 0, 50_000)))
-    earlier = store.files("rows")
-    store.commit(Append("rows", numbers(spark, 50_000, 50_010)))
-    located = store.located("rows", spark.range(50_003, 50_005))
-    located.explain()
-    assert "GreaterThanOrEqual(id,50003)" in capsys.readouterr().out.partition("PushedFilters")[2]
-    assert set(files_of(located)) == store.files("rows") - earlier
-
-
-def test_upsert_rewrites_only_the_files_it_touches(spark, store):
-    untouched = store.commit(Append("rows", numbers(spark, 0, 2)))["rows"].inputFiles()
-    touched = store.commit(Append("rows", numbers(spark, 2, 4)))["rows"].inputFiles()
-    store.commit(Upsert("rows", numbers(spark, 3, 5, "new"), key=["id"]))
-    assert tuples(store.read("rows")) == [(0, "old"), (1, "old"), (2, "old"), (3, "new"), (4, "new")]
-    assert set(store.read("rows").inputFiles()) & {*untouched, *touched} == set(untouched)
-    store.compact("rows")
-    assert (len(store.read("rows").inputFiles()), store.read("rows").count()) == (1, 5)
+@pytest.fixture
+def keyed(spark, store):
+    """The ids 0 to 39, in five ranges."""
+    store.create("rows", "id long, label string")
+    table = KeyedTable(store, "rows", ["id"], range_bits=3)
+    store.commit(table.appending(numbers(spark, 0, 40)))
+    return table
+
+
+def test_append_goes_by_column_name_and_skips_stored_keys(spark, store, keyed):
+    written = store.commit(keyed.appending_new(numbers(spark, 39, 41, "new").select("label", "id")))
+    assert tuples(keyed.read(written["rows"])) == [(40, "new")]
+    assert tuples(keyed.read()) == [*((n, "old") for n in range(40)), (40, "new")]
+
+
+def test_a_small_batch_is_joined_with_its_own_partitions_only(spark, keyed, capsys):
+    assert tuples(keyed.around(numbers(spark, 17, 19)), "id") == [(n,) for n in range(16, 24)]
+    for change in (keyed.appending_new, keyed.merging):
+        change(numbers(spark, 17, 19)).rows.explain()
+        assert re.search(r"PartitionFilters: \[[^]]*\(id_range#\d+ = 2\)", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_a_merge_rewrites_only_the_partitions_it_touches(spark, store, keyed, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    store.commit(keyed.appending(numbers(spark, 41, 42)))
+    before = store.partitions("rows")
+    store.commit(keyed.merging(numbers(spark, 38, 41, "new")))
+    assert tuples(keyed.read()) == [(n, "new" if 38 <= n < 41 else "old") for n in range(42)]
+    assert [number for number, path in store.partitions("rows") if (number, path) not in before] == [4, 5]
+
+
+def test_the_first_merge_partitions_a_shared_table_and_far_ids_wrap_around(spark, store, tmp_path):
+    numbers(spark, -1, 2).write.parquet(str(tmp_path / "input"))
+    store.create("rows", "id long, label string", [str(tmp_path / "input")])
+    table = KeyedTable(store, "rows", ["id"])
+    store.commit(table.merging(numbers(spark, 2**62, 2**62 + 1, "far")))
+    assert tuples(table.read()) == [(-1, "old"), (0, "old"), (1, "old"), (2**62, "far")]
+    assert [number for number, _ in store.partitions("rows")] == [0, MAX_PARTITIONS - 1]
 
 
 def test_a_store_reopens_at_its_newest_version(spark, store):
@@ -109,10 +112,15 @@ def test_a_kept_table_outlives_its_scope_until_it_is_released(spark):
     assert not file.exists()
 
 
-def test_without_a_checkpoint_folder_the_warehouse_is_used():
-    context, settings = SimpleNamespace(getCheckpointDir=lambda: None), {"spark.sql.warehouse.dir": "hdfs://x/tables/"}
-    session = SimpleNamespace(conf=settings, sparkContext=context)
-    assert scratch.shared_folder(session) == "hdfs://x/tables/applytics-scratch"
+def test_without_a_checkpoint_folder_the_warehouse_is_used_unless_it_is_local_to_one_machine_of_a_cluster():
+    def session(master, warehouse):
+        context = SimpleNamespace(getCheckpointDir=lambda: None, master=master)
+        return SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=context)
+
+    assert scratch.shared_folder(session("yarn", "hdfs://x/tables/")) == "hdfs://x/tables/applytics-scratch"
+    assert scratch.shared_folder(session("local[2]", "file:/tables")) == "file:/tables/applytics-scratch"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(session("yarn", "file:/tables"))
 
 
 def test_a_table_that_is_only_small_when_compressed_is_not_broadcast(spark, capsys):
@@ -123,21 +131,6 @@ def test_a_table_that_is_only_small_when_compressed_is_not_broadcast(spark, caps
     assert "Broadcast" not in capsys.readouterr().out
 
 
-def test_records_load_from_a_json_list(spark, store, tmp_path):
-    fields = {
-        "date_added": "Jun 03, 2026",
-        "US/International": "Other",
-        "gpa": "3.5",
-        "gre": "None",
-        "grev": "1",
-        "greaw": "0",
-    }
-    (tmp_path / "records.json").write_text(json.dumps([{"id": 1, **fields}, {"id": 2, **fields, "gpa": "x"}], indent=2))
-    loading.append_new(json_files.read_records(spark, str(tmp_path / "records.json"), arrays=True), store)
-    assert tuples(store.read("applicants"), "p_id", "us_or_international", "gpa", "gre") == [(1, "Other", 3.5, -1.0)]
-    assert tuples(store.read("rejected_records"), "id") == [(2,)]
-
-
 def test_a_line_that_is_no_record_is_quarantined_with_its_text(spark, store, tmp_path):
     # A deliberately corrupted line, made up for the test.
     (tmp_path / "records.jsonl").write_text('{"id": 1, "gpa\n')
@@ -145,14 +138,6 @@ def test_a_line_that_is_no_record_is_quarantined_with_its_text(spark, store, tmp
     assert tuples(store.read("rejected_records"), "unreadable_text") == [('{"id": 1, "gpa',)]
 
 
-def test_uploads_are_read_from_a_folder_of_files(spark, tmp_path):
-    for name, content in {"a.json": b"[{}]", "b.json": b'{"rows": []}', "c.json": b'["\xff"]', "d": b""}.items():
-        (tmp_path / name).write_bytes(content)
-    assert tuples(
-        uploads.envelopes(json_files.read_uploads(spark, str(tmp_path))), "shape"
-    ) == [("invalid",), ("invalid",), ("list",), ("rows",)]
-
-
 def test_a_missing_name_list_is_empty(spark, tmp_path):
     assert name_lists.read_name_lists(spark, str(tmp_path)).isEmpty()
     (tmp_path / "program.txt").write_text("Études\n", encoding="utf-8")

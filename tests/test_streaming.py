@@ -1,5 +1,6 @@
 """Streams give the same result however they are cut, repeated, stopped and restarted."""
 
+import shutil
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from applytics.session import BATCH_BYTES
 from applytics.sources.store import Store
 from applytics.streaming import events, fetches, posts, runner
 from applytics.streaming.runner import read_landing
+from tests import awkward
 from tests.brute.basics import to_post
 from tests.brute.uploads import envelope
 from tests.support import Tables, arrow_table, assert_same_rows, frame, record, tuples
@@ -91,19 +93,37 @@ def test_the_streamed_scorecard_is_tallied_anew_whenever_the_questions_change(de
         assert dict(tuples(store.read("scorecard"), "metric", "value"))["term_entries"] == wanted
 
 
-@pytest.mark.parametrize("job, log", [(posts.upsert_records, "posts"), (events.track_statuses, "status_reports")])
-def test_a_batch_only_appends_to_its_log_and_compaction_leaves_one_row_per_post(deliver, monkeypatch, job, log):
-    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 3)
-    first = deliver(job, [record(1, 1), record(2, 2)])
-    second = deliver(job, [record(3, 1, hour=1)])
-    assert first.files(log) < second.files(log)
-    assert tuples(deliver(job, [record(4, 1, hour=2)]).read(log), "record_no") == [(2,), (4,)]
+def test_the_state_holds_one_small_row_per_post_and_keeps_stale_records_from_the_table(
+    spark, deliver, configure, tmp_path
+):
+    configure({runner.STATE_STORE: runner.ROCKSDB})
+    hot = [record(number, 1, hour=number % 7) for number in range(2, 300)]
+    first = deliver(posts.upsert_records, [*hot, record(1, 10**9)])
+    second = deliver(posts.upsert_records, [*hot, record(300, 1), record(301, 10**9)])
+    assert [old == new for old, new in zip(first.partitions("posts"), second.partitions("posts"))] == [True, False]
+    assert tuples(posts.current_posts(second), "p_id", "record_no") == [(1, 293), (10**9, 301)]
+    # Spark's state reader cannot open a path with a blank in it.
+    checkpoint = shutil.copytree(tmp_path / "the store" / "_checkpoints" / "upsert_records", tmp_path / "checkpoint")
+    state = spark.read.load(str(checkpoint), "statestore")
+    assert tuples(state, "key.p_id") == [(1,), (10**9,)] and "comments" not in state.schema.simpleString()
+
+
+def test_a_post_that_the_stream_has_seen_is_not_looked_for_in_the_table_again(deliver):
+    def fetch(fetch_id, *ids):
+        html = awkward.body(*(awkward.entry(post_id, comment=f"fetch {fetch_id}") for post_id in ids))
+        return dict(fetch_id=fetch_id, pull_id=1, page=1, http_status=200, html=html)
+
+    store = deliver(fetches.ingest_pages, [fetch(2, 7, 7, 6), fetch(1, 7), fetch(1, 7)], "pull_pages")
+    assert tuples(store.read("applicants"), "p_id", "comments") == [(6, "fetch 2"), (7, "fetch 1")]
+    store.drop("applicants")
+    store = deliver(fetches.ingest_pages, [fetch(1, 7), fetch(3, 8, 7, 6)], "pull_pages")
+    assert tuples(store.read("applicants"), "p_id") == [(8,)]
 
 
 def test_streamed_pages_are_quarantined_like_pulled_ones(spark, store, awkward_tables):
     fetches.stream_pull_ingest(spark, awkward_tables.folder, store.path)
     pulled = fetched_records(frame(spark, "pull_pages", awkward_tables["pull_pages"]))
-    for change in quarantine_fetched(pulled):
+    for change in quarantine_fetched(pulled, Store(spark)):
         assert tuples(Store(spark, store.path).read(change.dataset), *SIGHTING) == tuples(change.rows, *SIGHTING) != []
 
 
