@@ -23,8 +23,9 @@ from applytics.llm.queries import PIECE_MODEL, is_held_out
 from applytics.llm.segmentation import sample_segmentations
 from applytics.llm.toxicity import drop_toxic, train_toxicity
 from applytics.session import get_session
-from applytics.sources.files import Files
-from applytics.sources.scratch import fresh_folder, scratch_scope
+from applytics.sources.scratch import scratch_scope
+from applytics.sources.store import Replace, Store
+from applytics.sources.tables import fingerprint
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,25 +79,25 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each writes ``<out_dir>/<name>``, and the next reads that.
+    """Apply the stages to the table ``documents``. Each writes a Parquet dataset of its name, which the next reads.
 
-    Run again with the same ``out_dir``, the pipeline goes on behind the last stage that finished. The folder of
-    a stage that was stopped is reported and not touched. By default ``out_dir`` is new, in the shared folder.
+    ``out_dir`` is a store, by default a new one in the shared folder. Run again with the same store, the pipeline
+    goes on behind the last stage that finished, unless one of the input tables has changed since.
     """
-    out_dir = out_dir or fresh_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    store, docs = Store(spark, out_dir), read_table(spark, sf_dir, "documents")
+    inputs = int(fingerprint(spark, sf_dir, "documents", "labels", "benchmark")[:15], 16)
     for name, stage in STAGES:
-        if not Files(spark, out_dir).exists(f"{out_dir}/{name}/_SUCCESS"):
+        if store.progress_of(name) != inputs:
             with scratch_scope():
-                stage(spark, docs, sf_dir).write.parquet(f"{out_dir}/{name}")
-        docs = spark.read.parquet(f"{out_dir}/{name}")
+                store.commit(Replace(name, stage(spark, docs, sf_dir)), progress={name: inputs})
+        docs = store.read(name)
     return docs
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Clean a corpus and encode it for training.")
     parser.add_argument("data_dir", help="the folder that holds documents, labels and benchmark as <table>.parquet")
-    parser.add_argument("out_dir", help="the folder that gets one Parquet table per stage")
+    parser.add_argument("out_dir", help="the store that gets one Parquet table per stage")
     options = parser.parse_args()
     run(get_session(), options.data_dir, options.out_dir)
 
