@@ -10,6 +10,7 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from applytics.llm import queries
+from applytics.sources.store import Store
 from tests.llm.corpora import CLASHING_COLUMNS, in_order, prose, vocabulary_file
 from tests.support import tuples
 
@@ -42,8 +43,11 @@ def planted(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("planted"), [*ABUSE, *HARMLESS, *ODD, *COPIES, LEAK, PRIVATE])
 
 
-def test_each_stage_deals_with_its_planted_cases_and_leaves_the_rest(spark, planted, tmp_path, monkeypatch):
+def test_each_stage_deals_with_its_planted_cases_and_leaves_the_rest(spark, planted, tmp_path, monkeypatch, stop_at):
     library = SentencePieceProcessor(model_file=vocabulary_file(queries.PIECE_MODEL))
+    stop_at(lambda state: "decontamination" in state["datasets"])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, planted, str(tmp_path))
     encoded = corpus_pipeline.run(spark, planted, str(tmp_path))
     clean = [*HARMLESS, *ODD, COPIES[0]]
     # No other text has any of these words, so each gives the address or the number away.
@@ -54,7 +58,7 @@ def test_each_stage_deals_with_its_planted_cases_and_leaves_the_rest(spark, plan
         "decontamination": [*clean, PRIVATE],
         "pii": [*clean, masked],
     }.items():
-        kept = spark.read.parquet(str(tmp_path / stage))
+        kept = Store(spark, str(tmp_path)).read(stage)
         assert kept.dtypes == spark.read.parquet(f"{planted}/documents.parquet").dtypes
         assert tuples(kept, "doc_id", "text") == in_order(rows)
         assert kept.filter("NOT n_chars <=> length(text)").isEmpty()
@@ -65,6 +69,13 @@ def test_each_stage_deals_with_its_planted_cases_and_leaves_the_rest(spark, plan
     assert corpus_pipeline.run(spark, planted, str(tmp_path)).inputFiles() == encoded.inputFiles()
 
 
+def test_changed_input_is_noticed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, lambda _, docs, __: docs) for name in ("first", "last")])
+    for rows in (HARMLESS, ABUSE):
+        result = corpus_pipeline.run(spark, write_tables(tmp_path, rows), f"{tmp_path}/out")
+        assert tuples(result, "doc_id", "text") == rows
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     vocabulary_file(queries.PIECE_MODEL)
     assert corpus_pipeline.run(spark, write_tables(tmp_path, [])).isEmpty()
