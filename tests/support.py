@@ -3,6 +3,7 @@
 import datetime
 import math
 from functools import cached_property
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -45,8 +46,8 @@ class Tables:
     @cached_property
     def _database(self):
         database = duckdb.connect()
-        for name in TABLES:
-            database.execute(f"CREATE VIEW {name} AS FROM '{self.folder}/{name}.parquet'")
+        for file in Path(self.folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         return database
 
 
