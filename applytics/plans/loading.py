@@ -18,7 +18,7 @@ from applytics.sources.json_files import read_records, with_json_keys
 from applytics.sources.keyed import appending_unseen
 from applytics.sources.scratch import materialize
 from applytics.sources.store import Append, Replace, Store
-from applytics.sources.tables import applicants, applicants_store, read_table
+from applytics.sources.tables import applicants, applicants_store, read_table, spread
 
 LATEST_VERSION = ("scraped_at", "record_no")
 
@@ -57,7 +57,7 @@ def merge_latest(delivered: DataFrame, store: Store) -> DataFrame:
     which a post is inserted or updated are written anew.
     """
     posts = applicants(store)
-    latest = last_per_key(records.typed(delivered, *LATEST_VERSION), ["p_id"], LATEST_VERSION)
+    latest = last_per_key(records.typed(spread(delivered), *LATEST_VERSION), ["p_id"], LATEST_VERSION)
     stored = posts.around(delivered.select("id"))
     traces = [column for column in stored.columns if column not in APPLICANTS.names]
     digest, old = records.content_digest(), F.col("old")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from applytics.schemas import APPLICANTS, TABLES
 from applytics.sources.files import Files
 from applytics.sources.keyed import KeyedTable
+from applytics.sources.scratch import is_small
 from applytics.sources.store import Store, no_rows
 
 
@@ -59,10 +60,16 @@ def spread(documents: DataFrame) -> DataFrame:
     return documents.repartition(cores, documents.columns[0])
 
 
-def applicants(store: Store) -> KeyedTable:
-    """A store's table of posts, which is created empty if it is missing."""
+def applicants(store: Store, for_small_batches: bool = False) -> KeyedTable:
+    """A store's table of posts, which is created empty if it is missing.
+
+    ``for_small_batches`` first partitions a table that shares the files of an input, unless it is tiny.
+    """
     store.create("applicants", APPLICANTS)
-    return KeyedTable(store, "applicants")
+    posts = KeyedTable(store, "applicants")
+    if for_small_batches and not posts.is_partitioned and not is_small(posts.read().select("p_id")):
+        store.commit(posts.replacing(posts.read()))
+    return posts
 
 
 def applicants_store(spark: SparkSession, data_dir: str, out_dir: str | None) -> Store:

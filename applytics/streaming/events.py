@@ -55,7 +55,7 @@ def track_statuses(delivered: DataFrame, store: Store, every: str | None = None)
     records of a hot post in one task, whereas a running maximum over the batch is spread over many.
     """
     store.create("statuses", "id long, status string, scraped_at timestamp_ntz, record_no long")
-    posts, statuses = applicants(store), KeyedTable(store, "statuses", ["id"])
+    posts, statuses = applicants(store, for_small_batches=True), KeyedTable(store, "statuses", ["id"])
     report = F.struct(*LATEST_VERSION, "status")
 
     def step(batch: DataFrame) -> list[Change]:

@@ -11,7 +11,7 @@ from applytics.plans.pulls import SIGHTING, quarantine_fetched
 from applytics.sources.store import Change, Replace, Store
 from applytics.sources.tables import applicants, applicants_store, read_table, table_paths
 from applytics.streaming.runner import replay, start
-from applytics.streaming.state import new_firsts, start_with_news
+from applytics.streaming.state import computed_for_both, new_firsts, start_with_news
 
 
 def ingest_pages(
@@ -22,7 +22,8 @@ def ingest_pages(
     The stream's state holds the ids that it has seen, and only the others are looked for in the table. There is
     no high-water mark, so posts that appear late under old ids load too.
     """
-    posts, parsed = applicants(store), pages.with_record_fields(pulls.fetched_entries(fetches), base_url)
+    posts = applicants(store, for_small_batches=True)
+    parsed = computed_for_both(pages.with_record_fields(pulls.fetched_entries(fetches), base_url), *SIGHTING)
 
     def sightings(fetched: DataFrame) -> DataFrame:
         return records.typed(fetched.filter(pages.is_well_formed()), *SIGHTING)
@@ -70,7 +71,7 @@ def stream_pull_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     replay(data_dir, "pull_pages", "fetch_id", store, ingest_pages)
     paths, original = set(store.paths("applicants")), set(table_paths(spark, data_dir, "applicants"))
     written = applicants(store).read(sorted(paths - original))
-    # Only a merge by another job can have moved original rows into the store's own files.
+    # The original rows are in the store's own files once the table has been partitioned.
     if not original <= paths:
         return written.join(read_table(spark, data_dir, "applicants"), "p_id", "left_anti")
     return written

@@ -52,7 +52,8 @@ def maintain_scorecard(
     version of a post goes into ``amended_posts`` and is added to the tallies, and the one it replaces is withdrawn.
     """
     store.create("amended_posts", _ASKED_ABOUT)
-    metrics, loaded, amended = questions.metrics(), applicants(store), KeyedTable(store, "amended_posts")
+    loaded, amended = applicants(store, for_small_batches=True), KeyedTable(store, "amended_posts")
+    metrics = questions.metrics()
 
     def recount(amendments: DataFrame) -> DataFrame:
         return materialize(tallies(_overlaid(loaded.read(), amendments), metrics))

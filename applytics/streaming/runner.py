@@ -69,9 +69,7 @@ def start(
         return sink.start(checkpointLocation=f"{store.path}/_checkpoints/{name}")
 
 
-def replay(
-    data_dir: str, table: str, order: str, store: Store, job: Callable[[DataFrame, Store], StreamingQuery]
-) -> None:
+def replay(data_dir: str, table: str, order: str, store: Store, job: Callable[..., StreamingQuery]) -> None:
     """Feed a stored table to a streaming job, to backfill it from history.
 
     The table lands in deliveries of about ``spark.applytics.batchBytes`` at most, in rising ``order``, and the job
@@ -84,22 +82,30 @@ def replay(
     arrivals, rows = read_landing(spark, landing, table), read_table(spark, data_dir, table)
     n_deliveries = max(FEWEST_DELIVERIES, -(-stored_bytes(rows) // size_limit(spark, BATCH_BYTES)))
 
+    def drain() -> None:
+        # The first call may be answered by a trigger that had listed the folder before the delivery.
+        query.processAllAvailable()
+        query.processAllAvailable()
+
     def deliver_staged() -> None:
         for _, waiting in store.partitions(staged):
             if files.exists(waiting):
                 files.move(waiting, f"{landing}/{uuid.uuid4().hex}")
-                job(arrivals, store).awaitTermination()
-
-    if staged in store or rows.isEmpty():
-        job(arrivals, store).awaitTermination()
-    if staged in store:
-        deliver_staged()
-        landed = spark.read.schema(rows.schema).parquet(landing, recursiveFileLookup=True)
-        rows = rows.join(landed.select(rows.columns[0]), rows.columns[0], "left_anti")
-    if not store.has_reached(state := f"replay of {fingerprint(spark, data_dir, table)}", 0):
-        delivery = Replace(staged, _in_deliveries(rows, order, n_deliveries), partition_by="delivery")
-        store.commit(delivery, progress={state: n_deliveries})
-        deliver_staged()
+                drain()
+
+    query = job(arrivals, store, every="0 seconds")
+    try:
+        if staged in store:
+            drain()
+            deliver_staged()
+            landed = spark.read.schema(rows.schema).parquet(landing, recursiveFileLookup=True)
+            rows = rows.join(landed.select(rows.columns[0]), rows.columns[0], "left_anti")
+        if not store.has_reached(state := f"replay of {fingerprint(spark, data_dir, table)}", 0):
+            deliveries = Replace(staged, _in_deliveries(rows, order, n_deliveries), partition_by="delivery")
+            store.commit(deliveries, progress={state: n_deliveries})
+            deliver_staged()
+    finally:
+        query.stop()
 
 
 def _in_deliveries(rows: DataFrame, order: str, n_deliveries: int) -> DataFrame:

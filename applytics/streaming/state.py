@@ -27,6 +27,15 @@ def new_latests(stream: DataFrame, key: Sequence[str], version: Sequence[str]) -
     return _news(stream, key, version, F.max, -F.unix_micros(F.current_timestamp()))
 
 
+def computed_for_both(stream: DataFrame, *spread_by: str) -> DataFrame:
+    """Costly rows behind a shuffle, which Spark reuses instead of computing them for the state and again for the step.
+
+    It only does so if both read the very same data. Packed into an array, the rows are beyond pruning and filtering.
+    """
+    packed = stream.select(F.hash(*spread_by).alias("lot"), F.array(F.struct("*")).alias("row"))
+    return packed.repartition("lot").select(F.inline_outer("row"))
+
+
 def start_with_news(
     stream: DataFrame,
     news: DataFrame,
