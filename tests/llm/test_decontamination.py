@@ -94,6 +94,7 @@ def test_each_section_reports_the_closest_of_all_its_passages(spark, monkeypatch
 
 
 def test_short_items_are_found_as_whole_words_or_in_a_script_without_spaces(spark):
+    # The questions are made up for the test.
     items = [(1, "Who lit the lamps?"), (2, "谁点了灯"), (3, "ox")]
     texts = {
         "so: who lit the lamps?no idea": (1, 0, 18),
