@@ -114,5 +114,5 @@ def _cache_name(naming_function: replies.NamingFunction | None, namer: str) -> s
 
 
 def _uploaded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    objects = payload_items(read_documents(spark, data_dir, "record_files")).filter("members IS NOT NULL")
+    objects = payload_items(read_documents(spark, data_dir, "record_files")).filter("row_no > 0 AND defect IS NULL")
     return uploads.with_lines(objects).groupBy("program_text").agg(F.count("*").alias("n_rows"))

@@ -63,7 +63,7 @@ def test_items_and_their_numbers_do_not_depend_on_where_a_file_is_split(spark, t
         rows = [tricky_value(dice) for _ in range(dice.randrange(9))]
         value = dice.choice([rows, {"before": tricky_value(dice), "rows": rows, "after": tricky_value(dice)}])
         text = json.dumps(value, indent=dice.choice([None, 1]), ensure_ascii=dice.random() < 0.5)
-        # Each text also comes deliberately corrupted, and with a second row list.
+        # Each made-up text also comes deliberately corrupted, and with a second row list.
         flaw = dice.randrange(len(text))
         texts += [text, text[:flaw], text[:flaw] + text[flaw + 1 :], f'{{"rows": [0, 0], "rows": {text}}} ']
     for number, text in enumerate(texts):

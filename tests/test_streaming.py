@@ -120,6 +120,15 @@ def test_a_post_that_the_stream_has_seen_is_not_looked_for_in_the_table_again(de
     assert tuples(store.read("applicants"), "p_id") == [(8,)]
 
 
+def test_the_pages_of_a_batch_are_parsed_once_for_both_the_state_and_the_table(spark, store, tmp_path, capsys):
+    (landing := tmp_path / "landing").mkdir()
+    pq.write_table(arrow_table("pull_pages", [dict(fetch_id=1)]), landing / "0.parquet")
+    (query := fetches.ingest_pages(read_landing(spark, str(landing), "pull_pages"), store)).awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "StateStoreSave" in plan and "partial_min" in plan
+
+
 def test_streamed_pages_are_quarantined_like_pulled_ones(spark, store, awkward_tables):
     fetches.stream_pull_ingest(spark, awkward_tables.folder, store.path)
     pulled = fetched_records(frame(spark, "pull_pages", awkward_tables["pull_pages"]))
