@@ -62,7 +62,8 @@ _SMOOTHING = 2.0
 _LEAST_EVIDENCE = 0.1
 _SENTENCE = re.compile(r"[^.!?\n]+")
 
-_ENTRIES_AT_ONCE = 1 << 20
+_ROWS_PER_FETCH = 2000
+_ENTRIES_AT_ONCE = 1 << 18
 _REMEMBERED_STEPS = 6
 
 _VECTORS = "columns binary, values binary"
@@ -119,7 +120,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
         swap = partial(_counterfactual_changes, slots=slots, identity_terms=training.identity_terms)
         changes = sample.mapInArrow(swap, f"lot long, {_VECTORS}")
         changes = changes.orderBy(*changes.columns).limit(training.max_rows).toArrow()
-        rows = stored(vectors).orderBy("doc_id").toArrow()
+        vectors, n_parts = stored(vectors), sum(n_texts.values()) // _ROWS_PER_FETCH + 1
+        parts = (vectors.filter(F.pmod(F.hash("doc_id"), n_parts) == part) for part in range(n_parts))
+        rows = pa.concat_tables([part.coalesce(1).sortWithinPartitions("doc_id").toArrow() for part in parts])
     log.info("fitting %d features to %d texts and %d counterfactual pairs", len(slots), len(rows), len(changes))
     return ToxicityModel(slots, *_fit(rows, changes, evidence, training), n_pairs=len(changes))
 
