@@ -54,7 +54,7 @@ _BEGINNING_BYTES = range(4, 9)
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 # Punctuation outside ASCII, from the Latin-1, General Punctuation and CJK Symbols blocks.
 _WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
-# A feature's value is the root of its count per hundred words. Shorter texts count as this long.
+# A feature's value is the root of its count per hundred words, in half precision. Shorter texts count as this long.
 _LEAST_WORDS = 25
 # Imagined texts of each class that hold every feature; they keep a few chance sightings from being evidence.
 _SMOOTHING = 2.0
@@ -64,7 +64,7 @@ _SENTENCE = re.compile(r"[^.!?\n]+")
 
 _ROWS_PER_FETCH = 2000
 _ENTRIES_AT_ONCE = 1 << 18
-_REMEMBERED_STEPS = 6
+_REMEMBERED_STEPS = 5
 
 _VECTORS = "columns binary, values binary"
 
@@ -156,12 +156,12 @@ class _Sparse:
     def blocks(cls, vectors: pa.Table) -> Iterator[tuple[_Sparse, pa.RecordBatch]]:
         """Short runs of the rows, which share the table's memory."""
         for batch in vectors.to_batches():
-            for part in slices(pc.binary_length(batch["values"]).to_numpy() // 4, _ENTRIES_AT_ONCE):
+            for part in slices(pc.binary_length(batch["values"]).to_numpy() // 2, _ENTRIES_AT_ONCE):
                 rows = batch[part]
-                yield cls(from_binary(rows["columns"], np.int32)[0], *from_binary(rows["values"], np.float32)), rows
+                yield cls(from_binary(rows["columns"], np.int32)[0], *from_binary(rows["values"], np.float16)), rows
 
     def as_vectors(self) -> dict[str, pa.Array]:
-        columns, values = self.columns.astype(np.int32), self.values.astype(np.float32)
+        columns, values = self.columns.astype(np.int32), self.values.astype(np.float16)
         return {"columns": to_binary(columns, self.lengths), "values": to_binary(values, self.lengths)}
 
     def minus(self, other: _Sparse) -> _Sparse:
@@ -193,7 +193,7 @@ class _Features:
         per_hundred_words = 100 * counts / np.maximum(words.counts, _LEAST_WORDS)[rows]
         known = columns >= 0
         lengths = np.bincount(rows[known], minlength=len(documents))
-        return _Sparse(columns[known], np.sqrt(per_hundred_words[known]), lengths)
+        return _Sparse(columns[known], np.sqrt(per_hundred_words[known]).astype(np.float16), lengths)
 
 
 def _words(documents: pa.Array) -> Words:
@@ -277,15 +277,14 @@ def _fit(vectors: pa.Table, changes: pa.Table, evidence: np.ndarray, training: T
     Each weight is learned as a multiple of its feature's squared evidence for toxicity. The decay applies to that
     multiple, so it shrinks weak features the most, and a text is not found toxic for lacking harmless words.
     """
-    strength = np.maximum(evidence, 0) + _LEAST_EVIDENCE
-    n_texts, scale = max(1, len(vectors)), np.append((strength / strength.max(initial=1)) ** 2, 1)
-    pair_weight = training.fairness / max(1, len(changes))
-    decay = np.append(np.full(len(evidence), training.weight_decay / n_texts), 0)
+    scale = (np.maximum(evidence, 0) + _LEAST_EVIDENCE) ** 2
+    n_texts, scale = max(1, len(vectors)), np.append(scale / scale.max(initial=1), 1)
+    pair_weight, decay = training.fairness / max(1, len(changes)), training.weight_decay / n_texts
     labelled = [(block, rows["toxic"].to_numpy()) for block, rows in _Sparse.blocks(vectors)]
     swapped = [block for block, _ in _Sparse.blocks(changes)]
 
     def loss_and_slope(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, loss, slope = point * scale, decay @ point**2, np.zeros(len(scale))
+        weights, loss, slope = point * scale, decay * (point[:-1] @ point[:-1]), np.zeros(len(scale))
         for block, toxic in labelled:
             logits = block.dot(weights) + weights[-1]
             errors = (_sigmoid(logits) - toxic) / n_texts
@@ -296,7 +295,9 @@ def _fit(vectors: pa.Table, changes: pa.Table, evidence: np.ndarray, training: T
             shifts = block.dot(weights)
             block.add_transposed_dot(2 * pair_weight * shifts, slope)
             loss += pair_weight * shifts @ shifts
-        return loss, slope * scale + 2 * decay * point
+        slope *= scale
+        slope[:-1] += 2 * decay * point[:-1]
+        return loss, slope
 
     weights = _minimize(loss_and_slope, np.zeros(len(scale)), training.tolerance) * scale
     return weights[:-1], float(weights[-1])
@@ -308,7 +309,8 @@ def _minimize(
     """Limited-memory BFGS with backtracking, for a convex loss."""
     (loss, slope), memory, n_idle_steps = evaluate(point), deque(maxlen=_REMEMBERED_STEPS), 0
     while n_idle_steps < 3 and slope @ slope > 1e-20:
-        direction, shares = -slope, []
+        # Any descending direction will do, so it is worked out in single precision, in half the memory.
+        direction, shares = -slope.astype(np.float32), []
         for move, turn, curvature in reversed(memory):
             shares.append(move @ direction / curvature)
             direction -= shares[-1] * turn
@@ -319,7 +321,7 @@ def _minimize(
             direction += (share - turn @ direction / curvature) * move
         while (reached := evaluate(point + direction))[0] > loss + 1e-4 * (slope @ direction):
             direction /= 2
-        if (curvature := direction @ (turn := reached[1] - slope)) > 0:
+        if (curvature := direction @ (turn := (reached[1] - slope).astype(np.float32))) > 0:
             memory.append((direction, turn, curvature))
         n_idle_steps = n_idle_steps + 1 if loss - reached[0] <= tolerance * loss else 0
         point, (loss, slope) = point + direction, reached

@@ -66,7 +66,8 @@ def test_the_fit_is_that_of_newtons_method_on_a_dense_matrix_of_all_features(spa
         return {name: math.sqrt(100 * count / max(len(words), 25)) for name, count in counts.items()}
 
     def matrix(sentences):
-        return np.array([[found.get(name, 0) for name in names] + [1] for found in map(features, sentences)])
+        values = [[found.get(name, 0) for name in names] + [1] for found in map(features, sentences)]
+        return np.array(values, np.float16).astype(float)
 
     names = sorted({name for text in texts for name in features(text)})
     naming = [sentence for text in texts for sentence in re.findall("[^.!]+", text) if "northfolk" in sentence]
