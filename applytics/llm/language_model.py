@@ -17,6 +17,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -117,8 +118,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, *, common_words: int = CO
     passed through, and repeated rows repeat. An empty table gives no rows. Other columns are ignored.
     """
     counts = model.words.select("word", "count")
-    short = counts.filter(F.octet_length("word") <= _LONGEST_COMMON_WORD)
-    common = short.orderBy(F.desc("count"), "word").limit(common_words).toArrow()
+    common = _most_common(counts.filter(F.octet_length("word") <= _LONGEST_COMMON_WORD), common_words)
     known = docs.sparkSession.sparkContext.broadcast((vars(model.chain), model.class_sizes, common))
     scored = spread(texts(docs)).mapInArrow(partial(_score_blocks, known=known), _PARTLY_SCORED)
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()))
@@ -146,6 +146,15 @@ def word_symbols(words: Words, n_classes: int) -> np.ndarray:
     return (1 + ((mix(endings << 8 | sizes) >> 32) * np.uint64(n_classes) >> 32)).astype(np.uint16)
 
 
+def _most_common(counts: DataFrame, limit: int) -> pa.Table:
+    """At most ``limit`` words, found by a histogram of their counts. A sort would send each task's best to one task."""
+    level = F.floor(8 * F.log2("count"))
+    histogram = sorted(counts.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(n_words for _, n_words in histogram)
+    too_low = next((level for (level, _), total in zip(histogram, totals) if total > limit), -1)
+    return counts.filter(level > too_low).toArrow()
+
+
 def _tokenized(docs: pa.RecordBatch, n_classes: int) -> tuple[np.ndarray, pa.DictionaryArray, np.ndarray, np.ndarray]:
     """The number of words per text, the words, the symbols of the distinct ones, and the sequence with its ends."""
     words = Words.split(pc.ascii_lower(docs["text"]))
