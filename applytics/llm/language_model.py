@@ -31,6 +31,7 @@ from applytics.llm.corpus import row_by_row, stored, texts
 from applytics.llm.markov import END, Chain
 from applytics.llm.words import FIRST_BYTES, Words, text_chunks
 from applytics.operators.joins import lookup
+from applytics.session import changed_settings
 from applytics.sources.scratch import release
 from applytics.sources.tables import spread
 
@@ -39,6 +40,8 @@ log = logging.getLogger(__name__)
 COMMON_WORDS = 1 << 18
 
 _BLOCK_BYTES = 4 << 20
+# Texts reach a task in batches of just under one block, so that few of them are buffered on either side.
+_BLOCK_BY_BLOCK = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BLOCK_BYTES * 7 // 8)}
 _LONGEST_COMMON_WORD = 32
 _ENDING_BYTES = 4
 
@@ -89,7 +92,8 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     every state and class is equally likely and every word unknown.
     """
     spark = docs.sparkSession
-    blocks = stored(spread(texts(docs)).mapInArrow(partial(_pack_blocks, n_classes=training.n_classes), _BLOCKS))
+    with changed_settings(spark, _BLOCK_BY_BLOCK):
+        blocks = stored(spread(texts(docs)).mapInArrow(partial(_pack_blocks, n_classes=training.n_classes), _BLOCKS))
     with row_by_row(spark):
         words = stored(blocks.select(F.inline("words")).groupBy("word", "symbol").agg(F.sum("count").alias("count")))
     classes = words.groupBy("symbol").agg(F.sum("count"), F.count("*")).toArrow()
@@ -121,7 +125,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, *, common_words: int = CO
     common = _most_common(counts.filter(F.octet_length("word") <= _LONGEST_COMMON_WORD), common_words)
     known = docs.sparkSession.sparkContext.broadcast((vars(model.chain), model.class_sizes, common))
     scored = spread(texts(docs)).mapInArrow(partial(_score_blocks, known=known), _PARTLY_SCORED)
-    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()))
+    with changed_settings(docs.sparkSession, _BLOCK_BY_BLOCK):
+        scored = stored(scored.withColumn("row", F.monotonically_increasing_id()))
     known.destroy()
 
     rare = lookup(scored.select("row", F.explode("rare").alias("word")), counts, ["word"], spread_by="row", how="inner")
