@@ -20,6 +20,8 @@ from tests.support import frame, tuples
 
 FRAGMENTS = [*'[]{},: \n"\\', '"rows"', '"a\\u00e9"', '"\t"', *"0 -1.5e3 01 1. true null NaN [] {}".split()]
 TEMPLATES = ["{}", "[{}]", '{{"rows":[{}]}}', '[{{"a":{}}}]', '{{"rows":[1],{}:[{{}},2]}}']
+TEMPLATES += ['{{"a":{{{}}},"rows":[1]}}', '{{"rows":[1],"a":{{"b":1,{}}},"rows":[2],"c":0}}', '[1],"a":0,{}']
+TEMPLATES += ['{{"rows":[1],"rows":{},"a":[2]}}', '{{"a":0,"rows":[1]{},"b":0}}']
 # Strings that look like structure.
 TRAPS = ["},{", '"],["', "\\", '\\"', "\\" * 40, "é雾\U0001f600", "\n", '{"rows":[', ""]
 
@@ -84,6 +86,29 @@ def test_one_long_list_is_typed_by_many_tasks(spark, tmp_path, configure, as_if_
     assert places == ids == tuple(range(1, 5001)) and max(map(tasks.count, set(tasks))) < 3000
 
 
+def test_what_an_envelope_holds_beside_its_rows_is_checked_and_left_out_of_the_skeleton():
+    by_id = {str(n): {"gpa": "3.5", "tags": [n]} for n in range(500)}
+    text = json.dumps({"index": by_id, **by_id, "rows": [{"id": 1}], **dict.fromkeys("abc", "long " * 99), "end": 0})
+    skeleton, items = json_cutting.cut(text.encode())
+    assert len(skeleton) < 50 and json_cutting.row_list(skeleton) == ("rows", items[0][0], items[0][0])
+    # A deliberately corrupted copy, made up for the test.
+    assert json_cutting.row_list(json_cutting.cut(text.replace("[250]", "[250,]").encode())[0])[0] == "invalid"
+
+
+def test_json_lines_and_torn_lists_are_refused_on_their_surveys_alone(spark, tmp_path, configure, as_if_large):
+    configure({JSON_SPLIT_BYTES: "100"})
+    lines = [json.dumps({"id": n, "comments": "}{"}) for n in range(200)]
+    whole = f"[{','.join(lines)}]"
+    # All but the first are deliberately corrupted, made up for the test.
+    texts = [whole, "\n".join(lines), whole[:-9], whole.replace('"id": 99', 'id": 99'), whole + whole, f"]{whole}["]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.json").write_text(text)
+    files = numbered_files(spark, folder := open_folder(spark, str(tmp_path))).select("file_id", "path", "size")
+    assert set(tuples(json_lists._ranges(folder, files, 100, 4), "file_id")) == {(0,)}
+    summaries = tuples(uploads.file_summaries(file_items(folder, files)), "shape", "n_items")
+    assert summaries == [("invalid", 0)] * 5 + [("list", 200)]
+
+
 def test_every_file_of_a_folder_is_read_or_reported(spark, tmp_path, configure, monkeypatch):
     configure({JSON_SPLIT_BYTES: "20"})
     monkeypatch.setattr(json_lists, "LONGEST_VALUE", 100)
