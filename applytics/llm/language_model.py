@@ -12,6 +12,7 @@ training texts and shuffles only each task's expected counts. See :mod:`applytic
 
 from __future__ import annotations
 
+import json
 import logging
 import math
 from collections.abc import Iterator
@@ -23,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from applytics.llm.arrays import mix, octets, offsets_of, owners, structs, to_lists
@@ -32,6 +33,7 @@ from applytics.llm.markov import END, Chain
 from applytics.llm.words import FIRST_BYTES, Words, text_chunks
 from applytics.operators.joins import lookup
 from applytics.session import changed_settings
+from applytics.sources.files import Files
 from applytics.sources.scratch import release
 from applytics.sources.tables import spread
 
@@ -83,6 +85,27 @@ class LanguageModel:
     n_distinct: int
     likelihoods: tuple[float, ...]
 
+    def write(self, path: str) -> None:
+        """Keep the model beyond this application, in the new folder ``path``. It cannot be read until it is whole."""
+        spark, (n_symbols, n_states) = self.words.sparkSession, self.chain.emissions.shape
+        emissions = to_lists(self.chain.emissions.ravel(), np.full(n_symbols, n_states))
+        classes = pa.table({"symbol": np.arange(n_symbols), "size": self.class_sizes, "emissions": emissions})
+        spark.createDataFrame(classes).write.parquet(f"{path}/classes")
+        self.words.write.parquet(f"{path}/words")
+        header = {name: getattr(self, name) for name in ("n_texts", "n_words", "n_distinct", "likelihoods")}
+        header["transitions"] = self.chain.transitions.tolist()
+        Files(spark, path).create_text(f"{path}/model.json", json.dumps(header))
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """A written model. The counts of its words stay where they lie."""
+        header = json.loads(Files(spark, path).read_text(f"{path}/model.json"))
+        classes = spark.read.parquet(f"{path}/classes").toArrow().sort_by("symbol")
+        emissions = pc.list_flatten(classes["emissions"]).to_numpy().reshape(len(classes), -1)
+        chain, likelihoods = Chain(np.array(header.pop("transitions")), emissions), tuple(header.pop("likelihoods"))
+        words = spark.read.parquet(f"{path}/words")
+        return cls(chain, words, classes["size"].to_numpy(), likelihoods=likelihoods, **header)
+
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Fit a model to every word of every row. The texts are read once, and never shuffled.

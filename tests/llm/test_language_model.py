@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from applytics.llm.language_model import Training, score_texts, train_language_model, word_symbols
+from applytics.llm.language_model import LanguageModel, Training, score_texts, train_language_model, word_symbols
 from applytics.llm.markov import END, Chain
 from applytics.llm.words import Words
+from applytics.sources.scratch import scratch_scope
 from tests.llm import brute
 from tests.llm.corpora import corpus, odd_rows, prose
 from tests.support import assert_same_rows, tuples
@@ -95,6 +96,18 @@ def test_rare_words_are_joined_to_the_same_scores(spark, as_if_large):
     assert_scores_as_by_brute_force(spark, rows[:50], [*rows, (70, "unseen " * 900)], common_words=5)
 
 
+@pytest.mark.parametrize("n_training", [20, 0])
+def test_a_written_model_gives_the_same_scores_once_its_scratch_tables_are_gone(spark, tmp_path, n_training):
+    rows = [(doc_id, prose(doc_id, doc_id, 60)) for doc_id in range(30)]
+    with scratch_scope():
+        model = train_language_model(corpus(spark, rows[:n_training]), SMALL)
+        wanted = [row.asDict() for row in score_texts(corpus(spark, rows), model).collect()]
+        model.write(str(tmp_path / "model"))
+    reopened = LanguageModel.read(spark, str(tmp_path / "model"))
+    assert_same_rows(score_texts(corpus(spark, rows), reopened), wanted)
+    assert reopened.likelihoods == model.likelihoods
+
+
 @pytest.mark.parametrize("n_training, n_scored", [(11, 13), (0, 10), (2, 0)])
 def test_odd_rows_and_empty_tables(spark, n_training, n_scored):
     rows = odd_rows(prose(20, 0), 140_000)
