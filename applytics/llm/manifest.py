@@ -14,6 +14,8 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,8 +95,7 @@ def write_manifest(docs: DataFrame, path: str, layout: Layout = Layout()) -> Man
             level = spark.read.schema(level.schema).parquet(f"{path}/{names[-1]}")
             if level.filter("width > 1").isEmpty():
                 return names
-            parents = _subtrees(level.select(*_NODE), layout).withColumn("node", F.element_at("levels", -1)[0])
-            level = parents.withColumn("width", F.expr(f"(width - 1) div {layout.span} + 1")).select(*_NODE)
+            level = _next_level(level, layout)
 
     with scratch_scope():
         leaves = docs.select(
@@ -172,6 +173,34 @@ def audit(manifest: Manifest, docs: DataFrame) -> DataFrame:
     return checked.withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
 
 
+def damaged_nodes(manifest: Manifest) -> DataFrame:
+    """Check the manifest itself: the stored nodes that differ from what their stored descendants give.
+
+    Damage to a stored level fails the proofs of many intact rows; this narrows it down to one subtree. A node is
+    named by its ``part`` (``rows``, ``subroots``, ``groups`` or ``root``), ``group``, ``level`` and ``position``. It
+    has its ``stored`` and its ``regenerated`` digest, either null where it is missing. A whole manifest, even that
+    of an empty table, gives no rows.
+    """
+    layout, rows, groups = manifest.layout, manifest.row_levels, manifest.group_levels
+
+    def differing(part: str, level: int, kept: DataFrame, regenerated: DataFrame) -> DataFrame:
+        kept = kept.selectExpr("tree", "position", "node AS stored")
+        both = kept.join(regenerated.withColumnRenamed("node", "regenerated"), ["tree", "position"], "full")
+        place = f"'{part}' AS part", "tree.name AS group", f"{level} AS level", "position"
+        return both.filter("NOT stored <=> regenerated").selectExpr(*place, "stored", "regenerated")
+
+    found = [
+        differing(part, number * layout.stride, upper, _next_level(lower, layout))
+        for part, levels in (("rows", rows), ("groups", groups))
+        for number, (lower, upper) in enumerate(pairwise(levels), start=1)
+    ]
+    subroots = groups[0].selectExpr("group AS tree", "0L AS position", "node")
+    root = rows[0].sparkSession.range(1).select(_tree(F.lit(None)), "id", F.lit(manifest.root).cast("string"))
+    found.append(differing("subroots", 0, subroots, rows[-1]))
+    found.append(differing("root", 0, root.toDF(*subroots.columns), groups[-1]))
+    return reduce(DataFrame.union, found)
+
+
 def _tree(name: Column) -> Column:
     """As a struct, the name also matches in a join where it is null."""
     return F.struct(name.cast("string").alias("name")).alias("tree")
@@ -199,6 +228,11 @@ def _subtrees(level: DataFrame, layout: Layout) -> DataFrame:
     return computed_once(grouped, levels=levels)
 
 
+def _next_level(level: DataFrame, layout: Layout) -> DataFrame:
+    parents = _subtrees(level.select(*_NODE), layout).withColumn("node", F.element_at("levels", -1)[0])
+    return parents.withColumn("width", F.expr(f"(width - 1) div {layout.span} + 1")).select(*_NODE)
+
+
 def _descend(tops: DataFrame, levels: Sequence[DataFrame], layout: Layout) -> DataFrame:
     """Hand the ``proof`` of each ``tree``'s root down to the nodes of its lowest level, with any other columns."""
 

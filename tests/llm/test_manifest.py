@@ -1,11 +1,12 @@
 """Merkle manifests, against whole trees built in memory."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from applytics.llm.manifest import Layout, Manifest, audit, fold, prove, write_manifest
+from applytics.llm.manifest import Layout, Manifest, audit, damaged_nodes, fold, prove, write_manifest
 from tests.llm import brute
 from tests.llm.corpora import documents, in_order, odd_rows, prose
 from tests.support import tuples
@@ -48,10 +49,21 @@ def test_an_audit_tells_changed_lost_and_added_rows_from_intact_ones(spark, tmp_
     )
 
 
+def test_damage_to_a_manifest_is_narrowed_down_to_its_subtree(spark, tmp_path):
+    manifest = write_manifest(documents(spark, DOCS), str(tmp_path), Layout(stride=4))
+    assert tuples(damaged_nodes(manifest)) == []
+    # The damage is made up for the test: one leaf is altered, a small group's leaves are lost, and the root is wrong.
+    leaves, *upper = manifest.row_levels
+    altered = leaves.withColumn("node", F.expr("if(tree.name = 'en' AND position = 70, sha2(node, 256), node)"))
+    damaged = replace(manifest, row_levels=[altered.filter("tree.name IS NOT NULL"), *upper], root="0" * 64)
+    found = tuples(damaged_nodes(damaged), "part", "group", "level", "position", F.isnull("regenerated"))
+    assert found == [("root", None, 0, 0, False), ("rows", None, 4, 0, True), ("rows", "en", 4, 70 // 16, False)]
+
+
 @pytest.mark.parametrize("rows", [odd_rows("text", 400_000) + [(None, None)] * 70, [(None, None)], []])
 def test_odd_rows_a_lone_leaf_and_an_empty_table(spark, tmp_path, rows):
     docs = [(doc_id, None, text and "en", text and len(text) or None, text) for doc_id, text in rows]
     manifest = write_manifest(documents(spark, docs), str(tmp_path))
     wanted = in_order((*row, manifest.root, True) for row in brute.merkle_proofs(docs))
     assert tuples(audit(manifest, documents(spark, docs))) == wanted
-    assert (manifest.root is None) == (not rows)
+    assert (manifest.root is None) == (not rows) and tuples(damaged_nodes(manifest)) == []
