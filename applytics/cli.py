@@ -30,6 +30,7 @@ FILE_JOBS = {
         named_table.sql,
         outside_files.load_lists,
         outside_files.load_uploads,
+        outside_files.upload_history,
     )
 }
 

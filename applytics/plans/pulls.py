@@ -60,11 +60,11 @@ def apply_pulls(fetches: DataFrame, store: Store, base_url: str = pages.BASE_URL
 
 def quarantine_fetched(fetched: DataFrame, store: Store) -> list[Append]:
     """The changes that set aside failed fetches, malformed entries and records with bad values."""
-    origin = ("pull_id", "page", *SIGHTING)
+    origin, ids = ("pull_id", "page", *SIGHTING), fetched.select("fetch_id")
     cleaned = fetched.filter(pages.is_well_formed()).select(*origin, *RECORD.names)
     return [
-        appending_unseen(store, "rejected_fetch_entries", pages.rejects(fetched, origin), SIGHTING),
-        appending_unseen(store, "rejected_fetch_records", records.rejected(cleaned), SIGHTING),
+        appending_unseen(store, "rejected_fetch_entries", pages.rejects(fetched, origin), SIGHTING, ids),
+        appending_unseen(store, "rejected_fetch_records", records.rejected(cleaned), SIGHTING, ids),
     ]
 
 

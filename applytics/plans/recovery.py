@@ -12,6 +12,7 @@ from applytics.operators.joins import lookup
 from applytics.operators.rows import computed_once
 from applytics.plans.loading import quarantine_records
 from applytics.schemas import NO_SCORE, SCORE_COLUMNS, SCORES
+from applytics.sources.keyed import KeyedTable
 from applytics.sources.scratch import materialize
 from applytics.sources.store import Replace, Store
 from applytics.sources.tables import applicants, applicants_store, read_table
@@ -26,7 +27,7 @@ def recover(store: Store, good_ids: DataFrame) -> DataFrame:
     (recovered from an earlier record) or ``recovered``. The quarantine itself stays as it is, and the records
     of the first two outcomes are listed with their ``reason`` in ``unrecoverable_records``.
     """
-    posts, mended = applicants(store), materialize(_mended(store.read("rejected_records")))
+    posts, mended = applicants(store), materialize(_mended(KeyedTable(store, "rejected_records").read()))
 
     place = F.struct("record_no", "fingerprint")
     usable = mended.filter(F.col("reason").isNull())

@@ -7,13 +7,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from applytics.operators import running, uploads
 from applytics.operators.joins import lookup
 from applytics.sources.folders import Folder
 from applytics.sources.json_lists import file_items, numbered_files
 from applytics.sources.scratch import materialize
-from applytics.sources.store import Append, Store
+from applytics.sources.store import Append, Store, no_rows
 
 _FILE_STATE = ["file_id", "size", "modified_ns"]
 _CONTENT = ["file_id", "digest"]
@@ -24,7 +25,8 @@ class Intake:
     """What one job, ``name``, has taken from a folder. Two datasets of the store remember it.
 
     ``<name>_files`` has a receipt for every state of every file that was read, usable or not, and
-    ``<name>_items`` the file, place and digest of every item taken.
+    ``<name>_items`` the file, place and digest of every item taken. A receipt has the state's ``version``, from 1,
+    the ``n_new`` items taken from it, and the ``n_withdrawn`` ones that were taken earlier and are no longer in it.
     """
 
     folder: Folder
@@ -47,17 +49,37 @@ class Intake:
         """
         lined = uploads.with_lines(prepare(file_items(self.folder, files)))
         items = materialize(lined.withColumn("digest", F.xxhash64("shape", F.coalesce("line", "content"))))
-        new = items.join(self._old_places(files, items), ["file_id", "row_no"], "left_anti")
-        receipts = files.drop("path").join(uploads.file_summaries(items), "file_id")
+        history = self._history(files)
+        old = self._old_places(history, items)
+        new = items.join(old, ["file_id", "row_no"], "left_anti")
+        receipts = _with_changes(files.drop("path").join(uploads.file_summaries(items), "file_id"), history, old)
         taken = new.select("file_id", "row_no", "digest")
         return new, [Append(f"{self.name}_files", receipts), Append(f"{self.name}_items", taken)]
 
-    def _old_places(self, files: DataFrame, items: DataFrame) -> DataFrame:
-        places, receipts = items.select("file_id", "row_no", "digest"), f"{self.name}_files"
-        if receipts not in self.store or files.join(self.store.read(receipts), "file_id", "left_semi").isEmpty():
+    def _history(self, files: DataFrame) -> DataFrame:
+        """For those of the files that were read before, how often that was and how many items they gave."""
+        if (receipts := f"{self.name}_files") not in self.store:
+            return no_rows(self.store.spark, StructType.fromDDL("file_id long, n_versions long, n_given long"))
+        earlier = self.store.read(receipts).join(files, "file_id", "left_semi").groupBy("file_id")
+        return materialize(earlier.agg(F.count("*").alias("n_versions"), F.sum("n_new").alias("n_given")))
+
+    def _old_places(self, history: DataFrame, items: DataFrame) -> DataFrame:
+        places = items.select("file_id", "row_no", "digest")
+        if history.isEmpty():
             return places.limit(0)
-        earlier = self.store.read(f"{self.name}_items").join(files, "file_id", "left_semi")
+        earlier = self.store.read(f"{self.name}_items").join(history, "file_id", "left_semi")
         counts = materialize(earlier.groupBy(*_CONTENT).agg(F.count("*").alias("n_taken")))
         known = lookup(places, counts, _CONTENT, spread_by="row_no", how="inner")
         numbered = running.with_running(known, _CONTENT, ["row_no"], n_before=running.total(F.lit(1)))
         return materialize(numbered.filter("n_before < n_taken").select("file_id", "row_no"))
+
+
+def _with_changes(receipts: DataFrame, history: DataFrame, old_places: DataFrame) -> DataFrame:
+    kept = old_places.groupBy("file_id").agg(F.count_if(F.col("row_no") > 0).alias("n_kept"))
+    compared = receipts.join(history, "file_id", "left").join(kept, "file_id", "left")
+    return compared.selectExpr(
+        *receipts.columns,
+        "zeroifnull(n_versions) + 1 AS version",
+        "n_items - zeroifnull(n_kept) AS n_new",
+        "zeroifnull(n_given) - zeroifnull(n_kept) AS n_withdrawn",
+    )

@@ -1,7 +1,7 @@
 """Tables with a unique key, as Parquet that is partitioned by id range.
 
 Ids rise with time, so a batch of new and edited rows falls into few ranges. Appends and merges are joins with
-just those partitions: Spark prunes the others, and a merge writes the touched ones anew.
+just those partitions: the others are neither listed nor read, and a merge writes the touched ones anew.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ MAX_PARTITIONS = 8192
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """An existing dataset of a store. The first column of its ``key`` is the id; a range has 2 ** ``range_bits`` ids.
+    """A dataset of a store. The first column of its ``key`` is the id; a range has 2 ** ``range_bits`` ids.
 
     The methods that end in -ing return a change, so that a job can commit it together with its others.
     A table that still shares the files of an input is not partitioned; its first merge makes it so.
@@ -33,9 +33,13 @@ class KeyedTable:
     key: Sequence[str] = ("p_id",)
     range_bits: int = 22
 
+    @property
+    def is_empty(self) -> bool:
+        return self.dataset not in self.store or not self.store.paths(self.dataset)
+
     @property
     def is_partitioned(self) -> bool:
-        return self.store.layout(self.dataset)["partition_by"] == ID_RANGE or not self.store.paths(self.dataset)
+        return self.is_empty or self.store.layout(self.dataset)["partition_by"] == ID_RANGE
 
     def read(self, paths: Sequence[str] | None = None) -> DataFrame:
         """All rows, or those in the ``paths`` that a commit has written."""
@@ -45,25 +49,30 @@ class KeyedTable:
         """The rows of the partitions in which the ids of the first column of ``ids`` lie, to be joined with them."""
         return self._partitions(self._ranges_of(ids)) if self._can_prune() else self.read()
 
-    def appending(self, rows: DataFrame) -> Append:
-        """Add rows whose keys are known to be distinct and new."""
+    def appending(self, rows: DataFrame, *, shuffle: bool = True) -> Append:
+        """Add rows whose keys are known to be distinct and new. Without a ``shuffle``, every task writes its own."""
         if not self.is_partitioned:
             return Append(self.dataset, rows)
-        return Append(self.dataset, self._clustered(rows), partition_by=ID_RANGE)
+        ranged = self._clustered(rows) if shuffle else rows.withColumn(ID_RANGE, self._range())
+        return Append(self.dataset, ranged, partition_by=ID_RANGE)
+
+    def appending_new(self, rows: DataFrame, ids: DataFrame | None = None) -> Append:
+        """Of rows with distinct keys, add those whose key is not stored.
 
-    def appending_new(self, rows: DataFrame) -> Append:
-        """Of rows with distinct keys, add those whose key is not stored."""
-        if not self.store.paths(self.dataset):
+        If a stored table has all their ``ids``, the rows need not be stored themselves to find their ranges.
+        """
+        if self.is_empty:
             return self.appending(rows)
-        if self._can_prune() and not is_scan(rows):
-            rows = materialize(rows)
-        return self.appending(rows.join(self.around(rows.select(*self.key)), list(self.key), "left_anti"))
+        if ids is None:
+            rows = materialize(rows) if self._can_prune() and not is_scan(rows) else rows
+            ids = rows.select(*self.key)
+        return self.appending(rows.join(self.around(ids), list(self.key), "left_anti"))
 
     def merging(self, rows: DataFrame) -> Replace:
         """Let rows with distinct keys replace the stored rows of their keys, and add the others."""
         rows = rows if is_scan(rows) else materialize(rows)
         keys = rows.select(*self.key)
-        if not self._can_prune():
+        if self.is_empty or not self.is_partitioned:
             others = self.read().join(keys, list(self.key), "left_anti")
             return self.replacing(others.unionByName(rows, allowMissingColumns=True))
         ranges = self._ranges_of(keys)
@@ -82,23 +91,35 @@ class KeyedTable:
         return Replace(self.dataset, self._clustered(rows), partition_by=ID_RANGE)
 
     def _can_prune(self) -> bool:
-        return self.is_partitioned and bool(self.store.paths(self.dataset))
+        return not self.is_empty and self.is_partitioned and len(dict(self.store.partitions(self.dataset))) > 1
 
     def _range(self, id_column: str | None = None) -> Column:
-        return F.pmod(F.shiftright(id_column or self.key[0], self.range_bits), MAX_PARTITIONS).cast("int")
+        return F.pmod(F.shiftright(F.zeroifnull(id_column or self.key[0]), self.range_bits), MAX_PARTITIONS).cast("int")
 
     def _ranges_of(self, ids: DataFrame) -> list[int]:
         return ids.agg(F.collect_set(self._range(ids.columns[0]))).first()[0]
 
     def _partitions(self, ranges: Sequence[int]) -> DataFrame:
         wanted = f"{ID_RANGE} IN ({', '.join(map(str, ranges))})" if ranges else "false"
-        return self.store.read(self.dataset).filter(wanted).drop(ID_RANGE)
+        numbers = set(ranges)
+        folders = [path for number, path in self.store.partitions(self.dataset) if number in numbers]
+        return self.store.read(self.dataset, folders).filter(wanted).drop(ID_RANGE)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """The rows with their range, in tasks of even size that each write to few partitions."""
         return rows.withColumn(ID_RANGE, self._range()).hint("rebalance", ID_RANGE)
 
 
-def appending_unseen(store: Store, dataset: str, rows: DataFrame, key: Sequence[str]) -> Append:
-    """Add to a log, such as a quarantine, the rows whose ``key`` it does not have yet."""
-    return Append(dataset, rows.join(store.read(dataset), list(key), "left_anti") if dataset in store else rows)
+def appending_unseen(
+    store: Store, dataset: str, rows: DataFrame, key: Sequence[str], ids: DataFrame | None = None
+) -> Append:
+    """Add to a log, such as a quarantine, the rows whose ``key`` it does not have yet.
+
+    ``ids`` is one rising column of the batch that the rows come from; rows with equal keys must be equal in it.
+    The log is then partitioned by its ranges, nulls lying in the first, so that a batch does not read all history.
+    """
+    if ids is None:
+        return Append(dataset, rows.join(store.read(dataset), list(key), "left_anti") if dataset in store else rows)
+    logged = KeyedTable(store, dataset, ids.columns)
+    unseen = rows if logged.is_empty else rows.join(logged.around(ids), list(key), "left_anti")
+    return logged.appending(unseen, shuffle=False)

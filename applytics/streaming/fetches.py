@@ -30,7 +30,7 @@ def ingest_pages(
 
     def step(fetched: DataFrame, unseen: DataFrame) -> list[Change]:
         first = sightings(fetched).join(unseen, unseen.columns, "left_semi").drop(*SIGHTING).distinct()
-        return [posts.appending_new(first), *quarantine_fetched(fetched, store)]
+        return [posts.appending_new(first, unseen.select("p_id")), *quarantine_fetched(fetched, store)]
 
     news = new_firsts(sightings(parsed), ["p_id"], SIGHTING)
     return start_with_news(parsed, news, store, "ingest_pages", step, every)

@@ -1,5 +1,6 @@
 """The store, its keyed tables, the scratch space and the file readers."""
 
+import json
 import re
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,9 +10,11 @@ import pytest
 from applytics.operators.joins import lookup
 from applytics.plans import loading
 from applytics.sources import json_files, name_lists, scratch
+from applytics.sources.folders import open_folder
+from applytics.sources.intake import Intake
 from applytics.sources.keyed import MAX_PARTITIONS, KeyedTable
 from applytics.sources.store import Append, ConcurrentWriteError, Replace, Store
-from tests.support import tuples
+from tests.support import frame, record, tuples
 
 
 def numbers(spark, start, end, label="old"):
@@ -69,6 +72,34 @@ def test_a_small_batch_is_joined_with_its_own_partitions_only(spark, keyed, caps
         assert re.search(r"PartitionFilters: \[[^]]*\(id_range#\d+ = 2\)", capsys.readouterr().out)
 
 
+def test_a_small_batch_does_not_even_list_the_other_partitions(spark, store, keyed, monkeypatch):
+    listed, read = [], store.read
+
+    def recording(dataset, paths=None):
+        listed.extend(store.paths(dataset) if paths is None else paths)
+        return read(dataset, paths)
+
+    monkeypatch.setattr(store, "read", recording)
+    for change in (keyed.appending_new, keyed.merging):
+        store.commit(change(numbers(spark, 17, 19, "new").union(numbers(spark, 99, 100, "new"))))
+    assert {path.rpartition("=")[2] for path in listed} == {"2", "12"}
+    assert tuples(keyed.read().filter("label = 'new'"), "id") == [(17,), (18,), (99,)] and keyed.read().count() == 41
+
+
+def test_a_batch_meets_only_its_own_part_of_the_quarantine(spark, store, capsys):
+    def quarantining(*record_nos):
+        bad = [record(record_no, 1, gpa="high") for record_no in record_nos]
+        return loading.quarantine_records(frame(spark, "raw_records", bad), store)
+
+    far = 5 << 22
+    store.commit(quarantining(None, 1, far))
+    quarantining(far, far + 1).rows.explain()
+    assert re.search(r"PartitionFilters: \[[^]]*\(id_range#\d+ = 5\)", capsys.readouterr().out)
+    for record_nos in ((far, far + 1), (None,)):
+        store.commit(quarantining(*record_nos))
+    assert tuples(store.read("rejected_records"), "record_no") == [(None,), (1,), (far,), (far + 1,)]
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, store, keyed, configure, broadcast_limit):
     configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
@@ -138,6 +169,15 @@ def test_a_line_that_is_no_record_is_quarantined_with_its_text(spark, store, tmp
     assert tuples(store.read("rejected_records"), "unreadable_text") == [('{"id": 1, "gpa',)]
 
 
+def test_receipts_say_what_each_version_of_a_file_added_and_withdrew(spark, store, tmp_path):
+    (folder := tmp_path / "uploads").mkdir()
+    intake = Intake(open_folder(spark, str(folder)), store, "seen")
+    for programs in (["art", "law", "law"], ["law", "music"], ["art", "law", "law", "law"]):
+        (folder / "1.json").write_text(json.dumps([{"program": program} for program in programs]))
+        store.commit(*intake.take(intake.changed_files(), lambda items: items)[1])
+    assert tuples(store.read("seen_files"), "version", "n_new", "n_withdrawn") == [(1, 3, 0), (2, 1, 2), (3, 1, 1)]
+
+
 def test_a_missing_name_list_is_empty(spark, tmp_path):
     assert name_lists.read_name_lists(spark, str(tmp_path)).isEmpty()
     (tmp_path / "program.txt").write_text("Études\n", encoding="utf-8")
