@@ -7,7 +7,9 @@ and looking up all queries' terms at once bounds all their scores from above. Do
 in the order of falling bounds, until the next bound is below the score that a query's last place already has.
 
 The index is a Parquet table of independent blocks of documents. A search reads each block where it lies, carries
-the scores to beat from block to block, and shuffles only the best few of each task and query.
+the scores to beat from block to block, and shuffles only the best few of each task and query. A large index is
+searched in waves of growing size. Each starts from the last places that the waves before it have reached, so its
+tasks score few documents exactly, and what they send does not grow with their number.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import string
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,19 +27,22 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from applytics.llm.arrays import mix, offsets_of, owners, ranges, runs, slices, to_lists
-from applytics.llm.corpus import PARQUET_OPTIONS, row_by_row, stored, texts
+from applytics.llm.corpus import PARQUET_OPTIONS, join_side, row_by_row, stored, texts
 from applytics.llm.words import Words, text_chunks
 from applytics.operators import running
 from applytics.operators.joins import lookup
 from applytics.operators.rows import least_per_key
 from applytics.sources.files import Files
+from applytics.sources.store import no_rows
 from applytics.sources.tables import spread
 
 TERM = "[a-z0-9\u0080-\U0010ffff]+"
 BLOCK_BYTES = 4 << 20
 TERMS_PER_PASS = 1_000_000
+WAVE_GROWTH = 8
 
 _IS_TERM_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 # Impacts are below a million. A sketch holds them in one byte, rounded up to a multiple of this.
@@ -130,7 +136,6 @@ def rank_documents(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    spark = items.sparkSession
     distinct = items.select("item_id", F.col("text").cast("string")).distinct()
     asked = stored(distinct.withColumn("query", F.monotonically_increasing_id()))
     weighted = _weighted_terms(index, asked)
@@ -138,17 +143,10 @@ def rank_documents(
     passes = stored(sizes.selectExpr("query", f"ahead div {terms_per_pass} AS pass"))
 
     def search(number: int) -> DataFrame:
-        share = weighted.join(passes.filter(F.col("pass") == number), "query", "left_semi")
-        queries = spark.sparkContext.broadcast(share.toArrow().sort_by("query"))
-        scan = partial(_search_blocks, queries=queries, indexing=index.indexing, k=k)
-        with row_by_row(spark):
-            found = stored(index.blocks.drop("n_docs").mapInArrow(scan, _FOUND))
-        queries.destroy()
-        return found
+        return _best_documents(index, weighted.join(passes.filter(F.col("pass") == number), "query", "left_semi"), k)
 
     numbers = [number for (number,) in passes.select("pass").distinct().collect()] or [0]
-    found = reduce(DataFrame.union, map(search, numbers))
-    best = least_per_key(found, ["query"], [F.desc("score"), F.asc_nulls_last("doc_id"), "bound"], k)
+    best = reduce(DataFrame.union, map(search, numbers))
     return best.join(asked.select("query", "item_id"), "query").select("item_id", "rank", "doc_id", "score", "bound")
 
 
@@ -156,11 +154,39 @@ def _read_blocks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_BLOCKS).parquet(f"{path}/blocks")
 
 
+def _best_documents(index: LexicalIndex, weighted: DataFrame, k: int) -> DataFrame:
+    """Read every block once. A query's ``floor`` is the score of its last place so far, which only rises."""
+    spark, order = weighted.sparkSession, [F.desc("score"), F.asc_nulls_last("doc_id"), "bound"]
+    best = no_rows(spark, StructType.fromDDL(f"{_FOUND}, rank int"))
+    for blocks in _waves(index.blocks):
+        floors = best.filter(F.col("rank") == k).selectExpr("query", "score AS floor")
+        entries = weighted.join(floors, "query", "left").fillna({"floor": 1})
+        queries = spark.sparkContext.broadcast(entries.toArrow().sort_by("query"))
+        scan = partial(_search_blocks, queries=queries, indexing=index.indexing, k=k)
+        with row_by_row(spark):
+            found = stored(blocks.drop("n_docs").mapInArrow(scan, _FOUND))
+        queries.destroy()
+        best = stored(least_per_key(found.union(best.drop("rank")), ["query"], order, k))
+    return best
+
+
+def _waves(blocks: DataFrame) -> list[DataFrame]:
+    """The blocks, dealt out by their files. The first wave fills a few tasks, and each is a multiple of the last."""
+    borders, n_tasks = [0, 1], blocks.rdd.getNumPartitions()
+    while borders[-1] * WAVE_GROWTH < n_tasks:
+        borders.append(borders[-1] * WAVE_GROWTH)
+    lot = F.regexp_extract("_metadata.file_name", r"\d+", 0).cast("long") % borders[-1]
+    return [blocks.filter(lot.between(first, beyond - 1)) for first, beyond in pairwise(borders)]
+
+
 def _weighted_terms(index: LexicalIndex, asked: DataFrame) -> DataFrame:
     """Each ``query`` and ``term`` that can add to a score, with the ``weight`` of all its repeats."""
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     terms = asked.select("query", F.explode(F.regexp_extract_all(lowered, F.lit(TERM), 0)).alias("term"))
-    known = lookup(terms.groupBy("query", "term").count(), index.terms, ["term"], spread_by="query", how="inner")
+    counted = stored(terms.groupBy("query", "term").count())
+    # The vocabulary grows with the corpus, so it is narrowed down where it lies instead of being shuffled.
+    held = stored(index.terms.join(join_side(stored(counted.select("term").distinct())), "term", "left_semi"))
+    known = lookup(counted, held, ["term"], spread_by="query", how="inner")
     rarity = F.floor(1000 * F.log(F.lit(2.0 * index.n_docs + 2) / (2 * F.col("n_docs") + 1)))
     return stored(known.select("query", "term", (F.col("count") * rarity).alias("weight")).filter("weight > 0"))
 
@@ -235,13 +261,15 @@ class _Block:
 class _Ranking:
     """The best ``k`` documents of every query among the blocks seen so far.
 
-    ``queries`` has one *entry* per query and term, ordered by query.
+    ``queries`` has one *entry* per query and term, ordered by query. Scores below a query's ``floor`` are of no use.
     """
 
     def __init__(self, queries: pa.Table, indexing: Indexing, k: int):
         self._queries, self._entry_query = np.unique(queries["query"].to_numpy(), return_inverse=True)
         self._terms, self._weights = queries["term"].combine_chunks(), queries["weight"].to_numpy()
         self._coordinates, self._k = indexing.coordinates(self._terms), k
+        self._floors = np.zeros((len(self._queries), 1), np.int64)
+        self._floors[self._entry_query, 0] = queries["floor"].to_numpy()
         # Per query and place, best first: the score negated, whether the id is null, the id, and the bound.
         self._best = np.zeros((4, len(self._queries), k), np.int64)
         self.n_rescored = 0
@@ -258,7 +286,7 @@ class _Ranking:
             # Ever longer runs of documents, since a query that is still unsettled has loose bounds.
             while (docs := order[:, start : 2 * start + self._k]).size:
                 hopes, best = np.take_along_axis(bounds, docs, axis=1), self._best[:, part]
-                is_due = hopes >= np.maximum(-best[0, :, -1:], 1)
+                is_due = hopes >= np.maximum(-best[0, :, -1:], self._floors[part])
                 if not len(unsettled := np.flatnonzero(is_due[:, 0])):
                     break
                 scores = np.zeros_like(hopes)
@@ -269,7 +297,7 @@ class _Ranking:
                 start += docs.shape[1]
 
     def leaders(self) -> pa.RecordBatch:
-        query, place = np.nonzero(self._best[0])
+        query, place = np.nonzero(-self._best[0] >= self._floors)
         loss, lacks_id, ids, bounds = self._best[:, query, place]
         doc_ids = pa.array(ids, mask=lacks_id.astype(bool))
         return pa.record_batch({"query": self._queries[query], "doc_id": doc_ids, "score": -loss, "bound": bounds})

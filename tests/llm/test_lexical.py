@@ -35,6 +35,16 @@ def test_ties_among_many_copies_go_to_the_least_ids(spark, tmp_path, as_if_large
     assert_as_by_brute_force(spark, index, [(None, "same words"), *docs], [(1, "Same, same!")], 10)
 
 
+def test_waves_share_out_the_blocks_and_their_floors_lose_no_tie(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lexical, "WAVE_GROWTH", 2)
+    docs = [(doc_id * 37 % 601, "same words" if doc_id % 3 else prose(30, doc_id, 200)) for doc_id in range(600)]
+    index = write_index(corpus(spark, docs, partitions=8), str(tmp_path / "index"))
+    sizes = [blocks.count() for blocks in lexical._waves(index.blocks)]
+    assert len(sizes) > 1 and all(sizes) and sum(sizes) == index.blocks.count()
+    items = [(0, "same"), (1, "absent"), *((item_id, prose(item_id, item_id, 200)) for item_id in range(2, 9))]
+    assert_as_by_brute_force(spark, index, docs, items, 10)
+
+
 @pytest.mark.parametrize("has_docs, has_items", [(True, True), (True, False), (False, True)])
 def test_odd_rows_and_empty_tables(spark, tmp_path, has_docs, has_items):
     docs, items = (odd_rows(prose(20, 0), 400_000) * wanted for wanted in (has_docs, has_items))
@@ -43,8 +53,15 @@ def test_odd_rows_and_empty_tables(spark, tmp_path, has_docs, has_items):
 
 def test_the_bounds_spare_most_documents_their_exact_score():
     docs = pa.record_batch({"doc_id": range(3000), "text": [prose(150, doc_id) for doc_id in range(3000)]})
-    queries = pa.table({"query": [0] * 8, "term": prose(8, "item").split(), "weight": [3500] * 8})
-    ranking = lexical._Ranking(queries, Indexing(), k=10)
-    for block in lexical._pack_blocks([docs], Indexing(), 3000, 450_000, 1 << 20):
-        ranking.take_in(lexical._Block(block.to_struct_array()[0]))
-    assert len(ranking.leaders()) == 10 and ranking.n_rescored < 300
+
+    def ranked(floor):
+        entries = {"query": [0] * 8, "term": prose(8, "item").split(), "weight": [3500] * 8, "floor": [floor] * 8}
+        ranking = lexical._Ranking(pa.table(entries), Indexing(), k=10)
+        for block in lexical._pack_blocks([docs], Indexing(), 3000, 450_000, 1 << 20):
+            ranking.take_in(lexical._Block(block.to_struct_array()[0]))
+        return ranking.leaders()["score"].to_pylist(), ranking.n_rescored
+
+    scores, n_rescored = ranked(floor=1)
+    assert len(scores) == 10 and n_rescored < 300
+    best_scores, n_rescored_above_floor = ranked(floor=scores[0])
+    assert best_scores == [scores[0]] * scores.count(scores[0]) and n_rescored_above_floor < n_rescored
