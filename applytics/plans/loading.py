@@ -27,7 +27,7 @@ def quarantine_records(delivered: DataFrame, store: Store) -> Append:
     """The change that adds the bad records to ``rejected_records``: whole, with their problems, and each once."""
     fingerprint = F.sha2(F.to_json(F.struct(*delivered.columns)), 256)
     rejects = records.rejected(delivered).withColumn("fingerprint", fingerprint).dropDuplicates(["fingerprint"])
-    return appending_unseen(store, "rejected_records", rejects, ["fingerprint"], delivered.select("record_no"))
+    return appending_unseen(store, "rejected_records", rejects, ["fingerprint"], delivered.select("id"))
 
 
 def append_new(delivered: DataFrame, store: Store, trace: tuple[str, ...] = (), strict: bool = False) -> DataFrame:

@@ -87,17 +87,17 @@ def test_a_small_batch_does_not_even_list_the_other_partitions(spark, store, key
 
 
 def test_a_batch_meets_only_its_own_part_of_the_quarantine(spark, store, capsys):
-    def quarantining(*record_nos):
-        bad = [record(record_no, 1, gpa="high") for record_no in record_nos]
+    def quarantining(*post_ids):
+        bad = [record(1, post_id, gpa="high") for post_id in post_ids]
         return loading.quarantine_records(frame(spark, "raw_records", bad), store)
 
     far = 5 << 22
     store.commit(quarantining(None, 1, far))
     quarantining(far, far + 1).rows.explain()
     assert re.search(r"PartitionFilters: \[[^]]*\(id_range#\d+ = 5\)", capsys.readouterr().out)
-    for record_nos in ((far, far + 1), (None,)):
-        store.commit(quarantining(*record_nos))
-    assert tuples(store.read("rejected_records"), "record_no") == [(None,), (1,), (far,), (far + 1,)]
+    for post_ids in ((far, far + 1), (None,)):
+        store.commit(quarantining(*post_ids))
+    assert tuples(store.read("rejected_records"), "id") == [(None,), (1,), (far,), (far + 1,)]
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
