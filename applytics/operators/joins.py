@@ -16,6 +16,7 @@ _FEWEST_SHARES = 8
 _TRACKED_PER_SHARE = 8
 # The most items that approx_top_k can track.
 _SKETCH_CAPACITY = 1_000_000
+_FILTER_WORDS = 1 << 20
 
 
 def lookup(
@@ -50,6 +51,37 @@ def lookup(
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def sparse_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join a stored ``table`` to stored ``rows`` of which most have no partner, and leave those unshuffled.
+
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    """
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(on), how)
+    suspects, others = split_by_keys(rows, table.select(*on))
+    joined = suspects.join(table, list(on), how)
+    return joined if how in ("inner", "left_semi") else joined.unionByName(others, allowMissingColumns=True)
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may equal one of the ``keys`` in its columns, and the rows that surely do not.
+
+    A broadcast Bloom filter of fixed size tells them apart: each key sets two bits of one word. With tens of
+    millions of keys it fills up, which only moves more rows into the first part.
+    """
+
+    def place(*key: Column | str) -> list[Column]:
+        hashed, one = F.xxhash64(*key), F.lit(1).cast("long")
+        low, high = (F.call_function("shiftleft", one, F.shiftright(hashed, by).cast("int")) for by in (40, 50))
+        return [F.pmod(hashed, _FILTER_WORDS).alias("_word"), low.bitwiseOR(high).alias("_mask")]
+
+    placed = keys.select(*place(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns)))
+    words = materialize(placed.groupBy("_word").agg(F.bit_or("_mask").alias("_bits")))
+    probed = rows.select("*", *place(*keys.columns)).join(F.broadcast(words), "_word", "left")
+    is_set = F.expr("zeroifnull(_bits) & _mask = _mask")
+    return probed.filter(is_set).select(*rows.columns), probed.filter(~is_set).select(*rows.columns)
+
+
 def containing(rows: DataFrame, column: str, fragments: DataFrame) -> DataFrame:
     """Inner-join the rows of ``fragments`` whose literal ``fragment`` occurs in the text ``column``.
 

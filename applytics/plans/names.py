@@ -37,7 +37,8 @@ def backfill(store: Store, standardizer: Standardizer) -> DataFrame:
     restored = {kind: F.col(f"typed.{kind}") for kind in STANDARD_COLUMNS}
     named = standardizer.standardize(lacking.withColumns(needed), "p_id").withColumns({**filled, **restored})
     updated = materialize(named.select(*stored.columns, *flags, (names != F.col("old")).alias("is_changed")))
-    store.commit(posts.merging(updated.filter("is_changed").select(*stored.columns)))
+    changed_ids = updated.filter("is_changed").select("p_id")
+    store.commit(posts.updating(F.greatest(*flags.values()), updated.select(*stored.columns), changed_ids))
     return updated.select("p_id", *STANDARD_COLUMNS.values(), *flags)
 
 

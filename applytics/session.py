@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +13,9 @@ INLINE_RULES = "spark.applytics.inlineRules"
 JSON_SPLIT_BYTES = "spark.applytics.jsonSplitBytes"
 LOCAL_CLAIMS = "spark.applytics.localClaims"
 
+# Parquet of this size can still be some hundred megabytes of rows.
+SHORT_SCAN_BYTES = 8 << 20
+
 _DEFAULT_LIMITS = {
     BATCH_BYTES: 64 << 30,
     BROADCAST_NAMES: 20_000,
@@ -68,3 +71,10 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def short_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give every scan task inside the block few bytes, for jobs whose tasks sort or hold the rows that they read."""
+    split = min(spark._jconf.filesMaxPartitionBytes(), SHORT_SCAN_BYTES)
+    sizes = {"maxPartitionBytes": split, "openCostInBytes": min(spark._jconf.filesOpenCostInBytes(), split // 32)}
+    return changed_settings(spark, {f"spark.sql.files.{name}": str(size) for name, size in sizes.items()})

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from applytics.operators.joins import split_by_keys
+from applytics.session import short_scans
 from applytics.sources.scratch import is_scan, is_small, materialize
 from applytics.sources.store import Append, Replace, Store
 
@@ -19,6 +21,9 @@ ID_RANGE = "id_range"
 # Range numbers wrap around, which bounds a table's partitions however far its ids are spread.
 MAX_PARTITIONS = 8192
 
+# How many files per task and per range a write may make to save itself a shuffle.
+_FILES_PER_RANGE = 4
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -72,20 +77,31 @@ class KeyedTable:
         """Let rows with distinct keys replace the stored rows of their keys, and add the others."""
         rows = rows if is_scan(rows) else materialize(rows)
         keys = rows.select(*self.key)
-        if self.is_empty or not self.is_partitioned:
-            others = self.read().join(keys, list(self.key), "left_anti")
-            return self.replacing(others.unionByName(rows, allowMissingColumns=True))
-        ranges = self._ranges_of(keys)
+        if self.is_empty:
+            return self.replacing(self.read().unionByName(rows, allowMissingColumns=True))
+        ranges, stored = self._touched_by(keys)
         if is_small(keys):
-            # The rows that stay go straight from their scan to their new files, range by range.
-            others = self._partitions(ranges).join(F.broadcast(keys), list(self.key), "left_anti")
-            others = others.withColumn(ID_RANGE, self._range())
-            merged = others.unionByName(self._clustered(rows), allowMissingColumns=True)
+            others = stored.join(F.broadcast(keys), list(self.key), "left_anti")
         else:
-            others = self._partitions(ranges).join(keys, list(self.key), "left_anti")
-            merged = self._clustered(others.unionByName(rows, allowMissingColumns=True))
+            suspects, others = split_by_keys(stored, keys)
+            rows = suspects.join(keys, list(self.key), "left_anti").unionByName(rows, allowMissingColumns=True)
+        merged = self._staying(others).unionByName(self._clustered(rows), allowMissingColumns=True)
         return Replace(self.dataset, merged, partition_by=ID_RANGE, partitions=ranges)
 
+    def updating(self, where: Column, rows: DataFrame, changed_ids: DataFrame) -> Replace:
+        """Let stored ``rows``, one for each row of the table ``where`` a condition holds, take the place of those.
+
+        This needs no join. Only the partitions of the ``changed_ids`` are written anew.
+        """
+        ranges, stored = self._touched_by(changed_ids)
+        others = self._staying(stored.filter(~F.coalesce(where, F.lit(False))))
+        updated = self._ranged(rows if ranges is None else rows.filter(self._range().isin(ranges)), rows)
+        return Replace(self.dataset, others.unionByName(updated), partition_by=ID_RANGE, partitions=ranges)
+
+    def partitioning(self) -> Replace:
+        """Make a table that shares the files of an input a partitioned copy of its own."""
+        return Replace(self.dataset, self._staying(self.read()), partition_by=ID_RANGE)
+
     def replacing(self, rows: DataFrame) -> Replace:
         """Make rows with distinct keys the whole table."""
         return Replace(self.dataset, self._clustered(rows), partition_by=ID_RANGE)
@@ -105,6 +121,25 @@ class KeyedTable:
         folders = [path for number, path in self.store.partitions(self.dataset) if number in numbers]
         return self.store.read(self.dataset, folders).filter(wanted).drop(ID_RANGE)
 
+    def _touched_by(self, ids: DataFrame) -> tuple[list[int] | None, DataFrame]:
+        """The ranges to write anew and their rows; None and all rows if the table is not yet partitioned."""
+        if self.is_empty or not self.is_partitioned:
+            return None, self.read()
+        ranges = self._ranges_of(ids)
+        return ranges, self._partitions(ranges)
+
+    def _staying(self, rows: DataFrame) -> DataFrame:
+        """Some of the table's rows with their range. From partitions, they go straight to their new files."""
+        return rows.withColumn(ID_RANGE, self._range()) if self.is_partitioned else self._ranged(rows, self.read())
+
+    def _ranged(self, rows: DataFrame, scan: DataFrame) -> DataFrame:
+        """Some rows of a ``scan`` with their range, shuffled only if the scan scatters each range over many tasks."""
+        pieces = scan.select(F.spark_partition_id().alias("task"), self._range().alias(ID_RANGE)).distinct()
+        allowed = _FILES_PER_RANGE * (F.size(F.collect_set("task")) + F.size(F.collect_set(ID_RANGE)))
+        with short_scans(scan.sparkSession):
+            is_scattered = pieces.agg(F.count("*") > allowed).first()[0]
+        return self._clustered(rows) if is_scattered else rows.withColumn(ID_RANGE, self._range())
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """The rows with their range, in tasks of even size that each write to few partitions."""
         return rows.withColumn(ID_RANGE, self._range()).hint("rebalance", ID_RANGE)

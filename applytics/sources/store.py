@@ -15,6 +15,7 @@ import posixpath
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from contextvars import copy_context
 from dataclasses import KW_ONLY, dataclass
 
@@ -22,6 +23,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from applytics.session import short_scans
 from applytics.sources.files import Files
 from applytics.sources.scratch import fresh_folder
 
@@ -136,7 +138,9 @@ class Store:
         """
         if len({change.dataset for change in changes}) < len(changes):
             raise ValueError("a commit takes one change per dataset")
-        with ThreadPoolExecutor() as pool:
+        # A task sorts all its rows before it writes them into partitions.
+        is_sorting = any(change.partition_by for change in changes)
+        with short_scans(self.spark) if is_sorting else nullcontext(), ThreadPoolExecutor() as pool:
             in_thread = inheritable_thread_target(self.spark)
             writes = [pool.submit(copy_context().run, in_thread(self._write), change) for change in changes]
         written = {change.dataset: write.result() for change, write in zip(changes, writes)}

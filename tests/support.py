@@ -71,6 +71,21 @@ def tuples(rows, *columns):
     return sorted(map(tuple, (rows.select(*columns) if columns else rows).collect()), key=sort_key)
 
 
+def shuffled_bytes(rows):
+    """Compute a DataFrame, and add up the uncompressed bytes that its plan has shuffled."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 def assert_same_rows(actual, expected):
     """Compare a DataFrame with dicts, in any row order: column order exactly, floats to nine digits."""
     expected = list(expected)

@@ -8,13 +8,14 @@ from types import SimpleNamespace
 import pytest
 
 from applytics.operators.joins import lookup
-from applytics.plans import loading
+from applytics.operators.naming import Standardizer
+from applytics.plans import loading, names
 from applytics.sources import json_files, name_lists, scratch
 from applytics.sources.folders import open_folder
 from applytics.sources.intake import Intake
 from applytics.sources.keyed import MAX_PARTITIONS, KeyedTable
 from applytics.sources.store import Append, ConcurrentWriteError, Replace, Store
-from tests.support import frame, record, tuples
+from tests.support import frame, record, shuffled_bytes, tuples
 
 
 def numbers(spark, start, end, label="old"):
@@ -119,6 +120,39 @@ def test_the_first_merge_partitions_a_shared_table_and_far_ids_wrap_around(spark
     assert [number for number, _ in store.partitions("rows")] == [0, MAX_PARTITIONS - 1]
 
 
+@pytest.mark.parametrize("is_shared", [True, False])
+def test_a_large_merge_does_not_shuffle_the_rows_that_stay(spark, store, tmp_path, as_if_large, is_shared):
+    numbers(spark, 0, 2000, "x" * 500).write.parquet(str(tmp_path / "input"))
+    store.create("rows", "id long, label string", [str(tmp_path / "input")])
+    table = KeyedTable(store, "rows", ["id"], range_bits=10)
+    if not is_shared:
+        store.commit(table.replacing(table.read()))
+    store.commit(merge := table.merging(numbers(spark, 1020, 1030, "new")))
+    assert shuffled_bytes(merge.rows) < 50 * 500
+    assert tuples(table.read()) == [(n, "new" if 1020 <= n < 1030 else "x" * 500) for n in range(2000)]
+
+
+def test_a_shared_table_in_no_order_still_gets_one_file_per_partition(spark, store, tmp_path, configure):
+    numbers(spark, 0, 1024).repartition(16).write.parquet(str(tmp_path / "input"))
+    configure({"spark.sql.files.minPartitionNum": "16"})
+    store.create("rows", "id long, label string", [str(tmp_path / "input")])
+    table = KeyedTable(store, "rows", ["id"], range_bits=6)
+    store.commit(table.merging(numbers(spark, 0, 1, "new")))
+    assert len(table.read().inputFiles()) == 16 and table.read().count() == 1024
+
+
+def test_a_backfill_rewrites_its_partitions_without_a_shuffle(spark, store, awkward_tables, as_if_large, monkeypatch):
+    named = dict(llm_generated_program="Art", llm_generated_university="Somewhere")
+    delivered = [record(1, 1, program="law"), record(2, 2, **named), record(3, 10**9, **named)]
+    loading.append_new(frame(spark, "raw_records", delivered), store)
+    before, shuffled, commit = store.partitions("applicants"), [], store.commit
+    monkeypatch.setattr(store, "commit", lambda change: shuffled.append(shuffled_bytes(change.rows)) or commit(change))
+    [(_, program, *_)] = tuples(names.backfill(store, Standardizer.read(spark, awkward_tables.folder)))
+    programs = tuples(store.read("applicants"), "p_id", "llm_generated_program")
+    assert programs == [(1, program), (2, "Art"), (10**9, "Art")] and program != "None"
+    assert shuffled == [0] and [part in before for part in store.partitions("applicants")] == [False, True]
+
+
 def test_a_store_reopens_at_its_newest_version(spark, store):
     for step in range(10):
         store.commit(progress={"job": step})
