@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from applytics.functions import json_cutting
+from applytics.functions import json_cutting, json_values
 from applytics.operators import replies, uploads
 from applytics.session import JSON_SPLIT_BYTES
 from applytics.sources import json_lists
@@ -134,6 +134,23 @@ def test_a_number_counts_as_it_is_written_whatever_else_its_item_or_file_holds(s
     assert tuples(uploads.with_record_fields(items.filter("row_no > 0")), "gpa", "gre") == [("1.50", "-0")] * 4
 
 
+def test_plain_records_are_read_without_working_out_their_members(spark):
+    texts = spark.range(1).select(F.lit('{"id": 7, "gpa": "3.50", "gre": null}').alias("text"))
+    members = F.raise_error("not needed").cast(json_values.MEMBERS)
+    read = json_values.member_texts(F.col("text"), members, ["id", "gpa", "gre", "term"])
+    assert tuples(texts.select(read)) == [(("7", "3.50", None, None),)]
+
+
+def test_a_field_reads_the_same_in_plain_records_and_in_others(spark):
+    numbers = ["0", "-0", "-12", "1.50", "1e3", "2E+0", "9" * 18, "9" * 19, "7" * 1001, "true", "false"]
+    wanted = {**dict(zip(numbers, numbers)), "null": None, '"old", "gpa": null': None, '1, "gpa": "last"': "last"}
+    wanted |= {json.dumps(text): text for text in [*TRAPS, "null", " 1 ", "a: 1.0"]} | {'"\\ud800"': "?"}
+    lists = (",".join(f'{{"gpa" : {value}{more}}}' for value in wanted) for more in ("", ', "x": 0.5', ', "x": []'))
+    items = payloads(spark, *(f"[{items}]" for items in lists)).filter("row_no > 0")
+    read = tuples(uploads.with_record_fields(items), "file_id", "row_no", "gpa")
+    assert [gpa for *_, gpa in read] == [*wanted.values()] * 3
+
+
 def test_valid_files_beyond_the_limits_of_spark_keep_their_rows_and_values(spark):
     members = [
         f'"text":"{"x" * 20_000_001}"',
