@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from applytics.operators import batches, records
-from applytics.operators.joins import lookup
+from applytics.operators.joins import lookup, sparse_join
 from applytics.operators.rows import first_per_key, last_per_key
 from applytics.schemas import APPLICANTS, RECORD
 from applytics.sources.json_files import read_records, with_json_keys
@@ -66,7 +66,7 @@ def merge_latest(delivered: DataFrame, store: Store) -> DataFrame:
     judged = materialize(compared.select(*APPLICANTS.names, *traces, action.alias("action")))
     changed = judged.filter("action != 'unchanged'").drop("action")
     store.commit(posts.merging(changed), quarantine_records(delivered, store))
-    return posts.read().join(judged.select("p_id", "action"), "p_id", "left").fillna({"action": "kept"})
+    return sparse_join(posts.read(), judged.select("p_id", "action"), ["p_id"], "left").fillna({"action": "kept"})
 
 
 def load_batches_strictly(delivered: DataFrame, store: Store) -> DataFrame:

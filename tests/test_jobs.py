@@ -32,7 +32,7 @@ from tests import awkward
 from tests.brute import pulls as brute_pulls
 from tests.brute import uploads as brute_uploads
 from tests.brute.names import canonical
-from tests.support import MAY_FIRST, Tables, assert_same_rows, frame, record, tuples
+from tests.support import MAY_FIRST, Tables, assert_same_rows, frame, record, shuffled_bytes, tuples
 
 
 def reopened(store):
@@ -316,6 +316,14 @@ def test_a_merge_rewrites_only_the_partitions_that_hold_a_changed_post(spark, st
     assert of_both & folders_after(record(5, 1), record(6, 10**9, comments=None)) == of_first
 
 
+def test_a_merge_reports_its_actions_without_shuffling_the_posts_that_are_kept(spark, store, as_if_large):
+    loading.append_new(frame(spark, "raw_records", [record(n, n, comments="x" * 500) for n in range(1000)]), store)
+    delivered = [record(1, 0), record(2, 1, comments="x" * 500), record(3, 1000)]
+    merged = loading.merge_latest(frame(spark, "raw_records", delivered), store)
+    assert shuffled_bytes(merged) < 50 * 500
+    assert tuples(merged, "p_id", "action") == list(enumerate(["updated", "unchanged", *["kept"] * 998, "inserted"]))
+
+
 def test_a_dump_spells_every_score_without_exponent_and_lists_the_posts_without_a_usable_date(spark, store, tmp_path):
     scores = [5e-324, 1e-5, 0.1 + 0.2, 12345678.9, -2e23, 1.7976931348623157e308, None]
     posts = [dict(p_id=n, date_added=datetime.date(1582, 10, 5 + n), gpa=score) for n, score in enumerate(scores)]
