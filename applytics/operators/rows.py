@@ -46,13 +46,18 @@ def flat_map(rows: DataFrame, work: Callable[..., Iterable[tuple]], schema: str)
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = (row for batch in batches for given in batch.to_pylist() for row in work(*given.values()))
+        made = (row for batch in batches for given in _values(batch) for row in work(*given))
         for part in batched(made, _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_struct_array(pa.array(part, row_type))
 
     return rows.mapInArrow(task, schema)
 
 
+def _values(batch: pa.RecordBatch) -> Iterator[list]:
+    """One row at a time, since a batch of long texts takes several times its size as Python objects."""
+    return ([value.as_py() for value in row] for row in zip(*batch.columns))
+
+
 def _one_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], pick: Callable[[Column, Column], Column]
 ) -> DataFrame:
