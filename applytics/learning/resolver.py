@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from applytics.operators.fuzzy import similar_names
+from applytics.operators.fuzzy import closest_names
 from applytics.operators.joins import lookup
 from applytics.operators.naming import NameRules, read_canonical_names
 from applytics.operators.rows import computed_once, first_per_key, last_per_key
@@ -32,9 +32,7 @@ _FULL_VOTES, _FIX_VOTES, _CORE_VOTES, _INITIALS_VOTES = 5.0, 3.0, 1.25, 0.5
 
 def learn_aliases(labels: DataFrame, names: DataFrame, rules: NameRules) -> DataFrame:
     """For each ``kind`` and ``alias``, the ``standard`` name with the most ``votes``; ties go to the commoner name."""
-    examples = labels.groupBy("program_text", "true_program", "true_university").count()
-    misfit = sum(F.zeroifnull(F.levenshtein(kind, _simplified(F.col(f"true_{kind}")))) for kind in NAME_KINDS)
-    aligned = first_per_key(_readings(examples), examples.columns, [misfit, "reading_no"])
+    aligned = _aligned(labels.groupBy("program_text", "true_program", "true_university").count())
     parts = ", ".join(f"'{kind}', {kind}, true_{kind}" for kind in NAME_KINDS)
     seen = aligned.selectExpr(f"stack(2, {parts}) AS (kind, alias, standard)", "double(count) AS votes")
     seen = materialize(seen.filter(F.col("standard").isNotNull()))
@@ -62,7 +60,8 @@ def resolve_texts(texts: DataFrame, aliases: DataFrame, rules: NameRules) -> Dat
         of_kind = of_kind.selectExpr(f"text AS {kind}", f"standard AS {kind}_name", f"fit AS {kind}_fit")
         readings = lookup(readings, of_kind, [kind], spread_by="program_text")
     fit = sum(F.zeroifnull(f"{kind}_fit") for kind in NAME_KINDS)
-    best = first_per_key(readings, ["program_text"], [-fit, "reading_no"])
+    # Stored readings compress so well that one scan task would have far too many to sort.
+    best = first_per_key(readings.repartition("program_text"), ["program_text"], [-fit, "reading_no"])
     return best.selectExpr("program_text", *(f"{kind}_name AS {kind}" for kind in NAME_KINDS)).fillna(NO_NAME)
 
 
@@ -81,7 +80,7 @@ def _best_aliases(parts: DataFrame, aliases: DataFrame) -> DataFrame:
     exact = materialize(parts.join(aliases.withColumnRenamed("alias", "text"), ["kind", "text"], "left"))
     listed = aliases.withColumnRenamed("alias", "name")
     unknown = exact.filter("standard IS NULL").select("kind", "text")
-    near = similar_names(unknown, listed, dict.fromkeys(NAME_KINDS, ALIAS_CUTOFF)).dropna(subset="name")
+    near = closest_names(unknown, listed, dict.fromkeys(NAME_KINDS, ALIAS_CUTOFF)).dropna(subset="name")
     named = lookup(near, listed, ["kind", "name"], spread_by="text", how="inner")
     best = last_per_key(named, ["kind", "text"], ["similarity", "votes", "standard"])
     known = exact.filter("standard IS NOT NULL").selectExpr("kind", "text", "standard", "1D AS fit")
@@ -95,8 +94,26 @@ def _simplified(text: Column) -> Column:
     return F.regexp_replace(words, r"\buniv\b", "university")
 
 
+def _aligned(examples: DataFrame) -> DataFrame:
+    """Add the ``program`` and ``university`` of the first reading that is the fewest edits away from the labels."""
+
+    def judged(parts: Column, reading_no: Column) -> Column:
+        misfit = sum(F.coalesce(F.levenshtein(parts[kind], f"simple_{kind}"), F.lit(0)) for kind in NAME_KINDS)
+        return F.struct(misfit.alias("misfit"), reading_no.alias("reading_no"), parts.alias("parts"))
+
+    simple = {f"simple_{kind}": _simplified(F.col(f"true_{kind}")) for kind in NAME_KINDS}
+    read = _with_readings(computed_once(examples, **simple))
+    chosen = computed_once(read, best=F.array_min(F.transform("readings", judged)))
+    return chosen.select(*examples.columns, "best.parts.*")
+
+
 def _readings(texts: DataFrame) -> DataFrame:
     """The ways to read ``program_text`` as a ``program`` and a ``university``; the usual one has ``reading_no`` 0."""
+    each = _with_readings(texts).select(*texts.columns, F.posexplode_outer("readings").alias("reading_no", "parts"))
+    return each.select(*texts.columns, "reading_no", "parts.*")
+
+
+def _with_readings(texts: DataFrame) -> DataFrame:
     pieces = F.array_remove(F.transform(F.split("program_text", r"(?i)[,@]|\s(?:at|-)\s"), _simplified), "")
     n_pieces = F.size("pieces")
 
@@ -114,8 +131,8 @@ def _readings(texts: DataFrame) -> DataFrame:
         F.transform(F.sequence(F.least(n_pieces, F.lit(1)), n_pieces), program_first),
         F.transform(F.sequence(F.lit(0), n_pieces), program_last),
     )
-    each_reading = F.posexplode(F.array_distinct(readings)).alias("reading_no", "parts")
-    return computed_once(texts, pieces=pieces).select("*", each_reading).select(*texts.columns, "reading_no", "parts.*")
+    cut = computed_once(texts.filter("program_text IS NOT NULL"), pieces=pieces)
+    return cut.select(*texts.columns, F.array_distinct(readings).alias("readings"))
 
 
 def _derived_aliases(known: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -48,7 +48,14 @@ def best_names(texts: DataFrame, names: DataFrame, cutoffs: Mapping[str, float])
     return _similar_names(texts, names, cutoffs, best_only=True)
 
 
-def _similar_names(texts: DataFrame, names: DataFrame, cutoffs: Mapping[str, float], best_only: bool) -> DataFrame:
+def closest_names(texts: DataFrame, names: DataFrame, cutoffs: Mapping[str, float]) -> DataFrame:
+    """Like :func:`best_names`, with all names that tie, so that the caller can choose among them."""
+    return _similar_names(texts, names, cutoffs, best_only=True, ties=True)
+
+
+def _similar_names(
+    texts: DataFrame, names: DataFrame, cutoffs: Mapping[str, float], best_only: bool, ties: bool = False
+) -> DataFrame:
     if not all(0 < cutoff <= 1 for cutoff in cutoffs.values()):
         raise ValueError("a cutoff must be above 0 and at most 1")
     names = names.filter(F.col("kind").isin(*cutoffs)).select("kind", "name")
@@ -56,11 +63,14 @@ def _similar_names(texts: DataFrame, names: DataFrame, cutoffs: Mapping[str, flo
     short_enough = F.when(F.length("name") <= _LONGEST_BROADCAST_NAME, F.col("name"))
     listed = names.select("kind", short_enough).limit(limit + 1).collect()
     if len(listed) <= limit and all(name is not None for _, name in listed):
-        return _probe_index(texts, listed, cutoffs, best_only)
+        return _probe_index(texts, listed, cutoffs, best_only, ties)
 
     texts = materialize(texts)
-    matches = _probe_blocks(texts.select("kind", "text").dropna().distinct(), names, dict(cutoffs), best_only)
-    if best_only:
+    matches = _probe_blocks(texts.select("kind", "text").dropna().distinct(), names, dict(cutoffs), best_only, ties)
+    if ties:
+        rank = F.rank().over(Window.partitionBy("kind", "text").orderBy(F.desc("similarity")))
+        matches = matches.withColumn("rank", rank).filter("rank = 1").drop("rank")
+    elif best_only:
         matches = last_per_key(matches, ["kind", "text"], ["similarity", "name"])
     searched = texts.filter(F.col("text").isNotNull()).join(matches, ["kind", "text"], "left")
     return texts.filter(F.col("text").isNull()).unionByName(searched, allowMissingColumns=True)
@@ -89,11 +99,15 @@ def names_within_edits(texts: DataFrame, names: DataFrame, edit_pct: int) -> Dat
     )
 
 
-def _matches(texts: list[str], names: list[str], cutoff: float, best_only: bool) -> list[tuple[int, float, str]]:
+def _matches(
+    texts: list[str], names: list[str], cutoff: float, best_only: bool, ties: bool
+) -> list[tuple[int, float, str]]:
     """The place of a text, a similarity and a name, for all similar pairs or for the best of each text."""
     pairs = candidates(texts, names, cutoff)
     if not best_only:
         return [(place, score, name) for _, place, name in pairs if (score := ratio(name, texts[place], cutoff))]
+    if ties:
+        return _tied_for_best(texts, pairs, cutoff)
     best: dict[int, tuple[float, str]] = {}
     for bound, place, name in pairs:
         to_beat = best.get(place, (cutoff, ""))
@@ -102,8 +116,20 @@ def _matches(texts: list[str], names: list[str], cutoff: float, best_only: bool)
     return [(place, *match) for place, match in best.items()]
 
 
+def _tied_for_best(
+    texts: list[str], pairs: Iterator[tuple[float, int, str]], cutoff: float
+) -> list[tuple[int, float, str]]:
+    scores, tied = [cutoff] * len(texts), [[] for _ in texts]
+    for bound, place, name in pairs:
+        if bound >= scores[place] and (score := ratio(name, texts[place], scores[place])):
+            if score > scores[place]:
+                scores[place], tied[place] = score, []
+            tied[place].append(name)
+    return [(place, scores[place], name) for place, names in enumerate(tied) for name in names]
+
+
 def _probe_index(
-    texts: DataFrame, listed: Sequence[tuple[str, str]], cutoffs: Mapping[str, float], best_only: bool
+    texts: DataFrame, listed: Sequence[tuple[str, str]], cutoffs: Mapping[str, float], best_only: bool, ties: bool
 ) -> DataFrame:
     spark = texts.sparkSession
     lists = spark.sparkContext.broadcast({kind: [name for of, name in listed if of == kind] for kind in cutoffs})
@@ -114,7 +140,7 @@ def _probe_index(
             kinds, strings, found = batch["kind"].to_pylist(), batch["text"].to_pylist(), []
             for kind, names in lists.value.items():
                 rows = [row for row, text in enumerate(strings) if text and kinds[row] == kind]
-                matches = _matches([strings[row] for row in rows], names, cutoffs[kind], best_only)
+                matches = _matches([strings[row] for row in rows], names, cutoffs[kind], best_only, ties)
                 found += [(rows[place], score, name) for place, score, name in matches]
             found += [(row, None, None) for row in set(range(len(strings))) - {row for row, _, _ in found}]
             if found:
@@ -126,7 +152,9 @@ def _probe_index(
     return texts.repartition(task_count(spark), *texts.columns).mapInArrow(probe, schema)
 
 
-def _probe_blocks(texts: DataFrame, names: DataFrame, cutoffs: dict[str, float], best_only: bool) -> DataFrame:
+def _probe_blocks(
+    texts: DataFrame, names: DataFrame, cutoffs: dict[str, float], best_only: bool, ties: bool
+) -> DataFrame:
     """The matches within each tile: one block of names, and one shard of the texts that fit its lengths."""
     sized = names.withColumn("length", F.length("name"))
     placed = running.with_running(sized, ["kind"], ["length", "name"], ahead=running.total("length"))
@@ -147,7 +175,7 @@ def _probe_blocks(texts: DataFrame, names: DataFrame, cutoffs: dict[str, float],
 
     def compare(typed: pa.Table, known: pa.Table) -> pa.Table:
         cutoff = cutoffs[known["of_kind"][0].as_py()]
-        found = _matches(typed["text"].to_pylist(), known["name"].to_pylist(), cutoff, best_only)
+        found = _matches(typed["text"].to_pylist(), known["name"].to_pylist(), cutoff, best_only, ties)
         places, scores, names = zip(*found) if found else ((), (), ())
         matched = typed.select(["kind", "text"]).take(pa.array(places, pa.int64()))
         matched = matched.append_column("name", pa.array(names, pa.string()))

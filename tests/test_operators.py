@@ -189,6 +189,18 @@ def test_similarity_join_misses_no_pair(spark, look_alikes, configure, monkeypat
     assert_same_rows(fuzzy.similar_names(*as_frames(spark, look_alikes), {"program": cutoff}), wanted)
 
 
+@pytest.mark.parametrize("broadcast_names", [0, 1000])
+def test_only_the_names_that_tie_for_the_best_are_closest(spark, configure, monkeypatch, broadcast_names):
+    monkeypatch.setattr(fuzzy, "BLOCK_CHARACTERS", 20)
+    configure({session.BROADCAST_NAMES: str(broadcast_names)})
+    listed = ["geographx", "geographz", "geogrephi", "geographical", "law"]
+    known = spark.createDataFrame([("program", name) for name in listed], ["kind", "name"])
+    typed = spark.createDataFrame([("program", text) for text in ("geography", "music", None)], ["kind", "text"])
+    found = fuzzy.closest_names(typed, known, {"program": 0.7})
+    wanted = [(None, None), ("geography", "geographx"), ("geography", "geographz"), ("music", None)]
+    assert tuples(found, "text", "name") == wanted
+
+
 def test_of_names_that_begin_alike_hardly_any_is_scored_in_vain():
     dice = random.Random(2)
     listed = sorted({f"University of {''.join(dice.choices('aeioubdgklmnprstv', k=8)).title()}" for _ in range(2000)})
