@@ -68,7 +68,7 @@ def applicants(store: Store, for_small_batches: bool = False) -> KeyedTable:
     store.create("applicants", APPLICANTS)
     posts = KeyedTable(store, "applicants")
     if for_small_batches and not posts.is_partitioned and not is_small(posts.read().select("p_id")):
-        store.commit(posts.replacing(posts.read()))
+        store.commit(posts.partitioning())
     return posts
 
 

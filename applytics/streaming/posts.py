@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from applytics.operators import records
+from applytics.operators.joins import sparse_join
 from applytics.operators.scorecard import METRIC_KEY, STANDING_QUESTIONS, Questions, answers, tallies
 from applytics.plans.loading import LATEST_VERSION, quarantine_records
 from applytics.schemas import APPLICANTS, TABLES
@@ -63,7 +64,8 @@ def maintain_scorecard(
 
     def step(batch: DataFrame, newer: DataFrame) -> list[Change]:
         added = materialize(_rows_of(newer, batch).select(*_ASKED_ABOUT.names))
-        withdrawn = _overlaid(*(table.around(newer).join(newer, "p_id", "left_semi") for table in (loaded, amended)))
+        earlier = materialize(_earlier_versions(added.select("p_id"), loaded, amended))
+        withdrawn = _overlaid(earlier.filter("NOT is_amended"), earlier.filter("is_amended").drop("is_amended"))
         signed = added.selectExpr("*", "1 AS sign").union(withdrawn.selectExpr("*", "-1"))
         current = materialize(
             store.read("tallies")
@@ -105,5 +107,12 @@ def _rows_of(versions: DataFrame, batch: DataFrame) -> DataFrame:
     return records.typed(batch, *_VERSION).distinct().join(versions, versions.columns, "left_semi")
 
 
+def _earlier_versions(ids: DataFrame, loaded: KeyedTable, amended: KeyedTable) -> DataFrame:
+    """What both tables hold of some posts. Edits touch most id ranges, but the other posts there are not shuffled."""
+    first, later = (table.around(ids).select(*_ASKED_ABOUT.names) for table in (loaded, amended))
+    both = first.withColumn("is_amended", F.lit(False)).union(later.withColumn("is_amended", F.lit(True)))
+    return sparse_join(both, ids, ["p_id"], "left_semi")
+
+
 def _overlaid(posts: DataFrame, amendments: DataFrame) -> DataFrame:
     return posts.select(*_ASKED_ABOUT.names).join(amendments, "p_id", "left_anti").unionByName(amendments)

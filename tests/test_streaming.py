@@ -12,13 +12,16 @@ from applytics.operators.scorecard import Questions
 from applytics.plans.loading import append_new
 from applytics.plans.pulls import SIGHTING, quarantine_fetched
 from applytics.session import BATCH_BYTES
+from applytics.sources.keyed import KeyedTable
+from applytics.sources.scratch import materialize
 from applytics.sources.store import Store
+from applytics.sources.tables import applicants, applicants_store
 from applytics.streaming import events, fetches, posts, runner
 from applytics.streaming.runner import read_landing
 from tests import awkward
 from tests.brute.basics import to_post
 from tests.brute.uploads import envelope
-from tests.support import Tables, arrow_table, assert_same_rows, frame, record, tuples
+from tests.support import Tables, arrow_table, assert_same_rows, frame, record, shuffled_bytes, tuples
 from tests.test_results import JOBS, expected_rows
 
 
@@ -93,6 +96,16 @@ def test_the_streamed_scorecard_is_tallied_anew_whenever_the_questions_change(de
         assert dict(tuples(store.read("scorecard"), "metric", "value"))["term_entries"] == wanted
 
 
+def test_the_scorecard_shuffles_only_the_posts_that_are_edited(spark, store, tmp_path, as_if_large):
+    tables = Tables.write(tmp_path / "tables", applicants=[dict(p_id=n, program="x" * 500) for n in range(1000)])
+    store = applicants_store(spark, tables.folder, store.path)
+    loaded, amended = applicants(store), KeyedTable(store, "amended_posts")
+    store.commit(copy := loaded.partitioning(), amended.replacing(frame(spark, "applicants", [dict(p_id=4)])))
+    earlier = posts._earlier_versions(materialize(spark.range(3, 5).toDF("p_id")), loaded, amended)
+    assert shuffled_bytes(copy.rows) == 0 and shuffled_bytes(earlier) < 50 * 500
+    assert tuples(earlier, "p_id", "is_amended") == [(3, False), (4, False), (4, True)]
+
+
 def test_the_state_holds_one_small_row_per_post_and_keeps_stale_records_from_the_table(
     spark, deliver, configure, tmp_path
 ):
