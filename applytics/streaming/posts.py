@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from applytics.operators import records
 from applytics.operators.joins import sparse_join
+from applytics.operators.rows import last_per_key
 from applytics.operators.scorecard import METRIC_KEY, STANDING_QUESTIONS, Questions, answers, tallies
 from applytics.plans.loading import LATEST_VERSION, quarantine_records
 from applytics.schemas import APPLICANTS, TABLES
@@ -63,7 +64,7 @@ def maintain_scorecard(
         return [Replace("tallies", current.drop("turnover")), Replace("scorecard", answers(current))]
 
     def step(batch: DataFrame, newer: DataFrame) -> list[Change]:
-        added = materialize(_rows_of(newer, batch).select(*_ASKED_ABOUT.names))
+        added = materialize(_rows_of(newer, batch, _ASKED_ABOUT))
         earlier = materialize(_earlier_versions(added.select("p_id"), loaded, amended))
         withdrawn = _overlaid(earlier.filter("NOT is_amended"), earlier.filter("is_amended").drop("is_amended"))
         signed = added.selectExpr("*", "1 AS sign").union(withdrawn.selectExpr("*", "-1"))
@@ -102,9 +103,12 @@ def _newer_versions(delivered: DataFrame) -> DataFrame:
     return new_latests(records.typed(delivered, *_VERSION), ["p_id"], LATEST_VERSION)
 
 
-def _rows_of(versions: DataFrame, batch: DataFrame) -> DataFrame:
-    """The typed row of each version. Records with one number are copies."""
-    return records.typed(batch, *_VERSION).distinct().join(versions, versions.columns, "left_semi")
+def _rows_of(versions: DataFrame, batch: DataFrame, schema: StructType = _VERSIONED) -> DataFrame:
+    """The typed row of each newer version, which is the batch's latest of its post, with the columns of ``schema``."""
+    typed = records.typed(batch, *_VERSION).select(*dict.fromkeys([*schema.names, *_VERSION]))
+    # The latest rows come sorted by id, so this join neither shuffles them again nor holds all versions in each task.
+    newer = last_per_key(typed, ["p_id"], LATEST_VERSION).join(versions.select("p_id").hint("merge"), "p_id")
+    return newer.select(*schema.names)
 
 
 def _earlier_versions(ids: DataFrame, loaded: KeyedTable, amended: KeyedTable) -> DataFrame:

@@ -24,6 +24,9 @@ FEWEST_DELIVERIES = 3
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A task writes to a few deliveries side by side. With one open file, it would first have to sort all its rows.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def read_landing(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files that land anywhere under ``folder``, with the declared schema of ``table``."""
@@ -102,7 +105,8 @@ def replay(data_dir: str, table: str, order: str, store: Store, job: Callable[..
             rows = rows.join(landed.select(rows.columns[0]), rows.columns[0], "left_anti")
         if not store.has_reached(state := f"replay of {fingerprint(spark, data_dir, table)}", 0):
             deliveries = Replace(staged, _in_deliveries(rows, order, n_deliveries), partition_by="delivery")
-            store.commit(deliveries, progress={state: n_deliveries})
+            with changed_settings(spark, _UNSORTED_WRITES):
+                store.commit(deliveries, progress={state: n_deliveries})
             deliver_staged()
     finally:
         query.stop()

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from applytics.session import SHORT_SCAN_BYTES, short_scans
 from applytics.sources.scratch import materialize
 from applytics.sources.store import Change, Store
 from applytics.streaming.runner import start
@@ -47,8 +48,11 @@ def start_with_news(
     """Like ``runner.start``, for a step that gets each batch's rows and the ``news`` among them as stored tables."""
 
     def apart(batch: DataFrame) -> Sequence[Change]:
-        both = materialize(batch, session=store.spark)
-        return step(both.filter("NOT is_news").select(*stream.columns), both.filter("is_news").select(*news.columns))
+        # Small row groups and short scans give a task the same share of rows, however large the batch is.
+        both = materialize(batch, session=store.spark, **{"parquet.block.size": str(SHORT_SCAN_BYTES)})
+        rows = both.filter("NOT is_news").select(*stream.columns)
+        with short_scans(store.spark):
+            return step(rows, both.filter("is_news").select(*news.columns))
 
     marked_rows, marked_news = stream.withColumn("is_news", F.lit(False)), news.withColumn("is_news", F.lit(True))
     return start(marked_rows.unionByName(marked_news, allowMissingColumns=True), store, name, apart, every)

@@ -11,7 +11,7 @@ from applytics.operators.pulls import fetched_records
 from applytics.operators.scorecard import Questions
 from applytics.plans.loading import append_new
 from applytics.plans.pulls import SIGHTING, quarantine_fetched
-from applytics.session import BATCH_BYTES
+from applytics.session import BATCH_BYTES, SHORT_SCAN_BYTES
 from applytics.sources.keyed import KeyedTable
 from applytics.sources.scratch import materialize
 from applytics.sources.store import Store
@@ -106,6 +106,22 @@ def test_the_scorecard_shuffles_only_the_posts_that_are_edited(spark, store, tmp
     assert tuples(earlier, "p_id", "is_amended") == [(3, False), (4, False), (4, True)]
 
 
+def test_no_task_holds_a_long_scan_or_all_newer_versions_of_a_batch(spark, deliver, monkeypatch, capsys):
+    splits, rows_of, before = [], posts._rows_of, spark.conf.get("spark.sql.files.maxPartitionBytes")
+
+    def watched(*arguments):
+        splits.append(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        (rows := rows_of(*arguments)).explain()
+        return rows
+
+    monkeypatch.setattr(posts, "_rows_of", watched)
+    store = deliver(posts.upsert_records, [*[record(1, 1, hour=1)] * 3, record(2, 1), record(3, 1, hour=2, gpa="bad")])
+    assert tuples(posts.current_posts(store), "p_id", "record_no") == [(1, 1)]
+    assert splits == [str(SHORT_SCAN_BYTES)] and spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan and "HashAggregate" not in plan
+
+
 def test_the_state_holds_one_small_row_per_post_and_keeps_stale_records_from_the_table(
     spark, deliver, configure, tmp_path
 ):
