@@ -6,6 +6,7 @@ once and looked up from then on. Probes of the tokenizer decide which shortcuts
 
 from __future__ import annotations
 
+from functools import lru_cache
 from itertools import batched
 from string import ascii_letters
 
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from applytics.llm.arrays import from_binary, offsets_of, to_binary
-from applytics.llm.words import NOT_BLANK
+from applytics.llm.words import NOT_BLANK, Words
 
 CACHE_BYTES = 16 << 20
 
@@ -40,7 +41,8 @@ class TextEncoder:
         self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
         if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
             self._ends_word[[n for token, n in self._tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
-        self._forget()
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
 
     def encode(self, documents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all documents, and how many each has."""
@@ -56,19 +58,38 @@ class TextEncoder:
         return ids, np.diff(offsets_of(n_ids)[offsets_of(split.value_lengths().to_numpy())])
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
-            self._forget()
-        # A dictionary lists values in the order of first appearance, so the known words keep their places.
-        n_known, numbered = len(self._words), pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = numbered.dictionary[n_known:]
+        while self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
+            self._forget_later_half()
+        places = self._places_of(words)
+        is_new = places < 0
+        new = words.filter(is_new).dictionary_encode()
+        places[is_new] = len(self._words) + new.indices.to_numpy()
+        self._learn(new.dictionary)
+        return self._ids.take(places)
+
+    def _places_of(self, words: pa.Array) -> np.ndarray:
+        """Where each word stands among the known ones, or -1. A hash proposes the place, and the letters decide."""
+        if not len(self._words):
+            return np.full(len(words), -1)
+        places = self._places.take(np.searchsorted(self._hashes, _hashes(words)), mode="clip")
+        return np.where(pc.equal(self._words.take(places), words).to_numpy(zero_copy_only=False), places, -1)
+
+    def _learn(self, new: pa.Array) -> None:
         order = pc.array_sort_indices(pc.utf8_is_alpha(new)).to_numpy()
         encoded = map(self._encode_words, batched(new.take(order).to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
         new_ids = pa.chunked_array(encoded, pa.binary()).take(np.argsort(order)).combine_chunks()
-        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, new_ids])
-        return self._ids.take(numbered.indices[n_known:])
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        by_hash = np.argsort(hashes := _hashes(new))
+        slots = np.searchsorted(self._hashes, hashes[by_hash])
+        self._hashes = np.insert(self._hashes, slots, hashes[by_hash])
+        self._places = np.insert(self._places, slots, len(self._words) + by_hash)
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, new_ids])
+
+    def _forget_later_half(self) -> None:
+        """Common words are met early, so the first half holds most of them."""
+        n_kept = len(self._words) // 2
+        is_kept = self._places < n_kept
+        self._hashes, self._places = self._hashes[is_kept], self._places[is_kept]
+        self._words, self._ids = self._words[:n_kept], self._ids[:n_kept]
 
     def _encode_text(self, text: str) -> bytes:
         [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -106,6 +127,18 @@ class TextEncoder:
         return all(len(splitter.pre_tokenize_str(letter + mark)) == 2 for letter in ascii_letters for mark in _MARKS)
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str, id_type: np.dtype) -> TextEncoder:
+    """This process's encoder, so that a task starts with the words that the tasks before it have met."""
+    return TextEncoder(definition, id_type)
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    data, lengths = from_binary(words)
+    # The added byte gives an empty word at the end a place to start.
+    return Words(np.pad(data, (0, 1)), offsets_of(lengths)[:-1], lengths, np.ones_like(lengths)).hashes()
+
+
 def _marks_set_off(documents: pa.Array) -> pa.Array:
     """The texts with a space before each full stop or comma that stands between a letter and white space."""
     data, sizes = from_binary(documents)

@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from applytics.llm.arrays import offsets_of, to_binary, to_lists
 from applytics.llm.corpus import PARQUET_OPTIONS, stored, texts
 from applytics.llm.huffman import CanonicalCode, limited_code_lengths
-from applytics.llm.text_encoder import TextEncoder
+from applytics.llm.text_encoder import shared_encoder
 from applytics.llm.words import text_chunks
 from applytics.sources.scratch import scratch_scope
 
@@ -97,7 +97,7 @@ def _tokenize(
 ) -> Iterator[pa.RecordBatch]:
     encoder, first_token = None, 0
     for docs in text_chunks(batches, FRAME_TEXT_BYTES):
-        encoder = encoder or TextEncoder(definition, id_type)
+        encoder = encoder or shared_encoder(definition, id_type)
         ids, n_ids = encoder.encode(docs["text"])
         ids = np.insert(ids, offsets_of(n_ids)[1:], end_id)
         yield pa.record_batch(

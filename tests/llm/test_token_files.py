@@ -51,6 +51,24 @@ def test_encoding_word_by_word_changes_no_id():
     assert [list(part) for part in np.split(ids, np.cumsum(n_ids)[:-1])] == wanted
 
 
+def test_a_later_task_does_not_encode_the_words_of_an_earlier_one_again(monkeypatch):
+    arguments = Tokenizer.from_file(vocabulary_file("word_bpe_49k.json")).to_str(), np.dtype("u2")
+    texts = pa.array([prose(300, 300)])
+    ids, _ = text_encoder.shared_encoder(*arguments).encode(texts)
+    monkeypatch.setattr(TextEncoder, "_encode_text", lambda *_: pytest.fail("the tokenizer was asked again"))
+    assert list(text_encoder.shared_encoder(*arguments).encode(texts)[0]) == list(ids) != []
+
+
+@pytest.mark.parametrize("n_hashes", [3, 2**63])
+def test_a_full_cache_and_colliding_hashes_change_no_id(monkeypatch, n_hashes):
+    tokenizer, hashes = Tokenizer.from_file(vocabulary_file("word_bpe_49k.json")), text_encoder._hashes
+    monkeypatch.setattr(text_encoder, "CACHE_BYTES", 1000)
+    monkeypatch.setattr(text_encoder, "_hashes", lambda words: hashes(words) % np.uint64(n_hashes))
+    encoder = TextEncoder(tokenizer.to_str(), np.dtype("u2"))
+    for text in ["", *(f"The the {prose(n, n)} " for n in range(100, 120)), " "]:
+        assert list(encoder.encode(pa.array([text]))[0]) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_odd_rows_come_back_in_order_as_the_tokenizer_encodes_them(spark, tmp_path, as_if_large, monkeypatch, name):
     monkeypatch.setattr(token_files, "FRAME_TEXT_BYTES", 3000)
