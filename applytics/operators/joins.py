@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from applytics.functions.text import grams
 from applytics.session import task_count
@@ -51,33 +52,46 @@ def lookup(
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def sparse_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+class KeyFilter:
+    """A Bloom filter of fixed size on the columns of ``keys``, for any number of scans of rows with this ``schema``.
+
+    Each key sets two bits of one word. With tens of millions of keys it fills up, and then only lets more rows pass.
+    """
+
+    def __init__(self, keys: DataFrame, schema: StructType):
+        self.on = keys.columns
+        placed = keys.select(*_word_and_mask(*(F.col(name).try_cast(schema[name].dataType) for name in self.on)))
+        self.words = materialize(placed.groupBy("_word").agg(F.bit_or("_mask").alias("_bits")))
+
+
+def sparse_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str,
+    *,
+    keys: KeyFilter | None = None,
+    then: Callable[[DataFrame], DataFrame] = lambda joined: joined,
+) -> DataFrame:
     """Join a stored ``table`` to stored ``rows`` of which most have no partner, and leave those unshuffled.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Given a filter that all its ``keys`` pass, the
+    table need not be stored and ``how`` may be ``full``. ``then`` is applied to the rows that went through the join.
     """
-    if is_small(table):
-        return rows.join(F.broadcast(table), list(on), how)
-    suspects, others = split_by_keys(rows, table.select(*on))
-    joined = suspects.join(table, list(on), how)
+    if keys is None and is_small(table):
+        return then(rows.join(F.broadcast(table), list(on), how))
+    suspects, others = split_by_keys(rows, keys or table.select(*on))
+    joined = then(suspects.join(table, list(on), how))
     return joined if how in ("inner", "left_semi") else joined.unionByName(others, allowMissingColumns=True)
 
 
-def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_keys(rows: DataFrame, keys: DataFrame | KeyFilter) -> tuple[DataFrame, DataFrame]:
     """The rows that may equal one of the ``keys`` in its columns, and the rows that surely do not.
 
-    A broadcast Bloom filter of fixed size tells them apart: each key sets two bits of one word. With tens of
-    millions of keys it fills up, which only moves more rows into the first part.
+    A broadcast :class:`KeyFilter` tells them apart.
     """
-
-    def place(*key: Column | str) -> list[Column]:
-        hashed, one = F.xxhash64(*key), F.lit(1).cast("long")
-        low, high = (F.call_function("shiftleft", one, F.shiftright(hashed, by).cast("int")) for by in (40, 50))
-        return [F.pmod(hashed, _FILTER_WORDS).alias("_word"), low.bitwiseOR(high).alias("_mask")]
-
-    placed = keys.select(*place(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns)))
-    words = materialize(placed.groupBy("_word").agg(F.bit_or("_mask").alias("_bits")))
-    probed = rows.select("*", *place(*keys.columns)).join(F.broadcast(words), "_word", "left")
+    keys = keys if isinstance(keys, KeyFilter) else KeyFilter(keys, rows.schema)
+    probed = rows.select("*", *_word_and_mask(*keys.on)).join(F.broadcast(keys.words), "_word", "left")
     is_set = F.expr("zeroifnull(_bits) & _mask = _mask")
     return probed.filter(is_set).select(*rows.columns), probed.filter(~is_set).select(*rows.columns)
 
@@ -113,6 +127,12 @@ def _counted_hot_key_test(counts: DataFrame, key: Sequence[str], count: str) ->
     return _is_among(key, [hashed for (hashed,) in hot.collect()])
 
 
+def _word_and_mask(*key: Column | str) -> list[Column]:
+    hashed, one = F.xxhash64(*key), F.lit(1).cast("long")
+    low, high = (F.call_function("shiftleft", one, F.shiftright(hashed, by).cast("int")) for by in (40, 50))
+    return [F.pmod(hashed, _FILTER_WORDS).alias("_word"), low.bitwiseOR(high).alias("_mask")]
+
+
 def _shares(rows: DataFrame) -> int:
     return max(2 * task_count(rows.sparkSession), _FEWEST_SHARES)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from applytics.operators import batches, records
-from applytics.operators.joins import lookup, sparse_join
+from applytics.operators.joins import KeyFilter, lookup, sparse_join
 from applytics.operators.rows import first_per_key, last_per_key
 from applytics.schemas import APPLICANTS, RECORD
 from applytics.sources.json_files import read_records, with_json_keys
@@ -22,6 +22,8 @@ from applytics.sources.tables import applicants, applicants_store, read_table, s
 
 LATEST_VERSION = ("scraped_at", "record_no")
 
+_IS_CHANGED = "action IN ('inserted', 'updated')"
+
 
 def quarantine_records(delivered: DataFrame, store: Store) -> Append:
     """The change that adds the bad records to ``rejected_records``: whole, with their problems, and each once."""
@@ -53,20 +55,32 @@ def reseed(delivered: DataFrame, store: Store, schema: StructType = APPLICANTS)
 def merge_latest(delivered: DataFrame, store: Store) -> DataFrame:
     """Let the latest good record of each post replace the stored one, and return the table with each post's ``action``.
 
-    The records are compared, by id and digest, with the partitions that their ids lie in. Only partitions in
-    which a post is inserted or updated are written anew.
+    The partitions that the ids lie in are searched once for the posts that the records may replace. Both the new
+    table and the report are made from that comparison. Only partitions in which a post is inserted or updated are
+    written anew.
     """
-    posts = applicants(store)
+    posts, ids = applicants(store), delivered.select(F.col("id").alias("p_id"))
     latest = last_per_key(records.typed(spread(delivered), *LATEST_VERSION), ["p_id"], LATEST_VERSION)
-    stored = posts.around(delivered.select("id"))
-    traces = [column for column in stored.columns if column not in APPLICANTS.names]
-    digest, old = records.content_digest(), F.col("old")
-    action = F.when(old.isNull(), "inserted").when(digest == old, "unchanged").otherwise("updated")
-    compared = latest.join(stored.select("p_id", digest.alias("old"), *traces), "p_id", "left")
-    judged = materialize(compared.select(*APPLICANTS.names, *traces, action.alias("action")))
-    changed = judged.filter("action != 'unchanged'").drop("action")
-    store.commit(posts.merging(changed), quarantine_records(delivered, store))
-    return sparse_join(posts.read(), judged.select("p_id", "action"), ["p_id"], "left").fillna({"action": "kept"})
+    offered = latest.select("p_id", F.struct(*APPLICANTS.names, records.content_digest().alias("digest")).alias("new"))
+    stored, elsewhere = posts.around(ids).withColumn("is_stored", F.lit(True)), posts.away_from(ids)
+    delivered_ids = KeyFilter(ids, stored.schema)
+    merged = sparse_join(stored, offered, ["p_id"], "full", keys=delivered_ids, then=_judged).drop("is_stored")
+    judged = merged.filter("action IS NOT NULL")
+    change = posts.merging(judged.drop("action"), delivered_ids, judged.filter(_IS_CHANGED).select("p_id"))
+    store.commit(change, quarantine_records(delivered, store))
+    return merged.unionByName(elsewhere, allowMissingColumns=True).fillna({"action": "kept"})
+
+
+def _judged(pairs: DataFrame) -> DataFrame:
+    """Of each pair of a stored post and a ``new`` one, store the post that stands afterwards, with its ``action``."""
+    action = (
+        F.when(F.col("new").isNull(), "kept")
+        .when(F.col("is_stored").isNull(), "inserted")
+        .when(F.col("new.digest") == records.content_digest(), "unchanged")
+        .otherwise("updated")
+    )
+    standing = {name: F.expr(f"if({_IS_CHANGED}, new.{name}, {name})") for name in APPLICANTS.names}
+    return materialize(pairs.withColumn("action", action).withColumns(standing).drop("new", "is_stored"))
 
 
 def load_batches_strictly(delivered: DataFrame, store: Store) -> DataFrame:

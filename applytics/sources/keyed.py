@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from applytics.operators.joins import split_by_keys
+from applytics.operators.joins import KeyFilter, split_by_keys
 from applytics.session import short_scans
 from applytics.sources.scratch import is_scan, is_small, materialize
 from applytics.sources.store import Append, Replace, Store
@@ -54,6 +54,13 @@ class KeyedTable:
         """The rows of the partitions in which the ids of the first column of ``ids`` lie, to be joined with them."""
         return self._partitions(self._ranges_of(ids)) if self._can_prune() else self.read()
 
+    def away_from(self, ids: DataFrame) -> DataFrame:
+        """The rows that :meth:`around` leaves out."""
+        if not self._can_prune():
+            return self.read(paths=[])
+        ranges = set(self._ranges_of(ids))
+        return self.read([path for number, path in self.store.partitions(self.dataset) if number not in ranges])
+
     def appending(self, rows: DataFrame, *, shuffle: bool = True) -> Append:
         """Add rows whose keys are known to be distinct and new. Without a ``shuffle``, every task writes its own."""
         if not self.is_partitioned:
@@ -73,14 +80,23 @@ class KeyedTable:
             ids = rows.select(*self.key)
         return self.appending(rows.join(self.around(ids), list(self.key), "left_anti"))
 
-    def merging(self, rows: DataFrame) -> Replace:
-        """Let rows with distinct keys replace the stored rows of their keys, and add the others."""
-        rows = rows if is_scan(rows) else materialize(rows)
+    def merging(self, rows: DataFrame, covered: KeyFilter | None = None, changed: DataFrame | None = None) -> Replace:
+        """Let rows with distinct keys replace the stored rows of their keys, and add the others.
+
+        A caller that has read all stored rows that pass a filter can hand in a stored row for each of them, and name
+        the filter as ``covered``; that saves a scan and a join. The partitions of the ``changed`` ids, by default of
+        all the rows, are written anew.
+        """
+        rows = rows if is_scan(rows) or covered else materialize(rows)
         keys = rows.select(*self.key)
         if self.is_empty:
             return self.replacing(self.read().unionByName(rows, allowMissingColumns=True))
-        ranges, stored = self._touched_by(keys)
-        if is_small(keys):
+        ranges, stored = self._touched_by(keys if changed is None else changed)
+        if changed is not None and ranges is not None:
+            rows = rows.filter(self._range().isin(ranges))
+        if covered:
+            _, others = split_by_keys(stored, covered)
+        elif is_small(keys):
             others = stored.join(F.broadcast(keys), list(self.key), "left_anti")
         else:
             suspects, others = split_by_keys(stored, keys)

@@ -2,6 +2,7 @@
 
 import datetime
 import math
+import re
 from functools import cached_property
 from pathlib import Path
 
@@ -73,13 +74,21 @@ def tuples(rows, *columns):
 
 def shuffled_bytes(rows):
     """Compute a DataFrame, and add up the uncompressed bytes that its plan has shuffled."""
+    return _total(rows, "Exchange", "dataSize")
 
+
+def scanned_rows(rows):
+    """Compute a DataFrame, and add up the rows that its plan has read from files."""
+    return _total(rows, "Scan (parquet|json).*", "numOutputRows")
+
+
+def _total(rows, node_name, metric):
     def below(node):
         if node.nodeName() == "AdaptiveSparkPlan":
             return below(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
             return below(node.plan())
-        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        own = node.metrics().apply(metric).value() if re.fullmatch(node_name, node.nodeName()) else 0
         return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
 
     rows.collect()

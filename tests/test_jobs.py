@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
+from applytics.operators import joins
 from applytics.operators.naming import NameRules
 from applytics.operators.records import RejectedInputError
 from applytics.operators.replies import ModelUnavailableError
@@ -28,11 +29,12 @@ from applytics.plans import (
 )
 from applytics.schemas import APPLICANTS, JSON_KEYS, RECORD, TABLES
 from applytics.sources.store import Store
+from applytics.sources.tables import applicants
 from tests import awkward
 from tests.brute import pulls as brute_pulls
 from tests.brute import uploads as brute_uploads
 from tests.brute.names import canonical
-from tests.support import MAY_FIRST, Tables, assert_same_rows, frame, record, shuffled_bytes, tuples
+from tests.support import MAY_FIRST, Tables, assert_same_rows, frame, record, scanned_rows, shuffled_bytes, tuples
 
 
 def reopened(store):
@@ -324,6 +326,40 @@ def test_a_merge_reports_its_actions_without_shuffling_the_posts_that_are_kept(s
     assert tuples(merged, "p_id", "action") == list(enumerate(["updated", "unchanged", *["kept"] * 998, "inserted"]))
 
 
+def test_a_merge_reads_the_table_once_to_write_it_and_once_to_report(spark, store, as_if_large, monkeypatch):
+    loading.append_new(frame(spark, "raw_records", [record(n, n) for n in range(1000)]), store)
+    scanned, commit = [], store.commit
+
+    def counting(table, *others):
+        scanned.append(scanned_rows(table.rows))
+        return commit(table, *others)
+
+    monkeypatch.setattr(store, "commit", counting)
+    merged = loading.merge_latest(frame(spark, "raw_records", [record(1, 0, term="new"), record(2, 1000)]), store)
+    assert 1000 < scanned[0] < 1100 and 1000 < scanned_rows(merged) < 1100 and shuffled_bytes(merged) == 0
+
+
+@pytest.mark.parametrize("filter_words", [1, 1 << 20])
+def test_a_merge_keeps_odd_posts_however_many_pass_its_filter(spark, store, monkeypatch, filter_words):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", filter_words)
+    same, far = 10**9, 2 * 10**9
+    stored = [record(n, n, batch_id=7, gpa="0") for n in [*range(100), *range(same, same + 20), far]]
+    loading.append_new(frame(spark, "raw_records", stored), store, trace=("batch_id",))
+    store.commit(applicants(store).appending(frame(spark, "applicants", [dict(term="no id"), dict(p_id=100)])))
+    before = {row.p_id: row.asDict() for row in store.read("applicants").drop("id_range").collect()}
+    edit, bad = record(2, 0, hour=1, gpa="0", comments=None), [record(n, n, gpa="bad") for n in range(10, 60)]
+    delivered = [record(1, 0), edit, edit, record(3, 1, gpa="-0"), record(4, same, gpa="0"), record(5, None), *bad]
+
+    merged = loading.merge_latest(frame(spark, "raw_records", [*delivered, record(6, 200, gpa="0")]), store)
+    after = before | {0: before[0] | {"comments": None}, 200: before[1] | {"p_id": 200, "batch_id": None}}
+    actions = {0: "updated", 1: "unchanged", same: "unchanged", 200: "inserted"}
+    expected = [post | {"action": actions.get(p_id, "kept")} for p_id, post in after.items()]
+    assert_same_rows(merged, expected)
+    assert_same_rows(applicants(store).read(), after.values())
+    assert str(merged.filter("p_id = 1").first().gpa) == "0.0"
+    assert_same_rows(loading.merge_latest(frame(spark, "raw_records", []), store).drop("action"), after.values())
+
+
 def test_a_dump_spells_every_score_without_exponent_and_lists_the_posts_without_a_usable_date(spark, store, tmp_path):
     scores = [5e-324, 1e-5, 0.1 + 0.2, 12345678.9, -2e23, 1.7976931348623157e308, None]
     posts = [dict(p_id=n, date_added=datetime.date(1582, 10, 5 + n), gpa=score) for n, score in enumerate(scores)]
