@@ -17,8 +17,14 @@ from applytics.sources.scratch import materialize
 HTTP_OK = 200
 
 
-def greatest_id(posts: DataFrame) -> int | None:
-    """The table's high-water mark; None if it is empty."""
+def greatest_id(posts: DataFrame, known_id: int | None = None) -> int | None:
+    """The table's high-water mark; None if it is empty.
+
+    A ``known_id``, such as an earlier mark, lets the scan skip the parts of files that hold only lower ids.
+    It never changes the result.
+    """
+    if known_id is not None and (found := greatest_id(posts.filter(F.col("p_id") >= known_id))) is not None:
+        return found
     greatest = posts.select("p_id").orderBy(F.desc("p_id")).first()
     return greatest and greatest.p_id
 

@@ -141,9 +141,14 @@ def refresh_sql_table(
     store = applicants_store(spark, data_dir, out_dir)
     stages = {
         "stored": lambda: None,
-        "pulled": lambda: apply_pulls(read_documents(spark, data_dir, "pull_pages"), store),
+        "pulled": lambda: apply_pulls(read_documents(spark, data_dir, "pull_pages"), store, known_id=_seen_id(store)),
         "merged": lambda: merge_latest(read_table(spark, data_dir, "raw_records"), store),
         "named": lambda: backfill(store, Standardizer.read(spark, data_dir, trust_canonical=True)),
     }
     run_id = fingerprint(spark, data_dir, "pull_pages", "raw_records", "canon_lines", "name_rules")
     return refresh_in_stages(store, table_name, stages, run_id, questions)
+
+
+def _seen_id(store: Store) -> int | None:
+    """The greatest id that SQL saw in the table after a finished stage."""
+    return store.read("stage_answers").first().max_id

@@ -37,16 +37,19 @@ class PullResult:
         return self.mark if greatest_added is None else greatest_added
 
 
-def apply_pulls(fetches: DataFrame, store: Store, base_url: str = pages.BASE_URL) -> PullResult:
+def apply_pulls(
+    fetches: DataFrame, store: Store, base_url: str = pages.BASE_URL, known_id: int | None = None
+) -> PullResult:
     """Append the new posts on fetched pages to the store's ``applicants``, which may be empty or missing.
 
     The rows, the pulls' lines in ``load_log`` and the quarantined ``rejected_fetch_entries`` and
     ``rejected_fetch_records`` are committed together. Running it again changes none of them,
-    except for what fetches that have come in since call for.
+    except for what fetches that have come in since call for. A high ``known_id`` of the table
+    shortens the search for its mark.
     """
     posts = applicants(store)
     store.create("load_log", _LOAD_LOG)
-    mark = pulls.greatest_id(posts.read())
+    mark = pulls.greatest_id(posts.read(), known_id)
     fetched = pulls.fetched_records(fetches, base_url)
     plan = pulls.page_plan(fetched, mark)
     new_posts = materialize(pulls.new_posts(fetched, plan))

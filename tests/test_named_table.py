@@ -3,6 +3,7 @@
 import pytest
 
 from applytics import cli
+from applytics.operators import pulls
 from applytics.operators.scorecard import Questions, scorecard
 from applytics.plans import loading, named_table
 from applytics.schemas import APPLICANTS
@@ -40,6 +41,27 @@ def test_sql_answers_other_questions_like_the_scorecard(spark, awkward_tables, q
     assert_same_rows(answers, (row.asDict() for row in scorecard(posts, questions).collect()))
 
 
+def test_a_refresh_looks_for_its_mark_only_from_the_id_that_sql_has_seen(spark, awkward_tables, stop_at, monkeypatch):
+    searched, greatest_id = [], pulls.greatest_id
+
+    def watched(posts, *known_id):
+        searched.append(posts)
+        return greatest_id(posts, *known_id)
+
+    monkeypatch.setattr(pulls, "greatest_id", watched)
+    stop_at(lambda state: "load_log" in state["datasets"] and state["datasets"]["load_log"]["paths"])
+    with pytest.raises(InterruptedError):
+        named_table.refresh_sql_table(spark, awkward_tables.folder)
+    mark = max(post["p_id"] for post in awkward_tables["applicants"])
+    assert f"GreaterThanOrEqual(p_id,{mark})" in searched[-1]._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("ids, mark", [([], None), ([None], None), ([-3, None, 0, 0], 0), ([7, 2], 7)])
+def test_a_known_id_that_is_outdated_or_wrong_does_not_change_the_mark(spark, ids, mark):
+    posts = frame(spark, "applicants", [dict(p_id=p_id) for p_id in ids])
+    assert {pulls.greatest_id(posts, known_id) for known_id in (None, -9, 0, 7, 8)} == {mark}
+
+
 def test_a_refresh_that_stops_behind_the_merge_goes_on_and_a_second_one_changes_nothing(
     spark, store, awkward_tables, stop_at
 ):
