archive_to_scorecard: let each quarantine read only its own rows

Symptom: To set aside under one row in a hundred, the job scanned all cleaned records once more and parsed all standardized JSON Lines a second time.
Evidence: On tables ten times sf0.1 the two quarantines read 597,938 rows to write 4,159, and the second JSON pass was half of all bytes read.
Fix: cleaned_records and standardized_records are partitioned by a new is_reject flag, written with two open files per task instead of a sort; stages stored without the flag still resume.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1104 -> 1105 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.08 GB, longest task 42 -> 27 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 3935 -> 3948 s, shuffle 5.42 -> 5.43 GB, spill 0.00 -> 0.00 GB, read 22.11 -> 12.35 GB, longest task 122 -> 26 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 1167 -> 1150 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.08 GB, longest task 47 -> 28 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from applytics.operators import pages, records
 from applytics.operators.naming import Standardizer
 from applytics.operators.scorecard import STANDING_QUESTIONS, Questions, scorecard
 from applytics.plans.archive import POSITION, archived_posts
 from applytics.schemas import RECORD
+from applytics.session import changed_settings
 from applytics.sources.json_files import with_field_names, with_json_keys
 from applytics.sources.keyed import KeyedTable
 from applytics.sources.scratch import scratch_scope
 from applytics.sources.store import Change, Replace, Store
 from applytics.sources.tables import fingerprint, read_documents
 
+IS_REJECT = "is_reject"
+
+# With a file open for each value of the flag, a task need not sort its rows. Spark sorts on reaching the limit.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 def rebuild(
     archive: DataFrame,
@@ -27,26 +34,30 @@ def rebuild(
     """Clean, standardize, load and analyse an archive, and return the scorecard.
 
     Every stage commits its output. In ``cleaned_records``, entries that cannot be read still stand with their
-    ``defect``; the next stage quarantines them. Started again with the same ``run_id``, the job goes on after
+    ``defect``; the next stage quarantines them. It and ``standardized_records`` are partitioned by ``is_reject``,
+    so that a quarantine reads only its own rows. Started again with the same ``run_id``, the job goes on after
     the last finished stage; a new ``run_id`` rebuilds everything.
     """
 
     def clean() -> list[Change]:
-        return [Replace("cleaned_records", pages.with_record_fields(pages.entries(archive), base_url))]
+        parsed = pages.with_record_fields(pages.entries(archive), base_url)
+        flagged = parsed.withColumn(IS_REJECT, F.col("defect").isNotNull())
+        return [Replace("cleaned_records", flagged, partition_by=IS_REJECT)]
 
     def standardize() -> list[Change]:
-        parsed = store.read("cleaned_records")
+        parsed, defective = _apart(store.read("cleaned_records"))
         cleaned = parsed.filter(pages.is_well_formed()).select(*POSITION, *RECORD.names)
         named = standardizer.with_generated_names(cleaned, spread_by="page")
+        flagged = named.withColumn(IS_REJECT, records.is_bad())
         return [
-            Replace("standardized_records", with_json_keys(named), "json"),
-            Replace("rejected_entries", pages.rejects(parsed, POSITION)),
+            Replace("standardized_records", with_json_keys(flagged), "json", partition_by=IS_REJECT),
+            Replace("rejected_entries", pages.rejects(defective, POSITION)),
         ]
 
     def load() -> list[Change]:
-        named = with_field_names(store.read("standardized_records"))
-        posts = KeyedTable(store, "applicants").replacing(archived_posts(named).drop("page"))
-        return [posts, Replace("rejected_archive_records", records.rejected(named))]
+        good, bad = _apart(with_field_names(store.read("standardized_records")))
+        posts = KeyedTable(store, "applicants").replacing(archived_posts(good).drop("page"))
+        return [posts, Replace("rejected_archive_records", records.rejected(bad))]
 
     def analyse() -> list[Change]:
         return [Replace("scorecard", scorecard(store.read("applicants"), questions))]
@@ -54,7 +65,8 @@ def rebuild(
     writer = f"rebuild {run_id}"
     for step, stage in enumerate((clean, standardize, load, analyse)):
         if not store.has_reached(writer, step):
-            with scratch_scope():
+            settings = _UNSORTED_WRITES if stage in (clean, standardize) else {}
+            with scratch_scope(), changed_settings(store.spark, settings):
                 store.commit(*stage(), progress={writer: step})
     return store.read("scorecard")
 
@@ -64,3 +76,10 @@ def archive_to_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None
     run_id = fingerprint(spark, data_dir, "page_archive", "canon_lines", "name_rules")
     archive = read_documents(spark, data_dir, "page_archive")
     return rebuild(archive, Standardizer.read(spark, data_dir), Store(spark, out_dir), run_id)
+
+
+def _apart(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Where a stage's usable rows lie, and where its rejects do. If it was stored without the flag, anywhere."""
+    if IS_REJECT not in stored.columns:
+        return stored, stored
+    return stored.filter(~F.col(IS_REJECT)).drop(IS_REJECT), stored.filter(IS_REJECT).drop(IS_REJECT)

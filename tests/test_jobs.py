@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PythonException
 
-from applytics.operators import joins
+from applytics.operators import joins, pages
 from applytics.operators.naming import NameRules
 from applytics.operators.records import RejectedInputError
 from applytics.operators.replies import ModelUnavailableError
@@ -28,7 +28,7 @@ from applytics.plans import (
     uploads,
 )
 from applytics.schemas import APPLICANTS, JSON_KEYS, RECORD, TABLES
-from applytics.sources.store import Store
+from applytics.sources.store import Replace, Store
 from applytics.sources.tables import applicants
 from tests import awkward
 from tests.brute import pulls as brute_pulls
@@ -113,6 +113,45 @@ def test_a_restarted_rebuild_reuses_its_finished_stages(spark, store, awkward_ta
     assert all(sizes(store, "rejected_entries", "rejected_archive_records"))
 
 
+def test_the_quarantines_of_a_rebuild_read_only_their_own_rows(spark, store, awkward_tables, monkeypatch):
+    scanned, write = {}, Store._write
+
+    def counting(self, change):
+        if change.dataset.startswith("rejected"):
+            scanned[change.dataset] = scanned_rows(change.rows)
+        return write(self, change)
+
+    monkeypatch.setattr(Store, "_write", counting)
+    rebuild.archive_to_scorecard(spark, awkward_tables.folder, store.path)
+    assert len(scanned) == 2 and list(scanned.values()) == list(sizes(store, *scanned))
+
+
+def test_a_rebuild_loses_no_odd_row_and_resumes_from_stages_without_the_flag(spark, store, awkward_tables, stop_at):
+    stop_at(lambda state: "applicants" in state["datasets"])
+    with pytest.raises(InterruptedError):
+        rebuild.archive_to_scorecard(spark, awkward_tables.folder, store.path)
+    stopped = reopened(store)
+    parsed = pages.with_record_fields(pages.entries(frame(spark, "page_archive", awkward_tables["page_archive"])))
+    assert tuples(stopped.read("cleaned_records"), *parsed.columns) == tuples(parsed)
+    assert tuples(stopped.read("rejected_entries")) == tuples(pages.rejects(parsed, archive.POSITION))
+    lines = json_lines(stopped, "standardized_records")
+    assert len(lines) == parsed.filter(pages.is_well_formed()).count() and "is_reject" not in lines[0]
+
+    def loaded():
+        rebuild.archive_to_scorecard(spark, awkward_tables.folder, store.path)
+        return [tuples(reopened(store).read(name)) for name in ("applicants", "rejected_archive_records")]
+
+    from_flagged, [writer] = loaded(), stopped._state["progress"]
+    unflagged = Replace("standardized_records", stopped.read("standardized_records").drop("is_reject"), "json")
+    reopened(store).commit(unflagged, progress={writer: 1})
+    assert loaded() == from_flagged and all(from_flagged)
+
+
+def test_a_rebuild_from_no_pages_gives_an_empty_table(spark, store, tmp_path):
+    answers = rebuild.archive_to_scorecard(spark, Tables.write(tmp_path / "tables").folder, store.path)
+    assert answers.count() == 14 and not any(sizes(store, "applicants", "standardized_records", "rejected_entries"))
+
+
 @pytest.mark.parametrize(
     "job",
     [
